@@ -105,7 +105,7 @@ def block_typology(
     sub_blocks = storage.checkpoint(
         parcels.groupBy("block_no", "sub_block").agg(*named(**shares)).sortWithinPartitions("block_no", "sub_block")
     )
-    if sub_blocks.isEmpty():
+    if sub_blocks.select(*shares).distinct().limit(2).count() < 2:
         return sub_blocks.withColumn("type_no", F.lit(1))
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(sub_blocks)
