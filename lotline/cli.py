@@ -16,6 +16,8 @@ from lotline.jobs import JOBS
 from lotline.policy import Policy, RuleSet, rules_from_json
 from lotline.session import start_session
 from lotline.sinks.files import write_parquet
+from lotline.sources.exports import csv_tables
+from lotline.sources.landed import landed_folder
 
 
 def _rule_file(path: str) -> RuleSet:
@@ -33,6 +35,13 @@ _OPTIONS = {
 }
 _NOT_OPTIONS = ("spark", "source", "output", "passphrase")
 
+# How each layout of the input folder becomes a job's source.
+_LAYOUTS = {
+    "parquet": lambda spark, folder: folder,
+    "csv": csv_tables,
+    "downloads": lambda spark, folder: {"landed_files": landed_folder(spark, folder)},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotline", description="Link parcel records and estimate vacancy.")
@@ -40,18 +49,20 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=text, argument_default=argparse.SUPPRESS), job)
+        command = commands.add_parser(name, help=summary, description=text, argument_default=argparse.SUPPRESS)
+        _add_options(command, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, source, result_folder = options.pop("job"), options.pop("input"), options.pop("result", None)
-    job = JOBS[name]
+    name, folder, result_folder = options.pop("job"), options.pop("input"), options.pop("result", None)
+    job, open_source = JOBS[name], _LAYOUTS[options.pop("layout", "parquet")]
     if "policy" in inspect.signature(job).parameters:
         given = [field.name for field in fields(Policy) if field.name in options]
         options["policy"] = Policy(**{setting: options.pop(setting) for setting in given})
-    result = job(start_session(f"lotline {name}"), source, **options)
+    spark = start_session(f"lotline {name}")
+    result = job(spark, open_source(spark, folder), **options)
     if result_folder:
         write_parquet(result, f"{result_folder}/{name}.parquet")
     else:
@@ -61,6 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     command.add_argument("--input", required=True, metavar="FOLDER", help="holds the tables, each as NAME.parquet")
+    if parameters["source"].annotation == "Source":
+        command.add_argument("--layout", choices=_LAYOUTS, help="csv: NAME.csv; downloads: delivery_id=N/FILE")
     if "output" in parameters:
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps what it writes")
     command.add_argument("--result", metavar="FOLDER", help="save the returned rows there instead of showing some")

@@ -12,12 +12,14 @@ from lotline.plans import (
     evidence,
     features,
     histories,
+    layers,
     models,
     neighborhoods,
     outlines,
     owners,
     quality,
     refresh,
+    repairs,
     reports,
     scans,
     sensitivity,
@@ -36,7 +38,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         estimate.public_estimate,
         estimate.publish_estimate,
         estimate.parcel_documents,
-        outlines.spatial_export,
+        layers.spatial_export,
+        layers.delivered_map_layers,
         outlines.reproject_outlines,
         outlines.outline_validation,
         outlines.outline_measures,
@@ -46,10 +49,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         updates.estimate_backfill,
         quality.source_validation,
         quality.source_link_rates,
-        quality.orphan_key_matches,
         quality.owner_code_gaps,
         quality.duplicate_conflicts,
         quality.unknown_codes,
+        repairs.orphan_key_matches,
+        repairs.key_repair_impact,
         scans.landed_file_check,
         scans.archive_members,
         scans.scan_attribute_files,
@@ -94,6 +98,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         neighborhoods.vacancy_hotspots,
         assemblies.vacant_land_assemblies,
         assemblies.assembly_outlines,
+        assemblies.side_lot_candidates,
         deliveries.stream_landed_files,
         ledger.stream_service_ledger,
         ledger.stream_service_counts,

@@ -1,6 +1,6 @@
 """Merging outlines that share edges into one polygon.
 
-Once all outlines run the same way round, an edge between two of them is travelled once in each
+Once all outlines run counterclockwise, an edge between two of them is travelled once in each
 direction. Summing directions in a grouping therefore cancels every inner edge, and only the edges of
 the result are ever brought together to be chained into rings.
 """
@@ -30,7 +30,8 @@ def dissolve(outlines: DataFrame, key: str) -> DataFrame:
     Boundaries run counterclockwise and holes clockwise, and the largest boundary comes first. The
     caller must keep the groups small enough for each result to fit in one row.
     """
-    oriented = f"transform(outline, (ring, place) -> if((place = 0) = ({signed_area('ring')} >= 0), ring, reverse(ring)))"
+    runs_right_way = f"(place = 0) = ({signed_area('ring')} >= 0)"
+    oriented = f"transform(outline, (ring, place) -> if({runs_right_way}, ring, reverse(ring)))"
     directed = f"filter(flatten(transform({oriented}, ring -> {edges_of('ring')})), e -> e.a <> e.b)"
     boundary = "if(net > 0, array(low.x, low.y, high.x, high.y), array(high.x, high.y, low.x, low.y))"
     by_area = f"transform(rings, ring -> named_struct('area', {signed_area('ring')}, 'ring', ring))"

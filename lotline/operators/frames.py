@@ -25,6 +25,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_blank_row(frame: DataFrame) -> DataFrame:
+    """Add a row of nulls, so that a roll-up has its grand total even when there are no other rows."""
+    return stack([frame, frame.sparkSession.range(1, numPartitions=1).select()])
+
+
 def compute_once(frame: DataFrame, **expressions: Expression) -> DataFrame:
     """Add costly columns in such a way that later filters use their values.
 

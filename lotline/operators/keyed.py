@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline import storage
+
+_BLOCK_ROWS = 256
+
 
 def first_by(order: str, *columns: str) -> dict[str, str]:
     """Aggregates that take each column, null or not, from the row with the lowest ``order``.
@@ -28,3 +32,27 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def partners(rows: DataFrame, on: Sequence[str], order: str, block_rows: int = _BLOCK_ROWS) -> DataFrame:
+    """Each two rows that agree in ``on``, once. Only for results in which every such pair must appear.
+
+    The other columns end in ``_a`` for the row with the lower ``order`` and in ``_b`` for the other.
+    A crowded key is dealt into blocks, and every two blocks meet under a join key of their own, so
+    its pairs are made by many tasks.
+    """
+    rows = storage.checkpoint(rows)
+    crowded = rows.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where("_blocks > 1")
+    meeting = [*on, "_low", "_high"]
+    dealt = (
+        rows.join(storage.materialize(crowded, "crowded"), list(on), "left")
+        .fillna({"_blocks": 1})
+        .selectExpr("*", f"pmod(xxhash64({order}), _blocks) AS _own", "explode(sequence(0, _blocks - 1)) AS _other")
+        .selectExpr(*rows.columns, "_own", "least(_own, _other) AS _low", "greatest(_own, _other) AS _high")
+    )
+    a, b = (dealt.toDF(*(name if name in meeting else f"{name}_{side}" for name in dealt.columns)) for side in "ab")
+    return (
+        a.join(b.hint("merge"), meeting)
+        .where(f"{order}_a < {order}_b AND (_low = _high OR _own_a <> _own_b)")
+        .drop("_low", "_high", "_own_a", "_own_b")
+    )

@@ -26,12 +26,12 @@ def nearest_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
     probes = _variants(_not_too_long(texts, "text", keys, "key"), "text", _KEY_IS_LONGER, _TEXT_IS_LONGER)
     index = (
         _variants(_not_too_long(keys, "key", texts, "text"), "key", _TEXT_IS_LONGER, _KEY_IS_LONGER)
-        .groupBy("meeting", "variant")
+        .groupBy("variant", "meeting")
         .agg(*named(n_keys="count(*)", least_key="min(key)"))
     )
     exact = f"meeting = {_EQUAL}"
     return (
-        probes.join(index, ["meeting", "variant"])
+        probes.join(index, ["variant", "meeting"])
         .groupBy("text")
         .agg(
             *named(

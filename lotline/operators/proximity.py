@@ -119,7 +119,8 @@ class SiteIndex:
         levels, leaves = [], []
         for depth in range(_MAX_DEPTH + 1):
             scale = 1 << (_SPLIT_BITS * depth)
-            placed = sites.select("*", *named(depth=str(depth), cell_x=f"floor(u * {scale})", cell_y=f"floor(v * {scale})"))
+            cell = named(depth=str(depth), cell_x=f"floor(u * {scale})", cell_y=f"floor(v * {scale})")
+            placed = sites.select("*", *cell)
             cells = placed.groupBy(*_CELL).agg(*summary).withColumn("crowded", F.expr(is_crowded))
             cells = storage.checkpoint(cells.where("crowded OR depth > 0"))
             crowded = cells.where("crowded").select(*_CELL)

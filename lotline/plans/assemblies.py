@@ -1,4 +1,4 @@
-"""Contiguous sites of vacant parcels, which could be redeveloped together."""
+"""Vacant land that could be reused: contiguous sites, and lots that a neighbor could take on."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline import storage
 from lotline.functions import geometry
 from lotline.functions.projection import MAP_SYSTEM, reprojected
-from lotline.functions.rules import IS_VACANT
+from lotline.functions.rules import IS_VACANT, IS_VACANT_LOT
 from lotline.operators.components import connected_components
 from lotline.operators.dissolve import dissolve
 from lotline.operators.edges import EDGE, undirected_edges
@@ -24,12 +24,14 @@ from lotline.sources.tables import Source, open_tables
 MAX_SITE_VERTICES = 500_000
 _PART_ZOOM = 15
 
+_IS_PAID_UP_HOME = f"NOT ({IS_VACANT}) AND BldgRes AND NOT PrmDemo AND Txbalance IS NULL"
 
-def vacant_parcels(spark: SparkSession, source: Source, policy: Policy) -> DataFrame:
-    """``row_no``, ``Handle``, ``outline`` and ``LRA_Inventory`` of the vacant listings with a usable outline."""
+
+def outlined_parcels(spark: SparkSession, source: Source, policy: Policy, condition: str = IS_VACANT) -> DataFrame:
+    """The listings with a usable ``outline`` whose label and features meet ``condition``."""
     tables = open_tables(spark, source, *ALL_TABLES)
-    vacant = per_listing(usable(tables["parcels"]), labelled_handles(tables, policy).where(IS_VACANT))
-    return vacant.select("row_no", "Handle", "outline", "LRA_Inventory")
+    chosen = per_listing(usable(tables["parcels"]), labelled_handles(tables, policy).where(condition))
+    return chosen.select("row_no", "Handle", "outline", "VacStatus", "LRA_Inventory")
 
 
 def with_assemblies(parcels: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def with_assemblies(parcels: DataFrame) -> DataFrame:
 
 def vacant_land_assemblies(spark: SparkSession, source: Source, policy: Policy = AS_OF_2019) -> DataFrame:
     """Each vacant parcel's site, with the site's size and how many of its parcels the land bank offers."""
-    members = with_assemblies(with_measures(vacant_parcels(spark, source, policy)).drop("perimeter_ft"))
+    members = with_assemblies(with_measures(outlined_parcels(spark, source, policy)).drop("perimeter_ft"))
     members = storage.checkpoint(members.drop("outline"))
     totals = named(n_members="count(*)", n_land_bank="count_if(LRA_Inventory)", assembly_sqft="sum(area_sqft)")
     sites = members.groupBy("assembly_id").agg(*totals)
@@ -95,4 +97,28 @@ def assembly_outlines(
 ) -> DataFrame:
     """Merge each site's outlines into one polygon, and write the map layer ``output/layers/sites``."""
     output = output or storage.new_folder(spark, "export")
-    return write_parquet(site_polygons(vacant_parcels(spark, source, policy)), f"{output}/layers/sites")
+    return write_parquet(site_polygons(outlined_parcels(spark, source, policy)), f"{output}/layers/sites")
+
+
+def side_lot_candidates(spark: SparkSession, source: Source, policy: Policy = AS_OF_2019) -> DataFrame:
+    """The vacant lots that could become the side yard of a home next door.
+
+    The home must share an edge with the lot, be lived in and owe no tax. Of several, the first on the
+    parcel list is named. ``on_offer`` tells whether the land bank can sell the lot right away.
+    """
+    parcels = storage.checkpoint(outlined_parcels(spark, source, policy, f"{IS_VACANT_LOT} OR {_IS_PAID_UP_HOME}"))
+    lots = parcels.where(IS_VACANT_LOT)
+    home_on_edge = (
+        undirected_edges(parcels.where(f"NOT {IS_VACANT_LOT}"), "row_no")
+        .groupBy(*EDGE)
+        .agg(*named(home_row_no="min(row_no)"))
+    )
+    first_home = (
+        attach(undirected_edges(lots, "row_no"), home_on_edge, EDGE)
+        .groupBy("row_no")
+        .agg(*named(home_row_no="min(home_row_no)"))
+    )
+    homes = parcels.selectExpr("row_no AS home_row_no", "Handle AS home_handle")
+    return with_measures(lots.join(attach(first_home, homes, "home_row_no"), "row_no")).selectExpr(
+        "row_no", "Handle", "LRA_Inventory AS on_offer", "area_sqft", "home_row_no", "home_handle"
+    )

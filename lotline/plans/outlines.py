@@ -1,26 +1,17 @@
-"""The parcels' outlines: checking, projecting and measuring them, and exporting the map layers."""
+"""The parcels' outlines: checking, projecting and measuring them, and finding those that adjoin."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline import storage
 from lotline.functions import geometry
-from lotline.functions.numbers import canonical_number
 from lotline.functions.projection import MAP_SYSTEM, TransverseMercator, reprojected
-from lotline.functions.rules import IS_VACANT_BUILDING
 from lotline.operators.edges import EDGE, SMALL_RING_CROSSES, large_rings_crossing, undirected_edges
-from lotline.operators.frames import compute_once, named, spread
-from lotline.operators.keyed import attach
-from lotline.plans.estimate import read_estimate, vacancy_estimate
-from lotline.policy import AS_OF_2019, Policy
-from lotline.session import concurrently
-from lotline.sinks.files import write_parquet
+from lotline.operators.frames import named, spread
+from lotline.operators.keyed import partners
 from lotline.sources.tables import Source, open_table
 
-LAYERS = ("buildings", "lots")
-
 CENTER = {"center_lon": geometry.center("outline", "x"), "center_lat": geometry.center("outline", "y")}
 
 
@@ -70,62 +61,14 @@ def outline_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def parcel_adjacency(spark: SparkSession, source: Source) -> DataFrame:
-    """The pairs of usable parcels that have whole edges in common, and how many."""
-    edges = undirected_edges(usable(open_table(spark, source, "parcels")), "row_no", "handle").distinct()
-    return (
-        edges.toDF("row_a", "handle_a", *EDGE)
-        .join(edges.toDF("row_b", "handle_b", *EDGE).hint("merge"), EDGE)
-        .where("row_a < row_b")
-        .groupBy("row_a", "row_b", "handle_a", "handle_b")
-        .agg(*named(n_edges="count(*)"))
-    )
-
+    """The pairs of usable parcels that have whole edges in common, and how many.
 
-def map_features(parcels: DataFrame, estimate: DataFrame) -> DataFrame:
-    """``layer``, ``row_no`` and projected ``geometry`` for each pair of an outline and an estimate row.
-
-    Handles are compared as numbers, because tools that pass the CSV on tend to rewrite them as such.
-    Text that is no number counts as null, and null matches null. Outlines are not repaired.
+    Copies of an outline adjoin each other, so n copies give n(n-1)/2 rows. No other job builds on
+    this list for that reason.
     """
-    number = canonical_number(F.col("handle"))
-    layers = compute_once(estimate, number=number).groupBy(
-        "number", *named(layer=f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')")
-    )
-    # An outline is projected once per layer, and only then repeated for each of its estimate rows.
+    edges = undirected_edges(usable(open_table(spark, source, "parcels")), "row_no", "handle").distinct()
     return (
-        attach(compute_once(spread(parcels, "row_no"), number=number), layers.count(), "number")
-        .select("layer", "row_no", "count", *named(geometry=reprojected("outline")))
-        .withColumn("count", F.expr("explode(sequence(1, count))"))
-        .drop("count")
-    )
-
-
-def spatial_export(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    estimate: str | None = None,
-    policy: Policy = AS_OF_2019,
-) -> DataFrame:
-    """Write the vacant buildings and lots to ``output/layers``, and list each written geometry's bounds.
-
-    ``estimate`` is the folder of an estimate's CSV files. Without it, one is first written to ``output``.
-    """
-    output = output or storage.new_folder(spark, "export")
-    if estimate is None:
-        vacancy_estimate(spark, source, output, policy)
-    written = read_estimate(spark, estimate or f"{output}/vacancy_estimate")
-    features = storage.checkpoint(map_features(open_table(spark, source, "parcels"), written))
-
-    def write_layer(layer: str) -> None:
-        geometries = features.where(F.col("layer") == layer).select("geometry", F.lit(MAP_SYSTEM.code).alias("crs"))
-        write_parquet(geometries, f"{output}/layers/{layer}")
-
-    concurrently(spark, write_layer, LAYERS)
-    placed = "filter(flatten(array_compact(geometry)), p -> p.x IS NOT NULL)"
-    return features.selectExpr("layer", "row_no", f"{placed} AS placed").selectExpr(
-        "layer",
-        "row_no",
-        "coalesce(array_size(placed), 0) AS n_vertices",
-        *(f"array_{end}(placed.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
+        partners(edges, EDGE, "row_no")
+        .groupBy(*named(row_a="row_no_a", row_b="row_no_b"), "handle_a", "handle_b")
+        .agg(*named(n_edges="count(*)"))
     )

@@ -10,7 +10,7 @@ from lotline.functions.numbers import sum_money
 from lotline.functions.rules import IS_VACANT
 from lotline.functions.text import clean_name
 from lotline.operators.components import connected_components
-from lotline.operators.frames import named
+from lotline.operators.frames import compute_once, named
 from lotline.operators.keyed import attach, first_by
 from lotline.operators.linkage import Evidence
 from lotline.plans.features import ALL_TABLES, labelled_handles
@@ -20,13 +20,10 @@ from lotline.sources.tables import Source, open_tables
 
 
 def ownership(assessments: DataFrame) -> Evidence:
-    """The cleaned name and mailing address on a parcel's first assessment."""
+    """Tallies the name and mailing address on a parcel's first assessment."""
     values = ("owner_name", "owner_addr")
-    return Evidence(
-        assessments.selectExpr("handle AS Handle", "row_no AS ownership_no", *values),
-        first_by("ownership_no", *values),
-        {"owner_key": clean_name(F.col("owner_name")), "address_key": clean_name(F.col("owner_addr"))},
-    )
+    facts = assessments.selectExpr("handle AS Handle", "row_no AS ownership_no", *values)
+    return Evidence(facts, first_by("ownership_no", *values))
 
 
 def top_vacant_owners(
@@ -35,9 +32,9 @@ def top_vacant_owners(
     """The ``top`` owners by number of vacant parcels, with the tax that they owe on those."""
     tables = open_tables(spark, source, *ALL_TABLES)
     most_first = (F.desc("n_vacant"), F.asc("owner_key"))
+    parcels = labelled_handles(tables, policy, [ownership(tables["assessments"])]).where("Handle IS NOT NULL")
     leaders = (
-        labelled_handles(tables, policy, [ownership(tables["assessments"])])
-        .where("Handle IS NOT NULL")
+        compute_once(parcels, owner_key=clean_name(F.col("owner_name")))
         .groupBy("owner_key")
         .agg(
             *named(
@@ -63,8 +60,9 @@ def owner_groups(spark: SparkSession, source: Source, policy: Policy = AS_OF_201
     vacant = labelled_handles(tables, policy).where(IS_VACANT).selectExpr("Handle", "true AS vacant")
     holdings = storage.checkpoint(
         ownership(tables["assessments"].where("handle IS NOT NULL"))
-        .per_handle()
-        .selectExpr("Handle", "'name ' || owner_key AS name", "'address ' || address_key AS address")
+        .tally("Handle")
+        .select("Handle", *named(name=clean_name(F.col("owner_name")), address=clean_name(F.col("owner_addr"))))
+        .selectExpr("Handle", "'name ' || name AS name", "'address ' || address AS address")
         .join(vacant, "Handle", "left")
     )
     components = connected_components(holdings.selectExpr("name AS a", "address AS b").dropna().distinct())

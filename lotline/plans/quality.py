@@ -10,7 +10,6 @@ from lotline.functions.keys import has_handle_format, without_owner_code
 from lotline.functions.lookups import one_of
 from lotline.operators.frames import compute_once, named, stack
 from lotline.operators.linkage import combine
-from lotline.operators.near_keys import nearest_keys
 from lotline.plans import offices
 from lotline.plans.features import ALL_TABLES, FEATURES_BY_TABLE
 from lotline.plans.records import (
@@ -31,8 +30,8 @@ _DATE_COLUMNS = {"surveys": "survey_year", "tax_bills": "bill_year", "services":
 
 def with_verdicts(tables: Tables, name: str) -> DataFrame:
     """The rows of one table with a ``verdict``: their first fault, or ``ok``."""
-    rows = tables[name]
-    handle = handle_of(rows)
+    rows = tables[name].withColumn("_handle", handle_of(tables[name]))
+    handle = F.col("_handle")
     verdict = F.when(handle.isNull(), "null_key")
     verdict = verdict.when(~(has_handle_format(handle) & handle.startswith("1")), "malformed_key")
     if name in _DATE_COLUMNS:
@@ -56,18 +55,17 @@ def source_validation(spark: SparkSession, source: Source, output: str | None =
     output = output or storage.new_folder(spark, "validation")
 
     def quarantine(name: str) -> DataFrame:
-        faulty = with_verdicts(tables, name).where("verdict <> 'ok'")
-        verdicts = write_parquet(faulty, f"{output}/quarantine/{name}").select("verdict")
-        return stack([verdicts, tables[name].select()]).withColumn("source_table", F.lit(name))
+        faulty = write_parquet(with_verdicts(tables, name).where("verdict <> 'ok'"), f"{output}/quarantine/{name}")
+        # Every row starts as sound, and each quarantined copy moves one count to its own verdict.
+        counts = [
+            tables[name].selectExpr("'ok' AS verdict", "count(*) AS n_rows"),
+            faulty.selectExpr("stack(2, 'ok', -1, verdict, 1) AS (verdict, n_rows)"),
+        ]
+        return stack(counts).withColumn("source_table", F.lit(name))
 
-    # Every row starts as sound, and each quarantined copy moves one count to its own verdict.
-    moves = "explode(if(verdict IS NULL, map('ok', count), map('ok', -count, verdict, count)))"
     return (
         stack(concurrently(spark, quarantine, _KEYED_TABLES).values())
         .groupBy("source_table", "verdict")
-        .count()
-        .selectExpr("source_table", f"{moves} AS (verdict, n_rows)")
-        .groupBy("source_table", "verdict")
         .agg(*named(n_rows="sum(n_rows)"))
         .where("n_rows > 0")
     )
@@ -97,38 +95,6 @@ def source_link_rates(spark: SparkSession, source: Source) -> DataFrame:
     return per_handle.selectExpr(f"array({rates}) AS rates").selectExpr("inline(rates)")
 
 
-def orphan_suggestions(tables: Tables) -> DataFrame:
-    """The result of ``orphan_key_matches`` for tables that are already open."""
-    typed_by_hand = [tables[name] for name in ("assessments", "condemnations", "land_bank", "surveys", "services")]
-    typed_by_hand.append(tables["permits"].where("permit_kind <> 'demolition'"))
-    mentions = [rows.selectExpr("handle", "false AS listed") for rows in typed_by_hand]
-    handles = storage.checkpoint(
-        stack([tables["parcels"].selectExpr("handle", "true AS listed"), *mentions])
-        .where("handle IS NOT NULL")
-        .groupBy("handle")
-        .agg(*named(listed="bool_or(listed)", n_rows="count(*)"))
-    )
-    orphans = handles.where("NOT listed").withColumn("text", F.regexp_replace(F.trim("handle"), r"\.0\z", ""))
-    nearest = nearest_keys(orphans.select("text").distinct(), handles.where("listed").selectExpr("handle AS key"))
-    return orphans.join(nearest, "text", "left").selectExpr(
-        "handle AS orphan",
-        "n_rows",
-        "distance",
-        "coalesce(n_keys, 0) AS n_candidates",
-        "if(n_keys = 1, least_key, NULL) AS suggested",
-    )
-
-
-def orphan_key_matches(spark: SparkSession, source: Source) -> DataFrame:
-    """Suggest the intended parcel for each typed handle that is not on the parcel list.
-
-    Outer spaces and a final ``.0`` are dropped first. A listed handle at most one edit away is then
-    suggested, unless another one is just as close.
-    """
-    names = ("parcels", "assessments", "condemnations", "land_bank", "surveys", "permits", "services")
-    return orphan_suggestions(open_tables(spark, source, *names))
-
-
 def owner_code_gaps(spark: SparkSession, source: Source, policy: Policy = AS_OF_2019) -> DataFrame:
     """The evidence that parcels with an owner code miss, because built handles always have code 0."""
     tables = open_tables(spark, source, "parcels", "buildings", "tax_bills", "permits")

@@ -12,7 +12,7 @@ from lotline.functions.keys import block_of, has_handle_format, sub_block_of
 from lotline.functions.lookups import literal
 from lotline.functions.numbers import finite_or_zero, sum_money
 from lotline.functions.rules import IS_VACANT
-from lotline.operators.frames import named
+from lotline.operators.frames import named, with_blank_row
 from lotline.plans.features import ALL_TABLES, handle_features, labelled_handles, per_listing
 from lotline.plans.records import described_services, distinct_services, unpaid_bills
 from lotline.policy import AS_OF_2019, POSSIBLE_BUILDING, POSSIBLE_LOT, VACANT_BUILDING, VACANT_LOT, Policy
@@ -41,9 +41,8 @@ def block_vacancy_rollup(spark: SparkSession, source: Source, policy: Policy = A
     """Vacancy and its unpaid tax per sub-block, per block and for the city. Null marks a total."""
     parcels = with_blocks(labelled_handles(open_tables(spark, source, *ALL_TABLES), policy))
     counts = {name: f"count_if(VacStatus = {literal(status)})" for name, status in _STATUS_COUNTS.items()}
-    # A roll-up of no rows has no total, so a row that counts for nothing keeps the city's line.
     return (
-        parcels.unionByName(spark.range(1).select(), allowMissingColumns=True)
+        with_blank_row(parcels)
         .rollup("block_no", "sub_block")
         .agg(
             *named(

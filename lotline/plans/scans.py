@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -17,13 +17,12 @@ from lotline.functions.numbers import DECIMAL_NUMBER, parse_number
 from lotline.functions.text import matches
 from lotline.operators.frames import named, spread
 from lotline.sinks.files import write_parquet
-from lotline.sources.archives import expand_archives, pick_members
+from lotline.sources.archives import expand_archives
 from lotline.sources.decoding import decode_files
 from lotline.sources.delimited import csv_records
-from lotline.sources.extracts import EXTRACTS, FIELD_TEXT, raw_records, typed_records
+from lotline.sources.extracts import FIELD_TEXT, copies_of, delivered_outlines, parse_table, used_copies
 from lotline.sources.landed import IS_ARCHIVE, check_files, used_files, with_verdicts
 from lotline.sources.protected import decryption_key
-from lotline.sources.shapefile import read_shapes
 from lotline.sources.tables import Source, open_table
 
 log = logging.getLogger(__name__)
@@ -54,7 +53,7 @@ def archive_members(spark: SparkSession, source: Source, output: str | None = No
 
 def scan_attribute_files(spark: SparkSession, source: Source) -> DataFrame:
     """The live records of the dBase files that hold each delivery's parcel list."""
-    return _parse(_used_copies(spark, source, "parcels"), "parcels")
+    return _scan(spark, source, "parcels")
 
 
 def scan_shape_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,12 +61,11 @@ def scan_shape_files(spark: SparkSession, source: Source) -> DataFrame:
 
     A shape without vertices gives one row, with ring and vertex 0.
     """
-    archives = _used_copies(spark, source, "parcels")
-    shape_files = pick_members(archives.selectExpr("file_id", "payload", "array('parcels.shp') AS members"))
+    archives = used_copies(open_table(spark, source, "landed_files"), "parcels")
     record = ["file_id", "record_no"]
     return (
-        read_shapes(shape_files.drop("member_name"))
-        .join(_parse(archives, "parcels"), record)
+        delivered_outlines(archives)
+        .join(parse_table(archives, "parcels"), record)
         .selectExpr("*", "posexplode_outer(if(size(flatten(outline)) > 0, outline, NULL)) AS (ring_index, ring)")
         .where("ring IS NULL OR size(ring) > 0")
         .selectExpr("*", "posexplode_outer(ring) AS (vertex_index, vertex)")
@@ -84,14 +82,14 @@ def scan_shape_files(spark: SparkSession, source: Source) -> DataFrame:
 
 def scan_csv_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """The records of the delivered upkeep lists, in whatever column order they came."""
-    return _parse(_used_copies(spark, source, "maintained"), "maintained")
+    return _scan(spark, source, "maintained")
 
 
 def scan_padded_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered service code lists without their padding; ``is_new`` if the stored list lacks a code."""
     stored = open_table(spark, source, "service_codes").selectExpr("service_type AS stored_type")
     return (
-        _parse(_used_copies(spark, source, "service_codes"), "service_codes")
+        _scan(spark, source, "service_codes")
         .join(stored, F.expr("ServiceType = stored_type"), "left")
         .selectExpr("*", "ServiceType IS NOT NULL AND stored_type IS NULL AS is_new")
         .drop("stored_type")
@@ -106,12 +104,12 @@ def scan_protected_extracts(
     A file that fails authentication gives none; it is listed in ``output/rejected_extracts``.
     """
     key = decryption_key(spark, passphrase)
-    copies = _copies(spark, source, "services")
+    copies = copies_of(open_table(spark, source, "landed_files"), "services")
     inspected = check_files(copies, key)
     folder = f"{output or storage.new_folder(spark, 'protected')}/rejected_extracts"
     if n_rejected := write_parquet(inspected.where("damage IS NOT NULL"), folder).count():
         log.warning("%d protected files could not be opened; they are listed in %s", n_rejected, folder)
-    return _parse(used_files(copies, inspected), "services", key)
+    return parse_table(used_files(copies, inspected), "services", key).drop("delivery_id")
 
 
 def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -160,17 +158,5 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _copies(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """All landed copies of the file that holds ``table``."""
-    return open_table(spark, source, "landed_files").where(F.col("file_name") == EXTRACTS[table].file_name)
-
-
-def _used_copies(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    copies = _copies(spark, source, table)
-    return used_files(copies, check_files(copies))
-
-
-def _parse(files: DataFrame, table: str, key: Column | None = None) -> DataFrame:
-    """A table's typed records. Unlike in a snapshot, a column that a file lacks is simply null."""
-    extract = EXTRACTS[table]
-    return typed_records(raw_records(files, [extract], key, require_columns=False), extract).drop("delivery_id")
+def _scan(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    return parse_table(used_copies(open_table(spark, source, "landed_files"), table), table).drop("delivery_id")

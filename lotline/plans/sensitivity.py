@@ -25,6 +25,7 @@ from lotline.plans.features import (
 )
 from lotline.policy import (
     AS_OF_2019,
+    EXCLUDED,
     STANDARD_RULES,
     STATUSES,
     WRITTEN_CRITERIA,
@@ -131,7 +132,7 @@ def source_ablation(spark: SparkSession, source: Source, policy: Policy = AS_OF_
 
     Parks and rights of way have the status ``Excluded``, since losing the assessments brings them back.
     """
-    status = f"if(Rmv, 'Excluded', {vacancy_status(policy.rules)})"
+    status = f"if(Rmv, {literal(EXCLUDED)}, {vacancy_status(policy.rules)})"
     features = handle_features(open_tables(spark, source, *ALL_TABLES), policy)
     variants = _for_each(compute_once(features, full_status=status), omitted_table=list(FEATURES_BY_TABLE))
     blanked = {

@@ -1,3 +1,4 @@
+-- The assessor's class and land-use codes, as in the library's code lists.
 -- uses: first_assessments
 SELECT handle AS Handle,
        vac_bldg_year > 2016 AS BldgVac,

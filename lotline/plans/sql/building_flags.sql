@@ -1,3 +1,4 @@
+-- Uses of commercial buildings, as in the library's code lists.
 -- uses: keyed_buildings
 SELECT Handle,
        CASE first(bldg_category ORDER BY row_no) FILTER (bldg_kind = 'commercial')

@@ -1,3 +1,4 @@
+-- States and kinds of inspection notice, as in the library's code lists.
 SELECT handle AS Handle,
        true AS Condemn,
        CASE status_code

@@ -12,7 +12,7 @@ from lotline import storage
 from lotline.functions.lookups import literal
 from lotline.functions.rules import IS_VACANT
 from lotline.operators.frames import named, stack
-from lotline.operators.keyed import first_by
+from lotline.operators.keyed import attach, first_by
 from lotline.operators.linkage import combine, link
 from lotline.plans.estimate import ESTIMATE_COLUMNS, vacant_listings
 from lotline.plans.features import (
@@ -29,8 +29,7 @@ from lotline.policy import AS_OF_2019, NOT_VACANT, Policy
 from lotline.session import concurrently
 from lotline.sinks.files import is_finished, write_parquet
 from lotline.sinks.tables import VersionedTable
-from lotline.sources.extracts import EXTRACTS, raw_records, typed_records
-from lotline.sources.landed import check_files, used_files
+from lotline.sources.extracts import parse_table, used_copies
 from lotline.sources.tables import Source, Tables, as_ddl, open_table, open_tables
 
 # The assessed values, by their names in the stored table and in a delivery.
@@ -81,12 +80,13 @@ def estimate_upsert(
              WHEN covered THEN 'deleted'
              ELSE 'kept' END
     """
+    afterwards = "if(covered OR old IS NULL, new, old)"
     merge = (
         table.read()
         .selectExpr("Handle", "struct(*) AS old")
         .join(covered, "Handle", "left")
         .join(update, "Handle", "full")
-        .select("Handle", *named(merge_action=action, old_status="old.VacStatus", row="if(covered, new, coalesce(new, old))"))
+        .select("Handle", *named(merge_action=action, old_status="old.VacStatus", row=afterwards))
     )
     version = table.version() + 1
     merge = write_parquet(merge, f"{output}/estimate_merges/version={version}")
@@ -108,9 +108,8 @@ def assessment_upsert(spark: SparkSession, source: Source, output: str | None =
         first = assessments.groupBy(*named(Handle="handle")).agg(*named(**first_by("row_no", *_ASSESSED)))
         table.replace(first.selectExpr("*", "bigint(NULL) AS delivery_id"), 0)
 
-    extract = EXTRACTS["assessments"]
-    copies = open_table(spark, source, "landed_files").where(F.col("file_name") == extract.file_name)
-    records = storage.checkpoint(typed_records(raw_records(used_files(copies, check_files(copies)), [extract]), extract))
+    files = used_copies(open_table(spark, source, "landed_files"), "assessments")
+    records = storage.checkpoint(parse_table(files, "assessments", require_columns=True))
     write_parquet(records.where("Handle IS NULL"), f"{output}/rejected_assessments")
 
     delivered_values = ", ".join(f"{delivered} AS {stored}" for stored, delivered in _ASSESSED.items())
@@ -180,17 +179,17 @@ def _vacant_handles(tables: Tables, policy: Policy) -> DataFrame:
 def _yearly_estimates(tables: Tables, years: Sequence[int], policy: Policy) -> dict[int, DataFrame]:
     """The estimate for each year, without the records that are dated later.
 
-    The large ledgers are read once, and tallied by the first of the years in which a record counts.
+    All tables are reduced once, the ledgers by the first of the years in which a record counts.
     """
     ledgers = combine(ledger_evidence(tables, policy))
     counts_from = named(record_year=f"greatest(record_year, {min(years)})")
     by_year = storage.checkpoint(ledgers.tally("Handle", *counts_from).where(f"record_year <= {max(years)}"))
-    registers = combine(register_evidence(tables, policy))
+    registers = storage.checkpoint(link(combine(register_evidence(tables, policy))).where("n_listed > 0"))
 
     def estimate_for(year: int) -> DataFrame:
-        so_far = replace(ledgers, facts=by_year.where(f"record_year <= {year}"))
+        so_far = replace(ledgers, facts=by_year.where(f"record_year <= {year}")).per_handle()
         features = override(
-            fill_defaults(link(registers, so_far).where("n_listed > 0")),
+            fill_defaults(attach(registers, so_far, "Handle", "left")),
             BldgVac=f"BldgVac AND vac_bldg_year <= {year}",
             TaxDelinq=f"{year} - Txyear",
         )

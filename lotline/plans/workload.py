@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.functions.keys import block_of, has_handle_format
-from lotline.operators.frames import named
+from lotline.operators.frames import named, with_blank_row
 from lotline.plans.records import distinct_services
 from lotline.sources.tables import Source, open_table
 
@@ -35,8 +35,10 @@ def approx_serviced_parcels(spark: SparkSession, source: Source) -> DataFrame:
         services.where("handle IS NOT NULL AND serv_type IS NOT NULL AND serviced_at IS NOT NULL")
         .groupBy(F.year("serviced_at").alias("service_year"), "serv_type")
         .agg(*named(n_rows="count(*)", handles=f"hll_sketch_agg(xxhash64(handle), {_SKETCH_BITS})"))
+        .transform(with_blank_row)
         .cube("service_year", "serv_type")
-        .agg(*named(n_rows="sum(n_rows)", approx_handles="hll_sketch_estimate(hll_union_agg(handles))"))
+        .agg(*named(n_rows="coalesce(sum(n_rows), 0)", approx_handles="hll_sketch_estimate(hll_union_agg(handles))"))
+        .where("n_rows > 0 OR grouping_id() = 3")
     )
 
 

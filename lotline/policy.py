@@ -12,6 +12,9 @@ VACANT_LOT = "Vacant Lot"
 POSSIBLE_LOT = "Possible Vacant Lot"
 NOT_VACANT = "Not Vacant"
 
+# Stands in for the status of a park or right of way, where a comparison has to show one.
+EXCLUDED = "Excluded"
+
 BUILDING_STATUSES = (VACANT_BUILDING, POSSIBLE_BUILDING)
 LOT_STATUSES = (VACANT_LOT, POSSIBLE_LOT)
 STATUSES = (*BUILDING_STATUSES, *LOT_STATUSES, NOT_VACANT)

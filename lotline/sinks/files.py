@@ -1,4 +1,4 @@
-"""Parquet, CSV and JSON datasets. Writing one again replaces it."""
+"""Parquet, CSV and JSON datasets. Writing one again replaces it, but never anything else."""
 
 from __future__ import annotations
 
@@ -18,13 +18,13 @@ _CSV_DIALECT = {
 
 def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Write the rows and return them as stored."""
-    _replacing(frame).parquet(folder)
+    _replacing(frame, folder).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Write one JSON document per line and return the rows as stored."""
-    _replacing(frame).json(folder, ignoreNullFields=False)
+    _replacing(frame, folder).json(folder, ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(folder, mode="FAILFAST")
 
 
@@ -35,7 +35,7 @@ def write_csv(frame: DataFrame, folder: str) -> None:
         for name, kind in frame.dtypes
         if kind == "boolean"
     }
-    _replacing(frame.withColumns(flags)).options(**_CSV_DIALECT).csv(folder)
+    _replacing(frame.withColumns(flags), folder).options(**_CSV_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -52,5 +52,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return storage.exists(spark, f"{folder}/_SUCCESS")
 
 
-def _replacing(frame: DataFrame) -> DataFrameWriter:
+def _replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
+    if not storage.holds_only_spark_files(frame.sparkSession, folder):
+        raise FileExistsError(f"{folder} holds files that are no earlier output, and will not be replaced")
     return frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +13,48 @@ from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Decoder = Callable[..., Iterator[Sequence[pa.Array]]]
+# Some rows, as one Arrow array per column.
+Chunk = Sequence[pa.Array]
 
+_BATCH_BYTES = 4 << 20
 
-def decode_files(files: DataFrame, decoder: Decoder, inputs: Sequence[str], outputs: str) -> DataFrame:
+
+def decode_files(
+    files: DataFrame, decoder: Callable[..., Iterator[Chunk]], inputs: Sequence[str], outputs: str
+) -> DataFrame:
     """Replace the ``inputs`` columns of each row with the rows that ``decoder`` makes of them.
 
-    The decoder yields chunks of rows as one Arrow array per column of ``outputs``, a DDL schema. The
-    other columns of ``files`` are repeated on every row.
+    ``outputs`` is the DDL schema of the decoder's chunks. The other columns of ``files`` are repeated
+    on every row.
     """
     kept = [field for field in files.schema if field.name not in inputs]
-    kept_names = [field.name for field in kept]
     schema = StructType([*kept, *StructType.fromDDL(outputs)])
+    kept_names, names = [field.name for field in kept], schema.names
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                for chunk in decoder(*(batch[name][row].as_py() for name in inputs)):
-                    repeat = np.full(len(chunk[0]), row)
-                    repeated = [batch[name].take(repeat) for name in kept_names]
-                    yield pa.record_batch([*repeated, *chunk], schema.names)
+            decoded = (
+                (row, chunk)
+                for row, values in enumerate(zip(*(batch[name] for name in inputs), strict=True))
+                for chunk in decoder(*(value.as_py() for value in values))
+            )
+            for rows, chunks in _bundles(decoded):
+                origins = np.repeat(rows, [len(chunk[0]) for chunk in chunks])
+                columns = [pa.concat_arrays(parts) for parts in zip(*chunks, strict=True)]
+                yield pa.record_batch([*(batch[name].take(origins) for name in kept_names), *columns], names)
 
     return files.mapInArrow(decode, schema)
+
+
+def _bundles(decoded: Iterable[tuple[int, Chunk]]) -> Iterator[tuple[list[int], list[Chunk]]]:
+    """Gather the chunks of small files, since every batch that goes back to the JVM has a fixed cost."""
+    rows, chunks, size = [], [], 0
+    for row, chunk in decoded:
+        rows.append(row)
+        chunks.append(chunk)
+        size += sum(column.get_total_buffer_size() for column in chunk)
+        if size >= _BATCH_BYTES:
+            yield rows, chunks
+            rows, chunks, size = [], [], 0
+    if rows:
+        yield rows, chunks

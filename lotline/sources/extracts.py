@@ -21,8 +21,9 @@ from lotline.sources.archives import pick_members
 from lotline.sources.dbase import dbase_records
 from lotline.sources.decoding import decode_files
 from lotline.sources.delimited import csv_records
-from lotline.sources.landed import IS_PROTECTED
+from lotline.sources.landed import IS_PROTECTED, check_files, used_files
 from lotline.sources.protected import decrypt
+from lotline.sources.shapefile import read_shapes
 
 ship_with_tasks(__name__)
 
@@ -158,6 +159,29 @@ def typed_records(raw: DataFrame, extract: Extract) -> DataFrame:
     return records.select("delivery_id", "file_id", "record_no", *named(**columns))
 
 
+def copies_of(landed: DataFrame, table: str) -> DataFrame:
+    """All landed copies of the file that holds ``table``."""
+    return landed.where(F.col("file_name") == EXTRACTS[table].file_name)
+
+
+def used_copies(landed: DataFrame, table: str) -> DataFrame:
+    """Each delivery's last sound copy of the unprotected file that holds ``table``."""
+    copies = copies_of(landed, table)
+    return used_files(copies, check_files(copies))
+
+
+def parse_table(files: DataFrame, table: str, key: Column | None = None, require_columns: bool = False) -> DataFrame:
+    """The typed records of one table in sound files. By default a column that a file lacks is null."""
+    extract = EXTRACTS[table]
+    return typed_records(raw_records(files, [extract], key, require_columns), extract)
+
+
+def delivered_outlines(files: DataFrame) -> DataFrame:
+    """``file_id``, ``record_no`` and ``outline`` of the shapes that go with the parcel lists in sound files."""
+    archives = copies_of(files, "parcels").selectExpr("file_id", "payload", "array('parcels.shp') AS members")
+    return read_shapes(pick_members(archives).drop("member_name"))
+
+
 def _records(content: bytes, file_format: str, columns: list[str], required: bool) -> Iterator[list[pa.Array]]:
     if file_format == "dbase":
         chunks = dbase_records(content, columns)

@@ -77,12 +77,15 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Columns that an export may leave out. They are checked if present, and only the jobs that use them fail without.
+_OPTIONAL = ("outline", "owner_name", "owner_addr", "remark")
+
 # Types that are accepted in place of a declared one, because widening them loses nothing.
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it in another type."""
+    """A table is missing, lacks a declared column or holds it in another type."""
 
 
 def as_ddl(columns: Mapping[str, str]) -> str:
@@ -91,12 +94,15 @@ def as_ddl(columns: Mapping[str, str]) -> str:
 
 def open_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One table, checked against its declared columns. Further columns pass through."""
+    if isinstance(source, Mapping) and name not in source:
+        raise SchemaError(f"table {name} is missing")
     table = source[name] if isinstance(source, Mapping) else spark.read.parquet(f"{source}/{name}.parquet")
     found = dict(table.dtypes)
     faults, widened = [], {}
     for column, declared in SCHEMAS[name].items():
         if column not in found:
-            faults.append(f"column {column} is missing")
+            if column not in _OPTIONAL:
+                faults.append(f"column {column} is missing")
         elif found[column] in _NARROWER.get(declared, ()):
             widened[column] = table[column].cast(declared)
         elif found[column] != declared:

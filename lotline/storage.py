@@ -5,6 +5,7 @@ Paths go through Hadoop's file system layer, so they may name any store that Spa
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -76,6 +77,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def holds_only_spark_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is absent, or holds nothing but the part files and markers of a dataset."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return True
+    _, spark_files = _locate(spark, escape_pattern(folder) + "/{part-,_,.}*")
+    return len(file_system.listStatus(path)) == len(file_system.globStatus(spark_files))
+
+
+def escape_pattern(location: str) -> str:
+    """A path as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, path = _locate(spark, location)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline import storage
 from lotline.sources.tables import SCHEMAS, as_ddl
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -20,10 +20,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The table ``folder/NAME.parquet``, one file or a folder that files keep arriving in, as a stream."""
     # A file stream accepts a single file only if the path is a pattern.
-    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
+    pattern = f"{storage.escape_pattern(folder)}/{name}[.]parquet"
     reader = spark.readStream.schema(as_ddl(SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one. No input is too late here.
-    return reader.option("maxFileAge", "36500d").parquet(f"{escaped}/{name}[.]parquet")
+    return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
 def catch_up(stream: DataFrame, checkpoint: str, on_batch: BatchHandler) -> None:

@@ -80,10 +80,10 @@ def table_in(file: dict, table: str) -> tuple[bool, list[tuple]]:
         header, *lines = [[field.strip(padding) for field in line] for line in split_csv(content)]
         header = [name.replace(" ", "_").replace(".", "_") for name in header]
         records = enumerate(([None if field in missing else field for field in line] for line in lines), 1)
-    rows = [
-        (number, *(typed(dict(zip(header, line, strict=False)).get(name), kind) for name, kind in extract.columns.items()))
-        for number, line in records
-    ]
+    rows = []
+    for number, line in records:
+        fields = dict(zip(header, line, strict=False))
+        rows.append((number, *(typed(fields.get(name), kind) for name, kind in extract.columns.items())))
     return set(extract.columns) <= set(header), rows
 
 
@@ -100,15 +100,20 @@ def loaded_tables(spark: SparkSession, folder: str) -> dict[int, dict[str, list[
 
 def write_pooled(spark: SparkSession, folder: str, target: Path) -> str:
     """Write the records of the complete deliveries as the offices' tables."""
-    complete = [tables for tables in loaded_tables(spark, folder).values() if len(tables) == len(EXTRACTS)]
-    rows = {table: [row for tables in complete for row in tables[table]] for table in EXTRACTS}
+    complete = {key: tables for key, tables in loaded_tables(spark, folder).items() if len(tables) == len(EXTRACTS)}
+    rows = {table: [row for tables in complete.values() for row in tables[table]] for table in EXTRACTS}
+    parcels = []
+    for file in used(spark, folder, "shapes.zip"):
+        if file["delivery_id"] in complete:
+            shapes = split_shapes(dict(file["members"])["parcels.shp"])
+            parcels += [(handle, shapes[number - 1]) for number, handle, *_ in table_in(file, "parcels")[1]]
     # The stored upkeep list has numeric handles, so one that is no plain number gets one that matches nothing.
     upkeep = [
         (handle if handle is None else float(handle if re.fullmatch("[1-9][0-9]{0,14}", handle) else -1), kind)
         for handle, kind, _ in rows["maintained"]
     ]
     numbered = {
-        "parcels": [row[:1] for row in rows["parcels"]],
+        "parcels": parcels,
         "buildings": [(kind, *row) for kind in ("commercial", "residential") for row in rows[kind]],
         "maintained": upkeep,
         **{table: rows[table] for table in ("assessments", "condemnations", "land_bank")},

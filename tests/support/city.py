@@ -155,11 +155,12 @@ def odd_city(seed: int = 7) -> dict[str, list[tuple]]:
     listings = [(key, [pick([shape, shape[::-1]])]) for key, shape in zip(handles, lots.values(), strict=True)]
     listings += rng.sample(listings, 12) + [listings[5]] * 6
     listings += [(pick(handles), outline) for outline in _odd_outlines() * 2]
-    listings += [(key, [lot(column, -1)]) for column, key in enumerate([*_ODD_HANDLES, f" {handles[3]}", "1.000100001e10"])]
+    misspelled = [*_ODD_HANDLES, f" {handles[3]}", "1.000100001e10"]
+    listings += [(key, [lot(column, -1)]) for column, key in enumerate(misspelled)]
     numbers = [None, NAN, INF, 1.5, 1e15, -3.0, *map(float, handles)]
     balances = [None, NAN, 0.0, 0.0, -3.5, 0.004, 0.1, 0.2, 118.6, 2345.67]
     kinds = ["demolition", "demolition", "building", "occupancy", "Building"]
-    return {
+    tables = {
         "parcels": numbered(len(listings), iter(listings).__next__),
         "assessments": numbered(900, assessment),
         "buildings": numbered(
@@ -185,6 +186,17 @@ def odd_city(seed: int = 7) -> dict[str, list[tuple]]:
         "services": repeated([service(service_id) for service_id in range(1200)]),
         "service_codes": SERVICE_CODES,
     }
+    return {name: rows + _quiet_street().get(name, []) for name, rows in tables.items()}
+
+
+def _quiet_street() -> dict[str, list[tuple]]:
+    """A block with no records but that every third parcel is an offered lot and the others are homes."""
+    handles = {number: f"10099000{number:03d}" for number in range(9)}
+    return {
+        "parcels": [(10_000 - number, handle, [lot(number, -10)]) for number, handle in handles.items()],
+        "buildings": [(10_000 + number, "residential", 99.0, number, None) for number in handles if number % 3],
+        "land_bank": [(10_000 + number, handles[number], "Available", None) for number in (0, 3, 6)],
+    }
 
 
 def _odd_outlines() -> list:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import pytest
 
 from lotline.operators.components import connected_components
+from lotline.operators.keyed import partners
 from lotline.operators.linkage import Evidence, combine
 from lotline.operators.near_keys import nearest_keys
 from lotline.operators.timeline import next_event, sessions
@@ -48,6 +49,12 @@ def test_components_of_chains_stars_and_loops(spark, many_tasks, node_type):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_by_flooding(edges)))
 
 
+def test_partners_on_a_crowded_key_meet_exactly_once(spark):
+    rows = [(number % 7 if number % 3 else 0, number) for number in range(90)] + [(50, 100), (51, 101), (51, 102)]
+    expected = [(a[0], a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0]]
+    assert_same_rows(partners(spark.createDataFrame(rows, "key int, no int"), ["key"], "no", block_rows=8), expected)
+
+
 def test_nearest_keys(spark):
     words = ["".join(chars) for length in range(6) for chars in product("aA𝒜", repeat=length)]
     keys = [*random.Random(2).sample(words, 25), "b" * 300]
@@ -58,7 +65,7 @@ def test_nearest_keys(spark):
         if (least := min(distances.values(), default=2)) < 2:
             closest = [key for key, distance in distances.items() if distance == least]
             expected.append((text, least, len(closest), min(closest)))
-    found = nearest_keys(spark.createDataFrame(zip(texts), "text string"), spark.createDataFrame(zip(keys), "key string"))
+    found = nearest_keys(spark.createDataFrame(zip(texts), ["text"]), spark.createDataFrame(zip(keys), ["key"]))
     assert_same_rows(found, expected)
 
 

@@ -1,8 +1,10 @@
-"""The quarantine that validation writes."""
+"""The quarantine that validation writes, and the effect of correcting handles."""
 
 from __future__ import annotations
 
+from lotline.definitions import sql_definition
 from lotline.plans.quality import source_validation
+from lotline.plans.repairs import key_repair_impact
 from lotline.sources.tables import open_table
 from tests.support.compare import assert_same_rows, defined_rows
 
@@ -16,3 +18,19 @@ def test_faulty_rows_are_quarantined_whole_and_only_for_the_last_run(spark, samp
         expected = [(verdict, count) for table, verdict, count in counts if table == name and verdict != "ok"]
         assert_same_rows(quarantined.groupBy("verdict").count(), expected)
         assert quarantined.drop("verdict").exceptAll(open_table(spark, odd, name)).isEmpty()
+
+
+def test_repair_impact_equals_a_rerun_on_corrected_tables(spark, odd):
+    corrections = [
+        f"CREATE TABLE fixes AS FROM ({sql_definition('orphan_key_matches')}) WHERE suggested IS NOT NULL",
+        *(
+            f"UPDATE {table} SET handle = suggested FROM fixes WHERE handle = orphan"
+            for table in ("assessments", "condemnations", "land_bank", "surveys", "permits", "services")
+        ),
+    ]
+    old, new = ({row[1]: row[2:] for row in defined_rows(odd, "classify_vacancy", *run)} for run in ([], corrections))
+    excluded = (None, "Excluded")
+    compared = [(handle, *old.get(handle, excluded), *new.get(handle, excluded)) for handle in old | new]
+    expected = [row for row in compared if row[2] != row[4]]
+    assert expected
+    assert_same_rows(key_repair_impact(spark, odd), expected)

@@ -79,7 +79,8 @@ def test_protected_extracts(spark, city, tmp_path):
     name = "services.csv.encrypted"
     result = scans.scan_protected_extracts(spark, city, str(tmp_path))
     assert_same_rows(result, records_by_hand(spark, city, name, "services"))
-    rejected = [(f["file_id"],) for f in by_hand.landed(spark, city) if (f["file_name"], f["verdict"]) == (name, "damaged")]
+    copies = [file for file in by_hand.landed(spark, city) if file["file_name"] == name]
+    rejected = [(file["file_id"],) for file in copies if file["verdict"] == "damaged"]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_extracts").select("file_id"), rejected)
 
 
@@ -108,7 +109,8 @@ def test_schema_report(spark, city):
     expected = []
     for column, seen in sightings.items():
         present = [value for value in values[column] if value != "NA" and value.strip(" ")]
-        fits = [kind for kind in ("int", "double", "string") if all(by_hand.typed(v, kind) is not None for v in present)]
+        kinds = ("int", "double", "string")
+        fits = [kind for kind in kinds if all(by_hand.typed(value, kind) is not None for value in present)]
         inferred = fits[0].replace("int", "integer") if present else "empty"
         distinct = [len(set(aspect)) for aspect in zip(*seen, strict=True)]
         expected.append((*column, *distinct, len(values[column]), len(values[column]) - len(present), inferred))

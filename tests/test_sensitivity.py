@@ -53,7 +53,9 @@ def test_source_ablation(spark, odd):
 
     full = statuses()
     moves = Counter(
-        (table, *move) for table in FEATURES_BY_TABLE for move in zip(full, statuses(f"DELETE FROM {table}"), strict=True)
+        (table, *move)
+        for table in FEATURES_BY_TABLE
+        for move in zip(full, statuses(f"DELETE FROM {table}"), strict=True)
     )
     assert_same_rows(sensitivity.source_ablation(spark, odd), [(*move, count) for move, count in moves.items()])
 

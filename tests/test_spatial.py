@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lotline.functions.projection import MAP_SYSTEM, reprojected
 from lotline.operators.proximity import CELL_CAPACITY, SiteIndex
-from lotline.plans import assemblies, neighborhoods, outlines
+from lotline.plans import assemblies, layers, neighborhoods, outlines
 from lotline.plans.estimate import vacancy_estimate
 from lotline.sources.tables import SCHEMAS
+from tests.support import by_hand
 from tests.support.city import corner, lot, ring, write_tables
 from tests.support.compare import assert_as_defined, assert_same_rows, defined_rows
 
@@ -66,7 +67,8 @@ def test_crossings_in_rings_of_any_size(spark, tmp_path):
 def test_searches_in_divided_cells(spark):
     rng = random.Random(6)
     places = [corner(rng.gauss(0, width), rng.gauss(0, width)) for width in [0.05, 0.5, 4, 12] for _ in range(70)]
-    sites = spark.createDataFrame([(n, *place, n % 3) for n, place in enumerate(places)], "site long, lon double, lat double, weight long")
+    rows = [(site, *place, site % 3) for site, place in enumerate(places)]
+    sites = spark.createDataFrame(rows, "site long, lon double, lat double, weight long")
     totals, nearest = [], []
     for probe, place in enumerate(places):
         reached = {site: metres for site, other in enumerate(places) if (metres := metres_between(place, other)) <= 50}
@@ -85,8 +87,9 @@ def test_crowded_places_give_the_same_results(spark, tmp_path):
     rng = random.Random(7)
     crowd = [lot(rng.gauss(0, 0.8), rng.gauss(0, 0.4)) for _ in range(4 * CELL_CAPACITY)]
     shapes = [*crowd, *[lot(30, 0)] * 200, *(lot(rng.uniform(-40, 40), rng.uniform(-20, 20)) for _ in range(400))]
+    handles = ["building", "lot", "lot", "home"]
     tables = {
-        "parcels": [(number, rng.choice(["building", "lot", "lot", "home"]), [shape]) for number, shape in enumerate(shapes)],
+        "parcels": [(number, rng.choice(handles), [shape]) for number, shape in enumerate(shapes)],
         "surveys": [("building", 2019)],
         "land_bank": [(1, "lot", "Available")],
     }
@@ -130,12 +133,19 @@ def test_the_site_layer_covers_each_site(spark, larger_sample, tmp_path):
 
 
 def test_layers_hold_only_geometry_and_are_replaced(spark, sample, odd, tmp_path):
-    outlines.spatial_export(spark, sample, str(tmp_path))
+    layers.spatial_export(spark, sample, str(tmp_path))
     vacancy_estimate(spark, odd, f"{tmp_path}/earlier")
-    listed = outlines.spatial_export(spark, odd, str(tmp_path), f"{tmp_path}/earlier/vacancy_estimate").collect()
+    listed = layers.spatial_export(spark, odd, str(tmp_path), f"{tmp_path}/earlier/vacancy_estimate").collect()
     assert_same_rows(listed, defined_rows(odd, "spatial_export"))
-    for layer in outlines.LAYERS:
+    for layer in layers.LAYERS:
         written = spark.read.parquet(f"{tmp_path}/layers/{layer}")
         assert written.columns == ["geometry", "crs"]
         expected = [(row.min_x, 102696) for row in listed if row.layer == layer]
         assert_same_rows(written.selectExpr("array_min(flatten(array_compact(geometry)).x)", "crs"), expected)
+
+
+def test_layers_from_the_delivered_shapefiles(spark, odd, tmp_path):
+    expected = defined_rows(by_hand.write_pooled(spark, odd, tmp_path), "spatial_export")
+    found = layers.delivered_map_layers(spark, odd).drop("file_id", "record_no")
+    assert expected
+    assert_same_rows(found, [(layer, *bounds) for layer, _, *bounds in expected])
