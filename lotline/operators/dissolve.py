@@ -24,7 +24,7 @@ Vertex = tuple[float, float]
 _RINGS = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
 
 
-def dissolve(outlines: DataFrame, key: str) -> DataFrame:
+def dissolve(outlines: DataFrame, *key: str) -> DataFrame:
     """One merged ``outline`` per ``key``, from usable outlines that do not overlap except as copies.
 
     Boundaries run counterclockwise and holes clockwise, and the largest boundary comes first. The
@@ -37,17 +37,17 @@ def dissolve(outlines: DataFrame, key: str) -> DataFrame:
     by_area = f"transform(rings, ring -> named_struct('area', {signed_area('ring')}, 'ring', ring))"
     chain = F.arrow_udf(_chain_all, "array<array<struct<x: double, y: double>>>")
     return (
-        outlines.selectExpr(key, f"sort_array({directed}) AS edges")
+        outlines.selectExpr(*key, f"sort_array({directed}) AS edges")
         .distinct()
-        .selectExpr(key, "inline_outer(edges)")
+        .selectExpr(*key, "inline_outer(edges)")
         .where("a IS NOT NULL")
-        .groupBy(key, *named(low="least(a, b)", high="greatest(a, b)"))
+        .groupBy(*key, *named(low="least(a, b)", high="greatest(a, b)"))
         .agg(*named(net="int(sum(if(a < b, 1, -1)))"))
-        .selectExpr(key, f"explode(array_repeat({boundary}, abs(net))) AS edge")
-        .groupBy(key)
+        .selectExpr(*key, f"explode(array_repeat({boundary}, abs(net))) AS edge")
+        .groupBy(*key)
         .agg(*named(edges="sort_array(collect_list(edge))"))
-        .select(key, chain("edges").alias("rings"))
-        .selectExpr(key, f"sort_array({by_area}, false).ring AS outline")
+        .select(*key, chain("edges").alias("rings"))
+        .selectExpr(*key, f"sort_array({by_area}, false).ring AS outline")
     )
 
 

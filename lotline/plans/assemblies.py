@@ -20,7 +20,7 @@ from lotline.policy import AS_OF_2019, Policy
 from lotline.sinks.files import write_parquet
 from lotline.sources.tables import Source, open_tables
 
-# A site with more vertices than this is exported in parts, one per map tile of about a kilometre.
+# A site with more vertices than this is exported in parts, along map tiles of about a kilometre.
 MAX_SITE_VERTICES = 500_000
 _PART_ZOOM = 15
 
@@ -60,27 +60,20 @@ def vacant_land_assemblies(spark: SparkSession, source: Source, policy: Policy =
 
 
 def site_polygons(parcels: DataFrame, max_vertices: int = MAX_SITE_VERTICES) -> DataFrame:
-    """One projected polygon per site, or per map tile for a site too large for one row.
+    """One projected polygon per site, or several parts for a site that is too large for one row.
 
-    ``part_no`` is 0 for a whole site and otherwise numbers the tile. Boundaries run counterclockwise
-    and holes clockwise. A site has one boundary unless one of its parcels crosses itself.
+    ``part`` is empty for a whole site. Boundaries run counterclockwise and holes clockwise. A whole
+    site has one boundary, unless its parcels overlap or cross themselves.
     """
-    members = storage.checkpoint(with_assemblies(parcels.select("row_no", "outline")))
-    sizes = members.groupBy("assembly_id").agg(*named(site_vertices="sum(size(flatten(outline)))"))
-    column = geometry.tile_x(CENTER["center_lon"], _PART_ZOOM)
-    row = geometry.tile_y(CENTER["center_lat"], _PART_ZOOM)
-    part_no = f"if(site_vertices > {max_vertices:d}, {row} * {2**_PART_ZOOM} + {column}, 0)"
-    parts = attach(members, sizes, "assembly_id").selectExpr(
-        f"named_struct('assembly_id', assembly_id, 'part_no', {part_no}) AS part", "outline"
-    )
+    parts = storage.checkpoint(_in_parts(with_assemblies(parcels.select("row_no", "outline")), max_vertices))
+    key = ["assembly_id", "part"]
     return (
-        parts.groupBy("part")
-        .agg(*named(n_members="count(*)"))
-        .join(dissolve(parts, "part"), "part", "left")
-        .select("part.*", "n_members", *named(geometry=f"coalesce({reprojected('outline')}, array())"))
+        parts.groupBy(*key)
+        .agg(*named(n_members="sum(n_copies)"))
+        .join(dissolve(parts, *key), key, "left")
+        .withColumn("geometry", F.expr(f"coalesce({reprojected('outline')}, array())"))
         .selectExpr(
-            "assembly_id",
-            "part_no",
+            *key,
             "n_members",
             "size(geometry) AS n_rings",
             "size(flatten(geometry)) AS n_vertices",
@@ -92,6 +85,27 @@ def site_polygons(parcels: DataFrame, max_vertices: int = MAX_SITE_VERTICES) ->
     )
 
 
+def _in_parts(members: DataFrame, max_vertices: int) -> DataFrame:
+    """Each site's distinct outlines, in parts of about ``max_vertices`` at most.
+
+    A larger site is cut at map tiles, and a tile that is still too full is dealt out evenly.
+    """
+    column = geometry.tile_x(CENTER["center_lon"], _PART_ZOOM)
+    row = geometry.tile_y(CENTER["center_lat"], _PART_ZOOM)
+    shapes = (
+        members.groupBy("assembly_id", "outline")
+        .agg(*named(n_copies="count(*)"))
+        .selectExpr("*", f"{column} || '/' || {row} AS tile")
+    )
+    tiles = (
+        shapes.groupBy("assembly_id", "tile")
+        .agg(*named(load=f"sum(size(flatten(outline))) / {max_vertices:d}"))
+        .selectExpr("*", "sum(load) OVER (PARTITION BY assembly_id) > 1 AS is_cut")
+    )
+    part = "if(is_cut, tile || '/' || pmod(xxhash64(outline), ceil(load)), '') AS part"
+    return attach(shapes, tiles, ["assembly_id", "tile"]).selectExpr("assembly_id", part, "outline", "n_copies")
+
+
 def assembly_outlines(
     spark: SparkSession, source: Source, output: str | None = None, policy: Policy = AS_OF_2019
 ) -> DataFrame:

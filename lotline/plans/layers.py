@@ -94,7 +94,7 @@ def delivered_map_layers(
     output = output or storage.new_folder(spark, "export")
     snapshot = Snapshot(spark, f"{output}/snapshot")
     estimate = full_refresh(spark, source, output, snapshot.folder, passphrase, policy)
-    listed = snapshot.complete("parcels")
+    listed = snapshot.complete("parcels")["parcels"]
     archives = spread(open_table(spark, source, "landed_files"), "file_id")
     in_use = storage.materialize(listed.select("file_id").distinct(), "archives")
     parcels = delivered_outlines(archives.join(in_use, "file_id", "left_semi")).join(listed, ["file_id", "record_no"])

@@ -88,7 +88,7 @@ def _fit_vacancy_model(buildings: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, double({share}) AS score FROM __THIS__")])
     stages = [
         VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
-        LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4),
+        LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(training)
 

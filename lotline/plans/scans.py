@@ -18,11 +18,10 @@ from lotline.functions.text import matches
 from lotline.operators.frames import named, spread
 from lotline.sinks.files import write_parquet
 from lotline.sources.archives import expand_archives
-from lotline.sources.decoding import decode_files
-from lotline.sources.delimited import csv_records
-from lotline.sources.extracts import FIELD_TEXT, copies_of, delivered_outlines, parse_table, used_copies
+from lotline.sources.extracts import copies_of, delivered_outlines, parse_table, used_copies
 from lotline.sources.landed import IS_ARCHIVE, check_files, used_files, with_verdicts
 from lotline.sources.protected import decryption_key
+from lotline.sources.splitting import FIELD_TEXT, split_records
 from lotline.sources.tables import Source, open_table
 
 log = logging.getLogger(__name__)
@@ -116,12 +115,8 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     """The type that each column of the archived CSV tables holds, and how its header drifts."""
     archives = open_table(spark, source, "landed_files").where(IS_ARCHIVE)
     members = expand_archives(used_files(archives, check_files(archives)).select("file_id", "payload"))
-    records = decode_files(
-        members.where("endswith(member_name, '.csv')"),
-        csv_records,
-        ["content"],
-        "record_no bigint, fields array<string>",
-    )
+    tables = members.where("endswith(member_name, '.csv')")
+    records = split_records(tables.selectExpr("*", "'csv' AS format", "CAST(NULL AS array<string>) AS columns"))
     value = F.trim(F.expr(FIELD_TEXT["csv"].format("field")))
     type_rank = (
         F.when(F.col("record_no") == 0, None)
@@ -130,13 +125,13 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
         .when(matches(value, DECIMAL_NUMBER), 2)
         .otherwise(3)
     )
+    column = ["file_id", "member_no", "member_name", "place"]
+    # The first grouping only counts. It can therefore hash, and leaves few rows for the one that sorts.
     per_file = (
         records.selectExpr("*", "posexplode(fields) AS (place, field)")
-        .withColumn("type_rank", type_rank)
-        .groupBy("file_id", "member_no", "member_name", "place", "type_rank", F.expr("if(record_no = 0, field, NULL)"))
-        .count()
-        .toDF("file_id", "member_no", "member_name", "place", "type_rank", "spelling", "n_fields")
-        .groupBy("file_id", "member_no", "member_name", "place")
+        .groupBy(*column, *named(type_rank=type_rank, spelling="if(record_no = 0, field, NULL)"))
+        .agg(*named(n_fields="count(*)"))
+        .groupBy(*column)
         .agg(
             *named(
                 spelling="max(spelling)",

@@ -142,7 +142,8 @@ def estimate_backfill(
 
     Each year goes to ``output/history/as_of_year=<year>``. A year that is already finished there is
     computed again only if it is in ``redo``. Returns each handle's status in the years in which it is
-    vacant or has just ceased to be, beside its status in the year before.
+    vacant or has just ceased to be, beside its status in the year before. The policy's own as-of year
+    plays no part.
     """
     years = range(first_year, last_year + 1)
     if not years or not set(redo) <= set(years):

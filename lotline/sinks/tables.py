@@ -86,8 +86,8 @@ class VersionedTable:
 class AppendOnlyTable:
     """Rows that never change, stored under ``<partition>=<value>/batch_id=<number>``.
 
-    The partition column holds dates or whole numbers. The table is its own record of what has been
-    seen, so no stream has to keep every key in its state, however late a copy may come.
+    A partition is a period of time, as a date or a number. The table is its own record of what has
+    been seen, so no stream has to keep every key in its state, however late a copy may come.
     """
 
     spark: SparkSession
@@ -108,6 +108,7 @@ class AppendOnlyTable:
         return reader.parquet(*(f"{self.folder}/{name}" for name in sorted(names))).select(*empty.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall in. They are periods of time, so there are few."""
         values = rows.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION)))
         return [value for (value,) in values.distinct().collect()]
 
@@ -118,16 +119,19 @@ class AppendOnlyTable:
             self.folder, mode="overwrite", partitionBy=[self.partition, "batch_id"]
         )
 
-    def append_unseen(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Append, once each, the rows whose key no earlier batch has. Returns the partitions looked at.
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Once each, the rows whose key no batch before ``batch_id`` has.
 
         Keys must not be null, and rows with equal keys must be exact copies. A copy then always lies
-        in the same partition, so only the keys of the batch's own partitions are read.
+        in the same partition, so only the keys of the rows' own partitions are read.
         """
-        partitions = self.partitions_of(rows)
-        seen = self.read(partitions).where(F.col("batch_id") < batch_id).select(*self.key)
-        self.append(rows.join(seen, list(self.key), "left_anti").distinct(), batch_id)
-        return partitions
+        if storage.exists(self.spark, self.folder):
+            seen = self.read(self.partitions_of(rows)).where(F.col("batch_id") < batch_id)
+            rows = rows.join(seen.select(*self.key), list(self.key), "left_anti")
+        return rows.distinct()
+
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
+        self.append(self.unseen(rows, batch_id), batch_id)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.session import ship_with_tasks
-from lotline.sources.decoding import decode_files
+from lotline.sources.decoding import Chunk, decode_files
 
 ship_with_tasks(__name__)
 
@@ -72,7 +72,7 @@ def _is_sound(payload: bytes) -> bool:
     return True
 
 
-def _all_members(payload: bytes | None) -> Iterator[list[pa.Array]]:
+def _all_members(payload: bytes | None) -> Iterator[Chunk]:
     if not payload or not _is_sound(payload):
         return
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
@@ -81,7 +81,7 @@ def _all_members(payload: bytes | None) -> Iterator[list[pa.Array]]:
             yield [pa.array([number], pa.int32()), pa.array([entry.filename]), pa.array([archive.read(entry)])]
 
 
-def _named_members(payload: bytes, names: list[str] | None) -> Iterator[list[pa.Array]]:
+def _named_members(payload: bytes, names: list[str] | None) -> Iterator[Chunk]:
     if names is None:
         yield [pa.nulls(1, pa.string()), pa.array([payload], pa.binary())]
         return

@@ -1,4 +1,4 @@
-"""Cutting a dBase III table, the attribute file of a shapefile, into its records."""
+"""dBase III tables, the attribute files of shapefiles: a header, then records of fixed width."""
 
 from __future__ import annotations
 
@@ -17,41 +17,42 @@ _HEADER = "<B3xIHH20x"
 _FIELD = "<11s5xB15x"
 _ENTRY_BYTES = 32
 _END_OF_FIELDS = b"\r"
-_DELETED = ord("*")
-_CHUNK_RECORDS = 50_000
+_DELETED = "*"
 
 
-def dbase_records(content: bytes, columns: list[str]) -> Iterator[list[pa.Array]]:
-    """Chunks of ``record_no`` and ``fields``. The header is record 0; deleted records leave a gap.
-
-    The fields are the padded Windows-1252 text of ``columns``, and null for a column that the file
-    lacks. A file that is malformed or cut short gives nothing.
-    """
-    try:
-        spans, records = _layout(content)
-    except (ValueError, struct.error):
+def dbase_pieces(content: bytes, n_records: int) -> Iterator[bytes]:
+    """Cut a file into the header plus ``n_records`` records each. A malformed or cut-off file gives none."""
+    if len(content) <= _ENTRY_BYTES:
         return
-    fields_type = pa.list_(pa.string())
-    yield [pa.array([0]), pa.array([[name if name in spans else None for name in columns]], fields_type)]
+    version, count, header_length, record_length = struct.unpack_from(_HEADER, content)
+    header, end = content[:header_length], header_length + count * record_length
+    used_length = max((span.stop for span in _spans(header).values()), default=1)
+    if version & 0b111 == 3 and header_length > _ENTRY_BYTES and used_length <= record_length and end <= len(content):
+        for first in range(0, max(count, 1), n_records):
+            start = header_length + first * record_length
+            yield header + content[start : min(start + n_records * record_length, end)]
 
-    wanted = [spans.get(name) for name in columns]
-    live = np.flatnonzero(records[:, 0] != _DELETED)
-    for start in range(0, len(live), _CHUNK_RECORDS):
-        chunk = live[start : start + _CHUNK_RECORDS]
-        lines = (record.tobytes().decode("cp1252", "replace") for record in records[chunk])
-        fields = [[line[span] if span else None for span in wanted] for line in lines]
-        yield [pa.array(chunk + 1), pa.array(fields, fields_type)]
 
+def dbase_records(piece: bytes, columns: list[str]) -> tuple[np.ndarray, pa.ListArray]:
+    """The numbers and raw fields of a piece's records. The header is record 0; deleted ones leave a gap.
 
-def _layout(content: bytes) -> tuple[dict[str, slice], np.ndarray]:
-    """Where each field lies in a record, and the records as rows of bytes."""
-    version, n_records, header_length, record_length = struct.unpack_from(_HEADER, content)
+    The fields are the padded Windows-1252 text of ``columns``, and null for one that the file lacks.
+    """
+    _, _, header_length, record_length = struct.unpack_from(_HEADER, piece)
+    spans, text = _spans(piece[:header_length]), piece[header_length:].decode("cp1252", "replace")
+    records = {0: [name if name in spans else None for name in columns]}
+    for number, start in enumerate(range(0, len(text), record_length), 1):
+        line = text[start : start + record_length]
+        if not line.startswith(_DELETED):
+            records[number] = [line[spans[name]] if name in spans else None for name in columns]
+    return np.array(list(records)), pa.array(records.values(), pa.list_(pa.string()))
+
+
+def _spans(header: bytes) -> dict[str, slice]:
+    """Where each field lies in a record, after the byte that flags a deleted one."""
     spans, entry, start = {}, _ENTRY_BYTES, 1
-    while entry + _ENTRY_BYTES <= header_length and not content.startswith(_END_OF_FIELDS, entry):
-        name, width = struct.unpack_from(_FIELD, content, entry)
+    while entry + _ENTRY_BYTES <= len(header) and not header.startswith(_END_OF_FIELDS, entry):
+        name, width = struct.unpack_from(_FIELD, header, entry)
         spans.setdefault(name.split(b"\0")[0].decode("latin-1").strip(), slice(start, start + width))
         entry, start = entry + _ENTRY_BYTES, start + width
-    if version & 0b111 != 3 or header_length <= _ENTRY_BYTES or start > record_length:
-        raise ValueError("not a dBase III table")
-    cells = np.frombuffer(content, np.uint8, n_records * record_length, header_length)
-    return spans, cells.reshape(n_records, record_length)
+    return spans

@@ -1,4 +1,4 @@
-"""Splitting a CSV file that is held in a column into its records.
+"""The CSV dialect of the deliveries: UTF-8, a header, and double quotes around text.
 
 Spark's CSV reader takes paths, applies one header to all files and has no record numbers. Delivered
 files are values in a table, differ in column order, and their order decides which record counts.
@@ -6,11 +6,11 @@ files are values in a table, differ in column order, and their order decides whi
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,42 +19,43 @@ from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_CHUNK_RECORDS = 50_000
-_PADDED_QUOTE = re.compile(r'(^|,)[ \t]*("(?:[^"]|"")*+")', re.MULTILINE)
+# A record after any empty lines. A quote opens only at the start of a field, and may never close.
+_QUOTED = rb'"(?:[^"]++|"")*+"?+'
+_FIELD = rb"(?:%b)?+[^,\r\n]*+" % _QUOTED
+_RECORD = rb"[\r\n]*+(?!\Z)%b(?:,%b)*+" % (_FIELD, _FIELD)
 
 
-def csv_records(content: bytes, columns: list[str] | None = None, padded: bool = False) -> Iterator[list[pa.Array]]:
-    """Chunks of ``record_no`` and ``fields``. The header is record 0.
+def csv_pieces(content: bytes, n_records: int, padded: bool = False) -> Iterator[bytes]:
+    """Cut a file into files of ``n_records`` records, each with the header. Without a header there are none.
 
-    The fields are the raw text of ``columns``, or of all columns of the header, and null where a
-    record or the whole file lacks one. Spaces and dots in a header name match an underscore.
-    ``padded`` allows spaces and tabs around names and before quotes.
+    ``padded`` drops spaces and tabs in front of opening quotes.
     """
-    csv.field_size_limit(2**31 - 1)
-    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline="")
+    content = content.removeprefix(codecs.BOM_UTF8)
     if padded:
-        lines = io.StringIO(_PADDED_QUOTE.sub(r"\1\2", lines.read()), newline="")
-    records = filter(None, csv.reader(lines))
-    header = next(records, None)
-    if header is None:
-        return
+        content = re.sub(rb"(?m)(^|,)[ \t]*(%b)" % _QUOTED, rb"\1\2", content)
+    if header := re.match(_RECORD, content):
+        stretches = re.compile(rb"(?:%b){0,%d}+" % (_RECORD, n_records)).finditer(content, header.end())
+        yield header[0] + next(stretches)[0]
+        yield from (header[0] + stretch[0] for stretch in stretches if stretch.end() > stretch.start())
+
+
+def csv_records(piece: bytes, columns: list[str] | None, padded: bool = False) -> tuple[np.ndarray, pa.ListArray]:
+    """The numbers and raw fields of a piece's records. The header is record 0.
+
+    The fields are those of ``columns``, or of the whole header, and null where a record or the file
+    lacks one. Spaces and dots in a header name match an underscore; ``padded`` ignores outer ones.
+    """
+    csv.field_size_limit(2**31 - 1)
+    records = list(filter(None, csv.reader(io.StringIO(piece.decode(errors="replace"), newline=""))))
+    names = [re.sub("[ .]", "_", name.strip(" \t") if padded else name) for name in records[0]]
     if columns is None:
-        places = np.arange(len(header))
+        places = np.arange(len(names))
     else:
-        names = [re.sub("[ .]", "_", name.strip(" \t") if padded else name) for name in header]
         places = np.array([names.index(column) if column in names else -1 for column in columns])
 
-    records, done = chain([header], records), 0
-    while chunk := list(islice(records, _CHUNK_RECORDS)):
-        yield [pa.array(np.arange(done, done + len(chunk))), _pick(chunk, places)]
-        done += len(chunk)
-
-
-def _pick(records: list[list[str]], places: np.ndarray) -> pa.ListArray:
-    """The fields at ``places`` of each record; null for a place that is negative or past its end."""
     lists = pa.array(records, pa.list_(pa.string()))
     offsets = lists.offsets.to_numpy()
     wanted = offsets[:-1, None] + places
     absent = (places < 0) | (wanted >= offsets[1:, None])
     fields = lists.values.take(pa.array(wanted.ravel(), mask=absent.ravel()))
-    return pa.ListArray.from_arrays(np.arange(len(records) + 1) * len(places), fields)
+    return np.arange(len(records)), pa.ListArray.from_arrays(np.arange(len(records) + 1) * len(places), fields)

@@ -5,10 +5,9 @@ Python only cuts files into text fields. Missing values and types are handled by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +15,11 @@ from lotline.functions.dates import parse_compact_date
 from lotline.functions.lookups import array_of, literal
 from lotline.functions.numbers import parse_number
 from lotline.operators.frames import named
-from lotline.session import ship_with_tasks
 from lotline.sources.archives import pick_members
-from lotline.sources.dbase import dbase_records
-from lotline.sources.decoding import decode_files
-from lotline.sources.delimited import csv_records
 from lotline.sources.landed import IS_PROTECTED, check_files, used_files
 from lotline.sources.protected import decrypt
 from lotline.sources.shapefile import read_shapes
-
-ship_with_tasks(__name__)
-
-# For each format, the SQL that turns a raw field into its text, or into null if it is missing. In a
-# dBase field, U+FFFD stands for a byte that is no Windows-1252 character.
-FIELD_TEXT = {
-    "csv": "nullif({0}, 'NA')",
-    "padded_csv": r"nullif(nullif(btrim({0}, ' \t'), 'NA'), '')",
-    "dbase": r"if(contains({0}, '\uFFFD'), NULL, nullif(trim({0}), ''))",
-}
+from lotline.sources.splitting import FIELD_TEXT, split_records
 
 
 @dataclass(frozen=True)
@@ -111,9 +97,8 @@ def raw_records(
 ) -> DataFrame:
     """The records of the given tables in sound landed files, in one pass over those files.
 
-    Returns ``delivery_id``, ``file_id``, ``source_table``, ``record_no`` and the declared columns'
-    raw ``fields``. Record 0 is the header of a readable file, with null for each column it lacks.
-    With ``require_columns``, a file that lacks one gives only its header.
+    Returns ``delivery_id``, ``file_id`` and ``source_table`` with the result of ``split_records`` for
+    the table's declared columns.
     """
     payload = F.col("payload")
     plain = payload if key is None else F.when(F.expr(IS_PROTECTED), decrypt(payload, key)).otherwise(payload)
@@ -140,10 +125,8 @@ def raw_records(
         pick_members(wanted)
         .selectExpr("delivery_id", "file_id", "content", "inline(filter(tables, t -> t.member <=> member_name))")
         .select("delivery_id", "file_id", "source_table", "content", "format", "columns")
-        .withColumn("required", F.lit(require_columns))
     )
-    inputs = ["content", "format", "columns", "required"]
-    return decode_files(contents, _records, inputs, "record_no bigint, fields array<string>")
+    return split_records(contents, require_columns)
 
 
 def typed_records(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -180,15 +163,3 @@ def delivered_outlines(files: DataFrame) -> DataFrame:
     """``file_id``, ``record_no`` and ``outline`` of the shapes that go with the parcel lists in sound files."""
     archives = copies_of(files, "parcels").selectExpr("file_id", "payload", "array('parcels.shp') AS members")
     return read_shapes(pick_members(archives).drop("member_name"))
-
-
-def _records(content: bytes, file_format: str, columns: list[str], required: bool) -> Iterator[list[pa.Array]]:
-    if file_format == "dbase":
-        chunks = dbase_records(content, columns)
-    else:
-        chunks = csv_records(content, columns, padded=file_format == "padded_csv")
-    for record_nos, fields in chunks:
-        if required and record_nos[0].as_py() == 0 and None in fields[0].as_py():
-            yield [record_nos[:1], fields[:1]]
-            return
-        yield [record_nos, fields]

@@ -1,16 +1,21 @@
-"""Reading the polygons of shapefiles that are held in a binary column."""
+"""Reading the polygons of shapefiles that are held in a binary column.
+
+Only record headers are parsed. Coordinates go to Arrow as the bytes that they are, which is faster
+than shuffling them, so a file is not shared among tasks.
+"""
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotline.session import ship_with_tasks
-from lotline.sources.decoding import decode_files
+from lotline.sources.decoding import Chunk, decode_files
 from lotline.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
@@ -20,6 +25,7 @@ _HEADER, _HEADER_BYTES = ">i20xI72x", 100
 _RECORD, _RECORD_BYTES = ">4xI", 8
 # After the shape type and the bounding box: the numbers of rings and of vertices.
 _POLYGON, _POLYGON_BYTES = "<36xII", 44
+_VERTEX_BYTES = 16
 _FILE_CODE = 9994
 # Shape types: the null shape, and polygons plain, with heights and with measures.
 _NULL_SHAPE = 0
@@ -35,17 +41,16 @@ def read_shapes(files: DataFrame) -> DataFrame:
     return decode_files(files, _shapes, ["content"], f"record_no bigint, outline {SCHEMAS['parcels']['outline']}")
 
 
-def _shapes(content: bytes) -> Iterator[list[pa.Array]]:
+def _shapes(content: bytes) -> Iterator[Chunk]:
     try:
         polygons = [_polygon(record) for record in _records(memoryview(content))]
     except (ValueError, struct.error):
         return
     for start in range(0, len(polygons), _CHUNK_SHAPES):
         ring_sizes, coordinates = zip(*polygons[start : start + _CHUNK_SHAPES], strict=True)
-        vertices = pa.StructArray.from_arrays(np.concatenate(coordinates).reshape(-1, 2).T, ["x", "y"])
-        rings = _as_lists(vertices, np.concatenate(ring_sizes))
-        outlines = _as_lists(rings, [len(sizes) for sizes in ring_sizes])
-        yield [pa.array(np.arange(len(outlines)) + start + 1), outlines]
+        vertices = pa.StructArray.from_arrays(np.frombuffer(b"".join(coordinates), "<f8").reshape(-1, 2).T, ["x", "y"])
+        outlines = _as_lists(_as_lists(vertices, chain.from_iterable(ring_sizes)), map(len, ring_sizes))
+        yield pa.array(np.arange(len(outlines)) + start + 1), outlines
 
 
 def _records(content: memoryview) -> Iterator[memoryview]:
@@ -61,18 +66,19 @@ def _records(content: memoryview) -> Iterator[memoryview]:
         yield content[start:end]
 
 
-def _polygon(record: memoryview) -> tuple[np.ndarray, np.ndarray]:
-    """The number of vertices in each ring, and the coordinates of all of them."""
+def _polygon(record: memoryview) -> tuple[list[int], memoryview]:
+    """The number of vertices in each ring, and the bytes of all their coordinates."""
     (shape_type,) = struct.unpack_from("<i", record)
     if shape_type == _NULL_SHAPE:
-        return np.empty(0, int), np.empty(0)
+        return [], record[:0]
     n_rings, n_vertices = struct.unpack_from(_POLYGON, record)
-    bounds = np.append(np.frombuffer(record, "<i4", n_rings, _POLYGON_BYTES), n_vertices)
-    ring_sizes = np.diff(bounds)
-    if shape_type not in _POLYGON_SHAPES or bounds[0] != 0 or (ring_sizes < 0).any():
+    bounds = [*struct.unpack_from(f"<{n_rings}i", record, _POLYGON_BYTES), n_vertices]
+    start = _POLYGON_BYTES + 4 * n_rings
+    end = start + _VERTEX_BYTES * n_vertices
+    if shape_type not in _POLYGON_SHAPES or bounds[0] != 0 or bounds != sorted(bounds) or end > len(record):
         raise ValueError("not a polygon")
-    return ring_sizes, np.frombuffer(record, "<f8", 2 * n_vertices, _POLYGON_BYTES + 4 * n_rings)
+    return [after - first for first, after in pairwise(bounds)], record[start:end]
 
 
-def _as_lists(values: pa.Array, sizes) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values)
+def _as_lists(values: pa.Array, sizes: Iterable[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(list(accumulate(sizes, initial=0)), values)

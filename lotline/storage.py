@@ -22,12 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        file_system, path = _locate(spark, configured)
+        # Spark itself reads the setting only when the application starts.
+        if not (context.getCheckpointDir() or "").startswith(f"{file_system.makeQualified(path)}/"):
+            context.setCheckpointDir(configured)
+        return configured
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lotline-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotline-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

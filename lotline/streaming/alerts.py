@@ -18,7 +18,7 @@ from lotline.operators.frames import named, stack
 from lotline.plans.records import dated_permits, described_services
 from lotline.sinks.tables import AppendOnlyTable
 from lotline.sources.tables import open_table
-from lotline.streaming.runner import FILES_PER_BATCH, catch_up, open_stream
+from lotline.streaming.runner import FILES_PER_BATCH, catch_up, open_stream, read_once
 
 RELAPSE_DAYS = 730
 
@@ -40,20 +40,16 @@ def stream_board_up_alerts(
     alerts = AppendOnlyTable(spark, f"{output}/board_up_alerts", _ALERTS, ["service_id", "permitted_at"], "period")
 
     def on_batch(events: DataFrame, batch_id: int) -> None:
-        touched = [
-            *board_ups.append_unseen(events.where("boarded_at IS NOT NULL").drop("permitted_at"), batch_id),
-            *occupancies.append_unseen(
-                events.where("permitted_at IS NOT NULL").drop("service_id", "boarded_at"), batch_id
-            ),
-        ]
-        around = {int(period) + step for period in touched for step in (-1, 0, 1)}
+        board_ups.append_unseen(events.where("boarded_at IS NOT NULL").drop("permitted_at"), batch_id)
+        occupancies.append_unseen(events.where("boarded_at IS NULL").drop("service_id", "boarded_at"), batch_id)
+        around = {int(period) + step for period in alerts.partitions_of(events) for step in (-1, 0, 1)}
         boarded, permitted = board_ups.read(around), occupancies.read(around)
         # A pair is reported by the batch that brings the later of its two events.
         new, old = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
         found = [_relapses(boarded.where(new), permitted), _relapses(boarded.where(old), permitted.where(new))]
         alerts.append(stack(found), batch_id)
 
-    catch_up(_events(spark, source, files_per_batch), f"{output}/checkpoints/board_up_alerts", on_batch)
+    catch_up(_events(spark, source, files_per_batch), f"{output}/checkpoints/board_up_alerts", read_once(on_batch))
     return alerts.read().drop("period", "batch_id")
 
 

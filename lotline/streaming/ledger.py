@@ -18,12 +18,14 @@ from lotline.plans.records import described_services
 from lotline.policy import AS_OF_2019, Policy
 from lotline.sinks.files import write_parquet
 from lotline.sinks.tables import AppendOnlyTable, VersionedTable
-from lotline.sources.tables import SCHEMAS, as_ddl, open_table
-from lotline.streaming.runner import FILES_PER_BATCH, catch_up, catch_up_totals, open_stream
+from lotline.sources.tables import as_ddl, open_table
+from lotline.streaming.runner import FILES_PER_BATCH, catch_up, catch_up_totals, open_stream, read_once
 
 _LEDGER = (
     "service_id bigint, Handle string, descr string, serviced_at timestamp_ntz, posted_month date, amount double"
 )
+_COUNTED = "service_id bigint, posted_month date"
+_MONTH_AND_TYPE = ["service_month", "serv_type"]
 _MONTHLY_TOTALS = (
     "service_month date, serv_type bigint, "
     "n_on_time bigint, n_late bigint, on_time_amount double, late_amount double"
@@ -78,10 +80,17 @@ def stream_monthly_services(
     arrives plays no part. Late and undated lines are also copied to ``output/irregular_services``.
     """
     output = output or storage.new_folder(spark, "stream")
-    key = ["service_month", "serv_type"]
-    totals = VersionedTable(spark, f"{output}/monthly_services", _MONTHLY_TOTALS, key)
-    line_schema = as_ddl({**SCHEMAS["services"], "posted_month": "date"})
-    counted = AppendOnlyTable(spark, f"{output}/counted_services", line_schema, ["service_id"], "posted_month")
+    totals = VersionedTable(spark, f"{output}/monthly_services", _MONTHLY_TOTALS, _MONTH_AND_TYPE)
+    counted = AppendOnlyTable(spark, f"{output}/counted_services", _COUNTED, ["service_id"], "posted_month")
+
+    @read_once
+    def on_new_lines(lines: DataFrame, batch_id: int) -> None:
+        write_parquet(lines.where("timing <> 'on_time'"), f"{output}/irregular_services/batch_id={batch_id}")
+        totals.replace(_added_to(totals.read(before=batch_id), lines.where("timing <> 'undated'")), batch_id)
+        counted.append(lines.select("service_id", "posted_month"), batch_id)
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        on_new_lines(counted.unseen(lines, batch_id), batch_id)
 
     serviced_at, posted_at = F.col("serviced_at"), F.col("posted_at")
     timing = (
@@ -89,30 +98,26 @@ def stream_monthly_services(
         .when(posted_at <= plus_days(serviced_at, late_after_days), "on_time")
         .otherwise("late")
     )
+    services = open_stream(spark, source, "services", files_per_batch)
+    lines = services.withColumns({"posted_month": month_start(posted_at), "timing": timing})
+    catch_up(lines, f"{output}/checkpoints/monthly_services", on_batch)
+    return totals.read()
+
+
+def _added_to(totals: DataFrame, lines: DataFrame) -> DataFrame:
+    """The monthly totals after counting in the lines. They have only one row per month and type."""
+    amount = finite_or_zero(F.col("amount"))
+    additions = named(
+        service_month=month_start(F.col("serviced_at")),
+        n_on_time="bigint(timing = 'on_time')",
+        n_late="bigint(timing = 'late')",
+        on_time_amount=F.when(F.col("timing") == "on_time", amount).otherwise(0.0),
+        late_amount=F.when(F.col("timing") == "late", amount).otherwise(0.0),
+    )
     sums = named(
         n_on_time="sum(n_on_time)",
         n_late="sum(n_late)",
         on_time_amount=sum_money(F.col("on_time_amount")),
         late_amount=sum_money(F.col("late_amount")),
     )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        months = counted.append_unseen(batch, batch_id)
-        new = counted.read(months).where(F.col("batch_id") == batch_id).drop("batch_id").withColumn("timing", timing)
-        write_parquet(new.where("timing <> 'on_time'"), f"{output}/irregular_services/batch_id={batch_id}")
-        additions = (
-            new.where("timing <> 'undated'")
-            .withColumns({"service_month": month_start(serviced_at), "amount": finite_or_zero(F.col("amount"))})
-            .selectExpr(
-                *key,
-                "bigint(timing = 'on_time') AS n_on_time",
-                "bigint(timing = 'late') AS n_late",
-                "if(timing = 'on_time', amount, 0) AS on_time_amount",
-                "if(timing = 'late', amount, 0) AS late_amount",
-            )
-        )
-        totals.replace(totals.read(before=batch_id).unionByName(additions).groupBy(*key).agg(*sums), batch_id)
-
-    lines = open_stream(spark, source, "services", files_per_batch).withColumn("posted_month", month_start(posted_at))
-    catch_up(lines, f"{output}/checkpoints/monthly_services", on_batch)
-    return totals.read()
+    return totals.unionByName(lines.select("serv_type", *additions)).groupBy(*_MONTH_AND_TYPE).agg(*sums)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lotline import storage
 from lotline.sources.tables import SCHEMAS, as_ddl
@@ -26,6 +27,19 @@ def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
+def read_once(on_batch: BatchHandler) -> BatchHandler:
+    """A handler that computes its batch exactly once, however often and however far it is then read."""
+
+    def on_cached_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return on_cached_batch
+
+
 def catch_up(stream: DataFrame, checkpoint: str, on_batch: BatchHandler) -> None:
     """Pass all rows that arrived since the last run with this ``checkpoint`` folder to ``on_batch``.
 
@@ -39,27 +53,19 @@ def catch_up_totals(totals: DataFrame, checkpoint: str, on_batch: BatchHandler)
 
     The state has a row per key, so it is kept in RocksDB unless the session names a state store.
     """
-
-    def on_whole_batch(batch: DataFrame, batch_id: int) -> None:
-        # Each partition saves its state only when it is read to its end, which a join need not do.
-        batch.persist().count()
-        try:
-            on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     settings = totals.sparkSession.conf
     is_default = settings.get(_STATE_STORE, None) is None
     if is_default:
         settings.set(_STATE_STORE, _ROCKSDB)
     try:
-        query = _start(totals, checkpoint, on_whole_batch, "update")
+        # A partition saves its state only when it is read to its end, which a join need not do.
+        query = _start(totals, checkpoint, read_once(on_batch), "update")
     finally:
         if is_default:
             settings.unset(_STATE_STORE)
     query.awaitTermination()
 
 
-def _start(stream: DataFrame, checkpoint: str, on_batch: BatchHandler, output_mode: str):
+def _start(stream: DataFrame, checkpoint: str, on_batch: BatchHandler, output_mode: str) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(on_batch).trigger(availableNow=True).start()

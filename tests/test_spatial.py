@@ -120,6 +120,13 @@ def test_a_site_too_large_for_one_row_is_cut_at_tiles(spark):
     assert sum(part.area_sqft for part in parts) == pytest.approx(whole)
 
 
+def test_a_crowd_on_one_edge_is_dealt_into_parts(spark):
+    fan = as_parcels(spark, [[ring((0, 0), (1, 0), (0.5, 0.1 + step / 1000))] for step in range(400)])
+    parts = assemblies.site_polygons(fan, max_vertices=200).collect()
+    assert sum(part.n_members for part in parts) == 400
+    assert max(part.n_vertices for part in parts) < 2 * 200
+
+
 def test_the_site_layer_covers_each_site(spark, larger_sample, tmp_path):
     members = defined_rows(larger_sample, "vacant_land_assemblies")
     measures = {row[0]: row[2:] for row in defined_rows(larger_sample, "outline_measures")}
