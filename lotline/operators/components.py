@@ -14,7 +14,8 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.operators.frames import named
@@ -23,6 +24,8 @@ from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_RUN_BITS = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of an undirected graph with columns ``a`` and ``b``.
@@ -32,11 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        groups = storage.checkpoint(_contract(edges, seed))
-        passes.append(groups.select("node", "component"))
-        if groups.where("size(roots) > 1").isEmpty():
+        roots = storage.checkpoint(_contract(edges, seed))
+        passes.append(roots.where("is_lowest").select("node", "component"))
+        if roots.where("root <> component").isEmpty():
             break
-        edges = _edges_between(groups)
+        edges = _edges_between(roots, passes[-1])
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -45,24 +48,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a graph with the ``lowest`` node of its component."""
+    components = connected_components(edges)
+    lowest = components.groupBy("component").agg(*named(lowest="min(node)"))
+    return attach(components, lowest, "component").drop("component")
+
+
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``roots``, at most one per partition, and as ``component`` the lowest-ranked of them."""
+    """Each node's ``root`` in each partition that it is in, and as ``component`` the lowest-ranked of these."""
     node_type = dict(edges.dtypes)["a"]
+    by_rank = Window.partitionBy("node").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     # Rebalancing keeps the edges of a node together, but splits them if they would overfill a task.
+    # Nodes with close numbers are often neighbors, so runs of them are kept together as well.
+    locality = "a" if node_type == "string" else f"a >> {_RUN_BITS}"
     return (
-        edges.select("a", "b")
-        .hint("rebalance", "a")
+        edges.selectExpr("a", "b", f"{locality} AS locality")
+        .hint("rebalance", "locality")
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
         .mapInArrow(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
-        .groupBy("node")
-        .agg(*named(component="min_by(root, rank)", roots="collect_set(root)"))
+        .select(
+            "node",
+            "root",
+            *named(component=F.first("root").over(by_rank), is_lowest=F.row_number().over(by_rank) == 1),
+        )
     )
 
 
-def _edges_between(groups: DataFrame) -> DataFrame:
-    reached = groups.selectExpr("component AS own", "explode(roots) AS node").distinct()
+def _edges_between(roots: DataFrame, components: DataFrame) -> DataFrame:
+    """The contracted graph: a node's component is linked to the components of all the node's roots."""
+    reached = roots.selectExpr("component AS own", "root AS node").distinct()
     return (
-        attach(reached, groups.select("node", "component"), "node")
+        attach(reached, components, "node")
         .where("own <> component")
         .selectExpr("least(own, component) AS a", "greatest(own, component) AS b")
         .distinct()

@@ -12,6 +12,7 @@ EDGE = ["x1", "y1", "x2", "y2"]
 # Rings of up to this many vertices are tested for crossings edge against edge, within their row.
 _SMALL_RING = 12
 
+HAS_LARGE_RING = f"exists(outline, ring -> size(ring) > {_SMALL_RING})"
 SMALL_RING_CROSSES = f"""
     exists(outline, ring -> size(ring) BETWEEN 5 AND {_SMALL_RING} AND
         exists(sequence(0, size(ring) - 4), i -> exists(sequence(i + 2, size(ring) - 2), j ->

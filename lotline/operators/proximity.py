@@ -30,7 +30,7 @@ CELL_CAPACITY = 128
 _SPLIT_BITS = 2
 _MAX_DEPTH = 18
 
-_CELL = ["depth", "cell_x", "cell_y"]
+_CELL = ["cell_x", "cell_y", "depth"]
 _PROBE = ["probe", "px", "py", "pz"]
 
 
@@ -45,12 +45,18 @@ _TO_FARTHEST = _squares("greatest(p{0} - min_{0}, max_{0} - p{0})")
 _ACROSS_BOX = _squares("max_{0} - min_{0}")
 
 
+def patch_of(radius_m: float) -> str:
+    """A grid cell for ``lon`` and ``lat`` that is so small that all its points are within ``radius_m``."""
+    side = literal(0.7 * math.degrees(radius_m / EARTH_RADIUS_M))
+    return f"array(floor(lon / {side}), floor(lat / {side}))"
+
+
 class SiteIndex:
     """Sites, prepared for searches within ``radius_m``.
 
-    ``sites`` has a unique whole number ``site``, ``lon``, ``lat`` and the ``weights`` columns. It is
-    read several times and should be checkpointed. Probes have the same first three columns. No point
-    may lie beyond ``max_latitude``, and searches do not reach across the 180th meridian.
+    ``sites`` has a whole number ``site``, ``lon``, ``lat`` and the ``weights`` columns, and no two rows
+    at the same place. It is read several times and should be checkpointed. Probes have the same first
+    three columns. No point may lie beyond ``max_latitude``, and no search crosses the 180th meridian.
     """
 
     def __init__(
@@ -133,7 +139,11 @@ class SiteIndex:
     def _descend(
         self, probes: DataFrame, worth_opening: Callable[[DataFrame], DataFrame]
     ) -> tuple[list[DataFrame], DataFrame]:
-        """The cells in reach that the probes meet at each level, and the sites in reach in opened cells."""
+        """The cells in reach that the probes meet at each level, and the sites in reach in opened cells.
+
+        The work lies with the probes. Merge joins keep Spark from broadcasting them to the few tasks
+        that read the cells.
+        """
         around = (
             self._locate(probes)
             .selectExpr("site AS probe", "x AS px", "y AS py", "z AS pz", "0 AS depth", "u", "v")
@@ -146,9 +156,10 @@ class SiteIndex:
             to_parent = _SPLIT_BITS if depth else 0
             entrances = cells.selectExpr("*", f"cell_x >> {to_parent} AS via_x", f"cell_y >> {to_parent} AS via_y")
             arrivals = entering.selectExpr(*_PROBE, "cell_x AS via_x", "cell_y AS via_y")
-            met = arrivals.join(entrances, ["via_x", "via_y"]).where(f"{_TO_NEAREST} <= {self._reach}")
+            met = arrivals.join(entrances.hint("merge"), ["via_x", "via_y"]).where(f"{_TO_NEAREST} <= {self._reach}")
             opened = storage.checkpoint(worth_opening(met).select(*_PROBE, *_CELL, "crowded"))
             all_met.append(met)
             to_search.append(opened.where("NOT crowded").drop("crowded"))
             entering = opened.where("crowded")
-        return all_met, stack(to_search).join(self._leaves, _CELL).where(f"{_TO_SITE} <= {self._reach}")
+        candidates = stack(to_search).join(self._leaves.hint("merge"), _CELL)
+        return all_met, candidates.where(f"{_TO_SITE} <= {self._reach}")

@@ -9,7 +9,7 @@ from lotline import storage
 from lotline.functions import geometry
 from lotline.functions.projection import MAP_SYSTEM, reprojected
 from lotline.functions.rules import IS_VACANT, IS_VACANT_LOT
-from lotline.operators.components import connected_components
+from lotline.operators.components import lowest_connected
 from lotline.operators.dissolve import dissolve
 from lotline.operators.edges import EDGE, undirected_edges
 from lotline.operators.frames import named
@@ -44,9 +44,7 @@ def with_assemblies(parcels: DataFrame) -> DataFrame:
     edges = undirected_edges(parcels, "row_no")
     shared = edges.groupBy(*EDGE).agg(*named(lowest="min(row_no)", highest="max(row_no)")).where("lowest < highest")
     links = attach(edges, shared, EDGE).where("lowest < row_no").selectExpr("lowest AS a", "row_no AS b")
-    components = connected_components(links)
-    names = components.groupBy("component").agg(*named(assembly_id="min(node)"))
-    linked = attach(components, names, "component").selectExpr("node AS row_no", "assembly_id")
+    linked = lowest_connected(links).toDF("row_no", "assembly_id")
     return parcels.join(linked, "row_no", "left").withColumn("assembly_id", F.coalesce("assembly_id", "row_no"))
 
 

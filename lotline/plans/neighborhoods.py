@@ -12,10 +12,10 @@ from lotline import storage
 from lotline.functions.geometry import tile_x, tile_y
 from lotline.functions.projection import MAP_SYSTEM
 from lotline.functions.rules import IS_VACANT, IS_VACANT_BUILDING, IS_VACANT_LOT
-from lotline.operators.components import connected_components
+from lotline.operators.components import lowest_connected
 from lotline.operators.frames import named, stack
 from lotline.operators.keyed import attach
-from lotline.operators.proximity import SiteIndex
+from lotline.operators.proximity import SiteIndex, patch_of
 from lotline.plans.features import ALL_TABLES, labelled_handles, per_listing
 from lotline.plans.outlines import CENTER, usable
 from lotline.policy import AS_OF_2019, Policy
@@ -102,27 +102,37 @@ def hotspots(points: DataFrame, radius_m: float, min_close: int) -> DataFrame:
     density = close.groupBy("probe").agg(*named(n_close="sum(n_parcels)")).withColumnRenamed("probe", "site")
     sites = storage.checkpoint(sites.join(density, "site").selectExpr("*", f"n_close >= {min_close:d} AS is_core"))
 
-    cores = SiteIndex(sites.where("is_core"), radius_m, _MAX_LATITUDE)
-    # Closeness is mutual, so the links to lower sites are enough. A site's link to itself keeps it in.
-    links = cores.within(sites.where("is_core")).where("site <= probe").toDF("a", "b")
-    components = connected_components(links)
-    names = components.groupBy("component").agg(*named(hotspot_id="min(node)"))
-    of_cores = attach(components, names, "component").selectExpr("node AS site", "hotspot_id")
-    of_borders = (
-        cores.within(sites.where("NOT is_core"))
-        .join(of_cores, "site")
-        .groupBy("probe")
+    cores = _in_patches(sites.where("is_core"), radius_m)
+    index = SiteIndex(cores, radius_m, _MAX_LATITUDE)
+    # Closeness is mutual, so the links to lower patches are enough. A patch's link to itself keeps it in.
+    links = index.within(cores).where("site <= probe").toDF("a", "b").distinct()
+    # A core site belongs to its own patch, and any other site to the patches that it is close to.
+    ties = stack([cores.selectExpr("own_site AS probe", "site"), index.within(sites.where("NOT is_core"))])
+    clusters = (
+        attach(ties, lowest_connected(links).toDF("site", "hotspot_id"), "site")
+        .groupBy(*named(site="probe"))
         .agg(*named(hotspot_id="min(hotspot_id)"))
-        .withColumnRenamed("probe", "site")
     )
-    clustered = sites.join(stack([of_cores, of_borders]), "site", "left")
     kind = "CASE WHEN is_core THEN 'core' WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END"
-    return attach(points, clustered, ["lon", "lat"]).select("row_no", "n_close", *named(point_kind=kind), "hotspot_id")
+    return attach(points, sites.join(clusters, "site", "left"), ["lon", "lat"]).select(
+        "row_no", "n_close", *named(point_kind=kind), "hotspot_id"
+    )
+
+
+def _in_patches(cores: DataFrame, radius_m: float) -> DataFrame:
+    """Give core sites that are sure to be in one cluster the same ``site``, so that the graph stays small."""
+    placed = cores.selectExpr("site AS own_site", "lon", "lat", f"{patch_of(radius_m)} AS patch")
+    patches = placed.groupBy("patch").agg(*named(site="min(own_site)"))
+    return _for_all_cores(attach(placed, patches, "patch").drop("patch"))
 
 
 def _sites(points: DataFrame) -> DataFrame:
-    """One row per distinct center, named by its lowest ``row_no``, in at least one partition per core."""
-    spark = points.sparkSession
+    """One row per distinct center, named by its lowest ``row_no``."""
+    return _for_all_cores(points.groupBy("lon", "lat").agg(*named(site="min(row_no)", **_COUNTS)))
+
+
+def _for_all_cores(sites: DataFrame) -> DataFrame:
+    """Checkpoint sites in at least one partition per core. They are small, but each starts a search."""
+    spark = sites.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sites = points.groupBy("lon", "lat").agg(*named(site="min(row_no)", **_COUNTS))
-    return storage.checkpoint(sites.repartition(partitions, "site"))
+    return storage.checkpoint(sites.repartition(partitions, "lon", "lat"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry
 from lotline.functions.projection import MAP_SYSTEM, TransverseMercator, reprojected
-from lotline.operators.edges import EDGE, SMALL_RING_CROSSES, large_rings_crossing, undirected_edges
+from lotline.operators.edges import EDGE, HAS_LARGE_RING, SMALL_RING_CROSSES, large_rings_crossing, undirected_edges
 from lotline.operators.frames import named, spread
 from lotline.operators.keyed import partners
 from lotline.sources.tables import Source, open_table
@@ -44,7 +44,7 @@ def reproject_outlines(spark: SparkSession, source: Source, system: TransverseMe
 def outline_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Each outline's first fault, or ``usable``, and for a usable one whether a ring crosses itself."""
     parcels = open_table(spark, source, "parcels")
-    crossing = large_rings_crossing(usable(parcels), "row_no").withColumn("crosses", F.lit(True))
+    crossing = large_rings_crossing(usable(parcels.where(HAS_LARGE_RING)), "row_no").withColumn("crosses", F.lit(True))
     return (
         spread(parcels, "row_no")
         .withColumn("verdict", F.expr(geometry.outline_verdict("outline")))

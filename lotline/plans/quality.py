@@ -28,7 +28,7 @@ _KEYED_TABLES = ("parcels", *FEATURES_BY_TABLE)
 _DATE_COLUMNS = {"surveys": "survey_year", "tax_bills": "bill_year", "services": "serviced_at"}
 
 
-def with_verdicts(tables: Tables, name: str) -> DataFrame:
+def judged_rows(tables: Tables, name: str) -> DataFrame:
     """The rows of one table with a ``verdict``: their first fault, or ``ok``."""
     rows = tables[name].withColumn("_handle", handle_of(tables[name]))
     handle = F.col("_handle")
@@ -55,7 +55,7 @@ def source_validation(spark: SparkSession, source: Source, output: str | None =
     output = output or storage.new_folder(spark, "validation")
 
     def quarantine(name: str) -> DataFrame:
-        faulty = write_parquet(with_verdicts(tables, name).where("verdict <> 'ok'"), f"{output}/quarantine/{name}")
+        faulty = write_parquet(judged_rows(tables, name).where("verdict <> 'ok'"), f"{output}/quarantine/{name}")
         # Every row starts as sound, and each quarantined copy moves one count to its own verdict.
         counts = [
             tables[name].selectExpr("'ok' AS verdict", "count(*) AS n_rows"),

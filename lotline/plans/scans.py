@@ -115,8 +115,8 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     """The type that each column of the archived CSV tables holds, and how its header drifts."""
     archives = open_table(spark, source, "landed_files").where(IS_ARCHIVE)
     members = expand_archives(used_files(archives, check_files(archives)).select("file_id", "payload"))
-    tables = members.where("endswith(member_name, '.csv')")
-    records = split_records(tables.selectExpr("*", "'csv' AS format", "CAST(NULL AS array<string>) AS columns"))
+    all_columns = named(member="string(NULL)", format="'csv'", columns="CAST(NULL AS array<string>)")
+    records = split_records(members.where("endswith(member_name, '.csv')").select("*", *all_columns))
     value = F.trim(F.expr(FIELD_TEXT["csv"].format("field")))
     type_rank = (
         F.when(F.col("record_no") == 0, None)

@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per year and service type outnumber the 128 groups after which Spark would sort all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The jobs share most of their generated code, but one of them alone nearly fills the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

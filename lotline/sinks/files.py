@@ -18,7 +18,11 @@ _CSV_DIALECT = {
 
 def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
     """Write the rows and return them as stored."""
-    _replacing(frame, folder).parquet(folder)
+    writer = _replacing(frame, folder)
+    if any(kind == "binary" for _, kind in frame.dtypes):
+        # Parquet otherwise buffers 100 rows before it looks at their size, and these may be whole files.
+        writer = writer.options(**{"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1})
+    writer.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -126,8 +126,10 @@ class AppendOnlyTable:
         in the same partition, so only the keys of the rows' own partitions are read.
         """
         if storage.exists(self.spark, self.folder):
-            seen = self.read(self.partitions_of(rows)).where(F.col("batch_id") < batch_id)
-            rows = rows.join(seen.select(*self.key), list(self.key), "left_anti")
+            key = list(self.key)
+            seen = self.read(self.partitions_of(rows)).where(F.col("batch_id") < batch_id).select(*key)
+            # Looking up the batch in the table first lets Spark broadcast a small batch, and shuffle no history.
+            rows = rows.join(seen.join(rows.select(*key), key, "left_semi"), key, "left_anti")
         return rows.distinct()
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:

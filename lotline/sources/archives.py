@@ -46,14 +46,16 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     return decode_files(archives, _all_members, ["payload"], "member_no int, member_name string, content binary")
 
 
-def pick_members(files: DataFrame) -> DataFrame:
-    """Replace ``payload`` and ``members``, a list of names, with ``member_name`` and ``content``.
+def read_member(content: bytes, member: str | None) -> bytes:
+    """One member of a sound archive, for use within a task; no bytes if it is absent.
 
-    Only the named members are extracted, and the archive must be sound. Of equal names the last
-    wins, as when unpacking to a folder. Where ``members`` is null, the file is no archive and its
-    payload is passed on.
+    Of equal names the last wins, as when unpacking to a folder. Without a ``member``, the content is
+    no archive and is returned as it is.
     """
-    return decode_files(files, _named_members, ["payload", "members"], "member_name string, content binary")
+    if member is None:
+        return content
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return archive.read(member) if member in archive.namelist() else b""
 
 
 def _are_sound(payloads: pa.Array) -> pa.Array:
@@ -79,13 +81,3 @@ def _all_members(payload: bytes | None) -> Iterator[Chunk]:
         entries = [entry for entry in archive.infolist() if not entry.is_dir()]
         for number, entry in enumerate(entries, 1):
             yield [pa.array([number], pa.int32()), pa.array([entry.filename]), pa.array([archive.read(entry)])]
-
-
-def _named_members(payload: bytes, names: list[str] | None) -> Iterator[Chunk]:
-    if names is None:
-        yield [pa.nulls(1, pa.string()), pa.array([payload], pa.binary())]
-        return
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        for name in names:
-            if name in archive.namelist():
-                yield [pa.array([name]), pa.array([archive.read(name)])]

@@ -22,7 +22,8 @@ ship_with_tasks(__name__)
 # A record after any empty lines. A quote opens only at the start of a field, and may never close.
 _QUOTED = rb'"(?:[^"]++|"")*+"?+'
 _FIELD = rb"(?:%b)?+[^,\r\n]*+" % _QUOTED
-_RECORD = rb"[\r\n]*+(?!\Z)%b(?:,%b)*+" % (_FIELD, _FIELD)
+_LINE_WITHOUT_QUOTES = rb'[^"\r\n]++(?!")'
+_RECORD = rb"[\r\n]*+(?:%b|(?!\Z)%b(?:,%b)*+)" % (_LINE_WITHOUT_QUOTES, _FIELD, _FIELD)
 
 
 def csv_pieces(content: bytes, n_records: int, padded: bool = False) -> Iterator[bytes]:

@@ -15,7 +15,6 @@ from lotline.functions.dates import parse_compact_date
 from lotline.functions.lookups import array_of, literal
 from lotline.functions.numbers import parse_number
 from lotline.operators.frames import named
-from lotline.sources.archives import pick_members
 from lotline.sources.landed import IS_PROTECTED, check_files, used_files
 from lotline.sources.protected import decrypt
 from lotline.sources.shapefile import read_shapes
@@ -105,26 +104,16 @@ def raw_records(
     declared = ", ".join(
         f"""named_struct(
             'source_table', {literal(extract.table)},
-            'file_name', {literal(extract.file_name)},
+            'held_in', {literal(extract.file_name)},
             'member', string({literal(extract.member)}),
             'format', {literal(extract.format)},
             'columns', {array_of(extract.columns)})"""
         for extract in extracts
     )
-    wanted = (
-        files.where(F.col("file_name").isin(*{extract.file_name for extract in extracts}))
-        .withColumn("tables", F.expr(f"filter(array({declared}), t -> t.file_name = file_name)"))
-        .select(
-            "delivery_id",
-            "file_id",
-            "tables",
-            *named(payload=plain, members="if(tables[0].member IS NULL, NULL, tables.member)"),
-        )
-    )
     contents = (
-        pick_members(wanted)
-        .selectExpr("delivery_id", "file_id", "content", "inline(filter(tables, t -> t.member <=> member_name))")
-        .select("delivery_id", "file_id", "source_table", "content", "format", "columns")
+        files.where(F.col("file_name").isin(*{extract.file_name for extract in extracts}))
+        .selectExpr("*", f"inline(filter(array({declared}), t -> t.held_in = file_name))")
+        .select("delivery_id", "file_id", "source_table", plain.alias("content"), "member", "format", "columns")
     )
     return split_records(contents, require_columns)
 
@@ -161,5 +150,5 @@ def parse_table(files: DataFrame, table: str, key: Column | None = None, require
 
 def delivered_outlines(files: DataFrame) -> DataFrame:
     """``file_id``, ``record_no`` and ``outline`` of the shapes that go with the parcel lists in sound files."""
-    archives = copies_of(files, "parcels").selectExpr("file_id", "payload", "array('parcels.shp') AS members")
-    return read_shapes(pick_members(archives).drop("member_name"))
+    archives = copies_of(files, "parcels")
+    return read_shapes(archives.selectExpr("file_id", "payload AS content", "'parcels.shp' AS member"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotline.session import ship_with_tasks
+from lotline.sources.archives import read_member
 from lotline.sources.decoding import Chunk, decode_files
 from lotline.sources.tables import SCHEMAS
 
@@ -34,16 +35,18 @@ _CHUNK_SHAPES = 10_000
 
 
 def read_shapes(files: DataFrame) -> DataFrame:
-    """Replace ``content`` with a row per shape: ``record_no`` from 1 and ``outline``, exactly as stored.
+    """A row per shape, with its ``record_no`` from 1 and its ``outline`` exactly as stored.
 
-    A null shape has no rings. A file that is malformed or cut short gives no rows.
+    They replace the file's ``content`` and the ``member`` to read if that is an archive. A null shape
+    has no rings. A file that is malformed or cut short gives no rows.
     """
-    return decode_files(files, _shapes, ["content"], f"record_no bigint, outline {SCHEMAS['parcels']['outline']}")
+    outputs = f"record_no bigint, outline {SCHEMAS['parcels']['outline']}"
+    return decode_files(files, _shapes, ["content", "member"], outputs)
 
 
-def _shapes(content: bytes) -> Iterator[Chunk]:
+def _shapes(content: bytes, member: str | None) -> Iterator[Chunk]:
     try:
-        polygons = [_polygon(record) for record in _records(memoryview(content))]
+        polygons = [_polygon(record) for record in _records(memoryview(read_member(content, member)))]
     except (ValueError, struct.error):
         return
     for start in range(0, len(polygons), _CHUNK_SHAPES):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.session import ship_with_tasks
+from lotline.sources.archives import read_member
 from lotline.sources.dbase import dbase_pieces, dbase_records
 from lotline.sources.decoding import Chunk, decode_files
 from lotline.sources.delimited import csv_pieces, csv_records
@@ -31,14 +32,17 @@ FIELD_TEXT = {
 
 
 def split_records(files: DataFrame, require_columns: bool = False, piece_records: int = PIECE_RECORDS) -> DataFrame:
-    """Replace ``content``, ``format`` and ``columns`` with a row per record: ``record_no`` and raw ``fields``.
+    """A row per record of each file, with its ``record_no`` and raw ``fields``.
 
-    Files also need a ``file_id``. Null ``columns`` selects all of a CSV file's. Record 0 is the header
-    of a readable file, with null for each column that it lacks. With ``require_columns``, a file that
-    lacks one gives only its header.
+    They replace the file's ``content``, the ``member`` to read if that is an archive, its ``format``
+    and the wanted ``columns``, null for all of a CSV file's. Files also need a ``file_id``.
+
+    Record 0 is the header of a readable file, with null for each column that it lacks. With
+    ``require_columns``, a file that lacks one gives only its header.
     """
 
-    def cut(content: bytes, file_format: str) -> Iterator[Chunk]:
+    def cut(content: bytes, member: str | None, file_format: str) -> Iterator[Chunk]:
+        content = read_member(content, member)
         if file_format == "dbase":
             pieces = dbase_pieces(content, piece_records)
         else:
@@ -55,7 +59,7 @@ def split_records(files: DataFrame, require_columns: bool = False, piece_records
         wanted = slice(1 if piece_no else 0, 1 if refused else None)
         yield pa.array(numbers[wanted] + piece_no * piece_records), fields[wanted]
 
-    pieces = decode_files(files, cut, ["content", "format"], "format string, piece_no bigint, piece binary")
+    pieces = decode_files(files, cut, ["content", "member", "format"], "format string, piece_no bigint, piece binary")
     return decode_files(
         pieces.hint("rebalance", F.col("file_id"), F.col("piece_no")),
         parse,

@@ -82,13 +82,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def holds_only_spark_files(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is absent, or holds nothing but the part files and markers of a dataset."""
-    file_system, path = _locate(spark, folder)
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a file, or a folder with anything in it that is not hidden."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isFile() or _count_entries(spark, location, "[^_.]*") > 0
+
+
+def holds_only_spark_files(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is absent, or a folder with nothing but the part files and markers of a dataset."""
+    file_system, path = _locate(spark, location)
     if not file_system.exists(path):
         return True
-    _, spark_files = _locate(spark, escape_pattern(folder) + "/{part-,_,.}*")
-    return len(file_system.listStatus(path)) == len(file_system.globStatus(spark_files))
+    return len(file_system.listStatus(path)) == _count_entries(spark, location, "{part-,_,.}*")
 
 
 def escape_pattern(location: str) -> str:
@@ -118,6 +123,11 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def _count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    file_system, path = _locate(spark, f"{escape_pattern(folder)}/{pattern}")
+    return len(file_system.globStatus(path))
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

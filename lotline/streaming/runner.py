@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline import storage
-from lotline.sources.tables import SCHEMAS, as_ddl
+from lotline.sources.tables import SCHEMAS, SchemaError, as_ddl, open_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -19,7 +19,15 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The table ``folder/NAME.parquet``, one file or a folder that files keep arriving in, as a stream."""
+    """The table ``folder/NAME.parquet``, one file or a folder that files keep arriving in, as a stream.
+
+    What has arrived is first checked against the declared schema, which would read a missing column as null.
+    """
+    location = f"{folder}/{name}.parquet"
+    if not storage.exists(spark, location):
+        raise SchemaError(f"table {name} is missing")
+    if storage.holds_data(spark, location):
+        open_table(spark, folder, name)
     # A file stream accepts a single file only if the path is a pattern.
     pattern = f"{storage.escape_pattern(folder)}/{name}[.]parquet"
     reader = spark.readStream.schema(as_ddl(SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch)

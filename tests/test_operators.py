@@ -42,7 +42,7 @@ def test_components_of_chains_stars_and_loops(spark, many_tasks, node_type):
         *((rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)),
         (5000, 5000),
     ]
-    edges = [(node_type(a), node_type(b)) for a, b in edges]
+    edges = [(node_type(a * 700), node_type(b * 700)) for a, b in edges]
     found = {}
     for node, component in connected_components(spark.createDataFrame(edges, ["a", "b"])).collect():
         found.setdefault(component, []).append(node)

@@ -14,7 +14,10 @@ from lotline.sources.splitting import split_records
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import csv_file, dbase_file
 
-FILES = "file_id bigint, format string, columns array<string>, content binary"
+
+def plain_files(spark, files: list[tuple]):
+    schema = "file_id bigint, format string, columns array<string>, content binary"
+    return spark.createDataFrame(files, schema).selectExpr("*", "string(NULL) AS member")
 
 
 def records_of(content: bytes) -> list[list[str]]:
@@ -47,12 +50,12 @@ def test_record_numbers_run_on_across_pieces(spark, piece_records):
         5: {0: None},
     }
     assert_same_rows(
-        split_records(spark.createDataFrame(files, FILES), require_columns=True, piece_records=piece_records),
+        split_records(plain_files(spark, files), require_columns=True, piece_records=piece_records),
         [(file_id, number, [field]) for file_id, records in expected.items() for number, field in records.items()],
     )
 
 
 def test_one_large_file_is_parsed_by_many_tasks(spark, many_tasks):
-    files = spark.createDataFrame([(1, "csv", None, csv_file("a", zip(range(5000))))], FILES)
+    files = plain_files(spark, [(1, "csv", None, csv_file("a", zip(range(5000))))])
     records = split_records(files, piece_records=100).selectExpr("spark_partition_id() AS task")
     assert records.groupBy("task").count().agg({"count": "max"}).first()[0] < 5000 / 3

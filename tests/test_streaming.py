@@ -10,7 +10,7 @@ import pytest
 
 from lotline.sinks.tables import AppendOnlyTable, VersionedTable
 from lotline.sources.extracts import DELIVERY_FILES
-from lotline.sources.tables import SCHEMAS
+from lotline.sources.tables import SCHEMAS, SchemaError
 from lotline.streaming import deliveries
 from lotline.streaming.alerts import stream_board_up_alerts
 from lotline.streaming.ledger import stream_monthly_services, stream_service_counts, stream_service_ledger
@@ -79,6 +79,14 @@ def test_statuses_start_from_the_fixed_tables(spark, odd, tmp_path):
     assert_same_rows(stream_vacancy_status(spark, nothing_yet.folder), expected)
 
 
+def test_a_stream_refuses_missing_or_faulty_input(spark, odd, tmp_path):
+    with pytest.raises(SchemaError, match="table services is missing"):
+        stream_monthly_services(spark, str(tmp_path))
+    spark.read.parquet(f"{odd}/services.parquet").drop("amount").write.parquet(f"{tmp_path}/services.parquet")
+    with pytest.raises(SchemaError, match="column amount is missing"):
+        stream_monthly_services(spark, str(tmp_path))
+
+
 def test_late_and_undated_lines_are_set_aside(spark, odd, tmp_path):
     stream_monthly_services(spark, odd, str(tmp_path))
     expected = database_of(odd).sql(
