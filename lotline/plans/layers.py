@@ -24,7 +24,7 @@ LAYERS = ("buildings", "lots")
 
 
 def map_features(parcels: DataFrame, estimate: DataFrame, *keys: str) -> DataFrame:
-    """``layer``, the parcel's ``keys`` and its projected ``geometry``, for each of its estimate rows.
+    """``layer``, ``keys`` and projected ``geometry`` of each vacant parcel, and its ``count`` of estimate rows.
 
     Handles are compared as numbers, because tools that pass the CSV on tend to rewrite them as such.
     Text that is no number counts as null, and null matches null. Outlines are not repaired.
@@ -32,22 +32,17 @@ def map_features(parcels: DataFrame, estimate: DataFrame, *keys: str) -> DataFra
     number = canonical_number(F.col("handle"))
     layer = f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')"
     layers = compute_once(estimate, number=number).groupBy("number", *named(layer=layer)).count()
-    # An outline is projected once per layer, and only then repeated for each of its estimate rows.
-    return (
-        attach(compute_once(parcels, number=number), layers, "number")
-        .select("layer", *keys, "count", *named(geometry=reprojected("outline")))
-        .withColumn("count", F.expr("explode(sequence(1, count))"))
-        .drop("count")
-    )
+    vacant = attach(compute_once(parcels, number=number), layers, "number").hint("rebalance", *keys)
+    return vacant.select("layer", *keys, "count", *named(geometry=reprojected("outline")))
 
 
 def write_layers(features: DataFrame, output: str) -> DataFrame:
-    """Write both layers below ``output/layers``, and return the features with bounds for geometry."""
+    """Write a geometry per estimate row below ``output/layers``, and return the keys and bounds of each."""
     features = storage.checkpoint(features)
 
     def write(layer: str) -> None:
-        geometries = features.where(F.col("layer") == layer).select("geometry", F.lit(MAP_SYSTEM.code).alias("crs"))
-        write_parquet(geometries, f"{output}/layers/{layer}")
+        geometries = _repeated(features.where(F.col("layer") == layer))
+        write_parquet(geometries.selectExpr("geometry", f"{MAP_SYSTEM.code} AS crs"), f"{output}/layers/{layer}")
 
     concurrently(features.sparkSession, write, LAYERS)
     return (
@@ -58,6 +53,7 @@ def write_layers(features: DataFrame, output: str) -> DataFrame:
             *(f"array_{end}(placed.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
         )
         .drop("geometry", "placed")
+        .transform(_repeated)
     )
 
 
@@ -99,3 +95,7 @@ def delivered_map_layers(
     in_use = storage.materialize(listed.select("file_id").distinct(), "archives")
     parcels = delivered_outlines(archives.join(in_use, "file_id", "left_semi")).join(listed, ["file_id", "record_no"])
     return write_layers(map_features(parcels, estimate, "file_id", "record_no"), output)
+
+
+def _repeated(features: DataFrame) -> DataFrame:
+    return features.withColumn("count", F.expr("explode(sequence(1, count))")).drop("count")

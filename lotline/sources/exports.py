@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -21,9 +21,9 @@ def csv_tables(
 ) -> dict[str, DataFrame]:
     """Each declared table that ``folder`` holds as ``NAME.csv``, a file or a folder of files.
 
-    ``aliases`` maps the name of an export to the name of its table. Files have a header and NA for
-    null; text that does not fit its column's type becomes null. A file is read by one task, unless
-    ``line_breaks=False`` promises that no field holds one.
+    ``aliases`` maps the name of an export to the name of its table. Files have a header, NA for null
+    and outlines as JSON; text that does not fit its column's type becomes null. A file is read by one
+    task, unless ``line_breaks=False`` promises that no field holds one.
     """
     exports = [name.removesuffix(".csv") for name in storage.list_names(spark, folder) if name.endswith(".csv")]
     paths = {(aliases or {}).get(export, export): f"{folder}/{export}.csv" for export in exports}
@@ -33,10 +33,15 @@ def csv_tables(
 
 def _read(spark: SparkSession, path: str, declared: Mapping[str, str], line_breaks: bool) -> DataFrame:
     text = spark.read.csv(path, header=True, nullValue="NA", escape='"', multiLine=line_breaks, enforceSchema=False)
-    if "row_no" in declared and "row_no" not in text.columns:
+    names = {name: re.sub("[ .]", "_", name.strip().lower()) for name in text.columns}
+    if "row_no" in declared and "row_no" not in names.values():
         text = _numbered(text)
-    text = text.toDF(*(re.sub("[ .]", "_", name.strip()) for name in text.columns))
-    return text.withColumns({name: text[name].try_cast(declared[name]) for name in text.columns if name in declared})
+    typed = {name: _typed(F.col(name), declared[name]) for name in names.values() if name in declared}
+    return text.withColumnsRenamed(names).withColumns(typed)
+
+
+def _typed(text: Column, data_type: str) -> Column:
+    return F.from_json(text, data_type) if data_type.startswith("array") else text.try_cast(data_type)
 
 
 def _numbered(scan: DataFrame) -> DataFrame:

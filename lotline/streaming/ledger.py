@@ -32,6 +32,17 @@ _MONTHLY_TOTALS = (
 )
 
 
+def stored_service_counts(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that ``stream_service_counts`` keeps."""
+    schema = as_ddl({"Handle": "string", **FEATURES_BY_TABLE["services"]})
+    return VersionedTable(spark, f"{output}/service_counts", schema, ["Handle"])
+
+
+def stored_monthly_services(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that ``stream_monthly_services`` keeps."""
+    return VersionedTable(spark, f"{output}/monthly_services", _MONTHLY_TOTALS, _MONTH_AND_TYPE)
+
+
 def stream_service_ledger(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -59,8 +70,7 @@ def stream_service_counts(
 ) -> DataFrame:
     """Keep each handle's board-ups, upkeep, registrations and penalties current in ``output/service_counts``."""
     output = output or storage.new_folder(spark, "stream")
-    schema = as_ddl({"Handle": "string", **FEATURES_BY_TABLE["services"]})
-    table = VersionedTable(spark, f"{output}/service_counts", schema, ["Handle"])
+    table = stored_service_counts(spark, output)
     services = open_stream(spark, source, "services", files_per_batch)
     counts = offices.crew_work(services, open_table(spark, source, "service_codes"), policy).per_handle()
     catch_up_totals(counts, f"{output}/checkpoints/service_counts", table.upsert)
@@ -80,7 +90,7 @@ def stream_monthly_services(
     arrives plays no part. Late and undated lines are also copied to ``output/irregular_services``.
     """
     output = output or storage.new_folder(spark, "stream")
-    totals = VersionedTable(spark, f"{output}/monthly_services", _MONTHLY_TOTALS, _MONTH_AND_TYPE)
+    totals = stored_monthly_services(spark, output)
     counted = AppendOnlyTable(spark, f"{output}/counted_services", _COUNTED, ["service_id"], "posted_month")
 
     @read_once

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from lotline import storage
 from lotline.sources.tables import SCHEMAS, SchemaError, as_ddl, open_table
@@ -14,9 +13,6 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The table ``folder/NAME.parquet``, one file or a folder that files keep arriving in, as a stream.
@@ -48,32 +44,19 @@ def read_once(on_batch: BatchHandler) -> BatchHandler:
     return on_cached_batch
 
 
-def catch_up(stream: DataFrame, checkpoint: str, on_batch: BatchHandler) -> None:
+def catch_up(stream: DataFrame, checkpoint: str, on_batch: BatchHandler, output_mode: str = "append") -> None:
     """Pass all rows that arrived since the last run with this ``checkpoint`` folder to ``on_batch``.
 
     After a stop, the last batch may be passed again, with the same number and the same rows.
     """
-    _start(stream, checkpoint, on_batch, "append").awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 
 
 def catch_up_totals(totals: DataFrame, checkpoint: str, on_batch: BatchHandler) -> None:
     """Like ``catch_up`` for an aggregated stream: a batch holds the new totals of the keys that changed.
 
-    The state has a row per key, so it is kept in RocksDB unless the session names a state store.
+    The state has a row per key. The settings in ``session.py`` keep it on disk, in RocksDB.
     """
-    settings = totals.sparkSession.conf
-    is_default = settings.get(_STATE_STORE, None) is None
-    if is_default:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        # A partition saves its state only when it is read to its end, which a join need not do.
-        query = _start(totals, checkpoint, read_once(on_batch), "update")
-    finally:
-        if is_default:
-            settings.unset(_STATE_STORE)
-    query.awaitTermination()
-
-
-def _start(stream: DataFrame, checkpoint: str, on_batch: BatchHandler, output_mode: str) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+    # A partition saves its state only when it is read to its end, which a join need not do.
+    catch_up(totals, checkpoint, read_once(on_batch), "update")

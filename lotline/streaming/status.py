@@ -17,6 +17,11 @@ _STREAMED = ("surveys", "tax_bills", "permits", "services")
 _STATUS = {"Handle": "string", "rule_no": "int", "VacStatus": "string", "TaxDelinq": "int", "ForServCnt": "bigint"}
 
 
+def stored_statuses(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that ``stream_vacancy_status`` keeps."""
+    return VersionedTable(spark, f"{output}/vacancy_status", as_ddl(_STATUS), ["Handle"])
+
+
 def stream_vacancy_status(
     spark: SparkSession,
     source: str,
@@ -35,7 +40,7 @@ def stream_vacancy_status(
     registers = combine(register_evidence(fixed_tables, policy))
     fixed = link(registers).where("n_listed > 0 AND Handle IS NOT NULL").select("Handle", *registers.features)
     fixed_folder = f"{output}/fixed_evidence"
-    table = VersionedTable(spark, f"{output}/vacancy_status", as_ddl(_STATUS), ["Handle"])
+    table = stored_statuses(spark, output)
 
     def statuses(evidence: DataFrame) -> DataFrame:
         return label(fill_defaults(evidence), policy.rules).select(*_STATUS)

@@ -17,8 +17,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny plans, for which the JVM's optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Test data is tiny, so more tasks and listing jobs would only cost time.
+        "spark.default.parallelism": "2",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        # As on a cluster, Python workers cannot import the library from the current folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

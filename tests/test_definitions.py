@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -12,11 +14,24 @@ from tests.support.compare import assert_as_defined, defined_rows
 DEFINED_JOBS = [name for name in JOBS if (files("lotline.plans") / "sql" / f"{name}.sql").is_file()]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample, odd) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, running side by side, since each of them keeps only one core busy."""
+    folders = {"sample": sample, "odd": odd}
+
+    def compare(name: str, city: str) -> None:
+        assert_as_defined(JOBS[name](spark, folders[city]), folders[city], name)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["city"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("city", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_sql(spark, request, name, city):
-    folder = request.getfixturevalue(city)
-    assert_as_defined(JOBS[name](spark, folder), folder, name)
+def test_job_matches_its_sql(comparisons, name, city):
+    comparisons[name, city].result()
 
 
 @pytest.mark.parametrize("name", ["rule_coverage", "block_vacancy_rollup", "source_agreement", "source_link_rates"])

@@ -36,6 +36,11 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path):
     assert [int(row.handle) for row in parcels] == list(range(6000))
 
 
+def test_given_row_numbers_and_outlines_are_kept(spark, tmp_path):
+    (tmp_path / "parcels.csv").write_bytes(csv_file("Row No,HANDLE,Outline", [(7, "a", '[[{"x": 1.5, "y": 2}]]')]))
+    assert_same_rows(csv_tables(spark, str(tmp_path))["parcels"], [(7, "a", [[(1.5, 2.0)]])])
+
+
 def test_a_missing_export_is_named(spark, tmp_path):
     with pytest.raises(SchemaError, match="table parcels is missing"):
         parcel_features(spark, csv_tables(spark, str(tmp_path)))
