@@ -58,6 +58,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``root`` in each partition that it is in, and as ``component`` the lowest-ranked of these."""
     node_type = dict(edges.dtypes)["a"]
+    # A node has at most one row per partition, however many edges it has.
     by_rank = Window.partitionBy("node").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     # Rebalancing keeps the edges of a node together, but splits them if they would overfill a task.
     # Nodes with close numbers are often neighbors, so runs of them are kept together as well.

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline import storage
+
 # A column, or its Spark SQL text.
 Expression = Column | str
 
@@ -47,4 +49,4 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     A table with many files is returned as it is, without a shuffle. ``key`` should be unique.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 0 < len(frame.inputFiles()) < cores else frame
+    return frame.repartition(cores, key) if 0 < storage.count_files(frame) < cores else frame

@@ -53,12 +53,12 @@ def link(base: Evidence, *others: Evidence) -> DataFrame:
     """One row per handle of ``base``, with the tallies and features of all arguments.
 
     A null handle matches a null handle. Each side is grouped by a form of the handle that is never
-    null, so that the join is a plain one and needs no further shuffle.
+    null, so that the sides can be merged where they lie, with no further shuffle or broadcast.
     """
     key = {"_text": "coalesce(Handle, '')", "_missing": "Handle IS NULL"}
     linked = base.tally(*named(**key))
     features = {"Handle": "if(_missing, NULL, _text)", **base.features}
     for other in others:
-        linked = linked.join(other.tally(*named(**key)), list(key), "left")
+        linked = linked.join(other.tally(*named(**key)).hint("merge"), list(key), "left")
         features.update(other.features)
     return linked.select("*", *named(**features)).drop(*key)

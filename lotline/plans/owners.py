@@ -47,6 +47,7 @@ def top_vacant_owners(
         .orderBy(*most_first)
         .limit(top)
     )
+    # The window is not partitioned, but only the top rows reach it.
     return leaders.select(F.row_number().over(Window.orderBy(*most_first)).alias("owner_rank"), "*")
 
 

@@ -87,6 +87,7 @@ def service_demand_forecast(spark: SparkSession, source: Source, year: int = 201
         )
     )
     city_season, services_per_weight = _city_outlook(months)
+    # A block has at most twelve rows here, whatever its number of services.
     blocks = months.groupBy("block_no").agg(
         *named(
             has_history="bool_or(has_history)",
@@ -112,7 +113,10 @@ def service_demand_forecast(spark: SparkSession, source: Source, year: int = 201
 
 
 def _city_outlook(months: DataFrame) -> tuple[list[float], float]:
-    """The city's share of work in each month, and its expected services per unit of history weight."""
+    """The city's share of work in each month, and its expected services per unit of history weight.
+
+    Only the twelve monthly totals are fetched.
+    """
     totals = months.groupBy("month_no").sum("weight", "last_year", "year_before")
     city = totals.toDF("month_no", "weight", "last_year", "year_before").collect()
     weights = {month.month_no: month.weight for month in city}

@@ -69,6 +69,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def count_files(frame: DataFrame) -> int:
+    """The number of files that a plan reads, without fetching each of their names from the JVM."""
+    return len(frame._jdf.inputFiles())
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
