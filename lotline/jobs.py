@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from lotline.plans import (
     assemblies,
+    backfill,
     estimate,
     evidence,
     features,
@@ -46,7 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         outlines.parcel_adjacency,
         updates.estimate_upsert,
         updates.assessment_upsert,
-        updates.estimate_backfill,
+        backfill.estimate_backfill,
         quality.source_validation,
         quality.source_link_rates,
         quality.owner_code_gaps,

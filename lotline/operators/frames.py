@@ -43,10 +43,18 @@ def compute_once(frame: DataFrame, **expressions: Expression) -> DataFrame:
     return computed.selectExpr("*", "inline_outer(_computed)").drop("_computed")
 
 
+def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, by keys that are close to unique.
+
+    Adaptive execution sizes tasks by bytes. This is for rows that are small but each cause much work.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Prepare a scan for costly work per row, by giving all cores a share of a table with few files.
 
-    A table with many files is returned as it is, without a shuffle. ``key`` should be unique.
+    A table with many files is returned as it is, without a shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 0 < storage.count_files(frame) < cores else frame
+    return across_cores(frame, key) if 0 < storage.count_files(frame) < cores else frame

@@ -131,10 +131,11 @@ class SiteIndex:
             cells = storage.checkpoint(cells.where("crowded OR depth > 0"))
             crowded = cells.where("crowded").select(*_CELL)
             if crowded.isEmpty():
-                return [*levels, cells] if levels else [], stack([*leaves, placed])
+                break
             levels.append(cells)
             leaves.append(placed.join(crowded, _CELL, "left_anti"))
             sites = storage.checkpoint(placed.join(crowded, _CELL, "left_semi").drop(*_CELL))
+        return ([*levels, cells] if levels else []), stack([*leaves, placed])
 
     def _descend(
         self, probes: DataFrame, worth_opening: Callable[[DataFrame], DataFrame]

@@ -9,7 +9,7 @@ from lotline import storage
 from lotline.functions.numbers import canonical_number
 from lotline.functions.projection import MAP_SYSTEM, reprojected
 from lotline.functions.rules import IS_VACANT_BUILDING
-from lotline.operators.frames import compute_once, named, spread
+from lotline.operators.frames import across_cores, compute_once, named, spread
 from lotline.operators.keyed import attach
 from lotline.plans.estimate import read_estimate, vacancy_estimate
 from lotline.plans.refresh import full_refresh
@@ -32,7 +32,7 @@ def map_features(parcels: DataFrame, estimate: DataFrame, *keys: str) -> DataFra
     number = canonical_number(F.col("handle"))
     layer = f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')"
     layers = compute_once(estimate, number=number).groupBy("number", *named(layer=layer)).count()
-    vacant = attach(compute_once(parcels, number=number), layers, "number").hint("rebalance", *keys)
+    vacant = across_cores(attach(compute_once(parcels, number=number), layers, "number"), *keys)
     return vacant.select("layer", *keys, "count", *named(geometry=reprojected("outline")))
 
 

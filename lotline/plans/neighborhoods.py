@@ -13,7 +13,7 @@ from lotline.functions.geometry import tile_x, tile_y
 from lotline.functions.projection import MAP_SYSTEM
 from lotline.functions.rules import IS_VACANT, IS_VACANT_BUILDING, IS_VACANT_LOT
 from lotline.operators.components import lowest_connected
-from lotline.operators.frames import named, stack
+from lotline.operators.frames import across_cores, named, stack
 from lotline.operators.keyed import attach
 from lotline.operators.proximity import SiteIndex, patch_of
 from lotline.plans.features import ALL_TABLES, labelled_handles, per_listing
@@ -123,16 +123,10 @@ def _in_patches(cores: DataFrame, radius_m: float) -> DataFrame:
     """Give core sites that are sure to be in one cluster the same ``site``, so that the graph stays small."""
     placed = cores.selectExpr("site AS own_site", "lon", "lat", f"{patch_of(radius_m)} AS patch")
     patches = placed.groupBy("patch").agg(*named(site="min(own_site)"))
-    return _for_all_cores(attach(placed, patches, "patch").drop("patch"))
+    return storage.checkpoint(attach(placed, patches, "patch").drop("patch"))
 
 
 def _sites(points: DataFrame) -> DataFrame:
     """One row per distinct center, named by its lowest ``row_no``."""
-    return _for_all_cores(points.groupBy("lon", "lat").agg(*named(site="min(row_no)", **_COUNTS)))
-
-
-def _for_all_cores(sites: DataFrame) -> DataFrame:
-    """Checkpoint sites in at least one partition per core. They are small, but each starts a search."""
-    spark = sites.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return storage.checkpoint(sites.repartition(partitions, "lon", "lat"))
+    sites = points.groupBy("lon", "lat").agg(*named(site="min(row_no)", **_COUNTS))
+    return storage.checkpoint(across_cores(sites, "site"))

@@ -1,33 +1,19 @@
-"""Keeping stored results up to date: merging in new deliveries, and filling in past years."""
+"""Merging new deliveries into the stored estimate and the stored assessments."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
-from lotline.functions.lookups import literal
 from lotline.functions.rules import IS_VACANT
-from lotline.operators.frames import named, stack
-from lotline.operators.keyed import attach, first_by
-from lotline.operators.linkage import combine, link
-from lotline.plans.estimate import ESTIMATE_COLUMNS, vacant_listings
-from lotline.plans.features import (
-    ALL_TABLES,
-    fill_defaults,
-    label,
-    labelled_handles,
-    ledger_evidence,
-    override,
-    register_evidence,
-)
+from lotline.operators.frames import named
+from lotline.operators.keyed import first_by
+from lotline.plans.estimate import ESTIMATE_COLUMNS
+from lotline.plans.features import ALL_TABLES, labelled_handles
 from lotline.plans.refresh import load_snapshot
-from lotline.policy import AS_OF_2019, NOT_VACANT, Policy
-from lotline.session import concurrently
-from lotline.sinks.files import is_finished, write_parquet
+from lotline.policy import AS_OF_2019, Policy
+from lotline.sinks.files import write_parquet
 from lotline.sinks.tables import VersionedTable
 from lotline.sources.extracts import parse_table, used_copies
 from lotline.sources.tables import Source, Tables, as_ddl, open_table, open_tables
@@ -129,71 +115,5 @@ def assessment_upsert(spark: SparkSession, source: Source, output: str | None =
     return merge
 
 
-def estimate_backfill(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    first_year: int = 2017,
-    last_year: int = 2020,
-    redo: Sequence[int] = (),
-    policy: Policy = AS_OF_2019,
-) -> DataFrame:
-    """Write the estimate as it would have stood at the end of each year, and trace the changes.
-
-    Each year goes to ``output/history/as_of_year=<year>``. A year that is already finished there is
-    computed again only if it is in ``redo``. Returns each handle's status in the years in which it is
-    vacant or has just ceased to be, beside its status in the year before. The policy's own as-of year
-    plays no part.
-    """
-    years = range(first_year, last_year + 1)
-    if not years or not set(redo) <= set(years):
-        raise ValueError("the range of years must not be empty, and must hold every year to redo")
-    output = output or storage.new_folder(spark, "backfill")
-    folders = {year: f"{output}/history/as_of_year={year}" for year in years}
-    if pending := [year for year in years if year in redo or not is_finished(spark, folders[year])]:
-        estimates = _yearly_estimates(open_tables(spark, source, *ALL_TABLES), pending, policy)
-        concurrently(spark, lambda year: write_parquet(estimates[year], folders[year]), pending)
-
-    reader = spark.read.schema(as_ddl(ESTIMATE_COLUMNS))
-    not_vacant = literal(NOT_VACANT)
-    return (
-        stack(reader.parquet(folders[year]).selectExpr("Handle", f"{year} AS year", "VacStatus") for year in years)
-        .where("Handle IS NOT NULL")
-        .groupBy("Handle")
-        .agg(*named(statuses="map_from_entries(collect_set(struct(year, VacStatus)))"))
-        .selectExpr("*", f"explode(sequence({first_year}, {last_year})) AS as_of_year")
-        .selectExpr("*", "statuses[as_of_year] AS this_year", "statuses[as_of_year - 1] AS year_before")
-        .where("this_year IS NOT NULL OR year_before IS NOT NULL")
-        .selectExpr(
-            "as_of_year",
-            "Handle",
-            f"coalesce(this_year, {not_vacant}) AS VacStatus",
-            f"if(as_of_year > {first_year}, coalesce(year_before, {not_vacant}), NULL) AS previous_status",
-        )
-    )
-
-
 def _vacant_handles(tables: Tables, policy: Policy) -> DataFrame:
     return labelled_handles(tables, policy).where(f"Handle IS NOT NULL AND {IS_VACANT}").select(*ESTIMATE_COLUMNS)
-
-
-def _yearly_estimates(tables: Tables, years: Sequence[int], policy: Policy) -> dict[int, DataFrame]:
-    """The estimate for each year, without the records that are dated later.
-
-    All tables are reduced once, the ledgers by the first of the years in which a record counts.
-    """
-    ledgers = combine(ledger_evidence(tables, policy))
-    counts_from = named(record_year=f"greatest(record_year, {min(years)})")
-    by_year = storage.checkpoint(ledgers.tally("Handle", *counts_from).where(f"record_year <= {max(years)}"))
-    registers = storage.checkpoint(link(combine(register_evidence(tables, policy))).where("n_listed > 0"))
-
-    def estimate_for(year: int) -> DataFrame:
-        so_far = replace(ledgers, facts=by_year.where(f"record_year <= {year}")).per_handle()
-        features = override(
-            fill_defaults(attach(registers, so_far, "Handle", "left")),
-            BldgVac=f"BldgVac AND vac_bldg_year <= {year}",
-            TaxDelinq=f"{year} - Txyear",
-        )
-        return vacant_listings(tables["parcels"], label(features, policy.rules))
-
-    return {year: estimate_for(year) for year in years}

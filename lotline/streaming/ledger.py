@@ -19,7 +19,7 @@ from lotline.policy import AS_OF_2019, Policy
 from lotline.sinks.files import write_parquet
 from lotline.sinks.tables import AppendOnlyTable, VersionedTable
 from lotline.sources.tables import as_ddl, open_table
-from lotline.streaming.runner import FILES_PER_BATCH, catch_up, catch_up_totals, open_stream, read_once
+from lotline.streaming.runner import FILES_PER_BATCH, catch_up, catch_up_totals, open_stream, pin_settings, read_once
 
 _LEDGER = (
     "service_id bigint, Handle string, descr string, serviced_at timestamp_ntz, posted_month date, amount double"
@@ -71,6 +71,7 @@ def stream_service_counts(
     """Keep each handle's board-ups, upkeep, registrations and penalties current in ``output/service_counts``."""
     output = output or storage.new_folder(spark, "stream")
     table = stored_service_counts(spark, output)
+    pin_settings(spark, table.folder, {"lenient": policy.lenient})
     services = open_stream(spark, source, "services", files_per_batch)
     counts = offices.crew_work(services, open_table(spark, source, "service_codes"), policy).per_handle()
     catch_up_totals(counts, f"{output}/checkpoints/service_counts", table.upsert)
@@ -91,6 +92,7 @@ def stream_monthly_services(
     """
     output = output or storage.new_folder(spark, "stream")
     totals = stored_monthly_services(spark, output)
+    pin_settings(spark, totals.folder, {"late_after_days": late_after_days})
     counted = AppendOnlyTable(spark, f"{output}/counted_services", _COUNTED, ["service_id"], "posted_month")
 
     @read_once

@@ -31,6 +31,19 @@ def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:
+    """Note the settings of a stream's first run beside its table, and refuse others later.
+
+    Only the rows that new input touches would follow them, leaving a mix of old and new.
+    """
+    note = f"{folder}/_SETTINGS"
+    pinned = storage.read_note(spark, note)
+    if not pinned:
+        storage.write_note(spark, note, repr(settings))
+    elif pinned != repr(settings):
+        raise ValueError(f"{folder} was started with the settings in {note}; keep those or use a new output folder")
+
+
 def read_once(on_batch: BatchHandler) -> BatchHandler:
     """A handler that computes its batch exactly once, however often and however far it is then read."""
 

@@ -11,7 +11,7 @@ from lotline.policy import AS_OF_2019, Policy
 from lotline.sinks.files import write_parquet
 from lotline.sinks.tables import VersionedTable
 from lotline.sources.tables import as_ddl, open_tables
-from lotline.streaming.runner import FILES_PER_BATCH, catch_up_totals, open_stream
+from lotline.streaming.runner import FILES_PER_BATCH, catch_up_totals, open_stream, pin_settings
 
 _STREAMED = ("surveys", "tax_bills", "permits", "services")
 _STATUS = {"Handle": "string", "rule_no": "int", "VacStatus": "string", "TaxDelinq": "int", "ForServCnt": "bigint"}
@@ -36,11 +36,12 @@ def stream_vacancy_status(
     only the handles that it mentions. New fixed tables or another policy need a new output folder.
     """
     output = output or storage.new_folder(spark, "stream")
+    table = stored_statuses(spark, output)
+    pin_settings(spark, table.folder, policy)
     fixed_tables = open_tables(spark, source, *(name for name in ALL_TABLES if name not in _STREAMED))
     registers = combine(register_evidence(fixed_tables, policy))
     fixed = link(registers).where("n_listed > 0 AND Handle IS NOT NULL").select("Handle", *registers.features)
     fixed_folder = f"{output}/fixed_evidence"
-    table = stored_statuses(spark, output)
 
     def statuses(evidence: DataFrame) -> DataFrame:
         return label(fill_defaults(evidence), policy.rules).select(*_STATUS)

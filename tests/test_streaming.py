@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lotline.policy import Policy
 from lotline.sinks.tables import AppendOnlyTable, VersionedTable
 from lotline.sources.extracts import DELIVERY_FILES
 from lotline.sources.tables import SCHEMAS, SchemaError
@@ -72,11 +73,13 @@ def test_stop_and_resume(spark, odd, tmp_path, job, definition, streamed, write)
     assert_as_defined(job(spark, arrivals.folder, output, files_per_batch=1), odd, definition)
 
 
-def test_statuses_start_from_the_fixed_tables(spark, odd, tmp_path):
+def test_statuses_start_from_the_fixed_tables_and_keep_their_policy(spark, odd, tmp_path):
     streamed = ["surveys", "tax_bills", "permits", "services"]
     nothing_yet = Arrivals(odd, tmp_path / "input", streamed)
     expected = defined_rows(odd, "vacancy_status", *(f"DELETE FROM {name}" for name in streamed))
-    assert_same_rows(stream_vacancy_status(spark, nothing_yet.folder), expected)
+    assert_same_rows(stream_vacancy_status(spark, nothing_yet.folder, str(tmp_path)), expected)
+    with pytest.raises(ValueError, match="use a new output folder"):
+        stream_vacancy_status(spark, nothing_yet.folder, str(tmp_path), policy=Policy(as_of_year=2020))
 
 
 def test_a_stream_refuses_missing_or_faulty_input(spark, odd, tmp_path):
