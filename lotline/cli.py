@@ -24,6 +24,11 @@ def _rule_file(path: str) -> RuleSet:
     return rules_from_json(Path(path).read_text(encoding="utf-8"))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # How a parameter is given on the command line, by its annotation. Others can be set only from Python.
 _OPTIONS = {
     "int": {"type": int},
@@ -61,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "policy" in inspect.signature(job).parameters:
         given = [field.name for field in fields(Policy) if field.name in options]
         options["policy"] = Policy(**{setting: options.pop(setting) for setting in given})
-    spark = start_session(f"lotline {name}")
+    spark = start_session(f"lotline {name}", settings=dict(options.pop("conf", [])))
     result = job(spark, open_source(spark, folder), **options)
     if result_folder:
         write_parquet(result, f"{result_folder}/{name}.parquet")
@@ -77,6 +82,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "output" in parameters:
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps what it writes")
     command.add_argument("--result", metavar="FOLDER", help="save the returned rows there instead of showing some")
+    command.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
     for name, parameter in parameters.items():
         if name not in _NOT_OPTIONS and parameter.annotation in _OPTIONS:
             settings = {"help": f"default: {parameter.default}", **_OPTIONS[parameter.annotation]}

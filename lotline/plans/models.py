@@ -71,7 +71,7 @@ def survey_vacancy_model(
         )
     )
     folder = f"{output or storage.new_folder(spark, 'model')}/vacancy_model"
-    _fit_vacancy_model(buildings.where("NOT is_test")).write().overwrite().save(folder)
+    _save(_fit_vacancy_model(buildings.where("NOT is_test")), spark, folder)
     return score_buildings(buildings, folder).select("Handle", "surveyed_vacant", "is_test", "score")
 
 
@@ -93,6 +93,12 @@ def _fit_vacancy_model(buildings: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(training)
 
 
+def _save(model: PipelineModel, spark: SparkSession, folder: str) -> None:
+    if not set(storage.list_names(spark, folder)) <= {"metadata", "stages"}:
+        raise FileExistsError(f"{folder} holds files that are no earlier model, and will not be replaced")
+    model.write().overwrite().save(folder)
+
+
 def block_typology(
     spark: SparkSession, source: Source, n_types: int = 5, restarts: int = 2, policy: Policy = AS_OF_2019
 ) -> DataFrame:

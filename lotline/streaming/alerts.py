@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from lotline import codes, storage
 from lotline.functions.dates import days_between, period_of, plus_days
-from lotline.operators.frames import named, stack
+from lotline.operators.frames import stack
 from lotline.plans.records import dated_permits, described_services
 from lotline.sinks.tables import AppendOnlyTable
 from lotline.sources.tables import open_table
 from lotline.streaming.runner import FILES_PER_BATCH, catch_up, open_stream, read_once
 
 RELAPSE_DAYS = 730
+_SLOT_DAYS = RELAPSE_DAYS // 10
 
 _BOARD_UPS = "service_id bigint, Handle string, boarded_at timestamp_ntz, period bigint"
 _OCCUPANCIES = "Handle string, permitted_at timestamp_ntz, period bigint"
@@ -68,12 +69,17 @@ def _events(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame
 
 
 def _relapses(board_ups: DataFrame, occupancies: DataFrame) -> DataFrame:
-    """The range join, as an equality join: a relapse lies in the permit's own period or the next."""
-    in_reach = occupancies.selectExpr("Handle", "permitted_at", "explode(array(period, period + 1)) AS period")
+    """The range join, as an equality join on the short slots of time that a permit's two years cover.
+
+    Slots divide a hot handle among many join keys, and only the first and last bring pairs that fail.
+    """
     permitted_at, boarded_at = F.col("permitted_at"), F.col("boarded_at")
+    deadline = plus_days(permitted_at, RELAPSE_DAYS)
+    slots = F.sequence(period_of(permitted_at, _SLOT_DAYS), period_of(deadline, _SLOT_DAYS))
     return (
-        board_ups.drop("batch_id")
-        .join(in_reach, ["Handle", "period"])
-        .where((boarded_at > permitted_at) & (boarded_at <= plus_days(permitted_at, RELAPSE_DAYS)))
-        .select("*", *named(days_after=days_between(permitted_at, boarded_at)))
+        board_ups.withColumn("slot", period_of(boarded_at, _SLOT_DAYS))
+        .join(occupancies.select("Handle", permitted_at, F.explode(slots).alias("slot")), ["Handle", "slot"])
+        .where((boarded_at > permitted_at) & (boarded_at <= deadline))
+        .withColumn("days_after", days_between(permitted_at, boarded_at))
+        .drop("slot", "batch_id")
     )

@@ -12,6 +12,7 @@ from lotline.sources.tables import SCHEMAS, SchemaError, as_ddl, open_table
 BatchHandler = Callable[[DataFrame, int], None]
 
 FILES_PER_BATCH = 1000
+_ROWS_PER_PARTITION = 100_000
 
 
 def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -45,12 +46,15 @@ def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:
 
 
 def read_once(on_batch: BatchHandler) -> BatchHandler:
-    """A handler that computes its batch exactly once, however often and however far it is then read."""
+    """A handler that computes its batch exactly once, however often and however far it is then read.
+
+    A small batch is also passed on in few partitions, so that it is not written as many tiny files.
+    """
 
     def on_cached_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            batch.persist().count()
-            on_batch(batch, batch_id)
+            n_rows = batch.persist().count()
+            on_batch(batch.coalesce(n_rows // _ROWS_PER_PARTITION + 1), batch_id)
         finally:
             batch.unpersist()
 

@@ -15,7 +15,7 @@ from tests.support.compare import assert_same_rows, defined_rows
 
 @pytest.fixture(autouse=True)
 def use_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "start_session", lambda name: spark)
+    monkeypatch.setattr(cli, "start_session", lambda name, settings: spark)
 
 
 def test_every_job_explains_itself_and_takes_no_secret(capsys):
@@ -49,3 +49,8 @@ def test_job_parameters_become_options():
     arguments = "estimate_backfill --input a --output b --first-year 2015 --last-year 2018 --redo 2016 2017"
     options = cli.build_parser().parse_args(arguments.split())
     assert (options.first_year, options.last_year, options.redo) == (2015, 2018, [2016, 2017])
+
+
+def test_spark_settings_can_be_overridden():
+    options = cli.build_parser().parse_args("permit_dates --input a --conf x=1 --conf y=a=b".split())
+    assert dict(options.conf) == {"x": "1", "y": "a=b"}

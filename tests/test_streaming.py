@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from lotline.streaming.alerts import stream_board_up_alerts
 from lotline.streaming.ledger import stream_monthly_services, stream_service_counts, stream_service_ledger
 from lotline.streaming.status import stream_vacancy_status
 from tests.support import by_hand
+from tests.support.city import SERVICE_CODES, write_tables
 from tests.support.compare import assert_as_defined, assert_same_rows, database_of, defined_rows
 from tests.support.stops import stopped_after
 
@@ -82,6 +84,18 @@ def test_statuses_start_from_the_fixed_tables_and_keep_their_policy(spark, odd,
         stream_vacancy_status(spark, nothing_yet.folder, str(tmp_path), policy=Policy(as_of_year=2020))
 
 
+def test_alerts_at_the_ends_of_the_two_years(spark, tmp_path):
+    permitted, tick = datetime(2015, 3, 13, 2, 30), timedelta(microseconds=1)
+    delays = [-tick, timedelta(0), tick, timedelta(730), timedelta(730) + tick]
+    tables = {
+        "permits": [("occupancy", "home", None, None, f"{permitted:%m/%d/%Y %H:%M:%S}")],
+        "services": [(number, "home", 2, permitted + delay) for number, delay in enumerate(delays)],
+        "service_codes": SERVICE_CODES,
+    }
+    alerts = stream_board_up_alerts(spark, write_tables(tmp_path, tables))
+    assert_same_rows(alerts.select("service_id", "days_after"), [(2, 0), (3, 730)])
+
+
 def test_a_stream_refuses_missing_or_faulty_input(spark, odd, tmp_path):
     with pytest.raises(SchemaError, match="table services is missing"):
         stream_monthly_services(spark, str(tmp_path))
