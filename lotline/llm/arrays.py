@@ -68,20 +68,57 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value, how many equal ones come before it, and how many there are in all."""
-    order = np.argsort(values, kind="stable")
-    counts = np.diff(np.flatnonzero(run_starts(values[order])), append=len(values))
-    run, place = expand(counts)
-    earlier, total = np.empty((2, len(values)), np.int64)
-    earlier[order], total[order] = place, counts[run]
-    return earlier, total
+def run_lengths(values: np.ndarray) -> np.ndarray:
+    """The lengths of the runs of equal values."""
+    return np.diff(np.flatnonzero(run_starts(values)), append=len(values))
+
+
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit hashes.
+
+    Sorting values is several times faster than sorting indexes, so the indexes first ride in the low bits.
+    That leaves next to nothing for the exact sort to do.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, and for each given one its place among them."""
+    order = stable_order(hashes)
+    ascending = hashes[order]
+    is_new = run_starts(ascending)
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ascending[is_new], places
+
+
+def occurrence_numbers(hashes: np.ndarray) -> np.ndarray:
+    """0 for a hash that occurs once. The occurrences of any other are numbered from 1."""
+    order = stable_order(hashes)
+    ascending = hashes[order]
+    is_new = run_starts(ascending)
+    repeated = np.flatnonzero(~(is_new & np.roll(is_new, -1)))
+    numbers = np.zeros(len(hashes), np.int32)
+    numbers[order[repeated]] = expand(run_lengths(ascending[repeated]))[1] + 1
+    return numbers
 
 
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def joined_entries(indexes: pa.Array, counts: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
+    """Cut ``indexes`` into rows of ``counts``, and join each row's entries of ``lists`` into one list."""
+    taken = lists.take(indexes)
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets_of(counts)), taken.values)
+
+
 def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())

@@ -10,6 +10,8 @@ to each other see the table through ``identified``.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +69,17 @@ def fold_of(n_folds: int) -> Column:
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and reopen it, so that no lost executor can undo the work.
+    """Write ``frame`` to the shared folder and reopen it, so that no lost executor can undo the work."""
+    with freeing_shuffles(frame.sparkSession):
+        return storage.materialize(frame, purpose)
 
-    The shuffle files behind it are of no more use then, and Spark is asked to free them at once.
-    """
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files behind a write as soon as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return storage.materialize(frame, purpose)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)

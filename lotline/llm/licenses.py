@@ -24,7 +24,7 @@ from lotline.operators.frames import named
 Wording = Sequence[tuple[str, str]]
 
 # In lower-cased text: a run of ASCII letters, digits and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # The templates go to every task, so their size is checked.
 MAX_TEMPLATE_WORDS = 20_000

@@ -8,8 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import exact_dedup, licenses, sharding
-from lotline.llm.corpus import read_table
+from lotline.llm import byte_bpe, exact_dedup, katz, licenses, near_dedup, packing, quality, repeats, sharding
+from lotline.llm.corpus import fold_of, read_table
+from lotline.llm.tokenizing import vocabulary_path
+from lotline.operators.frames import named
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 2
+QUALITY_CUT = 0.3
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,8 +31,76 @@ def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and the digests of its ids and of their decoded bytes."""
+    vocabulary = byte_bpe.Vocabulary.load(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_folder))
+    return byte_bpe.decode(byte_bpe.encode(read_table(spark, folder), vocabulary), vocabulary).select(
+        "doc_id",
+        *named(
+            n_tokens="bigint(size(ids))",
+            ids_sha256="sha2(array_join(CAST(ids AS array<string>), ' '), 256)",
+            decoded_sha256="sha2(decoded, 256)",
+        ),
+    )
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is covered by strings of 100 bytes that occurred before, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder), depth=100).select(
+        "doc_id",
+        "n_bytes",
+        *named(n_removed="n_bytes - length(kept)", n_spans="bigint(size(removed))", kept_sha256="sha2(kept, 256)"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, by k-mers of five words and an edit similarity of 0.8."""
+    return near_dedup.near_duplicates(read_table(spark, folder))
+
+
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 40 shards of equal row counts, clustered by language, source and size."""
     return sharding.assign_shards(read_table(spark, folder), n_shards=40, balance="rows").selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve"
     )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score. The labels of one fold in five are held out, to test the scores against."""
+    return quality_scores(read_table(spark, folder), read_table(spark, folder, "labels"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``quality_report`` for any documents."""
+    held_out = fold_of(5) == 0
+    scored = quality.classify_quality(docs, labels.where(~held_out), cut=QUALITY_CUT)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", *named(predicted="int(accepted)"), "strength")
+
+
+def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a Katz bigram model, from which one fold in seven is held out."""
+    docs, held_out = read_table(spark, folder), fold_of(7) == 2
+    model = katz.train(docs.where(~held_out), order=2)
+    return katz.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        *named(perplexity="pow(10, -score / n_tokens)"),
+    )
+
+
+def packing_report(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = training_pieces(read_table(spark, folder), tokenizer_folder)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(summed, SEQUENCE_TOKENS)
+
+
+def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents as token ids, cut to fit a training sequence."""
+    tokenizer = vocabulary_path("word_bpe_49k.json", tokenizer_folder)
+    return packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
