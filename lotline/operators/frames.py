@@ -43,18 +43,21 @@ def compute_once(frame: DataFrame, **expressions: Expression) -> DataFrame:
     return computed.selectExpr("*", "inline_outer(_computed)").drop("_computed")
 
 
-def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """One partition per core, by keys that are close to unique.
+def by_row_count(frame: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Partitions of about ``rows_per_task``, but at least one per core, by a key that is close to unique.
 
     Adaptive execution sizes tasks by bytes. This is for rows that are small but each cause much work.
+    ``frame`` is read twice and should be stored.
     """
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, -(-frame.count() // rows_per_task)), key)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Prepare a scan for costly work per row, by giving all cores a share of a table with few files.
+    """Prepare a scan for costly work per row, by giving all cores a share of a small table with few files.
 
-    A table with many files is returned as it is, without a shuffle.
+    A table with a file or a full split for every core is returned as it is, without a shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return across_cores(frame, key) if 0 < storage.count_files(frame) < cores else frame
+    is_small = 0 < storage.count_files(frame) < cores and storage.count_splits(frame) < cores
+    return frame.repartition(cores, key) if is_small else frame

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline import storage
 
 _BLOCK_ROWS = 256
+_BLOCK_COPIES = 10_000
 
 
 def first_by(order: str, *columns: str) -> dict[str, str]:
@@ -34,6 +35,40 @@ def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, total: str | None = None
+) -> DataFrame:
+    """Add each row's ``number`` from 1 among those with its ``keys``, and optionally their ``total``.
+
+    Unlike ``row_number`` over the keys, this shares a large group among tasks: the order is cut into
+    ranges, and a group's window sees only one count per range. ``order`` must be unique within a
+    group. ``rows`` is read twice and should be stored.
+    """
+    part = [*keys, "_range"]
+    ranged = storage.checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    totals = [F.sum("count").over(group).alias(total)] if total else []
+    before = (F.sum("count").over(group.orderBy("_range")) - F.col("count")).alias("_before")
+    offsets = ranged.groupBy(*part).count().select(*part, before, *totals)
+    within = ranged.withColumn(number, F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    return attach(within, offsets, part).withColumn(number, F.col("_before") + F.col(number)).drop("_range", "_before")
+
+
+def repeated(rows: DataFrame, times: str, copy_no: str = "_copy_no") -> DataFrame:
+    """Each row as many ``times`` as that column says, which is replaced by the ``copy_no`` from 1.
+
+    Copies are made in blocks that are dealt out first, so that no task has to make all of a row's.
+    """
+    rest = f"least(_first + {_BLOCK_COPIES - 1}, {times})"
+    return (
+        rows.where(f"{times} > 0")
+        .withColumn("_first", F.expr(f"explode(sequence(1L, {times}, {_BLOCK_COPIES}L))"))
+        .hint("rebalance")
+        .withColumn(copy_no, F.expr(f"explode(sequence(_first, {rest}))"))
+        .drop("_first", "_copy_no", times)
+    )
+
+
 def partners(rows: DataFrame, on: Sequence[str], order: str, block_rows: int = _BLOCK_ROWS) -> DataFrame:
     """Each two rows that agree in ``on``, once. Only for results in which every such pair must appear.
 

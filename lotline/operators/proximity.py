@@ -12,7 +12,7 @@ distance and for which a box around some points gives exact bounds.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,7 @@ class SiteIndex:
     ``sites`` has a whole number ``site``, ``lon``, ``lat`` and the ``weights`` columns, and no two rows
     at the same place. It is read several times and should be checkpointed. Probes have the same first
     three columns. No point may lie beyond ``max_latitude``, and no search crosses the 180th meridian.
+    ``targets`` is the condition for the sites of which ``around`` finds the nearest.
     """
 
     def __init__(
@@ -66,13 +67,15 @@ class SiteIndex:
         max_latitude: float,
         weights: Sequence[str] = (),
         capacity: int = CELL_CAPACITY,
+        targets: str = "true",
     ) -> None:
         half_chord = math.sin(radius_m / EARTH_RADIUS_M / 2)
         self._weights = list(weights)
         self._reach = literal((2 * EARTH_RADIUS_M * half_chord) ** 2)
         self._cell_height = 1.0001 * math.degrees(2 * math.asin(half_chord))
         self._cell_width = 1.0001 * math.degrees(2 * math.asin(half_chord / math.cos(math.radians(max_latitude))))
-        self._levels, self._leaves = self._divide(self._locate(sites), capacity)
+        located = self._locate(sites).withColumn("is_target", F.expr(targets))
+        self._levels, self._leaves = self._divide(located, capacity)
 
     def within(self, probes: DataFrame) -> DataFrame:
         """``probe``, ``site`` and the weights for what is in reach of each probe, itself included.
@@ -80,23 +83,14 @@ class SiteIndex:
         A row is one site, or a group of sites that are all in reach of the probe and of each other;
         it then has their lowest ``site`` and their total weights. No site is in two rows of a probe.
         """
-        is_whole = f"{_TO_FARTHEST} <= {self._reach} AND {_ACROSS_BOX} <= {self._reach}"
-        cells, sites = self._descend(probes, lambda met: met.where(f"NOT ({is_whole})"))
-        found = [sites, *(met.where(is_whole) for met in cells)]
-        return stack(rows.select("probe", "site", *self._weights) for rows in found)
+        return self._descend(probes, seek_nearest=False).select("probe", "site", *self._weights)
 
-    def nearest(self, probes: DataFrame) -> DataFrame:
-        """``probe`` and the ``metres`` to its nearest other site, for probes that have one in reach."""
-        to_other = f"if(n_sites > 1 OR site <> probe, {_TO_FARTHEST}, {self._reach})"
-
-        def may_hold_nearest(met: DataFrame) -> DataFrame:
-            bounded = met.withColumn("bound", F.expr(f"min({to_other}) OVER (PARTITION BY probe)"))
-            return bounded.where(f"{_TO_NEAREST} <= bound")
-
-        _, sites = self._descend(probes, may_hold_nearest)
+    def around(self, probes: DataFrame) -> DataFrame:
+        """Each ``probe`` with the total weights in reach, and the ``metres`` to the nearest other target in reach."""
         diameter = literal(2 * EARTH_RADIUS_M)
-        metres = f"{diameter} * asin(sqrt(min({_TO_SITE})) / {diameter})"
-        return sites.where("site <> probe").groupBy("probe").agg(*named(metres=metres))
+        totals = {name: f"sum(if(counted, 0, {name}))" for name in self._weights}
+        metres = f"{diameter} * asin(sqrt(min(to_target)) / {diameter})"
+        return self._descend(probes, seek_nearest=True).groupBy("probe").agg(*named(**totals, metres=metres))
 
     def _locate(self, points: DataFrame) -> DataFrame:
         """Add each point's place in space, and on the coarsest grid as ``u`` and ``v``."""
@@ -118,6 +112,8 @@ class SiteIndex:
         summary = named(
             n_sites="count(*)",
             site="min(site)",
+            first_target="min(if(is_target, site, NULL))",
+            last_target="max(if(is_target, site, NULL))",
             **{name: f"sum({name})" for name in self._weights},
             **{f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "xyz"},
         )
@@ -137,10 +133,11 @@ class SiteIndex:
             sites = storage.checkpoint(placed.join(crowded, _CELL, "left_semi").drop(*_CELL))
         return ([*levels, cells] if levels else []), stack([*leaves, placed])
 
-    def _descend(
-        self, probes: DataFrame, worth_opening: Callable[[DataFrame], DataFrame]
-    ) -> tuple[list[DataFrame], DataFrame]:
-        """The cells in reach that the probes meet at each level, and the sites in reach in opened cells.
+    def _descend(self, probes: DataFrame, seek_nearest: bool) -> DataFrame:
+        """The whole cells and single sites in reach of each probe, a site with its squared chord if ``to_target``.
+
+        A cell is opened if the circle cuts it, or if it may hold the nearest target. What lies in a cell
+        that was taken whole is marked as already ``counted``.
 
         The work lies with the probes. Merge joins keep Spark from broadcasting them to the few tasks
         that read the cells.
@@ -150,17 +147,25 @@ class SiteIndex:
             .selectExpr("site AS probe", "x AS px", "y AS py", "z AS pz", "0 AS depth", "u", "v")
             .selectExpr("*", "explode(sequence(floor(u) - 1, floor(u) + 1)) AS cell_x")
             .selectExpr("*", "explode(sequence(floor(v) - 1, floor(v) + 1)) AS cell_y")
-            .select(*_PROBE, *_CELL)
+            .selectExpr(*_PROBE, *_CELL, "false AS counted")
+        )
+        has_target = "(first_target <> probe OR last_target <> probe)"
+        bound = f"min(if({has_target}, {_TO_FARTHEST}, NULL)) OVER (PARTITION BY probe)"
+        verdicts = named(
+            is_whole=f"counted OR ({_TO_FARTHEST} <= {self._reach} AND {_ACROSS_BOX} <= {self._reach})",
+            may_be_nearest=f"{has_target} AND {_TO_NEAREST} <= {bound}" if seek_nearest else "false",
         )
-        all_met, to_search, entering = [], [around], around
+        found, to_search, entering = [], [around], around
         for depth, cells in enumerate(self._levels):
             to_parent = _SPLIT_BITS if depth else 0
             entrances = cells.selectExpr("*", f"cell_x >> {to_parent} AS via_x", f"cell_y >> {to_parent} AS via_y")
-            arrivals = entering.selectExpr(*_PROBE, "cell_x AS via_x", "cell_y AS via_y")
+            arrivals = entering.selectExpr(*_PROBE, "counted", "cell_x AS via_x", "cell_y AS via_y")
             met = arrivals.join(entrances.hint("merge"), ["via_x", "via_y"]).where(f"{_TO_NEAREST} <= {self._reach}")
-            opened = storage.checkpoint(worth_opening(met).select(*_PROBE, *_CELL, "crowded"))
-            all_met.append(met)
-            to_search.append(opened.where("NOT crowded").drop("crowded"))
+            met = storage.checkpoint(met.select(*around.columns, "crowded", "site", *self._weights, *verdicts))
+            found.append(met.where("is_whole AND NOT counted").select("probe", "site", "counted", *self._weights))
+            opened = met.where("may_be_nearest OR NOT is_whole").withColumn("counted", F.col("is_whole"))
+            to_search.append(opened.where("NOT crowded").select(*around.columns))
             entering = opened.where("crowded")
-        candidates = stack(to_search).join(self._leaves.hint("merge"), _CELL)
-        return all_met, candidates.where(f"{_TO_SITE} <= {self._reach}")
+        sites = stack(to_search).join(self._leaves.hint("merge"), _CELL).where(f"{_TO_SITE} <= {self._reach}")
+        to_target = f"if(is_target AND site <> probe, {_TO_SITE}, NULL) AS to_target"
+        return stack([sites.selectExpr("probe", "site", "counted", *self._weights, to_target), *found])

@@ -13,7 +13,7 @@ from lotline.functions.geometry import tile_x, tile_y
 from lotline.functions.projection import MAP_SYSTEM
 from lotline.functions.rules import IS_VACANT, IS_VACANT_BUILDING, IS_VACANT_LOT
 from lotline.operators.components import lowest_connected
-from lotline.operators.frames import across_cores, named, stack
+from lotline.operators.frames import by_row_count, named, stack
 from lotline.operators.keyed import attach
 from lotline.operators.proximity import SiteIndex, patch_of
 from lotline.plans.features import ALL_TABLES, labelled_handles, per_listing
@@ -21,6 +21,8 @@ from lotline.plans.outlines import CENTER, usable
 from lotline.policy import AS_OF_2019, Policy
 from lotline.sources.tables import Source, open_tables
 
+SITES_PER_TASK = 200_000
+
 _MAX_LATITUDE = max(map(abs, MAP_SYSTEM.latitudes))
 
 _COUNTS = {
@@ -71,14 +73,9 @@ def exposure(points: DataFrame, radius_m: float) -> DataFrame:
     """Each point's counts of neighbors, and its distance to the nearest vacant building among them."""
     points = storage.checkpoint(points)
     sites = _sites(points)
-    everything = SiteIndex(sites, radius_m, _MAX_LATITUDE, list(_COUNTS))
-    buildings = SiteIndex(sites.where("n_buildings > 0"), radius_m, _MAX_LATITUDE)
+    index = SiteIndex(sites, radius_m, _MAX_LATITUDE, list(_COUNTS), targets="n_buildings > 0")
     here = sites.selectExpr("site AS probe", "lon", "lat", "n_buildings AS buildings_here")
-    around = (
-        stack([here, everything.within(sites).groupBy("probe").agg(*named(**_SUMS)), buildings.nearest(sites)])
-        .groupBy("probe")
-        .agg(*named(**{name: f"max({name})" for name in ("lon", "lat", "buildings_here", "metres", *_COUNTS)}))
-    )
+    around = index.around(sites).join(here, "probe")
     itself = f"int({IS_VACANT_BUILDING})"
     return attach(points, around, ["lon", "lat"]).selectExpr(
         "row_no",
@@ -129,4 +126,4 @@ def _in_patches(cores: DataFrame, radius_m: float) -> DataFrame:
 def _sites(points: DataFrame) -> DataFrame:
     """One row per distinct center, named by its lowest ``row_no``."""
     sites = points.groupBy("lon", "lat").agg(*named(site="min(row_no)", **_COUNTS))
-    return storage.checkpoint(across_cores(sites, "site"))
+    return storage.checkpoint(by_row_count(storage.checkpoint(sites), "site", SITES_PER_TASK))

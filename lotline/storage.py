@@ -19,7 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder,
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
@@ -31,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotline-"))
+        temporary = tempfile.mkdtemp(prefix="lotline-")
+        context.setCheckpointDir(temporary)
+        _remove_at_exit(spark, temporary)
     return context.getCheckpointDir()
 
 
@@ -40,6 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder for data that returned DataFrames read. It is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    _remove_at_exit(spark, folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder for intermediate data, which is removed when the block ends."""
@@ -58,14 +70,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet.
 
-    Later steps can then skip columns, and Spark decides on broadcasts by the true size.
+    Later steps can then skip columns and partitions, and Spark decides on broadcasts by the true size.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, purpose)
-    frame.write.parquet(folder)
+    folder = work_folder(spark, purpose)
+    frame.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -74,6 +86,13 @@ def count_files(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def count_splits(frame: DataFrame) -> float:
+    """How many full input splits the tables that a plan reads would fill, by Spark's own statistics."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    return n_bytes / frame.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -93,12 +112,13 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isFile() or _count_entries(spark, location, "[^_.]*") > 0
 
 
-def holds_only_spark_files(spark: SparkSession, location: str) -> bool:
-    """Whether ``location`` is absent, or a folder with nothing but the part files and markers of a dataset."""
+def holds_only_spark_files(spark: SparkSession, location: str, partition_by: str | None = None) -> bool:
+    """Whether ``location`` is absent, or a folder with nothing but the parts and markers of a dataset."""
     file_system, path = _locate(spark, location)
     if not file_system.exists(path):
         return True
-    return len(file_system.listStatus(path)) == _count_entries(spark, location, "{part-,_,.}*")
+    part = f"{partition_by}=" if partition_by else "part-"
+    return len(file_system.listStatus(path)) == _count_entries(spark, location, f"{{{part},_,.}}*")
 
 
 def escape_pattern(location: str) -> str:
@@ -128,6 +148,11 @@ def read_note(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     file_system, path = _locate(spark, f"{escape_pattern(folder)}/{pattern}")
     return len(file_system.globStatus(path))
