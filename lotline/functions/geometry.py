@@ -55,11 +55,6 @@ def area(outline: str) -> str:
     return f"aggregate({signed}, 0D, (total, part) -> total + part)"
 
 
-def oriented_area(rings: str) -> str:
-    """The area of rings of which boundaries run counterclockwise and holes clockwise."""
-    return f"aggregate({rings}, 0D, (total, ring) -> total + {signed_area('ring')})"
-
-
 def perimeter(outline: str) -> str:
     """The length of all rings."""
     edge = "hypot(ring[i].x - ring[i - 1].x, ring[i].y - ring[i - 1].y)"

@@ -1,76 +1,98 @@
-"""Merging outlines that share edges into one polygon.
+"""Merging outlines that share edges into one polygon, however large.
 
 Once all outlines run counterclockwise, an edge between two of them is travelled once in each
-direction. Summing directions in a grouping therefore cancels every inner edge, and only the edges of
-the result are ever brought together to be chained into rings.
+direction. Summing directions in a grouping therefore cancels every inner edge. The remaining edges
+are linked to their successors, and find their places in their rings by pointer doubling. No step
+brings a whole polygon, or all edges at one vertex, together.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline import storage
 from lotline.functions.geometry import edges_of, signed_area
-from lotline.operators.frames import named
-from lotline.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-Vertex = tuple[float, float]
+from lotline.operators.frames import named, stack
+from lotline.operators.keyed import attach, numbered, repeated
 
-_RINGS = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
 
+def boundary_edges(outlines: DataFrame, key: str) -> DataFrame:
+    """The edges from ``a`` to ``b`` of each ``key``'s merged polygon, which lies to their left.
 
-def dissolve(outlines: DataFrame, *key: str) -> DataFrame:
-    """One merged ``outline`` per ``key``, from usable outlines that do not overlap except as copies.
-
-    Boundaries run counterclockwise and holes clockwise, and the largest boundary comes first. The
-    caller must keep the groups small enough for each result to fit in one row.
+    The outlines must be usable, and should not overlap except as copies. ``edge_no`` numbers a
+    polygon's ``n_edges`` from west to east.
     """
     runs_right_way = f"(place = 0) = ({signed_area('ring')} >= 0)"
     oriented = f"transform(outline, (ring, place) -> if({runs_right_way}, ring, reverse(ring)))"
     directed = f"filter(flatten(transform({oriented}, ring -> {edges_of('ring')})), e -> e.a <> e.b)"
-    boundary = "if(net > 0, array(low.x, low.y, high.x, high.y), array(high.x, high.y, low.x, low.y))"
-    by_area = f"transform(rings, ring -> named_struct('area', {signed_area('ring')}, 'ring', ring))"
-    chain = F.arrow_udf(_chain_all, "array<array<struct<x: double, y: double>>>")
-    return (
-        outlines.selectExpr(*key, f"sort_array({directed}) AS edges")
+    uncancelled = (
+        outlines.selectExpr(key, f"sort_array({directed}) AS edges")
         .distinct()
-        .selectExpr(*key, "inline_outer(edges)")
+        .selectExpr(key, "inline_outer(edges)")
         .where("a IS NOT NULL")
-        .groupBy(*key, *named(low="least(a, b)", high="greatest(a, b)"))
-        .agg(*named(net="int(sum(if(a < b, 1, -1)))"))
-        .selectExpr(*key, f"explode(array_repeat({boundary}, abs(net))) AS edge")
-        .groupBy(*key)
-        .agg(*named(edges="sort_array(collect_list(edge))"))
-        .select(*key, chain("edges").alias("rings"))
-        .selectExpr(*key, f"sort_array({by_area}, false).ring AS outline")
+        .groupBy(key, *named(low="least(a, b)", high="greatest(a, b)"))
+        .agg(*named(net="sum(if(a < b, 1, -1))"))
+        .selectExpr(key, "if(net > 0, low, high) AS a", "if(net > 0, high, low) AS b", "abs(net) AS times")
+    )
+    edges = storage.checkpoint(repeated(uncancelled, "times", "copy_no"))
+    return storage.checkpoint(numbered(edges, [key], ["a", "b", "copy_no"], "edge_no", "n_edges").drop("copy_no"))
+
+
+def ring_vertices(edges: DataFrame, key: str) -> DataFrame:
+    """``key``, ``ring_no``, ``vertex_no`` and ``vertex`` of the rings that ``boundary_edges`` form.
+
+    Boundaries run counterclockwise and holes clockwise. A ring starts and ends on its westernmost
+    vertex, and rings are numbered in that order, so the outer boundary is the first.
+    """
+    placed = _find_ring_starts(edges.join(_successors(edges, key), [key, "edge_no"]).drop("b"), key)
+    rings = storage.checkpoint(placed.groupBy(key, "start").agg(*named(length="count(*)")))
+    places = "explode(if(steps = 0, array(1, length + 1), array(length + 1 - steps))) AS vertex_no"
+    return attach(placed, numbered(rings, [key], ["start"], "ring_no"), [key, "start"]).selectExpr(
+        key, "ring_no", places, "a AS vertex"
     )
 
 
-def _chain_all(edge_lists: pa.Array) -> pa.Array:
-    return pa.array([_chain(edges.as_py()) for edges in edge_lists], _RINGS)
-
-
-def _chain(edges: list[list[float]]) -> list[list[Vertex]]:
-    """Follow directed edges, and close off a ring whenever the path comes back to one of its vertices."""
-    onward: dict[Vertex, list[Vertex]] = defaultdict(list)
-    for x1, y1, x2, y2 in edges:
-        onward[x1, y1].append((x2, y2))
-    rings = []
-    for start in list(onward):
-        path, places = [start], {start: 0}
-        while onward[path[-1]]:
-            vertex = onward[path[-1]].pop()
-            if vertex in places:
-                ring = path[places[vertex] :]
-                rings.append([*ring, vertex])
-                del path[places[vertex] :]
-                for passed in ring:
-                    del places[passed]
-            places[vertex] = len(path)
-            path.append(vertex)
-    return rings
+def _successors(edges: DataFrame, key: str) -> DataFrame:
+    """Each ``edge_no`` with the ``next`` one of its ring.
+
+    Where rings touch, an arriving edge goes on with the next leaving one counterclockwise. Both border
+    the same empty space, so a hole that touches the boundary stays a ring of its own.
+    """
+    both_ends = "stack(2, true, a, b, false, b, a) AS (leaves, vertex, far)"
+    ends = edges.selectExpr(key, "edge_no", both_ends).selectExpr(
+        key, "edge_no", "leaves", "vertex", "atan2(far.y - vertex.y, far.x - vertex.x) AS angle"
+    )
+    leaving_is_first = "int(min(if(leaves, angle, NULL)) < min(if(leaves, NULL, angle)))"
+    shifts = ends.groupBy(key, "vertex").agg(*named(shift=leaving_is_first))
+    in_turn = numbered(ends, [key, "vertex", "leaves"], ["angle", "edge_no"], "turn", "n_turns")
+    return (
+        attach(in_turn, shifts, [key, "vertex"])
+        .groupBy(key, "vertex", F.expr("(turn + if(leaves, 0, shift)) % n_turns"))
+        .agg(*named(edge_no="max(if(leaves, NULL, edge_no))", next="max(if(leaves, edge_no, NULL))"))
+        .select(key, "edge_no", "next")
+    )
+
+
+def _find_ring_starts(linked: DataFrame, key: str) -> DataFrame:
+    """Add ``start``, the lowest ``edge_no`` of each edge's ring, and the ``steps`` that lead there.
+
+    An edge knows the lowest of the next ``reach`` edges and points beyond them, so one join doubles its
+    reach. A polygon leaves the loop once that covers all its edges.
+    """
+    searching = storage.checkpoint(linked.selectExpr("*", "edge_no AS start", "0L AS steps"))
+    most_edges = searching.agg(F.max("n_edges")).first()[0] or 0
+    finished, reach = [], 1
+    while reach < most_edges:
+        finished.append(searching.where(F.col("n_edges") <= reach))
+        searching = searching.where(F.col("n_edges") > reach)
+        ahead = searching.selectExpr(key, "edge_no AS next", "struct(next, start, steps) AS ahead")
+        updates = {
+            "steps": F.expr(f"if(ahead.start < start, {reach} + ahead.steps, steps)"),
+            "start": F.least("start", "ahead.start"),
+            "next": F.col("ahead.next"),
+        }
+        joined = searching.join(ahead.hint("merge"), [key, "next"])
+        searching = storage.checkpoint(joined.withColumns(updates).drop("ahead"))
+        reach *= 2
+    return stack([*finished, searching])

@@ -1,80 +1,26 @@
-"""Work on the edges of usable outlines: finding those that are shared, and those that cross."""
+"""The edges of outlines, in a form in which shared ones are equal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotline.functions.geometry import edges_cross, edges_of
+from lotline.functions.geometry import edges_of
 
 EDGE = ["x1", "y1", "x2", "y2"]
 
-# Rings of up to this many vertices are tested for crossings edge against edge, within their row.
-_SMALL_RING = 12
-
-HAS_LARGE_RING = f"exists(outline, ring -> size(ring) > {_SMALL_RING})"
-SMALL_RING_CROSSES = f"""
-    exists(outline, ring -> size(ring) BETWEEN 5 AND {_SMALL_RING} AND
-        exists(sequence(0, size(ring) - 4), i -> exists(sequence(i + 2, size(ring) - 2), j ->
-            {edges_cross("ring[i]", "ring[i + 1]", "ring[j]", "ring[j + 1]")})))"""
-
-# The share of a cell by which an edge's extent is widened, to be safe from rounding.
-_MARGIN = 1e-6
-
 
 def undirected_edges(outlines: DataFrame, *columns: str) -> DataFrame:
-    """A row per edge of each ``outline``, with ``columns`` and the ``EDGE`` ends, the lower one first."""
+    """A row per edge of each ``outline``, with ``columns`` and the ``EDGE`` ends, the lower one first.
+
+    An edge joins two different vertices in a row. It is left out unless all its coordinates are finite.
+    """
+    is_finite = " AND ".join(f"abs({end}.{axis}) < double('inf')" for end in "ab" for axis in "xy")
     return (
         outlines.selectExpr(*columns, "explode(outline) AS ring")
+        .where("size(ring) > 1")
         .selectExpr(*columns, f"inline({edges_of('ring')})")
-        .where("a <> b")
+        .where(f"a <> b AND {is_finite}")
         .selectExpr(*columns, "least(a, b) AS low", "greatest(a, b) AS high")
         .select(*columns, "low.*", "high.*")
         .toDF(*columns, *EDGE)
     )
-
-
-def large_rings_crossing(outlines: DataFrame, key: str) -> DataFrame:
-    """The ``key`` of each outline in which a ring too large for ``SMALL_RING_CROSSES`` crosses itself.
-
-    Each ring gets its own grid, with cells about the size of its average edge, and only edges that
-    share a cell are compared. A ring of n edges gives O(n) rows, which spread over all tasks.
-    """
-    cell = [key, "ring_no", "cell_x", "cell_y"]
-    placed = _edges_by_cell(outlines, key).select(*cell, "a", "b")
-    crossing = F.expr(" AND ".join([*(f"{name} = other_{name}" for name in cell), edges_cross("a", "b", "c", "d")]))
-    others = placed.toDF(*(f"other_{name}" for name in cell), "c", "d")
-    return placed.join(others, crossing, "left_semi").select(key).distinct()
-
-
-def _edges_by_cell(outlines: DataFrame, key: str) -> DataFrame:
-    def cell_size(axis: str) -> str:
-        travel = f"aggregate(edges, 0D, (total, e) -> total + abs(e.b.{axis} - e.a.{axis}))"
-        return f"greatest(2 * {travel} / size(edges), 1e-15D) AS size_{axis}"
-
-    def in_cells(axis: str) -> list[str]:
-        return [
-            f"(a.{axis} - origin.{axis}) / size_{axis} AS from_{axis}",
-            f"(b.{axis} - a.{axis}) / size_{axis} AS span_{axis}",
-        ]
-
-    def cells_touched(axis: str) -> str:
-        middle = f"from_{axis} + span_{axis} * (piece - 0.5D) / n_pieces"
-        reach = f"(abs(span_{axis}) / n_pieces / 2 + {_MARGIN}D)"
-        return f"explode(sequence(floor({middle} - {reach}), floor({middle} + {reach}))) AS cell_{axis}"
-
-    # A long edge is cut into pieces no larger than a cell, so it touches only the cells along it.
-    return (
-        outlines.selectExpr(key, "posexplode(outline) AS (ring_no, ring)")
-        .where(f"size(ring) > {_SMALL_RING}")
-        .selectExpr(key, "ring_no", "ring[0] AS origin", f"{edges_of('ring')} AS edges")
-        .selectExpr("*", cell_size("x"), cell_size("y"))
-        .selectExpr(key, "ring_no", "origin", "size_x", "size_y", "inline_outer(edges)")
-        .where("a <> b")
-        .distinct()
-        .selectExpr("*", *in_cells("x"), *in_cells("y"))
-        .selectExpr("*", "ceil(greatest(abs(span_x), abs(span_y), 1)) AS n_pieces")
-        .selectExpr("*", "explode(sequence(1, n_pieces)) AS piece")
-        .selectExpr("*", cells_touched("x"))
-        .selectExpr("*", cells_touched("y"))
-    )

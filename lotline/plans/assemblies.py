@@ -10,9 +10,10 @@ from lotline.functions import geometry
 from lotline.functions.projection import MAP_SYSTEM, reprojected
 from lotline.functions.rules import IS_VACANT, IS_VACANT_LOT
 from lotline.operators.components import lowest_connected
-from lotline.operators.dissolve import dissolve
+from lotline.operators.crossings import boundaries_crossing
+from lotline.operators.dissolve import boundary_edges, ring_vertices
 from lotline.operators.edges import EDGE, undirected_edges
-from lotline.operators.frames import named
+from lotline.operators.frames import compute_once, named, stack
 from lotline.operators.keyed import attach
 from lotline.plans.features import ALL_TABLES, labelled_handles, per_listing
 from lotline.plans.outlines import CENTER, usable, with_measures
@@ -20,10 +21,6 @@ from lotline.policy import AS_OF_2019, Policy
 from lotline.sinks.files import write_parquet
 from lotline.sources.tables import Source, open_tables
 
-# A site with more vertices than this is exported in parts, along map tiles of about a kilometre.
-MAX_SITE_VERTICES = 500_000
-_PART_ZOOM = 15
-
 _IS_PAID_UP_HOME = f"NOT ({IS_VACANT}) AND BldgRes AND NOT PrmDemo AND Txbalance IS NULL"
 
 
@@ -57,59 +54,53 @@ def vacant_land_assemblies(spark: SparkSession, source: Source, policy: Policy =
     return attach(members.select("row_no", "Handle", "assembly_id"), sites, "assembly_id")
 
 
-def site_polygons(parcels: DataFrame, max_vertices: int = MAX_SITE_VERTICES) -> DataFrame:
-    """One projected polygon per site, or several parts for a site that is too large for one row.
+def site_polygons(parcels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per site, and one per vertex of its merged polygon on the map's plane.
 
-    ``part`` is empty for a whole site. Boundaries run counterclockwise and holes clockwise. A whole
-    site has one boundary, unless its parcels overlap or cross themselves.
+    Ring 1 is the boundary and runs counterclockwise; holes run clockwise. ``self_crossing`` marks a site
+    in which two edges cross, because its parcels overlap or cross themselves.
     """
-    parts = storage.checkpoint(_in_parts(with_assemblies(parcels.select("row_no", "outline")), max_vertices))
-    key = ["assembly_id", "part"]
-    return (
-        parts.groupBy(*key)
-        .agg(*named(n_members="sum(n_copies)"))
-        .join(dissolve(parts, *key), key, "left")
-        .withColumn("geometry", F.expr(f"coalesce({reprojected('outline')}, array())"))
-        .selectExpr(
-            *key,
-            "n_members",
-            "size(geometry) AS n_rings",
-            "size(flatten(geometry)) AS n_vertices",
-            f"{geometry.oriented_area('geometry')} AS area_sqft",
-            f"{geometry.perimeter('geometry')} AS perimeter_ft",
-            "geometry",
-            f"{MAP_SYSTEM.code} AS crs",
-        )
+    site = "assembly_id"
+    members = storage.checkpoint(with_assemblies(parcels.select("row_no", "outline")))
+    edges = boundary_edges(members, site)
+    vertices = ring_vertices(edges, site).withColumn("vertex", F.expr(f"{reprojected('array(array(vertex))')}[0][0]"))
+    vertices = storage.checkpoint(vertices.select(site, "ring_no", "vertex_no", "vertex.*"))
+
+    # The area is taken around a vertex of the site, so that large coordinates cost no precision.
+    origins = edges.where("edge_no = 1").selectExpr(site, "a AS origin")
+    corners = compute_once(edges.join(origins, site), corners=f"{reprojected('array(array(origin, a, b))')}[0]")
+    area = f"{geometry.turn('corners[0]', 'corners[1]', 'corners[2]')} / 2"
+    length = "hypot(corners[2].x - corners[1].x, corners[2].y - corners[1].y)"
+    parts = [
+        members.select(site, "row_no"),
+        vertices.select(site, "ring_no"),
+        corners.select(site, *named(area=area, length=length)),
+        boundaries_crossing(edges, site).withColumn("crosses", F.lit(True)),
+    ]
+    totals = named(
+        n_members="count(row_no)",
+        n_rings="coalesce(max(ring_no), 0)",
+        n_vertices="count(ring_no)",
+        area_sqft="coalesce(sum(area), 0)",
+        perimeter_ft="coalesce(sum(length), 0)",
+        self_crossing="count(crosses) > 0",
+        crs=F.lit(MAP_SYSTEM.code),
     )
-
-
-def _in_parts(members: DataFrame, max_vertices: int) -> DataFrame:
-    """Each site's distinct outlines, in parts of about ``max_vertices`` at most.
-
-    A larger site is cut at map tiles, and a tile that is still too full is dealt out evenly.
-    """
-    column = geometry.tile_x(CENTER["center_lon"], _PART_ZOOM)
-    row = geometry.tile_y(CENTER["center_lat"], _PART_ZOOM)
-    shapes = (
-        members.groupBy("assembly_id", "outline")
-        .agg(*named(n_copies="count(*)"))
-        .selectExpr("*", f"{column} || '/' || {row} AS tile")
-    )
-    tiles = (
-        shapes.groupBy("assembly_id", "tile")
-        .agg(*named(load=f"sum(size(flatten(outline))) / {max_vertices:d}"))
-        .selectExpr("*", "sum(load) OVER (PARTITION BY assembly_id) > 1 AS is_cut")
-    )
-    part = "if(is_cut, tile || '/' || pmod(xxhash64(outline), ceil(load)), '') AS part"
-    return attach(shapes, tiles, ["assembly_id", "tile"]).selectExpr("assembly_id", part, "outline", "n_copies")
+    return stack(parts).groupBy(site).agg(*totals), vertices
 
 
 def assembly_outlines(
     spark: SparkSession, source: Source, output: str | None = None, policy: Policy = AS_OF_2019
 ) -> DataFrame:
-    """Merge each site's outlines into one polygon, and write the map layer ``output/layers/sites``."""
+    """Merge each site's outlines into one polygon, and write the map layer ``output/layers/sites``.
+
+    The layer, which is returned, has one row per site. The polygons are in ``output/layers/site_vertices``,
+    with a row per ``assembly_id``, ``ring_no`` and ``vertex_no``, so that a site can be of any size.
+    """
     output = output or storage.new_folder(spark, "export")
-    return write_parquet(site_polygons(outlined_parcels(spark, source, policy)), f"{output}/layers/sites")
+    sites, vertices = site_polygons(outlined_parcels(spark, source, policy))
+    write_parquet(vertices, f"{output}/layers/site_vertices")
+    return write_parquet(sites, f"{output}/layers/sites")
 
 
 def side_lot_candidates(spark: SparkSession, source: Source, policy: Policy = AS_OF_2019) -> DataFrame:

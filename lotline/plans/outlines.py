@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry
 from lotline.functions.projection import MAP_SYSTEM, TransverseMercator, reprojected
-from lotline.operators.edges import EDGE, HAS_LARGE_RING, SMALL_RING_CROSSES, large_rings_crossing, undirected_edges
+from lotline.operators.crossings import HAS_LARGE_RING, SMALL_RING_CROSSES, large_rings_crossing
+from lotline.operators.edges import EDGE, undirected_edges
 from lotline.operators.frames import named, spread
 from lotline.operators.keyed import partners
 from lotline.sources.tables import Source, open_table
@@ -27,18 +28,22 @@ def with_measures(parcels: DataFrame) -> DataFrame:
     return planar.select("*", *measures).drop("planar")
 
 
-def reproject_outlines(spark: SparkSession, source: Source, system: TransverseMercator = MAP_SYSTEM) -> DataFrame:
-    """Every vertex of every outline on the map's plane. One that is null or out of range stays, as null."""
+def projected_vertices(parcels: DataFrame, system: TransverseMercator) -> DataFrame:
+    """A row per vertex of each outline, with its place in degrees and on the plane of ``system``."""
     vertices = (
-        spread(open_table(spark, source, "parcels"), "row_no")
-        .selectExpr("row_no", "posexplode(outline) AS (ring_index, ring)")
+        parcels.selectExpr("row_no", "posexplode(outline) AS (ring_index, ring)")
         .selectExpr("row_no", "ring_index", "posexplode(ring) AS (vertex_index, p)")
+        .selectExpr("row_no", "ring_index + 1 AS ring_no", "vertex_index + 1 AS vertex_no", "p")
+        .selectExpr("*", "p.x AS lon", "p.y AS lat")
     )
     for step in system.from_degrees():
         vertices = vertices.withColumn("p", F.expr(step))
-    return vertices.selectExpr(
-        "row_no", "ring_index + 1 AS ring_no", "vertex_index + 1 AS vertex_no", "p.x AS x_ft", "p.y AS y_ft"
-    )
+    return vertices.selectExpr("*", "p.x AS x_ft", "p.y AS y_ft").drop("p")
+
+
+def reproject_outlines(spark: SparkSession, source: Source, system: TransverseMercator = MAP_SYSTEM) -> DataFrame:
+    """Every vertex of every outline on the map's plane. One that is null or out of range stays, as null."""
+    return projected_vertices(spread(open_table(spark, source, "parcels"), "row_no"), system).drop("lon", "lat")
 
 
 def outline_validation(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+from collections import defaultdict
 from dataclasses import replace
+from itertools import groupby, pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotline.functions.projection import MAP_SYSTEM, reprojected
+from lotline.operators import crossings
+from lotline.operators.frames import by_row_count
 from lotline.operators.proximity import CELL_CAPACITY, SiteIndex
 from lotline.plans import assemblies, layers, neighborhoods, outlines
 from lotline.plans.estimate import vacancy_estimate
@@ -23,6 +29,26 @@ def as_parcels(spark, shapes: list):
     return spark.createDataFrame(list(enumerate(shapes)), f"row_no bigint, outline {SCHEMAS['parcels']['outline']}")
 
 
+def merged(spark, shapes: list) -> tuple[list, dict[int, list]]:
+    """The sites in order and the rings of each, after checking that the rings bear out the site's figures."""
+    sites, vertices = assemblies.site_polygons(as_parcels(spark, shapes))
+    sites, rings = sorted(sites.collect()), defaultdict(list)
+    for (site, ring_no), own in groupby(sorted(vertices.collect()), lambda vertex: vertex[:2]):
+        numbers, points = zip(*((vertex.vertex_no, (vertex.x, vertex.y)) for vertex in own))
+        rings[site].append(points)
+        assert (ring_no, numbers, points[0]) == (len(rings[site]), tuple(range(1, len(points) + 1)), points[-1])
+    for site in sites:
+        edges = [edge for points in rings[site.assembly_id] for edge in pairwise(points)]
+        assert site.perimeter_ft == pytest.approx(sum(math.dist(*edge) for edge in edges))
+        assert site.area_sqft == pytest.approx(sum((a[0] + b[0]) * (b[1] - a[1]) / 2 for a, b in edges), abs=0.01)
+    return sites, rings
+
+
+def star(n_corners: int) -> list[tuple[float, float]]:
+    turns = [((0.01, 0.001)[n % 2], 2 * math.pi * n / n_corners) for n in (*range(n_corners), 0)]
+    return [(-90 + radius * math.cos(angle), 38 + radius * math.sin(angle)) for radius, angle in turns]
+
+
 def metres_between(a: tuple, b: tuple) -> float:
     (lon_a, lat_a), (lon_b, lat_b) = map(math.radians, a), map(math.radians, b)
     across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
@@ -64,6 +90,42 @@ def test_crossings_in_rings_of_any_size(spark, tmp_path):
     assert_as_defined(outlines.outline_validation(spark, city), city, "outline_validation")
 
 
+@settings(max_examples=1500, database=None, derandomize=True, deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 4)] * 4), min_size=1, max_size=25))
+def test_the_sweep_agrees_with_all_pairs_on_edges_that_touch_and_overlap(candidates):
+    def straddles(edge: tuple, line: tuple) -> bool:
+        x1, y1, x2, y2 = line
+        return math.prod((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) for x, y in (edge[:2], edge[2:])) < 0
+
+    edges = []
+    for edge in candidates:
+        crosses = any(straddles(edge, other) and straddles(other, edge) for other in edges)
+        assert crossings.any_cross([*edges, edge]) == crosses
+        edges += [] if crosses else [edge]
+
+
+def test_doubling_a_star_about_doubles_the_work(monkeypatch):
+    calls, turn = [], crossings._turn
+    monkeypatch.setattr(crossings, "_turn", lambda *arguments: calls.append(None) or turn(*arguments))
+    totals = []
+    for n_corners in (2000, 4000):
+        assert not crossings.any_cross([(*a, *b) for a, b in pairwise(star(n_corners))])
+        totals.append(len(calls) - sum(totals))
+    assert totals[1] < 2.3 * totals[0]
+
+
+def test_crossings_are_found_between_blocks_of_one_ring(spark):
+    pierced = star(400)
+    pierced[101] = (-90.0001, 37.98)
+    found = crossings.large_rings_crossing(as_parcels(spark, [[star(400)], [pierced]]), "row_no", block_edges=30)
+    assert_same_rows(found, [(1,)])
+
+
+def test_partitions_grow_with_the_rows_and_never_fall_below_the_cores(spark):
+    counts = [by_row_count(spark.range(n_rows), "id", 100).rdd.getNumPartitions() for n_rows in (10, 1000, 3000)]
+    assert counts == [spark.sparkContext.defaultParallelism, 10, 30]
+
+
 def test_searches_in_divided_cells(spark):
     rng = random.Random(6)
     places = [corner(rng.gauss(0, width), rng.gauss(0, width)) for width in [0.05, 0.5, 4, 12] for _ in range(70)]
@@ -73,13 +135,13 @@ def test_searches_in_divided_cells(spark):
     for probe, place in enumerate(places):
         reached = {site: metres for site, other in enumerate(places) if (metres := metres_between(place, other)) <= 50}
         totals.append((probe, sum(site % 3 for site in reached)))
-        if len(reached) > 1:
-            nearest.append((probe, min(metres for site, metres in reached.items() if site != probe)))
+        targets = [metres for site, metres in reached.items() if site != probe and site % 5 == 0]
+        nearest.append((*totals[-1], min(targets, default=None)))
 
-    index = SiteIndex(sites, 50, 42, ["weight"], capacity=20)
+    index = SiteIndex(sites, 50, 42, ["weight"], capacity=20, targets="site % 5 = 0")
     found = index.within(sites)
     assert_same_rows(found.groupBy("probe").sum("weight"), totals)
-    assert_same_rows(index.nearest(sites), nearest)
+    assert_same_rows(index.around(sites), nearest)
     assert found.count() < 140**2 / 2
 
 
@@ -105,26 +167,25 @@ def test_merged_outlines_keep_holes_and_ignore_copies(spark):
     pinched = [[lot(10 + x, y)] for x in range(3) for y in range(3) if (x, y) not in [(0, 0), (1, 1)]]
     filled = [[lot(20, 0, 3), lot(21, 1)], [lot(21, 1)]]
     shapes = [*around_a_gap, around_a_gap[0], *pinched, *filled, [lot(3, 3)]]
-    *sites, single = assemblies.site_polygons(as_parcels(spark, shapes)).orderBy("assembly_id").collect()
-    assert [(site.n_members, list(map(len, site.geometry))) for site in sites] == [(9, [13, 5]), (7, [13, 5]), (2, [5])]
+    sites, rings = merged(spark, shapes)
+    *sites, single = sites
+    sizes = [(site.n_members, list(map(len, rings[site.assembly_id]))) for site in sites]
+    assert sizes == [(9, [13, 5]), (7, [13, 5]), (2, [5])]
     assert [site.area_sqft / single.area_sqft for site in sites] == pytest.approx([8, 7, 9], rel=1e-4)
-    assert all(vertices[0] == vertices[-1] for site in sites for vertices in site.geometry)
-
-
-def test_a_site_too_large_for_one_row_is_cut_at_tiles(spark):
-    street = as_parcels(spark, [[lot(x, 0)] for x in range(250)])
-    parts = assemblies.site_polygons(street, max_vertices=1000).collect()
-    assert len(parts) > 1 and {(part.assembly_id, part.n_rings) for part in parts} == {(0, 1)}
-    assert sum(part.n_members for part in parts) == 250
-    whole = outlines.with_measures(street).agg(F.sum("area_sqft")).first()[0]
-    assert sum(part.area_sqft for part in parts) == pytest.approx(whole)
+    assert not any(site.self_crossing for site in sites)
 
 
-def test_a_crowd_on_one_edge_is_dealt_into_parts(spark):
-    fan = as_parcels(spark, [[ring((0, 0), (1, 0), (0.5, 0.1 + step / 1000))] for step in range(400)])
-    parts = assemblies.site_polygons(fan, max_vertices=200).collect()
-    assert sum(part.n_members for part in parts) == 400
-    assert max(part.n_vertices for part in parts) < 2 * 200
+def test_sites_of_any_size_and_shape_are_one_polygon_each(spark, many_tasks):
+    grid = [[lot(x, y)] for x in range(70) for y in range(50)]
+    fan = [[ring((100, 0), (101, 0), (100.5, 0.1 + step / 1000))] for step in range(80)]
+    bow_tie = [ring((110, 0), (111, 1), (111, 0), (110, 1))]
+    (solid, crowd, twisted, point), _ = merged(spark, [*grid, *fan, bow_tie, [[corner(120, 0)] * 4]])
+    border = [*((x, 0) for x in range(70)), *((70, y) for y in range(50))]
+    whole = outlines.with_measures(as_parcels(spark, [[ring(*border, *((70 - x, 50 - y) for x, y in border))]])).first()
+    assert (solid.n_members, solid.n_rings, solid.n_vertices, solid.self_crossing) == (3500, 1, 241, False)
+    assert (solid.area_sqft, solid.perimeter_ft) == pytest.approx((whole.area_sqft, whole.perimeter_ft), rel=1e-12)
+    assert (crowd.n_members, crowd.n_vertices - crowd.n_rings) == (80, 240)
+    assert twisted.self_crossing and point.n_rings == 0
 
 
 def test_the_site_layer_covers_each_site(spark, larger_sample, tmp_path):
@@ -152,7 +213,12 @@ def test_layers_hold_only_geometry_and_are_replaced(spark, sample, odd, tmp_path
 
 
 def test_layers_from_the_delivered_shapefiles(spark, odd, tmp_path):
-    expected = defined_rows(by_hand.write_pooled(spark, odd, tmp_path), "spatial_export")
-    found = layers.delivered_map_layers(spark, odd).drop("file_id", "record_no")
+    pooled = by_hand.write_pooled(spark, odd, tmp_path)
+    bounds = {row_no: bounds for _, row_no, *bounds in defined_rows(pooled, "spatial_export")}
+    expected = [
+        ("buildings" if "Building" in status else "lots", *bounds[row_no])
+        for row_no, _, _, status in defined_rows(pooled, "classify_vacancy")
+        if status != "Not Vacant"
+    ]
     assert expected
-    assert_same_rows(found, [(layer, *bounds) for layer, _, *bounds in expected])
+    assert_same_rows(layers.delivered_map_layers(spark, odd).drop("file_id", "record_no"), expected)
