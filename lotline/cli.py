@@ -8,22 +8,31 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from lotline.functions.projection import TransverseMercator
 from lotline.jobs import JOBS
 from lotline.policy import Policy, RuleSet, rules_from_json
 from lotline.session import start_session
 from lotline.sinks.files import write_parquet
 from lotline.sources.exports import csv_tables
-from lotline.sources.landed import landed_folder
+from lotline.sources.landed import landed_folder, with_aliases
+from lotline.sources.tables import Source
 
 
 def _rule_file(path: str) -> RuleSet:
     return rules_from_json(Path(path).read_text(encoding="utf-8"))
 
 
+def _system_file(path: str) -> TransverseMercator:
+    return TransverseMercator(**json.loads(Path(path).read_text(encoding="utf-8")))
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -34,18 +43,12 @@ _OPTIONS = {
     "int": {"type": int},
     "float": {"type": float},
     "str": {},
-    "str | None": {},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "RuleSet": {"type": _rule_file, "metavar": "JSON_FILE", "help": "an ordered rule set"},
+    "TransverseMercator": {"type": _system_file, "metavar": "JSON_FILE", "help": "a planar coordinate system"},
 }
 _NOT_OPTIONS = ("spark", "source", "output", "passphrase")
-
-# How each layout of the input folder becomes a job's source.
-_LAYOUTS = {
-    "parquet": lambda spark, folder: folder,
-    "csv": csv_tables,
-    "downloads": lambda spark, folder: {"landed_files": landed_folder(spark, folder)},
-}
+_LAYOUTS = ("parquet", "csv", "downloads")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,31 +65,47 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, folder, result_folder = options.pop("job"), options.pop("input"), options.pop("result", None)
-    job, open_source = JOBS[name], _LAYOUTS[options.pop("layout", "parquet")]
-    if "policy" in inspect.signature(job).parameters:
+    job, aliases = JOBS[name], dict(options.pop("alias", []))
+    layout, line_breaks = options.pop("layout", "parquet"), not options.pop("single_line", False)
+    parameters = inspect.signature(job).parameters
+    if aliases and "aliases" in parameters:
+        options["aliases"], aliases = aliases, {}
+    if "policy" in parameters:
         given = [field.name for field in fields(Policy) if field.name in options]
         options["policy"] = Policy(**{setting: options.pop(setting) for setting in given})
     spark = start_session(f"lotline {name}", settings=dict(options.pop("conf", [])))
-    result = job(spark, open_source(spark, folder), **options)
+    result = job(spark, _open_source(spark, folder, layout, aliases, line_breaks), **options)
     if result_folder:
         write_parquet(result, f"{result_folder}/{name}.parquet")
     else:
         result.show()
 
 
+def _open_source(spark: SparkSession, folder: str, layout: str, aliases: dict[str, str], line_breaks: bool) -> Source:
+    if layout == "csv":
+        return csv_tables(spark, folder, aliases, line_breaks)
+    if layout == "downloads":
+        return {"landed_files": with_aliases(landed_folder(spark, folder), aliases)}
+    if aliases:
+        raise SystemExit("for this job, --alias needs --layout csv or --layout downloads")
+    return folder
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     command.add_argument("--input", required=True, metavar="FOLDER", help="holds the tables, each as NAME.parquet")
     if parameters["source"].annotation == "Source":
         command.add_argument("--layout", choices=_LAYOUTS, help="csv: NAME.csv; downloads: delivery_id=N/FILE")
+        command.add_argument("--alias", type=_setting, action="append", metavar="FOUND=DECLARED", help="another name")
+        command.add_argument("--single-line", action="store_true", help="no CSV field holds a line break: split files")
     if "output" in parameters:
         command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps what it writes")
     command.add_argument("--result", metavar="FOLDER", help="save the returned rows there instead of showing some")
     command.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
     for name, parameter in parameters.items():
-        if name not in _NOT_OPTIONS and parameter.annotation in _OPTIONS:
-            settings = {"help": f"default: {parameter.default}", **_OPTIONS[parameter.annotation]}
-            command.add_argument(f"--{name.replace('_', '-')}", **settings)
+        if name not in _NOT_OPTIONS and (kind := parameter.annotation.removesuffix(" | None")) in _OPTIONS:
+            settings = {"help": f"default: {parameter.default}", "required": parameter.default is parameter.empty}
+            command.add_argument(f"--{name.replace('_', '-')}", **(settings | _OPTIONS[kind]))
     if "policy" in parameters:
         usual = Policy()
         command.add_argument("--as-of-year", type=int, help="default: the current year")

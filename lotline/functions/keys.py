@@ -20,16 +20,21 @@ def built_handle(block: Column, parcel: Column) -> Column:
     as_number = 10**10 + F.rint(block * 100).cast("bigint") * 10**4 + parcel
 
     # Formatting text is many times slower than the arithmetic above, so only faulty records get it.
-    block_text = F.when(F.abs(block) < float("inf"), F.translate(F.format_string("%.2f", block), ".", ""))
     as_text = F.concat(
         F.lit("1"),
-        pad_zeros(block_text.otherwise(_MISSING_PART), 6),
+        block_text(block),
         F.lit("0"),
         F.coalesce(pad_zeros(parcel.cast("string"), 3), F.lit(_MISSING_PART)),
     )
     return F.when(in_range, as_number.cast("string")).otherwise(as_text)
 
 
+def block_text(block: Column) -> Column:
+    """A block number, with the sub-block as two decimals, as it is spelled in a handle."""
+    digits = F.when(F.abs(block) < float("inf"), F.translate(F.format_string("%.2f", block), ".", ""))
+    return pad_zeros(digits.otherwise(_MISSING_PART), 6)
+
+
 def handle_from_number(number: Column) -> Column:
     """A handle that was exported as a double, in plain digits; null unless whole and at most 15 digits."""
     is_exact = (F.abs(number) < 1e15) & (number == F.rint(number))
@@ -49,6 +54,11 @@ def sub_block_of(handle: Column) -> Column:
     return F.substring(handle, 6, 2)
 
 
+def sub_block_key(handle: Column) -> Column:
+    """The ``block_text`` in a handle; null if the handle cannot be taken apart."""
+    return F.when(has_handle_format(handle), F.substring(handle, 2, 6))
+
+
 def without_owner_code(handle: Column) -> Column:
     """The handle that ``built_handle`` gives the same block and parcel."""
     return F.overlay(handle, F.lit("0"), 8)

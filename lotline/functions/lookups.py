@@ -26,3 +26,8 @@ def decoded(column: str, labels: Mapping[int | str, str]) -> str:
     """The label of a code; null for a missing or unlisted one."""
     branches = " ".join(f"WHEN {literal(code)} THEN {literal(label)}" for code, label in labels.items())
     return f"CASE {column} {branches} END"
+
+
+def renamed(column: str, aliases: Mapping[str, str] | None) -> str:
+    """A name's alias, or the name itself if it has none."""
+    return f"coalesce({decoded(column, aliases)}, {column})" if aliases else column

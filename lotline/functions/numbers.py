@@ -17,10 +17,12 @@ _EXACT_AMOUNT = 1e13
 def parse_number(text: Column, data_type: str) -> Column:
     """Text as ``int``, ``bigint`` or ``double``, ignoring outer spaces; null if it does not fit.
 
-    A cast alone would also accept words such as ``NaN`` and suffixes such as ``1d``.
+    A cast alone would also accept words such as ``NaN`` and suffixes such as ``1d``, and read ``1e999`` as infinity.
     """
-    pattern = DECIMAL_NUMBER if data_type == "double" else WHOLE_NUMBER
-    return F.when(matches(text, f" *{pattern} *"), text.try_cast(data_type))
+    number = text.try_cast(data_type)
+    if data_type == "double":
+        return F.when(matches(text, f" *{DECIMAL_NUMBER} *") & (F.abs(number) < float("inf")), number)
+    return F.when(matches(text, f" *{WHOLE_NUMBER} *"), number)
 
 
 def canonical_number(text: Column) -> Column:

@@ -80,7 +80,7 @@ class TransverseMercator:
         ]
 
     def to_degrees(self) -> list[str]:
-        """The steps from the plane back to longitude and latitude."""
+        """The steps from the plane back to longitude and latitude, which are null if there are none."""
         radius, east, north = self._frame()
         return [
             f"named_struct('xi', (p.y - {north}) / {radius}, 'eta', (p.x - {east}) / {radius})",
@@ -89,8 +89,8 @@ class TransverseMercator:
                 'eta', p.eta - {_series(_TO_SPHERE, "cos({0} * p.xi) * sinh({0} * p.eta)")})""",
             "named_struct('chi', asin(sin(p.xi) / cosh(p.eta)), 'lam', atan2(sinh(p.eta), cos(p.xi)))",
             f"""named_struct(
-                'x', {literal(self.origin_longitude)} + degrees(p.lam),
-                'y', degrees(p.chi + {_series(_TO_LATITUDE, "sin({0} * p.chi)")}))""",
+                'x', nanvl({literal(self.origin_longitude)} + degrees(p.lam), NULL),
+                'y', nanvl(degrees(p.chi + {_series(_TO_LATITUDE, "sin({0} * p.chi)")}), NULL))""",
         ]
 
     def _frame(self) -> tuple[str, str, str]:

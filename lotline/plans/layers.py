@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.functions.numbers import canonical_number
-from lotline.functions.projection import MAP_SYSTEM, reprojected
+from lotline.functions.projection import MAP_SYSTEM, TransverseMercator, reprojected
 from lotline.functions.rules import IS_VACANT_BUILDING
-from lotline.operators.frames import across_cores, compute_once, named, spread
+from lotline.operators.frames import compute_once, named, spread
 from lotline.operators.keyed import attach
 from lotline.plans.estimate import read_estimate, vacancy_estimate
 from lotline.plans.refresh import full_refresh
@@ -17,44 +19,41 @@ from lotline.policy import AS_OF_2019, Policy
 from lotline.session import concurrently
 from lotline.sinks.files import write_parquet
 from lotline.sources.extracts import delivered_outlines
+from lotline.sources.landed import with_aliases
 from lotline.sources.snapshot import Snapshot
 from lotline.sources.tables import Source, open_table
 
 LAYERS = ("buildings", "lots")
 
+_LAYER = f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')"
 
-def map_features(parcels: DataFrame, estimate: DataFrame, *keys: str) -> DataFrame:
-    """``layer``, ``keys`` and projected ``geometry`` of each vacant parcel, and its ``count`` of estimate rows.
-
-    Handles are compared as numbers, because tools that pass the CSV on tend to rewrite them as such.
-    Text that is no number counts as null, and null matches null. Outlines are not repaired.
-    """
-    number = canonical_number(F.col("handle"))
-    layer = f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')"
-    layers = compute_once(estimate, number=number).groupBy("number", *named(layer=layer)).count()
-    vacant = across_cores(attach(compute_once(parcels, number=number), layers, "number"), *keys)
-    return vacant.select("layer", *keys, "count", *named(geometry=reprojected("outline")))
 
+def write_layers(vacant: DataFrame, output: str, source_system: TransverseMercator | None = None) -> DataFrame:
+    """Write each row's ``outline``, projected but not repaired, ``count`` times to ``output/layers/<layer>``.
 
-def write_layers(features: DataFrame, output: str) -> DataFrame:
-    """Write a geometry per estimate row below ``output/layers``, and return the keys and bounds of each."""
-    features = storage.checkpoint(features)
-
-    def write(layer: str) -> None:
-        geometries = _repeated(features.where(F.col("layer") == layer))
-        write_parquet(geometries.selectExpr("geometry", f"{MAP_SYSTEM.code} AS crs"), f"{output}/layers/{layer}")
-
-    concurrently(features.sparkSession, write, LAYERS)
-    return (
-        features.withColumn("placed", F.expr("filter(flatten(array_compact(geometry)), p -> p.x IS NOT NULL)"))
+    Returns the other columns and the bounds of each written geometry. Outlines are in degrees, or in ``source_system``.
+    """
+    placed = "filter(flatten(array_compact(geometry)), p -> p.x IS NOT NULL)"
+    features = (
+        vacant.withColumn("geometry", F.expr(reprojected("outline", source_system)))
+        .withColumn("placed", F.expr(placed))
         .selectExpr(
             "*",
             "coalesce(array_size(placed), 0) AS n_vertices",
             *(f"array_{end}(placed.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
         )
-        .drop("geometry", "placed")
-        .transform(_repeated)
+        .drop("outline", "placed")
     )
+    # Stored by layer and by column, a geometry is read back only once.
+    stored = storage.materialize(features, "features", partition_by="layer").select(*features.columns)
+    copies = stored.withColumn("count", F.expr("explode(sequence(1, count))")).drop("count")
+
+    def write(layer: str) -> None:
+        geometries = copies.where(F.col("layer") == layer).selectExpr("geometry", f"{MAP_SYSTEM.code} AS crs")
+        write_parquet(geometries, f"{output}/layers/{layer}")
+
+    concurrently(vacant.sparkSession, write, LAYERS)
+    return copies.drop("geometry")
 
 
 def spatial_export(
@@ -63,17 +62,23 @@ def spatial_export(
     output: str | None = None,
     estimate: str | None = None,
     policy: Policy = AS_OF_2019,
+    source_system: TransverseMercator | None = None,
 ) -> DataFrame:
     """Write the vacant buildings and lots to ``output/layers``, and list each written geometry's bounds.
 
     ``estimate`` is the folder of an estimate's CSV files. Without it, one is first written to ``output``.
+    Handles are compared as numbers, because tools that pass the CSV on tend to rewrite them as such. Text
+    that is no number counts as null, and null matches null. Outlines are in degrees, or in ``source_system``.
     """
     output = output or storage.new_folder(spark, "export")
     if estimate is None:
         vacancy_estimate(spark, source, output, policy)
     written = read_estimate(spark, estimate or f"{output}/vacancy_estimate")
     parcels = spread(open_table(spark, source, "parcels"), "row_no")
-    return write_layers(map_features(parcels, written, "row_no"), output)
+    number = canonical_number(F.col("handle"))
+    layers = compute_once(written, number=number).groupBy("number", *named(layer=_LAYER)).count()
+    vacant = attach(compute_once(parcels, number=number), layers, "number")
+    return write_layers(vacant.select("layer", "row_no", "count", "outline"), output, source_system)
 
 
 def delivered_map_layers(
@@ -82,20 +87,22 @@ def delivered_map_layers(
     output: str | None = None,
     passphrase: str | None = None,
     policy: Policy = AS_OF_2019,
+    source_system: TransverseMercator | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """From downloads to maps: a full refresh, then the two layers from the delivered shapefiles.
 
-    Each written geometry is listed with its bounds, and the archive and record that it came from.
+    Each listing of a vacant handle gives one geometry. It is returned with its bounds, and the archive and
+    record that it came from. The shapefiles are in degrees, or in ``source_system``.
     """
     output = output or storage.new_folder(spark, "export")
     snapshot = Snapshot(spark, f"{output}/snapshot")
-    estimate = full_refresh(spark, source, output, snapshot.folder, passphrase, policy)
-    listed = snapshot.complete("parcels")["parcels"]
-    archives = spread(open_table(spark, source, "landed_files"), "file_id")
-    in_use = storage.materialize(listed.select("file_id").distinct(), "archives")
-    parcels = delivered_outlines(archives.join(in_use, "file_id", "left_semi")).join(listed, ["file_id", "record_no"])
-    return write_layers(map_features(parcels, estimate, "file_id", "record_no"), output)
-
-
-def _repeated(features: DataFrame) -> DataFrame:
-    return features.withColumn("count", F.expr("explode(sequence(1, count))")).drop("count")
+    estimate = full_refresh(spark, source, output, snapshot.folder, passphrase, policy, aliases)
+    layers = estimate.select("Handle", *named(layer=_LAYER)).distinct()
+    record = ["file_id", "record_no"]
+    listed = attach(snapshot.complete("parcels")["parcels"], layers, "Handle").select("layer", *record)
+    listed = storage.materialize(listed, "listed")
+    archives = spread(with_aliases(open_table(spark, source, "landed_files"), aliases), "file_id")
+    outlines = delivered_outlines(archives.join(listed.select("file_id").distinct(), "file_id", "left_semi"), aliases)
+    vacant = outlines.join(listed, record).selectExpr("layer", *record, "1 AS count", "outline")
+    return write_layers(vacant, output, source_system)

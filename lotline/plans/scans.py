@@ -21,7 +21,7 @@ from lotline.sources.archives import expand_archives
 from lotline.sources.extracts import copies_of, delivered_outlines, parse_table, used_copies
 from lotline.sources.landed import IS_ARCHIVE, check_files, used_files, with_verdicts
 from lotline.sources.protected import decryption_key
-from lotline.sources.splitting import FIELD_TEXT, split_records
+from lotline.sources.splitting import FIELD_TEXT, split_whole_files
 from lotline.sources.tables import Source, open_table
 
 log = logging.getLogger(__name__)
@@ -115,8 +115,7 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     """The type that each column of the archived CSV tables holds, and how its header drifts."""
     archives = open_table(spark, source, "landed_files").where(IS_ARCHIVE)
     members = expand_archives(used_files(archives, check_files(archives)).select("file_id", "payload"))
-    all_columns = named(member="string(NULL)", format="'csv'", columns="CAST(NULL AS array<string>)")
-    records = split_records(members.where("endswith(member_name, '.csv')").select("*", *all_columns))
+    records = split_whole_files(members.where("endswith(member_name, '.csv')").withColumn("format", F.lit("csv")))
     value = F.trim(F.expr(FIELD_TEXT["csv"].format("field")))
     type_rank = (
         F.when(F.col("record_no") == 0, None)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -16,16 +16,22 @@ _CSV_DIALECT = {
 }
 
 
-def write_parquet(frame: DataFrame, folder: str) -> DataFrame:
+def write_parquet(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows and return them as stored."""
-    writer = _replacing(frame, folder)
+    writer = _replacing(frame, folder, partition_by)
     if any(kind == "binary" for _, kind in frame.dtypes):
         # Parquet otherwise buffers 100 rows before it looks at their size, and these may be whole files.
         writer = writer.options(**{"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1})
-    writer.parquet(folder)
+    writer.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def replace_partitions(frame: DataFrame, folder: str, partition_by: str) -> None:
+    """Replace the partitions of a Parquet dataset that ``frame`` has rows for, and leave the others."""
+    writer = _replacing(frame, folder, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, partitionBy=partition_by)
+
+
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Write one JSON document per line and return the rows as stored."""
     _replacing(frame, folder).json(folder, ignoreNullFields=False)
@@ -33,19 +39,23 @@ def write_json(frame: DataFrame, folder: str) -> DataFrame:
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write CSV with a header in every file, null as NA, and booleans as TRUE and FALSE."""
-    flags = {
-        name: F.expr(f"CASE `{name}` WHEN true THEN 'TRUE' WHEN false THEN 'FALSE' END")
-        for name, kind in frame.dtypes
-        if kind == "boolean"
-    }
-    _replacing(frame.withColumns(flags), folder).options(**_CSV_DIALECT).csv(folder)
+    """Write CSV with a header in every file, null as NA, the text NA in quotes, and booleans as TRUE and FALSE.
+
+    Spark would leave the text NA bare, but writes its marker for null as given. So the two trade places.
+    """
+
+    def spelled(name: str, kind: str) -> Column:
+        text = f"upper(string(`{name}`))" if kind == "boolean" else f"string(`{name}`)"
+        return F.expr(f"if(`{name}` IS NULL, 'NA', nullif({text}, 'NA'))")
+
+    fields = frame.withColumns({name: spelled(name, kind) for name, kind in frame.dtypes})
+    _replacing(fields, folder).options(**_CSV_DIALECT).csv(folder, nullValue='"NA"')
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote, failing on a header or value that does not fit ``schema``.
 
-    The format cannot tell the text NA from null; both come back as null.
+    Spark's reader cannot tell a quoted NA from a bare one; both come back as null.
     """
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
     return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
@@ -56,7 +66,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return storage.exists(spark, f"{folder}/_SUCCESS")
 
 
-def _replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
-    if not storage.holds_only_spark_files(frame.sparkSession, folder):
+def _replacing(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
+    if not storage.holds_only_spark_files(frame.sparkSession, folder, partition_by):
         raise FileExistsError(f"{folder} holds files that are no earlier output, and will not be replaced")
     return frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

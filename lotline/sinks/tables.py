@@ -138,7 +138,11 @@ class AppendOnlyTable:
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows, with their ``batch_id``, of a folder of ``batch_id=<number>`` datasets that may not exist yet."""
-    schema = f"{schema}, batch_id bigint"
+    return read_if_any(spark, folder, f"{schema}, batch_id bigint")
+
+
+def read_if_any(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of a Parquet dataset that may not exist yet."""
     return spark.read.schema(schema).parquet(folder) if storage.exists(spark, folder) else _no_rows(spark, schema)
 
 

@@ -7,7 +7,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,16 +46,21 @@ def expand_archives(archives: DataFrame) -> DataFrame:
     return decode_files(archives, _all_members, ["payload"], "member_no int, member_name string, content binary")
 
 
-def read_member(content: bytes, member: str | None) -> bytes:
-    """One member of a sound archive, for use within a task; no bytes if it is absent.
+def read_members(
+    content: bytes, members: Sequence[str | None], aliases: Mapping[str, str] | None = None
+) -> Iterator[bytes]:
+    """Some members of a sound archive, one after the other, for use within a task; no bytes for an absent one.
 
-    Of equal names the last wins, as when unpacking to a folder. Without a ``member``, the content is
-    no archive and is returned as it is.
+    ``aliases`` renames what the archive holds. Of equal names the last wins, as when unpacking to a
+    folder. If the only member is None, the content is no archive and is given as it is.
     """
-    if member is None:
-        return content
+    if list(members) == [None]:
+        yield content
+        return
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        return archive.read(member) if member in archive.namelist() else b""
+        entries = {(aliases or {}).get(entry.filename, entry.filename): entry for entry in archive.infolist()}
+        for member in members:
+            yield archive.read(entries[member]) if member in entries else b""
 
 
 def _are_sound(payloads: pa.Array) -> pa.Array:

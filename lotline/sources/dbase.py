@@ -17,7 +17,8 @@ _HEADER = "<B3xIHH20x"
 _FIELD = "<11s5xB15x"
 _ENTRY_BYTES = 32
 _END_OF_FIELDS = b"\r"
-_DELETED = "*"
+_DELETED = ord("*")
+_UTF8_BYTES = np.array([len(char.encode()) for char in bytes(range(256)).decode("cp1252", "replace")], np.uint8)
 
 
 def dbase_pieces(content: bytes, n_records: int) -> Iterator[bytes]:
@@ -26,33 +27,45 @@ def dbase_pieces(content: bytes, n_records: int) -> Iterator[bytes]:
         return
     version, count, header_length, record_length = struct.unpack_from(_HEADER, content)
     header, end = content[:header_length], header_length + count * record_length
-    used_length = max((span.stop for span in _spans(header).values()), default=1)
+    used_length = max((span.stop for _, span in _spans(header)), default=1)
     if version & 0b111 == 3 and header_length > _ENTRY_BYTES and used_length <= record_length and end <= len(content):
         for first in range(0, max(count, 1), n_records):
             start = header_length + first * record_length
             yield header + content[start : min(start + n_records * record_length, end)]
 
 
-def dbase_records(piece: bytes, columns: list[str]) -> tuple[np.ndarray, pa.ListArray]:
+def dbase_records(piece: bytes, columns: list[str] | None) -> tuple[np.ndarray, pa.ListArray]:
     """The numbers and raw fields of a piece's records. The header is record 0; deleted ones leave a gap.
 
-    The fields are the padded Windows-1252 text of ``columns``, and null for one that the file lacks.
+    The fields are the padded Windows-1252 text of ``columns``, or of all that the file has, and null for
+    one that it lacks.
     """
     _, _, header_length, record_length = struct.unpack_from(_HEADER, piece)
-    spans, text = _spans(piece[:header_length]), piece[header_length:].decode("cp1252", "replace")
-    records = {0: [name if name in spans else None for name in columns]}
-    for number, start in enumerate(range(0, len(text), record_length), 1):
-        line = text[start : start + record_length]
-        if not line.startswith(_DELETED):
-            records[number] = [line[spans[name]] if name in spans else None for name in columns]
-    return np.array(list(records)), pa.array(records.values(), pa.list_(pa.string()))
-
-
-def _spans(header: bytes) -> dict[str, slice]:
-    """Where each field lies in a record, after the byte that flags a deleted one."""
-    spans, entry, start = {}, _ENTRY_BYTES, 1
+    spans = _spans(piece[:header_length])
+    if columns is not None:
+        spans = [(name, dict(reversed(spans)).get(name)) for name in columns]
+    records = np.frombuffer(piece[header_length:], np.uint8).reshape(-1, record_length)
+    live = np.flatnonzero(records[:, 0] != _DELETED)
+    n_rows = len(live) + 1
+    texts = [_column(name, records[live, span]) if span else pa.nulls(n_rows, pa.string()) for name, span in spans]
+    by_column = pa.chunked_array(texts, pa.string()).combine_chunks()
+    by_record = by_column.take(np.arange(len(by_column)).reshape(len(spans), n_rows).T.ravel())
+    return np.append(0, live + 1), pa.ListArray.from_arrays(np.arange(n_rows + 1) * len(spans), by_record)
+
+
+def _column(name: str, cells: np.ndarray) -> pa.Array:
+    """A field's name, and then its text in each record."""
+    offsets = np.append(0, np.cumsum(_UTF8_BYTES[cells].sum(axis=1, dtype=np.int64))).astype(np.int32)
+    text = cells.tobytes().decode("cp1252", "replace").encode()
+    values = pa.StringArray.from_buffers(len(cells), pa.py_buffer(offsets), pa.py_buffer(text))
+    return pa.concat_arrays([pa.array([name]), values])
+
+
+def _spans(header: bytes) -> list[tuple[str, slice]]:
+    """Each field's name and where it lies in a record, after the byte that flags a deleted one."""
+    spans, entry, start = [], _ENTRY_BYTES, 1
     while entry + _ENTRY_BYTES <= len(header) and not header.startswith(_END_OF_FIELDS, entry):
         name, width = struct.unpack_from(_FIELD, header, entry)
-        spans.setdefault(name.split(b"\0")[0].decode("latin-1").strip(), slice(start, start + width))
+        spans.append((name.split(b"\0")[0].decode("latin-1").strip(), slice(start, start + width)))
         entry, start = entry + _ENTRY_BYTES, start + width
     return spans

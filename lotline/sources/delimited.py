@@ -20,10 +20,14 @@ from lotline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A record after any empty lines. A quote opens only at the start of a field, and may never close.
+# Lines end in LF or CRLF; a CR on its own is text.
 _QUOTED = rb'"(?:[^"]++|"")*+"?+'
-_FIELD = rb"(?:%b)?+[^,\r\n]*+" % _QUOTED
-_LINE_WITHOUT_QUOTES = rb'[^"\r\n]++(?!")'
-_RECORD = rb"[\r\n]*+(?:%b|(?!\Z)%b(?:,%b)*+)" % (_LINE_WITHOUT_QUOTES, _FIELD, _FIELD)
+_FIELD = rb"(?:%b)?+(?:[^,\r\n]++|\r(?!\n))*+" % _QUOTED
+_PLAIN_LINE = rb'[^"\r\n]++(?=\r?\n)'
+_RECORD = rb"(?:\r?\n)*+(?:%b|(?!\Z)%b(?:,%b)*+)" % (_PLAIN_LINE, _FIELD, _FIELD)
+
+# Python's reader would end a line at such a CR. It is shown this instead, which no decoded text holds.
+_HIDDEN_CR = "\udc0d"
 
 
 def csv_pieces(content: bytes, n_records: int, padded: bool = False) -> Iterator[bytes]:
@@ -37,7 +41,7 @@ def csv_pieces(content: bytes, n_records: int, padded: bool = False) -> Iterator
     if header := re.match(_RECORD, content):
         stretches = re.compile(rb"(?:%b){0,%d}+" % (_RECORD, n_records)).finditer(content, header.end())
         yield header[0] + next(stretches)[0]
-        yield from (header[0] + stretch[0] for stretch in stretches if stretch.end() > stretch.start())
+        yield from (header[0] + b"\r\n" + stretch[0] for stretch in stretches if stretch.end() > stretch.start())
 
 
 def csv_records(piece: bytes, columns: list[str] | None, padded: bool = False) -> tuple[np.ndarray, pa.ListArray]:
@@ -47,7 +51,10 @@ def csv_records(piece: bytes, columns: list[str] | None, padded: bool = False) -
     lacks one. Spaces and dots in a header name match an underscore; ``padded`` ignores outer ones.
     """
     csv.field_size_limit(2**31 - 1)
-    records = list(filter(None, csv.reader(io.StringIO(piece.decode(errors="replace"), newline=""))))
+    text, n_hidden = re.subn(r"\r(?!\n)", _HIDDEN_CR, piece.decode(errors="replace"))
+    records = list(filter(None, csv.reader(io.StringIO(text, newline=""))))
+    if n_hidden:
+        records = [[field.replace(_HIDDEN_CR, "\r") for field in record] for record in records]
     names = [re.sub("[ .]", "_", name.strip(" \t") if padded else name) for name in records[0]]
     if columns is None:
         places = np.arange(len(names))

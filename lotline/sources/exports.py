@@ -14,6 +14,8 @@ from lotline.sources.tables import SCHEMAS
 
 # The low bits of monotonically_increasing_id() count the rows of one task.
 _ROWS_PER_TASK = 1 << 33
+# This leaves room between two splits for the rows of thousands of others that share their task.
+_NUMBERS_PER_BYTE = 1 << 12
 
 
 def csv_tables(
@@ -35,7 +37,7 @@ def _read(spark: SparkSession, path: str, declared: Mapping[str, str], line_brea
     text = spark.read.csv(path, header=True, nullValue="NA", escape='"', multiLine=line_breaks, enforceSchema=False)
     names = {name: re.sub("[ .]", "_", name.strip().lower()) for name in text.columns}
     if "row_no" in declared and "row_no" not in names.values():
-        text = _numbered(text)
+        text = _numbered(text, path)
     typed = {name: _typed(F.col(name), declared[name]) for name in names.values() if name in declared}
     return text.withColumnsRenamed(names).withColumns(typed)
 
@@ -44,17 +46,19 @@ def _typed(text: Column, data_type: str) -> Column:
     return F.from_json(text, data_type) if data_type.startswith("array") else text.try_cast(data_type)
 
 
-def _numbered(scan: DataFrame) -> DataFrame:
+def _numbered(scan: DataFrame, path: str) -> DataFrame:
     """Add a ``row_no`` that rises with the file's name and the row's place in it, though with gaps.
 
-    Only the list of file splits is ranked in one task; the rows themselves are never sorted.
+    It is made of where the row's split starts, among the bytes of all files, and the row's place in its task.
+    That needs only the list of files, so their content is scanned once and never sorted.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
-    first_no = F.row_number().over(Window.orderBy("_split")) * _ROWS_PER_TASK
-    starts = storage.materialize(scan.select(split).distinct().withColumn("_first_no", first_no), "splits")
+    files = scan.sparkSession.read.load(path, "binaryFile").selectExpr("_metadata.file_path AS _file", "length")
+    numbers = F.col("length") * _NUMBERS_PER_BYTE + _ROWS_PER_TASK
+    starts = files.select("_file", (F.sum(numbers).over(Window.orderBy("_file")) - numbers).alias("_first_no"))
+    place = F.col("_metadata.file_block_start") * _NUMBERS_PER_BYTE + F.monotonically_increasing_id() % _ROWS_PER_TASK
     return (
-        scan.select("*", split, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_place"))
-        .join(starts, "_split")
+        scan.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_place"))
+        .join(storage.materialize(starts, "files"), "_file", "left")
         .withColumn("row_no", F.col("_first_no") + F.col("_place"))
-        .drop("_split", "_first_no", "_place")
+        .drop("_file", "_first_no", "_place")
     )

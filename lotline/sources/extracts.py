@@ -90,11 +90,49 @@ EXTRACTS: Mapping[str, Extract] = {
 
 DELIVERY_FILES = tuple(dict.fromkeys(extract.file_name for extract in EXTRACTS.values()))
 
+# What the delivered columns are called in the offices' stored tables, if those have them.
+OFFICE_COLUMNS = {
+    "HANDLE": "handle",
+    "Handle": "handle",
+    "CityBlock": "city_block",
+    "Parcel": "parcel",
+    "VacBldgYear": "vac_bldg_year",
+    "AsrClassCode": "asr_class_code",
+    "AsrLandUse1": "asr_land_use1",
+    "CDALandUse1": "cda_land_use1",
+    "BldgCategory": "bldg_category",
+    "TaxBal": "tax_bal",
+    "BillYear": "bill_year",
+    "Parcel_Status": "parcel_status",
+    "Usage": "parcel_usage",
+    "Status": "status_code",
+    "InspectType": "inspect_type",
+    "SurveyYear": "survey_year",
+    "IssueDate": "issue_date",
+    "PROPERTYTYPE": "property_type",
+    "ServType": "serv_type",
+    "ServiceType": "service_type",
+    "Descr": "descr",
+}
+
+# The delivered tables that an office stores stacked: the stored table, its column of kinds, and the kind.
+OFFICE_KINDS = {
+    "commercial": ("buildings", "bldg_kind", "commercial"),
+    "residential": ("buildings", "bldg_kind", "residential"),
+    "demolition_permits": ("permits", "permit_kind", "demolition"),
+    "building_permits": ("permits", "permit_kind", "building"),
+    "occupancy_permits": ("permits", "permit_kind", "occupancy"),
+}
+
 
 def raw_records(
-    files: DataFrame, extracts: Sequence[Extract], key: Column | None = None, require_columns: bool = True
+    files: DataFrame,
+    extracts: Sequence[Extract],
+    key: Column | None = None,
+    require_columns: bool = True,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The records of the given tables in sound landed files, in one pass over those files.
+    """The records of the given tables in sound landed files, each of which is opened once.
 
     Returns ``delivery_id``, ``file_id`` and ``source_table`` with the result of ``split_records`` for
     the table's declared columns.
@@ -103,19 +141,17 @@ def raw_records(
     plain = payload if key is None else F.when(F.expr(IS_PROTECTED), decrypt(payload, key)).otherwise(payload)
     declared = ", ".join(
         f"""named_struct(
-            'source_table', {literal(extract.table)},
+            'name', {literal(extract.table)},
             'held_in', {literal(extract.file_name)},
             'member', string({literal(extract.member)}),
             'format', {literal(extract.format)},
             'columns', {array_of(extract.columns)})"""
         for extract in extracts
     )
-    contents = (
-        files.where(F.col("file_name").isin(*{extract.file_name for extract in extracts}))
-        .selectExpr("*", f"inline(filter(array({declared}), t -> t.held_in = file_name))")
-        .select("delivery_id", "file_id", "source_table", plain.alias("content"), "member", "format", "columns")
+    contents = files.where(F.col("file_name").isin(*{extract.file_name for extract in extracts})).select(
+        "delivery_id", "file_id", *named(content=plain, tables=f"filter(array({declared}), t -> t.held_in = file_name)")
     )
-    return split_records(contents, require_columns)
+    return split_records(contents, require_columns, aliases)
 
 
 def typed_records(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -148,7 +184,7 @@ def parse_table(files: DataFrame, table: str, key: Column | None = None, require
     return typed_records(raw_records(files, [extract], key, require_columns), extract)
 
 
-def delivered_outlines(files: DataFrame) -> DataFrame:
+def delivered_outlines(files: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """``file_id``, ``record_no`` and ``outline`` of the shapes that go with the parcel lists in sound files."""
-    archives = copies_of(files, "parcels")
-    return read_shapes(archives.selectExpr("file_id", "payload AS content", "'parcels.shp' AS member"))
+    archives = copies_of(files, "parcels").selectExpr("file_id", "payload AS content")
+    return read_shapes(archives, "parcels.shp", aliases).where("record_no > 0")

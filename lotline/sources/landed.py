@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
+from lotline.functions.lookups import renamed
 from lotline.operators.frames import named, spread
 from lotline.operators.keyed import attach
 from lotline.sources.archives import is_sound_archive
@@ -39,6 +42,11 @@ def landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def with_aliases(landed: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
+    """The files under their aliases. Copies of a file supersede each other, whichever name they came under."""
+    return landed.withColumn("file_name", F.expr(renamed("file_name", aliases)))
+
+
 def inspect_files(landed: DataFrame, key: Column | None) -> DataFrame:
     """Replace each file's payload with its size, its digest and its ``damage``, which is null if sound.
 

@@ -1,87 +1,130 @@
-"""Reading the polygons of shapefiles that are held in a binary column.
+"""Reading the polygons of shapefiles that are held in a binary column, with a large file shared among many tasks.
 
-Only record headers are parsed. Coordinates go to Arrow as the bytes that they are, which is faster
-than shuffling them, so a file is not shared among tasks.
+The task that unpacks a file hops from record to record, checks their counts and cuts the file into
+pieces. The pieces are shuffled into even partitions, where their coordinates go to Arrow as the bytes
+that they are.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain, pairwise
+from array import array
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotline.session import ship_with_tasks
-from lotline.sources.archives import read_member
+from lotline.sources.archives import read_members
 from lotline.sources.decoding import Chunk, decode_files
 from lotline.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
+PIECE_SHAPES = 10_000
+
 # File header: file code and file length. Record header: content length. Both count 16-bit words.
 _HEADER, _HEADER_BYTES = ">i20xI72x", 100
 _RECORD, _RECORD_BYTES = ">4xI", 8
-# After the shape type and the bounding box: the numbers of rings and of vertices.
-_POLYGON, _POLYGON_BYTES = "<36xII", 44
+# Places in a record's content, after the shape type and the bounding box.
+_N_RINGS, _N_VERTICES, _RING_STARTS = 36, 40, 44
 _VERTEX_BYTES = 16
 _FILE_CODE = 9994
 # Shape types: the null shape, and polygons plain, with heights and with measures.
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
-_CHUNK_SHAPES = 10_000
 
 
-def read_shapes(files: DataFrame) -> DataFrame:
-    """A row per shape, with its ``record_no`` from 1 and its ``outline`` exactly as stored.
+def read_shapes(
+    files: DataFrame,
+    member: str | None = None,
+    aliases: Mapping[str, str] | None = None,
+    piece_shapes: int = PIECE_SHAPES,
+) -> DataFrame:
+    """Replace each file's ``content`` with a row per shape: its ``record_no`` and its ``outline`` exactly as stored.
 
-    They replace the file's ``content`` and the ``member`` to read if that is an archive. A null shape
-    has no rings. A file that is malformed or cut short gives no rows.
+    With ``member``, the content is an archive that holds the shapefile. Files also need a ``file_id``.
+    Record 0 stands for the header, and has no rings, like a null shape. A file that is malformed or cut
+    short gives no rows.
     """
-    outputs = f"record_no bigint, outline {SCHEMAS['parcels']['outline']}"
-    return decode_files(files, _shapes, ["content", "member"], outputs)
+
+    def cut(content: bytes) -> Iterator[Chunk]:
+        (content,) = read_members(content, [member], aliases)
+        try:
+            borders = _record_borders(content)
+            firsts = range(0, max(len(borders) - 1, 1), piece_shapes)
+            pieces = {first + 1: borders[first : first + piece_shapes + 1] for first in firsts}
+            for own in pieces.values():
+                _layout(content, own)
+        except (ValueError, struct.error):
+            return
+        for first_no, own in pieces.items():
+            yield pa.array([first_no]), pa.array([content[own[0] : own[-1]]]), pa.array([(own - own[0]).tobytes()])
+
+    pieces = decode_files(files, cut, ["content"], "first_no bigint, piece binary, borders binary")
+    return decode_files(
+        pieces.hint("rebalance", F.col("file_id"), F.col("first_no")),
+        _shapes,
+        ["first_no", "piece", "borders"],
+        f"record_no bigint, outline {SCHEMAS['parcels']['outline']}",
+    )
+
+
+def _shapes(first_no: int, piece: bytes, borders: bytes) -> Iterator[Chunk]:
+    n_rings, ring_sizes, starts, stops = _layout(piece, np.frombuffer(borders, np.int64))
+    stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(piece))
+    is_coordinate = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
+    coordinates = np.frombuffer(piece, np.uint8)[is_coordinate].view("<f8").reshape(-1, 2)
+    if first_no == 1:
+        first_no, n_rings = 0, np.append(0, n_rings)
+    outlines = _as_lists(_as_lists(pa.StructArray.from_arrays(coordinates.T, ["x", "y"]), ring_sizes), n_rings)
+    yield pa.array(np.arange(len(outlines)) + first_no), outlines
+
+
+def _record_borders(content: bytes) -> np.ndarray:
+    """Where each record starts, and where the last one ends."""
+    code, file_words = struct.unpack_from(_HEADER, content)
+    _require(code == _FILE_CODE and 2 * file_words <= len(content))
+    borders = array("q", [end := _HEADER_BYTES])
+    while end < 2 * file_words:
+        borders.append(end := end + _RECORD_BYTES + 2 * struct.unpack_from(_RECORD, content, end)[0])
+    _require(end <= len(content))
+    return np.array(borders)
 
 
-def _shapes(content: bytes, member: str | None) -> Iterator[Chunk]:
-    try:
-        polygons = [_polygon(record) for record in _records(memoryview(read_member(content, member)))]
-    except (ValueError, struct.error):
-        return
-    for start in range(0, len(polygons), _CHUNK_SHAPES):
-        ring_sizes, coordinates = zip(*polygons[start : start + _CHUNK_SHAPES], strict=True)
-        vertices = pa.StructArray.from_arrays(np.frombuffer(b"".join(coordinates), "<f8").reshape(-1, 2).T, ["x", "y"])
-        outlines = _as_lists(_as_lists(vertices, chain.from_iterable(ring_sizes)), map(len, ring_sizes))
-        yield pa.array(np.arange(len(outlines)) + start + 1), outlines
+def _layout(content: bytes, borders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each record's number of rings, the sizes of all rings, and where each record's coordinates start and stop."""
+    data = np.frombuffer(content, np.uint8)
 
+    def numbers_at(places: np.ndarray) -> np.ndarray:
+        return data[places[:, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
 
-def _records(content: memoryview) -> Iterator[memoryview]:
-    code, file_words = struct.unpack_from(_HEADER, content)
-    if code != _FILE_CODE or 2 * file_words > len(content):
-        raise ValueError("not a whole shapefile")
-    end = _HEADER_BYTES
-    while end < 2 * file_words:
-        start = end + _RECORD_BYTES
-        end = start + 2 * struct.unpack_from(_RECORD, content, end)[0]
-        if end > len(content):
-            raise ValueError("a record runs past the end of the file")
-        yield content[start:end]
-
-
-def _polygon(record: memoryview) -> tuple[list[int], memoryview]:
-    """The number of vertices in each ring, and the bytes of all their coordinates."""
-    (shape_type,) = struct.unpack_from("<i", record)
-    if shape_type == _NULL_SHAPE:
-        return [], record[:0]
-    n_rings, n_vertices = struct.unpack_from(_POLYGON, record)
-    bounds = [*struct.unpack_from(f"<{n_rings}i", record, _POLYGON_BYTES), n_vertices]
-    start = _POLYGON_BYTES + 4 * n_rings
-    end = start + _VERTEX_BYTES * n_vertices
-    if shape_type not in _POLYGON_SHAPES or bounds[0] != 0 or bounds != sorted(bounds) or end > len(record):
-        raise ValueError("not a polygon")
-    return [after - first for first, after in pairwise(bounds)], record[start:end]
-
-
-def _as_lists(values: pa.Array, sizes: Iterable[int]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(list(accumulate(sizes, initial=0)), values)
+    starts, ends = borders[:-1] + _RECORD_BYTES, borders[1:]
+    _require(starts + 4 <= ends)
+    is_polygon = numbers_at(starts) != _NULL_SHAPE
+    starts, ends = starts[is_polygon], ends[is_polygon]
+    _require(np.isin(numbers_at(starts), _POLYGON_SHAPES) & (starts + _RING_STARTS <= ends))
+    n_rings, n_vertices = numbers_at(starts + _N_RINGS), numbers_at(starts + _N_VERTICES)
+    first_bytes = starts + _RING_STARTS + 4 * n_rings
+    _require((first_bytes + _VERTEX_BYTES * n_vertices <= ends) & ((n_rings > 0) | (n_vertices == 0)))
+
+    shape = np.repeat(np.arange(len(starts)), n_rings)
+    ring = np.arange(len(shape)) - (np.cumsum(n_rings) - n_rings)[shape]
+    ring_starts = numbers_at(starts[shape] + _RING_STARTS + 4 * ring)
+    ring_sizes = np.where(ring == n_rings[shape] - 1, n_vertices[shape], np.roll(ring_starts, -1)) - ring_starts
+    _require((ring_sizes >= 0) & ((ring > 0) | (ring_starts == 0)))
+
+    rings_of_all = np.zeros(len(is_polygon), np.int64)
+    rings_of_all[is_polygon] = n_rings
+    return rings_of_all, ring_sizes, first_bytes, first_bytes + _VERTEX_BYTES * n_vertices
+
+
+def _require(conditions: np.ndarray | bool) -> None:
+    if not np.all(conditions):
+        raise ValueError("not a whole shapefile of polygons")
+
+
+def _as_lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values)

@@ -6,14 +6,14 @@ pieces are then shuffled into even partitions and parsed there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.session import ship_with_tasks
-from lotline.sources.archives import read_member
+from lotline.sources.archives import read_members
 from lotline.sources.dbase import dbase_pieces, dbase_records
 from lotline.sources.decoding import Chunk, decode_files
 from lotline.sources.delimited import csv_pieces, csv_records
@@ -31,24 +31,38 @@ FIELD_TEXT = {
 }
 
 
-def split_records(files: DataFrame, require_columns: bool = False, piece_records: int = PIECE_RECORDS) -> DataFrame:
-    """A row per record of each file, with its ``record_no`` and raw ``fields``.
+def split_whole_files(files: DataFrame) -> DataFrame:
+    """``split_records`` for files that each are one table, with all its columns, in their ``format``."""
+    table = "struct(format AS name, string(NULL) AS member, format, CAST(NULL AS array<string>) AS columns)"
+    listed = files.withColumn("tables", F.array(F.expr(table))).drop("format")
+    return split_records(listed).withColumnRenamed("source_table", "format")
 
-    They replace the file's ``content``, the ``member`` to read if that is an archive, its ``format``
-    and the wanted ``columns``, null for all of a CSV file's. Files also need a ``file_id``.
 
-    Record 0 is the header of a readable file, with null for each column that it lacks. With
-    ``require_columns``, a file that lacks one gives only its header.
+def split_records(
+    files: DataFrame,
+    require_columns: bool = False,
+    aliases: Mapping[str, str] | None = None,
+    piece_records: int = PIECE_RECORDS,
+) -> DataFrame:
+    """A row per record of each file, with its ``source_table``, ``record_no`` and raw ``fields``.
+
+    They replace the file's ``content`` and the list of ``tables`` to read from it. Each of these has a
+    ``name``, the ``member`` that holds it if the file is an archive, its ``format`` and the wanted
+    ``columns``, null for all. ``aliases`` renames members. Files also need a ``file_id``.
+
+    Record 0 is the header of a readable table, with null for each column that it lacks. With
+    ``require_columns``, a table that lacks one gives only its header.
     """
 
-    def cut(content: bytes, member: str | None, file_format: str) -> Iterator[Chunk]:
-        content = read_member(content, member)
-        if file_format == "dbase":
-            pieces = dbase_pieces(content, piece_records)
-        else:
-            pieces = csv_pieces(content, piece_records, padded=file_format == "padded_csv")
-        for piece_no, piece in enumerate(pieces):
-            yield pa.array([file_format]), pa.array([piece_no]), pa.array([piece])
+    def cut(content: bytes, tables: list[dict]) -> Iterator[Chunk]:
+        for table, held in zip(tables, read_members(content, [table["member"] for table in tables], aliases)):
+            if table["format"] == "dbase":
+                pieces = dbase_pieces(held, piece_records)
+            else:
+                pieces = csv_pieces(held, piece_records, padded=table["format"] == "padded_csv")
+            columns = pa.array([table["columns"]], pa.list_(pa.string()))
+            for piece_no, piece in enumerate(pieces):
+                yield *(pa.array([value]) for value in (table["name"], table["format"], piece_no, piece)), columns
 
     def parse(file_format: str, piece_no: int, piece: bytes, columns: list[str] | None) -> Iterator[Chunk]:
         if file_format == "dbase":
@@ -59,7 +73,8 @@ def split_records(files: DataFrame, require_columns: bool = False, piece_records
         wanted = slice(1 if piece_no else 0, 1 if refused else None)
         yield pa.array(numbers[wanted] + piece_no * piece_records), fields[wanted]
 
-    pieces = decode_files(files, cut, ["content", "member", "format"], "format string, piece_no bigint, piece binary")
+    outputs = "source_table string, format string, piece_no bigint, piece binary, columns array<string>"
+    pieces = decode_files(files, cut, ["content", "tables"], outputs)
     return decode_files(
         pieces.hint("rebalance", F.col("file_id"), F.col("piece_no")),
         parse,

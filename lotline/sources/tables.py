@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotline.functions.keys import handle_from_number
 from lotline.session import concurrently
 
 Tables = Mapping[str, DataFrame]
@@ -75,6 +77,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "landed_at": "timestamp_ntz",
         "payload": "binary",
     },
+    "districts": {"delivery_id": "bigint", "city_block": "double"},
 }
 
 # Columns that an export may leave out. They are checked if present, and only the jobs that use them fail without.
@@ -83,6 +86,9 @@ _OPTIONAL = ("outline", "owner_name", "owner_addr", "remark")
 # Types that are accepted in place of a declared one, because widening them loses nothing.
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint")}
 
+# Any office may export its handles in any of these.
+_HANDLE_TYPES = ("string", "bigint", "double")
+
 
 class SchemaError(ValueError):
     """A table is missing, lacks a declared column or holds it in another type."""
@@ -94,22 +100,41 @@ def as_ddl(columns: Mapping[str, str]) -> str:
 
 def open_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One table, checked against its declared columns. Further columns pass through."""
+    return conformed(raw_table(spark, source, name), name)
+
+
+def raw_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table as it was exported."""
     if isinstance(source, Mapping) and name not in source:
         raise SchemaError(f"table {name} is missing")
-    table = source[name] if isinstance(source, Mapping) else spark.read.parquet(f"{source}/{name}.parquet")
+    return source[name] if isinstance(source, Mapping) else spark.read.parquet(f"{source}/{name}.parquet")
+
+
+def conformed(table: DataFrame, name: str) -> DataFrame:
+    """The table with narrow numbers widened, and with text for handles that are not of the declared type."""
     found = dict(table.dtypes)
-    faults, widened = [], {}
+    faults = []
     for column, declared in SCHEMAS[name].items():
         if column not in found:
             if column not in _OPTIONAL:
                 faults.append(f"column {column} is missing")
         elif found[column] in _NARROWER.get(declared, ()):
-            widened[column] = table[column].cast(declared)
+            table = table.withColumn(column, F.col(column).cast(declared))
         elif found[column] != declared:
-            faults.append(f"column {column} is {found[column]}, expected {declared}")
+            if column == "handle" and found[column] in _HANDLE_TYPES:
+                table = with_text_handles(table)
+            else:
+                faults.append(f"column {column} is {found[column]}, expected {declared}")
     if faults:
         raise SchemaError(f"table {name}: {'; '.join(faults)}")
-    return table.withColumns(widened) if widened else table
+    return table
+
+
+def with_text_handles(table: DataFrame) -> DataFrame:
+    """Spell numeric handles in plain digits, so that equal numbers link whatever their type. Text stays as it is."""
+    if dict(table.dtypes)["handle"] == "string":
+        return table
+    return table.withColumn("handle", handle_from_number(F.col("handle").cast("double")))
 
 
 def open_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline import storage
-from lotline.sources.tables import SCHEMAS, SchemaError, as_ddl, open_table
+from lotline.sources.tables import SCHEMAS, SchemaError, as_ddl, conformed, raw_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -23,13 +23,17 @@ def open_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     location = f"{folder}/{name}.parquet"
     if not storage.exists(spark, location):
         raise SchemaError(f"table {name} is missing")
+    columns = dict(SCHEMAS[name])
     if storage.holds_data(spark, location):
-        open_table(spark, folder, name)
+        arrived = raw_table(spark, folder, name)
+        conformed(arrived, name)
+        if "handle" in columns:
+            columns["handle"] = dict(arrived.dtypes)["handle"]
     # A file stream accepts a single file only if the path is a pattern.
     pattern = f"{storage.escape_pattern(folder)}/{name}[.]parquet"
-    reader = spark.readStream.schema(as_ddl(SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(as_ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one. No input is too late here.
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    return conformed(reader.option("maxFileAge", "36500d").parquet(pattern), name)
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:

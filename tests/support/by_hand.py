@@ -49,14 +49,14 @@ def used(spark: SparkSession, folder: str, file_name: str) -> list[dict]:
 
 
 def split_csv(content: bytes) -> list[list[str]]:
-    text, records, fields, at, quoted, blank = content.decode() + "\n", [], [""], 0, False, True
+    text, records, fields, at, quoted, blank = content.decode(), [], [""], 0, False, True
     while at < len(text):
         char, step = text[at], 1
         if quoted and text.startswith('""', at):
             fields[-1], step = fields[-1] + '"', 2
         elif char == '"' and (quoted or not fields[-1]):
             quoted, blank = not quoted, False
-        elif quoted or char not in ",\r\n":
+        elif quoted or not text.startswith((",", "\n", "\r\n"), at):
             fields[-1], blank = fields[-1] + char, False
         elif char == ",":
             fields, blank = [*fields, ""], False
@@ -64,7 +64,7 @@ def split_csv(content: bytes) -> list[list[str]]:
             records.append(fields)
             fields, blank = [""], True
         at += step
-    return records
+    return records if blank else [*records, fields]
 
 
 def table_in(file: dict, table: str) -> tuple[bool, list[tuple]]:

@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from lotline.sources.extracts import EXTRACTS
 from tests.support.city import odd_city
 
 PASSPHRASE = "sample passphrase"
@@ -129,6 +130,26 @@ def delivery(spark: SparkSession, seed: int) -> dict[str, bytes]:
     }
 
 
+def small_delivery(spark: SparkSession, parcels: Sequence[tuple], **records: Sequence[tuple]) -> dict[str, bytes]:
+    """The nine files of a delivery with the given handles and outlines, and no other records than those given."""
+    widths = {"HANDLE": 16, "STREET": 1, "FRONTAGE": 1, "UPDATED": 8}
+    attributes = dbase_file(widths, [(handle, "", "", "") for handle, _ in parcels])
+    members = {"shapes.zip": {"parcels.shp": shape_file([shape for _, shape in parcels]), "parcels.dbf": attributes}}
+    for table, extract in EXTRACTS.items():
+        if table != "parcels":
+            content = csv_file(",".join(extract.columns), records.get(table, []))
+            members.setdefault(extract.file_name, {})[extract.member] = content
+    files = {name: held.get(None) or zip_file(*held.items()) for name, held in members.items()}
+    return {**files, "services.csv.encrypted": encrypt(spark, files["services.csv.encrypted"])}
+
+
+def as_landed(*deliveries: dict[str, bytes]) -> list[tuple]:
+    """The rows of ``landed_files``, with deliveries and files numbered from 1."""
+    files = ((number, *file) for number, delivery in enumerate(deliveries, 1) for file in delivery.items())
+    landed_at = datetime(2019, 12, 31)
+    return [(file_id, number, name, landed_at, payload) for file_id, (number, name, payload) in enumerate(files, 1)]
+
+
 def odd_landed_files(spark: SparkSession) -> list[tuple]:
     """Five deliveries: two whole, one whole despite bad copies, one with faulty tables, one all damaged."""
     first, second, third, fourth = (delivery(spark, seed) for seed in (1, 2, 3, 4))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 from datetime import date
 
 import pytest
 
 from lotline import cli
+from lotline.functions.projection import MAP_SYSTEM
 from lotline.jobs import JOBS
 from lotline.plans.estimate import read_estimate
 from tests.support.compare import assert_same_rows, defined_rows
@@ -54,3 +56,24 @@ def test_job_parameters_become_options():
 def test_spark_settings_can_be_overridden():
     options = cli.build_parser().parse_args("permit_dates --input a --conf x=1 --conf y=a=b".split())
     assert dict(options.conf) == {"x": "1", "y": "a=b"}
+
+
+def test_the_comparison_starts_from_the_given_rules(spark, sample, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([{"number": 42, "status": "Possible Building", "test": "Condemn"}]))
+    cli.main(["rule_set_comparison", "--input", sample, "--result", str(tmp_path), "--rules", str(rules)])
+    old_rules = spark.read.parquet(f"{tmp_path}/rule_set_comparison.parquet").select("old_rule").distinct()
+    assert_same_rows(old_rules, [(42,), (None,)])
+
+
+def test_an_export_can_have_another_name_and_be_split(spark, tmp_path):
+    (tmp_path / "Notices.csv").write_text("handle,status_code,inspect_type\na,L,SG\na,B,CB\n")
+    options = ["--layout", "csv", "--single-line", "--alias", "Notices=condemnations"]
+    cli.main(["condemnation_status", "--input", str(tmp_path), "--result", str(tmp_path), *options])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/condemnation_status.parquet"), [("a", True, "Lifted", "Sign")])
+
+
+def test_a_coordinate_system_comes_from_a_file(tmp_path):
+    (tmp_path / "system.json").write_text(json.dumps(asdict(MAP_SYSTEM)))
+    arguments = f"import_planar_parcels --input a --output b --source-system {tmp_path}/system.json"
+    assert cli.build_parser().parse_args(arguments.split()).source_system.to_degrees() == MAP_SYSTEM.to_degrees()

@@ -32,8 +32,10 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path):
     for name, numbers in [("a", range(100)), ("b", range(100, 5000)), ("c", range(5000, 6000))]:
         (tmp_path / "parcels.csv" / f"{name}.csv").write_bytes(csv_file("handle", zip(numbers)))
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}):
-        parcels = csv_tables(spark, str(tmp_path), line_breaks=False)["parcels"].orderBy("row_no").collect()
-    assert [int(row.handle) for row in parcels] == list(range(6000))
+        parcels = csv_tables(spark, str(tmp_path), line_breaks=False)["parcels"]
+        rows = parcels.selectExpr("*", "spark_partition_id() AS task").orderBy("row_no").collect()
+    assert [int(row.handle) for row in rows] == list(range(6000))
+    assert len({row.task for row in rows[100:5000]}) > 3
 
 
 def test_given_row_numbers_and_outlines_are_kept(spark, tmp_path):

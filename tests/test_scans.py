@@ -10,12 +10,13 @@ from datetime import datetime
 import pytest
 
 from lotline.plans import scans
+from lotline.sources.extracts import parse_table
 from lotline.sources.landed import landed_folder
 from lotline.sources.protected import PASSPHRASE_VARIABLE
 from tests.support import by_hand
 from tests.support.city import lot, write_tables
 from tests.support.compare import assert_same_rows, database_of
-from tests.support.deliveries import KEY, PASSPHRASE, csv_file, dbase_file, shape_file, zip_file
+from tests.support.deliveries import KEY, PASSPHRASE, as_landed, csv_file, dbase_file, shape_file, zip_file
 
 
 @pytest.fixture(params=["larger_sample", "odd"])
@@ -164,3 +165,15 @@ def test_a_folder_of_downloads_can_stand_in_for_the_table(spark, tmp_path):
         checked.select("delivery_id", "file_name", "n_bytes", "verdict"),
         [(4, "a.csv", 1, "used"), (4, "a.csv", 2, "superseded"), (4, "b.zip", 3, "damaged"), (12, "a.csv", 4, "used")],
     )
+
+
+def test_a_bare_carriage_return_is_text_and_an_endless_number_is_null(spark, tmp_path):
+    taxes = b"CityBlock,Parcel,TaxBal,BillYear\n-1e999,1,1e308,2\n1e2,1,1e999,2\n"
+    files = {
+        "maintained-properties.csv": b"HANDLE,PROPERTYTYPE,CREW NOTES\n1,Vacant Lot,a\rb\n2,,\n",
+        "taxes.zip": zip_file(("tax_bills.csv", taxes)),
+    }
+    city = write_tables(tmp_path, {"landed_files": as_landed(files)})
+    assert_same_rows(scans.scan_csv_extracts(spark, city), [(1, 1, "1", "Vacant Lot", "a\rb"), (1, 2, "2", "", "")])
+    bills = parse_table(spark.read.parquet(f"{city}/landed_files.parquet"), "tax_bills")
+    assert_same_rows(bills.select("CityBlock", "TaxBal"), [(None, 1e308), (100.0, None)])

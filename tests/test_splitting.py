@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-import csv
-import io
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotline.sources.delimited import csv_pieces
+from lotline.sources.delimited import csv_pieces, csv_records
+from lotline.sources.shapefile import read_shapes
 from lotline.sources.splitting import split_records
+from tests.support.by_hand import split_csv
+from tests.support.city import lot
 from tests.support.compare import assert_same_rows
-from tests.support.deliveries import csv_file, dbase_file
+from tests.support.deliveries import csv_file, dbase_file, shape_file
+
+SHAPEFILES = "file_id bigint, content binary"
 
 
 def plain_files(spark, files: list[tuple]):
     schema = "file_id bigint, format string, columns array<string>, content binary"
-    return spark.createDataFrame(files, schema).selectExpr("*", "string(NULL) AS member")
+    table = "struct('any' AS name, string(NULL) AS member, format, columns)"
+    return spark.createDataFrame(files, schema).selectExpr("file_id", "content", f"array({table}) AS tables")
 
 
-def records_of(content: bytes) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO(content.decode(), newline="")) if record]
+def most_rows_in_a_task(rows) -> int:
+    return rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().agg({"count": "max"}).first()[0]
 
 
 @settings(max_examples=2000, database=None, derandomize=True, deadline=None)
 @given(st.text('aé ",\r\n\\', max_size=40), st.integers(1, 3))
 def test_any_text_is_cut_between_records(text, n_records):
-    header, records = records_of(text.encode())[:1], records_of(text.encode())[1:]
+    header, records = split_csv(text.encode())[:1], split_csv(text.encode())[1:]
     starts = range(0, max(len(records), len(header)), n_records)
     expected = [header + records[start : start + n_records] for start in starts]
-    assert [records_of(piece) for piece in csv_pieces(text.encode(), n_records)] == expected
+    pieces = list(csv_pieces(text.encode(), n_records))
+    assert [split_csv(piece) for piece in pieces] == expected
+    as_wide_as_header = [[(row + [None] * len(rows[0]))[: len(rows[0])] for row in rows] for rows in expected]
+    assert [csv_records(piece, None)[1].to_pylist() for piece in pieces] == as_wide_as_header
 
 
 @pytest.mark.parametrize("piece_records", [1, 2, 100])
@@ -41,6 +47,7 @@ def test_record_numbers_run_on_across_pieces(spark, piece_records):
         (3, "dbase", ["b"], dbase_file({"a": 1, "b": 2}, [("1", "x"), ("2", "y"), ("3", "é")], deleted=[2])),
         (4, "dbase", ["b"], dbase_file({"b": 1}, [])),
         (5, "csv", ["b"], b"a\n1\n2\n3\n"),
+        (6, "csv", ["b"], b"a,b\n1,x\ry\n2,ends\r\r\n\r,\rstarts\n4,last\r"),
     ]
     expected = {
         1: {0: "b", 1: "x\ny", 2: "", 3: "cut off"},
@@ -48,14 +55,30 @@ def test_record_numbers_run_on_across_pieces(spark, piece_records):
         3: {0: "b", 1: "x ", 3: "é "},
         4: {0: "b"},
         5: {0: None},
+        6: {0: "b", 1: "x\ry", 2: "ends\r", 3: "\rstarts", 4: "last\r"},
     }
+    records = split_records(plain_files(spark, files), require_columns=True, piece_records=piece_records)
     assert_same_rows(
-        split_records(plain_files(spark, files), require_columns=True, piece_records=piece_records),
+        records.drop("source_table"),
         [(file_id, number, [field]) for file_id, records in expected.items() for number, field in records.items()],
     )
 
 
 def test_one_large_file_is_parsed_by_many_tasks(spark, many_tasks):
     files = plain_files(spark, [(1, "csv", None, csv_file("a", zip(range(5000))))])
-    records = split_records(files, piece_records=100).selectExpr("spark_partition_id() AS task")
-    assert records.groupBy("task").count().agg({"count": "max"}).first()[0] < 5000 / 3
+    assert most_rows_in_a_task(split_records(files, piece_records=100)) < 5000 / 3
+
+
+def test_one_large_shapefile_is_decoded_by_many_tasks(spark, many_tasks):
+    outlines = [[lot(n, 0), [], lot(n, 1)][: n % 4] if n % 7 else None for n in range(5000)]
+    shapes = read_shapes(spark.createDataFrame([(1, shape_file(outlines))], SHAPEFILES), piece_shapes=100)
+    assert most_rows_in_a_task(shapes) < 5000 / 3
+    assert_same_rows(shapes, [(1, number, outline or []) for number, outline in enumerate([None, *outlines])])
+
+
+def test_a_fault_in_its_last_piece_voids_a_whole_shapefile(spark):
+    """The damage is made up: the last record gets another type, ring count, vertex count or first ring start."""
+    whole = shape_file([[lot(n, 0)] for n in range(5)])
+    damaged = [whole[:at] + b"\x07" + whole[at + 1 :] for at in (-128, -92, -88, -84)]
+    files = spark.createDataFrame(list(enumerate([whole, whole[:-1], b"", *damaged])), SHAPEFILES)
+    assert_same_rows(read_shapes(files, piece_shapes=2).groupBy("file_id").count(), [(0, 6)])
