@@ -1,8 +1,8 @@
 """Parsing downloads as they land, and telling when a delivery is complete.
 
-Each batch adds a folder to each of the 14 tables and, last of all, to the register of inspected
-files. The register alone says which copy of a file is in use. That last write therefore replaces a
-superseded copy's records in all tables at once, without rewriting any of them.
+Each of the 14 tables is a plain Parquet dataset with a partition per delivery, which holds the records
+of one file. A newer copy of that file replaces the partition. A batch is entered in the register of
+inspected files last of all, so after a stop it is simply written again.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lotline import storage
 from lotline.functions.lookups import one_of
 from lotline.operators.frames import named, stack
-from lotline.sinks.files import write_parquet
-from lotline.sinks.tables import read_batches
-from lotline.sources.extracts import DELIVERY_FILES, EXTRACTS
+from lotline.sinks.files import replace_partitions, write_parquet
+from lotline.sinks.tables import read_batches, read_if_any
+from lotline.sources.extracts import DELIVERY_FILES, EXTRACTS, copies_of
 from lotline.sources.landed import INSPECTION_SCHEMA, damaged_files, inspect_files, used_ids
 from lotline.sources.protected import decryption_key
 from lotline.sources.snapshot import write_tables
@@ -24,11 +24,8 @@ from lotline.streaming.runner import FILES_PER_BATCH, catch_up, open_stream
 
 def delivered_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The current records of the 14 tables that ``stream_landed_files`` keeps in ``output``."""
-    in_use = used_ids(_register(spark, output))
     return {
-        name: read_batches(spark, f"{output}/delivered/{name}", extract.stored_schema)
-        .drop("batch_id")
-        .join(in_use, "file_id", "left_semi")
+        name: read_if_any(spark, f"{output}/delivered/{name}", extract.stored_schema)
         for name, extract in EXTRACTS.items()
     }
 
@@ -54,9 +51,22 @@ def stream_landed_files(
 
         with storage.scratch_folder(spark, "inspection") as scratch:
             inspected = write_parquet(inspect_files(files, key), f"{scratch}/files")
-            known = stack([_register(spark, output).where(F.col("batch_id") < batch_id), inspected])
+            earlier = _register(spark, output).where(F.col("batch_id") < batch_id)
+            in_use = inspected.join(used_ids(stack([earlier, inspected])), "file_id", "left_semi")
+            copies = ["delivery_id", "file_name"]
+            newer = write_parquet(in_use.join(earlier.where("damage IS NULL"), copies, "left_semi"), f"{scratch}/newer")
+            replaces_any = not newer.isEmpty()
+
+            def write(name: str, rows: DataFrame) -> None:
+                if name not in EXTRACTS:
+                    write_parquet(rows, folder_of(name))
+                    return
+                replace_partitions(rows, f"{output}/delivered/{name}", "delivery_id")
+                if replaces_any:
+                    _empty_partitions(copies_of(newer, name), rows, f"{output}/delivered/{name}")
+
             write_parquet(damaged_files(files, inspected), folder_of("quarantine"))
-            write_tables(files.join(used_ids(known), "file_id", "left_semi"), key, folder_of)
+            write_tables(files.join(in_use.select("file_id"), "file_id", "left_semi"), key, write)
             write_parquet(inspected, folder_of("files"))
 
     landed = open_stream(spark, source, "landed_files", files_per_batch)
@@ -64,6 +74,12 @@ def stream_landed_files(
     return _progress(spark, output)
 
 
+def _empty_partitions(newer: DataFrame, records: DataFrame, folder: str) -> None:
+    """A newer copy that holds none of a table's ``records`` replaces the older one's too."""
+    for (delivery_id,) in newer.select("delivery_id").subtract(records.select("delivery_id")).toLocalIterator():
+        write_parquet(records.drop("delivery_id").limit(0), f"{folder}/delivery_id={delivery_id:d}")
+
+
 def _register(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/delivered/files", INSPECTION_SCHEMA)
 

@@ -57,7 +57,7 @@ def stream_service_ledger(
         "amount",
         *named(Handle="handle", posted_month=month_start(F.col("posted_at"))),
     )
-    catch_up(lines, f"{output}/checkpoints/service_ledger", table.append_unseen)
+    catch_up(lines, f"{output}/checkpoints/service_ledger", read_once(table.append_unseen))
     return table.read().drop("batch_id")
 
 

@@ -11,15 +11,16 @@ import pytest
 
 from lotline.policy import Policy
 from lotline.sinks.tables import AppendOnlyTable, VersionedTable
-from lotline.sources.extracts import DELIVERY_FILES
+from lotline.sources.extracts import DELIVERY_FILES, EXTRACTS
 from lotline.sources.tables import SCHEMAS, SchemaError
 from lotline.streaming import deliveries
 from lotline.streaming.alerts import stream_board_up_alerts
 from lotline.streaming.ledger import stream_monthly_services, stream_service_counts, stream_service_ledger
 from lotline.streaming.status import stream_vacancy_status
 from tests.support import by_hand
-from tests.support.city import SERVICE_CODES, write_tables
+from tests.support.city import SERVICE_CODES, write_rows, write_tables
 from tests.support.compare import assert_as_defined, assert_same_rows, database_of, defined_rows
+from tests.support.deliveries import zip_file
 from tests.support.stops import stopped_after
 
 # Each job, the SQL for its result, the tables that it streams, and the write after which it is stopped.
@@ -145,6 +146,23 @@ def test_landed_files_out_of_order_and_with_a_stop(spark, odd, tmp_path):
     loaded = by_hand.loaded_tables(spark, odd)
     for name, table in deliveries.delivered_tables(spark, output).items():
         expected = [(delivery_id, *row) for delivery_id, tables in loaded.items() for row in tables.get(name, [])]
-        assert_same_rows(table.drop("file_id", "record_no"), expected)
+        plain = spark.read.parquet(f"{output}/delivered/{name}")
+        for rows in (table, plain):
+            assert_same_rows(rows.select("delivery_id", *EXTRACTS[name].columns), expected)
     damaged = [(file["file_id"],) for file in by_hand.landed(spark, odd) if file["verdict"] == "damaged"]
     assert_same_rows(spark.read.parquet(f"{output}/delivered/quarantine").select("file_id"), damaged)
+
+
+def test_a_newer_copy_replaces_the_stored_records_even_with_none(spark, tmp_path):
+    def land(file_id: int, *members: tuple[str, bytes]) -> None:
+        row = (file_id, 1, "inspections.zip", datetime(2019, 1, 1), zip_file(*members))
+        write_rows(tmp_path / "landed_files.parquet" / f"{file_id}.parquet", "landed_files", [row])
+        deliveries.stream_landed_files(spark, str(tmp_path), f"{tmp_path}/out")
+
+    notices = "condemnations.csv", b"Handle,Status,InspectType\nold,,\n"
+    land(2, ("surveys.csv", b"Handle,SurveyYear\nold,1\n"), notices)
+    with stopped_after(deliveries, "replace_partitions"):
+        land(3, ("surveys.csv", b"Handle,SurveyYear\nnew,2\n"))
+    land(1, ("surveys.csv", b"Handle,SurveyYear\noldest,0\n"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/delivered/surveys").select("Handle"), [("new",)])
+    assert spark.read.parquet(f"{tmp_path}/out/delivered/condemnations").isEmpty()
