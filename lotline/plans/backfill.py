@@ -76,7 +76,7 @@ def _yearly_estimates(tables: Tables, years: Sequence[int], policy: Policy) -> d
             BldgVac=f"BldgVac AND vac_bldg_year <= {year}",
             TaxDelinq=f"{year} - Txyear",
         )
-        return vacant_listings(tables["parcels"], label(features, policy.rules))
+        return vacant_listings(label(features, policy.rules))
 
     return {year: estimate_for(year) for year in years}
 

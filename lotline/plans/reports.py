@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -13,6 +13,7 @@ from lotline.functions.lookups import literal
 from lotline.functions.numbers import finite_or_zero, sum_money
 from lotline.functions.rules import IS_VACANT
 from lotline.operators.frames import named, with_blank_row
+from lotline.operators.keyed import numbered
 from lotline.plans.features import ALL_TABLES, handle_features, labelled_handles, per_listing
 from lotline.plans.records import described_services, distinct_services, unpaid_bills
 from lotline.policy import AS_OF_2019, POSSIBLE_BUILDING, POSSIBLE_LOT, VACANT_BUILDING, VACANT_LOT, Policy
@@ -41,15 +42,18 @@ def block_vacancy_rollup(spark: SparkSession, source: Source, policy: Policy = A
     """Vacancy and its unpaid tax per sub-block, per block and for the city. Null marks a total."""
     parcels = with_blocks(labelled_handles(open_tables(spark, source, *ALL_TABLES), policy))
     counts = {name: f"count_if(VacStatus = {literal(status)})" for name, status in _STATUS_COUNTS.items()}
+    per_sub_block = parcels.groupBy("block_no", "sub_block").agg(
+        *named(n_parcels="count(*)", **counts, vacant_arrears=sum_money(F.expr(VACANT_ARREARS)))
+    )
     return (
-        with_blank_row(parcels)
+        with_blank_row(per_sub_block)
+        .fillna(0)
         .rollup("block_no", "sub_block")
         .agg(
             *named(
-                n_parcels="count(Handle)",
-                **counts,
-                vacancy_rate=f"try_divide(count_if({IS_VACANT}), count(Handle))",
-                vacant_arrears=sum_money(F.expr(VACANT_ARREARS)),
+                **{name: f"sum({name})" for name in ("n_parcels", *counts)},
+                vacancy_rate=f"try_divide(sum({' + '.join(counts)}), sum(n_parcels))",
+                vacant_arrears=sum_money(F.col("vacant_arrears")),
             )
         )
         .where("n_parcels > 0 OR grouping(block_no) = 1")
@@ -133,15 +137,13 @@ def field_check_sample(
     that each drawn one stands for.
     """
     labelled = labelled_handles(open_tables(spark, source, *ALL_TABLES), policy)
-    population = storage.checkpoint(
-        labelled.where("Handle IS NOT NULL").selectExpr("Handle", "coalesce(rule_no, 0) AS stratum", "VacStatus")
-    )
     lot = F.sha2(F.concat(F.lit(f"{draw or policy.as_of_year}:"), "Handle"), 256)
-    # Spark applies a limit on row_number before the shuffle, so a task sends only its own first rows.
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy(lot))
-    drawn = population.withColumn("draw_no", place).where(F.col("draw_no") <= per_rule)
-    weights = population.groupBy("stratum").agg(*named(weight=f"count(*) / least(count(*), {per_rule:d})"))
-    return drawn.join(weights, "stratum").select("Handle", "stratum", "VacStatus", "draw_no", "weight")
+    population = labelled.where("Handle IS NOT NULL").select(
+        "Handle", "VacStatus", *named(stratum="coalesce(rule_no, 0)", lot=F.unhex(lot))
+    )
+    ranked = numbered(storage.checkpoint(population), ["stratum"], ["lot"], "draw_no", "n_parcels")
+    drawn = named(draw_no="int(draw_no)", weight=f"n_parcels / least(n_parcels, {per_rule:d})")
+    return ranked.where(F.col("draw_no") <= per_rule).select("Handle", "stratum", "VacStatus", *drawn)
 
 
 def _with_status(per_parcel: DataFrame, labelled: DataFrame) -> DataFrame:

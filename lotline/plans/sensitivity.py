@@ -1,7 +1,7 @@
 """How the labels depend on the rules, the cut-offs and the sources.
 
 Each job links the offices' records once. Its variants are then evaluated on the linked row inside
-the task, so trying more of them adds no scan and no shuffle.
+the task, so trying more of them adds no scan.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from lotline.plans.features import (
 from lotline.policy import (
     AS_OF_2019,
     EXCLUDED,
-    STANDARD_RULES,
     STATUSES,
     WRITTEN_CRITERIA,
     Policy,
@@ -94,7 +93,7 @@ def cutoff_sweep(
     features = handle_features(open_tables(spark, source, *ALL_TABLES), loosest).where("NOT Rmv")
     as_usual = _with_cutoffs(features, policy.permit_since, policy.survey_since)
     settings = asdict(grid)
-    variants = _for_each(compute_once(as_usual, usual_status=vacancy_status(policy.rules)), **settings)
+    variants = _for_each(_profiles(compute_once(as_usual, usual_status=vacancy_status(policy.rules)), grid), **settings)
     status = vacancy_status(standard_rules("building_years", "lot_years"))
     relabelled = _with_cutoffs(variants, "permit_since", "survey_since").selectExpr(
         *settings, f"{status} AS VacStatus", "usual_status", "n_listed"
@@ -110,11 +109,15 @@ def cutoff_sweep(
 def rule_set_comparison(
     spark: SparkSession,
     source: Source,
-    old_rules: RuleSet = STANDARD_RULES,
+    old_rules: RuleSet | None = None,
     new_rules: RuleSet = WRITTEN_CRITERIA,
     policy: Policy = AS_OF_2019,
 ) -> DataFrame:
-    """The listings that two rule sets label differently on the same evidence."""
+    """The listings that two rule sets label differently on the same evidence.
+
+    The old rules are those of ``policy`` unless given.
+    """
+    old_rules = old_rules or policy.rules
     tables = open_tables(spark, source, *ALL_TABLES)
     both = compute_once(
         handle_features(tables, policy).where("NOT Rmv"),
@@ -167,6 +170,26 @@ def _listings_where(condition: str) -> str:
     return f"sum(if({condition}, n_listed, 0))"
 
 
+def _profiles(labelled: DataFrame, grid: Grid) -> DataFrame:
+    """One row for all handles that the standard rules cannot tell apart under any setting of the grid."""
+
+    def highest_met(value: str, cutoffs: Sequence[int]) -> str:
+        return f"CASE {' '.join(f'WHEN {value} >= {cutoff} THEN {cutoff}' for cutoff in sorted(cutoffs)[::-1])} END"
+
+    cutoffs = {
+        "TaxDelinq": [*grid.building_years, *grid.lot_years],
+        **dict.fromkeys(("vac_bldg_year", "last_survey_year"), grid.survey_since),
+        **{f"last_{kind}_year": grid.permit_since for kind in offices.PERMIT_FLAGS.values()},
+    }
+    coarse = named(
+        ForestryType="if(ForestryType = 'Vacant Building', ForestryType, NULL)",
+        **{count: f"least({count}, 1)" for count in FEATURES_BY_TABLE["services"]},
+        **{value: highest_met(value, own) for value, own in cutoffs.items()},
+    )
+    flags = ("LRA_Inventory", "BldgCom", "BldgRes", "Condemn", "AsrVacLot", "AsrTrade", "Church")
+    return labelled.groupBy("usual_status", *flags, *coarse).agg(*named(n_listed="sum(n_listed)"))
+
+
 def _for_each(rows: DataFrame, **settings: Sequence[int | str]) -> DataFrame:
     """Each row once for every combination of the settings' values."""
     for name, values in settings.items():
