@@ -22,6 +22,7 @@ PART = ("length", "shard")
 
 # ``values`` holds one or more numbers per key. In a table, they are its fields from number ``field`` on.
 PACKETS = "length int, shard int, block bigint, keys binary, values binary"
+REPLIES = "length int, shard int, block bigint, values binary"
 TABLE = "length int, shard int, field int, keys binary, values binary"
 
 
@@ -67,7 +68,7 @@ def contents(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def look_up(table: DataFrame, asked: DataFrame) -> DataFrame:
     """A reply to each request. It has the values in the order asked for, and so needs no keys."""
-    return asked.groupBy(*PART).cogroup(table.groupBy(*PART)).applyInArrow(_answer, PACKETS.replace("keys binary, ", ""))
+    return asked.groupBy(*PART).cogroup(table.groupBy(*PART)).applyInArrow(_answer, REPLIES)
 
 
 def answers(replies: pa.Table, length: int, keys: np.ndarray, n_shards: int, n_fields: int) -> np.ndarray:
@@ -89,7 +90,7 @@ class TableFolder:
     """
 
     def __init__(self, spark: SparkSession, n_buckets: int):
-        self.spark, self.folder = spark, storage.new_folder(spark, "ngrams")
+        self.spark, self.folder = spark, storage.work_folder(spark, "ngrams")
         self.n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.name = self.folder.rpartition("/")[2].replace("-", "_")
 

@@ -132,8 +132,8 @@ def _order_within(groups: np.ndarray, digits: np.ndarray) -> np.ndarray:
     """The stable order by ascending group and then by digit, using only plain sorts of packed numbers."""
     index_bits = len(groups).bit_length()
     width = 64 - index_bits - int(groups[-1]).bit_length()
-    frame = groups.view(np.uint64) << np.uint64(width) << np.uint64(index_bits) | np.arange(len(groups), dtype=np.uint64)
     order = np.arange(len(groups))
+    frame = groups.view(np.uint64) << np.uint64(width) << np.uint64(index_bits) | order.view(np.uint64)
     for shift in range(0, 64, width):
         part = digits[order] >> np.uint64(shift) & np.uint64((1 << width) - 1)
         order = order[np.sort(frame | part << np.uint64(index_bits)).view(np.int64) & (1 << index_bits) - 1]

@@ -60,7 +60,7 @@ def odd_texts() -> dict[int, str | None]:
 def arrow_documents(texts) -> pa.Table:
     pairs = texts.items() if isinstance(texts, dict) else texts
     rows = [
-        {"doc_id": doc_id, "text": text, "lang": (None, "en", "fr")[size % 3], "source": f"s{size % 4}", "n_chars": size}
+        dict(doc_id=doc_id, text=text, lang=(None, "en", "fr")[size % 3], source=f"s{size % 4}", n_chars=size)
         for doc_id, text in pairs
         for size in [len(text or "")]
     ]

@@ -29,7 +29,8 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_come_back(spark, odd_corpus):
     for doc_id, row in rows.items():
         text = odd_texts()[doc_id] or ""
         ids = loaded()[1].encode_ordinary(text)
-        assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 

@@ -17,6 +17,7 @@ from lotline.llm.arrays import hash_words, occurrence_numbers, stable_order
 from lotline.llm.corpus import identified, read_table
 from lotline.llm.ordering import count_below, running_total
 from tests.llm.samples import by_id, odd_texts
+from tests.support.compare import assert_same_rows
 
 REPORTS = (
     queries.license_report,
@@ -45,7 +46,7 @@ def test_a_report_equals_its_plain_sql(spark, sample, odd_corpus, tidy_corpus, r
         database = duckdb.connect()
         database.read_parquet(f"{same_documents}/documents.parquet").create_view("documents")
         expected = database.sql((files("lotline.llm") / "sql" / f"{statement}.sql").read_text())
-        assert sorted(map(tuple, report(spark, folder).select(expected.columns).collect())) == sorted(expected.fetchall())
+        assert_same_rows(report(spark, folder).select(expected.columns), expected.fetchall())
 
 
 def test_rows_without_an_id_go_and_rows_that_share_one_merge(spark, odd_corpus):

@@ -23,7 +23,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert (docs.columns, by_id(docs).keys()) == (table.column_names, left)
 
     texts[203] = texts[203].removesuffix(passage)
-    assert {n: (row.text, row.n_chars) for n, row in by_id(docs).items()} == {n: (texts[n], len(texts[n])) for n in left}
+    for n, row in by_id(docs).items():
+        assert (row.text, row.n_chars) == (texts[n], len(texts[n]))
     pieces = by_id(corpus_pipeline.pack_sequences(spark, docs, folder))
     assert pieces.keys() == left and all(len(row.ids) == 4 * row.doc_tokens for row in pieces.values())
 

@@ -29,7 +29,8 @@ def test_fewer_documents_than_shards_get_one_each(spark, odd_corpus):
 
 
 def test_written_shards_are_even_and_narrow_in_every_dimension(spark, many_tasks, tmp_path):
-    docs = spark.range(1024).selectExpr("id AS doc_id", "'' AS text", "pow(2, id % 32) AS x", "char(65 + id div 32) AS y")
+    grid = "pow(2, id % 32) AS x", "char(65 + id div 32) AS y"
+    docs = spark.range(1024).selectExpr("id AS doc_id", "'' AS text", *grid)
     assignment = assign_shards(docs, 16, ["x", "y"])
     write_shards(docs, assignment, str(tmp_path / "shards"))
     rows = by_id(assignment)
@@ -41,7 +42,8 @@ def test_written_shards_are_even_and_narrow_in_every_dimension(spark, many_tasks
 
 
 def test_a_hot_cell_is_cut_into_shards_of_near_equal_bytes(spark, many_tasks):
-    docs = spark.range(600).selectExpr("id AS doc_id", "repeat('x', int(id % 90)) AS text", "nullif(id < 400, false) AS hot")
+    columns = "repeat('x', int(id % 90)) AS text", "nullif(id < 400, false) AS hot"
+    docs = spark.range(600).selectExpr("id AS doc_id", *columns)
     rows, sizes = assign_shards(docs, 7, ["hot"], balance="bytes").collect(), Counter()
     for row in rows:
         sizes[row.shard] += row.size
