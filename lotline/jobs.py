@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from lotline.plans import (
     assemblies,
     backfill,
+    districts,
     estimate,
     evidence,
     features,
     histories,
+    intake,
     layers,
     models,
     neighborhoods,
@@ -47,6 +49,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         outlines.parcel_adjacency,
         updates.estimate_upsert,
         updates.assessment_upsert,
+        districts.district_replace,
+        districts.delivery_parcel_changes,
+        districts.status_change_causes,
+        intake.discover_tables,
+        intake.conform_handles,
+        intake.import_planar_parcels,
         backfill.estimate_backfill,
         quality.source_validation,
         quality.source_link_rates,
