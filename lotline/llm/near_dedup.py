@@ -53,7 +53,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHas
     sketched = stored(texts.mapInArrow(partial(_sketch, scheme=scheme), _SKETCHED), "sketches")
     firsts = sketched.groupBy("digest").agg(*named(original="min(doc_id)"))
     originals = stored(attach(sketched, firsts, "digest").select("doc_id", "original"), "originals")
-    different = sketched.join(originals.where("doc_id = original"), "doc_id", "semi")
+    different = sketched.where("n_words > 0").join(originals.where("doc_id = original"), "doc_id", "semi")
 
     search = _LinkSearch(different, texts, Fraction(str(threshold)), scheme.min_agreeing)
     links = search.verified(search.pairs_with_leaders())
