@@ -77,9 +77,10 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files behind a write as soon as it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
+    was_on = spark.conf.get(_FREE_SHUFFLES) == "true"
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if not was_on:
+            spark.conf.set(_FREE_SHUFFLES, "false")

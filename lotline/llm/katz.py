@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from lotline.llm.arrays import ODD, blocks, distinct, hash_words, mix, offsets_o
 from lotline.llm.corpus import identified, stored, texts_of
 from lotline.llm.ngram_tables import (
     PACKETS,
+    Route,
     TableFolder,
     answers,
     contents,
@@ -63,8 +64,8 @@ class Layout:
     """How a model's n-grams are formed, and how they and the texts are cut up."""
 
     order: int
-    n_shards: int
     block_bytes: int
+    route: Route
 
 
 @dataclass(frozen=True)
@@ -74,28 +75,31 @@ class KatzModel:
     table: DataFrame
 
 
-def train(docs: DataFrame, order: int = 2, max_discounted: int = 5, block_bytes: int = 16 << 20) -> KatzModel:
+def train(
+    docs: DataFrame, order: int = 2, max_discounted: int = 5, block_bytes: int = 16 << 20, fan_out: int = 4096
+) -> KatzModel:
     """Learn a model of all n-grams of up to ``order`` tokens. None is pruned.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text. Counts above
     ``max_discounted`` are trusted as they are. ``block_bytes`` of text make one task's unit of work, and shards are
-    sized to match; it bounds memory and changes no result.
+    sized to match. A unit sends at most about ``fan_out`` packets per length. Neither setting changes a result.
 
     Null texts count as empty. Without any documents, every token is the unknown word and has probability 1.
     For null and repeated ids see ``corpus.identified``.
     """
-    if order < 1 or max_discounted < 1:
-        raise ValueError("order and max_discounted must be at least 1")
-    spark, texts = docs.sparkSession, texts_of(identified(docs))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    layout = Layout(order, max(spark.sparkContext.defaultParallelism, -(-n_bytes // block_bytes)), block_bytes)
-    with TableFolder(spark, layout.n_shards) as folder:
-        table = folder.append(texts.mapInArrow(partial(_count, layout=layout), PACKETS), _sum_counts)
+    if order < 1 or max_discounted < 1 or fan_out < 2:
+        raise ValueError("order and max_discounted must be at least 1, and fan_out at least 2")
+    spark, texts = docs.sparkSession, _ordered_texts(docs)
+    n_blocks = _count_blocks(texts, block_bytes)
+    route = Route(n_blocks, n_blocks, fan_out)
+    layout = Layout(order, block_bytes, route)
+    with TableFolder(spark, route.n_shards) as folder:
+        table = folder.append(texts.mapInArrow(partial(_count, layout=layout), PACKETS), route, _sum_counts)
         model = KatzModel(layout, _smoothing(table, order, max_discounted), table)
         # The weights of a length rest on the probabilities of all shorter ones.
         for length in range(2, order + 1):
             sums = _with_model(texts, model, length, partial(_context_sums, length=length), PACKETS)
-            model = KatzModel(layout, model.smoothing, folder.append(sums, _backoff_weights))
+            model = KatzModel(layout, model.smoothing, folder.append(sums, route, _backoff_weights))
     return model
 
 
@@ -106,7 +110,9 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     just its end token. An empty table gives no rows. For null and repeated ids see ``corpus.identified``.
     """
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    return stored(_with_model(texts_of(identified(docs)), model, model.layout.order, _scores, schema), "scores")
+    texts, layout = _ordered_texts(docs), model.layout
+    layout = replace(layout, route=replace(layout.route, n_blocks=_count_blocks(texts, layout.block_bytes)))
+    return stored(_with_model(texts, replace(model, layout=layout), layout.order, _scores, schema), "scores")
 
 
 def good_turing(frequencies: Sequence[int]) -> np.ndarray:
@@ -153,9 +159,10 @@ class _LocalModel:
     def __init__(self, block: _Block, replies: pa.Table, smoothing: Smoothing, longest: int):
         self.block, self.smoothing = block, smoothing
         self.keys, self.places, self.fields = {}, {}, {}
+        n_ranges = block.layout.route.n_ranges
         for length, keys in block.ngrams(longest):
             self.keys[length], self.places[length] = distinct(keys)
-            self.fields[length] = answers(replies, length, self.keys[length], block.layout.n_shards, len(_FIELDS))
+            self.fields[length] = answers(replies, length, self.keys[length], n_ranges, len(_FIELDS))
 
     def field(self, field: int, length: int, ends: np.ndarray) -> np.ndarray:
         return self.fields[length][field][self.places[length][ends]]
@@ -171,6 +178,16 @@ class _LocalModel:
         return np.divide(kept, total, out=backed_off, where=counts > 0)
 
 
+def _ordered_texts(docs: DataFrame) -> DataFrame:
+    """Sorted, so that a repeated task forms the same blocks again. A block is named after its first document."""
+    return texts_of(identified(docs)).sortWithinPartitions("doc_id")
+
+
+def _count_blocks(texts: DataFrame, block_bytes: int) -> int:
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    return max(texts.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // block_bytes))
+
+
 def _with_model(
     texts: DataFrame, model: KatzModel, longest: int, use: Callable[[_LocalModel], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -190,15 +207,14 @@ def _with_model(
             for number, content in zip(batch["block"].to_pylist(), batch["texts"]):
                 for length, keys in _Block(pa.ipc.open_stream(content.as_buffer()), layout).ngrams(longest):
                     keys = np.sort(keys)
-                    yield requests(length, keys[run_starts(keys)], layout.n_shards, number)
+                    yield requests(length, keys[run_starts(keys)], layout.route.n_ranges, number)
 
     def evaluate(bundled: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(pa.ipc.open_stream(bundled["texts"][0].as_buffer()), layout)
         return pa.table(use(_LocalModel(block, replies, smoothing, longest)))
 
-    # Sorting makes a repeated task form the same blocks again.
-    bundles = texts.sortWithinPartitions("doc_id").mapInArrow(bundle, "block bigint, texts binary").repartition("block")
-    replies = look_up(model.table, bundles.mapInArrow(ask, PACKETS))
+    bundles = texts.mapInArrow(bundle, "block bigint, texts binary").repartition("block")
+    replies = look_up(model.table, bundles.mapInArrow(ask, PACKETS), layout.route, len(_FIELDS))
     return bundles.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(evaluate, schema)
 
 
@@ -207,7 +223,8 @@ def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Rec
         block = _Block(parts, layout)
         for length, keys in block.ngrams(layout.order):
             keys = np.sort(keys[block.targets])
-            yield packets(length, keys[run_starts(keys)], run_lengths(keys)[None].astype(float), layout.n_shards)
+            counts = run_lengths(keys)[None].astype(float)
+            yield packets(length, keys[run_starts(keys)], counts, layout.route.n_ranges, block.doc_ids[0])
 
 
 def _sum_counts(part: pa.Table) -> pa.Table:
@@ -252,7 +269,7 @@ def _context_sums(local: _LocalModel, length: int) -> pa.RecordBatch:
         for total, term in zip(sums, terms):
             np.add.at(total, contexts, term / counts)
     used = sums[0] > 0
-    return packets(length - 1, local.keys[length - 1][used], sums[:, used], local.block.layout.n_shards)
+    return packets(length - 1, local.keys[length - 1][used], sums[:, used], local.block.layout.route.n_ranges)
 
 
 def _backoff_weights(part: pa.Table) -> pa.Table:

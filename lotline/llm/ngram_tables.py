@@ -3,13 +3,20 @@
 A Spark row per token would make shuffles ten times the size of the text. So a block of texts speaks of each distinct
 n-gram once, and all that it has for one shard travels as one row, a *packet*, of compressed arrays. A frequent word is
 then no heavier than a rare one, and shards are even.
+
+With very many shards, a block would have only a key or two for each. Packets then go by way of relays: a relay takes
+those of many blocks for a wide range of keys, merges them, and cuts them into narrower ranges.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.llm.arrays import distinct
@@ -26,6 +33,24 @@ REPLIES = "length int, shard int, block bigint, values binary"
 TABLE = "length int, shard int, field int, keys binary, values binary"
 
 
+@dataclass(frozen=True)
+class Route:
+    """The rest of the way from ``n_blocks`` to a table's ``n_shards``, after passing ``n_relays``."""
+
+    n_blocks: int
+    n_shards: int
+    fan_out: int
+    n_relays: int = 0
+
+    @property
+    def n_ranges(self) -> int:
+        """Into how many ranges the keys are cut for the next step."""
+        return min(self.fan_out ** (self.n_relays + 1), self.n_shards)
+
+    def onward(self) -> Route:
+        return replace(self, n_relays=self.n_relays + 1)
+
+
 def packets(length: int, keys: np.ndarray, values: np.ndarray, n_shards: int, block: int = 0) -> pa.RecordBatch:
     """Address ascending ``keys``, each with a column of ``values``, to their shards."""
     borders = _shard_borders(keys, n_shards)
@@ -51,7 +76,8 @@ def sum_packets(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of the packets for one part, and the sums of their values."""
     keys, values = zip(*map(contents, part.to_pylist()))
     keys, places = distinct(np.concatenate(keys))
-    return keys, np.array([np.bincount(places, field) for field in np.concatenate(values, axis=1)])
+    sums = [np.bincount(places, field) for field in np.concatenate(values, axis=1)]
+    return keys, np.reshape(sums, (len(sums), len(keys)))
 
 
 def table_row(part: pa.Table, field: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
@@ -66,9 +92,26 @@ def contents(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return keys, _unpack(row["values"], np.float64).reshape(-1, len(keys))
 
 
-def look_up(table: DataFrame, asked: DataFrame) -> DataFrame:
+def look_up(table: DataFrame, asked: DataFrame, route: Route, n_fields: int) -> DataFrame:
     """A reply to each request. It has the values in the order asked for, and so needs no keys."""
-    return asked.groupBy(*PART).cogroup(table.groupBy(*PART)).applyInArrow(_answer, REPLIES)
+    if route.n_ranges < route.n_shards:
+        relayed, onward = _at_relays(asked, route), route.onward()
+
+        def pass_back(held: pa.Table, replies: pa.Table) -> pa.Table:
+            keys, _ = sum_packets(held)
+            values = answers(replies, held["length"][0].as_py(), keys, onward.n_ranges, n_fields)
+            return _replies(held, [(0, keys, values)])
+
+        returned = look_up(table, _forward(relayed, onward), onward, n_fields)
+        return relayed.groupBy("relay").cogroup(returned.groupBy("block")).applyInArrow(pass_back, REPLIES)
+
+    meeting = list(PART)
+    # Where blocks far outnumber shards, copies of a shard share its requests.
+    if (n_copies := route.n_blocks // route.n_shards) > 1:
+        table = table.withColumn("copy", F.expr(f"explode(sequence(0L, {n_copies - 1}L))"))
+        asked = asked.withColumn("copy", F.expr(f"pmod(xxhash64(block), {n_copies})"))
+        meeting.append("copy")
+    return asked.groupBy(*meeting).cogroup(table.groupBy(*meeting)).applyInArrow(_answer, REPLIES)
 
 
 def answers(replies: pa.Table, length: int, keys: np.ndarray, n_shards: int, n_fields: int) -> np.ndarray:
@@ -100,16 +143,37 @@ class TableFolder:
     def __exit__(self, *_) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def append(self, sent: DataFrame, reduce_part) -> DataFrame:
+    def append(self, sent: DataFrame, route: Route, reduce_part: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """Add the row that ``reduce_part`` makes of the packets for each part, and return the whole table."""
+        while route.n_ranges < route.n_shards:
+            sent, route = _forward(_at_relays(sent, route), route.onward()), route.onward()
         rows = sent.repartition(self.n_buckets, *PART).groupBy(*PART).applyInArrow(reduce_part, TABLE)
         with freeing_shuffles(self.spark):
             rows.write.bucketBy(self.n_buckets, *PART).saveAsTable(self.name, "parquet", "append", path=self.folder)
         return self.spark.table(self.name)
 
 
+def _at_relays(sent: DataFrame, route: Route) -> DataFrame:
+    """Deal the packets for each range to as many relays as leaves each of them about one block's worth of keys."""
+    per_range = -(-route.n_blocks // route.n_ranges)
+    relay = f"(bigint(length) * {route.n_ranges} + shard) * {per_range} + pmod(xxhash64(block), {per_range})"
+    return sent.withColumn("relay", F.expr(relay)).repartition("relay")
+
+
+def _forward(relayed: DataFrame, onward: Route) -> DataFrame:
+    def merge(held: pa.Table) -> pa.Table:
+        length, relay = (held[name][0].as_py() for name in ("length", "relay"))
+        return pa.table(packets(length, *sum_packets(held), onward.n_ranges, relay))
+
+    return relayed.groupBy("relay").applyInArrow(merge, PACKETS)
+
+
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    parts = [(row["field"], *contents(row)) for row in stored.to_pylist()] if len(asked) else []
+    return _replies(asked, [(row["field"], *contents(row)) for row in stored.to_pylist()] if len(asked) else [])
+
+
+def _replies(asked: pa.Table, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Answer from ``parts``, each of which is the number of its first field, its keys and their values."""
     n_fields = max((field + len(values) for field, _, values in parts), default=0)
     replies = []
     for request in asked["keys"].to_pylist():

@@ -5,6 +5,8 @@ The results are reports: digests stand in for bulky outputs, so that two runs ca
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ END_OF_DOCUMENT = 2
 QUALITY_CUT = 0.3
 
 
+def plain_sql(name: str) -> str:
+    """A DuckDB statement from the ``sql`` folder, which states a report's columns a second time for the tests."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names, with the labels joined by commas."""
     scanned = licenses.scan_licenses(read_table(spark, folder))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from importlib.resources import files
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -45,7 +43,7 @@ def test_a_report_equals_its_plain_sql(spark, sample, odd_corpus, tidy_corpus, r
     for folder, same_documents in ((sample, sample), (odd_corpus, tidy_corpus)):
         database = duckdb.connect()
         database.read_parquet(f"{same_documents}/documents.parquet").create_view("documents")
-        expected = database.sql((files("lotline.llm") / "sql" / f"{statement}.sql").read_text())
+        expected = database.sql(queries.plain_sql(statement))
         assert_same_rows(report(spark, folder).select(expected.columns), expected.fetchall())
 
 

@@ -25,15 +25,15 @@ def test_odd_texts_get_the_textbook_scores(spark, odd_corpus):
         assert (row.base_score, row.score) == pytest.approx((base, model.score(texts[n])), rel=1e-9)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_any_order_agrees_with_the_textbook_over_many_blocks(spark, order):
+@pytest.mark.parametrize("order, fan_out, n_scored", [(1, 2, 300), (3, 4, 30)])
+def test_any_order_agrees_with_the_textbook_over_many_blocks_and_relays(spark, order, fan_out, n_scored):
     training = {n: prose(n, 150) for n in range(40)} | {50 + n: "always the same words" for n in range(9)}
-    texts = {0: training[0], 1: "always the same thing", 2: "", **{n: prose(-n, 80) for n in range(3, 30)}}
-    model = katz.train(documents(spark, training), order, block_bytes=6000)
+    texts = {0: training[0], 1: "always the same thing", 2: "", **{n: prose(-n, 80) for n in range(3, n_scored)}}
+    model = katz.train(documents(spark, training), order, block_bytes=6000, fan_out=fan_out)
     expected = Katz(training.values(), order)
     scores = {n: row.score for n, row in by_id(katz.score(documents(spark, texts), model)).items()}
     assert scores == pytest.approx({n: expected.score(text) for n, text in texts.items()}, rel=1e-9)
-    assert model.layout.n_shards > 4 and spark.catalog.listTables(pattern="ngrams*") == []
+    assert model.layout.route.n_shards > 4 and spark.catalog.listTables(pattern="ngrams*") == []
 
 
 def test_the_textbook_model_is_normalised():

@@ -35,5 +35,7 @@ def test_a_document_goes_only_if_it_loses_all_its_text(spark):
     assert {n: row.text for n, row in by_id(kept).items()} == {1: texts[1], 3: "", 4: ""}
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
+    corpus_pipeline.main(["--input", empty_corpus, "--output", str(tmp_path)])
+    assert all(spark.read.parquet(f"{tmp_path}/{name}").isEmpty() for name in ("pieces", "sequences"))
