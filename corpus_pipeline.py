@@ -3,19 +3,25 @@
 A stage takes the session, the documents that its predecessor kept, and the folder of the input tables. All but the
 last return documents with the columns they were given. In every stage, a null text counts as empty, a row without a
 ``doc_id`` goes, rows that share one become one, and an empty table gives an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.corpus import identified, read_table, stored, without
 from lotline.llm.exact_dedup import exact_duplicates
 from lotline.llm.near_dedup import near_duplicates
-from lotline.llm.packing import pack
+from lotline.llm.packing import assemble_sequences, pack
 from lotline.llm.queries import SEQUENCE_TOKENS, quality_scores, training_pieces
 from lotline.llm.repeats import remove_repeats
+from lotline.session import start_session
+from lotline.sinks.files import write_parquet
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack documents for training.")
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="gets the sequences and the list of pieces")
+    parser.add_argument("--pad-id", type=int, default=0, help="fills up a sequence; default: 0")
+    options = parser.parse_args(arguments)
+    pieces = run(start_session("corpus pipeline"), options.input)
+    write_parquet(pieces.drop("ids"), f"{options.output}/pieces")
+    write_parquet(assemble_sequences(pieces, SEQUENCE_TOKENS, options.pad_id), f"{options.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()
