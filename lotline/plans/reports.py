@@ -13,7 +13,6 @@ from lotline.functions.lookups import literal
 from lotline.functions.numbers import finite_or_zero, sum_money
 from lotline.functions.rules import IS_VACANT
 from lotline.operators.frames import named, with_blank_row
-from lotline.operators.keyed import numbered
 from lotline.plans.features import ALL_TABLES, handle_features, labelled_handles, per_listing
 from lotline.plans.records import described_services, distinct_services, unpaid_bills
 from lotline.policy import AS_OF_2019, POSSIBLE_BUILDING, POSSIBLE_LOT, VACANT_BUILDING, VACANT_LOT, Policy
@@ -22,6 +21,8 @@ from lotline.sources.tables import Source, open_tables
 # The tax that a labelled parcel owes if it is vacant, and otherwise 0.
 VACANT_ARREARS = f"if({IS_VACANT}, coalesce(Txbalance, 0), 0)"
 
+_URN_DIGITS = 4
+
 _STATUS_COUNTS = {
     "n_vacant_buildings": VACANT_BUILDING,
     "n_possible_buildings": POSSIBLE_BUILDING,
@@ -138,12 +139,22 @@ def field_check_sample(
     """
     labelled = labelled_handles(open_tables(spark, source, *ALL_TABLES), policy)
     lot = F.sha2(F.concat(F.lit(f"{draw or policy.as_of_year}:"), "Handle"), 256)
-    population = labelled.where("Handle IS NOT NULL").select(
-        "Handle", "VacStatus", *named(stratum="coalesce(rule_no, 0)", lot=F.unhex(lot))
+    tickets = named(stratum="coalesce(rule_no, 0)", lot=lot, urn=F.substring(lot, 1, _URN_DIGITS))
+    population = storage.checkpoint(labelled.where("Handle IS NOT NULL").select("Handle", "VacStatus", *tickets))
+    # Digests are uniform, so their first digits cut a stratum into small, even urns. Only the first few are ranked.
+    urns = population.groupBy("stratum", "urn").count().selectExpr(
+        "stratum",
+        "urn",
+        "sum(count) OVER (PARTITION BY stratum ORDER BY urn) - count AS n_before",
+        "sum(count) OVER (PARTITION BY stratum) AS n_parcels",
+    )
+    needed = storage.materialize(urns.where(F.col("n_before") < per_rule), "urns")
+    drawn = named(
+        draw_no="int(n_before + row_number() OVER (PARTITION BY stratum, urn ORDER BY lot))",
+        weight=f"n_parcels / least(n_parcels, {per_rule:d})",
     )
-    ranked = numbered(storage.checkpoint(population), ["stratum"], ["lot"], "draw_no", "n_parcels")
-    drawn = named(draw_no="int(draw_no)", weight=f"n_parcels / least(n_parcels, {per_rule:d})")
-    return ranked.where(F.col("draw_no") <= per_rule).select("Handle", "stratum", "VacStatus", *drawn)
+    ranked = population.join(needed, ["stratum", "urn"]).select("Handle", "stratum", "VacStatus", *drawn)
+    return ranked.where(F.col("draw_no") <= per_rule)
 
 
 def _with_status(per_parcel: DataFrame, labelled: DataFrame) -> DataFrame:

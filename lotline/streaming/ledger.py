@@ -112,6 +112,8 @@ def stream_monthly_services(
     )
     services = open_stream(spark, source, "services", files_per_batch)
     lines = services.withColumns({"posted_month": month_start(posted_at), "timing": timing})
+    # Only irregular lines are copied whole, so the others need not take their long remarks through the shuffle.
+    lines = lines.withColumn("remark", F.when(F.col("timing") != "on_time", F.col("remark")))
     catch_up(lines, f"{output}/checkpoints/monthly_services", on_batch)
     return totals.read()
 
