@@ -70,7 +70,7 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, block_bytes: int = 32 << 20
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` for every row, whatever its id.
 

@@ -22,6 +22,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # From a partition's batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and ``ids``.
 Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# A tokenizer goes to every task, so its size is checked.
+MAX_FILE_BYTES = 64 << 20
+
 _WORDS_PER_CALL = 256
 _MARKS = ".,;:!?\")*#$%&-"
 
@@ -37,6 +40,8 @@ def file_encoder(tokenizer_path: str, block_bytes: int = 32 << 20) -> Encoder:
     A tokenizer that discards white space and marks the ends of words is given each distinct word of a block
     once. Any other is given whole texts.
     """
+    if os.path.getsize(tokenizer_path) > MAX_FILE_BYTES:
+        raise ValueError(f"{tokenizer_path} is larger than {MAX_FILE_BYTES} bytes")
     definition = Path(tokenizer_path).read_text("utf-8")
     by_word = _encodes_word_by_word(Tokenizer.from_str(definition))
 
