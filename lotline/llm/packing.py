@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotline.llm.arrays import as_binary, as_lists, byte_view, expand, offsets_of
 from lotline.llm.corpus import identified, stored, texts_of
