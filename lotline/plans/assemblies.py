@@ -16,7 +16,7 @@ from lotline.operators.edges import EDGE, undirected_edges
 from lotline.operators.frames import compute_once, named, stack
 from lotline.operators.keyed import attach
 from lotline.plans.features import ALL_TABLES, labelled_handles, per_listing
-from lotline.plans.outlines import CENTER, usable, with_measures
+from lotline.plans.outlines import usable, with_measures
 from lotline.policy import AS_OF_2019, Policy
 from lotline.sinks.files import write_parquet
 from lotline.sources.tables import Source, open_tables
