@@ -25,19 +25,22 @@ from lotline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _RUN_BITS = 10
+_EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """``node`` and ``component`` for every node of an undirected graph with columns ``a`` and ``b``.
 
     Nodes are numbers or texts and must not be null. A component is named by an arbitrary one of its
     nodes. Each pass is checkpointed, so losing an executor repeats at most the current one.
+    ``n_edges``, if known, lets the first pass fill its tasks as the later ones do.
     """
     passes = []
     for seed in count():
-        roots = storage.checkpoint(_contract(edges, seed))
+        roots = storage.checkpoint(_contract(edges, seed, n_edges))
         passes.append(roots.where("is_lowest").select("node", "component"))
-        if roots.where("root <> component").isEmpty():
+        # These rows are what the edges of the next pass are made of.
+        if not (n_edges := roots.where("root <> component").count()):
             break
         edges = _edges_between(roots, passes[-1])
 
@@ -55,7 +58,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     return attach(components, lowest, "component").drop("component")
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, n_edges: int | None) -> DataFrame:
     """Each node's ``root`` in each partition that it is in, and as ``component`` the lowest-ranked of these."""
     node_type = dict(edges.dtypes)["a"]
     # A node has at most one row per partition, however many edges it has.
@@ -63,10 +66,12 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     # Rebalancing keeps the edges of a node together, but splits them if they would overfill a task.
     # Nodes with close numbers are often neighbors, so runs of them are kept together as well.
     locality = "a" if node_type == "string" else f"a >> {_RUN_BITS}"
+    dealt = edges.selectExpr("a", "b", f"{locality} AS locality").hint("rebalance", "locality")
+    # The more edges a task sees, the fewer passes are needed, so partitions that are far from full are merged.
+    if n_edges is not None:
+        dealt = dealt.coalesce(n_edges // _EDGES_PER_TASK + 1)
     return (
-        edges.selectExpr("a", "b", f"{locality} AS locality")
-        .hint("rebalance", "locality")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+        dealt.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
         .mapInArrow(_local_roots, f"node {node_type}, root {node_type}, rank bigint")
         .select(
             "node",
