@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from lotline.session import ship_with_tasks
@@ -24,7 +26,12 @@ def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     before, after = a != b[: len(a)], a != b[surplus:]
     if surplus + after.sum() + np.cumsum(before.astype(np.int32) - after).min(initial=0) <= limit:
         return True
-    rows, columns = a.tolist(), b.tolist()
+    # Equal beginnings and endings cost nothing, and each symbol that the other side lacks costs an edit.
+    head = before.argmax()
+    tail = min(after[::-1].argmax(), len(a) - head)
+    rows, columns = a[head : len(a) - tail].tolist(), b[head : len(b) - tail].tolist()
+    if len(columns) - (Counter(rows) & Counter(columns)).total() > limit:
+        return False
     band = surplus + _STRIP_ROWS // 2
     while banded_distance(rows, columns, min(band, limit)) > limit:
         if band >= limit:

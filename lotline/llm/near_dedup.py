@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ ship_with_tasks(__name__)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SKETCHED = "doc_id bigint, digest binary, n_words bigint, buckets array<bigint>"
-_BLOCK_MEMBERS = 256
+_LINKS = "a bigint, b bigint"
+_MEETING = ("bucket", "party", "block")
+_BLOCK_MEMBERS = 128
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -56,11 +59,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHas
     different = sketched.where("n_words > 0").join(originals.where("doc_id = original"), "doc_id", "semi")
 
     search = _LinkSearch(different, texts, Fraction(str(threshold)), scheme.min_agreeing)
-    links = search.verified(search.pairs_with_leaders())
-    groups = stored(connected_components(links), "groups")
-    further = search.verified(search.pairs_across(groups))
-    if not further.isEmpty():
-        groups = connected_components(links.union(further))
+    links = search.links_to_leaders()
+    n_links = links.count()
+    groups = stored(connected_components(links, n_links), "groups")
+    further = search.links_across(groups)
+    if n_further := further.count():
+        groups = connected_components(links.union(further), n_links + n_further)
 
     grouped = attach(originals, groups.toDF("original", "component"), "original", "left")
     members = stored(grouped.selectExpr("doc_id", "coalesce(component, original) AS component"), "members")
@@ -75,11 +79,11 @@ class _LinkSearch:
 
     def __init__(self, sketched: DataFrame, texts: DataFrame, threshold: Fraction, min_agreeing: int):
         self.threshold, self.min_agreeing = threshold, min_agreeing
-        entries = sketched.select("doc_id", "n_words", F.explode("buckets").alias("bucket"))
+        entries = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
         sizes = entries.groupBy("bucket").count().where("count > 1")
         suspects = (
             attach(entries, sizes, "bucket")
-            .groupBy("doc_id", "n_words")
+            .groupBy("doc_id")
             .agg(*named(buckets="sort_array(collect_list(struct(count, bucket))).bucket", centrality="sum(count)"))
             .where(F.size("buckets") >= min_agreeing)
         )
@@ -88,16 +92,44 @@ class _LinkSearch:
         prefix = f"explode(slice(buckets, 1, size(buckets) - {min_agreeing} + 1)) AS bucket"
         self.probes = self.suspects.drop("text").selectExpr("*", prefix)
 
-    def pairs_with_leaders(self) -> DataFrame:
-        """Each member of a bucket with the one that agrees most with all other texts."""
+    def links_to_leaders(self) -> DataFrame:
+        """The links from each member of a bucket to the one that agrees most with all other texts."""
         leaders = self.probes.groupBy("bucket").agg(*named(b="max(struct(centrality, doc_id)).doc_id"))
-        return attach(self.probes, leaders, "bucket").selectExpr("doc_id AS a", "b").where("a <> b").distinct()
+        pairs = attach(self.probes, leaders, "bucket").selectExpr("doc_id AS a", "b").where("a <> b").distinct()
+        # A leader may be hot, so the alignments run after the join on the members.
+        for side in "ba":
+            own = self.suspects.selectExpr(f"doc_id AS {side}", f"buckets AS buckets_{side}", f"text AS text_{side}")
+            pairs = pairs.join(own.hint("merge"), side)
+        candidates = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= self.min_agreeing)
+        align = partial(_align_pairs, threshold=self.threshold)
+        return stored(candidates.select("a", "b", "text_a", "text_b").mapInArrow(align, _LINKS), "links")
+
+    def links_across(self, groups: DataFrame) -> DataFrame:
+        """A link for every two groups that have one. Only members that meet a candidate fetch their texts."""
+        threshold, min_agreeing = self.threshold, self.min_agreeing
+
+        @F.arrow_udf("array<int>")
+        def with_candidates(buckets: pa.Array, meetings: pa.Array) -> pa.Array:
+            pairs = (_candidates(*(own.as_py() for own in meeting), min_agreeing) for meeting in zip(buckets, meetings))
+            return pa.array([sorted(set(chain.from_iterable(own))) for own in pairs], pa.list_(pa.int32()))
+
+        def align(meeting: pa.Table) -> pa.Table:
+            return _align_meeting(meeting, threshold, min_agreeing)
+
+        links = (
+            self._meetings(groups)
+            .withColumn("wanted", with_candidates("bucket", "members"))
+            .selectExpr(*_MEETING, "inline(transform(wanted, place -> members[place]))")
+            .join(self.suspects.select("doc_id", "text"), "doc_id")
+            .groupBy(*_MEETING)
+            .applyInArrow(align, _LINKS)
+        )
+        return stored(links, "links")
 
-    def pairs_across(self, groups: DataFrame) -> DataFrame:
-        """All candidates from different groups, each once.
+    def _meetings(self, groups: DataFrame) -> DataFrame:
+        """The buckets that hold several groups, cut into meetings of a bounded number of ``members``.
 
-        Only the members outside a bucket's largest group go looking. The bucket is dealt into blocks, which they
-        visit under separate join keys, and a pair leaves the join only if it is a candidate.
+        Only those outside a bucket's largest group go looking. They form parties, and each visits every block of it.
         """
         placed = self.probes.join(groups.toDF("doc_id", "own"), "doc_id", "left")
         placed = placed.withColumn("own", F.coalesce("own", "doc_id"))
@@ -107,28 +139,18 @@ class _LinkSearch:
             .groupBy("bucket")
             .agg(*named(largest="max(struct(count, own))", size="sum(count)"))
             .where("largest.count < size")
-            .selectExpr("bucket", "largest.own AS largest", f"ceil(size / {_BLOCK_MEMBERS}) AS n_blocks")
         )
-        members = stored(placed.join(stored(mixed, "mixed"), "bucket"), "unsettled")
-        visitors = members.where("own <> largest").selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
-        hosts = members.selectExpr("*", "pmod(xxhash64(doc_id), n_blocks) AS block")
-        is_candidate = f"""
-            a.bucket = b.bucket AND a.block = b.block AND a.own <> b.own AND (b.own = b.largest OR a.doc_id < b.doc_id)
-            AND least(a.n_words, b.n_words) + 1 >= {float(self.threshold)}d * greatest(a.n_words, b.n_words)
-            AND size(array_intersect(a.buckets, b.buckets)) >= {self.min_agreeing}
-            AND get(array_intersect(a.buckets, b.buckets), 0) = a.bucket
-        """
-        met = visitors.alias("a").join(hosts.hint("merge").alias("b"), F.expr(is_candidate))
-        return met.selectExpr("a.doc_id AS a", "b.doc_id AS b")
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are links. ``b`` may be hot, so the alignments run after the join on ``a``."""
-        for side in "ba":
-            own = self.suspects.selectExpr(f"doc_id AS {side}", f"buckets AS buckets_{side}", f"text AS text_{side}")
-            pairs = pairs.join(own.hint("merge"), side)
-        candidates = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= self.min_agreeing)
-        align = partial(_aligned_pairs, threshold=self.threshold)
-        return stored(candidates.select("a", "b", "text_a", "text_b").mapInArrow(align, "a bigint, b bigint"), "links")
+        members = attach(placed, mixed, "bucket").withColumn("outside", F.expr("own <> largest.own"))
+        n_parties, n_blocks = (f"ceil(({size}) / {_BLOCK_MEMBERS})" for size in ("size - largest.count", "size"))
+        roles = {
+            "visits": "if(outside, array(true, false), array(false))",
+            "party": f"if(visits, array(pmod(xxhash64(doc_id), {n_parties})), sequence(0, {n_parties} - 1))",
+            "block": f"if(visits, sequence(0, {n_blocks} - 1), array(pmod(xxhash64(doc_id), {n_blocks})))",
+        }
+        for name, values in roles.items():
+            members = members.withColumn(name, F.explode(F.expr(values)))
+        member = F.struct("doc_id", "buckets", "own", "outside", "visits")
+        return members.groupBy(*_MEETING).agg(F.collect_list(member).alias("members"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], scheme: OrderMinHash) -> Iterator[pa.RecordBatch]:
@@ -142,9 +164,42 @@ def _sketch(batches: Iterator[pa.RecordBatch], scheme: OrderMinHash) -> Iterator
         yield pa.record_batch({"doc_id": part["doc_id"], "digest": digests, "n_words": counts, "buckets": buckets})
 
 
-def _aligned_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _candidates(bucket: int, members: list[dict], min_agreeing: int) -> Iterator[tuple[int, int]]:
+    """The places of the visitors and hosts from different groups that share enough buckets, but no smaller one."""
+    bits = {}
+    masks = [sum(bits.setdefault(shared, 1 << len(bits)) for shared in member["buckets"]) for member in members]
+    hosts = [(place, member) for place, member in enumerate(members) if not member["visits"]]
+    for a, visitor in enumerate(members):
+        if visitor["visits"]:
+            smaller = sum(map(bits.get, visitor["buckets"][: visitor["buckets"].index(bucket)]))
+            for b, host in hosts:
+                if masks[b] & smaller or (masks[a] & masks[b]).bit_count() < min_agreeing:
+                    continue
+                if not host["outside"] or visitor["own"] < host["own"]:
+                    yield a, b
+
+
+def _align_meeting(meeting: pa.Table, threshold: Fraction, min_agreeing: int) -> pa.Table:
+    members, words = meeting.drop_columns("text").to_pylist(), _words_of(meeting["text"].combine_chunks())
+    links = {}
+    for a, b in _candidates(members[0]["bucket"], members, min_agreeing):
+        groups = members[a]["own"], members[b]["own"]
+        if groups not in links and _are_alike(words[a], words[b], threshold):
+            links[groups] = members[a]["doc_id"], members[b]["doc_id"]
+    return pa.table(list(np.array(list(links.values()), np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _align_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, column="text_a"):
-        sides = [hash_words(part[side], _SEPARATORS) for side in ("text_a", "text_b")]
-        pairs = zip(*(np.split(words, np.cumsum(counts)[:-1]) for words, counts in sides))
-        is_link = [within_edits(a, b, int((1 - threshold) * max(len(a), len(b)))) for a, b in pairs]
+        is_link = [_are_alike(a, b, threshold) for a, b in zip(_words_of(part["text_a"]), _words_of(part["text_b"]))]
         yield part.select(["a", "b"]).filter(pa.array(is_link))
+
+
+def _words_of(texts: pa.Array) -> list[np.ndarray]:
+    words, counts = hash_words(texts, _SEPARATORS)
+    return np.split(words, np.cumsum(counts)[:-1])
+
+
+def _are_alike(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> bool:
+    kept, of = threshold.as_integer_ratio()
+    return within_edits(a, b, (of - kept) * max(len(a), len(b)) // of)
