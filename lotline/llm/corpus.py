@@ -1,7 +1,8 @@
 """What the operators expect of a table of documents, and how they treat its odd rows.
 
-A table needs an integer ``doc_id`` and a ``text``. A null text counts as empty. Other columns are never
-mistaken for an operator's own, whatever they are called.
+A table needs an integer ``doc_id`` and a ``text``. A null text counts as empty, and a long one is processed
+whole, so it must fit in a task's memory. Other columns are never mistaken for an operator's own, whatever they are
+called, and may hold nulls.
 
 Operators that work row by row give one result per row, whatever its id. Operators that relate documents
 to each other see the table through ``identified``.
