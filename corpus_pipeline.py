@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the input tables. All but the
 last return documents with the columns they were given. In every stage, a null text counts as empty, a row without a
-``doc_id`` goes, rows that share one become one, and an empty table gives an empty table.
+``doc_id`` goes, rows that share one become one, and an empty table gives an empty table. Texts of any length are
+processed whole, ties go by ``doc_id``, and further columns pass through whatever they are called or hold.
 
 Run it as ``spark-submit corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
