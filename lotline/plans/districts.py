@@ -219,10 +219,11 @@ def _count_by_owner(deliveries: DataFrame, **tallies: Tables) -> DataFrame:
 
 def _drawn_differently(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """``delivery_id`` and ``Handle`` of each edge of a delivered handle that only one side has."""
-    compared = attach(stored, delivered.select("delivery_id", "Handle").distinct(), "Handle")
-    sides = stack([delivered.withColumn("is_new", F.lit(True)), compared.withColumn("is_new", F.lit(False))])
+    parcels = delivered.select("delivery_id", "Handle").distinct()
+    stored_edges = undirected_edges(stored.join(parcels, "Handle", "left_semi"), "Handle").distinct()
+    sides = {False: attach(stored_edges, parcels, "Handle"), True: undirected_edges(delivered, "delivery_id", "Handle")}
     return (
-        undirected_edges(sides, "delivery_id", "Handle", "is_new")
+        stack(edges.withColumn("is_new", F.lit(is_new)) for is_new, edges in sides.items())
         .groupBy("delivery_id", "Handle", *EDGE)
         .agg(*named(is_one_sided="min(is_new) = max(is_new)"))
         .where("is_one_sided")
