@@ -68,14 +68,28 @@ class Vocabulary:
         places = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[places] == pairs, self._merged[places], _NONE)
 
+    def to_bytes(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """What each list of ids stands for."""
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        parts = [pa.array([], pa.binary())]
+        for start, stop in ranges_of(counts, _STEP):
+            data, offsets = byte_view(self.tokens.take(lists[start:stop].flatten()))
+            parts.append(as_binary(data, offsets[offsets_of(counts[start:stop])]))
+        return pa.concat_arrays(parts)
+
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    pattern: str = SPLIT_PATTERN,
+    round_trip: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` for every row, whatever its id.
 
     There are no special tokens; their names are ordinary text. Null and empty texts have no ids, and an empty
-    table gives no rows. ``block_bytes`` of text are replayed together, which bounds memory and changes no result.
+    table gives no rows. ``round_trip`` adds what ``decode`` would, without sending the ids to a second Python
+    worker. ``block_bytes`` of text are replayed together, which bounds memory and changes no result.
     """
     splitter = regex.compile(pattern)
 
@@ -83,9 +97,11 @@ def encode(
         return pa.array([splitter.findall(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return encode_distinct(batches, split, lambda words: MergeReplay(words, vocabulary).run(), block_bytes)
+        for batch in encode_distinct(batches, split, lambda words: MergeReplay(words, vocabulary).run(), block_bytes):
+            yield batch.append_column("decoded", vocabulary.to_bytes(batch["ids"])) if round_trip else batch
 
-    return texts_of(docs).mapInArrow(encode_partition, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else "")
+    return texts_of(docs).mapInArrow(encode_partition, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -93,16 +109,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list counts as empty. An id that the vocabulary lacks is an error.
     """
-    tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
-        counts = lists.value_lengths().fill_null(0).to_numpy()
-        parts = [pa.array([], pa.binary())]
-        for start, stop in ranges_of(counts, _STEP):
-            data, offsets = byte_view(tokens.take(lists[start:stop].flatten()))
-            parts.append(as_binary(data, offsets[offsets_of(counts[start:stop])]))
-        return pa.concat_arrays(parts)
+        return vocabulary.to_bytes(lists)
 
     return encoded.withColumn("decoded", to_bytes("ids"))
 

@@ -41,7 +41,7 @@ def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, and the digests of its ids and of their decoded bytes."""
     vocabulary = byte_bpe.Vocabulary.load(vocabulary_path("byte_bpe_50k.tiktoken", tokenizer_folder))
-    return byte_bpe.decode(byte_bpe.encode(read_table(spark, folder), vocabulary), vocabulary).select(
+    return byte_bpe.encode(read_table(spark, folder), vocabulary, round_trip=True).select(
         "doc_id",
         *named(
             n_tokens="bigint(size(ids))",

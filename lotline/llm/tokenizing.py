@@ -21,6 +21,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # From a partition's batches of ``doc_id`` and ``text`` to batches of ``doc_id`` and ``ids``.
 Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+ToLists = Callable[[pa.Array], pa.ListArray]
 
 # A tokenizer goes to every task, so its size is checked.
 MAX_FILE_BYTES = 64 << 20
@@ -55,26 +56,29 @@ def file_encoder(tokenizer_path: str, block_bytes: int = 32 << 20) -> Encoder:
 
 
 def encode_distinct(
-    batches: Iterable[pa.RecordBatch],
-    split: Callable[[pa.Array], pa.ListArray],
-    encode: Callable[[pa.Array], pa.ListArray],
-    block_bytes: int,
+    batches: Iterable[pa.RecordBatch], split: ToLists, encode: ToLists, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """``split`` the texts into words, ``encode`` the distinct words of each block, and join their ids again."""
     for block in blocks(batches, block_bytes):
-        doc_ids, counts, words = [], [], []
-        while block:
-            part = block.pop(0)
-            lists = split(part["text"])
-            doc_ids.append(pa.concat_arrays([part["doc_id"]]))
-            counts.append(lists.value_lengths().to_numpy())
-            words.append(lists.flatten())
-        words = pa.chunked_array(words).dictionary_encode()
-        encoded = encode(words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.string()))
-        words = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32()).combine_chunks()
-        for ids, n_words in zip(doc_ids, counts):
-            own, words = words[: n_words.sum()], words[n_words.sum() :]
-            yield pa.record_batch([ids, joined_entries(own, n_words, encoded)], ["doc_id", "ids"])
+        yield from _encode_block(block, split, encode)
+        # Workers outlive their tasks, and Arrow would keep the block's memory for as long.
+        pa.default_memory_pool().release_unused()
+
+
+def _encode_block(block: list[pa.RecordBatch], split: ToLists, encode: ToLists) -> Iterator[pa.RecordBatch]:
+    doc_ids, counts, words = [], [], []
+    while block:
+        part = block.pop(0)
+        lists = split(part["text"])
+        doc_ids.append(pa.concat_arrays([part["doc_id"]]))
+        counts.append(lists.value_lengths().to_numpy())
+        words.append(lists.flatten())
+    words = pa.chunked_array(words).dictionary_encode()
+    encoded = encode(words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.string()))
+    words = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32()).combine_chunks()
+    for ids, n_words in zip(doc_ids, counts):
+        own, words = words[: n_words.sum()], words[n_words.sum() :]
+        yield pa.record_batch([ids, joined_entries(own, n_words, encoded)], ["doc_id", "ids"])
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
