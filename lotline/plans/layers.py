@@ -77,7 +77,7 @@ def spatial_export(
     parcels = spread(open_table(spark, source, "parcels"), "row_no")
     number = canonical_number(F.col("handle"))
     layers = compute_once(written, number=number).groupBy("number", *named(layer=_LAYER)).count()
-    vacant = attach(compute_once(parcels, number=number), layers, "number")
+    vacant = spread(attach(compute_once(parcels, number=number), layers, "number"), "row_no")
     return write_layers(vacant.select("layer", "row_no", "count", "outline"), output, source_system)
 
 
