@@ -15,20 +15,27 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import as_binary, as_lists, byte_view, expand, offsets_of, ranges_of, run_lengths, run_starts
+from lotline.llm.arrays import (
+    as_binary,
+    as_lists,
+    byte_view,
+    expand,
+    joined_entries,
+    offsets_of,
+    ranges_of,
+    run_lengths,
+    run_starts,
+)
 from lotline.llm.corpus import texts_of
-from lotline.llm.tokenizing import encode_distinct
+from lotline.llm.tokenizing import encode_distinct, unsplit
+from lotline.llm.word_splitting import SPLIT_PATTERN, spaced_chunks, split_words
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How GPT-2 style vocabularies cut a text into words. No token crosses a cut.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The vocabulary goes to every task, so its size is checked.
 MAX_TOKENS = 1 << 20
 
@@ -91,13 +98,16 @@ def encode(
     table gives no rows. ``round_trip`` adds what ``decode`` would, without sending the ids to a second Python
     worker. ``block_bytes`` of text are replayed together, which bounds memory and changes no result.
     """
-    splitter = regex.compile(pattern)
+    cut = spaced_chunks if pattern == SPLIT_PATTERN else unsplit
 
-    def split(texts: pa.Array) -> pa.ListArray:
-        return pa.array([splitter.findall(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.string()))
+    def encode_chunks(chunks: pa.Array) -> pa.ListArray:
+        lists = split_words(chunks, pattern)
+        words = lists.flatten().dictionary_encode()
+        replayed = MergeReplay(words.dictionary, vocabulary).run()
+        return joined_entries(words.indices, lists.value_lengths().to_numpy(), replayed)
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encode_distinct(batches, split, lambda words: MergeReplay(words, vocabulary).run(), block_bytes):
+        for batch in encode_distinct(batches, cut, encode_chunks, block_bytes):
             yield batch.append_column("decoded", vocabulary.to_bytes(batch["ids"])) if round_trip else batch
 
     schema = "doc_id bigint, ids array<int>" + (", decoded binary" if round_trip else "")

@@ -49,7 +49,7 @@ def file_encoder(tokenizer_path: str, block_bytes: int = 32 << 20) -> Encoder:
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        split, encode = (pc.ascii_split_whitespace, _encode_words) if by_word else (_unsplit, _encode_texts)
+        split, encode = (pc.ascii_split_whitespace, _encode_words) if by_word else (unsplit, _encode_texts)
         return encode_distinct(batches, split, partial(encode, definition), block_bytes)
 
     return encode_partition
@@ -104,7 +104,8 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _unsplit(texts: pa.Array) -> pa.ListArray:
+def unsplit(texts: pa.Array) -> pa.ListArray:
+    """Each text as its own only word."""
     return as_lists(texts, np.ones(len(texts), int))
 
 

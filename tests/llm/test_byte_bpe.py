@@ -9,10 +9,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotline.llm.byte_bpe import SPLIT_PATTERN, MergeReplay, Vocabulary, decode, encode
+from lotline.llm.byte_bpe import MergeReplay, Vocabulary, decode, encode
 from lotline.llm.corpus import read_table
 from lotline.llm.queries import bpe_round_trip
 from lotline.llm.tokenizing import vocabulary_path
+from lotline.llm.word_splitting import SPLIT_PATTERN, spaced_chunks, split_words
 from tests.llm.samples import by_id, documents, odd_texts
 
 
@@ -41,6 +42,29 @@ def test_small_blocks_and_another_vocabulary_agree_with_tiktoken(spark, sample):
     assert all(encoded[row.doc_id].ids == expected.encode_ordinary(row.text) for row in docs.collect())
 
 
+def test_letters_of_all_unicode_versions_are_split_as_by_tiktoken(spark):
+    vocabulary, expected = loaded()
+    points = [point for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
+    texts = {n: " ".join(f"{chr(point)}'s" for point in points[n::4]) for n in range(4)}
+    encoded = by_id(encode(documents(spark, texts), vocabulary))
+    assert all(encoded[n].ids == expected.encode_ordinary(text) for n, text in texts.items())
+
+
+def test_another_pattern_sees_whole_texts(spark):
+    pattern, texts = r"\S+ ?|\s", {1: "spaces end the words, même là", 2: None}
+    vocabulary, expected = loaded(pattern=pattern)
+    encoded = by_id(encode(documents(spark, texts), vocabulary, pattern))
+    assert all(encoded[n].ids == expected.encode_ordinary(text or "") for n, text in texts.items())
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("as'1.é漢 \t\n\x1c\x85\xa0\u1680\u2003\u3000", max_size=25), min_size=1, max_size=5))
+def test_chunks_have_the_words_of_their_text(texts):
+    texts = pa.array(["skipped", *texts])[1:]
+    by_chunk = [split_words(chunks.values, SPLIT_PATTERN).flatten().to_pylist() for chunks in spaced_chunks(texts)]
+    assert by_chunk == split_words(texts, SPLIT_PATTERN).to_pylist()
+
+
 def test_every_row_has_a_result_whatever_its_id(spark):
     vocabulary, _ = loaded()
     encoded = encode(documents(spark, [(None, ""), (1, None), (1, None)]), vocabulary)
