@@ -3,6 +3,9 @@
 A paragraph ends at a line feed. A section ends after an empty paragraph, and after about one in eight of the
 others, chosen by their hashes. Borders thus depend on content and not on position, so an insertion changes one
 branch and not all that follow it. Each level is hashed with a prefix of its own.
+
+Below each paragraph hang short hashes of its sentences. They play no part in equality, but show how much of a changed
+paragraph is left, which matters for texts without line feeds.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from lotline.llm.corpus import identified, stored, texts_of
 from lotline.operators.frames import named
 
 _EMPTY_PARAGRAPH = hashlib.sha256(b"paragraph:").hexdigest()
+_BETWEEN_SENTENCES = "[.!?] +|[。！？]"
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -27,14 +31,15 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A text's ``root`` and ``sections``. Two texts are equal exactly if their roots are.
 
-    A section has a ``hash``, the number of its ``first`` paragraph, from 0, and the hashes of its ``paragraphs``.
+    A section has a ``hash``, the number of its ``first`` paragraph, from 0, and its ``paragraphs``. Each of these has a
+    ``hash`` and the 64-bit hashes of its ``sentences``.
     """
 
     def tree(sections: Column) -> Column:
         return F.struct(*named(root=_hash("root", F.array_join(sections["hash"], "")), sections=sections))
 
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: _hash("paragraph", line))
-    return _let(_let(leaves, _sections), tree)
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
+    return _let(_let(paragraphs, _sections), tree)
 
 
 def likeness(tree: Column, other: Column) -> Column:
@@ -52,7 +57,7 @@ def first_edit(tree: Column, other: Column) -> Column:
 
     def within(number: Column) -> Column:
         a, b = F.get(tree["sections"], number), F.get(other["sections"], number)
-        paragraph = _first_difference(a["paragraphs"], b["paragraphs"])
+        paragraph = _first_difference(a["paragraphs"]["hash"], b["paragraphs"]["hash"])
         return F.coalesce(a["first"], b["first"]) + F.coalesce(paragraph, F.lit(0))
 
     section = _first_difference(tree["sections"]["hash"], other["sections"]["hash"])
@@ -75,7 +80,7 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         for side in ("removed", "added")
     )
     removed, added = (
-        sections.selectExpr("doc_id", "change", "first", "posexplode(paragraphs) AS (place, hash)")
+        sections.selectExpr("doc_id", "change", "first", "posexplode(paragraphs.hash) AS (place, hash)")
         for sections in _unmatched(removed, added)
     )
     removed, added = _unmatched(removed, added)
@@ -86,24 +91,32 @@ def _unmatched(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a.join(b, ["doc_id", "hash"], "anti"), b.join(a, ["doc_id", "hash"], "anti")
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(line: Column) -> Column:
+    sentences = F.array_remove(F.split(line, _BETWEEN_SENTENCES), "")
+    hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+    return F.struct(*named(hash=_hash("paragraph", line), sentences=hashes))
+
+
+def _sections(paragraphs: Column) -> Column:
     def is_last(count: Column) -> Column:
-        leaf = leaves[count - 1]
-        return (count == F.size(leaves)) | (leaf == _EMPTY_PARAGRAPH) | (leaf < "2")
+        own = F.get(paragraphs, count - 1)["hash"]
+        return (count == F.size(paragraphs)) | (own == _EMPTY_PARAGRAPH) | (own < "2")
 
     def section(first: Column, end: Column) -> Column:
-        own = F.slice(leaves, first + 1, end - first)
-        return F.struct(*named(hash=_hash("section", F.array_join(own, "")), first=first, paragraphs=own))
+        own = F.slice(paragraphs, first + 1, end - first)
+        return F.struct(*named(hash=_hash("section", F.array_join(own["hash"], "")), first=first, paragraphs=own))
 
     return _let(
-        F.filter(F.sequence(F.lit(1), F.size(leaves)), is_last),
+        F.filter(F.sequence(F.lit(1), F.size(paragraphs)), is_last),
         lambda ends: F.transform(ends, lambda end, n: section(F.coalesce(F.get(ends, n - 1), F.lit(0)), end)),
     )
 
 
 def _nodes(tree: Column) -> Column:
     sections = tree["sections"]
-    return F.array_distinct(F.concat(F.array(tree["root"]), sections["hash"], F.flatten(sections["paragraphs"])))
+    paragraphs = F.flatten(sections["paragraphs"])
+    sentences = F.flatten(paragraphs["sentences"]).cast("array<string>")
+    return F.array_distinct(F.concat(F.array(tree["root"]), sections["hash"], paragraphs["hash"], sentences))
 
 
 def _first_difference(a: Column, b: Column) -> Column:

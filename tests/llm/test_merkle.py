@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ LINES = [f"Paragraph number {n}." for n in range(60)]
 
 
 def nodes_by_hand(text: str | None) -> list[str]:
-    """The root, and then all other hashes."""
+    """The root, and then all other nodes. Sentences stand for their own hashes."""
 
     def digest(level: str, content: str) -> str:
         return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
@@ -24,7 +25,8 @@ def nodes_by_hand(text: str | None) -> list[str]:
         if not line or groups[-1][-1][0] in "01":
             groups.append([])
     sections = [digest("section", "".join(group)) for group in groups if group]
-    return [digest("root", "".join(sections)), *sections, *(leaf for group in groups for leaf in group)]
+    sentences = filter(None, re.split("[.!?] +|[。！？\n]", text or ""))
+    return [digest("root", "".join(sections)), *sections, *(leaf for group in groups for leaf in group), *sentences]
 
 
 def test_every_row_gets_the_root_of_its_text(spark, odd_corpus, empty_corpus):
@@ -51,6 +53,18 @@ def test_trees_tell_how_alike_texts_are_and_where_they_part(spark):
         assert (near, edit) == (pytest.approx(2 * len(x & y) / (len(x) + len(y))), expected)
 
 
+def test_likeness_sees_inside_a_changed_paragraph(spark):
+    cases = [
+        ("One. Two! Three? Four.", "One. Two! Five? Six.", 2 / 7),
+        ("一。二。三。", "一。二。四。", 2 / 6),
+        ("One. Two.", "One! Two.", 2 / 5),
+        ("One. Two.", "Three. Four.", 0.0),
+    ]
+    pairs = spark.createDataFrame(cases, "a string, b string, expected double")
+    rows = pairs.select(likeness(merkle_tree(pairs.a), merkle_tree(pairs.b)), "expected").collect()
+    assert all(near == pytest.approx(expected) for near, expected in rows)
+
+
 def test_edits_are_located_in_both_versions(spark):
     changed = ["First.", *LINES[:30], "Rewritten.", *LINES[31:]]
     old = documents(spark, {1: "\n".join(LINES), 2: "Same.", 3: "Gone.", 5: None})
