@@ -1,13 +1,16 @@
 """Cutting texts into the words of a byte-level BPE. No token crosses a cut.
 
-Matching the split pattern costs more than all the merges. So texts are first cut, as whole arrays, into chunks at
-places where the pattern is sure to cut, and the pattern then needs to see each distinct chunk only once.
+Matching the split pattern word by word is slow. So texts are first cut, as whole arrays, at places where the pattern
+is sure to cut. It then needs to see only the distinct chunks that are more than a word and its punctuation.
 """
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -22,6 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_PLAIN_CHUNK = r"^ ?\p{L}+[[:punct:]]*$"
 
 
 def spaced_chunks(texts: pa.Array) -> pa.ListArray:
@@ -33,11 +37,24 @@ def spaced_chunks(texts: pa.Array) -> pa.ListArray:
     # What follows a text's last byte belongs to another text.
     is_border[offsets - 1] = False
     is_border[offsets] = True
-    borders = np.flatnonzero(is_border)
-    return as_lists(as_binary(data, borders).view(pa.string()), np.diff(np.searchsorted(borders, offsets)))
+    return _cut(data, offsets, np.flatnonzero(is_border))
 
 
 def split_words(chunks: pa.Array, pattern: str) -> pa.ListArray:
+    """The same as ``matches``. Under ``SPLIT_PATTERN``, a plain chunk is simply cut where its letters end."""
+    if pattern != SPLIT_PATTERN:
+        return matches(chunks, pattern)
+    is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
+    plain, others = chunks.filter(is_plain), chunks.filter(pc.invert(is_plain))
+    data, offsets = byte_view(plain)
+    letter_ends = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(plain, string.punctuation)).to_numpy()
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[offsets] = is_border[letter_ends] = True
+    lists = pa.concat_arrays([matches(others, pattern), _cut(data, offsets, np.flatnonzero(is_border))])
+    return lists.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+
+def matches(chunks: pa.Array, pattern: str) -> pa.ListArray:
     """The matches of ``pattern`` in each chunk.
 
     ``regex`` is the faster engine, but takes up new Unicode letters sooner than the tokenizer libraries do. Beyond
@@ -53,3 +70,8 @@ def split_words(chunks: pa.Array, pattern: str) -> pa.ListArray:
     ranges = ranges_of(np.diff(byte_view(chunks)[1]), SLICE_BYTES)
     parts = [pa.array(list(map(words, chunks[start:stop].to_pylist())), lists) for start, stop in ranges]
     return pa.chunked_array(parts, lists).combine_chunks()
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, borders: np.ndarray) -> pa.ListArray:
+    """The pieces of each text between the ascending ``borders``, which include the texts' ``offsets``."""
+    return as_lists(as_binary(data, borders).view(pa.string()), np.diff(np.searchsorted(borders, offsets)))

@@ -13,7 +13,7 @@ from lotline.llm.byte_bpe import MergeReplay, Vocabulary, decode, encode
 from lotline.llm.corpus import read_table
 from lotline.llm.queries import bpe_round_trip
 from lotline.llm.tokenizing import vocabulary_path
-from lotline.llm.word_splitting import SPLIT_PATTERN, spaced_chunks, split_words
+from lotline.llm.word_splitting import SPLIT_PATTERN, matches, spaced_chunks, split_words
 from tests.llm.samples import by_id, documents, odd_texts
 
 
@@ -62,7 +62,7 @@ def test_another_pattern_sees_whole_texts(spark):
 def test_chunks_have_the_words_of_their_text(texts):
     texts = pa.array(["skipped", *texts])[1:]
     by_chunk = [split_words(chunks.values, SPLIT_PATTERN).flatten().to_pylist() for chunks in spaced_chunks(texts)]
-    assert by_chunk == split_words(texts, SPLIT_PATTERN).to_pylist()
+    assert by_chunk == matches(texts, SPLIT_PATTERN).to_pylist()
 
 
 def test_every_row_has_a_result_whatever_its_id(spark):
