@@ -5,12 +5,38 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from lotline.llm.arrays import ODD, as_binary, expand, mix, occurrence_numbers, offsets_of
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _STRIP_ROWS = 512
+_BITS_PER_WORD = 4
+
+
+def word_bitmaps(words: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """For each text, a bitmap with a hashed bit for every occurrence of a word. Its size is a power of two."""
+    text, _ = expand(counts)
+    labels = np.maximum(occurrence_numbers(mix(words) + text.view(np.uint64) * ODD), 1)
+    sizes = 1 << np.ceil(np.log2(np.maximum(counts * _BITS_PER_WORD, 64))).astype(np.int64)
+    offsets = offsets_of(sizes)
+    bits = np.zeros(offsets[-1], bool)
+    bits[offsets[text] + (mix(words + labels.astype(np.uint64)).view(np.int64) & (sizes[text] - 1))] = True
+    return as_binary(np.packbits(bits), offsets // 8)
+
+
+def fewest_edits(shorter: bytes, longer: bytes, surplus: int) -> int:
+    """A lower bound of two texts' edit distance, from their ``word_bitmaps`` and the difference of their lengths.
+
+    A bit that only one text has stands for at least one word that the other lacks.
+    """
+    a, b, size = int.from_bytes(shorter), int.from_bytes(longer), 8 * len(longer)
+    while size > 8 * len(shorter):
+        size //= 2
+        b = b >> size | b & ((1 << size) - 1)
+    return max(a.bit_count() + surplus, b.bit_count()) - (a & b).bit_count()
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:

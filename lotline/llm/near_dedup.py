@@ -7,6 +7,7 @@ exactly the connected components of these links, and no bucket is capped. Yet fe
 2. A text skips its most crowded buckets, as many as it can without losing a candidate. These hold boilerplate.
 3. In each bucket, all members are aligned with the most central one. That joins a group of any size in linear work.
 4. Only buckets that still hold several classes are searched further, and only across their classes.
+5. Texts are fetched only for pairs whose lengths and word bitmaps allow a link. That test never loses one.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.alignment import within_edits
+from lotline.llm.alignment import fewest_edits, within_edits, word_bitmaps
 from lotline.llm.arrays import as_lists, hash_words, slices
 from lotline.llm.corpus import identified, stored, texts_of
 from lotline.llm.order_minhash import OrderMinHash
@@ -34,18 +35,22 @@ from lotline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_SKETCHED = "doc_id bigint, digest binary, n_words bigint, buckets array<bigint>"
+_SKETCHED = "doc_id bigint, digest binary, n_words bigint, bitmap binary, buckets array<bigint>"
 _LINKS = "a bigint, b bigint"
 _MEETING = ("bucket", "party", "block")
 _BLOCK_MEMBERS = 128
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHash = OrderMinHash(k=2)) -> DataFrame:
     """Each document's ``class_id``, which is the smallest id in its class, the ``class_size``, and if it is ``kept``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. The similarity of two texts
     is 1 minus their edit distance in words over the longer one's length, and must reach ``threshold``.
 
+    Texts with a similarity of 0.8 may share no five words in a row, so word pairs are sketched. These keep a Jaccard
+    similarity of about 3/7 at worst, where 0.15% of the pairs agree in no sketch. More are missed if the texts have
+    only a few words, and a lower threshold needs a ``scheme`` with more sketches.
+
     Texts without words are alike only if they are equal, and null counts as empty. Texts shorter than a k-mer are
     alike only if their words are equal. An empty table gives no rows. For null and repeated ids see
     ``corpus.identified``.
@@ -78,7 +83,7 @@ class _LinkSearch:
     """The texts that share enough buckets with others to have a link, and the ways to pair them."""
 
     def __init__(self, sketched: DataFrame, texts: DataFrame, threshold: Fraction, min_agreeing: int):
-        self.threshold, self.min_agreeing = threshold, min_agreeing
+        self.texts, self.threshold, self.min_agreeing = texts, threshold, min_agreeing
         entries = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
         sizes = entries.groupBy("bucket").count().where("count > 1")
         suspects = (
@@ -87,20 +92,25 @@ class _LinkSearch:
             .agg(*named(buckets="sort_array(collect_list(struct(count, bucket))).bucket", centrality="sum(count)"))
             .where(F.size("buckets") >= min_agreeing)
         )
-        self.suspects = stored(suspects.join(texts, "doc_id"), "suspects")
+        self.suspects = stored(suspects.join(sketched.select("doc_id", "n_words", "bitmap"), "doc_id"), "suspects")
         # Prefix filter: of the buckets that two candidates share, the smallest has ``min_agreeing - 1`` larger ones.
         prefix = f"explode(slice(buckets, 1, size(buckets) - {min_agreeing} + 1)) AS bucket"
-        self.probes = self.suspects.drop("text").selectExpr("*", prefix)
+        self.probes = self.suspects.selectExpr("*", prefix)
 
     def links_to_leaders(self) -> DataFrame:
         """The links from each member of a bucket to the one that agrees most with all other texts."""
         leaders = self.probes.groupBy("bucket").agg(*named(b="max(struct(centrality, doc_id)).doc_id"))
         pairs = attach(self.probes, leaders, "bucket").selectExpr("doc_id AS a", "b").where("a <> b").distinct()
-        # A leader may be hot, so the alignments run after the join on the members.
+        # A leader may be hot, so the comparisons run after the join on the members.
         for side in "ba":
-            own = self.suspects.selectExpr(f"doc_id AS {side}", f"buckets AS buckets_{side}", f"text AS text_{side}")
+            own = self.suspects.selectExpr(f"doc_id AS {side}", f"struct(buckets, n_words, bitmap) AS of_{side}")
             pairs = pairs.join(own.hint("merge"), side)
-        candidates = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= self.min_agreeing)
+        agreeing = pairs.where(F.size(F.array_intersect("of_a.buckets", "of_b.buckets")) >= self.min_agreeing)
+        candidates = stored(agreeing.mapInArrow(partial(_screen_pairs, threshold=self.threshold), _LINKS), "pairs")
+        wanted = candidates.selectExpr("explode(array(a, b)) AS doc_id").distinct()
+        texts = stored(self.texts.join(wanted, "doc_id", "semi"), "paired-texts")
+        for side in "ba":
+            candidates = candidates.join(texts.toDF(side, f"text_{side}").hint("merge"), side)
         align = partial(_align_pairs, threshold=self.threshold)
         return stored(candidates.select("a", "b", "text_a", "text_b").mapInArrow(align, _LINKS), "links")
 
@@ -110,21 +120,22 @@ class _LinkSearch:
 
         @F.arrow_udf("array<int>")
         def with_candidates(buckets: pa.Array, meetings: pa.Array) -> pa.Array:
-            pairs = (_candidates(*(own.as_py() for own in meeting), min_agreeing) for meeting in zip(buckets, meetings))
+            pairs = (
+                _candidates(bucket.as_py(), members.as_py(), threshold, min_agreeing)
+                for bucket, members in zip(buckets, meetings)
+            )
             return pa.array([sorted(set(chain.from_iterable(own))) for own in pairs], pa.list_(pa.int32()))
 
         def align(meeting: pa.Table) -> pa.Table:
             return _align_meeting(meeting, threshold, min_agreeing)
 
-        links = (
+        wanted = (
             self._meetings(groups)
             .withColumn("wanted", with_candidates("bucket", "members"))
             .selectExpr(*_MEETING, "inline(transform(wanted, place -> members[place]))")
-            .join(self.suspects.select("doc_id", "text"), "doc_id")
-            .groupBy(*_MEETING)
-            .applyInArrow(align, _LINKS)
         )
-        return stored(links, "links")
+        members = stored(wanted, "meetings").join(self.texts, "doc_id")
+        return stored(members.groupBy(*_MEETING).applyInArrow(align, _LINKS), "links")
 
     def _meetings(self, groups: DataFrame) -> DataFrame:
         """The buckets that hold several groups, cut into meetings of a bounded number of ``members``.
@@ -149,7 +160,7 @@ class _LinkSearch:
         }
         for name, values in roles.items():
             members = members.withColumn(name, F.explode(F.expr(values)))
-        member = F.struct("doc_id", "buckets", "own", "outside", "visits")
+        member = F.struct("doc_id", "n_words", "bitmap", "buckets", "own", "outside", "visits")
         return members.groupBy(*_MEETING).agg(F.collect_list(member).alias("members"))
 
 
@@ -161,11 +172,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], scheme: OrderMinHash) -> Iterator
             for own, text in zip(np.split(words, np.cumsum(counts)), part["text"])
         ]
         buckets = as_lists(scheme.sketch(words, counts).ravel().view(np.int64), np.full(len(part), scheme.n_sketches))
-        yield pa.record_batch({"doc_id": part["doc_id"], "digest": digests, "n_words": counts, "buckets": buckets})
+        columns = [part["doc_id"], digests, counts, word_bitmaps(words, counts), buckets]
+        yield pa.record_batch(columns, ["doc_id", "digest", "n_words", "bitmap", "buckets"])
 
 
-def _candidates(bucket: int, members: list[dict], min_agreeing: int) -> Iterator[tuple[int, int]]:
-    """The places of the visitors and hosts from different groups that share enough buckets, but no smaller one."""
+def _candidates(bucket: int, members: list[dict], threshold: Fraction, min_agreeing: int) -> Iterator[tuple[int, int]]:
+    """The places of the visitors and hosts that may link two groups and share enough buckets, but no smaller one."""
     bits = {}
     masks = [sum(bits.setdefault(shared, 1 << len(bits)) for shared in member["buckets"]) for member in members]
     hosts = [(place, member) for place, member in enumerate(members) if not member["visits"]]
@@ -175,20 +187,26 @@ def _candidates(bucket: int, members: list[dict], min_agreeing: int) -> Iterator
             for b, host in hosts:
                 if masks[b] & smaller or (masks[a] & masks[b]).bit_count() < min_agreeing:
                     continue
-                if not host["outside"] or visitor["own"] < host["own"]:
+                if (not host["outside"] or visitor["own"] < host["own"]) and _may_be_alike(visitor, host, threshold):
                     yield a, b
 
 
 def _align_meeting(meeting: pa.Table, threshold: Fraction, min_agreeing: int) -> pa.Table:
     members, words = meeting.drop_columns("text").to_pylist(), _words_of(meeting["text"].combine_chunks())
     links = {}
-    for a, b in _candidates(members[0]["bucket"], members, min_agreeing):
+    for a, b in _candidates(members[0]["bucket"], members, threshold, min_agreeing):
         groups = members[a]["own"], members[b]["own"]
         if groups not in links and _are_alike(words[a], words[b], threshold):
             links[groups] = members[a]["doc_id"], members[b]["doc_id"]
     return pa.table(list(np.array(list(links.values()), np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
+def _screen_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        possible = [_may_be_alike(a.as_py(), b.as_py(), threshold) for a, b in zip(batch["of_a"], batch["of_b"])]
+        yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+
 def _align_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, column="text_a"):
         is_link = [_are_alike(a, b, threshold) for a, b in zip(_words_of(part["text_a"]), _words_of(part["text_b"]))]
@@ -200,6 +218,17 @@ def _words_of(texts: pa.Array) -> list[np.ndarray]:
     return np.split(words, np.cumsum(counts)[:-1])
 
 
+def _may_be_alike(a: dict, b: dict, threshold: Fraction) -> bool:
+    if a["n_words"] > b["n_words"]:
+        a, b = b, a
+    surplus, limit = b["n_words"] - a["n_words"], _most_edits(b["n_words"], threshold)
+    return surplus <= limit and fewest_edits(a["bitmap"], b["bitmap"], surplus) <= limit
+
+
 def _are_alike(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> bool:
+    return within_edits(a, b, _most_edits(max(len(a), len(b)), threshold))
+
+
+def _most_edits(n_words: int, threshold: Fraction) -> int:
     kept, of = threshold.as_integer_ratio()
-    return within_edits(a, b, (of - kept) * max(len(a), len(b)) // of)
+    return (of - kept) * n_words // of

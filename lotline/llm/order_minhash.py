@@ -21,13 +21,13 @@ class OrderMinHash:
     A k-mer is ``k`` words in a row, labelled with the number of its occurrence in the text. A sketch takes the
     ``sampled`` k-mers that are smallest in a random order, and hashes them in the order of the text. Texts whose
     k-mers have Jaccard similarity J and the same order agree in a sketch with a chance of about ``J ** sampled``.
-    By default, one pair in a million is then missed at J = 0.8, and 85% are still found at J = 0.5.
+    An edit spoils up to ``k`` k-mers, so ``k`` must be well below the number of words from one edit to the next.
     """
 
     k: int = 5
     sampled: int = 2
     n_sketches: int = 32
-    min_agreeing: int = 8
+    min_agreeing: int = 1
 
     def __post_init__(self):
         if min(self.k, self.sampled, self.min_agreeing) < 1 or self.min_agreeing > self.n_sketches:

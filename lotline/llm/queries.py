@@ -61,7 +61,7 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies, by k-mers of five words and an edit similarity of 0.8."""
+    """Each document's class of near copies, by k-mers of two words and an edit similarity of 0.8."""
     return near_dedup.near_duplicates(read_table(spark, folder))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotline.llm.alignment import banded_distance, within_edits
+from lotline.llm.alignment import banded_distance, fewest_edits, within_edits, word_bitmaps
 from lotline.llm.arrays import hash_words
 from lotline.llm.near_dedup import near_duplicates
 from lotline.llm.order_minhash import OrderMinHash
@@ -39,6 +39,27 @@ def test_near_copies_are_caught_and_shared_passages_are_not(spark):
     assert found == {n: 1000 if n >= 1000 else n % 100 for n in texts}
 
 
+def test_scattered_edits_are_caught_down_to_the_threshold(spark):
+    # The copies are corrupted on purpose; all texts are made up for the test.
+    draw, texts = random.Random(2), []
+    for n, n_edits in enumerate([3, 4, 6, 8, 12] * 5):
+        words = prose(n, 40).split()
+        for place in sorted(draw.sample(range(40), n_edits), reverse=True):
+            words[place : place + 1] = draw.choice([[], [f"new{place}"], [f"new{place}", words[place]]])
+        texts += [prose(n, 40), " ".join(words)]
+    for every in (4, 5, 6, 7):
+        texts += [prose(100 + every, 40), edited(prose(100 + every, 40), every)]
+    words = [re.findall(r"\w+", text) for text in texts]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+    ]
+    found = by_id(near_duplicates(documents(spark, enumerate(texts))))
+    assert {n: row.class_id for n, row in found.items()} == classes(range(len(texts)), links)
+    assert 23 <= len(links) < len(texts) // 2
+
+
 def test_classes_are_those_of_all_candidate_pairs(spark):
     """The texts drift apart, so that buckets hold chains that no single member is close to."""
     draw, scheme, texts = random.Random(1), OrderMinHash(k=2, n_sketches=8, min_agreeing=2), [prose(3, 40)]
@@ -77,6 +98,14 @@ def test_the_band_is_exact_for_the_distances_within_it(a, b, band, strip_rows):
     assert within_edits(np.array(a), np.array(b), band) == (distance <= band)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(0, 70), *[st.lists(st.integers(0, 40), max_size=30)] * 2)
+def test_bitmaps_never_overstate_the_distance(n_shared, a, b):
+    a, b = sorted(([*range(n_shared), *a], [*range(n_shared), *b]), key=len)
+    bitmaps = word_bitmaps(np.array(a + b, np.uint64), np.array([len(a), len(b)])).to_pylist()
+    assert len(b) - len(a) <= fewest_edits(*bitmaps, len(b) - len(a)) <= edit_distance(a, b)
+
+
 def test_the_band_widens_for_a_long_shift():
     a = np.arange(5000)
     assert within_edits(a, a + 400, 800) and not within_edits(a, a + 400, 799)
