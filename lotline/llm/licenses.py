@@ -3,7 +3,8 @@
 A block, which is one line or paragraph, matches a template if it contains a given share of the template's
 distinct words. Words are ordered by their frequency in the corpus, and three filters, none of which can lose
 a match, leave few pairs to verify (Xiao et al., "Efficient similarity joins for near duplicate detection",
-2008). Everything runs as Spark SQL.
+2008). A notice that is wrapped over several lines is found by the same join with whole documents, whose runs of
+words are then verified. Everything runs as Spark SQL.
 """
 
 from __future__ import annotations
@@ -38,27 +39,35 @@ def scan_licenses(
     ``n_base`` counts the places where the words of a phrase stand in a row, ``first_word`` and ``last_word``
     are the first and last of these places among its ``n_words``, and ``base_labels`` are their labels.
     ``matches`` lists every block, counted from 0, that contains at least ``threshold`` of a template.
-    ``labels`` has the labels of both kinds. ``score`` is the best containment, where a phrase counts as 1.
+    ``wrapped`` lists, by its first block, every run of words that does so across any number of line breaks and
+    holds more of the template than each of its blocks. A run is at most twice as long as the template, since words
+    that are scattered over a page are no notice.
+    ``labels`` has the labels of all three kinds. ``score`` is the best containment, where a phrase counts as 1.
 
     Null and empty texts have no words, no labels and a score of 0. An empty table gives no rows. For null
     and repeated ids see ``corpus.identified``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    word_sets = [(label, set(_words(text))) for label, text in templates]
-    if sum(len(words) for _, words in word_sets) > MAX_TEMPLATE_WORDS:
+    wordings = [(label, _words(text)) for label, text in templates]
+    if sum(len(set(words)) for _, words in wordings) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words; scan for them in several runs")
-    vocabulary = sorted(set().union(*(words for _, words in word_sets)))
+    vocabulary = sorted(set().union(*(words for _, words in wordings)))
     scanned = stored(_read_texts(texts_of(identified(docs)), phrases, vocabulary), "license-blocks")
     blocks = scanned.select("doc_id", F.posexplode("blocks").alias("block", "words"))
+    whole = scanned.selectExpr("doc_id", "known", "array_distinct(known.word) AS words")
+    by_frequency = _commonest_first(blocks, vocabulary)
+    in_blocks, in_documents = (_containment_join(own, wordings, by_frequency, threshold) for own in (blocks, whole))
+    match = "struct(block, label, containment)"
     found = (
-        _containment_join(blocks, word_sets, _commonest_first(blocks, vocabulary), threshold)
+        in_blocks.selectExpr("doc_id", f"{match} AS line", "NULL AS run")
+        .union(_wrapped_runs(in_documents, in_blocks).selectExpr("doc_id", "NULL AS line", f"{match} AS run"))
         .groupBy("doc_id")
-        .agg(*named(matches="sort_array(collect_list(struct(block, label, containment)))"))
+        .agg(*named(matches="sort_array(collect_list(line))", wrapped="sort_array(collect_list(run))"))
     )
     return (
         scanned.join(found, "doc_id", "left")
-        .withColumn("matches", F.coalesce("matches", F.array()))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "wrapped")})
         .select(
             "doc_id",
             "n_words",
@@ -67,10 +76,11 @@ def scan_licenses(
                 first_word="array_min(places.word)",
                 last_word="array_max(places.word)",
                 base_labels="sort_array(array_distinct(places.label))",
-                labels="sort_array(array_union(places.label, matches.label))",
-                score="if(size(places) > 0, 1d, coalesce(array_max(matches.containment), 0d))",
+                labels="sort_array(array_union(places.label, concat(matches, wrapped).label))",
+                score="if(size(places) > 0, 1d, coalesce(array_max(concat(matches, wrapped).containment), 0d))",
             ),
             "matches",
+            "wrapped",
         )
     )
 
@@ -86,6 +96,13 @@ def _read_texts(texts: DataFrame, phrases: Wording, vocabulary: list[str]) -> Da
     lines = F.split(ascii_lower(F.col("text")), "\n")
     blocks = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
     no_places = F.array().cast("array<struct<word:bigint,label:string>>")
+    block_numbers = F.expr("flatten(transform(blocks, (own, block) -> array_repeat(block, size(own))))")
+    numbered = F.transform(
+        F.arrays_zip("words", block_numbers.alias("block")),
+        lambda own, place: F.when(
+            own["words"].isin(vocabulary), F.struct(*named(place=place, block=own["block"], word=own["words"]))
+        ),
+    )
     return (
         texts.select("doc_id", blocks.alias("blocks"))
         .withColumn("words", F.flatten("blocks"))
@@ -94,6 +111,7 @@ def _read_texts(texts: DataFrame, phrases: Wording, vocabulary: list[str]) -> Da
             *named(
                 n_words="bigint(size(words))",
                 places=F.concat(no_places, *(_places(label, _words(text)) for label, text in phrases)),
+                known=F.array_compact(numbered),
                 blocks=F.transform(
                     "blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
                 ),
@@ -116,7 +134,7 @@ def _commonest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
 
 
 def _containment_join(
-    blocks: DataFrame, templates: list[tuple[str, set[str]]], by_frequency: list[str], threshold: float
+    blocks: DataFrame, templates: list[tuple[str, list[str]]], by_frequency: list[str], threshold: float
 ) -> DataFrame:
     """Every pair of a block and a template whose ``containment`` reaches the threshold.
 
@@ -127,13 +145,16 @@ def _containment_join(
     rarity = {word: rank for rank, word in enumerate(by_frequency, 1)}
     listed = [
         {
+            "number": number,
             "label": label,
-            "template": sorted(map(rarity.get, words), reverse=True),
-            "needed": math.ceil(Fraction(str(threshold)) * len(words)),
+            "wording": words,
+            "template": sorted(map(rarity.get, set(words)), reverse=True),
+            "needed": math.ceil(Fraction(str(threshold)) * len(set(words))),
         }
-        for label, words in templates
+        for number, (label, words) in enumerate(templates)
     ]
-    as_rows = F.from_json(F.lit(json.dumps(listed)), "array<struct<label:string,template:array<bigint>,needed:int>>")
+    fields = "number:int,label:string,wording:array<string>,template:array<bigint>,needed:int"
+    as_rows = F.from_json(F.lit(json.dumps(listed)), f"array<struct<{fields}>>")
     prefixes = (
         blocks.sparkSession.range(1, numPartitions=1)
         .select(F.inline(as_rows))
@@ -144,11 +165,44 @@ def _containment_join(
     tokens = F.sort_array(F.transform("words", lambda word: F.array_position(ranking, word)), asc=False)
     return (
         blocks.where(F.size("words") >= fewest)
-        .select("doc_id", "block", tokens.alias("tokens"))
+        .withColumn("tokens", tokens)
         .selectExpr("*", f"posexplode(slice(tokens, 1, size(tokens) - {fewest} + 1)) AS (position, token)")
         .join(F.broadcast(prefixes), "token")
         .where("size(tokens) >= needed AND size(tokens) - position >= needed")
         .withColumn("shared", F.array_intersect("template", "tokens"))
         .where("shared[0] = token AND size(shared) >= needed")
-        .selectExpr("doc_id", "block", "label", "size(shared) / size(template) AS containment")
+        .withColumn("containment", F.expr("size(shared) / size(template)"))
+    )
+
+
+def _wrapped_runs(in_documents: DataFrame, in_blocks: DataFrame) -> DataFrame:
+    """The runs of words that hold enough of a template, and more of it than any block that they touch.
+
+    A run starts and ends with a word that it has only once. Of runs that overlap, the first of the fullest counts.
+    """
+    span = "2 * size(wording)"
+    windows = f"transform(own, (head, n) -> filter(slice(own, n + 1, {span}), it -> it.place < head.place + {span}))"
+    apart = """aggregate(runs, slice(runs, 1, 1), (kept, run) -> CASE
+        WHEN run.start > element_at(kept, -1).stop THEN array_append(kept, run)
+        WHEN run.containment > element_at(kept, -1).containment THEN array_append(slice(kept, 1, size(kept) - 1), run)
+        ELSE kept END)"""
+    run = named(
+        start="run[0].place",
+        stop="element_at(run, length).place",
+        block="run[0].block",
+        last_block="element_at(run, length).block",
+        containment="size(shared) / size(template)",
+    )
+    runs = (
+        in_documents.withColumn("own", F.expr("filter(known, it -> array_contains(wording, it.word))"))
+        .selectExpr("doc_id", "number", "label", "template", "needed", f"explode({windows}) AS run")
+        .withColumn("shared", F.array_distinct("run.word"))
+        .withColumn("length", F.expr("int(array_position(run.word, element_at(shared, -1)))"))
+        .where("size(shared) >= needed AND NOT array_contains(slice(run.word, 2, length - 1), run[0].word)")
+        .groupBy("doc_id", "number", "label")
+        .agg(F.sort_array(F.collect_list(F.struct(*run))).alias("runs"))
+        .selectExpr("doc_id", "number", "label", f"inline({apart})")
     )
+    lines = in_blocks.groupBy("doc_id", "number").agg(*named(lines="collect_list(struct(block, containment))"))
+    covered = "exists(lines, line -> line.block BETWEEN block AND last_block AND line.containment >= containment)"
+    return runs.join(lines, ["doc_id", "number"], "left").where(f"lines IS NULL OR NOT {covered}")

@@ -29,7 +29,8 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names, with the labels joined by commas."""
     scanned = licenses.scan_licenses(read_table(spark, folder))
     joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
-    return scanned.withColumns({**joined, "n_matches": F.size("matches").cast("bigint")}).drop("matches")
+    n_matches = (F.size("matches") + F.size("wrapped")).cast("bigint")
+    return scanned.withColumns({**joined, "n_matches": n_matches}).drop("matches", "wrapped")
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

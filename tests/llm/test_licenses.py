@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import pytest
 
+from lotline.llm.license_texts import TEMPLATES
 from lotline.llm.licenses import scan_licenses
 from tests.llm.samples import by_id, documents, prose
 
@@ -16,12 +18,27 @@ def test_phrases_and_templates_give_their_labels(spark):
         4: "All rights\nreserved. Underé the MIT license.",
         5: prose(5, 200),
         6: None,
+        7: "All rights\nof way over this land are reserved. Underé the MIT license.",
     }
     found = by_id(scan_licenses(documents(spark, texts)))
     assert tuple(found[1])[1:8] == (10, 2, 2, 7, ["cc-by-nc", "mit"], ["cc-by-nc", "mit"], 1.0)
     assert [tuple(match) for match in found[2].matches] == [(0, "gpl", 1.0), (1, "all-rights-reserved", 1.0)]
     assert (found[3].labels, found[3].base_labels, found[3].score) == (["unlicense"], [], 10 / 11)
-    assert all((found[n].labels, found[n].score, found[n].first_word) == ([], 0.0, None) for n in (4, 5, 6))
+    assert (found[4].labels, found[4].score, found[4].first_word) == (["all-rights-reserved"], 1.0, None)
+    assert all((found[n].labels, found[n].score, found[n].first_word) == ([], 0.0, None) for n in (5, 6, 7))
+    assert found[4].matches == [] and [n for n in texts if found[n].wrapped] == [1, 4]
+
+
+def test_wrapped_notices_are_found_once_each(spark):
+    notices, texts, expected = dict(TEMPLATES), [], []
+    for label in ("mit", "bsd"):
+        for width, line_break in [(72, "\n"), (80, "\r\n * "), (40, "\n\n"), (1, "\n")]:
+            notice = line_break.join(textwrap.wrap(notices[label], width, break_long_words=False))
+            texts.append(f"About the\n{notice}\n{notice}")
+            expected.append(([label], 1.0, [(1, label, 1.0), (2 + notice.count("\n"), label, 1.0)]))
+    rows = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [row.labels for row in rows] == [labels for labels, _, _ in expected]
+    assert [(row.labels, row.score, [*map(tuple, row.wrapped)]) for row in rows] == expected
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
