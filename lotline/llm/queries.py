@@ -86,9 +86,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability under a Katz bigram model, from which one fold in seven is held out."""
+    """Each document's log10 probability under a Katz trigram model, from which one fold in seven is held out."""
     docs, held_out = read_table(spark, folder), fold_of(7) == 2
-    model = katz.train(docs.where(~held_out), order=2)
+    model = katz.train(docs.where(~held_out), order=3)
     return katz.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

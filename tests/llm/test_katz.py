@@ -14,7 +14,7 @@ from tests.llm.samples import by_id, documents, odd_texts, prose
 def test_odd_texts_get_the_textbook_scores(spark, odd_corpus):
     texts = odd_texts()
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 7 == 2}
-    model = Katz([texts[n] for n in texts.keys() - held_out], order=2)
+    model = Katz([texts[n] for n in texts.keys() - held_out], order=3)
     counts = model.followers[()]
     rows = by_id(language_model_report(spark, odd_corpus))
     assert rows.keys() == texts.keys() and held_out
@@ -25,7 +25,7 @@ def test_odd_texts_get_the_textbook_scores(spark, odd_corpus):
         assert (row.base_score, row.score) == pytest.approx((base, model.score(texts[n])), rel=1e-9)
 
 
-@pytest.mark.parametrize("order, fan_out, n_scored", [(1, 2, 300), (3, 4, 30)])
+@pytest.mark.parametrize("order, fan_out, n_scored", [(1, 2, 300), (2, 4, 30), (3, 4, 30)])
 def test_any_order_agrees_with_the_textbook_over_many_blocks_and_relays(spark, order, fan_out, n_scored):
     training = {n: prose(n, 150) for n in range(40)} | {50 + n: "always the same words" for n in range(9)}
     texts = {0: training[0], 1: "always the same thing", 2: "", **{n: prose(-n, 80) for n in range(3, n_scored)}}
