@@ -19,6 +19,9 @@ SLICE_BYTES = 1 << 18
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# With these separators, words are runs of ASCII letters, digits and non-ASCII characters.
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -148,18 +151,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word with A to Z lower-cased, in text order, and each text's number of words.
+def find_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where each word starts in them, its length, and each text's number of words.
 
-    Words are the runs of bytes between spaces and other ASCII ``separators``.
+    Words are the runs of bytes between spaces and other ASCII ``separators``. In the returned bytes, these are all
+    spaces, one more follows each text, and A to Z are lower-cased.
     """
     spaced = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" ")
     raw, offsets = byte_view(spaced)
     folding = bytes.maketrans(separators, b" " * len(separators)).lower()
     data = np.frombuffer(raw.tobytes().translate(folding), np.uint8)
     edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts = edges[::2]
+    return data, starts, edges[1::2] - starts, np.diff(np.searchsorted(starts, offsets))
+
+
+def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of ``find_words``, in text order, and each text's number of words."""
+    *words, counts = find_words(texts, separators)
+    return hash_spans(*words), counts
+
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each span."""
     numbers = eight_bytes(data)
     hashes = mix(numbers[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD
     long = np.flatnonzero(lengths > 8)
@@ -167,4 +181,4 @@ def hash_words(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarr
     word, skipped = long[owner], 8 * (place + 1)
     rest = numbers[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     np.add.at(hashes, word, mix(mix(rest) + skipped.view(np.uint64) * ODD))
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return hashes

@@ -10,10 +10,14 @@ to each other see the table through ``identified``.
 
 from __future__ import annotations
 
+import pickle
 import string
+import threading
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ from lotline.operators.frames import spread
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session in which that setting is on only for the time being, how many writes are relying on it.
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = threading.Lock()
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -69,19 +77,61 @@ def fold_of(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size along with its classes, which executors need not be able to import."""
+
+    class Packed:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Packed())
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to the shared folder and reopen it, so that no lost executor can undo the work."""
     with freeing_shuffles(frame.sparkSession):
         return storage.materialize(frame, purpose)
 
 
+class Workspace(ExitStack):
+    """Intermediate tables that are removed when the ``with`` block ends. What outlives it must be ``stored``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._tables: dict[DataFrame, ExitStack] = {}
+
+    def stored(self, frame: DataFrame, purpose: str) -> DataFrame:
+        spark, removal = frame.sparkSession, self.enter_context(ExitStack())
+        folder = removal.enter_context(storage.scratch_folder(spark, purpose))
+        with freeing_shuffles(spark):
+            frame.write.parquet(folder, mode="append")
+        table = spark.read.schema(frame.schema).parquet(folder)
+        self._tables[table] = removal
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of this workspace's tables early, once all that reads them has been written."""
+        for table in tables:
+            self._tables.pop(table).close()
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files behind a write as soon as it ends, and not at some later garbage collection."""
-    was_on = spark.conf.get(_FREE_SHUFFLES) == "true"
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Have Spark free the shuffle files behind a write as soon as it ends, and not at some later garbage collection.
+
+    The setting holds for the whole session, so it is put back only when the last of any concurrent writes ends.
+    """
+    with _freeing_lock:
+        is_borrowed = spark in _freeing or spark.conf.get(_FREE_SHUFFLES) != "true"
+        if is_borrowed:
+            _freeing[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(_FREE_SHUFFLES, "false")
+        with _freeing_lock:
+            if is_borrowed:
+                _freeing[spark] -= 1
+                if not _freeing[spark]:
+                    del _freeing[spark]
+                    spark.conf.set(_FREE_SHUFFLES, "false")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +13,32 @@ from lotline.llm.corpus import stored
 def running_total(rows: DataFrame, order: Sequence[str], weight: str = "1") -> tuple[DataFrame, int]:
     """The rows with ``before``, the summed whole-number ``weight`` of all earlier rows; and the grand total.
 
-    ``order`` must be unique, so that it can be cut into even ranges. ``rows`` is read twice. One number
-    per range leaves the cluster.
+    ``order`` must be unique, so that it can be cut into even ranges. ``rows`` is read twice. The window
+    over the whole table sees one row per range, and only the grand total leaves the cluster.
     """
-    ranged = stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    totals = dict(ranged.groupBy("_range").agg(F.sum(F.expr(weight))).collect())
-    offsets = list(accumulate((totals.get(n, 0) for n in range(max(totals, default=0) + 1)), initial=0))
+    ranged, own = _in_ranges(rows, order), F.expr(weight)
+    totals = ranged.groupBy("_range").agg(F.sum(own).alias("_total"))
+    start = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    starts = stored(totals.withColumn("_start", start), "range-starts")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.lit(offsets)[F.col("_range")] + F.sum(F.expr(weight)).over(so_far) - F.expr(weight)
-    return ranged.withColumn("before", before).drop("_range"), offsets[-1]
+    placed = ranged.join(starts, "_range").withColumn("before", F.col("_start") + F.sum(own).over(so_far) - own)
+    return placed.drop(*starts.columns), starts.agg(F.sum("_total")).first()[0] or 0
+
+
+def successors(rows: DataFrame, key: str, descending: bool = False) -> DataFrame:
+    """Each value of the unique ``key`` with the ``next`` one in order, and with the number of its ``range`` of values.
+
+    The first value follows the last. Within a range that is a window, and between ranges a join with the table of
+    their first values. ``rows`` is read twice.
+    """
+    order = F.desc(key) if descending else F.asc(key)
+    ranged = _in_ranges(rows.select(key), [order])
+    firsts = ranged.groupBy("_range").agg((F.max if descending else F.min)(key).alias("_first"))
+    by_range = Window.orderBy("_range")
+    beyond = F.coalesce(F.lead("_first").over(by_range), F.first("_first").over(by_range))
+    borders = stored(firsts.select("_range", beyond.alias("_beyond")), "range-borders")
+    following = F.coalesce(F.lead(key).over(Window.partitionBy("_range").orderBy(order)), "_beyond")
+    return ranged.join(borders, "_range").select(key, following.alias("next"), F.col("_range").alias("range"))
 
 
 def count_below(value: Column, bounds: Sequence) -> Column:
@@ -34,3 +50,8 @@ def count_below(value: Column, bounds: Sequence) -> Column:
     return F.aggregate(
         steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step - 1) < value, low + step).otherwise(low)
     )
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Stored, since the borders of the ranges come from a sample and would differ in a second run."""
+    return stored(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")

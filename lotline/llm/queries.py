@@ -10,7 +10,19 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import byte_bpe, exact_dedup, katz, licenses, near_dedup, packing, quality, repeats, sharding
+from lotline.llm import (
+    byte_bpe,
+    exact_dedup,
+    katz,
+    lexical_search,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+)
 from lotline.llm.corpus import fold_of, read_table
 from lotline.llm.tokenizing import vocabulary_path
 from lotline.operators.frames import named
@@ -18,6 +30,7 @@ from lotline.operators.frames import named
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 QUALITY_CUT = 0.3
+TOXICITY_CUT = 0.7
 
 
 def plain_sql(name: str) -> str:
@@ -112,3 +125,16 @@ def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> Dat
     """The documents as token ids, cut to fit a training sequence."""
     tokenizer = vocabulary_path("word_bpe_49k.json", tokenizer_folder)
     return packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
+def benchmark_match_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item of the folder's ``benchmark``, the ten documents that BM25 ranks highest and may have leaked it."""
+    return lexical_search.search(read_table(spark, folder), read_table(spark, folder, "benchmark"), k=10)
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score. The labels of one fold in three are held out, to test the scores against."""
+    held_out = fold_of(3) == 1
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = toxicity.classify_toxicity(read_table(spark, folder), labels, cut=TOXICITY_CUT)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", *named(predicted="int(flagged)"), "language")

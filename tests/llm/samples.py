@@ -11,10 +11,13 @@ import pyarrow.parquet as pq
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
+LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 
 # Names that the operators use for their own results and intermediate columns.
-CLASHING = ("count", "row", "digest", "ids", "start", "size", "shard", "score", "kept", "quality", "tree", "a.b")
+CLASHING = (
+    *("count", "row", "digest", "ids", "start", "size", "shard", "score", "kept", "quality", "tree", "a.b"),
+    *("word", "n", "key", "length", "item_id", "rank", "terms", "toxic", "language", "logit", "next", "range"),
+)
 
 _SYLLABLES = ("ta", "ren", "mo", "il", "sha", "ne", "or", "qué", "lu", "bi", "est", "an")
 _COMMON = ("the", "of", "and", "a", "in")
@@ -73,8 +76,11 @@ def documents(spark, texts):
 
 
 def write_folder(folder: Path, table: pa.Table, labels: dict[int, int | None]) -> str:
+    """The documents, their labels for quality and toxicity alike, and a benchmark with odd items."""
+    items = [None, "", "?!", "unheard", prose(1, 60), "The the THE 漢字 É", prose(9, 5000)]
     pq.write_table(table, folder / "documents.parquet")
-    pq.write_table(pa.table([list(labels), list(labels.values())], schema=LABELS), folder / "labels.parquet")
+    pq.write_table(pa.table([list(labels), *[list(labels.values())] * 2], schema=LABELS), folder / "labels.parquet")
+    pq.write_table(pa.table({"item_id": range(len(items)), "text": items}), folder / "benchmark.parquet")
     return str(folder)
 
 

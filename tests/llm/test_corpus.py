@@ -27,6 +27,8 @@ REPORTS = (
     queries.quality_report,
     queries.language_model_report,
     queries.packing_report,
+    queries.benchmark_match_report,
+    queries.toxicity_report,
 )
 
 
@@ -37,12 +39,17 @@ def test_an_empty_table_gives_no_rows(spark, empty_corpus, report):
 
 @pytest.mark.parametrize(
     "report, statement",
-    [(queries.license_report, "license_phrases"), (queries.exact_duplicate_report, "exact_duplicates")],
+    [
+        (queries.license_report, "license_phrases"),
+        (queries.exact_duplicate_report, "exact_duplicates"),
+        (queries.benchmark_match_report, "best_matches"),
+    ],
 )
 def test_a_report_equals_its_plain_sql(spark, sample, odd_corpus, tidy_corpus, report, statement):
     for folder, same_documents in ((sample, sample), (odd_corpus, tidy_corpus)):
         database = duckdb.connect()
-        database.read_parquet(f"{same_documents}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{same_documents}/{table}.parquet").create_view(table)
         expected = database.sql(queries.plain_sql(statement))
         assert_same_rows(report(spark, folder).select(expected.columns), expected.fetchall())
 
