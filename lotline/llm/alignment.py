@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
-from lotline.llm.arrays import ODD, as_binary, expand, mix, occurrence_numbers, offsets_of
+from lotline.llm.arrays import ODD, as_binary, byte_view, expand, mix, occurrence_numbers, offsets_of
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,16 +28,28 @@ def word_bitmaps(words: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
     return as_binary(np.packbits(bits), offsets // 8)
 
 
-def fewest_edits(shorter: bytes, longer: bytes, surplus: int) -> int:
-    """A lower bound of two texts' edit distance, from their ``word_bitmaps`` and the difference of their lengths.
+def most_edits(n_words: int | np.ndarray, threshold: Fraction) -> int | np.ndarray:
+    """The largest edit distance at which texts reach a similarity, if the longer has ``n_words``."""
+    return (threshold.denominator - threshold.numerator) * n_words // threshold.denominator
 
-    A bit that only one text has stands for at least one word that the other lacks.
+
+def fewest_edits(shorter: pa.BinaryArray, longer: pa.BinaryArray, surplus: np.ndarray) -> np.ndarray:
+    """Lower bounds of the edit distances of pairs of texts, from their ``word_bitmaps`` and differences in length.
+
+    A bit that only one text has stands for at least one word that the other lacks. The larger bitmap is folded first.
     """
-    a, b, size = int.from_bytes(shorter), int.from_bytes(longer), 8 * len(longer)
-    while size > 8 * len(shorter):
-        size //= 2
-        b = b >> size | b & ((1 << size) - 1)
-    return max(a.bit_count() + surplus, b.bit_count()) - (a & b).bit_count()
+    (a, offsets), (b, longer_offsets) = byte_view(shorter), byte_view(longer)
+    a, b = a.view(np.uint64), b.view(np.uint64)
+    sizes, longer_sizes = np.diff(offsets) // 8, np.diff(longer_offsets) // 8
+    pair, place = expand(sizes)
+    folded = np.zeros_like(a)
+    for fold in range((longer_sizes // sizes).max()):
+        folded |= b[(longer_offsets[:-1] // 8 + fold * sizes % longer_sizes)[pair] + place]
+
+    def count(bits: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.bitwise_count(bits), offsets[:-1] // 8, dtype=np.int64)
+
+    return np.maximum(count(a) + surplus, count(folded)) - count(a & folded)
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:

@@ -4,10 +4,10 @@ Two texts are linked if they agree in enough sketches and an alignment of their
 exactly the connected components of these links, and no bucket is capped. Yet few links need to be tested:
 
 1. Texts with the same words are folded into one.
-2. A text skips its most crowded buckets, as many as it can without losing a candidate. These hold boilerplate.
-3. In each bucket, all members are aligned with the most central one. That joins a group of any size in linear work.
-4. Only buckets that still hold several classes are searched further, and only across their classes.
-5. Texts are fetched only for pairs whose lengths and word bitmaps allow a link. That test never loses one.
+2. In each bucket, all members are aligned with the most central one. That joins a group of any size in linear work.
+3. Only buckets that still hold several classes are searched further, and only across their classes. Those that
+   boilerplate has crowded are first split by the texts' rarest word pairs; see ``buckets``.
+4. Texts are aligned only if their lengths and word bitmaps allow a link. That test never loses one.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.alignment import fewest_edits, within_edits, word_bitmaps
-from lotline.llm.arrays import as_lists, hash_words, slices
-from lotline.llm.corpus import identified, stored, texts_of
+from lotline.llm.alignment import fewest_edits, most_edits, within_edits, word_bitmaps
+from lotline.llm.arrays import NOT_ALPHANUMERIC, SLICE_BYTES, as_lists, hash_words, ranges_of, slices
+from lotline.llm.buckets import mixed_buckets, split_by_rare_pairs
+from lotline.llm.corpus import Workspace, identified, stored, texts_of
 from lotline.llm.order_minhash import OrderMinHash
 from lotline.operators.components import connected_components
 from lotline.operators.frames import named
@@ -34,139 +35,164 @@ from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SKETCHED = "doc_id bigint, digest binary, n_words bigint, bitmap binary, buckets array<bigint>"
 _LINKS = "a bigint, b bigint"
 _MEETING = ("bucket", "party", "block")
-_BLOCK_MEMBERS = 128
+_WANTED = "bucket bigint, party bigint, block bigint, doc_id bigint, own bigint, partners array<bigint>"
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHash = OrderMinHash(k=2)) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHash = OrderMinHash(), crowd: int = 256
+) -> DataFrame:
     """Each document's ``class_id``, which is the smallest id in its class, the ``class_size``, and if it is ``kept``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. The similarity of two texts
-    is 1 minus their edit distance in words over the longer one's length, and must reach ``threshold``.
+    is 1 minus their edit distance in words over the longer one's length, and must reach ``threshold``. A threshold
+    below 0.8 needs a ``scheme`` with more sketches. At most about twice ``crowd`` texts meet in a task at a time,
+    which changes no class.
 
-    Texts with a similarity of 0.8 may share no five words in a row, so word pairs are sketched. These keep a Jaccard
-    similarity of about 3/7 at worst, where 0.15% of the pairs agree in no sketch. More are missed if the texts have
-    only a few words, and a lower threshold needs a ``scheme`` with more sketches.
+    A class can be audited. ``n_links`` counts the document's links that were verified to build it, which need not be
+    all that it has, and ``linked_id`` is the smallest id at the other end of one; null for a document on its own.
 
-    Texts without words are alike only if they are equal, and null counts as empty. Texts shorter than a k-mer are
-    alike only if their words are equal. An empty table gives no rows. For null and repeated ids see
-    ``corpus.identified``.
+    Texts without words are alike only if they are equal, and null counts as empty. An empty table gives no rows. For
+    null and repeated ids, long texts and further columns see ``corpus``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or crowd < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and the crowd at least 1")
     texts = texts_of(identified(docs))
-    sketched = stored(texts.mapInArrow(partial(_sketch, scheme=scheme), _SKETCHED), "sketches")
-    firsts = sketched.groupBy("digest").agg(*named(original="min(doc_id)"))
-    originals = stored(attach(sketched, firsts, "digest").select("doc_id", "original"), "originals")
-    different = sketched.where("n_words > 0").join(originals.where("doc_id = original"), "doc_id", "semi")
-
-    search = _LinkSearch(different, texts, Fraction(str(threshold)), scheme.min_agreeing)
-    links = search.links_to_leaders()
-    n_links = links.count()
-    groups = stored(connected_components(links, n_links), "groups")
-    further = search.links_across(groups)
-    if n_further := further.count():
-        groups = connected_components(links.union(further), n_links + n_further)
-
-    grouped = attach(originals, groups.toDF("original", "component"), "original", "left")
-    members = stored(grouped.selectExpr("doc_id", "coalesce(component, original) AS component"), "members")
+    with Workspace() as work:
+        sketched = work.stored(texts.mapInArrow(partial(_sketch, scheme=scheme), _SKETCHED), "sketches")
+        firsts = sketched.groupBy("digest").agg(*named(original="min(doc_id)"))
+        originals = work.stored(attach(sketched, firsts, "digest").select("doc_id", "original"), "originals")
+        different = sketched.where("n_words > 0").join(originals.where("doc_id = original"), "doc_id", "semi")
+        shared = work.stored(_shared_buckets(different, scheme.min_agreeing), "shared-buckets")
+        suspects = shared.hint("merge").join(sketched.select("doc_id", "n_words", "bitmap"), "doc_id")
+        suspects = work.stored(suspects.hint("merge").join(texts, "doc_id"), "suspects")
+        work.release(sketched, shared)
+
+        search = _LinkSearch(work, suspects, Fraction(threshold).limit_denominator(), scheme.min_agreeing, crowd)
+        links = search.links_to_leaders()
+        n_links = links.count()
+        groups = work.stored(connected_components(links, n_links), "groups")
+        further = search.links_across(groups)
+        if n_further := further.count():
+            links = links.union(further)
+            groups = connected_components(links, n_links + n_further)
+
+        grouped = attach(originals, groups.toDF("original", "component"), "original", "left")
+        members = grouped.selectExpr("doc_id", "coalesce(component, original) AS component")
+        partners = _partners(links.union(originals.where("doc_id <> original")))
+        members = stored(members.join(partners, "doc_id", "left"), "members")
     classes = members.groupBy("component").agg(*named(class_id="min(doc_id)", class_size="count(*)"))
     return attach(members, classes, "component").selectExpr(
-        "doc_id", "class_id", "class_size", "doc_id = class_id AS kept"
+        "doc_id", "class_id", "class_size", "doc_id = class_id AS kept", "coalesce(n_links, 0) AS n_links", "linked_id"
     )
 
 
+def _shared_buckets(sketched: DataFrame, min_agreeing: int) -> DataFrame:
+    """For each text that shares enough buckets with others: these, smallest first, and the sum of their sizes."""
+    entries = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
+    return (
+        attach(entries, entries.groupBy("bucket").count().where("count > 1").hint("merge"), "bucket")
+        .groupBy("doc_id")
+        .agg(*named(buckets="sort_array(collect_list(struct(count, bucket))).bucket", centrality="sum(count)"))
+        .where(F.size("buckets") >= min_agreeing)
+    )
+
+
+def _partners(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("inline(array(struct(a AS doc_id, b AS other), struct(b AS doc_id, a AS other)))")
+    return ends.groupBy("doc_id").agg(*named(n_links="count(*)", linked_id="min(other)"))
+
+
 class _LinkSearch:
     """The texts that share enough buckets with others to have a link, and the ways to pair them."""
 
-    def __init__(self, sketched: DataFrame, texts: DataFrame, threshold: Fraction, min_agreeing: int):
-        self.texts, self.threshold, self.min_agreeing = texts, threshold, min_agreeing
-        entries = sketched.select("doc_id", F.explode("buckets").alias("bucket"))
-        sizes = entries.groupBy("bucket").count().where("count > 1")
-        suspects = (
-            attach(entries, sizes, "bucket")
-            .groupBy("doc_id")
-            .agg(*named(buckets="sort_array(collect_list(struct(count, bucket))).bucket", centrality="sum(count)"))
-            .where(F.size("buckets") >= min_agreeing)
-        )
-        self.suspects = stored(suspects.join(sketched.select("doc_id", "n_words", "bitmap"), "doc_id"), "suspects")
+    def __init__(self, work: Workspace, suspects: DataFrame, threshold: Fraction, min_agreeing: int, crowd: int):
+        self.work, self.suspects = work, suspects
+        self.threshold, self.min_agreeing, self.crowd = threshold, min_agreeing, crowd
         # Prefix filter: of the buckets that two candidates share, the smallest has ``min_agreeing - 1`` larger ones.
         prefix = f"explode(slice(buckets, 1, size(buckets) - {min_agreeing} + 1)) AS bucket"
-        self.probes = self.suspects.selectExpr("*", prefix)
+        probes = suspects.selectExpr("doc_id", "centrality", prefix)
+        leaders = probes.groupBy("bucket").agg(*named(leader="max(struct(centrality, doc_id)).doc_id"))
+        followers = attach(probes, leaders, "bucket").where("doc_id <> leader").drop("centrality")
+        self.followers = work.stored(followers, "followers")
 
     def links_to_leaders(self) -> DataFrame:
         """The links from each member of a bucket to the one that agrees most with all other texts."""
-        leaders = self.probes.groupBy("bucket").agg(*named(b="max(struct(centrality, doc_id)).doc_id"))
-        pairs = attach(self.probes, leaders, "bucket").selectExpr("doc_id AS a", "b").where("a <> b").distinct()
-        # A leader may be hot, so the comparisons run after the join on the members.
-        for side in "ba":
-            own = self.suspects.selectExpr(f"doc_id AS {side}", f"struct(buckets, n_words, bitmap) AS of_{side}")
-            pairs = pairs.join(own.hint("merge"), side)
-        agreeing = pairs.where(F.size(F.array_intersect("of_a.buckets", "of_b.buckets")) >= self.min_agreeing)
-        candidates = stored(agreeing.mapInArrow(partial(_screen_pairs, threshold=self.threshold), _LINKS), "pairs")
-        wanted = candidates.selectExpr("explode(array(a, b)) AS doc_id").distinct()
-        texts = stored(self.texts.join(wanted, "doc_id", "semi"), "paired-texts")
-        for side in "ba":
-            candidates = candidates.join(texts.toDF(side, f"text_{side}").hint("merge"), side)
-        align = partial(_align_pairs, threshold=self.threshold)
-        return stored(candidates.select("a", "b", "text_a", "text_b").mapInArrow(align, _LINKS), "links")
+        pairs = self.followers.selectExpr("doc_id AS a", "leader AS b").distinct()
+        pairs = self._with_sides(pairs, "buckets", "n_words", "bitmap")
+        agreeing = pairs.where(F.size(F.array_intersect("buckets_a", "buckets_b")) >= self.min_agreeing)
+        screen, align = (partial(step, threshold=self.threshold) for step in (_screen_pairs, _align_pairs))
+        candidates = agreeing.drop("buckets_a", "buckets_b").mapInArrow(screen, _LINKS)
+        return self.work.stored(self._with_sides(candidates, "text").mapInArrow(align, _LINKS), "links")
 
     def links_across(self, groups: DataFrame) -> DataFrame:
-        """A link for every two groups that have one. Only members that meet a candidate fetch their texts."""
-        threshold, min_agreeing = self.threshold, self.min_agreeing
-
-        @F.arrow_udf("array<int>")
-        def with_candidates(buckets: pa.Array, meetings: pa.Array) -> pa.Array:
-            pairs = (
-                _candidates(bucket.as_py(), members.as_py(), threshold, min_agreeing)
-                for bucket, members in zip(buckets, meetings)
-            )
-            return pa.array([sorted(set(chain.from_iterable(own))) for own in pairs], pa.list_(pa.int32()))
+        """Enough links to join all groups that have one. Only members that meet a candidate fetch their texts."""
+        threshold = self.threshold
 
         def align(meeting: pa.Table) -> pa.Table:
-            return _align_meeting(meeting, threshold, min_agreeing)
+            return _align_meeting(meeting, threshold)
 
-        wanted = (
-            self._meetings(groups)
-            .withColumn("wanted", with_candidates("bucket", "members"))
-            .selectExpr(*_MEETING, "inline(transform(wanted, place -> members[place]))")
-        )
-        members = stored(wanted, "meetings").join(self.texts, "doc_id")
-        return stored(members.groupBy(*_MEETING).applyInArrow(align, _LINKS), "links")
+        screen = partial(_screen_meetings, threshold=threshold, min_agreeing=self.min_agreeing)
+        wanted = self._meetings(self._open_buckets(groups)).mapInArrow(screen, _WANTED)
+        members = wanted.join(self.suspects.select("doc_id", "text").hint("merge"), "doc_id")
+        return self.work.stored(members.groupBy(*_MEETING).applyInArrow(align, _LINKS), "links")
 
-    def _meetings(self, groups: DataFrame) -> DataFrame:
-        """The buckets that hold several groups, cut into meetings of a bounded number of ``members``.
+    def _with_sides(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """A leader may be hot, so the join on the members comes last, and decides where the comparisons run."""
+        for side in "ba":
+            own = self.suspects.selectExpr(f"doc_id AS {side}", *(f"{name} AS {name}_{side}" for name in columns))
+            pairs = pairs.join(own.hint("merge"), side)
+        return pairs
+
+    def _open_buckets(self, groups: DataFrame) -> DataFrame:
+        """``mixed_buckets`` in which any two texts meet that are candidates and are not yet in one group.
 
-        Only those outside a bucket's largest group go looking. They form parties, and each visits every block of it.
+        Two texts of a crowded bucket that are linked share a rare pair of words. If the bucket of that pair is crowded
+        too, both texts are mostly one template. Only such texts stay in the crowded bucket that they came from.
+        """
+        placed = self.followers.join(groups.toDF("doc_id", "own"), "doc_id", "left")
+        mixed = mixed_buckets(placed.selectExpr("bucket", "doc_id", "coalesce(own, doc_id) AS own"), self.work)
+        is_crowded = F.col("n_outside") > self.crowd
+        crowded = mixed.where(is_crowded).select("bucket", "doc_id", "own")
+        # Texts that may differ in over half their words need not have a pair in common.
+        if self.threshold < 0.5 or crowded.isEmpty():
+            return mixed
+        texts = crowded.select("doc_id", "own").distinct().join(self.suspects.select("doc_id", "text"), "doc_id")
+        split = split_by_rare_pairs(texts, self.threshold, self.work)
+        templated = mixed_buckets(crowded.join(split.where(is_crowded), "doc_id", "semi"), self.work)
+        return mixed.where(~is_crowded).unionByName(split.where(~is_crowded)).unionByName(templated)
+
+    def _meetings(self, mixed: DataFrame) -> DataFrame:
+        """Each bucket as a row of ``members``. Only those outside its largest group go looking.
+
+        A bucket too large for one task is cut into blocks, and those who look form parties that visit every block.
         """
-        placed = self.probes.join(groups.toDF("doc_id", "own"), "doc_id", "left")
-        placed = placed.withColumn("own", F.coalesce("own", "doc_id"))
-        mixed = (
-            placed.groupBy("bucket", "own")
-            .count()
-            .groupBy("bucket")
-            .agg(*named(largest="max(struct(count, own))", size="sum(count)"))
-            .where("largest.count < size")
+        listed = mixed.groupBy("doc_id", "own").agg(
+            *named(entries="sort_array(collect_list(struct(size, bucket, n_outside, outside)))")
+        )
+        members = (
+            listed.join(self.suspects.select("doc_id", "buckets", "n_words", "bitmap"), "doc_id")
+            .selectExpr("*", "posexplode(entries) AS (place, entry)")
+            .selectExpr("*", "entry.*", "slice(entries.bucket, 1, place) AS earlier")
+        )
+        n_parties, n_blocks = (f"ceil({size} / {self.crowd})" for size in ("n_outside", "size"))
+        party, block = (f"pmod(xxhash64(doc_id), {count})" for count in (n_parties, n_blocks))
+        hosted = f"transform(sequence(0, {n_parties} - 1), party -> named_struct('party', party, 'block', {block}))"
+        visited = f"transform(sequence(0, {n_blocks} - 1), block -> named_struct('party', {party}, 'block', block))"
+        roles = named(visits=f"outside AND party = {party}", hosts=f"block = {block}")
+        member = F.struct("doc_id", "own", "outside", "n_words", "bitmap", "buckets", "earlier", *roles)
+        return (
+            members.selectExpr("*", f"inline(array_union({hosted}, if(outside, {visited}, array())))")
+            .groupBy(*_MEETING)
+            .agg(F.collect_list(member).alias("members"))
         )
-        members = attach(placed, mixed, "bucket").withColumn("outside", F.expr("own <> largest.own"))
-        n_parties, n_blocks = (f"ceil(({size}) / {_BLOCK_MEMBERS})" for size in ("size - largest.count", "size"))
-        roles = {
-            "visits": "if(outside, array(true, false), array(false))",
-            "party": f"if(visits, array(pmod(xxhash64(doc_id), {n_parties})), sequence(0, {n_parties} - 1))",
-            "block": f"if(visits, sequence(0, {n_blocks} - 1), array(pmod(xxhash64(doc_id), {n_blocks})))",
-        }
-        for name, values in roles.items():
-            members = members.withColumn(name, F.explode(F.expr(values)))
-        member = F.struct("doc_id", "n_words", "bitmap", "buckets", "own", "outside", "visits")
-        return members.groupBy(*_MEETING).agg(F.collect_list(member).alias("members"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], scheme: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        words, counts = hash_words(part["text"], _SEPARATORS)
+        words, counts = hash_words(part["text"], NOT_ALPHANUMERIC)
         digests = [
             hashlib.blake2b(own if len(own) else text.as_buffer(), digest_size=16).digest()
             for own, text in zip(np.split(words, np.cumsum(counts)), part["text"])
@@ -176,35 +202,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], scheme: OrderMinHash) -> Iterator
         yield pa.record_batch(columns, ["doc_id", "digest", "n_words", "bitmap", "buckets"])
 
 
-def _candidates(bucket: int, members: list[dict], threshold: Fraction, min_agreeing: int) -> Iterator[tuple[int, int]]:
-    """The places of the visitors and hosts that may link two groups and share enough buckets, but no smaller one."""
-    bits = {}
-    masks = [sum(bits.setdefault(shared, 1 << len(bits)) for shared in member["buckets"]) for member in members]
-    hosts = [(place, member) for place, member in enumerate(members) if not member["visits"]]
-    for a, visitor in enumerate(members):
-        if visitor["visits"]:
-            smaller = sum(map(bits.get, visitor["buckets"][: visitor["buckets"].index(bucket)]))
-            for b, host in hosts:
-                if masks[b] & smaller or (masks[a] & masks[b]).bit_count() < min_agreeing:
-                    continue
-                if (not host["outside"] or visitor["own"] < host["own"]) and _may_be_alike(visitor, host, threshold):
-                    yield a, b
-
-
-def _align_meeting(meeting: pa.Table, threshold: Fraction, min_agreeing: int) -> pa.Table:
-    members, words = meeting.drop_columns("text").to_pylist(), _words_of(meeting["text"].combine_chunks())
-    links = {}
-    for a, b in _candidates(members[0]["bucket"], members, threshold, min_agreeing):
-        groups = members[a]["own"], members[b]["own"]
-        if groups not in links and _are_alike(words[a], words[b], threshold):
-            links[groups] = members[a]["doc_id"], members[b]["doc_id"]
-    return pa.table(list(np.array(list(links.values()), np.int64).reshape(-1, 2).T), ["a", "b"])
-
-
 def _screen_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        possible = [_may_be_alike(a.as_py(), b.as_py(), threshold) for a, b in zip(batch["of_a"], batch["of_b"])]
-        yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+        n_words, a = np.concatenate([batch["n_words_a"], batch["n_words_b"]]), np.arange(len(batch))
+        bitmaps = pa.concat_arrays([batch["bitmap_a"], batch["bitmap_b"]])
+        yield batch.select(["a", "b"]).take(_possible_links(n_words, bitmaps, a, a + len(batch), threshold))
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
@@ -213,22 +215,68 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
         yield part.select(["a", "b"]).filter(pa.array(is_link))
 
 
-def _words_of(texts: pa.Array) -> list[np.ndarray]:
-    words, counts = hash_words(texts, _SEPARATORS)
-    return np.split(words, np.cumsum(counts)[:-1])
-
+def _screen_meetings(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, min_agreeing: int
+) -> Iterator[pa.RecordBatch]:
+    """The members that may be in a link across groups, each visitor with its ``partners``.
 
-def _may_be_alike(a: dict, b: dict, threshold: Fraction) -> bool:
-    if a["n_words"] > b["n_words"]:
-        a, b = b, a
-    surplus, limit = b["n_words"] - a["n_words"], _most_edits(b["n_words"], threshold)
-    return surplus <= limit and fewest_edits(a["bitmap"], b["bitmap"], surplus) <= limit
+    Two texts that share several buckets are compared only in the first.
+    """
+    for meeting in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        members = pa.RecordBatch.from_struct_array(meeting["members"].flatten())
+        own, outside, visits, hosts = (np.asarray(members[name]) for name in ("own", "outside", "visits", "hosts"))
+        is_open = visits[:, None] & hosts & (~outside | (own[:, None] < own))
+        is_open &= (_overlaps(members["earlier"]) == 0) & (_overlaps(members["buckets"]) >= min_agreeing)
+        a, b = np.nonzero(is_open)
+        possible = _possible_links(members["n_words"].to_numpy(), members["bitmap"], a, b, threshold)
+        a, b = a[possible], b[possible]
+        if len(wanted := np.union1d(a, b)):
+            partners = as_lists(members["doc_id"].take(b), np.bincount(a, minlength=len(members))[wanted])
+            columns = {name: meeting[name].take(np.zeros_like(wanted)) for name in _MEETING}
+            columns |= {name: members[name].take(wanted) for name in ("doc_id", "own")}
+            yield pa.record_batch(columns | {"partners": partners})
+
+
+def _align_meeting(meeting: pa.Table, threshold: Fraction) -> pa.Table:
+    """Candidates whose groups have been joined meanwhile are skipped, so a clique costs one alignment per member."""
+    meeting = meeting.sort_by("doc_id")
+    doc_ids = meeting["doc_id"].to_pylist()
+    words = dict(zip(doc_ids, _words_of(meeting["text"].combine_chunks())))
+    groups, links = dict(zip(doc_ids, meeting["own"].to_pylist())), []
+    for a, partners in zip(doc_ids, meeting["partners"].to_pylist()):
+        for b in sorted(partners):
+            if groups[a] != groups[b] and _are_alike(words[a], words[b], threshold):
+                links.append((a, b))
+                groups = {doc_id: groups[a] if group == groups[b] else group for doc_id, group in groups.items()}
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _overlaps(lists: pa.ListArray) -> np.ndarray:
+    """How many values every two different lists have in common."""
+    _, codes, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = (counts > 1)[codes]
+    holds = np.zeros((len(lists), np.count_nonzero(counts > 1)), np.float32)
+    holds[pc.list_parent_indices(lists).to_numpy()[is_shared], (np.cumsum(counts > 1) - 1)[codes[is_shared]]] = 1
+    return holds @ holds.T
+
+
+def _possible_links(
+    n_words: np.ndarray, bitmaps: pa.Array, a: np.ndarray, b: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """The numbers of those pairs of places in ``a`` and ``b`` that lengths and bitmaps do not rule out."""
+    shorter, longer = np.where(n_words[a] <= n_words[b], [a, b], [b, a])
+    surplus, limits = n_words[longer] - n_words[shorter], most_edits(n_words[longer], threshold)
+    bounds, close = surplus.copy(), np.flatnonzero(surplus <= limits)
+    for start, stop in ranges_of(n_words[longer[close]], SLICE_BYTES):
+        some = close[start:stop]
+        bounds[some] = fewest_edits(bitmaps.take(shorter[some]), bitmaps.take(longer[some]), surplus[some])
+    return np.flatnonzero(bounds <= limits)
 
 
-def _are_alike(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> bool:
-    return within_edits(a, b, _most_edits(max(len(a), len(b)), threshold))
+def _words_of(texts: pa.Array) -> list[np.ndarray]:
+    words, counts = hash_words(texts, NOT_ALPHANUMERIC)
+    return np.split(words, np.cumsum(counts)[:-1])
 
 
-def _most_edits(n_words: int, threshold: Fraction) -> int:
-    kept, of = threshold.as_integer_ratio()
-    return (of - kept) * n_words // of
+def _are_alike(a: np.ndarray, b: np.ndarray, threshold: Fraction) -> bool:
+    return within_edits(a, b, most_edits(max(len(a), len(b)), threshold))

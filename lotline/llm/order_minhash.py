@@ -18,15 +18,17 @@ _PLACE = np.uint64(0xFFFFFFFF)
 class OrderMinHash:
     """How texts are sketched, and in how many of their ``n_sketches`` two candidates must agree.
 
-    A k-mer is ``k`` words in a row, labelled with the number of its occurrence in the text. A sketch takes the
-    ``sampled`` k-mers that are smallest in a random order, and hashes them in the order of the text. Texts whose
-    k-mers have Jaccard similarity J and the same order agree in a sketch with a chance of about ``J ** sampled``.
-    An edit spoils up to ``k`` k-mers, so ``k`` must be well below the number of words from one edit to the next.
+    A sketch takes the ``sampled`` of a text's ``labelled_kmers`` that are smallest in a random order, and hashes them
+    in the order of the text. Texts whose k-mers have Jaccard similarity J and the same order agree in a sketch with a
+    chance of about ``J ** sampled``. An edit spoils up to ``k`` k-mers, so ``k`` must be well below the number of words
+    from one edit to the next: texts in which every fifth word differs share no five words in a row.
+
+    The defaults suit an edit similarity of 0.8. J is then at least 3/7, where one pair in 200 agrees in no sketch.
     """
 
-    k: int = 5
-    sampled: int = 2
-    n_sketches: int = 32
+    k: int = 2
+    sampled: int = 3
+    n_sketches: int = 64
     min_agreeing: int = 1
 
     def __post_init__(self):
@@ -35,8 +37,8 @@ class OrderMinHash:
 
     def sketch(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A row of sketches per text, from the word hashes of all texts and their numbers of words."""
-        n_kmers = np.maximum(counts - self.k + 1, 1)
-        labelled = self._labelled_kmers(words, counts, n_kmers) & ~_PLACE
+        labelled, n_kmers = labelled_kmers(words, counts, self.k)
+        labelled &= ~_PLACE
         places, firsts = np.arange(len(labelled), dtype=np.uint64), offsets_of(n_kmers)[:-1]
         seeds = mix(np.arange(1, self.n_sketches + 1, dtype=np.uint64) * ODD) | np.uint64(1)
         chosen = np.empty((self.sampled, self.n_sketches, len(counts)), np.int64)
@@ -52,15 +54,21 @@ class OrderMinHash:
             sketches = mix(sketches + labelled[picks])
         return sketches.T
 
-    def _labelled_kmers(self, words: np.ndarray, counts: np.ndarray, n_kmers: np.ndarray) -> np.ndarray:
-        """A text with fewer than ``k`` words is padded to one k-mer."""
-        padded = np.insert(words, np.repeat(np.cumsum(counts), np.maximum(self.k - counts, 0)), 0)
-        n_starts = len(padded) - self.k + 1
-        kmers = padded[:n_starts].copy()
-        for shift in range(1, self.k):
-            kmers *= ODD
-            kmers += padded[shift : shift + n_starts]
-        text, _ = expand(n_kmers)
-        kmers = mix(kmers[np.arange(len(text)) + text * (self.k - 1)])
-        labels = np.maximum(occurrence_numbers(kmers + text.view(np.uint64) * ODD), 1)
-        return mix(kmers + labels.astype(np.uint64))
+
+def labelled_kmers(words: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``k`` words in a row with the number of their occurrence in the text, and how many a text has.
+
+    Each text stands between ``k - 1`` marks on either side, so that every word is in ``k`` k-mers and an edit costs
+    a short text no larger a share of them than a long one. A text without words counts as one mark.
+    """
+    n_marks = np.append(k - 1 + (counts == 0), k - 1)
+    marked = np.insert(words, np.repeat(offsets_of(counts), n_marks), 0)
+    n_starts = len(marked) - k + 1
+    kmers = marked[:n_starts].copy()
+    for shift in range(1, k):
+        kmers *= ODD
+        kmers += marked[shift : shift + n_starts]
+    n_kmers = np.maximum(counts, 1) + k - 1
+    kmers, (text, _) = mix(kmers), expand(n_kmers)
+    labels = np.maximum(occurrence_numbers(kmers + text.view(np.uint64) * ODD), 1)
+    return mix(kmers + labels.astype(np.uint64)), n_kmers

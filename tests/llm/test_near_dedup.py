@@ -2,15 +2,20 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotline.llm.alignment import banded_distance, fewest_edits, within_edits, word_bitmaps
 from lotline.llm.arrays import hash_words
+from lotline.llm.buckets import split_by_rare_pairs
+from lotline.llm.corpus import Workspace
 from lotline.llm.near_dedup import near_duplicates
 from lotline.llm.order_minhash import OrderMinHash
 from lotline.llm.queries import near_duplicate_report
@@ -62,7 +67,7 @@ def test_scattered_edits_are_caught_down_to_the_threshold(spark):
 
 def test_classes_are_those_of_all_candidate_pairs(spark):
     """The texts drift apart, so that buckets hold chains that no single member is close to."""
-    draw, scheme, texts = random.Random(1), OrderMinHash(k=2, n_sketches=8, min_agreeing=2), [prose(3, 40)]
+    draw, scheme, texts = random.Random(1), OrderMinHash(sampled=2, n_sketches=8, min_agreeing=2), [prose(3, 40)]
     for n in range(70):
         words = draw.choice(texts).split()
         for place in draw.sample(range(24, 40), draw.randint(2, 6)):
@@ -79,10 +84,52 @@ def test_classes_are_those_of_all_candidate_pairs(spark):
     assert 5 < sum(row.kept for row in found.values()) < 60
 
 
+def test_crowded_mixed_buckets_lose_no_link(spark):
+    """Hundreds of texts share a passage. Some are mostly that passage, and some are chains of near copies."""
+    draw, passage, texts = random.Random(5), prose(0, 14), []
+    for n in range(400):
+        words = (draw.choice(texts) if n % 3 == 2 else f"{passage} {prose(n + 1, draw.randint(3, 18))}").split()
+        for place in draw.sample(range(len(words)), draw.randint(0, 4) * (n % 3 == 2)):
+            words[place : place + 1] = draw.choice([[], [f"new{n}"], [f"new{n}", "the"]])
+        texts.append(" ".join(words))
+    sketched, words = sketches(texts, OrderMinHash()), [re.findall(r"\w+", text) for text in texts]
+    bags = [*map(Counter, words)]
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if 5 * (bags[a] & bags[b]).total() >= 4 * (longer := max(len(words[a]), len(words[b])))
+        if 5 * edit_distance(words[a], words[b]) <= longer and (sketched[a] == sketched[b]).any()
+    }
+    found = by_id(near_duplicates(documents(spark, enumerate(texts)), crowd=20))
+    assert {n: row.class_id for n, row in found.items()} == classes(range(len(texts)), links)
+    assert Counter(sketched.ravel()).most_common(1)[0][1] > 200 and 200 < sum(row.kept for row in found.values()) < 350
+    for n, row in found.items():
+        assert (row.n_links > 0) == (row.class_size > 1) == (row.linked_id is not None)
+        assert row.linked_id is None or tuple(sorted((n, row.linked_id))) in links
+
+
+def test_a_shared_passage_leaves_no_pairs_to_compare_but_the_closest_links_stay(spark):
+    texts = {n: f"{prose(0, 40)} {' '.join(f'w{n}x{place}' for place in range(40))}" for n in range(300)}
+    # Of 19 words, three are replaced and one is inserted, which spoils as many pairs as a link can.
+    words = [f"v{place}" for place in range(19)]
+    texts |= {300: " ".join(words), 301: edited(" ".join([words[0], "more", *words[1:]]), 6)}
+    with Workspace() as work:
+        own = documents(spark, texts).selectExpr("doc_id", "doc_id AS own", "text")
+        assert sorted(row.doc_id for row in split_by_rare_pairs(own, Fraction(4, 5), work).collect()) == [300, 301]
+
+
+@pytest.mark.parametrize("n_words", [5, 10, 25, 100, 1000])
+def test_pairs_right_at_the_threshold_agree_in_a_sketch_at_every_length(n_words):
+    texts = [[f"w{n}x{place}" for place in range(n_words)] for n in range(400)]
+    copies = [[f"{word}new" if place % 5 == 2 else word for place, word in enumerate(words)] for words in texts]
+    first, second = (sketches([" ".join(words) for words in side], OrderMinHash()) for side in (texts, copies))
+    assert (first == second).any(axis=1).mean() > 0.97
+
+
 def test_sketches_notice_order_and_repetition():
     parts = [prose(n, 100) for n in range(20)]
     plain, again, backwards, doubled = sketches(
-        [" ".join(order) for order in (parts, parts, parts[::-1], parts * 2)], OrderMinHash(n_sketches=400)
+        [" ".join(order) for order in (parts, parts, parts[::-1], parts * 2)], OrderMinHash(5, 2, n_sketches=400)
     )
     assert (plain == again).all()
     assert (plain == backwards).mean() < 0.15
@@ -102,8 +149,8 @@ def test_the_band_is_exact_for_the_distances_within_it(a, b, band, strip_rows):
 @given(st.integers(0, 70), *[st.lists(st.integers(0, 40), max_size=30)] * 2)
 def test_bitmaps_never_overstate_the_distance(n_shared, a, b):
     a, b = sorted(([*range(n_shared), *a], [*range(n_shared), *b]), key=len)
-    bitmaps = word_bitmaps(np.array(a + b, np.uint64), np.array([len(a), len(b)])).to_pylist()
-    assert len(b) - len(a) <= fewest_edits(*bitmaps, len(b) - len(a)) <= edit_distance(a, b)
+    bitmaps = word_bitmaps(np.array(a + b, np.uint64), np.array([len(a), len(b)]))
+    assert len(b) - len(a) <= fewest_edits(bitmaps[:1], bitmaps[1:], len(b) - len(a)) <= edit_distance(a, b)
 
 
 def test_the_band_widens_for_a_long_shift():
