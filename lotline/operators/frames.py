@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -27,6 +27,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)
+
+
 def with_blank_row(frame: DataFrame) -> DataFrame:
     """Add a row of nulls, so that a roll-up has its grand total even when there are no other rows."""
     return stack([frame, frame.sparkSession.range(1, numPartitions=1).select()])

@@ -1,19 +1,28 @@
 """Reducing many sources of records to one wide row per handle.
 
 Instead of one grouping and one join per source, the sources are stacked and grouped together. Any
-number of them then costs one shuffle, of rows that were already reduced within their tasks.
+number of them then costs one shuffle, of rows that were already reduced within their tasks. Sources that
+are stored in the same buckets cost none.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 
 from lotline.operators.frames import Expression, named, stack
 
+# The column by which stored tables are bucketed alike. Its value follows from the handle.
+PLACE = "_place"
+
+
+def placement(records: DataFrame) -> list[str]:
+    """``PLACE`` if the records have it. Spark knows of their buckets only as long as that column is selected."""
+    return [PLACE] if PLACE in records.columns else []
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -42,8 +51,9 @@ def combine(sources: Sequence[Evidence]) -> Evidence:
     uses = Counter(name for source in sources for name in source.tallies)
     if clashes := [name for name, count in uses.items() if count > 1]:
         raise ValueError(f"more than one source tallies {clashes}")
+    facts = stack(source.facts for source in sources)
     return Evidence(
-        stack(source.facts for source in sources),
+        facts if all(placement(source.facts) for source in sources) else facts.drop(PLACE),
         {name: tally for source in sources for name, tally in source.tallies.items()},
         {name: feature for source in sources for name, feature in source.features.items()},
     )
@@ -54,7 +64,11 @@ def link(base: Evidence, *others: Evidence) -> DataFrame:
 
     A null handle matches a null handle. Each side is grouped by a form of the handle that is never
     null, so that the sides can be merged where they lie, with no further shuffle or broadcast.
+
+    If all facts have a ``PLACE``, each tally of ``others`` must have the name of the fact that it reduces.
     """
+    if all(placement(source.facts) for source in (base, *others)):
+        return _link_in_place(base, *others)
     key = {"_text": "coalesce(Handle, '')", "_missing": "Handle IS NULL"}
     linked = base.tally(*named(**key))
     features = {"Handle": "if(_missing, NULL, _text)", **base.features}
@@ -62,3 +76,14 @@ def link(base: Evidence, *others: Evidence) -> DataFrame:
         linked = linked.join(other.tally(*named(**key)).hint("merge"), list(key), "left")
         features.update(other.features)
     return linked.select("*", *named(**features)).drop(*key)
+
+
+def _link_in_place(base: Evidence, *others: Evidence) -> DataFrame:
+    """Spark would shuffle for a join on more than the bucketed column, but not for a grouping.
+
+    So the others are tallied alone, and their tallies once more together with the facts of ``base``.
+    """
+    facts, tallies = base.facts.selectExpr("*", "true AS _in_base"), {**base.tallies, "_in_base": "bool_or(_in_base)"}
+    tallied = (replace(other, facts=other.tally(PLACE, "Handle")) for other in others)
+    whole = combine([Evidence(facts, tallies, base.features), *tallied])
+    return whole.tally(PLACE, "Handle").where("_in_base").select("*", *named(**whole.features)).drop(PLACE, "_in_base")

@@ -7,26 +7,27 @@ sub-block and is missing from the delivery has therefore been withdrawn.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline import storage
-from lotline.functions.keys import block_text, built_handle, sub_block_key
+from lotline.functions.keys import block_text, sub_block_key
 from lotline.functions.lookups import array_of, literal
 from lotline.functions.rules import deciding_rule, vacancy_status
 from lotline.functions.text import strip_padding
 from lotline.operators.edges import EDGE, undirected_edges
 from lotline.operators.frames import compute_once, named, stack, with_blank_row
 from lotline.operators.keyed import attach
-from lotline.plans.estimate import write_estimate
-from lotline.plans.features import ALL_TABLES, FEATURES, handle_features
+from lotline.plans.estimate import vacant_listings
+from lotline.plans.features import ALL_TABLES, FEATURES, handle_features, labelled_handles
 from lotline.plans.records import handle_of
 from lotline.plans.refresh import load_snapshot
 from lotline.policy import AS_OF_2019, EXCLUDED, Policy
 from lotline.session import concurrently
-from lotline.sinks.files import write_parquet
+from lotline.sinks.files import write_csv, write_parquet
 from lotline.sources.extracts import (
     EXTRACTS,
     OFFICE_COLUMNS,
@@ -36,11 +37,12 @@ from lotline.sources.extracts import (
     used_copies,
 )
 from lotline.sources.snapshot import as_office_tables
-from lotline.sources.store import CityStore
+from lotline.sources.store import BUCKET_ROWS, CityStore
 from lotline.sources.tables import Source, Tables, open_table, open_tables
+from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table
 
-# The service codes are the only table that is not about parcels.
-_PARCEL_TABLES = tuple(name for name in EXTRACTS if name != "service_codes")
+# One task links a bucket. Beyond this many records, sharing its work is worth a shuffle.
+LINKED_BUCKET_ROWS = 20 * BUCKET_ROWS
 
 
 def stored_city(spark: SparkSession, output: str) -> CityStore:
@@ -48,6 +50,52 @@ def stored_city(spark: SparkSession, output: str) -> CityStore:
     return CityStore(spark, f"{output}/store")
 
 
+def started_city(spark: SparkSession, source: Source, output: str) -> CityStore:
+    """``stored_city``, with the offices' tables as version 0 if it had no version yet."""
+    store = stored_city(spark, output)
+    if store.version() is None:
+        store.create(_as_delivered(open_tables(spark, source, *ALL_TABLES)))
+    return store
+
+
+class DistrictUpdate:
+    """Some complete deliveries. A sub-block's ``owner`` is the latest of them that covers it.
+
+    ``delivered`` has the stacked records of these and of any other deliveries.
+    """
+
+    def __init__(self, delivered: DataFrame, deliveries: DataFrame, districts: DataFrame):
+        covered = _sub_blocks(districts).join(deliveries, "delivery_id", "left_semi")
+        self.owners = storage.materialize(covered.groupBy("sub_block").agg(*named(owner="max(delivery_id)")), "owners")
+        self.records = self.with_owners(delivered.join(deliveries, "delivery_id", "left_semi"))
+
+    def with_owners(self, records: DataFrame) -> DataFrame:
+        return records.join(self.owners.toDF("place", "owner"), "place", "left")
+
+    def apply(self, store: CityStore, change: str, allow_empty: bool = False) -> Version:
+        """Give each owned sub-block its owner's records, and let the delivered service codes join the stored ones."""
+        listed = as_records({CODES: store.open().table(CODES)})
+        codes = _last_per_code(stack([listed, self.records.where(F.col("source_table") == CODES)]))
+        records = storage.materialize(stack([self.records.where("owner = delivery_id"), codes]), "records")
+        return store.replace_places(self.owners.select("sub_block"), records, change, allow_empty)
+
+
+def stored_labels(portions: Sequence[Tables], codes: DataFrame, policy: Policy) -> DataFrame:
+    """``labelled_handles`` for the portions of ``Version.bucketed`` and the version's service codes."""
+    # The store has one description for each code already.
+    described = {CODES: codes.selectExpr("ServiceType AS service_type", "Descr AS descr")}
+    offices = ({**as_office_tables({**tables, CODES: codes}), **described} for tables in portions)
+    return stack(labelled_handles(tables, policy) for tables in offices)
+
+
+def write_stored_estimate(version: Version, policy: Policy, folder: str) -> DataFrame:
+    """Compute the estimate from a version of the store, write it to ``folder`` as CSV and return the same rows."""
+    with version.bucketed(LINKED_BUCKET_ROWS) as portions:
+        rows = storage.checkpoint(vacant_listings(stored_labels(portions, version.table(CODES), policy)))
+    write_csv(rows, folder)
+    return rows
+
+
 def district_replace(
     spark: SparkSession,
     source: Source,
@@ -61,40 +109,25 @@ def district_replace(
     The first run starts ``output/store`` from the offices' tables. A sub-block belongs to the latest complete
     delivery that covers it. Delivered records for other places go to ``output/set_aside``. Returns the number of
     records before, after and set aside for each table and delivery, with null for the rest of the city.
+
+    Only the parts of the store that change are written, as a new version. The same deliveries again write none.
     """
     output = output or storage.new_folder(spark, "districts")
-    store, districts = stored_city(spark, output), open_table(spark, source, "districts")
-    if store.version() is None:
-        store.replace(_as_delivered(open_tables(spark, source, *ALL_TABLES)))
-
+    districts, store = open_table(spark, source, "districts"), started_city(spark, source, output)
     landed = load_snapshot(spark, source, snapshot or f"{output}/snapshot", passphrase, reuse=True)
     applied = landed.complete_deliveries()
-    covered = _sub_blocks(districts).join(applied, "delivery_id", "left_semi")
-    owners = storage.materialize(covered.groupBy("sub_block").agg(*named(owner="max(delivery_id)")), "owners")
-
-    def with_owners(tables: Tables) -> dict[str, DataFrame]:
-        return {
-            name: tables[name].withColumn("sub_block", _sub_block_in(name)).join(owners, "sub_block", "left")
-            for name in _PARCEL_TABLES
-        }
+    update = DistrictUpdate(as_records({name: landed.table(name) for name in EXTRACTS}), applied, districts)
+    strays = update.records.where(f"source_table <> '{CODES}' AND NOT owner <=> delivery_id")
+    strays = storage.materialize(strays.withColumn("owner", F.col("delivery_id")), "strays")
 
-    stored, delivered = store.tables(), landed.complete(*EXTRACTS)
-    before, arriving = with_owners(stored), with_owners(delivered)
+    def set_aside(name: str) -> None:
+        write_parquet(as_table(strays.where(F.col("source_table") == name), name), f"{output}/set_aside/{name}")
 
-    def set_aside(name: str) -> DataFrame:
-        strays = arriving[name].where("NOT owner <=> delivery_id").drop("sub_block", "owner")
-        return write_parquet(strays, f"{output}/set_aside/{name}").withColumnRenamed("delivery_id", "owner")
-
-    def replaced(name: str) -> DataFrame:
-        parts = [before[name].where("owner IS NULL"), arriving[name].where("owner = delivery_id")]
-        return stack(parts).drop("sub_block", "owner")
-
-    strays = concurrently(spark, set_aside, _PARCEL_TABLES)
-    codes = _last_per_code(stack([stored["service_codes"], delivered["service_codes"]]))
-    store.replace({"service_codes": codes, **{name: replaced(name) for name in _PARCEL_TABLES}})
-    updated = store.tables()
-    write_estimate(as_office_tables(updated), policy, f"{output}/vacancy_estimate")
-    return _count_by_owner(applied, n_before=before, n_after=with_owners(updated), n_set_aside=strays)
+    concurrently(spark, set_aside, PARCEL_TABLES)
+    before, after = store.open(), update.apply(store, f"deliveries in {landed.fingerprint().strip()}")
+    write_stored_estimate(after, policy, f"{output}/vacancy_estimate")
+    n_before, n_after = (update.with_owners(version.records()) for version in (before, after))
+    return _count_by_owner(applied, n_before=n_before, n_after=n_after, n_set_aside=strays)
 
 
 def delivery_parcel_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -173,11 +206,6 @@ def _sub_blocks(districts: DataFrame) -> DataFrame:
     return districts.select("delivery_id", block_text(F.col("city_block")).alias("sub_block")).distinct()
 
 
-def _sub_block_in(table: str) -> Column:
-    by_place = "CityBlock" in EXTRACTS[table].columns
-    return sub_block_key(built_handle(F.col("CityBlock"), F.col("Parcel")) if by_place else F.col("Handle"))
-
-
 def _as_delivered(offices: Tables) -> dict[str, DataFrame]:
     """The offices' tables in the shape of a delivery's. ``row_no`` becomes ``record_no``; what they lack is null."""
     offices = {
@@ -205,16 +233,13 @@ def _last_per_code(codes: DataFrame) -> DataFrame:
     return codes.dropna(subset="ServiceType").groupBy("ServiceType").agg(last).select("last.*")
 
 
-def _count_by_owner(deliveries: DataFrame, **tallies: Tables) -> DataFrame:
+def _count_by_owner(deliveries: DataFrame, **tallies: DataFrame) -> DataFrame:
     """For each table and delivery, and for no delivery, the number of records of each tally that it is the owner of."""
-    every_line = with_blank_row(deliveries).selectExpr("*", f"explode({array_of(_PARCEL_TABLES)}) AS source_table")
-    records = (
-        rows.selectExpr("owner AS delivery_id", f"'{name}' AS source_table", f"'{tally}' AS tally")
-        for tally, tables in tallies.items()
-        for name, rows in tables.items()
-    )
+    every_line = with_blank_row(deliveries).selectExpr("*", f"explode({array_of(PARCEL_TABLES)}) AS source_table")
+    records = stack(rows.withColumn("tally", F.lit(tally)) for tally, rows in tallies.items())
+    records = records.where(F.col("source_table") != CODES).selectExpr("owner AS delivery_id", "source_table", "tally")
     counts = named(**{tally: f"count_if(tally = '{tally}')" for tally in tallies})
-    return stack([every_line, *records]).groupBy("source_table", "delivery_id").agg(*counts)
+    return stack([every_line, records]).groupBy("source_table", "delivery_id").agg(*counts)
 
 
 def _drawn_differently(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from lotline.functions.lookups import decoded, one_of
 from lotline.functions.numbers import sum_money
 from lotline.operators.frames import named
 from lotline.operators.keyed import first_by
-from lotline.operators.linkage import Evidence
+from lotline.operators.linkage import Evidence, placement
 from lotline.plans.records import available_land, dated_permits, described_services, handle_of, unpaid_bills
 from lotline.policy import Policy
 
@@ -26,13 +26,14 @@ PERMIT_FLAGS = {"PrmDemo": "demolition", "PrmBldg": "building", "PrmOcc": "occup
 
 def listing(parcels: DataFrame) -> Evidence:
     """Tallies ``n_listed``, the number of times that the parcel list holds a handle."""
-    return Evidence(parcels.selectExpr("handle AS Handle", "1 AS listed"), {"n_listed": "count(listed)"})
+    facts = parcels.selectExpr("handle AS Handle", "1 AS listed", *placement(parcels))
+    return Evidence(facts, {"n_listed": "count(listed)"})
 
 
 def assessor(assessments: DataFrame, policy: Policy) -> Evidence:
     """Vacancy and land-use flags. ``Rmv`` marks parks and rights of way, which are never labelled."""
     values = ("vac_bldg_year", "asr_class_code", "asr_land_use1", "cda_land_use1")
-    facts = assessments.selectExpr("handle AS Handle", "row_no AS assessment_no", *values)
+    facts = assessments.selectExpr("handle AS Handle", "row_no AS assessment_no", *values, *placement(assessments))
     excluded_by_assessor = one_of("asr_land_use1", codes.EXCLUDED_ASSESSOR_USES)
     excluded_by_planning = one_of("cda_land_use1", codes.EXCLUDED_PLANNING_USES)
     features = {
@@ -51,6 +52,7 @@ def building_lists(buildings: DataFrame) -> Evidence:
     facts = buildings.where("bldg_kind IN ('commercial', 'residential')").select(
         handle_of(buildings),
         "bldg_category",
+        *placement(buildings),
         *named(
             commercial_no="if(bldg_kind = 'commercial', row_no, NULL)",
             residential="bldg_kind = 'residential'",
@@ -72,7 +74,7 @@ def building_lists(buildings: DataFrame) -> Evidence:
 def inspections(condemnations: DataFrame) -> Evidence:
     """Any notice counts as a condemnation, even a lifted one."""
     values = ("status_code", "inspect_type")
-    facts = condemnations.selectExpr("handle AS Handle", "row_no AS notice_no", *values)
+    facts = condemnations.selectExpr("handle AS Handle", "row_no AS notice_no", *values, *placement(condemnations))
     features = {
         "Condemn": "n_notices > 0",
         "CndStatus": decoded("status_code", codes.CONDEMNATION_STATUSES),
@@ -83,14 +85,16 @@ def inspections(condemnations: DataFrame) -> Evidence:
 
 def land_inventory(land_bank: DataFrame) -> Evidence:
     """Only offers count: a sale neither hides a later offer nor withdraws an earlier one."""
-    facts = available_land(land_bank).selectExpr("handle AS Handle", "row_no AS offer_no", "parcel_usage")
+    offers = available_land(land_bank)
+    facts = offers.selectExpr("handle AS Handle", "row_no AS offer_no", "parcel_usage", *placement(land_bank))
     tallies = {**first_by("offer_no", "parcel_usage"), "n_offers": "count(offer_no)"}
     return Evidence(facts, tallies, {"LRA_Usage": "parcel_usage", "LRA_Inventory": "n_offers > 0"})
 
 
 def upkeep_list(maintained: DataFrame) -> Evidence:
     """The kind of property as which the city crews look after a parcel."""
-    facts = maintained.select(handle_of(maintained), "property_type", *named(upkeep_no="row_no"))
+    keys = [handle_of(maintained), *placement(maintained)]
+    facts = maintained.select(*keys, "property_type", *named(upkeep_no="row_no"))
     return Evidence(facts, first_by("upkeep_no", "property_type"), {"ForestryType": "property_type"})
 
 
@@ -101,7 +105,7 @@ def upkeep_list(maintained: DataFrame) -> Evidence:
 def survey_findings(surveys: DataFrame, policy: Policy) -> Evidence:
     """Whether a survey since the cut-off year found the building vacant."""
     facts = surveys.where(f"survey_year >= {policy.survey_since}").selectExpr(
-        "handle AS Handle", "survey_year AS record_year", "survey_year AS last_survey_year"
+        "handle AS Handle", "survey_year AS record_year", "survey_year AS last_survey_year", *placement(surveys)
     )
     tallies = {"last_survey_year": "max(last_survey_year)"}
     return Evidence(facts, tallies, {"VacantSurvery": "last_survey_year IS NOT NULL"})
@@ -115,6 +119,7 @@ def tax_arrears(tax_bills: DataFrame, policy: Policy) -> Evidence:
         "bill_year AS record_year",
         "bill_year AS first_bill_year",
         "bill_year IS NULL AS has_undated_bill",
+        *placement(tax_bills),
     )
     tallies = {
         "tax_bal": sum_money(F.col("tax_bal")),
@@ -137,6 +142,7 @@ def permit_registers(permits: DataFrame, policy: Policy) -> Evidence:
         "Handle",
         "year(issued_at) AS record_year",
         *(f"if(permit_kind = '{kind}', year(issued_at), NULL) AS last_{kind}_year" for kind in kinds),
+        *placement(permits),
     )
     tallies = {f"last_{kind}_year": f"max(last_{kind}_year)" for kind in kinds}
     features = {flag: f"last_{kind}_year IS NOT NULL" for flag, kind in PERMIT_FLAGS.items()}
@@ -156,6 +162,7 @@ def crew_work(services: DataFrame, service_codes: DataFrame, policy: Policy) ->
         "handle AS Handle",
         "year(serviced_at) AS record_year",
         *(f"int({test}) AS {name}" for name, test in counted.items()),
+        *placement(services),
     )
     return Evidence(facts, {name: f"sum({name})" for name in counted}, service_features(policy))
 

@@ -11,6 +11,7 @@ from lotline.functions.dates import parse_month_first
 from lotline.functions.keys import built_handle, handle_from_number
 from lotline.functions.text import strip_padding
 from lotline.operators.frames import compute_once
+from lotline.operators.linkage import placement
 
 PERMIT_KINDS = ("demolition", "building", "occupancy")
 
@@ -54,13 +55,14 @@ def available_land(land_bank: DataFrame) -> DataFrame:
 def unpaid_bills(tax_bills: DataFrame) -> DataFrame:
     """``Handle``, ``tax_bal`` and ``bill_year`` of the bills that are still owed. Credits offset nothing."""
     owed = tax_bills.where("tax_bal > 0 AND NOT isnan(tax_bal)")
-    return owed.select(handle_of(tax_bills), "tax_bal", "bill_year")
+    return owed.select(handle_of(tax_bills), "tax_bal", "bill_year", *placement(tax_bills))
 
 
 def dated_permits(permits: DataFrame) -> DataFrame:
     """``Handle``, ``permit_kind`` and ``issued_at`` of the permits whose date can be read."""
     parsed = compute_once(permits.where(F.col("permit_kind").isin(*PERMIT_KINDS)), issued_at=issue_time())
-    return parsed.where("issued_at IS NOT NULL").select(handle_of(permits), "permit_kind", "issued_at")
+    dated = parsed.where("issued_at IS NOT NULL")
+    return dated.select(handle_of(permits), "permit_kind", "issued_at", *placement(permits))
 
 
 def described_services(services: DataFrame, service_codes: DataFrame) -> DataFrame:

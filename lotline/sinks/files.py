@@ -20,8 +20,7 @@ def write_parquet(frame: DataFrame, folder: str, partition_by: str | None = None
     """Write the rows and return them as stored."""
     writer = _replacing(frame, folder, partition_by)
     if any(kind == "binary" for _, kind in frame.dtypes):
-        # Parquet otherwise buffers 100 rows before it looks at their size, and these may be whole files.
-        writer = writer.options(**{"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1})
+        writer = writer.options(**storage.BULKY_ROWS)
     writer.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -55,7 +54,7 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote, failing on a header or value that does not fit ``schema``.
 
-    Spark's reader cannot tell a quoted NA from a bare one; both come back as null.
+    Spark's reader cannot tell a quoted NA from a bare one; both come back as null. ``sources.large_csv`` can.
     """
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
     return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")

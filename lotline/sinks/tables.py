@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
-from lotline.operators.frames import stack
+from lotline.operators.frames import no_rows, stack
 from lotline.operators.keyed import attach
 from lotline.sinks.files import is_finished, write_parquet
 
@@ -48,7 +48,7 @@ class VersionedTable:
         """The current rows, or those from before a version."""
         folders = self._folders(before)
         if not folders:
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         base, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}") for name in folders)
         return self._apply(base, changes) if changes else base
 
@@ -101,7 +101,7 @@ class AppendOnlyTable:
         names = {name for name in storage.list_names(self.spark, self.folder) if name.startswith(self.partition)}
         if partitions is not None:
             names &= {f"{self.partition}={value}" for value in partitions}
-        empty = _no_rows(self.spark, f"{self.schema}, batch_id bigint")
+        empty = no_rows(self.spark, f"{self.schema}, batch_id bigint")
         if not names:
             return empty
         reader = self.spark.read.schema(empty.schema).option("basePath", self.folder)
@@ -143,12 +143,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def read_if_any(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of a Parquet dataset that may not exist yet."""
-    return spark.read.schema(schema).parquet(folder) if storage.exists(spark, folder) else _no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder) if storage.exists(spark, folder) else no_rows(spark, schema)
 
 
 def _version_of(folder_name: str) -> int:
     return int(_VERSION_FOLDER.fullmatch(folder_name)[1])
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.range(0).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)

@@ -1,54 +1,164 @@
-"""The city-wide source tables, in the shape of a delivery's 14 tables, kept as versions that change all at once."""
+"""The city-wide source tables, kept as numbered versions that share what has not changed.
+
+An update writes new copies of only those parts whose records change, into a folder of its own. It then publishes one
+manifest that lists all parts of all 14 tables. Until then no reader sees anything of it, so a stop leaves every table
+at the last version. A rollback is just another manifest.
+
+    versions/v0000000002.json       the manifest of version 2
+    data/<write>/part=surveys-7/    the surveys of bucket 7, as some update wrote them
+"""
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline import storage
-from lotline.session import concurrently
-from lotline.sinks.files import write_parquet
+from lotline.operators.frames import named, stack
 from lotline.sources.extracts import EXTRACTS
 from lotline.sources.tables import Tables
+from lotline.sources.versions import CODES, RECORD_COLUMNS, Part, Version, as_records
+
+BUCKET_ROWS = 10_000_000
 
-_NOTE = "_FINISHED"
+# The upper limit bounds a manifest, and so all that an update collects or broadcasts, at 14 lines for each bucket.
+MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 16
 
 
-@dataclass(frozen=True)
 class CityStore:
-    """A folder with a numbered subfolder per version.
+    """A folder of versions. It takes one writer at a time; a second one fails instead of undoing the first's work."""
 
-    A version counts once a note in it says that all its tables are written, so readers get all tables old
-    or all new. Earlier versions are only history and may be expired.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._data = f"{folder}/data"
+        self._own_writes: list[storage.OwnFolder] = []
 
-    spark: SparkSession
-    folder: str
+    def versions(self) -> list[int]:
+        """The numbers of the versions that can be opened, oldest first."""
+        names = set(storage.list_names(self.spark, f"{self.folder}/versions"))
+        published = (name.removesuffix(".json") for name in names if re.fullmatch(r"v[0-9]+\.json", name))
+        return sorted(int(name[1:]) for name in published if f"{name}.expired" not in names)
 
     def version(self) -> int | None:
-        """The number of the last finished version, or None if there is none yet."""
-        names = reversed(storage.list_names(self.spark, self.folder))
-        numbers = (int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name))
-        return next((number for number in numbers if storage.exists(self.spark, self._place(number, _NOTE))), None)
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The current tables. A record that came with no delivery has a null ``delivery_id``."""
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"{self.folder} holds no finished version")
-        return {
-            name: self.spark.read.schema(extract.stored_schema).parquet(self._place(version, name))
-            for name, extract in EXTRACTS.items()
-        }
-
-    def replace(self, tables: Tables) -> None:
-        """Write all 14 tables as the next version."""
-        current = self.version()
-        version = 0 if current is None else current + 1
-        concurrently(self.spark, lambda name: write_parquet(tables[name], self._place(version, name)), EXTRACTS)
-        storage.write_note(self.spark, self._place(version, _NOTE), "")
-
-    def _place(self, version: int, name: str) -> str:
-        return f"{self.folder}/v{version:010d}/{name}"
+        """The number of the current version, or None if there is none yet."""
+        return max(self.versions(), default=None)
+
+    def open(self, number: int | None = None) -> Version:
+        """A kept version, by default the current one."""
+        kept = self.versions()
+        number = max(kept, default=0) if number is None else number
+        if number not in kept:
+            raise FileNotFoundError(f"{self.folder} keeps the versions {kept}, and not {number}")
+        return Version.from_manifest(self.spark, self._data, number, storage.read_note(self.spark, self._note(number)))
+
+    def tables(self, number: int | None = None) -> dict[str, DataFrame]:
+        """All 14 tables of one version."""
+        version = self.open(number)
+        return {name: version.table(name) for name in EXTRACTS}
+
+    def create(self, tables: Tables, n_buckets: int | None = None) -> Version:
+        """Write version 0. The number of buckets holds for good, and by default follows from the number of records."""
+        records = as_records(tables)
+        if n_buckets is None:
+            n_buckets = min(max(records.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
+        if not 1 <= n_buckets <= MAX_BUCKETS:
+            raise ValueError(f"a store has 1 to {MAX_BUCKETS} buckets")
+        nothing = Version(self.spark, self._data, -1, "", n_buckets, frozenset())
+        return self._publish(nothing, self._write(records, n_buckets, frozenset()), "start")
+
+    def replace_places(self, sub_blocks: DataFrame, new: DataFrame, change: str, allow_empty: bool = False) -> Version:
+        """Put ``new`` stacked records in the place of all records of some sub-blocks, and of all service codes.
+
+        ``sub_blocks`` has one column, and the new records must lie in them. Both should be stored. Of the
+        store, only the buckets of these sub-blocks are read. If nothing changes, no record is written, and a new
+        version is made only with ``allow_empty``.
+        """
+        current = self.open()
+        places = sub_blocks.toDF("place").union(self.spark.range(1, numPartitions=1).select(F.lit(CODES)))
+        if not new.join(places, "place", "left_anti").isEmpty():
+            raise ValueError("there are records outside the sub-blocks that they are to replace")
+        buckets = {bucket for (bucket,) in places.select(_bucket(current.n_buckets)).distinct().collect()}
+        touched = frozenset(part for part in current.parts if part.bucket in buckets)
+        records = stack([new.select(*RECORD_COLUMNS), current.records(touched).join(places, "place", "left_anti")])
+        parts = self._write(records, current.n_buckets, touched)
+        if parts == touched and not allow_empty:
+            return current
+        return self._publish(current, current.parts - touched | parts, change)
+
+    def roll_back(self, number: int) -> Version:
+        """Make a new version that equals a kept one. No record is read or copied."""
+        return self._publish(self.open(), self.open(number).parts, f"rollback to version {number}")
+
+    def expire(self, numbers: Iterable[int]) -> list[str]:
+        """Give up some versions, and free the parts that no kept version uses. The current one cannot be given up.
+
+        Only parts that this very object wrote are deleted. The folders of other unused ones, from earlier or stopped
+        runs, are returned and listed in the note ``unused.txt``, for a retention rule to remove.
+        """
+        expiring = set(numbers) & set(self.versions())
+        if self.version() in expiring:
+            raise ValueError("the current version cannot be expired")
+        for number in sorted(expiring):
+            storage.write_note(self.spark, self._note(number, "expired"), "")
+        used = {(part.write, part.name) for number in self.versions() for part in self.open(number).parts}
+        for own in self._own_writes:
+            own.keep_only({name for write, name in used if write == own.name})
+        unused = [
+            f"{self._data}/{write}/{name}"
+            for write in storage.list_names(self.spark, self._data)
+            for name in storage.list_names(self.spark, f"{self._data}/{write}")
+            if name.startswith("part=") and (write, name) not in used
+        ]
+        storage.write_note(self.spark, f"{self.folder}/unused.txt", "".join(f"{folder}\n" for folder in unused))
+        return unused
+
+    def _write(self, records: DataFrame, n_buckets: int, stored: frozenset[Part]) -> frozenset[Part]:
+        """The parts that the records make up. Those that equal one of the ``stored`` are not written again."""
+        records = records.withColumn("bucket", _bucket(n_buckets))
+        # A hash skips nulls, and so would not notice a value that has moved to the next column.
+        row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in RECORD_COLUMNS)})"
+        sums = named(n_rows="count(*)", checksum=f"sum(CAST({row_hash} AS decimal(20, 0)))")
+        summed = records.groupBy("source_table", "bucket").agg(*sums)
+        found = [Part(*counted, int(checksum)) for *counted, checksum in summed.collect()]
+        by_content = {part._replace(write=""): part for part in stored}
+        if new := [part for part in found if part not in by_content]:
+            folder = storage.OwnFolder(self.spark, self._data)
+            self._own_writes.append(folder)
+            write_parts(records, new, n_buckets, folder.location)
+            by_content |= {part: part._replace(write=folder.name) for part in new}
+        return frozenset(by_content[part] for part in found)
+
+    def _publish(self, current: Version, parts: frozenset[Part], change: str) -> Version:
+        version = replace(current, number=current.number + 1, change=change, parts=parts)
+        storage.publish_note(self.spark, self._note(version.number), version.manifest())
+        return version
+
+    def _note(self, number: int, kind: str = "json") -> str:
+        return f"{self.folder}/versions/v{number:010d}.{kind}"
+
+
+def write_parts(records: DataFrame, parts: list[Part], n_buckets: int, folder: str) -> None:
+    """Write the records of ``parts``. A part gets a file, and so a task, for each ``BUCKET_ROWS`` that it has."""
+    spark = records.sparkSession
+    tables, buckets, sizes, *_ = zip(*parts)
+    wanted = pa.table({"source_table": tables, "bucket": buckets, "n_files": [n // BUCKET_ROWS + 1 for n in sizes]})
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes) // BUCKET_ROWS)
+    files = (
+        records.join(F.broadcast(spark.createDataFrame(wanted)), ["source_table", "bucket"])
+        .withColumn("part", F.concat_ws("-", "source_table", "bucket"))
+        .repartition(n_tasks, "part", F.pmod(F.hash(F.spark_partition_id(), *RECORD_COLUMNS), F.col("n_files")))
+        .select(*RECORD_COLUMNS, "part")
+    )
+    writer = files.write.partitionBy("part").bucketBy(n_buckets, "place").sortBy("place", "delivery_id", "record_no")
+    with storage.catalog_entry(spark, "parts") as entry:
+        writer.saveAsTable(entry, "parquet", path=storage.qualified(spark, folder))
+
+
+def _bucket(n_buckets: int) -> Column:
+    """The bucket that Spark's ``bucketBy`` gives a place."""
+    return F.pmod(F.hash("place"), F.lit(n_buckets))

@@ -8,13 +8,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for rows of megabytes. The writer would otherwise buffer 100 rows before it looks at their size. The
+# reader takes thousands of rows at a time, but never more than a row group.
+BULKY_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 16 << 20,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -64,20 +72,49 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+class OwnFolder:
+    """A folder that this run has made under a new name, and of which it may therefore remove what it likes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = uuid.uuid4().hex
+        self.location = f"{parent}/{self.name}"
+        self._file_system, self._path = _locate(spark, self.location)
+        self._file_system.mkdirs(self._path)
+
+    def keep_only(self, names: Container[str]) -> None:
+        """Remove all entries but those with these names. Without any names, remove the folder too."""
+        if not names:
+            self._file_system.delete(self._path, True)
+            return
+        for status in self._file_system.listStatus(self._path):
+            if status.getPath().getName() not in names:
+                self._file_system.delete(status.getPath(), True)
+
+
+@contextmanager
+def catalog_entry(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused name for a table with a location. The entry is dropped when the block ends; its files stay."""
+    name = f"lotline_{purpose}_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet.
+def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None, bulky: bool = False) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet. ``bulky`` says that a row may have megabytes.
 
     Later steps can then skip columns and partitions, and Spark decides on broadcasts by the true size.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, purpose)
-    frame.write.parquet(folder, mode="append", partitionBy=partition_by)
+    frame.write.options(**(BULKY_ROWS if bulky else {})).parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -98,6 +135,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its file system and from its root. The catalog would take a relative one to be in the warehouse."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``, sorted; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -136,6 +179,15 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def publish_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create a text file that appears whole or not at all. It must not exist yet."""
+    file_system, path = _locate(spark, location)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    write_note(spark, draft, text)
+    if file_system.exists(path) or not file_system.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(f"{location} has been written by another job")
+
+
 def read_note(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file, or None if there is none."""
     file_system, path = _locate(spark, location)

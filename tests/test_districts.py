@@ -6,7 +6,9 @@ import pytest
 
 from lotline.plans import districts
 from lotline.plans.estimate import read_estimate
+from lotline.plans.versions import store_versions
 from lotline.sources import store
+from lotline.sources.versions import PARCEL_TABLES
 from tests.support.city import NAN, SERVICE_CODES, lot, write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import as_landed, small_delivery
@@ -48,7 +50,7 @@ def city(spark, tmp_path_factory) -> str:
 
 def test_districts_are_replaced_in_all_tables_or_in_none(spark, city, tmp_path):
     output, stored = str(tmp_path), districts.stored_city(spark, str(tmp_path))
-    with stopped_after(store, "write_parquet", when=lambda rows, folder: folder.endswith("1/surveys")):
+    with stopped_after(store, "write_parts", when=lambda *arguments: stored.version() == 0):
         districts.district_replace(spark, city, output)
     assert (stored.version(), stored.tables()["surveys"].count()) == (0, 4)
 
@@ -72,11 +74,36 @@ def test_districts_are_replaced_in_all_tables_or_in_none(spark, city, tmp_path):
 
     once = stored.tables()
     assert_same_rows(once["surveys"].select("record_no", "SurveyYear"), [(1, 2019), (2, 2012), (None, 2010)])
+    files = set((tmp_path / "store").rglob("*"))
     districts.district_replace(spark, city, output)
+    assert stored.version() == 1 and set((tmp_path / "store").rglob("*")) == files
     for name, table in stored.tables().items():
         assert_same_rows(table, once[name])
 
 
+def test_updates_are_compared_rolled_back_and_expired_despite_a_stop(spark, city, tmp_path):
+    """The two complete deliveries are updates 1 and 2, and update 3 is empty."""
+    output, stored = str(tmp_path), districts.stored_city(spark, str(tmp_path))
+    with stopped_after(store, "write_parts", when=lambda *arguments: stored.version() == 0):
+        store_versions(spark, city, output, roll_back_to=1)
+    report = store_versions(spark, city, output, roll_back_to=1).collect()
+    expected = {
+        "parcels": [(8, 8, 0), (7, 2, 3), (7, 0, 0), (7, 0, 0), (7, 0, 0)],
+        "surveys": [(4, 4, 0), (4, 3, 3), (3, 0, 1), (3, 0, 0), (4, 1, 0)],
+        "maintained": [(2, 2, 0), (1, 0, 1), *[(1, 0, 0)] * 3],
+        "commercial": [(2, 2, 0), *[(2, 0, 0)] * 4],
+        "services": [(1, 1, 0), *[(1, 0, 0)] * 4],
+    }
+    for name in ("assessments", "condemnations", "demolition_permits"):
+        expected[name] = [(0, 0, 0), (1, 1, 0), *[(1, 0, 0)] * 3]
+    lines = {name: expected.get(name, [(0, 0, 0)] * 5) for name in PARCEL_TABLES}
+    assert_same_rows(report, [(number, name, *line) for name in lines for number, line in enumerate(lines[name])])
+    assert stored.versions() == [4] and stored.tables()["surveys"].count() == 4
+    assert_same_rows(read_estimate(spark, f"{output}/vacancy_estimate").select("Handle"), [(B,), (THREE,)])
+    with pytest.raises(FileExistsError, match="other files or settings"):
+        store_versions(spark, city, output)
+
+
 def test_parcels_are_added_redrawn_and_retired(spark, city):
     expected = [(1, B, "redrawn", 1, 1), (1, C, "retired", 2, 0), (1, D, "added", 0, 1), (1, TWO, "retired", 1, 0)]
     expected += [(3, "junk", "added", 0, 1), (3, THREE, "retired", 1, 0)]
