@@ -1,4 +1,4 @@
-"""The offices' tables from a folder of CSV exports, read by Spark's own splitting CSV reader."""
+"""The offices' tables from a folder of CSV exports, each of which is read by many tasks."""
 
 from __future__ import annotations
 
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.session import concurrently
+from lotline.sources.large_csv import LargeCsv, field_text
 from lotline.sources.tables import SCHEMAS
 
+_RECORDS_PER_FILE = 1 << 42
+
 # The low bits of monotonically_increasing_id() count the rows of one task.
 _ROWS_PER_TASK = 1 << 33
 # This leaves room between two splits for the rows of thousands of others that share their task.
@@ -24,22 +27,44 @@ def csv_tables(
     """Each declared table that ``folder`` holds as ``NAME.csv``, a file or a folder of files.
 
     ``aliases`` maps the name of an export to the name of its table. Files have a header, NA for null
-    and outlines as JSON; text that does not fit its column's type becomes null. A file is read by one
-    task, unless ``line_breaks=False`` promises that no field holds one.
+    and outlines as JSON; text that does not fit its column's type becomes null. With
+    ``line_breaks=False``, which promises that no field holds one, Spark's own reader can split the files,
+    and no copy of them is kept.
     """
     exports = [name.removesuffix(".csv") for name in storage.list_names(spark, folder) if name.endswith(".csv")]
     paths = {(aliases or {}).get(export, export): f"{folder}/{export}.csv" for export in exports}
     declared = [table for table in paths if table in SCHEMAS]
-    return concurrently(spark, lambda table: _read(spark, paths[table], SCHEMAS[table], line_breaks), declared)
+    read_text = _read_records if line_breaks else _read_lines
+
+    def read(table: str) -> DataFrame:
+        types = SCHEMAS[table]
+        text = read_text(spark, paths[table], "row_no" in types)
+        return text.withColumns({name: _typed(F.col(name), types[name]) for name in text.columns if name in types})
+
+    return concurrently(spark, read, declared)
 
 
-def _read(spark: SparkSession, path: str, declared: Mapping[str, str], line_breaks: bool) -> DataFrame:
-    text = spark.read.csv(path, header=True, nullValue="NA", escape='"', multiLine=line_breaks, enforceSchema=False)
+def _read_lines(spark: SparkSession, path: str, needs_order: bool) -> DataFrame:
+    text = spark.read.csv(path, header=True, nullValue="NA", escape='"', enforceSchema=False)
     names = {name: re.sub("[ .]", "_", name.strip().lower()) for name in text.columns}
-    if "row_no" in declared and "row_no" not in names.values():
+    if needs_order and "row_no" not in names.values():
         text = _numbered(text, path)
-    typed = {name: _typed(F.col(name), declared[name]) for name in names.values() if name in declared}
-    return text.withColumnsRenamed(names).withColumns(typed)
+    return text.withColumnsRenamed(names)
+
+
+def _read_records(spark: SparkSession, path: str, needs_order: bool) -> DataFrame:
+    """The columns are those of the first file. As in Spark's reader, a field with nothing in it is null."""
+    export, cleaned = LargeCsv(spark, path), r"translate(lower(btrim(name, ' \t')), ' .', '__')"
+    headers = export.headers.selectExpr("file", f"array_distinct(transform(names, name -> {cleaned})) AS names")
+    names = headers.agg(F.min_by("names", "file")).first()[0] or []
+    fields = (F.nullif(F.col("fields")[place], F.lit("")) for place in range(len(names)))
+    columns = [field_text(raw).alias(name) for raw, name in zip(fields, names)]
+    records = export.raw_columns(names, cleaned)
+    if needs_order and "row_no" not in names:
+        files = headers.select("file", F.row_number().over(Window.orderBy("file")).alias("file_no"))
+        records = records.join(files, "file")
+        columns.append((F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")).alias("row_no"))
+    return records.select(*columns)
 
 
 def _typed(text: Column, data_type: str) -> Column:

@@ -13,16 +13,24 @@ PASSPHRASE_VARIABLE = "LOTLINE_PASSPHRASE"
 
 
 def decryption_key(spark: SparkSession, passphrase: str | None = None) -> Column:
-    """The SHA-256 digest of the passphrase, which is taken from the environment unless given.
+    """The SHA-256 digest of the passphrase, which is taken from the environment unless given."""
+    return hidden(spark, hashlib.sha256(required_passphrase(passphrase).encode()).digest())
 
-    Spark prints literals in query plans, and plans end up in logs. The key is therefore passed as
-    the one row of a subquery, whose content is never printed.
-    """
-    if passphrase is None:
-        passphrase = os.environ.get(PASSPHRASE_VARIABLE)
+
+def required_passphrase(given: str | None) -> str:
+    passphrase = os.environ.get(PASSPHRASE_VARIABLE) if given is None else given
     if passphrase is None:
         raise RuntimeError(f"set {PASSPHRASE_VARIABLE} or pass the passphrase of the protected extracts")
-    return spark.createDataFrame(pa.table({"secret": [hashlib.sha256(passphrase.encode()).digest()]})).scalar()
+    return passphrase
+
+
+def hidden(spark: SparkSession, secret: bytes) -> Column:
+    """A secret as a column.
+
+    Spark prints literals in query plans, and plans end up in logs. The secret is therefore passed as
+    the one row of a subquery, whose content is never printed.
+    """
+    return spark.createDataFrame(pa.table({"secret": [secret]})).scalar()
 
 
 def decrypt(payload: Column, key: Column) -> Column:

@@ -17,4 +17,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
