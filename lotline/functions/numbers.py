@@ -10,6 +10,10 @@ from lotline.functions.text import matches
 WHOLE_NUMBER = r"[+-]?[0-9]+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?"
 
+# The types that can be inferred from text, each wide enough for the values of those before it.
+INFERRED_TYPES = {0: "empty", 1: "integer", 2: "double", 3: "string"}
+_INT_MAX = 2**31 - 1
+
 # Below this amount, a count of cents is a whole number that a double holds exactly.
 _EXACT_AMOUNT = 1e13
 
@@ -25,6 +29,17 @@ def parse_number(text: Column, data_type: str) -> Column:
     return F.when(matches(text, f" *{WHOLE_NUMBER} *"), number)
 
 
+def type_rank(text: Column) -> Column:
+    """The key of the narrowest of the ``INFERRED_TYPES`` that holds a value, ignoring outer spaces."""
+    value = F.trim(text)
+    return (
+        F.when(value.isNull() | (value == ""), 0)
+        .when(parse_number(value, "int") >= -_INT_MAX, 1)
+        .when(matches(value, DECIMAL_NUMBER), 2)
+        .otherwise(3)
+    )
+
+
 def canonical_number(text: Column) -> Column:
     """One spelling for all texts that mean the same decimal number; null for text that is no number.
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
-from lotline.functions.lookups import literal, renamed
+from lotline.functions.lookups import literal
 from lotline.functions.projection import MAP_SYSTEM, TransverseMercator, reprojected
 from lotline.operators.frames import named, spread, stack
 from lotline.plans.outlines import projected_vertices
 from lotline.session import concurrently
 from lotline.sinks.files import write_parquet
-from lotline.sources.discovery import TABLE, attribute_records, shape_records, table_files
+from lotline.sources.discovery import TABLE, discovered
 from lotline.sources.tables import SCHEMAS, Source, conformed, open_table, raw_table, with_text_handles
 
 log = logging.getLogger(__name__)
@@ -41,20 +41,11 @@ def discover_tables(
     dataset. An unreadable table is listed with null for its fields and rows.
     """
     output = output or storage.new_folder(spark, "discovery")
-    aliases = {"maintained-properties.csv": "maintained"} if aliases is None else aliases
-    table_name = renamed("substring_index(name, '/', -1)", aliases)
-    with storage.scratch_folder(spark, "discovery") as scratch:
-        files = write_parquet(table_files(open_table(spark, source, "landed_files")), f"{scratch}/files")
-        attributes = write_parquet(attribute_records(files), f"{scratch}/attributes")
-        records = stack([attributes, write_parquet(shape_records(files, attributes), f"{scratch}/shapes")])
-        tables = files.select("delivery_id", *TABLE, *named(table_name=table_name))
-        named_records = records.where("record_no > 0").join(tables.drop("delivery_id"), TABLE)
-        written = write_parquet(named_records, f"{output}/tables", partition_by="table_name")
-        catalog = (
-            tables.join(records.where("record_no = 0").selectExpr(*TABLE, "fields AS field_names"), TABLE, "left")
-            .join(written.groupBy(*TABLE).count(), TABLE, "left")
-            .select(*tables.columns, "field_names", *named(n_rows="if(field_names IS NULL, NULL, coalesce(count, 0))"))
-        )
+    with discovered(open_table(spark, source, "landed_files"), aliases) as (tables, records):
+        written = write_parquet(records.drop("format"), f"{output}/tables", partition_by="table_name")
+        n_rows = "if(field_names IS NULL, NULL, coalesce(count, 0))"
+        catalog = tables.join(written.groupBy(*TABLE).count(), TABLE, "left")
+        catalog = catalog.select("delivery_id", *TABLE, "table_name", "field_names", *named(n_rows=n_rows))
         catalog = write_parquet(catalog, f"{output}/catalog")
     if n_unreadable := catalog.where("n_rows IS NULL").count():
         log.warning("%d tables could not be read; they are listed in %s/catalog", n_unreadable, output)
@@ -65,6 +56,7 @@ def discovered_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The records that ``discover_tables`` stored under ``name``, with their place and any ``outline``.
 
     ``fields`` maps each name in the file's own header to its text. Of equal names, the first counts.
+    For typed columns, see ``catalog.typed_catalog``.
     """
     is_wanted = F.col("table_name") == name
     headers = spark.read.parquet(f"{output}/catalog").where(is_wanted).select(*TABLE, "field_names")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.functions.lookups import decoded
-from lotline.functions.numbers import DECIMAL_NUMBER, parse_number
-from lotline.functions.text import matches
+from lotline.functions.numbers import INFERRED_TYPES, type_rank
 from lotline.operators.frames import named, spread
 from lotline.sinks.files import write_parquet
 from lotline.sources.archives import expand_archives
@@ -26,10 +25,6 @@ from lotline.sources.tables import Source, open_table
 
 log = logging.getLogger(__name__)
 
-# The types that can be inferred, each wide enough for the values of those before it.
-_TYPES = {0: "empty", 1: "integer", 2: "double", 3: "string"}
-_INT_MAX = 2**31 - 1
-
 
 def landed_file_check(spark: SparkSession, source: Source, passphrase: str | None = None) -> DataFrame:
     """Call each download ``damaged``, ``superseded`` or ``used``, with its size and digest."""
@@ -61,15 +56,19 @@ def scan_shape_files(spark: SparkSession, source: Source) -> DataFrame:
     A shape without vertices gives one row, with ring and vertex 0.
     """
     archives = used_copies(open_table(spark, source, "landed_files"), "parcels")
-    record = ["file_id", "record_no"]
+    shapes = delivered_outlines(archives).join(parse_table(archives, "parcels"), ["file_id", "record_no"])
+    return vertex_rows(shapes, "file_id")
+
+
+def vertex_rows(shapes: DataFrame, file: str) -> DataFrame:
+    """A row for each vertex of an ``outline``, with the column ``file``, its ``record_no`` and its ``HANDLE``."""
     return (
-        delivered_outlines(archives)
-        .join(parse_table(archives, "parcels"), record)
-        .selectExpr("*", "posexplode_outer(if(size(flatten(outline)) > 0, outline, NULL)) AS (ring_index, ring)")
+        shapes.selectExpr("*", "posexplode_outer(if(size(flatten(outline)) > 0, outline, NULL)) AS (ring_index, ring)")
         .where("ring IS NULL OR size(ring) > 0")
         .selectExpr("*", "posexplode_outer(ring) AS (vertex_index, vertex)")
         .selectExpr(
-            *record,
+            file,
+            "record_no",
             "coalesce(ring_index + 1, 0) AS ring_no",
             "coalesce(vertex_index + 1, 0) AS vertex_no",
             "HANDLE",
@@ -116,19 +115,12 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
     archives = open_table(spark, source, "landed_files").where(IS_ARCHIVE)
     members = expand_archives(used_files(archives, check_files(archives)).select("file_id", "payload"))
     records = split_whole_files(members.where("endswith(member_name, '.csv')").withColumn("format", F.lit("csv")))
-    value = F.trim(F.expr(FIELD_TEXT["csv"].format("field")))
-    type_rank = (
-        F.when(F.col("record_no") == 0, None)
-        .when(value.isNull() | (value == ""), 0)
-        .when(parse_number(value, "int") >= -_INT_MAX, 1)
-        .when(matches(value, DECIMAL_NUMBER), 2)
-        .otherwise(3)
-    )
+    rank = F.when(F.col("record_no") > 0, type_rank(F.expr(FIELD_TEXT["csv"].format("field"))))
     column = ["file_id", "member_no", "member_name", "place"]
     # The first grouping only counts. It can therefore hash, and leaves few rows for the one that sorts.
     per_file = (
         records.selectExpr("*", "posexplode(fields) AS (place, field)")
-        .groupBy(*column, *named(type_rank=type_rank, spelling="if(record_no = 0, field, NULL)"))
+        .groupBy(*column, *named(type_rank=rank, spelling="if(record_no = 0, field, NULL)"))
         .agg(*named(n_fields="count(*)"))
         .groupBy(*column)
         .agg(
@@ -147,7 +139,7 @@ def extract_schema_report(spark: SparkSession, source: Source) -> DataFrame:
             n_positions="count(DISTINCT place)",
             n_values="sum(n_values)",
             n_missing="sum(n_missing)",
-            inferred_type=decoded("coalesce(max(type_rank), 0)", _TYPES),
+            inferred_type=decoded("coalesce(max(type_rank), 0)", INFERRED_TYPES),
         )
     )
 

@@ -12,26 +12,45 @@ from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_HEADER_BYTES = 0xFFFF
+
 # File header: version, record count, header length and record length. Field entry: name and width.
 _HEADER = "<B3xIHH20x"
 _FIELD = "<11s5xB15x"
-_ENTRY_BYTES = 32
+_ENTRY_BYTES, _TYPE_BYTE = 32, 12
 _END_OF_FIELDS = b"\r"
 _DELETED = ord("*")
 _UTF8_BYTES = np.array([len(char.encode()) for char in bytes(range(256)).decode("cp1252", "replace")], np.uint8)
 
 
+def dbase_layout(start: bytes, file_bytes: int) -> tuple[bytes, int, int] | None:
+    """From the ``start`` of a file: its header, and the number and length of its records. None if it is unsound."""
+    if len(start) <= _ENTRY_BYTES:
+        return None
+    version, count, header_length, record_length = struct.unpack_from(_HEADER, start)
+    header, end = start[:header_length], header_length + count * record_length
+    used_length = max((span.stop for _, span in _spans(header)), default=1)
+    is_sound = version & 0b111 == 3 and header_length > _ENTRY_BYTES and used_length <= record_length
+    return (header, count, record_length) if is_sound and end <= file_bytes else None
+
+
+def declared_types(content: str) -> str:
+    """SQL for the letters by which a file declares the types of its fields, in their order, and maybe a few more."""
+
+    def byte(place: int | str) -> str:
+        return f"int(conv('0' || hex(substring({content}, {place}, 1)), 16, 10))"
+
+    entries = f"sequence(1, int(({byte(9)} + 256 * {byte(10)}) / {_ENTRY_BYTES}) + 1)"
+    return f"array_join(transform({entries}, entry -> char({byte(f'entry * {_ENTRY_BYTES} + {_TYPE_BYTE}')})), '')"
+
+
 def dbase_pieces(content: bytes, n_records: int) -> Iterator[bytes]:
     """Cut a file into the header plus ``n_records`` records each. A malformed or cut-off file gives none."""
-    if len(content) <= _ENTRY_BYTES:
-        return
-    version, count, header_length, record_length = struct.unpack_from(_HEADER, content)
-    header, end = content[:header_length], header_length + count * record_length
-    used_length = max((span.stop for _, span in _spans(header)), default=1)
-    if version & 0b111 == 3 and header_length > _ENTRY_BYTES and used_length <= record_length and end <= len(content):
+    if layout := dbase_layout(content, len(content)):
+        header, count, record_length = layout
         for first in range(0, max(count, 1), n_records):
-            start = header_length + first * record_length
-            yield header + content[start : min(start + n_records * record_length, end)]
+            start = len(header) + first * record_length
+            yield header + content[start : start + min(n_records, count - first) * record_length]
 
 
 def dbase_records(piece: bytes, columns: list[str] | None) -> tuple[np.ndarray, pa.ListArray]:

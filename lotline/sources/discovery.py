@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.lookups import decoded
+from lotline import storage
+from lotline.functions.lookups import decoded, renamed
 from lotline.operators.frames import named, stack
+from lotline.sinks.files import write_parquet
 from lotline.sources.archives import expand_archives
+from lotline.sources.dbase import declared_types
 from lotline.sources.landed import IS_ARCHIVE, check_files, used_files
 from lotline.sources.shapefile import read_shapes
 from lotline.sources.splitting import FIELD_TEXT, split_whole_files
@@ -17,6 +23,26 @@ TABLE = ["file_id", "member_no"]
 _FORMATS = {".csv": "csv", ".dbf": "dbase", ".shp": "shapes"}
 
 
+@contextmanager
+def discovered(landed: DataFrame, aliases: Mapping[str, str] | None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The tables in the downloads and their records, stored for as long as the ``with`` block lasts.
+
+    Both have ``delivery_id``, ``TABLE``, ``table_name`` and ``format``. A table also has its ``field_names``, which
+    are null if it is unreadable, and the letters of any ``declared`` types. A record has ``record_no``, text
+    ``fields`` and any ``outline``. Without ``aliases``, only ``maintained-properties.csv`` is renamed.
+    """
+    aliases = {"maintained-properties.csv": "maintained"} if aliases is None else aliases
+    table_name = renamed("substring_index(name, '/', -1)", aliases)
+    with storage.scratch_folder(landed.sparkSession, "discovery") as scratch:
+        files = write_parquet(table_files(landed), f"{scratch}/files")
+        files = files.withColumn("table_name", F.expr(table_name))
+        attributes = write_parquet(attribute_records(files), f"{scratch}/attributes")
+        records = stack([attributes, write_parquet(shape_records(files, attributes), f"{scratch}/shapes")])
+        headers = records.where("record_no = 0").selectExpr(*TABLE, "fields AS field_names", "declared")
+        tables = files.select("delivery_id", *TABLE, "table_name", "format").join(headers, TABLE, "left")
+        yield write_parquet(tables, f"{scratch}/tables"), records.where("record_no > 0").drop("declared")
+
+
 def table_files(landed: DataFrame) -> DataFrame:
     """``delivery_id``, ``TABLE``, ``name``, ``format`` and ``content`` of each table in the files that are in use.
 
@@ -37,14 +63,15 @@ def table_files(landed: DataFrame) -> DataFrame:
 def attribute_records(files: DataFrame) -> DataFrame:
     """``delivery_id``, ``TABLE``, ``record_no`` and text ``fields`` of the readable CSV and dBase ``table_files``.
 
-    Record 0 holds the names of the fields, without padding and with underscores for spaces and dots.
+    Record 0 holds the names of the fields, without padding and with underscores for spaces and dots, and
+    the types that a dBase file has ``declared`` for them. Further columns of the files are kept.
     """
     name = r"translate(btrim(field, ' \t'), ' .', '__')"
     value = f"if(format = 'csv', {FIELD_TEXT['csv'].format('field')}, {FIELD_TEXT['dbase'].format('field')})"
-    records = split_whole_files(files.where("format <> 'shapes'").drop("name"))
-    return records.selectExpr(
-        "delivery_id", *TABLE, "record_no", f"transform(fields, field -> if(record_no = 0, {name}, {value})) AS fields"
-    )
+    declared = F.when(F.col("format") == "dbase", F.expr(declared_types("content")))
+    records = split_whole_files(files.where("format <> 'shapes'").withColumn("declared", declared).drop("name"))
+    fields = f"transform(fields, field -> if(record_no = 0, {name}, {value}))"
+    return records.withColumns({"fields": F.expr(fields), "declared": F.expr("if(record_no = 0, declared, NULL)")})
 
 
 def shape_records(files: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -57,6 +84,6 @@ def shape_records(files: DataFrame, attributes: DataFrame) -> DataFrame:
     placed = files.selectExpr(*TABLE, "format", place)
     companions = placed.where("format = 'dbase'").groupBy("place").agg(*named(companion=F.max(F.struct(*TABLE))))
     pairs = placed.where("format = 'shapes'").join(companions, "place").select(*TABLE, "companion")
-    shapes = read_shapes(files.where("format = 'shapes'").select(*TABLE, "content").join(pairs, TABLE))
-    fields = attributes.withColumn("companion", F.struct(*TABLE)).drop(*TABLE)
+    shapes = read_shapes(files.where("format = 'shapes'").drop("name").join(pairs, TABLE))
+    fields = attributes.select(F.struct(*TABLE).alias("companion"), "record_no", "fields", "declared")
     return shapes.join(fields, ["companion", "record_no"]).drop("companion")

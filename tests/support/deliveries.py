@@ -40,9 +40,9 @@ def zip_file(*members: tuple[str, bytes], compression: int = zipfile.ZIP_DEFLATE
     return buffer.getvalue()
 
 
-def dbase_file(widths: dict[str, int], rows: Sequence[Sequence[str]], deleted: Sequence[int] = ()) -> bytes:
+def dbase_file(widths: dict[str, int], rows: Sequence[Sequence[str]], deleted: Sequence[int] = (), **types) -> bytes:
     header = struct.pack("<4BIHH20x", 3, 119, 12, 31, len(rows), 33 + 32 * len(widths), 1 + sum(widths.values()))
-    fields = b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in widths.items())
+    fields = b"".join(struct.pack("<11sc4xB15x", name.encode(), types.get(name, b"C"), widths[name]) for name in widths)
     records = "".join(
         ("*" if number in deleted else " ") + "".join(map(str.ljust, row, widths.values()))
         for number, row in enumerate(rows, 1)
@@ -62,6 +62,12 @@ def shape_file(outlines: Sequence[Sequence | None]) -> bytes:
     return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, 5) + body
 
 
+def shape_index(outlines: Sequence[Sequence | None]) -> bytes:
+    lengths = [(len(shape_file([rings])) - 108) // 2 for rings in outlines]
+    offsets = accumulate((length + 4 for length in lengths), initial=50)
+    return shape_file([]) + b"".join(struct.pack(">ii", *entry) for entry in zip(offsets, lengths))
+
+
 def encrypt(spark: SparkSession, plain: bytes, key: bytes = KEY) -> bytes:
     return bytes(spark.range(1).select(F.aes_encrypt(F.lit(plain), F.lit(key))).first()[0])
 
