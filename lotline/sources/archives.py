@@ -19,7 +19,7 @@ from lotline.sources.decoding import Chunk, decode_files
 ship_with_tasks(__name__)
 
 # What the zipfile module raises on damaged input, depending on where the damage is.
-_DAMAGE = (
+DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -74,7 +74,7 @@ def _is_sound(payload: bytes) -> bool:
                 with archive.open(entry) as member:
                     while member.read(_READ_BYTES):
                         pass
-    except _DAMAGE:
+    except DAMAGE:
         return False
     return True
 

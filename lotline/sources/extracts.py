@@ -156,17 +156,21 @@ def raw_records(
 
 def typed_records(raw: DataFrame, extract: Extract) -> DataFrame:
     """One table's ``raw_records`` in its declared types. Text that does not fit its type becomes null."""
-    columns = {}
-    for place, (name, data_type) in enumerate(extract.columns.items()):
-        text = F.expr(FIELD_TEXT[extract.format].format(f"fields[{place}]"))
-        if data_type == "string":
-            columns[name] = text
-        else:
-            columns[name] = parse_compact_date(text) if data_type == "date" else parse_number(text, data_type)
+    columns = {
+        name: typed_field(f"fields[{place}]", extract.format, data_type)
+        for place, (name, data_type) in enumerate(extract.columns.items())
+    }
     records = raw.where(f"source_table = {literal(extract.table)} AND record_no > 0")
     return records.select("delivery_id", "file_id", "record_no", *named(**columns))
 
 
+def typed_field(raw: str, file_format: str, data_type: str) -> Column:
+    text = F.expr(FIELD_TEXT[file_format].format(raw))
+    if data_type == "string":
+        return text
+    return parse_compact_date(text) if data_type == "date" else parse_number(text, data_type)
+
+
 def copies_of(landed: DataFrame, table: str) -> DataFrame:
     """All landed copies of the file that holds ``table``."""
     return landed.where(F.col("file_name") == EXTRACTS[table].file_name)

@@ -24,10 +24,11 @@ from lotline.sources.tables import SCHEMAS
 ship_with_tasks(__name__)
 
 PIECE_SHAPES = 10_000
+SHAPES = f"record_no bigint, outline {SCHEMAS['parcels']['outline']}"
 
 # File header: file code and file length. Record header: content length. Both count 16-bit words.
-_HEADER, _HEADER_BYTES = ">i20xI72x", 100
-_RECORD, _RECORD_BYTES = ">4xI", 8
+_HEADER, HEADER_BYTES = ">i20xI72x", 100
+_RECORD, RECORD_BYTES = ">4xI", 8
 # Places in a record's content, after the shape type and the bounding box.
 _N_RINGS, _N_VERTICES, _RING_STARTS = 36, 40, 44
 _VERTEX_BYTES = 16
@@ -53,26 +54,22 @@ def read_shapes(
     def cut(content: bytes) -> Iterator[Chunk]:
         (content,) = read_members(content, [member], aliases)
         try:
-            borders = _record_borders(content)
+            borders = step_over(content, HEADER_BYTES, stated_length(content, len(content)))
             firsts = range(0, max(len(borders) - 1, 1), piece_shapes)
             pieces = {first + 1: borders[first : first + piece_shapes + 1] for first in firsts}
             for own in pieces.values():
-                _layout(content, own)
+                check_records(content, own)
         except (ValueError, struct.error):
             return
         for first_no, own in pieces.items():
             yield pa.array([first_no]), pa.array([content[own[0] : own[-1]]]), pa.array([(own - own[0]).tobytes()])
 
     pieces = decode_files(files, cut, ["content"], "first_no bigint, piece binary, borders binary")
-    return decode_files(
-        pieces.hint("rebalance", F.col("file_id"), F.col("first_no")),
-        _shapes,
-        ["first_no", "piece", "borders"],
-        f"record_no bigint, outline {SCHEMAS['parcels']['outline']}",
-    )
+    pieces = pieces.hint("rebalance", F.col("file_id"), F.col("first_no"))
+    return decode_files(pieces, decode_shapes, ["first_no", "piece", "borders"], SHAPES)
 
 
-def _shapes(first_no: int, piece: bytes, borders: bytes) -> Iterator[Chunk]:
+def decode_shapes(first_no: int, piece: bytes, borders: bytes) -> Iterator[Chunk]:
     n_rings, ring_sizes, starts, stops = _layout(piece, np.frombuffer(borders, np.int64))
     stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(piece))
     is_coordinate = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
@@ -83,17 +80,27 @@ def _shapes(first_no: int, piece: bytes, borders: bytes) -> Iterator[Chunk]:
     yield pa.array(np.arange(len(outlines)) + first_no), outlines
 
 
-def _record_borders(content: bytes) -> np.ndarray:
-    """Where each record starts, and where the last one ends."""
-    code, file_words = struct.unpack_from(_HEADER, content)
-    _require(code == _FILE_CODE and 2 * file_words <= len(content))
-    borders = array("q", [end := _HEADER_BYTES])
-    while end < 2 * file_words:
-        borders.append(end := end + _RECORD_BYTES + 2 * struct.unpack_from(_RECORD, content, end)[0])
-    _require(end <= len(content))
+def stated_length(header: bytes, file_bytes: int) -> int:
+    """The length that a shapefile claims, which its true one must reach."""
+    code, file_words = struct.unpack_from(_HEADER, header)
+    _require(code == _FILE_CODE and 2 * file_words <= file_bytes)
+    return 2 * file_words
+
+
+def step_over(content: bytes, start: int, limit: int) -> np.ndarray:
+    """Where each record starts, from ``start`` up to ``limit``, and where the last one ends."""
+    borders = array("q", [end := start])
+    while end < limit:
+        borders.append(end := end + RECORD_BYTES + 2 * struct.unpack_from(_RECORD, content, end)[0])
     return np.array(borders)
 
 
+def check_records(content: bytes, borders: np.ndarray) -> None:
+    """Raise a ``ValueError`` unless whole polygons and null shapes lie between the borders."""
+    _require(borders[-1] <= len(content))
+    _layout(content, borders)
+
+
 def _layout(content: bytes, borders: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each record's number of rings, the sizes of all rings, and where each record's coordinates start and stop."""
     data = np.frombuffer(content, np.uint8)
@@ -101,7 +108,7 @@ def _layout(content: bytes, borders: np.ndarray) -> tuple[np.ndarray, ...]:
     def numbers_at(places: np.ndarray) -> np.ndarray:
         return data[places[:, None] + np.arange(4)].view("<u4").ravel().astype(np.int64)
 
-    starts, ends = borders[:-1] + _RECORD_BYTES, borders[1:]
+    starts, ends = borders[:-1] + RECORD_BYTES, borders[1:]
     _require(starts + 4 <= ends)
     is_polygon = numbers_at(starts) != _NULL_SHAPE
     starts, ends = starts[is_polygon], ends[is_polygon]
