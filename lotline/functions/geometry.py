@@ -25,6 +25,15 @@ def center(outline: str, axis: str) -> str:
     return f"(array_min({outline}[0].{axis}) + array_max({outline}[0].{axis})) / 2"
 
 
+def placed_vertices(outline: str) -> str:
+    """The vertices of all rings that have coordinates."""
+    return f"filter(flatten(array_compact({outline})), p -> p.x IS NOT NULL)"
+
+
+def bounds_of(vertices: str) -> dict[str, str]:
+    return {f"{end}_{axis}": f"array_{end}({vertices}.{axis})" for end in ("min", "max") for axis in "xy"}
+
+
 def turn(a: str, b: str, c: str) -> str:
     """Twice the signed area of a triangle: positive if its corners run counterclockwise."""
     return f"(({b}.x - {a}.x) * ({c}.y - {a}.y) - ({b}.y - {a}.y) * ({c}.x - {a}.x))"

@@ -14,16 +14,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from lotline.functions.lookups import literal
+from lotline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # GRS80: equatorial radius in metres, and flattening.
-_RADIUS = 6378137.0
-_FLATTENING = 1 / 298.257222101
+RADIUS = 6378137.0
+FLATTENING = 1 / 298.257222101
 
 US_SURVEY_FOOT = 1200 / 3937
 
-_ECCENTRICITY = math.sqrt(_FLATTENING * (2 - _FLATTENING))
-_N = _FLATTENING / (2 - _FLATTENING)
-_RECTIFYING_RADIUS = _RADIUS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
+_ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
+_N = FLATTENING / (2 - FLATTENING)
+_RECTIFYING_RADIUS = RADIUS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
 
 # Series coefficients: from the conformal sphere to the plane, back, and on to geodetic latitude.
 _TO_PLANE = (
@@ -68,7 +71,7 @@ class TransverseMercator:
     def from_degrees(self) -> list[str]:
         """The steps from longitude and latitude to the plane. Out of range, ``x`` and ``y`` become null."""
         e, sine = literal(_ECCENTRICITY), "sin(radians(p.y))"
-        radius, east, north = self._frame()
+        radius, east, north = map(literal, self.frame())
         return [
             f"""if({self.covers("p")}, named_struct(
                 'psi', atanh({sine}) - {e} * atanh({e} * {sine}),
@@ -81,26 +84,21 @@ class TransverseMercator:
 
     def to_degrees(self) -> list[str]:
         """The steps from the plane back to longitude and latitude, which are null if there are none."""
-        radius, east, north = self._frame()
-        return [
-            f"named_struct('xi', (p.y - {north}) / {radius}, 'eta', (p.x - {east}) / {radius})",
-            f"""named_struct(
-                'xi', p.xi - {_series(_TO_SPHERE, "sin({0} * p.xi) * cosh({0} * p.eta)")},
-                'eta', p.eta - {_series(_TO_SPHERE, "cos({0} * p.xi) * sinh({0} * p.eta)")})""",
-            "named_struct('chi', asin(sin(p.xi) / cosh(p.eta)), 'lam', atan2(sinh(p.eta), cos(p.xi)))",
-            f"""named_struct(
-                'x', nanvl({literal(self.origin_longitude)} + degrees(p.lam), NULL),
-                'y', nanvl(degrees(p.chi + {_series(_TO_LATITUDE, "sin({0} * p.chi)")}), NULL))""",
-        ]
+        return plane_to_degrees(*map(literal, (*self.frame(), self.origin_longitude)))
+
+    def frame(self) -> tuple[float, float, float]:
+        return plane_frame(self.origin_latitude, self.scale, self.false_easting_m, self.false_northing_m, self.unit_m)
 
-    def _frame(self) -> tuple[str, str, str]:
-        """In map units: the length of a radian, and where the central meridian meets the equator."""
-        sine = math.sin(math.radians(self.origin_latitude))
-        xi = math.atan(math.sinh(math.atanh(sine) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * sine)))
-        origin = xi + sum(term * math.sin(2 * order * xi) for order, term in enumerate(_TO_PLANE, 1))
-        radius = self.scale * _RECTIFYING_RADIUS
-        metres = (radius, self.false_easting_m, self.false_northing_m - radius * origin)
-        return tuple(literal(length / self.unit_m) for length in metres)
+
+def plane_frame(
+    origin_latitude: float, scale: float, false_easting_m: float, false_northing_m: float, unit_m: float
+) -> tuple[float, float, float]:
+    """In map units: the length of a radian, and where the central meridian meets the equator."""
+    sine = math.sin(math.radians(origin_latitude))
+    xi = math.atan(math.sinh(math.atanh(sine) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * sine)))
+    origin = xi + sum(term * math.sin(2 * order * xi) for order, term in enumerate(_TO_PLANE, 1))
+    radius = scale * _RECTIFYING_RADIUS
+    return tuple(length / unit_m for length in (radius, false_easting_m, false_northing_m - radius * origin))
 
 
 # The coordinate system of the map layers: a state plane zone in US survey feet.
@@ -117,6 +115,20 @@ MAP_SYSTEM = TransverseMercator(
 )
 
 
+def plane_to_degrees(radius: str, east: str, north: str, meridian: str) -> list[str]:
+    """``TransverseMercator.to_degrees`` for a frame and a central meridian in SQL, which may differ from row to row."""
+    return [
+        f"named_struct('xi', (p.y - {north}) / {radius}, 'eta', (p.x - {east}) / {radius})",
+        f"""named_struct(
+            'xi', p.xi - {_series(_TO_SPHERE, "sin({0} * p.xi) * cosh({0} * p.eta)")},
+            'eta', p.eta - {_series(_TO_SPHERE, "cos({0} * p.xi) * sinh({0} * p.eta)")})""",
+        "named_struct('chi', asin(sin(p.xi) / cosh(p.eta)), 'lam', atan2(sinh(p.eta), cos(p.xi)))",
+        f"""named_struct(
+            'x', nanvl({meridian} + degrees(p.lam), NULL),
+            'y', nanvl(degrees(p.chi + {_series(_TO_LATITUDE, "sin({0} * p.chi)")}), NULL))""",
+    ]
+
+
 def conversion(source: TransverseMercator | None, target: TransverseMercator | None) -> list[str]:
     """The steps from one coordinate system to another. None stands for degrees."""
     return [*(source.to_degrees() if source else []), *(target.from_degrees() if target else [])]
@@ -126,8 +138,12 @@ def reprojected(
     outline: str, source: TransverseMercator | None = None, target: TransverseMercator | None = MAP_SYSTEM
 ) -> str:
     """An outline with every vertex converted, and its rings and vertices in the same order."""
+    return converted(outline, conversion(source, target))
+
+
+def converted(outline: str, steps: Sequence[str]) -> str:
     vertices = "ring"
-    for step in conversion(source, target):
+    for step in steps:
         vertices = f"transform({vertices}, p -> {step})"
     return f"transform({outline}, ring -> {vertices})"
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
+from lotline.functions.geometry import bounds_of, placed_vertices
 from lotline.functions.numbers import canonical_number
 from lotline.functions.projection import MAP_SYSTEM, TransverseMercator, reprojected
 from lotline.functions.rules import IS_VACANT_BUILDING
 from lotline.operators.frames import compute_once, named, spread
-from lotline.operators.keyed import attach
+from lotline.operators.keyed import attach, repeated
 from lotline.plans.estimate import read_estimate, vacancy_estimate
 from lotline.plans.refresh import full_refresh
 from lotline.policy import AS_OF_2019, Policy
@@ -23,36 +25,40 @@ from lotline.sources.landed import with_aliases
 from lotline.sources.snapshot import Snapshot
 from lotline.sources.tables import Source, open_table
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("buildings", "lots")
 
-_LAYER = f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')"
+LAYER = f"if({IS_VACANT_BUILDING}, 'buildings', 'lots')"
 
 
 def write_layers(vacant: DataFrame, output: str, source_system: TransverseMercator | None = None) -> DataFrame:
     """Write each row's ``outline``, projected but not repaired, ``count`` times to ``output/layers/<layer>``.
 
     Returns the other columns and the bounds of each written geometry. Outlines are in degrees, or in ``source_system``.
+    Rows with vertices that have no place on the map are listed in ``output/unplaced_parcels``, with a warning.
     """
-    placed = "filter(flatten(array_compact(geometry)), p -> p.x IS NOT NULL)"
+    n_placed = "coalesce(array_size(placed), 0)"
+    counts = {"n_unplaced": f"array_size(flatten(array_compact(outline))) - {n_placed}", "n_vertices": n_placed}
     features = (
         vacant.withColumn("geometry", F.expr(reprojected("outline", source_system)))
-        .withColumn("placed", F.expr(placed))
-        .selectExpr(
-            "*",
-            "coalesce(array_size(placed), 0) AS n_vertices",
-            *(f"array_{end}(placed.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
-        )
+        .withColumn("placed", F.expr(placed_vertices("geometry")))
+        .select("*", *named(**counts, **bounds_of("placed")))
         .drop("outline", "placed")
     )
     # Stored by layer and by column, a geometry is read back only once.
     stored = storage.materialize(features, "features", partition_by="layer").select(*features.columns)
-    copies = stored.withColumn("count", F.expr("explode(sequence(1, count))")).drop("count")
+    copies = repeated(stored.drop("n_unplaced"), "count")
+
+    geometries = copies.selectExpr("layer", "geometry", f"{MAP_SYSTEM.code} AS crs")
+    datasets = {f"layers/{layer}": geometries.where(F.col("layer") == layer).drop("layer") for layer in LAYERS}
+    datasets["unplaced_parcels"] = stored.where("n_unplaced > 0").drop("geometry", "count")
 
-    def write(layer: str) -> None:
-        geometries = copies.where(F.col("layer") == layer).selectExpr("geometry", f"{MAP_SYSTEM.code} AS crs")
-        write_parquet(geometries, f"{output}/layers/{layer}")
+    def write(name: str) -> DataFrame:
+        return write_parquet(datasets[name], f"{output}/{name}")
 
-    concurrently(vacant.sparkSession, write, LAYERS)
+    if not concurrently(vacant.sparkSession, write, datasets)["unplaced_parcels"].isEmpty():
+        log.warning("%s/unplaced_parcels lists outlines that are faulty or in another coordinate system", output)
     return copies.drop("geometry")
 
 
@@ -76,7 +82,7 @@ def spatial_export(
     written = read_estimate(spark, estimate or f"{output}/vacancy_estimate")
     parcels = spread(open_table(spark, source, "parcels"), "row_no")
     number = canonical_number(F.col("handle"))
-    layers = compute_once(written, number=number).groupBy("number", *named(layer=_LAYER)).count()
+    layers = compute_once(written, number=number).groupBy("number", *named(layer=LAYER)).count()
     vacant = spread(attach(compute_once(parcels, number=number), layers, "number"), "row_no")
     return write_layers(vacant.select("layer", "row_no", "count", "outline"), output, source_system)
 
@@ -98,7 +104,7 @@ def delivered_map_layers(
     output = output or storage.new_folder(spark, "export")
     snapshot = Snapshot(spark, f"{output}/snapshot")
     estimate = full_refresh(spark, source, output, snapshot.folder, passphrase, policy, aliases)
-    layers = estimate.select("Handle", *named(layer=_LAYER)).distinct()
+    layers = estimate.select("Handle", *named(layer=LAYER)).distinct()
     record = ["file_id", "record_no"]
     listed = attach(snapshot.complete("parcels")["parcels"], layers, "Handle").select("layer", *record)
     listed = storage.materialize(listed, "listed")
