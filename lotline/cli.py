@@ -93,7 +93,7 @@ def _open_source(spark: SparkSession, folder: str, layout: str, aliases: dict[st
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
-    command.add_argument("--input", required=True, metavar="FOLDER", help="holds the tables, each as NAME.parquet")
+    command.add_argument("--input", required=True, metavar="FOLDER", help="the tables as NAME.parquet, or the files")
     if parameters["source"].annotation == "Source":
         command.add_argument("--layout", choices=_LAYOUTS, help="csv: NAME.csv; downloads: delivery_id=N/FILE")
         command.add_argument("--alias", type=_setting, action="append", metavar="FOUND=DECLARED", help="another name")

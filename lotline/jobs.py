@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame
 from lotline.plans import (
     assemblies,
     backfill,
+    catalog,
     districts,
     estimate,
     evidence,
     features,
     histories,
     intake,
+    large_files,
     layers,
+    ledger_files,
     models,
     neighborhoods,
     outlines,
+    overlays,
     owners,
     quality,
     refresh,
@@ -28,6 +32,7 @@ from lotline.plans import (
     sensitivity,
     signals,
     updates,
+    versions,
     workload,
 )
 from lotline.streaming import alerts, deliveries, ledger, status
@@ -43,6 +48,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         estimate.parcel_documents,
         layers.spatial_export,
         layers.delivered_map_layers,
+        overlays.merge_declared_layers,
+        overlays.clip_map_overlay,
         outlines.reproject_outlines,
         outlines.outline_validation,
         outlines.outline_measures,
@@ -52,7 +59,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         districts.district_replace,
         districts.delivery_parcel_changes,
         districts.status_change_causes,
+        versions.store_versions,
+        versions.stored_estimate,
         intake.discover_tables,
+        catalog.typed_catalog,
         intake.conform_handles,
         intake.import_planar_parcels,
         backfill.estimate_backfill,
@@ -71,6 +81,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         scans.scan_padded_lookups,
         scans.scan_protected_extracts,
         scans.extract_schema_report,
+        large_files.expand_large_archives,
+        large_files.scan_large_attribute_files,
+        large_files.scan_large_shape_files,
+        ledger_files.import_ledger_file,
+        ledger_files.seal_service_ledger,
         evidence.parcel_keys,
         evidence.permit_dates,
         evidence.assessor_flags,
