@@ -19,7 +19,6 @@ from lotline.llm.ordering import running_total
 from lotline.llm.text_features import text_features
 from lotline.operators.frames import named
 
-_OPPONENTS = 10
 _PENALTY = 1e-4
 _NEWTON_STEPS = 100
 
@@ -43,11 +42,13 @@ def classify_quality(
     reject_share: float | None = None,
     cut: float = 0.5,
     max_examples: int = 10_000,
+    n_opponents: int = 10,
 ) -> DataFrame:
     """Each document's ``strength``, its ``score`` from 0 to 1, and whether it is ``accepted``.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for poor. Every good document is preferred to every
     poor one. The ranker is fitted on at most ``max_examples`` of each kind, and sees nothing but their texts.
+    Each example is paired with at least ``n_opponents`` drawn from the other kind.
 
     The weakest ``reject_share`` of all documents is rejected. By default that is the share of the corpus that the
     ranker expects to be poor, so that a clean corpus loses nothing. Scores rise with strength and pass ``cut`` at
@@ -60,7 +61,7 @@ def classify_quality(
     if not 0 < cut < 1 or not 0 <= (reject_share or 0) <= 1:
         raise ValueError("the cut must lie strictly between 0 and 1, and reject_share from 0 to 1")
     features = stored(text_features(identified(docs)), "features")
-    ranker = train_ranker(features, labels, max_examples)
+    ranker = train_ranker(features, labels, max_examples, n_opponents)
     if ranker is None:
         return features.select("doc_id", *named(strength=F.lit(0.0), score=F.lit(cut), accepted="true"))
 
@@ -72,7 +73,7 @@ def classify_quality(
     return ranked.withColumn("score", _logistic(log_odds)).withColumn("accepted", F.col("score") >= cut)
 
 
-def train_ranker(features: DataFrame, labels: DataFrame, max_examples: int) -> Ranker | None:
+def train_ranker(features: DataFrame, labels: DataFrame, max_examples: int, n_opponents: int) -> Ranker | None:
     """Fit on a repeatable sample of the labelled documents. None if they are not of both kinds."""
     agreed = (
         labels.where("quality IN (0, 1)")
@@ -86,7 +87,7 @@ def train_ranker(features: DataFrame, labels: DataFrame, max_examples: int) -> R
         return None
     poor, good = (_sample(examples.where(F.col("quality") == kind), totals[kind], max_examples) for kind in (0, 1))
 
-    n_pairs = _OPPONENTS * max(len(poor), len(good))
+    n_pairs = n_opponents * max(len(poor), len(good))
     draws = np.random.default_rng(0).permutation(n_pairs)
     weights = fit_bradley_terry(good[np.arange(n_pairs) % len(good)], poor[draws % len(poor)])
 

@@ -40,7 +40,8 @@ def assign_shards(
     ``dimensions`` are SQL expressions of any sortable simple type. Each is cut by exact rank into ``2 ** bits``
     cells, so skewed values still fill their axis. Balanced by 'rows', shards differ by one row at most; by
     'bytes', each is within one document of the mean. A crowded cell is cut like any other stretch of the curve,
-    with equal texts side by side.
+    with equal texts side by side. Equal texts are not otherwise kept together: those that differ in a dimension,
+    or that straddle a cut, lie in different shards.
 
     A null text has no bytes, and a null in a dimension sorts first. Ties go by ``doc_id``. An empty table gives
     no rows. For null and repeated ids see ``corpus.identified``.

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from lotline.llm.corpus import read_table
 from lotline.llm.quality import classify_quality, fit_bradley_terry
@@ -18,6 +22,43 @@ def labels_of(spark, qualities):
     return spark.createDataFrame(list(qualities), "doc_id bigint, quality int")
 
 
+def features_by_hand(text: str | None) -> list[float]:
+    data = (text or "").encode()
+    words = data.lower().split()
+    classes = (rb"[A-Z]", rb"\d", rb"\s", rb"""[.,;:'"()?-]""", rb"[!#-&*+/<=>@\[-`{-~]")
+    shares = [len(re.findall(members, data)) / max(len(data), 1) for members in classes]
+    runs = [list(zip(*(words[n:] for n in range(length)))) for length in (1, 2, 4)]
+    repeats = [max(Counter(words).values(), default=0), *(len(own) - len(set(own)) for own in runs)]
+    shares += [count / max(len(words), 1) for count in repeats]
+    entropy = sum(count / len(data) * math.log2(len(data) / count) for count in Counter(data).values())
+    lengths = [math.log((len(data) + 1) / (len(words) + 1)), *(math.exp(-len(words) / n) for n in (5, 15, 45))]
+    return [*shares, *(share**2 for share in shares), entropy, *lengths]
+
+
+def test_features_strengths_and_the_cut_equal_their_definitions(spark):
+    """With one poor example, all pairs are drawn equally often. Plain gradient descent then minimises their loss."""
+    texts = dict(enumerate([*MIXED.values(), *odd_texts().values()]))
+    features = np.array([features_by_hand(text) for text in texts.values()])
+    assert measure_texts(pa.array(text or "" for text in texts.values())) == pytest.approx(features)
+
+    good = [n for n in range(40) if n % 4]
+    spread = np.maximum(features[good + [0] * len(good)].std(axis=0), 0.01)
+    differences, weights = (features[good] - features[0]) / spread, np.zeros(len(spread))
+    for step in range(30_000):
+        gradient = 1e-4 * weights - differences.T @ (1 / (1 + np.exp(differences @ weights))) / len(good)
+        weights -= min(step / 100, 20) * gradient
+    strengths = features @ (weights / spread)
+
+    labels = labels_of(spark, [(0, 0), *((n, 1) for n in good)])
+    rows = sorted(classify_quality(documents(spark, texts), labels, reject_share=0.25, cut=0.3).collect())
+    assert [row.strength for row in rows] == pytest.approx(strengths, abs=0.02)
+    margins = strengths - np.sort(strengths)[32:34].mean()
+    assert [row.accepted for row in rows] == (margins > 0).tolist()
+    unsaturated = [(row.score, margin) for row, margin in zip(rows, margins) if 1 < abs(margin) < 9]
+    slopes = [math.log(score / (1 - score) * 7 / 3) / margin for score, margin in unsaturated]
+    assert len(slopes) > 3 and max(slopes) == pytest.approx(min(slopes), rel=0.02)
+
+
 def test_held_out_documents_are_classified_well(spark, larger_sample):
     scored = quality_report(spark, larger_sample).join(read_table(spark, larger_sample, "labels"), "doc_id").collect()
     held_out = [row for row in scored if zlib.crc32(str(row.doc_id).encode()) % 5 == 0]

@@ -12,6 +12,34 @@ from lotline.llm.sharding import assign_shards, hilbert_index, write_shards
 from tests.llm.samples import by_id, odd_texts
 
 
+def cell_at(index: int, n_axes: int, bits: int) -> list[int]:
+    """The curve the other way round: from a place on it to its cell."""
+    digits = f"{index ^ index >> 1:0{n_axes * bits}b}"
+    cell = [int(digits[axis::n_axes], 2) for axis in range(n_axes)]
+    for bit in range(1, bits):
+        for axis in reversed(range(n_axes)):
+            if cell[axis] >> bit & 1:
+                cell[0] ^= 2**bit - 1
+            else:
+                difference = cell[axis] % 2**bit - cell[0] % 2**bit
+                cell[0], cell[axis] = cell[0] + difference, cell[axis] - difference
+    return cell
+
+
+def test_cells_shards_and_slots_equal_their_definitions(spark, many_tasks, larger_sample):
+    docs = pq.read_table(f"{larger_sample}/documents.parquet").to_pylist()
+    rows = by_id(shard_report(spark, larger_sample))
+    points = {doc["doc_id"]: (doc["lang"], doc["source"], len(doc["text"].encode())) for doc in docs}
+    axes = [sorted(values) for values in zip(*points.values())]
+    for doc_id, point in points.items():
+        cell = [(axis.index(value) + axis.count(value) // 2) * 256 // len(docs) for axis, value in zip(axes, point)]
+        assert cell_at(rows[doc_id].curve, 3, 8) == cell
+    order = sorted((rows[doc["doc_id"]].curve, zlib.crc32(doc["text"].encode()), doc["doc_id"]) for doc in docs)
+    shards = [rank * 40 // len(docs) for rank in range(len(docs))]
+    expected = [(shard, rank - shards.index(shard)) for rank, shard in enumerate(shards)]
+    assert [(rows[doc_id].shard, rows[doc_id].slot) for *_, doc_id in order] == expected
+
+
 @pytest.mark.parametrize("n_axes, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(n_axes, bits):
     cells = np.indices([1 << bits] * n_axes).reshape(n_axes, -1)

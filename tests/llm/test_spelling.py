@@ -39,7 +39,7 @@ def by_all_pairs(counts: dict[str, int], ratio: int) -> list[tuple]:
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 600])
 def test_a_dense_vocabulary_is_grouped_as_by_all_pairs_in_any_number_of_passes(spark, filter_bytes):
     draw = random.Random(1)
-    words = ["".join(draw.choices("ab\x00é￮🙂", k=draw.randint(1, 4))) for _ in range(400)]
+    words = ["".join(draw.choices("ab\x00é\uffee🙂", k=draw.randint(1, 4))) for _ in range(400)]
     words += ["x" * n + end for n in (62, 63, 64, 65) for end in ("", "y")]
     counts = {word: 2 ** draw.randrange(7) for word in words}
     grouped = group_variants(occurrences(spark, counts), 1, 1, 2, filter_bytes)
