@@ -16,15 +16,18 @@ import hashlib
 import hmac
 import json
 import secrets
+from collections.abc import Iterator
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from lotline import storage
-from lotline.operators.frames import named
+from lotline.operators.frames import compute_once, named
 from lotline.sinks.files import write_parquet
 from lotline.sources.protected import hidden
 
@@ -54,10 +57,10 @@ class BrokenSeal(ValueError):
 def write_sealed(rows: DataFrame, folder: str, passphrase: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Replace the extract in ``folder``. A segment has at most ``segment_bytes`` of rows, or else a single row.
 
-    The rows are shuffled once in the clear, unless ``spark.io.encryption.enabled`` is on, but are never stored so.
+    Each task seals its own rows as they pass. They are not shuffled, and so never reach a disk in the clear.
     """
-    if segment_bytes < 4:
-        raise ValueError("a segment needs at least 4 bytes")
+    if segment_bytes < 1:
+        raise ValueError("a segment needs at least one byte")
     spark, salt = rows.sparkSession, secrets.token_hex(16)
     key, signing_key = _keys(passphrase, salt)
     sealed = F.aes_encrypt("plain", hidden(spark, key), F.lit("GCM"), aad=_label()).alias("sealed")
@@ -95,28 +98,31 @@ def read_sealed(spark: SparkSession, folder: str, passphrase: str) -> DataFrame:
     }
     if reason := next(filter(faults.get, faults), None):
         raise BrokenSeal(f"{folder}: {reason}")
-    schema = ArrayType(StructType.fromJson(stated["schema"]))
-    return segments.select(F.inline(F.from_json(F.aes_decrypt(*cipher).cast("string"), schema, _JSON)), "segment_no")
+    lines = segments.select("segment_no", F.explode(F.split(F.aes_decrypt(*cipher).cast("string"), "\n")).alias("line"))
+    row = F.from_json("line", StructType.fromJson(stated["schema"]), _JSON)
+    return compute_once(lines, row=row).select("row.*", "segment_no")
 
 
 def _segments(rows: DataFrame, segment_bytes: int) -> DataFrame:
-    """``segment_no`` and the ``plain`` JSON array of its rows. The high half of the number is the input partition.
-
-    A row of over half the limit stands alone. The others are cut wherever their running size passes a multiple of that
-    half, which no sequential packing is needed for. Rows stay with their partition, so no value can be a hot key.
-    """
-    half, lane = (segment_bytes - 1) // 2, "OVER (PARTITION BY lane ORDER BY place)"
-    opens = f"size > {half} OR NOT (start div {half} <=> lag(start div {half}) {lane})"
-    line = F.to_json(F.struct("*"), _JSON)
-    return (
-        rows.select(*named(line=line, lane="bigint(spark_partition_id())", place="monotonically_increasing_id()"))
-        .selectExpr("*", "octet_length(line) + 1 AS size")
-        .selectExpr("*", f"sum(size) {lane} - size AS start")
-        .selectExpr("*", f"{opens} AS opens")
-        .selectExpr("*", f"(lane << 32) + count_if(opens) {lane} AS segment_no")
-        .groupBy("lane", "segment_no")
-        .agg(*named(plain="'[' || concat_ws(',', collect_list(line)) || ']'"))
-    )
+    """``segment_no`` and the ``plain`` JSON lines of its rows. The high half of the number is the partition's."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        lines = bytearray()
+        for batch in batches:
+            lines += b"\n".join([*batch["line"].to_pylist(), b""])
+            while len(lines) > segment_bytes:
+                end = max(lines.rfind(b"\n", 0, segment_bytes + 1), lines.find(b"\n"))
+                yield bytes(lines[:end])
+                del lines[: end + 1]
+        if lines:
+            yield bytes(lines[:-1])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, plain in enumerate(cut(batches), TaskContext.get().partitionId() << 32):
+            yield pa.record_batch({"segment_no": [number], "plain": [plain]})
+
+    lines = rows.select(F.to_json(F.struct("*"), _JSON).cast("binary").alias("line"))
+    return lines.mapInArrow(numbered, "segment_no bigint, plain binary")
 
 
 def _label() -> Column:

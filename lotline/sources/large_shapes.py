@@ -80,7 +80,7 @@ def _indexed_range(path: str, low: int, width: int) -> Iterator[Chunk]:
             first = bisect_left(numbers, low, key=offset_of)
             last = bisect_left(numbers, low + width, key=offset_of) if low + width < file.size() else len(numbers)
             start, stop = offset_of(first) if low else HEADER_BYTES, offset_of(last)
-            reached, n_records = _checked_stretch(file, start, min(low + width, end))
+            reached, n_records = _checked_stretch(file, start, min(low + width, end), min(stop, file.size()))
             found = (first + 1, start, stop, True) if (reached, n_records) == (stop, last - first) else _UNSOUND
     except (FileNotFoundError, ValueError, struct.error):
         found, n_records = _UNSOUND, 0
@@ -94,7 +94,7 @@ def _walked_ranges(path: str, width: int) -> Iterator[Chunk]:
         with open_ranged(path) as file:
             end = stated_length(file.read(HEADER_BYTES), file.size())
             while start < end or not ranges:
-                stop, n_records = _checked_stretch(file, start, min(start + width, end))
+                stop, n_records = _checked_stretch(file, start, min(start + width, end), file.size())
                 ranges.append((first_no, start, stop, True))
                 first_no, start = first_no + n_records, stop
     except (ValueError, struct.error):
@@ -102,14 +102,14 @@ def _walked_ranges(path: str, width: int) -> Iterator[Chunk]:
     yield [pa.array(column) for column in zip(*ranges)]
 
 
-def _checked_stretch(file: pa.NativeFile, start: int, limit: int) -> tuple[int, int]:
+def _checked_stretch(file: pa.NativeFile, start: int, limit: int, furthest: int) -> tuple[int, int]:
     """Where the records end that follow each other from ``start`` and begin before ``limit``, and their number."""
     if start >= limit:
         return start, 0
     content = file.read_at(limit - start + RECORD_BYTES, start)
     borders = step_over(content, 0, limit - start)
-    if start + borders[-1] > file.size():
-        raise ValueError("a record reaches beyond the file")
+    if start + borders[-1] > furthest:
+        raise ValueError("a record reaches too far")
     content += file.read_at(max(borders[-1] - len(content), 0), start + len(content))
     check_records(content, borders)
     return start + int(borders[-1]), len(borders) - 1

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lotline.plans.ledger_files import import_ledger_file
 from lotline.sinks.files import write_csv
-from lotline.sources import large_csv
 from lotline.sources.delimited import csv_records
 from lotline.sources.large_csv import LargeCsv, read_large_csv, unquoted
 from lotline.sources.quoting import line_outcomes, raw_fields
@@ -26,15 +25,15 @@ PIECES = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é", "NA", "
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    monkeypatch.setattr(large_csv, "_STRETCH_BYTES", 1000)
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.maxPartitionNum": "8"}):
+def small_splits(spark):
+    sizes = {"files.maxPartitionBytes": "300", "files.maxPartitionNum": "8", "execution.arrow.maxRecordsPerBatch": "17"}
+    with changed_settings(spark, {f"spark.sql.{name}": size for name, size in sizes.items()}):
         yield
 
 
 def test_any_text_gives_the_records_that_one_task_would_read(spark, small_splits, tmp_path):
-    draw, expected = random.Random(1), []
-    for name, header in [("1.csv", "\ufeffa,b,c"), ("2.csv", '\n\nc,"' + "long\n" * 150 + '",a,"b"'), ("3.csv", "b,c,a")]:
+    draw, expected, long_name = random.Random(1), [], "long\n" * 150
+    for name, header in [("1.csv", "\ufeffa,b,c"), ("2.csv", f'\n\nc,"{long_name}",a,"b"'), ("3.csv", "b,c,a")]:
         content = f"{header}\n{''.join(draw.choices(PIECES, k=4000))}end".encode()
         (tmp_path / name).write_bytes(content)
         numbers, fields = csv_records(content.removeprefix("\ufeff".encode()), ["a", "b", "c"])

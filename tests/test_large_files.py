@@ -92,7 +92,7 @@ def test_archives_give_their_members_and_damaged_ones_none(spark, odd, tmp_path)
 
 
 def test_one_archive_is_extracted_by_several_tasks_in_chunks(spark, tmp_path):
-    members = [(f"{n % 5}.bin", random.Random(n).randbytes(250 * n)) for n in range(12)]
+    members = [(f"{n % 5}.bin", random.Random(n).randbytes(750 * n)) for n in range(12)]
     Path(tmp_path / "large.zip").write_bytes(zip_file(("folder/", b""), *members, compression=zipfile.ZIP_STORED))
     chunks = extract_archives(spark, str(tmp_path), split_bytes=3000, chunk_bytes=1000)
     rows = sorted(chunks.select("member_no", "chunk_no", "content", F.spark_partition_id().alias("task")).collect())
