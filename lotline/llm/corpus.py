@@ -16,6 +16,7 @@ import threading
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from weakref import WeakSet
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _freeing: Counter[SparkSession] = Counter()
 _freeing_lock = threading.Lock()
 
+_identified: WeakSet[DataFrame] = WeakSet()
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -40,7 +43,19 @@ def identified(docs: DataFrame) -> DataFrame:
 
     A row without an id cannot be named in a result and is left out. Rows that share an id are one
     document; if they disagree, the row whose text sorts last stands for it.
+
+    The check shuffles all ids. It is skipped for a table that is ``known_identified``, as the result is.
     """
+    return docs if docs in _identified else known_identified(_one_row_per_id(docs))
+
+
+def known_identified(docs: DataFrame) -> DataFrame:
+    """Vouch that this very table has one row per ``doc_id``, and none without."""
+    _identified.add(docs)
+    return docs
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
     rows = docs.where(F.col("doc_id").isNotNull())
     repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
@@ -72,6 +87,15 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
+def stretch(values: Column, start: Column, stop: Column) -> Column:
+    """The elements of an array from ``start`` up to ``stop``, as far as it has them. At least one must be left.
+
+    Inside a lambda, Spark's ``slice`` copies the whole array first, which makes a loop over it quadratic.
+    """
+    places = F.sequence(F.greatest(start, F.lit(0)), F.least(stop, F.size(values)) - 1)
+    return F.transform(places, lambda place: values[place])
+
+
 def fold_of(n_folds: int) -> Column:
     """A document's fold for holding out data: the CRC-32 of its decimal id, modulo ``n_folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds

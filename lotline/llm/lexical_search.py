@@ -25,7 +25,7 @@ from lotline.llm.arrays import NOT_ALPHANUMERIC, as_binary, as_lists, find_words
 from lotline.llm.corpus import Workspace, broadcast, identified, stored, texts_of
 from lotline.llm.fp_tree import Node, Queries, Rankings, grow_tree
 from lotline.llm.ordering import running_total
-from lotline.operators.frames import named, stack
+from lotline.operators.frames import named, no_rows, stack
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -94,7 +94,7 @@ def search(
     texts = texts_of(identified(docs))
     wanted = identified(items.select(*named(doc_id="bigint(item_id)", text="coalesce(string(text), '')")))
     placed, n_bytes = running_total(wanted, ["doc_id"], "octet_length(text) + 8")
-    hits = [docs.sparkSession.createDataFrame([], _HITS).limit(0)]
+    hits = [no_rows(docs.sparkSession, _HITS)]
     for start in range(0, n_bytes, block_bytes):
         block = placed.where(F.col("before").between(start, start + block_bytes - 1)).toArrow()
         hits.extend(_search_block(texts, block, k, scoring))

@@ -21,10 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotline.llm.arrays import blocks, occurrence_numbers, run_starts, slices
-from lotline.llm.corpus import identified, stored, texts_of
+from lotline.llm.corpus import Workspace, identified, stored, texts_of
 from lotline.llm.suffix_sort import RUN_WINDOWS, close_later_copies, covered_spans, find_runs, replaced, split_crowded
 from lotline.operators.frames import named
 from lotline.session import ship_with_tasks
@@ -54,25 +53,28 @@ def remove_repeats(docs: DataFrame, depth: int = 100, bucket_windows: int = 1 <<
     if depth < 1:
         raise ValueError("the depth must be at least 1")
     docs = identified(docs)
-    spans = _repeated_spans(texts_of(docs), depth, bucket_windows)
+    with Workspace() as work:
+        spans = _repeated_spans(texts_of(docs), depth, bucket_windows, work)
     rows = docs.select(
         *named(doc_id="bigint(doc_id)", row=F.struct("*").dropFields("text"), text="coalesce(string(text), '')")
     )
     by_document = spans.groupBy("doc_id").agg(*named(spans="sort_array(collect_list(struct(start, stop)))"))
-    schema = StructType([*rows.schema[:2], *StructType.fromDDL(_CUT)])
-    return rows.join(by_document, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    # Only the text goes through Python, since Arrow cannot carry every type that a further column may have.
+    cut = F.arrow_udf(_cut_spans, _CUT)("text", "spans").alias("cut")
+    return rows.join(by_document, "doc_id", "left").select("doc_id", "row", cut).select("doc_id", "row", "cut.*")
 
 
-def _repeated_spans(texts: DataFrame, depth: int, bucket_windows: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, depth: int, bucket_windows: int, work: Workspace) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of byte spans, which may overlap, that cover all later copies."""
     # Where a row is sent depends on its neighbors. Sorting makes a repeated task send it to the same place.
     listed = texts.sortWithinPartitions("doc_id").mapInArrow(partial(_list_runs, depth=depth), _LISTED)
     # Runs that repeat within a block need no count. Their numbers salt a hot digit.
     shared = "nth > 0 OR count(*) OVER (PARTITION BY digit, greatest(nth, 1)) > 1"
-    candidates = stored(listed.withColumn("shared", F.expr(shared)).where("shared").drop("nth", "shared"), "suffixes")
+    candidates = listed.withColumn("shared", F.expr(shared)).where("shared").drop("nth", "shared")
+    candidates = work.stored(candidates, "suffixes")
 
     parts = F.ceil(F.sum(F.col("place") % RUN_WINDOWS + 1) / bucket_windows).alias("parts")
-    crowded = stored(candidates.groupBy("digit").agg(parts).where("parts > 1"), "crowded")
+    crowded = work.stored(candidates.groupBy("digit").agg(parts).where("parts > 1"), "crowded")
     wanted = (
         candidates.join(crowded, "digit", "left")
         .groupBy("doc_id")
@@ -153,27 +155,29 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
             held = [unfinished.cast(batch.schema)]
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1 << 20):
-        texts = batch["text"].cast(pa.binary()).to_pylist()
-        removed = _merge_spans(batch["spans"])
-        kept, readable = list(texts), list(texts)
-        for row, spans in enumerate(removed):
-            if spans:
-                bounds = [0, *(bound for span in spans for bound in span), None]
-                pieces = [texts[row][start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
-                kept[row] = b"".join(pieces)
-                readable[row] = "".join(piece.decode(errors="ignore") for piece in pieces).encode()
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "row": batch["row"],
-                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "removed": pa.array(removed, _SPANS),
-                "kept": pa.array(kept, pa.binary()),
-                "text": pa.array(readable, pa.binary()).view(pa.string()),
-            }
-        )
+def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    parts = slices([pa.record_batch({"text": texts, "spans": spans})], 1 << 20)
+    return pa.concat_arrays([_cut_part(part).to_struct_array() for part in parts])
+
+
+def _cut_part(part: pa.RecordBatch) -> pa.RecordBatch:
+    texts = part["text"].cast(pa.binary()).to_pylist()
+    removed = _merge_spans(part["spans"])
+    kept, readable = list(texts), list(texts)
+    for row, spans in enumerate(removed):
+        if spans:
+            bounds = [0, *(bound for span in spans for bound in span), None]
+            pieces = [texts[row][start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
+            kept[row] = b"".join(pieces)
+            readable[row] = "".join(piece.decode(errors="ignore") for piece in pieces).encode()
+    return pa.record_batch(
+        {
+            "n_bytes": pc.binary_length(part["text"]).cast(pa.int64()),
+            "removed": pa.array(removed, _SPANS),
+            "kept": pa.array(kept, pa.binary()),
+            "text": pa.array(readable, pa.binary()).view(pa.string()),
+        }
+    )
 
 
 def _merge_spans(lists: pa.ListArray) -> list[list[tuple[int, int]]]:

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from lotline.llm.corpus import read_table, stored
-from tests.llm.samples import CLASHING, arrow_documents, by_id, edited, junk, prose, write_folder
+from tests.llm.samples import CLASHING, arrow_documents, by_id, documents, edited, junk, odd_texts, prose, write_folder
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -39,3 +42,29 @@ def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus, tmp_path, monke
     monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
     corpus_pipeline.main(["--input", empty_corpus, "--output", str(tmp_path)])
     assert all(spark.read.parquet(f"{tmp_path}/{name}").isEmpty() for name in ("pieces", "sequences"))
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        ("quality", set()),
+        ("exact_dedup", {-(2**63), -5, 3, 4}),
+        ("near_dedup", {0, 3, 4, 2**63 - 1}),
+        ("suffix_dedup", {3, 2**63 - 1}),
+        ("packing", set()),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_and_long_texts_and_an_interval(spark, empty_corpus, name, gone):
+    docs = documents(spark, odd_texts()).withColumn("age", F.expr("INTERVAL '1-2' YEAR TO MONTH"))
+    result = stored(dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus), name)
+    assert {doc_id for (doc_id,) in result.select("doc_id").collect()} == odd_texts().keys() - gone
+    if name != "packing":
+        assert result.dtypes == docs.dtypes and result.where("NOT age <=> INTERVAL 14 MONTHS").isEmpty()
+
+
+def test_the_command_writes_sequences_that_hold_all_pieces(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
+    corpus_pipeline.main(["--input", sample, "--output", str(tmp_path)])
+    pieces, sequences = (spark.read.parquet(f"{tmp_path}/{name}").collect() for name in ("pieces", "sequences"))
+    assert sum(row.length for row in pieces) == sum(sum(row.piece_lengths) for row in sequences) > 0
+    assert 0.5 < len({row.doc_id for row in pieces}) / read_table(spark, sample).count() < 1
