@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.corpus import identified, read_table, stored, without
+from lotline.llm.corpus import Workspace, freeing_shuffles, identified, known_identified, read_table, stored, without
 from lotline.llm.exact_dedup import exact_duplicates
 from lotline.llm.near_dedup import near_duplicates
 from lotline.llm.packing import assemble_sequences, pack
@@ -65,11 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read again, and removed once the next one is written. Only the first stage
+    has to check the ids, since none brings back a missing or repeated one.
+    """
+    *filters, (last_name, last_stage) = STAGES
+    docs, earlier = read_table(spark, sf_dir), []
+    with freeing_shuffles(spark), Workspace() as work:
+        for name, stage in filters:
+            docs = known_identified(work.stored(stage(spark, docs, sf_dir), name))
+            work.release(*earlier)
+            earlier = [docs]
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main(arguments: list[str] | None = None) -> None:
