@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,14 +61,11 @@ class CityStore:
         return {name: version.table(name) for name in EXTRACTS}
 
     def create(self, tables: Tables, n_buckets: int | None = None) -> Version:
-        """Write version 0. The number of buckets holds for good, and by default follows from the number of records."""
+        """Write version 0. By default, the number of buckets follows from the number of records."""
         records = as_records(tables)
         if n_buckets is None:
             n_buckets = min(max(records.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
-        if not 1 <= n_buckets <= MAX_BUCKETS:
-            raise ValueError(f"a store has 1 to {MAX_BUCKETS} buckets")
-        nothing = Version(self.spark, self._data, -1, "", n_buckets, frozenset())
-        return self._publish(nothing, self._write(records, n_buckets, frozenset()), "start")
+        return self._publish(0, "start", n_buckets, self._write(records, n_buckets))
 
     def replace_places(self, sub_blocks: DataFrame, new: DataFrame, change: str, allow_empty: bool = False) -> Version:
         """Put ``new`` stacked records in the place of all records of some sub-blocks, and of all service codes.
@@ -88,11 +84,25 @@ class CityStore:
         parts = self._write(records, current.n_buckets, touched)
         if parts == touched and not allow_empty:
             return current
-        return self._publish(current, current.parts - touched | parts, change)
+        return self._publish(current.number + 1, change, current.n_buckets, current.parts - touched | parts)
 
     def roll_back(self, number: int) -> Version:
         """Make a new version that equals a kept one. No record is read or copied."""
-        return self._publish(self.open(), self.open(number).parts, f"rollback to version {number}")
+        earlier = self.open(number)
+        return self._publish(self.version() + 1, f"rollback to version {number}", earlier.n_buckets, earlier.parts)
+
+    def rebucket(self, n_buckets: int) -> Version:
+        """Make a new version with the same records in another number of buckets, for a store that has grown."""
+        current = self.open()
+        parts = self._write(current.records(), n_buckets)
+        return self._publish(current.number + 1, f"{n_buckets} buckets", n_buckets, parts)
+
+    def faulty_parts(self, number: int | None = None) -> list[Part]:
+        """The parts of a version that are lost, or whose records are not those that its manifest was written for."""
+        version = self.open(number)
+        present = [part for part in version.parts if storage.exists(self.spark, version.folder_of(part))]
+        found = set(_parts_of(version.records(present), version.n_buckets))
+        return sorted(part for part in version.parts if part._replace(write="") not in found)
 
     def expire(self, numbers: Iterable[int]) -> list[str]:
         """Give up some versions, and free the parts that no kept version uses. The current one cannot be given up.
@@ -117,14 +127,11 @@ class CityStore:
         storage.write_note(self.spark, f"{self.folder}/unused.txt", "".join(f"{folder}\n" for folder in unused))
         return unused
 
-    def _write(self, records: DataFrame, n_buckets: int, stored: frozenset[Part]) -> frozenset[Part]:
+    def _write(self, records: DataFrame, n_buckets: int, stored: Iterable[Part] = ()) -> frozenset[Part]:
         """The parts that the records make up. Those that equal one of the ``stored`` are not written again."""
-        records = records.withColumn("bucket", _bucket(n_buckets))
-        # A hash skips nulls, and so would not notice a value that has moved to the next column.
-        row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in RECORD_COLUMNS)})"
-        sums = named(n_rows="count(*)", checksum=f"sum(CAST({row_hash} AS decimal(20, 0)))")
-        summed = records.groupBy("source_table", "bucket").agg(*sums)
-        found = [Part(*counted, int(checksum)) for *counted, checksum in summed.collect()]
+        if not 1 <= n_buckets <= MAX_BUCKETS:
+            raise ValueError(f"a store has 1 to {MAX_BUCKETS} buckets")
+        found = _parts_of(records, n_buckets)
         by_content = {part._replace(write=""): part for part in stored}
         if new := [part for part in found if part not in by_content]:
             folder = storage.OwnFolder(self.spark, self._data)
@@ -133,9 +140,9 @@ class CityStore:
             by_content |= {part: part._replace(write=folder.name) for part in new}
         return frozenset(by_content[part] for part in found)
 
-    def _publish(self, current: Version, parts: frozenset[Part], change: str) -> Version:
-        version = replace(current, number=current.number + 1, change=change, parts=parts)
-        storage.publish_note(self.spark, self._note(version.number), version.manifest())
+    def _publish(self, number: int, change: str, n_buckets: int, parts: frozenset[Part]) -> Version:
+        version = Version(self.spark, self._data, number, change, n_buckets, parts)
+        storage.publish_note(self.spark, self._note(number), version.manifest())
         return version
 
     def _note(self, number: int, kind: str = "json") -> str:
@@ -149,7 +156,8 @@ def write_parts(records: DataFrame, parts: list[Part], n_buckets: int, folder: s
     wanted = pa.table({"source_table": tables, "bucket": buckets, "n_files": [n // BUCKET_ROWS + 1 for n in sizes]})
     n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes) // BUCKET_ROWS)
     files = (
-        records.join(F.broadcast(spark.createDataFrame(wanted)), ["source_table", "bucket"])
+        records.withColumn("bucket", _bucket(n_buckets))
+        .join(F.broadcast(spark.createDataFrame(wanted)), ["source_table", "bucket"])
         .withColumn("part", F.concat_ws("-", "source_table", "bucket"))
         .repartition(n_tasks, "part", F.pmod(F.hash(F.spark_partition_id(), *RECORD_COLUMNS), F.col("n_files")))
         .select(*RECORD_COLUMNS, "part")
@@ -159,6 +167,14 @@ def write_parts(records: DataFrame, parts: list[Part], n_buckets: int, folder: s
         writer.saveAsTable(entry, "parquet", path=storage.qualified(spark, folder))
 
 
+def _parts_of(records: DataFrame, n_buckets: int) -> list[Part]:
+    # A hash skips nulls, and so would not notice a value that has moved to the next column.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in RECORD_COLUMNS)})"
+    sums = named(n_rows="count(*)", checksum=f"sum(CAST({row_hash} AS decimal(20, 0)))")
+    summed = records.groupBy("source_table", _bucket(n_buckets)).agg(*sums)
+    return [Part(*counted, int(checksum)) for *counted, checksum in summed.collect()]
+
+
 def _bucket(n_buckets: int) -> Column:
     """The bucket that Spark's ``bucketBy`` gives a place."""
     return F.pmod(F.hash("place"), F.lit(n_buckets))

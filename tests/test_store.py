@@ -88,6 +88,16 @@ def test_expiry_frees_unshared_parts_but_deletes_none_of_an_earlier_run(spark, c
         city.open(0)
 
 
+def test_rebucketing_keeps_the_records_and_lost_parts_are_found(city):
+    first, second = city.open(), city.rebucket(3)
+    assert {part.bucket for part in second.parts} == {0, 1, 2} and second.changes_since(first).isEmpty()
+    lost, emptied, *_ = sorted(second.parts)
+    shutil.rmtree(second.folder_of(lost))
+    next(Path(second.folder_of(emptied)).glob("part-*")).unlink()
+    assert city.faulty_parts() == [lost, emptied]
+    assert city.roll_back(0).n_buckets == 8 and city.faulty_parts() == []
+
+
 def test_a_version_is_published_only_once(spark, tmp_path):
     storage.publish_note(spark, f"{tmp_path}/v1.json", "first")
     with pytest.raises(FileExistsError):
