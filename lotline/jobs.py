@@ -81,6 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         scans.scan_padded_lookups,
         scans.scan_protected_extracts,
         scans.extract_schema_report,
+        large_files.refresh_from_large_files,
         large_files.expand_large_archives,
         large_files.scan_large_attribute_files,
         large_files.scan_large_shape_files,

@@ -29,17 +29,27 @@ def landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each delivery has its own subfolder, ``delivery_id=<number>``. Repeated downloads may lie in
     folders below that; the time of modification orders them.
     """
-    files = spark.read.load(f"{folder}/delivery_id=*", "binaryFile", recursiveFileLookup=True)
+    return landed_payloads(landed_listing(spark, folder), folder)
+
+
+def landed_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of ``landed_folder``, stored, with ``path``, ``url`` and ``n_bytes`` in place of the payload."""
     arrival = "row_number() OVER (PARTITION BY delivery_id ORDER BY landed_at, path)"
-    listing = files.selectExpr(
+    listing = _downloads(spark, folder, "*").selectExpr(
         "path",
+        "_metadata.file_path AS url",
+        "length AS n_bytes",
         "bigint(regexp_extract(path, '.*/delivery_id=([0-9]+)/')) AS delivery_id",
         "substring_index(path, '/', -1) AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS landed_at",
-    ).selectExpr("*", f"delivery_id * {1 << 32} + {arrival} AS file_id")
-    return files.join(storage.materialize(listing, "listing"), "path").selectExpr(
-        "file_id", "delivery_id", "file_name", "landed_at", "content AS payload"
     )
+    return storage.materialize(listing.selectExpr("*", f"delivery_id * {1 << 32} + {arrival} AS file_id"), "listing")
+
+
+def landed_payloads(listing: DataFrame, folder: str, pattern: str = "*") -> DataFrame:
+    """The listed files whose names match a glob, as ``landed_files``. No other file is opened."""
+    files = _downloads(listing.sparkSession, folder, pattern).join(listing, "path")
+    return files.selectExpr("file_id", "delivery_id", "file_name", "landed_at", "content AS payload")
 
 
 def with_aliases(landed: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
@@ -101,3 +111,7 @@ def used_files(landed: DataFrame, inspected: DataFrame) -> DataFrame:
 def damaged_files(landed: DataFrame, inspected: DataFrame) -> DataFrame:
     """The damaged files, whole, with their ``damage``."""
     return landed.join(inspected.where("damage IS NOT NULL").select("file_id", "damage"), "file_id")
+
+
+def _downloads(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.load(f"{folder}/delivery_id=*", "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

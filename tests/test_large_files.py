@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import random
-import zipfile
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.operators.frames import stack
 from lotline.plans import large_files, scans
+from lotline.plans.refresh import full_refresh
 from lotline.sources import large_shapes
-from lotline.sources.large_archives import extract_archives
+from lotline.sources.extracts import EXTRACTS
+from lotline.sources.large_archives import unpack_archives
 from lotline.sources.large_dbase import DbaseSource
+from lotline.sources.ranges import list_files
+from lotline.sources.snapshot import Snapshot
 from tests.support.city import lot, write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import as_landed, dbase_file, shape_file, shape_index, zip_file
@@ -57,6 +61,16 @@ def layers(tmp_path_factory) -> tuple[str, str]:
     return str(folder), write_tables(tmp_path_factory.mktemp("landed"), {"landed_files": as_landed(*deliveries)})
 
 
+@pytest.fixture(scope="module")
+def odd_downloads(odd, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("downloads")
+    for landed in pq.read_table(f"{odd}/landed_files.parquet").to_pylist():
+        path = folder / "delivery_id={delivery_id}/file {file_id:03d} 5%/{file_name}".format(**landed)
+        path.parent.mkdir(parents=True)
+        path.write_bytes(landed["payload"] or b"")
+    return str(folder)
+
+
 def test_attribute_files_are_read_by_record_ranges(spark, layers):
     records = large_files.scan_large_attribute_files(spark, layers[0], split_bytes=1000)
     assert_same_rows(by_file_id(records), scans.scan_attribute_files(spark, layers[1]))
@@ -83,19 +97,25 @@ def test_a_sound_index_spares_the_walk(spark, layers, monkeypatch):
     assert_same_rows(shapes.groupBy("path").count(), [(1, 61), (11, 61), (13, 1)])
 
 
-def test_archives_give_their_members_and_damaged_ones_none(spark, odd, tmp_path):
-    archives = spark.read.parquet(f"{odd}/landed_files.parquet").where("file_name LIKE '%.zip'").collect()
-    for archive in archives:
-        (tmp_path / f"file {archive.file_id}.zip").write_bytes(archive.payload or b"")
-    members = large_files.expand_large_archives(spark, str(tmp_path), split_bytes=4000)
+def test_archives_give_their_members_and_damaged_ones_none(spark, odd, odd_downloads):
+    members = large_files.expand_large_archives(spark, odd_downloads)
     assert_same_rows(by_file_id(members), scans.archive_members(spark, odd))
 
 
-def test_one_archive_is_extracted_by_several_tasks_in_chunks(spark, tmp_path):
-    members = [(f"{n % 5}.bin", random.Random(n).randbytes(750 * n)) for n in range(12)]
-    Path(tmp_path / "large.zip").write_bytes(zip_file(("folder/", b""), *members, compression=zipfile.ZIP_STORED))
-    chunks = extract_archives(spark, str(tmp_path), split_bytes=3000, chunk_bytes=1000)
-    rows = sorted(chunks.select("member_no", "chunk_no", "content", F.spark_partition_id().alias("task")).collect())
-    joined = [b"".join(row.content for row in rows if row.member_no == number) for number in range(1, 13)]
-    assert joined == [content for _, content in members]
-    assert max(len(row.content) for row in rows) == 1000 and len({row.task for row in rows}) > 2
+def test_one_archive_is_unpacked_by_several_tasks_and_stays_in_its_folder(spark, tmp_path):
+    names = ["same.bin", "../up", "/root", "..", "_hidden é.gz"]
+    members = [(names[n % 5], random.Random(n).randbytes(750 * n)) for n in range(12)]
+    (tmp_path / "large.zip").write_bytes(zip_file(("folder/", b""), *members))
+    listed = unpack_archives(list_files(spark, str(tmp_path), "*.zip"), f"{tmp_path}/out", split_bytes=8000)
+    files = [tmp_path / "out" / row.unpacked for row in sorted(listed.collect())]
+    assert [file.read_bytes() for file in files] == [content for _, content in members]
+    assert set(files) == set(tmp_path.glob("out/*/*")) and files[10].name == "same.bin"
+    assert listed.select("_metadata.file_name").distinct().count() > 2
+
+
+def test_a_folder_of_downloads_gives_the_snapshot_and_the_estimate_of_its_table(spark, odd, odd_downloads, tmp_path):
+    by_ranges = large_files.refresh_from_large_files(spark, odd_downloads, f"{tmp_path}/ranges")
+    assert_same_rows(by_ranges, full_refresh(spark, odd, f"{tmp_path}/whole"))
+    first, second = (Snapshot(spark, f"{tmp_path}/{name}/snapshot") for name in ("ranges", "whole"))
+    assert_same_rows(first.deliveries(), second.deliveries())
+    assert_same_rows(*(stack(own.table(name).drop("file_id") for name in EXTRACTS) for own in (first, second)))
