@@ -5,7 +5,8 @@ backoff weight times its probability in the next shorter context. The weight han
 have freed, so the probabilities after every context add up to 1. What the single words free goes to one unknown word.
 
 The model lives in partitioned tables and is never broadcast. A block of texts fetches what the tables have on its own
-n-grams, and then evaluates the recursion for each token. N-grams are told apart by 64-bit hashes.
+n-grams, and then evaluates the recursion for each token. N-grams are told apart by 64-bit hashes. Such lookups move
+several times the size of the text, so a large corpus makes them in waves, each of which frees its shuffle files.
 """
 
 from __future__ import annotations
@@ -22,27 +23,20 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import ODD, blocks, distinct, hash_words, mix, offsets_of, ranges_of, run_lengths, run_starts
 from lotline.llm.corpus import identified, stored, texts_of
-from lotline.llm.ngram_tables import (
-    PACKETS,
-    Route,
-    TableFolder,
-    answers,
-    contents,
-    look_up,
-    packets,
-    requests,
-    sum_packets,
-    table_row,
-)
+from lotline.llm.ngram_tables import PACKETS, Route, TableFolder, answers, look_up, packets, requests, unpack_field
+from lotline.operators.frames import stack
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The fields of an n-gram. The last two describe it as the context of a further token.
-_COUNT, _TOTAL, _BACKOFF = _FIELDS = range(3)
+# The fields of an n-gram: its count, and the terms of its backoff weight as a context. These are three sums over the
+# tokens seen after it: of their counts, of what the discounts free, and of what they keep in the next shorter context.
+_COUNT, _TOTAL, _FREED, _COVERED = _FIELDS = range(4)
 
 _START, _END = np.uint64(1), np.uint64(2)
-_TOKENS_PER_STEP = 1 << 17
+_TOKENS_PER_STEP = 1 << 15
+_MAX_WAVES = 4
+_MIN_BLOCKS_PER_WAVE = 4
 
 
 @dataclass(frozen=True)
@@ -89,18 +83,15 @@ def train(
     """
     if order < 1 or max_discounted < 1 or fan_out < 2:
         raise ValueError("order and max_discounted must be at least 1, and fan_out at least 2")
-    spark, texts = docs.sparkSession, _ordered_texts(docs)
-    n_blocks = _count_blocks(texts, block_bytes)
-    route = Route(n_blocks, n_blocks, fan_out)
-    layout = Layout(order, block_bytes, route)
-    with TableFolder(spark, route.n_shards) as folder:
-        table = folder.append(texts.mapInArrow(partial(_count, layout=layout), PACKETS), route, _sum_counts)
-        model = KatzModel(layout, _smoothing(table, order, max_discounted), table)
-        # The weights of a length rest on the probabilities of all shorter ones.
-        for length in range(2, order + 1):
-            sums = _with_model(texts, model, length, partial(_context_sums, length=length), PACKETS)
-            model = KatzModel(layout, model.smoothing, folder.append(sums, route, _backoff_weights))
-    return model
+    spark, texts = docs.sparkSession, texts_of(identified(docs))
+    n_blocks, waves = _divide(texts, block_bytes)
+    layout = Layout(order, block_bytes, Route(n_blocks, n_blocks, fan_out))
+    with TableFolder(spark, n_blocks) as folder:
+        table = folder.create(_in_order(texts).mapInArrow(partial(_count, layout=layout), PACKETS), layout.route)
+        counted = KatzModel(layout, _smoothing(table, order, max_discounted), table.where(f"field = {_COUNT}"))
+        for wave in waves if order > 1 else []:
+            table = folder.add(_with_model(wave, counted, _TOTAL, _context_sums, PACKETS), layout.route, _TOTAL)
+    return replace(counted, table=table)
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -110,9 +101,10 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     just its end token. An empty table gives no rows. For null and repeated ids see ``corpus.identified``.
     """
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    texts, layout = _ordered_texts(docs), model.layout
-    layout = replace(layout, route=replace(layout.route, n_blocks=_count_blocks(texts, layout.block_bytes)))
-    return stored(_with_model(texts, replace(model, layout=layout), layout.order, _scores, schema), "scores")
+    texts, layout = texts_of(identified(docs)), model.layout
+    n_blocks, waves = _divide(texts, layout.block_bytes)
+    model = replace(model, layout=replace(layout, route=replace(layout.route, n_blocks=n_blocks)))
+    return stack(stored(_with_model(wave, model, len(_FIELDS), _scores, schema), "scores") for wave in waves)
 
 
 def good_turing(frequencies: Sequence[int]) -> np.ndarray:
@@ -129,69 +121,70 @@ def good_turing(frequencies: Sequence[int]) -> np.ndarray:
 
 
 class _Block:
-    """The tokens of a block of texts laid end to end, each text led by start marks that are context only."""
+    """The tokens of a block of texts laid end to end, each text led by start marks that are context only.
+
+    ``ngrams`` has, for each length, the key of the n-gram that ends at every position. ``targets`` are the positions
+    of the tokens that are predicted.
+    """
 
     def __init__(self, parts: Sequence[pa.RecordBatch], layout: Layout):
-        doc_ids, tokens, n_words = [], [], []
-        marks = [_END] + [_START] * (layout.order - 1)
+        marks, pieces = np.array([_END] + [_START] * (layout.order - 1)), []
         for part in parts:
             words, counts = hash_words(part["text"], string.whitespace.encode())
-            tokens.append(np.insert(words, np.repeat(np.cumsum(counts), len(marks)), np.tile(marks, len(counts))))
-            doc_ids.append(part["doc_id"].to_numpy().copy())
-            n_words.append(counts)
-        self.layout = layout
-        self.doc_ids, self.n_tokens = np.concatenate(doc_ids), np.concatenate(n_words) + 1
-        self.tokens = np.concatenate([np.array(marks[1:], np.uint64), *tokens])
-        self.targets = np.flatnonzero(self.tokens != _START).astype(np.int32)
-
-    def ngrams(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length, the key of the n-gram that ends at every position."""
-        keys = mix(self.tokens)
-        yield 1, keys
-        for length in range(2, longest + 1):
-            keys = mix(np.roll(keys, 1) * ODD + self.tokens)
-            yield length, keys
+            tokens = np.insert(words, np.repeat(offsets_of(counts), len(marks)), np.tile(marks, len(counts) + 1))[1:]
+            keys = [mix(tokens)]
+            while len(keys) < layout.order:
+                keys.append(mix(np.roll(keys[-1], 1) * ODD + tokens))
+            pieces.append([part["doc_id"].to_numpy(), counts + 1, tokens != _START, *keys])
+        self.doc_ids, self.n_tokens, is_target, *keys = map(np.concatenate, zip(*pieces))
+        self.layout, self.targets, self.ngrams = layout, np.flatnonzero(is_target), dict(enumerate(keys, 1))
 
 
 class _LocalModel:
-    """As much of the model as concerns one block."""
+    """The first ``n_fields`` of as much of the model as concerns one block."""
 
-    def __init__(self, block: _Block, replies: pa.Table, smoothing: Smoothing, longest: int):
+    def __init__(self, block: _Block, replies: pa.Table, smoothing: Smoothing, n_fields: int):
         self.block, self.smoothing = block, smoothing
         self.keys, self.places, self.fields = {}, {}, {}
-        n_ranges = block.layout.route.n_ranges
-        for length, keys in block.ngrams(longest):
+        for length, keys in block.ngrams.items():
             self.keys[length], self.places[length] = distinct(keys)
-            self.fields[length] = answers(replies, length, self.keys[length], n_ranges, len(_FIELDS))
+            self.fields[length] = answers(replies, length, self.keys[length], block.layout.route.n_ranges, n_fields)
 
-    def field(self, field: int, length: int, ends: np.ndarray) -> np.ndarray:
-        return self.fields[length][field][self.places[length][ends]]
+    def counts(self, length: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of the n-grams that end at some positions, and what their discounts take of them."""
+        counts = self.fields[length][_COUNT].take(self.places[length][ends])
+        return counts, self.smoothing.discount(length, counts)
 
-    def probability(self, length: int, positions: np.ndarray) -> np.ndarray:
-        """Of the tokens at ``positions``, each given the ``length - 1`` before it."""
-        counts = self.field(_COUNT, length, positions)
-        kept = counts - self.smoothing.discount(length, counts)
+    def probability(self, length: int, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
+        """Of the tokens at ``positions``, each given the ``length - 1`` before it; and the totals of these contexts."""
+        counts, discounts = self.counts(length, positions)
         if length == 1:
-            return np.where(counts > 0, kept, self.smoothing.unknown) / self.smoothing.total
-        total, weight = (self.field(field, length - 1, positions - 1) for field in (_TOTAL, _BACKOFF))
-        backed_off = np.where(total > 0, weight, 1) * self.probability(length - 1, positions)
-        return np.divide(kept, total, out=backed_off, where=counts > 0)
+            total = self.smoothing.total
+            return np.where(counts > 0, counts - discounts, self.smoothing.unknown) / total, total
+        shorter, shorter_total = self.probability(length - 1, positions)
+        context = self.fields[length - 1].take(self.places[length - 1][positions - 1], axis=1)
+        freed, total = _with_reserve(context[_FREED], context[_TOTAL])
+        weight = freed / total / (1 - context[_COVERED] / shorter_total)
+        return np.where(counts > 0, (counts - discounts) / total, weight * shorter), total
 
 
-def _ordered_texts(docs: DataFrame) -> DataFrame:
+def _in_order(texts: DataFrame) -> DataFrame:
     """Sorted, so that a repeated task forms the same blocks again. A block is named after its first document."""
-    return texts_of(identified(docs)).sortWithinPartitions("doc_id")
+    return texts.sortWithinPartitions("doc_id")
 
 
-def _count_blocks(texts: DataFrame, block_bytes: int) -> int:
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    return max(texts.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // block_bytes))
+def _divide(texts: DataFrame, block_bytes: int) -> tuple[int, list[DataFrame]]:
+    """How many blocks the texts fill, but at least one for each core; and the texts of each wave."""
+    n_blocks = -(-(texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes)
+    n_waves = min(n_blocks // _MIN_BLOCKS_PER_WAVE + 1, _MAX_WAVES)
+    waves = [texts.where(f"pmod(xxhash64(doc_id), {n_waves}) = {number}") for number in range(n_waves)]
+    return max(texts.sparkSession.sparkContext.defaultParallelism, n_blocks), waves
 
 
 def _with_model(
-    texts: DataFrame, model: KatzModel, longest: int, use: Callable[[_LocalModel], pa.RecordBatch], schema: str
+    texts: DataFrame, model: KatzModel, n_fields: int, use: Callable[[_LocalModel], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``use`` on each block of texts, with what the model has on its n-grams of up to ``longest`` tokens."""
+    """Call ``use`` on each block of texts, with the ``n_fields`` that the model has on its n-grams."""
     layout, smoothing = model.layout, model.smoothing
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,30 +198,30 @@ def _with_model(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch["block"].to_pylist(), batch["texts"]):
-                for length, keys in _Block(pa.ipc.open_stream(content.as_buffer()), layout).ngrams(longest):
+                for length, keys in _Block(pa.ipc.open_stream(content.as_buffer()), layout).ngrams.items():
                     keys = np.sort(keys)
                     yield requests(length, keys[run_starts(keys)], layout.route.n_ranges, number)
 
     def evaluate(bundled: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(pa.ipc.open_stream(bundled["texts"][0].as_buffer()), layout)
-        return pa.table(use(_LocalModel(block, replies, smoothing, longest)))
+        return pa.table(use(_LocalModel(block, replies, smoothing, n_fields)))
 
-    bundles = texts.mapInArrow(bundle, "block bigint, texts binary").repartition("block")
-    replies = look_up(model.table, bundles.mapInArrow(ask, PACKETS), layout.route, len(_FIELDS))
+    bundles = _in_order(texts).mapInArrow(bundle, "block bigint, texts binary").repartition("block")
+    replies = look_up(model.table, bundles.mapInArrow(ask, PACKETS), layout.route, n_fields)
     return bundles.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(evaluate, schema)
 
 
 def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for parts in blocks(batches, layout.block_bytes):
         block = _Block(parts, layout)
-        for length, keys in block.ngrams(layout.order):
-            keys = np.sort(keys[block.targets])
-            counts = run_lengths(keys)[None].astype(float)
-            yield packets(length, keys[run_starts(keys)], counts, layout.route.n_ranges, block.doc_ids[0])
-
-
-def _sum_counts(part: pa.Table) -> pa.Table:
-    return table_row(part, _COUNT, *sum_packets(part))
+        for length, keys in block.ngrams.items():
+            # The start marks are a context, and need a key for its fields, but they are not counted.
+            start = keys[block.targets[0] - 1]
+            keys = np.append(keys[block.targets], start)
+            keys.sort()
+            keys, counts = keys[run_starts(keys)], run_lengths(keys)
+            counts[np.searchsorted(keys, start)] -= 1
+            yield packets(length, keys, counts[None], layout.route.n_ranges, block.doc_ids[0])
 
 
 def _smoothing(counts: DataFrame, order: int, max_discounted: int) -> Smoothing:
@@ -236,19 +229,19 @@ def _smoothing(counts: DataFrame, order: int, max_discounted: int) -> Smoothing:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            seen = contents(row)[1][_COUNT]
+            seen = unpack_field(row["values"][_COUNT])
             times = np.minimum(seen, max_discounted + 2).astype(np.int64)
             types, tokens = np.bincount(times), np.bincount(times, seen).astype(np.int64)
             columns = [np.full(len(types), row["length"]), np.arange(len(types)), types, tokens]
             yield pa.record_batch(columns, ["length", "times", "types", "tokens"])
 
-    tallies = counts.mapInArrow(tally, "length bigint, times bigint, types bigint, tokens bigint")
+    tallies = counts.drop("keys").mapInArrow(tally, "length bigint, times bigint, types bigint, tokens bigint")
     types, tokens = np.zeros((2, order + 1, max_discounted + 3), np.int64)
     for length, times, *sums in tallies.groupBy("length", "times").sum("types", "tokens").collect():
         types[length, times], tokens[length, times] = sums
     freed = {length: good_turing(types[length, 1:-1]) for length in range(1, order + 1)}
     unknown, total = _with_reserve(types[1, :-1] @ freed[1], tokens[1].sum())
-    return Smoothing(int(tokens[1].sum()), int(types[1].sum()), float(unknown), float(total), freed)
+    return Smoothing(int(tokens[1].sum()), int(types[1, 1:].sum()), float(unknown), float(total), freed)
 
 
 def _with_reserve(freed: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,26 +249,23 @@ def _with_reserve(freed: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.
     return freed + (freed == 0), total + (freed == 0)
 
 
-def _context_sums(local: _LocalModel, length: int) -> pa.RecordBatch:
-    """A block's part in three sums over each context's seen tokens: counts, freed counts and shorter probabilities.
+def _context_sums(local: _LocalModel) -> pa.RecordBatch:
+    """A block's part in the terms of the backoff weights, for contexts of every length.
 
     An n-gram that occurs c times in the corpus adds one c-th of its terms at each occurrence.
     """
-    sums = np.zeros((3, len(local.keys[length - 1])))
-    for start in range(0, len(local.block.targets), _TOKENS_PER_STEP):
-        positions = local.block.targets[start : start + _TOKENS_PER_STEP]
-        counts, contexts = local.field(_COUNT, length, positions), local.places[length - 1][positions - 1]
-        terms = counts, local.smoothing.discount(length, counts), local.probability(length - 1, positions)
-        for total, term in zip(sums, terms):
-            np.add.at(total, contexts, term / counts)
-    used = sums[0] > 0
-    return packets(length - 1, local.keys[length - 1][used], sums[:, used], local.block.layout.route.n_ranges)
-
-
-def _backoff_weights(part: pa.Table) -> pa.Table:
-    keys, (total, freed, covered) = sum_packets(part)
-    freed, total = _with_reserve(freed, total)
-    return table_row(part, _TOTAL, keys, np.array([total, freed / total / (1 - covered)]))
+    block, sent = local.block, []
+    for length in range(2, block.layout.order + 1):
+        sums = np.zeros((3, len(local.keys[length - 1])))
+        for start in range(0, len(block.targets), _TOKENS_PER_STEP):
+            positions = block.targets[start : start + _TOKENS_PER_STEP]
+            (counts, freed), kept = local.counts(length, positions), np.subtract(*local.counts(length - 1, positions))
+            contexts = local.places[length - 1][positions - 1].astype(np.intp)
+            for total, term in zip(sums, (1.0, freed / counts, kept / counts)):
+                np.add.at(total, contexts, term)
+        keys, sums = local.keys[length - 1][sums[0] > 0], sums.compress(sums[0] > 0, axis=1)
+        sent.append(packets(length - 1, keys, sums, block.layout.route.n_ranges, block.doc_ids[0]))
+    return pa.concat_batches(sent)
 
 
 def _scores(local: _LocalModel) -> pa.RecordBatch:
@@ -283,9 +273,9 @@ def _scores(local: _LocalModel) -> pa.RecordBatch:
     offsets, sums = offsets_of(block.n_tokens), []
     for first, last in ranges_of(block.n_tokens, _TOKENS_PER_STEP):
         positions = block.targets[offsets[first] : offsets[last]]
-        counts = local.field(_COUNT, 1, positions)
+        (counts, _), (probabilities, _) = local.counts(1, positions), local.probability(block.layout.order, positions)
         base = (counts + 1) / (smoothing.n_tokens + smoothing.n_types + 1)
-        terms = [counts > 0, np.log10(base), np.log10(local.probability(block.layout.order, positions))]
+        terms = [counts > 0, np.log10(base), np.log10(probabilities)]
         sums.append(np.add.reduceat(terms, offsets[first:last] - offsets[first], axis=1))
     known, base, scores = np.concatenate(sums, axis=1)
     columns = [block.doc_ids, block.n_tokens, known.astype(np.int64), base, scores]

@@ -10,11 +10,13 @@ those of many blocks for a wide range of keys, merges them, and cuts them into n
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import struct
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,14 @@ ship_with_tasks(__name__)
 
 PART = ("length", "shard")
 
-# ``values`` holds one or more numbers per key. In a table, they are its fields from number ``field`` on.
-PACKETS = "length int, shard int, block bigint, keys binary, values binary"
-REPLIES = "length int, shard int, block bigint, values binary"
-TABLE = "length int, shard int, field int, keys binary, values binary"
+# ``values`` has one number per key for each field. A table stores the keys of a part once, with field 0. Its other
+# rows have null for them, and add their values to the fields from number ``field`` on.
+PACKETS = "length int, shard int, block bigint, keys binary, values array<binary>"
+REPLIES = "length int, shard int, block bigint, values array<binary>"
+TABLE = "length int, shard int, field int, keys binary, values array<binary>"
+
+_FIELDS = pa.list_(pa.binary())
+_SIZES = "<IBI"
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ def packets(length: int, keys: np.ndarray, values: np.ndarray, n_shards: int, bl
             "shard": shards,
             "block": np.full(len(shards), block, np.int64),
             "keys": pa.array([_pack_keys(keys[own]) for own in ranges], pa.binary()),
-            "values": pa.array([_pack(values[:, own]) for own in ranges], pa.binary()),
+            "values": pa.array([_pack_fields(values[:, own]) for own in ranges], _FIELDS),
         }
     )
 
@@ -80,16 +86,10 @@ def sum_packets(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.reshape(sums, (len(sums), len(keys)))
 
 
-def table_row(part: pa.Table, field: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    """The row that stores these fields in the part that the packets were addressed to."""
-    row = {"field": pa.array([field], pa.int32()), "keys": [_pack_keys(keys)], "values": [_pack(values)]}
-    return pa.table({**{name: part[name][:1] for name in PART}, **row})
-
-
 def contents(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and values in a packet or a table row."""
-    keys = np.cumsum(_unpack(row["keys"], np.uint64))
-    return keys, _unpack(row["values"], np.float64).reshape(-1, len(keys))
+    """The keys and values in a packet."""
+    keys = _unpack_keys(row["keys"])
+    return keys, np.reshape([unpack_field(field) for field in row["values"]], (-1, len(keys)))
 
 
 def look_up(table: DataFrame, asked: DataFrame, route: Route, n_fields: int) -> DataFrame:
@@ -100,7 +100,7 @@ def look_up(table: DataFrame, asked: DataFrame, route: Route, n_fields: int) ->
         def pass_back(held: pa.Table, replies: pa.Table) -> pa.Table:
             keys, _ = sum_packets(held)
             values = answers(replies, held["length"][0].as_py(), keys, onward.n_ranges, n_fields)
-            return _replies(held, [(0, keys, values)])
+            return _replies(held, keys, values)
 
         returned = look_up(table, _forward(relayed, onward), onward, n_fields)
         return relayed.groupBy("relay").cogroup(returned.groupBy("block")).applyInArrow(pass_back, REPLIES)
@@ -117,11 +117,9 @@ def look_up(table: DataFrame, asked: DataFrame, route: Route, n_fields: int) ->
 def answers(replies: pa.Table, length: int, keys: np.ndarray, n_shards: int, n_fields: int) -> np.ndarray:
     """The fields of the ``keys`` that a block asked for. What the table lacks is 0."""
     fields, borders = np.zeros((n_fields, len(keys))), _shard_borders(keys, n_shards)
-    for reply in replies.to_pylist():
-        if reply["length"] == length:
-            start, stop = borders[reply["shard"] : reply["shard"] + 2]
-            values = _unpack(reply["values"], np.float64).reshape(-1, stop - start)
-            fields[: len(values), start:stop] = values
+    for reply in replies.filter(pc.equal(replies["length"], length)).to_pylist():
+        for field, packed in zip(fields, reply["values"]):
+            field[borders[reply["shard"]] : borders[reply["shard"] + 1]] = unpack_field(packed)
     return fields
 
 
@@ -129,7 +127,7 @@ class TableFolder:
     """A table in the shared folder that is bucketed by part, so that lookups never shuffle it.
 
     Spark knows of buckets only through its catalog, where the table is listed while the ``with`` block lasts.
-    What ``append`` returned stays readable afterwards.
+    The table that its methods return stays readable afterwards.
     """
 
     def __init__(self, spark: SparkSession, n_buckets: int):
@@ -143,16 +141,48 @@ class TableFolder:
     def __exit__(self, *_) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def append(self, sent: DataFrame, route: Route, reduce_part: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        """Add the row that ``reduce_part`` makes of the packets for each part, and return the whole table."""
-        while route.n_ranges < route.n_shards:
-            sent, route = _forward(_at_relays(sent, route), route.onward()), route.onward()
-        rows = sent.repartition(self.n_buckets, *PART).groupBy(*PART).applyInArrow(reduce_part, TABLE)
+    def create(self, sent: DataFrame, route: Route) -> DataFrame:
+        """Store the keys of the packets, and the sums of their values as field 0."""
+        arrived = _relayed(sent, route).repartition(self.n_buckets, *PART)
+        return self._append(arrived.groupBy(*PART).applyInArrow(_first_row, TABLE))
+
+    def add(self, sent: DataFrame, route: Route, field: int) -> DataFrame:
+        """Add the values of packets, all of whose keys the table has, to its fields from number ``field`` on."""
+
+        def further_row(part: pa.Table, stored: pa.Table) -> pa.Table:
+            if not len(part):
+                return _table_row(stored, field, None, [])
+            known, (keys, sums) = _unpack_keys(stored["keys"][0].as_py()), sum_packets(part)
+            values = np.zeros((len(sums), len(known)))
+            values[:, np.searchsorted(known, keys)] = sums
+            return _table_row(stored, field, None, values)
+
+        keyed = self.spark.table(self.name).where("field = 0").select(*PART, "keys").groupBy(*PART)
+        return self._append(_relayed(sent, route).groupBy(*PART).cogroup(keyed).applyInArrow(further_row, TABLE))
+
+    def _append(self, rows: DataFrame) -> DataFrame:
+        writer = rows.write.options(**storage.BULKY_ROWS).bucketBy(self.n_buckets, *PART)
         with freeing_shuffles(self.spark):
-            rows.write.bucketBy(self.n_buckets, *PART).saveAsTable(self.name, "parquet", "append", path=self.folder)
+            writer.saveAsTable(self.name, "parquet", "append", path=self.folder)
         return self.spark.table(self.name)
 
 
+def _first_row(part: pa.Table) -> pa.Table:
+    keys, sums = sum_packets(part)
+    return _table_row(part, 0, _pack_keys(keys), sums)
+
+
+def _table_row(part: pa.Table, field: int, keys: bytes | None, values: Iterable[np.ndarray]) -> pa.Table:
+    own = [pa.array([field], pa.int32()), pa.array([keys], pa.binary()), pa.array([_pack_fields(values)], _FIELDS)]
+    return pa.table([*(part[name][:1] for name in PART), *own], [*PART, "field", "keys", "values"])
+
+
+def _relayed(sent: DataFrame, route: Route) -> DataFrame:
+    while route.n_ranges < route.n_shards:
+        sent, route = _forward(_at_relays(sent, route), route.onward()), route.onward()
+    return sent
+
+
 def _at_relays(sent: DataFrame, route: Route) -> DataFrame:
     """Deal the packets for each range to as many relays as leaves each of them about one block's worth of keys."""
     per_range = -(-route.n_blocks // route.n_ranges)
@@ -169,21 +199,22 @@ def _forward(relayed: DataFrame, onward: Route) -> DataFrame:
 
 
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    return _replies(asked, [(row["field"], *contents(row)) for row in stored.to_pylist()] if len(asked) else [])
+    keys, fields = np.zeros(1, np.uint64), {}
+    for row in stored.to_pylist() if len(asked) else []:
+        keys = _unpack_keys(row["keys"]) if row["keys"] else keys
+        for number, packed in enumerate(row["values"], row["field"]):
+            fields[number] = unpack_field(packed) + fields[number] if number in fields else unpack_field(packed)
+    return _replies(asked, keys, [fields[number] for number in sorted(fields)])
 
 
-def _replies(asked: pa.Table, parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
-    """Answer from ``parts``, each of which is the number of its first field, its keys and their values."""
-    n_fields = max((field + len(values) for field, _, values in parts), default=0)
+def _replies(asked: pa.Table, keys: np.ndarray, fields: Sequence[np.ndarray]) -> pa.Table:
     replies = []
     for request in asked["keys"].to_pylist():
-        wanted = np.cumsum(_unpack(request, np.uint64))
-        reply = np.zeros((n_fields, len(wanted)))
-        for field, keys, values in parts:
-            places = np.searchsorted(keys[:-1], wanted)
-            reply[field : field + len(values)] = values[:, places] * (keys[places] == wanted)
-        replies.append(_pack(reply))
-    return asked.select([*PART, "block"]).append_column("values", pa.array(replies, pa.binary()))
+        wanted = _unpack_keys(request)
+        places = np.searchsorted(keys[:-1], wanted)
+        is_known = keys[places] == wanted
+        replies.append(_pack_fields(field[places] * is_known for field in fields))
+    return asked.select([*PART, "block"]).append_column("values", pa.array(replies, _FIELDS))
 
 
 def _shard_borders(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -192,15 +223,45 @@ def _shard_borders(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys, prepend=np.uint64(0)))
+    """The high halves of ascending keys differ little. The low halves are noise, which is not worth compressing."""
+    return _pack_whole(np.diff(keys >> 32, prepend=np.uint64(0))) + keys.astype("<u4").tobytes()
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    gaps, low_halves = _unpack_whole(packed)
+    halves = np.empty((len(gaps), 2), "<u4")
+    halves[:, 0] = np.frombuffer(low_halves, "<u4")
+    np.cumsum(gaps, dtype="<u4", out=halves[:, 1])
+    return halves.view("<u8").ravel()
+
+
+def _pack_fields(fields: Iterable[np.ndarray]) -> list[bytes]:
+    """Counts as they are. Other values repeat a lot, and are given by their places in a list of the different ones."""
+    packed = []
+    for values in fields:
+        if np.array_equal(whole := values.astype(np.uint64), values):
+            packed.append(_pack_whole(whole))
+        else:
+            coded = pa.array(values).dictionary_encode()
+            packed.append(_pack_whole(coded.indices.to_numpy()) + coded.dictionary.to_numpy().tobytes())
+    return packed
+
+
+def unpack_field(packed: bytes) -> np.ndarray:
+    numbers, listed = _unpack_whole(packed)
+    return np.frombuffer(bytes(listed))[numbers] if listed else numbers.astype(float)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 8-byte numbers with their bytes of like significance side by side, after their count."""
-    planes = np.ascontiguousarray(numbers).ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
-    return numbers.size.to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+def _pack_whole(numbers: np.ndarray) -> bytes:
+    """Compress numbers in the narrowest type that holds them, with their bytes of like significance side by side."""
+    width = np.min_scalar_type(numbers.max()).itemsize
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.copy()
+    compressed = pa.compress(planes.ravel(), "zstd", asbytes=True)
+    return struct.pack(_SIZES, len(numbers), width, len(compressed)) + compressed
 
 
-def _unpack(packed: bytes, dtype: type) -> np.ndarray:
-    planes = pa.decompress(memoryview(packed)[4:], 8 * int.from_bytes(packed[:4]), "zstd", asbytes=True)
-    return np.stack(list(np.frombuffer(planes, np.uint8).reshape(8, -1)), axis=1).ravel().view(dtype)
+def _unpack_whole(packed: bytes) -> tuple[np.ndarray, memoryview]:
+    """The numbers, and the bytes that follow them."""
+    (count, width, size), rest = struct.unpack_from(_SIZES, packed), memoryview(packed)[struct.calcsize(_SIZES) :]
+    planes = np.frombuffer(pa.decompress(rest[:size], count * width, "zstd", asbytes=True), np.uint8)
+    return np.stack(list(planes.reshape(width, -1)), axis=1).ravel().view(f"<u{width}"), rest[size:]
