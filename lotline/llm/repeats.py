@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import blocks, occurrence_numbers, run_starts, slices
 from lotline.llm.corpus import Workspace, identified, stored, texts_of
 from lotline.llm.suffix_sort import RUN_WINDOWS, close_later_copies, covered_spans, find_runs, replaced, split_crowded
-from lotline.operators.frames import named
+from lotline.operators.frames import compute_once, named
 from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,8 +60,8 @@ def remove_repeats(docs: DataFrame, depth: int = 100, bucket_windows: int = 1 <<
     )
     by_document = spans.groupBy("doc_id").agg(*named(spans="sort_array(collect_list(struct(start, stop)))"))
     # Only the text goes through Python, since Arrow cannot carry every type that a further column may have.
-    cut = F.arrow_udf(_cut_spans, _CUT)("text", "spans").alias("cut")
-    return rows.join(by_document, "doc_id", "left").select("doc_id", "row", cut).select("doc_id", "row", "cut.*")
+    cut = F.arrow_udf(_cut_spans, _CUT)("text", "spans")
+    return compute_once(rows.join(by_document, "doc_id", "left"), cut=cut).select("doc_id", "row", "cut.*")
 
 
 def _repeated_spans(texts: DataFrame, depth: int, bucket_windows: int, work: Workspace) -> DataFrame:
