@@ -7,8 +7,35 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
+# The SPDX identifiers of the licenses, without a version where one label covers several.
+_IDENTIFIERS = {
+    "agpl": "AGPL",
+    "apache-2": "Apache-2.0",
+    "bsd": "BSD",
+    "cc0": "CC0-1.0",
+    "gpl": "GPL",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+}
+
+# The Creative Commons licenses, by their short and their full names.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # Usual one-line notices, and opening sentences of the licenses' own standard notices.
 TEMPLATES = (
+    *((label, f"SPDX-License-Identifier: {identifier}") for label, identifier in _IDENTIFIERS.items()),
+    *((f"cc-{short.lower()}", f"CC {short} 4.0") for short in _COMMONS),
+    *((f"cc-{short.lower()}", f"Creative Commons {full} License.") for short, full in _COMMONS.items()),
+    ("agpl", "Under the GNU Affero General Public License."),
     ("all-rights-reserved", "All rights reserved."),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
     (
@@ -16,12 +43,10 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met.",
     ),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial License."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike License."),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication."),
     ("gpl", "Under the GNU General Public License."),
+    ("lgpl", "Under the GNU Lesser General Public License."),
+    ("lgpl", "Under the GNU Library General Public License."),
     ("mit", "Released under the MIT License."),
     (
         "mit",

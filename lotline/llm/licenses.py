@@ -18,9 +18,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.corpus import ascii_lower, identified, stored, texts_of
+from lotline.llm.corpus import ascii_lower, identified, stored, stretch, texts_of
 from lotline.llm.license_texts import PHRASES, TEMPLATES
-from lotline.operators.frames import named
+from lotline.operators.frames import compute_once, named, stack
 
 Wording = Sequence[tuple[str, str]]
 
@@ -42,7 +42,10 @@ def scan_licenses(
     ``wrapped`` lists, by its first block, every run of words that does so across any number of line breaks and
     holds more of the template than each of its blocks. A run is at most twice as long as the template, since words
     that are scattered over a page are no notice.
-    ``labels`` has the labels of all three kinds. ``score`` is the best containment, where a phrase counts as 1.
+
+    ``labels`` has the labels of all three kinds, and ``score`` is their best containment, where a phrase counts as 1.
+    A block counts for these only if such a run touches it. Neither counts where a run with another label has all its
+    words and more, so that a notice of the Lesser GPL is not also taken for one of the GPL.
 
     Null and empty texts have no words, no labels and a score of 0. An empty table gives no rows. For null
     and repeated ids see ``corpus.identified``.
@@ -59,15 +62,15 @@ def scan_licenses(
     by_frequency = _commonest_first(blocks, vocabulary)
     in_blocks, in_documents = (_containment_join(own, wordings, by_frequency, threshold) for own in (blocks, whole))
     match = "struct(block, label, containment)"
-    found = (
-        in_blocks.selectExpr("doc_id", f"{match} AS line", "NULL AS run")
-        .union(_wrapped_runs(in_documents, in_blocks).selectExpr("doc_id", "NULL AS line", f"{match} AS run"))
-        .groupBy("doc_id")
-        .agg(*named(matches="sort_array(collect_list(line))", wrapped="sort_array(collect_list(run))"))
-    )
+    lists = {
+        "matches": f"sort_array(collect_list(if(is_line, {match}, NULL)))",
+        "wrapped": f"sort_array(collect_list(if(is_wrapped, {match}, NULL)))",
+        "named": "collect_set(if(counts, struct(label, containment), NULL))",
+    }
+    found = _judged(in_blocks, _runs(in_documents)).groupBy("doc_id").agg(*named(**lists))
     return (
         scanned.join(found, "doc_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "wrapped")})
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
         .select(
             "doc_id",
             "n_words",
@@ -76,8 +79,8 @@ def scan_licenses(
                 first_word="array_min(places.word)",
                 last_word="array_max(places.word)",
                 base_labels="sort_array(array_distinct(places.label))",
-                labels="sort_array(array_union(places.label, concat(matches, wrapped).label))",
-                score="if(size(places) > 0, 1d, coalesce(array_max(concat(matches, wrapped).containment), 0d))",
+                labels="sort_array(array_union(places.label, named.label))",
+                score="if(size(places) > 0, 1d, coalesce(array_max(named.containment), 0d))",
             ),
             "matches",
             "wrapped",
@@ -122,8 +125,9 @@ def _read_texts(texts: DataFrame, phrases: Wording, vocabulary: list[str]) -> Da
 
 def _places(label: str, phrase: list[str]) -> Column:
     words = F.col("words")
-    starts = F.when(F.array_contains(words, max(phrase, key=len)), F.sequence(F.lit(0), F.size(words) - 1))
-    hits = F.filter(starts.otherwise(F.array()), lambda start: F.slice(words, start + 1, len(phrase)) == F.lit(phrase))
+    every = F.sequence(F.lit(0), F.size(words) - 1)
+    starts = F.when(F.array_contains(words, max(phrase, key=len)), every).otherwise(F.array())
+    hits = F.filter(starts, lambda start: stretch(words, start, start + len(phrase)) == F.lit(phrase))
     return F.transform(hits, lambda start: F.struct(*named(word=start.cast("bigint"), label=F.lit(label))))
 
 
@@ -175,34 +179,62 @@ def _containment_join(
     )
 
 
-def _wrapped_runs(in_documents: DataFrame, in_blocks: DataFrame) -> DataFrame:
-    """The runs of words that hold enough of a template, and more of it than any block that they touch.
+def _runs(in_documents: DataFrame) -> DataFrame:
+    """The runs of words that hold enough of a template, with their ``start``, ``blocks`` and ``shared`` words.
 
-    A run starts and ends with a word that it has only once. Of runs that overlap, the first of the fullest counts.
+    A run starts and ends with a word that it has only once. It is dropped if it overlaps a better one: a fuller one,
+    or else one with more words in the template's own places, or else an earlier one. Each step looks at a few
+    neighbors only, so the time is linear in a text.
     """
-    span = "2 * size(wording)"
-    windows = f"transform(own, (head, n) -> filter(slice(own, n + 1, {span}), it -> it.place < head.place + {span}))"
-    apart = """aggregate(runs, slice(runs, 1, 1), (kept, run) -> CASE
-        WHEN run.start > element_at(kept, -1).stop THEN array_append(kept, run)
-        WHEN run.containment > element_at(kept, -1).containment THEN array_append(slice(kept, 1, size(kept) - 1), run)
-        ELSE kept END)"""
-    run = named(
-        start="run[0].place",
-        stop="element_at(run, length).place",
-        block="run[0].block",
-        last_block="element_at(run, length).block",
-        containment="size(shared) / size(template)",
-    )
-    runs = (
-        in_documents.withColumn("own", F.expr("filter(known, it -> array_contains(wording, it.word))"))
-        .selectExpr("doc_id", "number", "label", "template", "needed", f"explode({windows}) AS run")
-        .withColumn("shared", F.array_distinct("run.word"))
-        .withColumn("length", F.expr("int(array_position(run.word, element_at(shared, -1)))"))
-        .where("size(shared) >= needed AND NOT array_contains(slice(run.word, 2, length - 1), run[0].word)")
-        .groupBy("doc_id", "number", "label")
-        .agg(F.sort_array(F.collect_list(F.struct(*run))).alias("runs"))
-        .selectExpr("doc_id", "number", "label", f"inline({apart})")
+    own, runs, span = F.col("own"), F.col("runs"), 2 * F.size("wording")
+
+    def window(head: Column, number: Column) -> Column:
+        return F.filter(stretch(own, number, number + span), lambda it: it["place"] < head["place"] + span)
+
+    def is_best(run: Column, number: Column) -> Column:
+        return F.forall(
+            stretch(runs, number - span, number + span),
+            lambda it: (it["start"] > run["stop"]) | (it["stop"] < run["start"]) | (it["merit"] <= run["merit"]),
+        )
+
+    full = "filter(windows, run -> size(run) >= needed AND size(array_distinct(run.word)) >= needed)"
+    cut = f"transform({full}, run -> slice(run, 1, array_position(run.word, element_at(array_distinct(run.word), -1))))"
+    tight = f"filter({cut}, run -> size(array_remove(run.word, run[0].word)) = size(run) - 1)"
+    in_place = "size(filter(run, (it, place) -> it.word = get(wording, place)))"
+    described = f"""transform({tight}, run -> named_struct(
+        'start', run[0].place,
+        'stop', element_at(run, -1).place,
+        'blocks', array_distinct(run.block),
+        'shared', array_intersect(wording, run.word),
+        'merit', array(size(array_distinct(run.word)), {in_place}, -run[0].place)))"""
+    steps = {
+        "own": "filter(known, it -> array_contains(wording, it.word))",
+        "windows": F.transform(own, window),
+        "runs": described,
+    }
+    for name, step in steps.items():
+        in_documents = compute_once(in_documents, **{name: step})
+    return in_documents.select("doc_id", "number", "label", "template", F.inline(F.filter(runs, is_best)))
+
+
+def _judged(in_blocks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Matching lines and runs, each held against the others in its blocks: if it ``is_wrapped``, and ``counts``."""
+    finding = ["doc_id", "number", "label", "start", "block", "containment", "is_line"]
+    lines = in_blocks.withColumns({"blocks": F.array("block"), "shared": F.array_intersect("wording", "words")})
+    others = "collect_set(struct(number, label, is_line, shared)) OVER (PARTITION BY doc_id, touched)"
+    tests = {
+        "is_covered": "it.is_line AND it.number = number AND size(it.shared) >= size(shared)",
+        "is_compact": "NOT it.is_line AND it.number = number",
+        "is_outdone": """NOT it.is_line AND it.label <> label
+            AND size(it.shared) > size(shared) AND size(array_except(shared, it.shared)) = 0""",
+    }
+    return (
+        stack([lines, runs])
+        .withColumns({"block": F.col("blocks")[0], "containment": F.size("shared") / F.size("template")})
+        .selectExpr(*finding[:-1], "start IS NULL AS is_line", "shared", "explode(blocks) AS touched")
+        .selectExpr("*", f"{others} AS others")
+        .groupBy(*finding)
+        .agg(*named(**{name: f"bool_or(exists(others, it -> {test}))" for name, test in tests.items()}))
+        .selectExpr(*finding, "NOT is_covered AS is_wrapped", "is_compact", "is_outdone")
+        .selectExpr("*", "(is_line OR is_wrapped) AND is_compact AND NOT is_outdone AS counts")
     )
-    lines = in_blocks.groupBy("doc_id", "number").agg(*named(lines="collect_list(struct(block, containment))"))
-    covered = "exists(lines, line -> line.block BETWEEN block AND last_block AND line.containment >= containment)"
-    return runs.join(lines, ["doc_id", "number"], "left").where(f"lines IS NULL OR NOT {covered}")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import textwrap
+import time
 
 import pytest
 
@@ -59,3 +60,52 @@ def test_the_filters_lose_no_block(spark, threshold):
     }
     rows = scan_licenses(documents(spark, texts), [], templates, threshold).collect()
     assert sorted((row.doc_id, *match) for row in rows for match in row.matches) == sorted(expected) != []
+
+
+def test_the_most_specific_compact_notice_names_the_label(spark):
+    expected = {
+        "under the terms of the GNU Lesser General Public License": ["lgpl"],
+        "under the terms of the GNU Affero\nGeneral Public License": ["agpl"],
+        "Under the GNU Lesser General Public License.\n\nOr under the GNU General Public License.": ["gpl", "lgpl"],
+        "Text: CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        f"All {prose(1, 200)} rights {prose(2, 200)} reserved".replace("\n", " "): [],
+    }
+    rows = sorted(scan_licenses(documents(spark, enumerate(expected))).collect())
+    assert [(row.labels, row.score) for row in rows] == [(labels, bool(labels)) for labels in expected.values()]
+
+
+def test_phrases_and_wrapped_runs_equal_their_definitions(spark):
+    draw, template, phrase = random.Random(7), list("abcade"), list("aba")
+    texts = [[draw.choices("abcdexyz", k=draw.randint(0, 9)) for _ in range(12)] for _ in range(40)]
+
+    def expected(lines: list[list[str]]) -> tuple:
+        words, blocks, runs = sum(lines, []), [block for block, line in enumerate(lines) for _ in line], []
+        for start in (start for start, word in enumerate(words) if word in template):
+            held = set(words[start : start + 12]) & set(template)
+            places = [n for n in range(start, max(words.index(word, start) for word in held) + 1) if words[n] in held]
+            if len(held) >= 4 and words[start] not in words[start + 1 : places[-1] + 1]:
+                runs.append(((len(held), sum(words[n] == word for n, word in zip(places, template)), -start), places))
+        wrapped = [
+            (blocks[places[0]], "t", merit[0] / 5)
+            for merit, places in runs
+            if not any(better > merit and other[0] <= places[-1] and places[0] <= other[-1] for better, other in runs)
+            if all(len(set(lines[blocks[n]]) & set(template)) < merit[0] for n in places)
+        ]
+        starts = [n for n in range(len(words)) if words[n : n + 3] == phrase]
+        return len(words), len(starts), min(starts, default=None), max(starts, default=None), sorted(wrapped)
+
+    docs = documents(spark, enumerate("\n".join(map(" ".join, lines)) for lines in texts))
+    rows = sorted(scan_licenses(docs, [("p", " ".join(phrase))], [("t", " ".join(template))], 0.8).collect())
+    assert [(*row[1:5], [*map(tuple, row.wrapped)]) for row in rows] == [*map(expected, texts)]
+    assert sum(len(row.wrapped) for row in rows) > 40 and any(row.n_base for row in rows)
+
+
+def test_a_document_of_many_notices_takes_linear_time(spark):
+    text, started = "All rights reserved.\n" * 50_000 + "under the MIT license", time.monotonic()
+    (row,) = scan_licenses(documents(spark, {1: text})).collect()
+    assert (len(row.matches), row.wrapped, row.first_word) == (50_000, [], 150_000)
+    assert time.monotonic() - started < 90
