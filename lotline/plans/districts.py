@@ -36,13 +36,13 @@ from lotline.sources.extracts import (
     parse_table,
     used_copies,
 )
-from lotline.sources.snapshot import as_office_tables
+from lotline.sources.snapshot import Snapshot, as_office_tables
 from lotline.sources.store import BUCKET_ROWS, CityStore
 from lotline.sources.tables import Source, Tables, open_table, open_tables
 from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table
 
 # One task links a bucket. Beyond this many records, sharing its work is worth a shuffle.
-LINKED_BUCKET_ROWS = 20 * BUCKET_ROWS
+LINKED_BUCKET_ROWS = 50 * BUCKET_ROWS
 
 
 def stored_city(spark: SparkSession, output: str) -> CityStore:
@@ -59,15 +59,13 @@ def started_city(spark: SparkSession, source: Source, output: str) -> CityStore:
 
 
 class DistrictUpdate:
-    """Some complete deliveries. A sub-block's ``owner`` is the latest of them that covers it.
+    """Some complete deliveries of a snapshot. A sub-block's ``owner`` is the latest of them that covers it."""
 
-    ``delivered`` has the stacked records of these and of any other deliveries.
-    """
-
-    def __init__(self, delivered: DataFrame, deliveries: DataFrame, districts: DataFrame):
+    def __init__(self, landed: Snapshot, deliveries: DataFrame, districts: DataFrame):
         covered = _sub_blocks(districts).join(deliveries, "delivery_id", "left_semi")
         self.owners = storage.materialize(covered.groupBy("sub_block").agg(*named(owner="max(delivery_id)")), "owners")
-        self.records = self.with_owners(delivered.join(deliveries, "delivery_id", "left_semi"))
+        delivered = as_records({name: landed.table(name) for name in EXTRACTS}).join(deliveries, "delivery_id")
+        self.records = storage.materialize(self.with_owners(delivered), "delivered")
 
     def with_owners(self, records: DataFrame) -> DataFrame:
         return records.join(self.owners.toDF("place", "owner"), "place", "left")
@@ -76,7 +74,7 @@ class DistrictUpdate:
         """Give each owned sub-block its owner's records, and let the delivered service codes join the stored ones."""
         listed = as_records({CODES: store.open().table(CODES)})
         codes = _last_per_code(stack([listed, self.records.where(F.col("source_table") == CODES)]))
-        records = storage.materialize(stack([self.records.where("owner = delivery_id"), codes]), "records")
+        records = stack([self.records.where("owner = delivery_id"), codes])
         return store.replace_places(self.owners.select("sub_block"), records, change, allow_empty)
 
 
@@ -110,15 +108,14 @@ def district_replace(
     delivery that covers it. Delivered records for other places go to ``output/set_aside``. Returns the number of
     records before, after and set aside for each table and delivery, with null for the rest of the city.
 
-    Only the parts of the store that change are written, as a new version. The same deliveries again write none.
+    Only the sub-blocks that change are written, as a new version. The same deliveries again write nothing.
     """
     output = output or storage.new_folder(spark, "districts")
     districts, store = open_table(spark, source, "districts"), started_city(spark, source, output)
     landed = load_snapshot(spark, source, snapshot or f"{output}/snapshot", passphrase, reuse=True)
     applied = landed.complete_deliveries()
-    update = DistrictUpdate(as_records({name: landed.table(name) for name in EXTRACTS}), applied, districts)
-    strays = update.records.where(f"source_table <> '{CODES}' AND NOT owner <=> delivery_id")
-    strays = storage.materialize(strays.withColumn("owner", F.col("delivery_id")), "strays")
+    update = DistrictUpdate(landed, applied, districts)
+    strays = update.records.where("NOT owner <=> delivery_id").withColumn("owner", F.col("delivery_id"))
 
     def set_aside(name: str) -> None:
         write_parquet(as_table(strays.where(F.col("source_table") == name), name), f"{output}/set_aside/{name}")

@@ -15,10 +15,9 @@ from lotline.plans.refresh import load_snapshot
 from lotline.policy import AS_OF_2019, Policy
 from lotline.session import concurrently
 from lotline.sinks.files import is_finished, write_parquet
-from lotline.sources.extracts import EXTRACTS
 from lotline.sources.store import CityStore
 from lotline.sources.tables import Source, open_table
-from lotline.sources.versions import PARCEL_TABLES, as_records
+from lotline.sources.versions import PARCEL_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +53,8 @@ def store_versions(
     ranked = numbered(landed.complete_deliveries(), [], ["delivery_id"], "rank", "total")
     updates = ranked.selectExpr("delivery_id", f"1 + {n_updates:d} * (rank - 1) div total AS number")
     updates = storage.materialize(updates, "updates")
-    delivered = as_records({name: landed.table(name) for name in EXTRACTS})
     for number in range(store.version() + 1, n_updates + 1):
-        update = DistrictUpdate(delivered, updates.where(f"number = {number}").select("delivery_id"), districts)
+        update = DistrictUpdate(landed, updates.where(f"number = {number}").select("delivery_id"), districts)
         update.apply(store, f"update {number} of {n_updates}", allow_empty=True)
     if store.version() == n_updates:
         store.roll_back(roll_back_to)

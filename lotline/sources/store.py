@@ -1,8 +1,8 @@
 """The city-wide source tables, kept as numbered versions that share what has not changed.
 
-An update writes new copies of only those parts whose records change, into a folder of its own. It then publishes one
-manifest that lists all parts of all 14 tables. Until then no reader sees anything of it, so a stop leaves every table
-at the last version. A rollback is just another manifest.
+An update writes only the new records of the sub-blocks that it changes, into a folder of its own. It then publishes
+one manifest for all 14 tables. Until then no reader sees anything of it, so a stop leaves every table at the last
+version. A rollback is just another manifest.
 
     versions/v0000000002.json       the manifest of version 2
     data/<write>/part=surveys-7/    the surveys of bucket 7, as some update wrote them
@@ -11,22 +11,31 @@ at the last version. A rollback is just another manifest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
+from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
+from lotline.functions.text import matches
 from lotline.operators.frames import named, stack
 from lotline.sources.extracts import EXTRACTS
 from lotline.sources.tables import Tables
-from lotline.sources.versions import CODES, RECORD_COLUMNS, Part, Version, as_records
+from lotline.sources.versions import CODES, RECORD_COLUMNS, Part, Version, as_records, bucket_of, place_table
 
-BUCKET_ROWS = 10_000_000
+BUCKET_ROWS = 4_000_000
 
-# The upper limit bounds a manifest, and so all that an update collects or broadcasts, at 14 lines for each bucket.
-MIN_BUCKETS, MAX_BUCKETS = 16, 1 << 16
+# The upper limit bounds a manifest, and so all that an update collects or broadcasts.
+MIN_BUCKETS, MAX_BUCKETS = 4, 1 << 16
+
+# A bucket is written anew as a whole once this many versions have added to it, or most of its rows are replaced.
+MAX_WRITES_PER_BUCKET = 8
+
+# A hash skips nulls, and so would not notice a value that has moved to the next column.
+_ROW_HASH = f"CAST(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in RECORD_COLUMNS)}) AS decimal(20, 0))"
 
 
 class CityStore:
@@ -53,7 +62,7 @@ class CityStore:
         number = max(kept, default=0) if number is None else number
         if number not in kept:
             raise FileNotFoundError(f"{self.folder} keeps the versions {kept}, and not {number}")
-        return Version.from_manifest(self.spark, self._data, number, storage.read_note(self.spark, self._note(number)))
+        return Version.from_manifest(self.spark, self._data, storage.read_note(self.spark, self._note(number)))
 
     def tables(self, number: int | None = None) -> dict[str, DataFrame]:
         """All 14 tables of one version."""
@@ -65,50 +74,52 @@ class CityStore:
         records = as_records(tables)
         if n_buckets is None:
             n_buckets = min(max(records.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
-        return self._publish(0, "start", n_buckets, self._write(records, n_buckets))
+        return self._publish(Version(self.spark, self._data, 0, "start", n_buckets, frozenset(), {}), records)
 
     def replace_places(self, sub_blocks: DataFrame, new: DataFrame, change: str, allow_empty: bool = False) -> Version:
         """Put ``new`` stacked records in the place of all records of some sub-blocks, and of all service codes.
 
-        ``sub_blocks`` has one column, and the new records must lie in them. Both should be stored. Of the
-        store, only the buckets of these sub-blocks are read. If nothing changes, no record is written, and a new
-        version is made only with ``allow_empty``.
+        ``sub_blocks`` has one column, and the new records must lie in them. Both should be stored. Of the store, only
+        the buckets of these sub-blocks are read. A sub-block whose records stay as they are is not written. If that
+        holds for all, a new version is made only with ``allow_empty``.
         """
-        current = self.open()
-        places = sub_blocks.toDF("place").union(self.spark.range(1, numPartitions=1).select(F.lit(CODES)))
-        if not new.join(places, "place", "left_anti").isEmpty():
-            raise ValueError("there are records outside the sub-blocks that they are to replace")
-        buckets = {bucket for (bucket,) in places.select(_bucket(current.n_buckets)).distinct().collect()}
-        touched = frozenset(part for part in current.parts if part.bucket in buckets)
-        records = stack([new.select(*RECORD_COLUMNS), current.records(touched).join(places, "place", "left_anti")])
-        parts = self._write(records, current.n_buckets, touched)
-        if parts == touched and not allow_empty:
+        current, codes = self.open(), self.spark.range(1, numPartitions=1).select(F.lit(CODES))
+        places = sub_blocks.toDF("place").where(matches(F.col("place"), "[0-9]{6}")).union(codes)
+        changed, n_kept = _compare(current, places, new)
+        if not changed and not allow_empty:
             return current
-        return self._publish(current.number + 1, change, current.n_buckets, current.parts - touched | parts)
+
+        sizes, number = current.bucket_sizes(), current.number + 1
+        n_writes = Counter(bucket for bucket, _ in {(part.bucket, part.written_in) for part in current.parts})
+        worn = current.within({n for n in n_kept if 2 * n_kept[n] < sizes[n] or n_writes[n] >= MAX_WRITES_PER_BUCKET})
+        replaced = {**current.replaced, **dict.fromkeys(changed, number)}
+        records = [new.join(place_table(self.spark, changed), "place"), replace(worn, replaced=replaced).records()]
+        version = replace(current, number=number, change=change, parts=current.parts - worn.parts, replaced=replaced)
+        return self._publish(version, stack(records))
 
     def roll_back(self, number: int) -> Version:
         """Make a new version that equals a kept one. No record is read or copied."""
-        earlier = self.open(number)
-        return self._publish(self.version() + 1, f"rollback to version {number}", earlier.n_buckets, earlier.parts)
+        return self._publish(replace(self.open(number), number=self.version() + 1, change=f"rollback to {number}"))
 
-    def rebucket(self, n_buckets: int) -> Version:
-        """Make a new version with the same records in another number of buckets, for a store that has grown."""
+    def compact(self, n_buckets: int | None = None) -> Version:
+        """Write the current records anew, without the replaced ones. A store that has grown can take more buckets."""
         current = self.open()
-        parts = self._write(current.records(), n_buckets)
-        return self._publish(current.number + 1, f"{n_buckets} buckets", n_buckets, parts)
+        version = replace(current, number=current.number + 1, change="compaction", parts=frozenset())
+        return self._publish(replace(version, n_buckets=n_buckets or current.n_buckets), current.records())
 
     def faulty_parts(self, number: int | None = None) -> list[Part]:
         """The parts of a version that are lost, or whose records are not those that its manifest was written for."""
         version = self.open(number)
         present = [part for part in version.parts if storage.exists(self.spark, version.folder_of(part))]
-        found = set(_parts_of(version.records(present), version.n_buckets))
+        found = set(_parts_of(version.rows_of(present), version.n_buckets))
         return sorted(part for part in version.parts if part._replace(write="") not in found)
 
     def expire(self, numbers: Iterable[int]) -> list[str]:
         """Give up some versions, and free the parts that no kept version uses. The current one cannot be given up.
 
         Only parts that this very object wrote are deleted. The folders of other unused ones, from earlier or stopped
-        runs, are returned and listed in the note ``unused.txt``, for a retention rule to remove.
+        runs, are returned and listed in the note ``unused.txt``, for a retention rule to remove. Replaced records
+        that share a part with current ones stay on disk until their bucket is written anew; ``compact`` does that.
         """
         expiring = set(numbers) & set(self.versions())
         if self.version() in expiring:
@@ -127,54 +138,66 @@ class CityStore:
         storage.write_note(self.spark, f"{self.folder}/unused.txt", "".join(f"{folder}\n" for folder in unused))
         return unused
 
-    def _write(self, records: DataFrame, n_buckets: int, stored: Iterable[Part] = ()) -> frozenset[Part]:
-        """The parts that the records make up. Those that equal one of the ``stored`` are not written again."""
-        if not 1 <= n_buckets <= MAX_BUCKETS:
+    def _publish(self, version: Version, further: DataFrame | None = None) -> Version:
+        """Write any ``further`` records as parts of the version, and only then its manifest."""
+        if not 1 <= version.n_buckets <= MAX_BUCKETS:
             raise ValueError(f"a store has 1 to {MAX_BUCKETS} buckets")
-        found = _parts_of(records, n_buckets)
-        by_content = {part._replace(write=""): part for part in stored}
-        if new := [part for part in found if part not in by_content]:
-            folder = storage.OwnFolder(self.spark, self._data)
-            self._own_writes.append(folder)
-            write_parts(records, new, n_buckets, folder.location)
-            by_content |= {part: part._replace(write=folder.name) for part in new}
-        return frozenset(by_content[part] for part in found)
-
-    def _publish(self, number: int, change: str, n_buckets: int, parts: frozenset[Part]) -> Version:
-        version = Version(self.spark, self._data, number, change, n_buckets, parts)
-        storage.publish_note(self.spark, self._note(number), version.manifest())
+        if further is not None:
+            rows = further.select(*RECORD_COLUMNS, F.lit(version.number).alias("written_in"))
+            if parts := _parts_of(rows, version.n_buckets):
+                self._own_writes.append(folder := storage.OwnFolder(self.spark, self._data))
+                write_parts(rows, parts, version.n_buckets, folder.location)
+                version = replace(version, parts=version.parts | {part._replace(write=folder.name) for part in parts})
+        storage.publish_note(self.spark, self._note(version.number), version.manifest())
         return version
 
     def _note(self, number: int, kind: str = "json") -> str:
         return f"{self.folder}/versions/v{number:010d}.{kind}"
 
 
-def write_parts(records: DataFrame, parts: list[Part], n_buckets: int, folder: str) -> None:
-    """Write the records of ``parts``. A part gets a file, and so a task, for each ``BUCKET_ROWS`` that it has."""
-    spark = records.sparkSession
-    tables, buckets, sizes, *_ = zip(*parts)
-    wanted = pa.table({"source_table": tables, "bucket": buckets, "n_files": [n // BUCKET_ROWS + 1 for n in sizes]})
+def write_parts(rows: DataFrame, parts: list[Part], n_buckets: int, folder: str) -> None:
+    """Write the rows that make up ``parts``. A part gets a file, and so a task, for each ``BUCKET_ROWS`` it has."""
+    spark = rows.sparkSession
+    tables, buckets, _, sizes, *_ = zip(*parts)
+    shares = pa.table({"source_table": tables, "bucket": buckets, "n_files": [n // BUCKET_ROWS + 1 for n in sizes]})
     n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes) // BUCKET_ROWS)
     files = (
-        records.withColumn("bucket", _bucket(n_buckets))
-        .join(F.broadcast(spark.createDataFrame(wanted)), ["source_table", "bucket"])
+        rows.select("*", bucket_of(n_buckets))
+        .join(F.broadcast(spark.createDataFrame(shares)), ["source_table", "bucket"])
         .withColumn("part", F.concat_ws("-", "source_table", "bucket"))
         .repartition(n_tasks, "part", F.pmod(F.hash(F.spark_partition_id(), *RECORD_COLUMNS), F.col("n_files")))
-        .select(*RECORD_COLUMNS, "part")
+        .select(*rows.columns, "part")
     )
     writer = files.write.partitionBy("part").bucketBy(n_buckets, "place").sortBy("place", "delivery_id", "record_no")
     with storage.catalog_entry(spark, "parts") as entry:
         writer.saveAsTable(entry, "parquet", path=storage.qualified(spark, folder))
 
 
-def _parts_of(records: DataFrame, n_buckets: int) -> list[Part]:
-    # A hash skips nulls, and so would not notice a value that has moved to the next column.
-    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in RECORD_COLUMNS)})"
-    sums = named(n_rows="count(*)", checksum=f"sum(CAST({row_hash} AS decimal(20, 0)))")
-    summed = records.groupBy("source_table", _bucket(n_buckets)).agg(*sums)
-    return [Part(*counted, int(checksum)) for *counted, checksum in summed.collect()]
+def _compare(current: Version, places: DataFrame, new: DataFrame) -> tuple[list[str], dict[int, int]]:
+    """The ``places`` whose records differ from the ``new`` ones, and how many records their buckets have elsewhere."""
+    sides = [
+        current.around(places).records().selectExpr("place", f"-{_ROW_HASH} AS hash", "1 AS stored"),
+        new.selectExpr("place", f"{_ROW_HASH} AS hash", "1 AS delivered"),
+        places.selectExpr("place", "1 AS listed"),
+    ]
+    findings = named(
+        is_changed="count(listed) > 0 AND coalesce(sum(hash), 0) <> 0",
+        is_stray="count(listed) = 0 AND count(delivered) > 0",
+        n_stored="count(stored)",
+    )
+    sums = named(
+        changed="collect_list(if(is_changed, place, NULL))",
+        n_kept="sum(if(is_changed, 0, n_stored))",
+        has_strays="bool_or(is_stray)",
+    )
+    buckets = stack(sides).groupBy("place").agg(*findings).groupBy(bucket_of(current.n_buckets)).agg(*sums).collect()
+    if any(row.has_strays for row in buckets):
+        raise ValueError("there are records outside the sub-blocks that they are to replace")
+    changed = sorted(place for row in buckets for place in row.changed)
+    return changed, {row.bucket: row.n_kept for row in buckets if row.changed}
 
 
-def _bucket(n_buckets: int) -> Column:
-    """The bucket that Spark's ``bucketBy`` gives a place."""
-    return F.pmod(F.hash("place"), F.lit(n_buckets))
+def _parts_of(rows: DataFrame, n_buckets: int) -> list[Part]:
+    sums = named(n_rows="count(*)", checksum=f"sum({_ROW_HASH})")
+    summed = rows.groupBy("source_table", bucket_of(n_buckets), "written_in").agg(*sums)
+    return [Part(*counted, int(checksum)) for *counted, checksum in summed.collect()]

@@ -1,21 +1,25 @@
 """One version of the city store: a list of parts that never change, and the ways to read them.
 
-A part holds one table's records for one bucket of places. A record's place is its sub-block, so a district lies in
-few buckets, and all records of a handle lie in the same bucket of every table. The parts of all tables have the same
-columns, most of them null in any one table, so that a single job can write or compare them all.
+A part holds what one update wrote of one table, for one bucket of places. A record's place is its sub-block, so all
+records of a handle lie in the same bucket of every table. A version also notes when each sub-block was last replaced;
+the records that were written for it before then no longer count.
+
+The parts of all tables have the same columns, most of them null in any one table, so that a single job can write or
+compare them all.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -33,6 +37,7 @@ PARCEL_TABLES = tuple(name for name in EXTRACTS if name != CODES)
 _ORIGIN = dict.fromkeys(("delivery_id", "file_id", "record_no"), "bigint")
 _FIELDS = {name: kind for extract in EXTRACTS.values() for name, kind in extract.columns.items() if name != "HANDLE"}
 RECORD_COLUMNS = {"source_table": "string", "place": "string", **_ORIGIN, **_FIELDS}
+_PART_SCHEMA = f"{as_ddl(RECORD_COLUMNS)}, written_in int"
 
 # What the offices record, and so what two versions are compared on.
 _COMPARED = [name for name in _FIELDS if name in OFFICE_COLUMNS]
@@ -41,10 +46,11 @@ _PARTS_PER_STATEMENT = 1000
 
 
 class Part(NamedTuple):
-    """``write`` names the folder of the update that wrote the part. ``checksum`` ignores the order of its rows."""
+    """``checksum`` ignores the order of the rows. ``write`` names the folder of the version it was ``written_in``."""
 
     table: str
     bucket: int
+    written_in: int
     n_rows: int
     checksum: int
     write: str = ""
@@ -71,9 +77,22 @@ def as_table(records: DataFrame, name: str, *further: str) -> DataFrame:
     return records.selectExpr(*_ORIGIN, *(f"{column} AS {column}" for column in EXTRACTS[name].columns), *further)
 
 
+def bucket_of(n_buckets: int) -> Column:
+    """The bucket that Spark's ``bucketBy`` gives a ``place``."""
+    return F.pmod(F.hash("place"), F.lit(n_buckets)).alias("bucket")
+
+
+def place_table(spark: SparkSession, places: Collection[str], **columns: pa.Array) -> DataFrame:
+    """Some sub-blocks as a table to broadcast. They have six digits, so there are at most a million."""
+    return F.broadcast(spark.createDataFrame(pa.table({"place": pa.array(list(places), pa.string()), **columns})))
+
+
 @dataclass(frozen=True)
 class Version:
-    """The parts below ``data`` that make up all 14 tables at one time, and the ``change`` that led there."""
+    """All 14 tables at one time, and the ``change`` that led there.
+
+    The ``parts`` lie below ``data``. ``replaced`` gives the number of the version that last replaced a place.
+    """
 
     spark: SparkSession
     data: str
@@ -81,35 +100,55 @@ class Version:
     change: str
     n_buckets: int
     parts: frozenset[Part]
+    replaced: Mapping[str, int]
 
     @classmethod
-    def from_manifest(cls, spark: SparkSession, data: str, number: int, manifest: str) -> Version:
+    def from_manifest(cls, spark: SparkSession, data: str, manifest: str) -> Version:
         stated = json.loads(manifest)
-        parts = frozenset(Part(*line) for line in stated["parts"])
-        return cls(spark, data, number, stated["change"], stated["n_buckets"], parts)
+        return cls(spark, data, **stated | {"parts": frozenset(Part(*line) for line in stated["parts"])})
 
     def manifest(self) -> str:
-        return json.dumps({"change": self.change, "n_buckets": self.n_buckets, "parts": sorted(self.parts)})
+        stated = {name: getattr(self, name) for name in ("number", "change", "n_buckets", "replaced")}
+        return json.dumps(stated | {"parts": sorted(self.parts)})
 
-    def records(self, parts: Collection[Part] | None = None) -> DataFrame:
-        """The stacked records of some parts, by default of all. No other folder is even listed."""
-        schema, folders = as_ddl(RECORD_COLUMNS), sorted(map(self.folder_of, self.parts if parts is None else parts))
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+    def records(self) -> DataFrame:
+        """The stacked records of all tables."""
+        return self._current(self.rows_of(self.parts))
 
     def table(self, name: str) -> DataFrame:
         """One of the 14 tables. A record that came with no delivery has a null ``delivery_id``."""
-        return as_table(self.records([part for part in self.parts if part.table == name]), name)
+        return as_table(self._current(self.rows_of([part for part in self.parts if part.table == name])), name)
+
+    def rows_of(self, parts: Collection[Part]) -> DataFrame:
+        """All that some parts hold, replaced or not. No other folder is even listed."""
+        folders = sorted(map(self.folder_of, parts))
+        return self.spark.read.schema(_PART_SCHEMA).parquet(*folders) if folders else no_rows(self.spark, _PART_SCHEMA)
+
+    def around(self, places: DataFrame) -> Version:
+        """Only the buckets that some places lie in."""
+        return self.within({bucket for (bucket,) in places.select(bucket_of(self.n_buckets)).distinct().collect()})
+
+    def within(self, buckets: Collection[int]) -> Version:
+        return replace(self, parts=frozenset(part for part in self.parts if part.bucket in buckets))
 
     def changes_since(self, earlier: Version) -> DataFrame:
         """Each record whose number of copies differs, with its ``source_table`` and the copies ``gained``, or lost.
 
         Records are compared on what the offices record, wherever they came from. Null equals null, and NaN equals
-        NaN. The parts that both versions share are not read.
+        NaN. Only the sub-blocks that were replaced in between are looked at.
         """
-        sides = {1: self.parts - earlier.parts, -1: earlier.parts - self.parts}
-        signed = stack(self.records(parts).withColumn("sign", F.lit(sign)) for sign, parts in sides.items())
+        places = place_table(self.spark, {place for place, _ in self.replaced.items() ^ earlier.replaced.items()})
+        new, old = (version.around(places).records().join(places, "place", "left_semi") for version in (self, earlier))
+        signed = stack([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         return signed.groupBy("source_table", *_COMPARED).agg(*named(gained="sum(sign)")).where("gained <> 0")
 
+    def bucket_sizes(self) -> Counter[int]:
+        """The number of rows in each bucket's parts, replaced or not."""
+        sizes = Counter()
+        for part in self.parts:
+            sizes[part.bucket] += part.n_rows
+        return sizes
+
     @contextmanager
     def bucketed(self, max_rows: int) -> Iterator[list[Tables]]:
         """The parcel tables in one or two portions, such that all records of a handle are in the same portion.
@@ -119,28 +158,31 @@ class Version:
 
         Spark learns of buckets only through its catalog, where the version is listed while the ``with`` block lasts.
         """
-        sizes = Counter()
-        for part in self.parts:
-            sizes[part.bucket] += part.n_rows
-        crowded = {part for part in self.parts if sizes[part.bucket] > max_rows}
+        crowded = self.within({bucket for bucket, size in self.bucket_sizes().items() if size > max_rows})
         with storage.catalog_entry(self.spark, "city") as entry:
             self.spark.sql(
-                f"CREATE TABLE {entry} ({as_ddl(RECORD_COLUMNS)}, held string, bucket int) USING parquet "
-                f"PARTITIONED BY (held, bucket) CLUSTERED BY (place) INTO {self.n_buckets} BUCKETS "
+                f"CREATE TABLE {entry} ({_PART_SCHEMA}, held string, bucket int, version int) USING parquet "
+                f"PARTITIONED BY (held, bucket, version) CLUSTERED BY (place) INTO {self.n_buckets} BUCKETS "
                 f"LOCATION {literal(storage.qualified(self.spark, self.data))}"
             )
-            for some in batched(sorted(self.parts - crowded), _PARTS_PER_STATEMENT):
+            for some in batched(sorted(self.parts - crowded.parts), _PARTS_PER_STATEMENT):
                 self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(map(_partition_clause, some))}")
-            listed = self.spark.table(entry).withColumnRenamed("place", PLACE)
+            listed = self._current(self.spark.table(entry)).withColumnRenamed("place", PLACE)
             portions = [{name: as_table(listed.where(F.col("held") == name), name, PLACE) for name in PARCEL_TABLES}]
-            if crowded:
-                rest = replace(self, parts=frozenset(crowded))
-                portions.append({name: rest.table(name) for name in PARCEL_TABLES})
+            if crowded.parts:
+                portions.append({name: crowded.table(name) for name in PARCEL_TABLES})
             yield portions
 
     def folder_of(self, part: Part) -> str:
         return f"{self.data}/{part.write}/{part.name}"
 
+    def _current(self, rows: DataFrame) -> DataFrame:
+        oldest = min((part.written_in for part in self.parts), default=self.number)
+        if later := {place: number for place, number in self.replaced.items() if number > oldest}:
+            replaced = place_table(self.spark, later, replaced_in=pa.array(later.values())).toDF("gone", "replaced_in")
+            rows = rows.join(replaced, F.expr("place = gone AND written_in < replaced_in"), "left_anti")
+        return rows.drop("written_in")
+
 
 def _widened(rows: DataFrame, name: str) -> DataFrame:
     own = {column.lower() for column in EXTRACTS[name].columns}
@@ -150,4 +192,5 @@ def _widened(rows: DataFrame, name: str) -> DataFrame:
 
 def _partition_clause(part: Part) -> str:
     """The location is relative to the table's."""
-    return f"PARTITION (held = '{part.table}', bucket = {part.bucket:d}) LOCATION '{part.write}/{part.name}'"
+    values = f"held = '{part.table}', bucket = {part.bucket:d}, version = {part.written_in:d}"
+    return f"PARTITION ({values}) LOCATION '{part.write}/{part.name}'"

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
 from lotline.plans.catalog import open_catalog, typed_catalog
 from lotline.sources.catalog import sql_names
+from lotline.sources.discovery import table_files
+from lotline.sources.tables import open_table
 from tests.support.city import lot, write_tables
 from tests.support.compare import assert_same_rows
 from tests.support.deliveries import as_landed, dbase_file, shape_file, zip_file
@@ -61,6 +67,25 @@ def test_drifting_headers_merge_into_typed_columns(spark, catalog):
     assert_same_rows(spark.read.parquet(f"{output}/unreadable"), [(1, 2, 3, "alone.shp")])
 
 
+def test_the_sample_downloads_get_the_profile_of_a_plain_reading(spark, larger_sample):
+    tables, expected = defaultdict(list), []
+    for file in table_files(open_table(spark, larger_sample, "landed_files")).where("format = 'csv'").collect():
+        header, *records = filter(None, csv.reader(io.StringIO(file.content.decode(), newline="")))
+        names = [re.sub("[ .]", "_", name.strip(" \t")) for name in header]
+        tables[file.name] += [dict(zip(names, record)) for record in records]
+    for table, records in tables.items():
+        for field in set().union(*records):
+            values = [record[field] for record in records if record.get(field, "NA") != "NA"]
+            kind, filled = "string", [value.strip(" ") for value in values if value.strip(" ")]
+            if all(re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value) for value in filled):
+                values = [*map(float, filled)]
+                kind = "integer" if all(v.lstrip("+-").isdigit() and abs(int(v)) < 2**31 for v in filled) else "double"
+            bounds = (None, None) if kind == "string" else (min(values), max(values))
+            expected.append((table, field, kind, len(records), len(records) - len(values), len(set(values)), *bounds))
+    profile = typed_catalog(spark.newSession(), larger_sample, aliases={})
+    assert_same_rows(profile.where("table_name LIKE '%.csv'"), expected)
+
+
 def test_a_later_session_names_the_tables_in_sql_and_reads_only_their_wanted_columns(spark, catalog, capsys):
     later = spark.newSession()
     assert list(open_catalog(later, catalog[0])) == ["Bills.csv", "bills.csv", "lots.dbf", "lots.shp"]

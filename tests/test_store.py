@@ -11,16 +11,19 @@ import pytest
 
 from lotline import storage
 from lotline.plans import districts
+from lotline.plans.estimate import ESTIMATE_COLUMNS
+from lotline.plans.features import labelled_handles
 from lotline.plans.versions import stored_estimate
 from lotline.policy import AS_OF_2019
 from lotline.sources import store
 from lotline.sources.extracts import EXTRACTS
+from lotline.sources.snapshot import as_office_tables
 from lotline.sources.store import CityStore
 from lotline.sources.versions import CODES, as_records
 from tests.support.city import NAN
 from tests.support.compare import assert_as_defined, assert_same_rows
 
-SURVEYS = [(None, None, None, f"1{block:04d}000001", 2018) for block in range(1, 41)] + [(None,) * 5]
+SURVEYS = [(None, None, None, f"1{block:04d}000001", 2018) for block in range(1, 101)] + [(None,) * 5]
 BILLS = [(None, None, None, 7.0, 1, NAN, None)] * 3 + [(None, None, None, 8.0, 1, 5.0, 2018)]
 
 
@@ -50,18 +53,29 @@ def odd_output(spark, odd, tmp_path_factory) -> str:
     return output
 
 
-def test_an_update_writes_only_what_changes_and_a_rollback_nothing(spark, city):
+def test_an_update_writes_only_its_own_records_and_a_rollback_nothing(spark, city):
     first, folders = city.open(), part_folders(city)
     second = replace_block_7(city, surveys=[(1, 1, 1, "10007000002", 2019)], tax_bills=BILLS[:3])
-    (written,) = second.parts - first.parts
-    assert written.table == "surveys" and part_folders(city) == folders | {second.folder_of(written)}
+    written = second.parts - first.parts
+    assert first.parts < second.parts and part_folders(city) == folders | set(map(second.folder_of, written))
+    assert sorted((part.table, part.n_rows) for part in written) == [("surveys", 1), ("tax_bills", 3)]
     changes = second.changes_since(first).select("Handle", "SurveyYear", "gained")
     assert_same_rows(changes, [("10007000001", 2018, -1), ("10007000002", 2019, 1)])
-    assert len(changes.inputFiles()) == 2
+    assert len(changes.inputFiles()) == 4
 
     third = city.roll_back(0)
-    assert (third.number, third.parts, len(part_folders(city))) == (2, first.parts, len(folders) + 1)
-    assert_same_rows(city.tables(0)["surveys"], SURVEYS)
+    assert (third.number, third.parts, len(part_folders(city))) == (2, first.parts, len(folders) + 2)
+    assert_same_rows(third.table("surveys"), SURVEYS)
+    assert_same_rows(replace_block_7(city, surveys=[]).table("surveys"), SURVEYS[:6] + SURVEYS[7:])
+
+
+def test_a_bucket_is_written_anew_after_many_updates(city, monkeypatch):
+    monkeypatch.setattr(store, "MAX_WRITES_PER_BUCKET", 2)
+    for year in (2019, 2020):
+        version = replace_block_7(city, surveys=[survey := (1, 1, 1, "10007000002", year)])
+    (written,) = (part for part in version.parts if part.written_in > 0)
+    assert version.within({written.bucket}).parts == {written}
+    assert_same_rows(version.table("surveys"), [*SURVEYS[:6], survey, *SURVEYS[7:]])
 
 
 def test_records_are_compared_copy_by_copy_wherever_they_came_from(city):
@@ -72,7 +86,8 @@ def test_records_are_compared_copy_by_copy_wherever_they_came_from(city):
     assert city.version() == 1
 
 
-def test_expiry_frees_unshared_parts_but_deletes_none_of_an_earlier_run(spark, city):
+def test_expiry_frees_unshared_parts_but_deletes_none_of_an_earlier_run(spark, city, monkeypatch):
+    monkeypatch.setattr(store, "MAX_WRITES_PER_BUCKET", 1)
     first = city.open()
     second = replace_block_7(city, surveys=[(1, 1, 1, "10007000002", 2019)])
     later_run = CityStore(spark, city.folder)
@@ -80,7 +95,7 @@ def test_expiry_frees_unshared_parts_but_deletes_none_of_an_earlier_run(spark, c
     later_run.roll_back(1)
     with pytest.raises(ValueError, match="current version"):
         later_run.expire([3])
-    assert set(later_run.expire([0, 1, 2])) == set(map(first.folder_of, first.parts - second.parts))
+    assert set(later_run.expire([0, 1, 2])) == set(map(first.folder_of, first.parts - second.parts)) != set()
     assert part_folders(city) == set(map(first.folder_of, first.parts | second.parts))
     assert city.expire([]) == [] and part_folders(city) == set(map(first.folder_of, second.parts))
     assert city.versions() == [3] and city.tables()["surveys"].count() == len(SURVEYS)
@@ -88,9 +103,10 @@ def test_expiry_frees_unshared_parts_but_deletes_none_of_an_earlier_run(spark, c
         city.open(0)
 
 
-def test_rebucketing_keeps_the_records_and_lost_parts_are_found(city):
-    first, second = city.open(), city.rebucket(3)
-    assert {part.bucket for part in second.parts} == {0, 1, 2} and second.changes_since(first).isEmpty()
+def test_compaction_keeps_the_records_and_lost_parts_are_found(city):
+    first, second = city.open(), city.compact(3)
+    assert {part.bucket for part in second.parts} == {0, 1, 2}
+    assert_same_rows(second.records(), first.records())
     lost, emptied, *_ = sorted(second.parts)
     shutil.rmtree(second.folder_of(lost))
     next(Path(second.folder_of(emptied)).glob("part-*")).unlink()
@@ -111,15 +127,18 @@ def test_the_stored_tables_give_the_same_estimate_also_after_a_move(spark, odd,
     assert spark.catalog.listTables(pattern="lotline*") == []
 
 
-def test_the_stored_tables_are_linked_without_a_shuffle(spark, odd_output, capsys):
-    version = districts.stored_city(spark, odd_output).open()
+def test_updated_tables_are_linked_without_a_shuffle(spark, odd_output, tmp_path, capsys):
+    city = districts.stored_city(spark, str(shutil.copytree(odd_output, tmp_path / "copy")))
+    thinned = city.open().records().where(f"place IN ('000100', '{CODES}') AND source_table <> 'surveys'")
+    version = city.replace_places(spark.sql("SELECT '000100'"), thinned, "test")
     with version.bucketed(districts.LINKED_BUCKET_ROWS) as portions:
-        labels = districts.stored_labels(portions, version.table(CODES), AS_OF_2019)
-        assert labels.collect()
+        labels = districts.stored_labels(portions, version.table(CODES), AS_OF_2019).select(*ESTIMATE_COLUMNS)
+        assert_same_rows(labels, labelled_handles(as_office_tables(city.tables()), AS_OF_2019).select(labels.columns))
         labels.explain()
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    # The one exchange hands out the list of service codes.
-    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"] and plan.count("Bucketed: true") == 13
+    # Only the service codes and the replaced sub-blocks are handed out.
+    assert set(re.findall(r"\w*Exchange", plan)) == {"BroadcastExchange", "ReusedExchange"}
+    assert version.number == 1 and plan.count("Bucketed: true") == 13
 
 
 def test_crowded_buckets_are_written_and_linked_by_many_tasks(spark, odd, tmp_path, monkeypatch):
@@ -129,7 +148,7 @@ def test_crowded_buckets_are_written_and_linked_by_many_tasks(spark, odd, tmp_pa
     sizes = sum((Counter({part.bucket: part.n_rows}) for part in version.parts), Counter())
     monkeypatch.setattr(districts, "LINKED_BUCKET_ROWS", max(sizes.values()) - 1)
     largest = max(version.parts, key=lambda part: part.n_rows)
-    assert len(version.records([largest]).inputFiles()) > 1
+    assert len(version.rows_of([largest]).inputFiles()) > 1
     assert_as_defined(stored_estimate(spark, odd, str(tmp_path)), odd, "vacancy_estimate")
 
 
