@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.corpus import identified, stored, texts_of
+from lotline.llm.corpus import identified, stored, stretch, texts_of
+from lotline.llm.ordering import with_next
 from lotline.operators.frames import named
 
 _EMPTY_PARAGRAPH = hashlib.sha256(b"paragraph:").hexdigest()
@@ -64,6 +65,37 @@ def first_edit(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] != other["root"], _let(section, within))
 
 
+def beside_next(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``tree`` of every document, and the same of the ``next`` one by descending id.
+
+    The first follows the last, so a lone document is its own next one. Null texts count as empty, further columns are
+    dropped, and an empty table gives no rows. For null and repeated ids see ``corpus.identified``.
+    """
+    texts = identified(docs).select(*named(doc_id="bigint(doc_id)", text="coalesce(string(text), '')"))
+    return with_next(texts, "doc_id", descending=True, tree=merkle_tree(F.col("text")))
+
+
+def compare_versions(paired: DataFrame) -> DataFrame:
+    """For rows of ``beside_next`` that also have an ``edited`` text: the roots of both versions, and their likeness.
+
+    ``near_next``, the likeness to the next document, shows what chance alone gives. ``first_edited_paragraph`` is null
+    if the versions are equal.
+    """
+    tree, edited_tree = F.col("tree"), F.col("edited_tree")
+    return paired.withColumn("edited_tree", merkle_tree(F.col("edited"))).select(
+        "doc_id",
+        *named(
+            n_chars="bigint(length(text))",
+            edited_sha256="sha2(edited, 256)",
+            fingerprint="tree.root",
+            edited_fingerprint="edited_tree.root",
+            near_edited=likeness(tree, edited_tree),
+            near_next=likeness(tree, F.col("next.tree")),
+            first_edited_paragraph=first_edit(tree, edited_tree),
+        ),
+    )
+
+
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     """The paragraphs in which two versions of a corpus differ: ``doc_id``, ``change`` and ``paragraph``.
 
@@ -103,7 +135,7 @@ def _sections(paragraphs: Column) -> Column:
         return (count == F.size(paragraphs)) | (own == _EMPTY_PARAGRAPH) | (own < "2")
 
     def section(first: Column, end: Column) -> Column:
-        own = F.slice(paragraphs, first + 1, end - first)
+        own = stretch(paragraphs, first, end)
         return F.struct(*named(hash=_hash("section", F.array_join(own["hash"], "")), first=first, paragraphs=own))
 
     return _let(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.corpus import stored
+from lotline.operators.frames import named
 
 
 def running_total(rows: DataFrame, order: Sequence[str], weight: str = "1") -> tuple[DataFrame, int]:
@@ -25,20 +26,28 @@ def running_total(rows: DataFrame, order: Sequence[str], weight: str = "1") -> t
     return placed.drop(*starts.columns), starts.agg(F.sum("_total")).first()[0] or 0
 
 
-def successors(rows: DataFrame, key: str, descending: bool = False) -> DataFrame:
-    """Each value of the unique ``key`` with the ``next`` one in order, and with the number of its ``range`` of values.
+def with_next(rows: DataFrame, key: str, descending: bool = False, **derived: Column) -> DataFrame:
+    """Add the whole ``next`` row in the order of the unique ``key``. The first row follows the last, or itself.
 
-    The first value follows the last. Within a range that is a window, and between ranges a join with the table of
-    their first values. ``rows`` is read twice.
+    The order is cut into ranges, and the first row of each is also a guest in the range before it. ``derived`` columns
+    are computed once per row, after the shuffle, and are part of ``next``. ``rows`` is read twice.
     """
     order = F.desc(key) if descending else F.asc(key)
-    ranged = _in_ranges(rows.select(key), [order])
-    firsts = ranged.groupBy("_range").agg((F.max if descending else F.min)(key).alias("_first"))
-    by_range = Window.orderBy("_range")
-    beyond = F.coalesce(F.lead("_first").over(by_range), F.first("_first").over(by_range))
-    borders = stored(firsts.select("_range", beyond.alias("_beyond")), "range-borders")
-    following = F.coalesce(F.lead(key).over(Window.partitionBy("_range").orderBy(order)), "_beyond")
-    return ranged.join(borders, "_range").select(key, following.alias("next"), F.col("_range").alias("range"))
+    ranged, by_range = _in_ranges(rows, [order]), Window.orderBy(F.desc("_range"))
+    host = F.coalesce(F.lead("_range").over(by_range), F.first("_range").over(by_range))
+    hosts = ranged.select("_range").distinct().withColumn("_host", host)
+    first = (F.max_by if descending else F.min_by)(F.struct(*rows.columns), key)
+    guests = ranged.groupBy("_range").agg(first.alias("_first")).join(hosts, "_range").select("_first.*", "_host")
+    following = F.lead(F.struct(*rows.columns, *derived)).over(Window.partitionBy("_range").orderBy("_is_guest", order))
+    return (
+        ranged.withColumn("_is_guest", F.lit(False))
+        .union(guests.withColumn("_is_guest", F.lit(True)))
+        .repartition("_range")
+        .select("*", *named(**derived))
+        .withColumn("next", following)
+        .where("NOT _is_guest")
+        .drop("_range", "_is_guest")
+    )
 
 
 def count_below(value: Column, bounds: Sequence) -> Column:

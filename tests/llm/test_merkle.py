@@ -7,8 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.llm.corpus import read_table
-from lotline.llm.merkle import fingerprints, first_edit, likeness, locate_edits, merkle_tree
-from tests.llm.samples import documents
+from lotline.llm.merkle import (
+    beside_next,
+    compare_versions,
+    fingerprints,
+    first_edit,
+    likeness,
+    locate_edits,
+    merkle_tree,
+)
+from tests.llm.samples import documents, odd_texts
+from tests.support.compare import assert_same_rows
 
 LINES = [f"Paragraph number {n}." for n in range(60)]
 
@@ -38,6 +47,19 @@ def test_every_row_gets_the_root_of_its_text(spark, odd_corpus, empty_corpus):
     assert fingerprints(read_table(spark, empty_corpus)).collect() == []
 
 
+def test_every_document_is_compared_with_its_edit_and_with_the_next_one(spark, many_tasks, odd_corpus, empty_corpus):
+    texts, expected = sorted(((n, text or "") for n, text in odd_texts().items()), reverse=True), []
+    for (doc_id, text), (_, following) in zip(texts, texts[1:] + texts[:1]):
+        edited = f"{text}\n{following[:50]}"
+        own, *others = map(nodes_by_hand, (text, edited, following))
+        shares = [2 * len({*own} & {*other}) / (len({*own}) + len({*other})) for other in others]
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        expected.append((doc_id, len(text), digest, own[0], others[0][0], *shares, text.count("\n") + 1))
+    edit = F.concat_ws("\n", "text", F.substring("next.text", 1, 50))
+    assert_same_rows(compare_versions(beside_next(read_table(spark, odd_corpus)).withColumn("edited", edit)), expected)
+    assert beside_next(read_table(spark, empty_corpus)).collect() == []
+
+
 def test_trees_tell_how_alike_texts_are_and_where_they_part(spark):
     whole = "\n".join(LINES)
     cases = [(whole, whole, None), (None, "", None), ("a", "b", 0), (whole, whole + "\n", 60)]
