@@ -29,9 +29,9 @@ from lotline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The fields of an n-gram: its count, and the terms of its backoff weight as a context. These are three sums over the
-# tokens seen after it: of their counts, of what the discounts free, and of what they keep in the next shorter context.
-_COUNT, _TOTAL, _FREED, _COVERED = _FIELDS = range(4)
+# The fields of an n-gram: its count, and the terms of its backoff weight as a context. These are two sums over the
+# tokens seen after it: of what their discounts free, and of what they keep in the next shorter context.
+_COUNT, _FREED, _COVERED = _FIELDS = range(3)
 
 _START, _END = np.uint64(1), np.uint64(2)
 _TOKENS_PER_STEP = 1 << 15
@@ -43,6 +43,7 @@ _MIN_BLOCKS_PER_WAVE = 4
 class Smoothing:
     """The few numbers of a model that every task needs. ``freed[n][c]`` is what an n-gram seen c times gives up."""
 
+    n_texts: int
     n_tokens: int
     n_types: int
     unknown: float
@@ -84,13 +85,13 @@ def train(
     if order < 1 or max_discounted < 1 or fan_out < 2:
         raise ValueError("order and max_discounted must be at least 1, and fan_out at least 2")
     spark, texts = docs.sparkSession, texts_of(identified(docs))
-    n_blocks, waves = _divide(texts, block_bytes)
+    n_texts, n_blocks, waves = _divide(texts, block_bytes)
     layout = Layout(order, block_bytes, Route(n_blocks, n_blocks, fan_out))
     with TableFolder(spark, n_blocks) as folder:
         table = folder.create(_in_order(texts).mapInArrow(partial(_count, layout=layout), PACKETS), layout.route)
-        counted = KatzModel(layout, _smoothing(table, order, max_discounted), table.where(f"field = {_COUNT}"))
+        counted = KatzModel(layout, _smoothing(table, n_texts, order, max_discounted), table.where(f"field = {_COUNT}"))
         for wave in waves if order > 1 else []:
-            table = folder.add(_with_model(wave, counted, _TOTAL, _context_sums, PACKETS), layout.route, _TOTAL)
+            table = folder.add(_with_model(wave, counted, 1, _context_sums, PACKETS), layout.route, _FREED, order - 1)
     return replace(counted, table=table)
 
 
@@ -102,7 +103,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     texts, layout = texts_of(identified(docs)), model.layout
-    n_blocks, waves = _divide(texts, layout.block_bytes)
+    _, n_blocks, waves = _divide(texts, layout.block_bytes)
     model = replace(model, layout=replace(layout, route=replace(layout.route, n_blocks=n_blocks)))
     return stack(stored(_with_model(wave, model, len(_FIELDS), _scores, schema), "scores") for wave in waves)
 
@@ -149,6 +150,9 @@ class _LocalModel:
         for length, keys in block.ngrams.items():
             self.keys[length], self.places[length] = distinct(keys)
             self.fields[length] = answers(replies, length, self.keys[length], block.layout.route.n_ranges, n_fields)
+            # A context is followed by a token as often as it occurs, and the start marks occur once in each text.
+            if length < block.layout.order:
+                self.fields[length][_COUNT, self.places[length][block.targets[0] - 1]] = smoothing.n_texts
 
     def counts(self, length: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of the n-grams that end at some positions, and what their discounts take of them."""
@@ -162,9 +166,10 @@ class _LocalModel:
             total = self.smoothing.total
             return np.where(counts > 0, counts - discounts, self.smoothing.unknown) / total, total
         shorter, shorter_total = self.probability(length - 1, positions)
-        context = self.fields[length - 1].take(self.places[length - 1][positions - 1], axis=1)
-        freed, total = _with_reserve(context[_FREED], context[_TOTAL])
-        weight = freed / total / (1 - context[_COVERED] / shorter_total)
+        contexts = self.places[length - 1][positions - 1].astype(np.intp)
+        total, freed, covered = (field.take(contexts) for field in self.fields[length - 1])
+        freed, total = _with_reserve(freed, total)
+        weight = freed / total / (1 - covered / shorter_total)
         return np.where(counts > 0, (counts - discounts) / total, weight * shorter), total
 
 
@@ -173,12 +178,13 @@ def _in_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("doc_id")
 
 
-def _divide(texts: DataFrame, block_bytes: int) -> tuple[int, list[DataFrame]]:
-    """How many blocks the texts fill, but at least one for each core; and the texts of each wave."""
-    n_blocks = -(-(texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes)
+def _divide(texts: DataFrame, block_bytes: int) -> tuple[int, int, list[DataFrame]]:
+    """The number of texts; how many blocks they fill, but at least one for each core; and the texts of each wave."""
+    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
+    n_blocks = -(-(n_bytes or 0) // block_bytes)
     n_waves = min(n_blocks // _MIN_BLOCKS_PER_WAVE + 1, _MAX_WAVES)
     waves = [texts.where(f"pmod(xxhash64(doc_id), {n_waves}) = {number}") for number in range(n_waves)]
-    return max(texts.sparkSession.sparkContext.defaultParallelism, n_blocks), waves
+    return n_texts, max(texts.sparkSession.sparkContext.defaultParallelism, n_blocks), waves
 
 
 def _with_model(
@@ -224,7 +230,7 @@ def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Rec
             yield packets(length, keys, counts[None], layout.route.n_ranges, block.doc_ids[0])
 
 
-def _smoothing(counts: DataFrame, order: int, max_discounted: int) -> Smoothing:
+def _smoothing(counts: DataFrame, n_texts: int, order: int, max_discounted: int) -> Smoothing:
     """Count the counts over the whole table. One row per length and small count leaves the cluster."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +247,7 @@ def _smoothing(counts: DataFrame, order: int, max_discounted: int) -> Smoothing:
         types[length, times], tokens[length, times] = sums
     freed = {length: good_turing(types[length, 1:-1]) for length in range(1, order + 1)}
     unknown, total = _with_reserve(types[1, :-1] @ freed[1], tokens[1].sum())
-    return Smoothing(int(tokens[1].sum()), int(types[1, 1:].sum()), float(unknown), float(total), freed)
+    return Smoothing(n_texts, int(tokens[1].sum()), int(types[1, 1:].sum()), float(unknown), float(total), freed)
 
 
 def _with_reserve(freed: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,14 +262,15 @@ def _context_sums(local: _LocalModel) -> pa.RecordBatch:
     """
     block, sent = local.block, []
     for length in range(2, block.layout.order + 1):
-        sums = np.zeros((3, len(local.keys[length - 1])))
+        sums = np.zeros((2, len(local.keys[length - 1])))
         for start in range(0, len(block.targets), _TOKENS_PER_STEP):
             positions = block.targets[start : start + _TOKENS_PER_STEP]
             (counts, freed), kept = local.counts(length, positions), np.subtract(*local.counts(length - 1, positions))
             contexts = local.places[length - 1][positions - 1].astype(np.intp)
-            for total, term in zip(sums, (1.0, freed / counts, kept / counts)):
-                np.add.at(total, contexts, term)
-        keys, sums = local.keys[length - 1][sums[0] > 0], sums.compress(sums[0] > 0, axis=1)
+            for total, term in zip(sums, (freed, kept)):
+                np.add.at(total, contexts, term / counts)
+        used = np.flatnonzero(sums[-1])
+        keys, sums = local.keys[length - 1][used], sums.take(used, axis=1)
         sent.append(packets(length - 1, keys, sums, block.layout.route.n_ranges, block.doc_ids[0]))
     return pa.concat_batches(sent)
 

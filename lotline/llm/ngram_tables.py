@@ -11,6 +11,7 @@ those of many blocks for a wide range of keys, merges them, and cuts them into n
 from __future__ import annotations
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -30,7 +31,7 @@ ship_with_tasks(__name__)
 PART = ("length", "shard")
 
 # ``values`` has one number per key for each field. A table stores the keys of a part once, with field 0. Its other
-# rows have null for them, and add their values to the fields from number ``field`` on.
+# rows name keys by their places among these, and add their values to the fields from number ``field`` on.
 PACKETS = "length int, shard int, block bigint, keys binary, values array<binary>"
 REPLIES = "length int, shard int, block bigint, values array<binary>"
 TABLE = "length int, shard int, field int, keys binary, values array<binary>"
@@ -146,22 +147,22 @@ class TableFolder:
         arrived = _relayed(sent, route).repartition(self.n_buckets, *PART)
         return self._append(arrived.groupBy(*PART).applyInArrow(_first_row, TABLE))
 
-    def add(self, sent: DataFrame, route: Route, field: int) -> DataFrame:
-        """Add the values of packets, all of whose keys the table has, to its fields from number ``field`` on."""
+    def add(self, sent: DataFrame, route: Route, field: int, longest: int) -> DataFrame:
+        """Add the packets' values to the fields from ``field`` on, for stored keys of lengths up to ``longest``."""
 
         def further_row(part: pa.Table, stored: pa.Table) -> pa.Table:
             if not len(part):
-                return _table_row(stored, field, None, [])
-            known, (keys, sums) = _unpack_keys(stored["keys"][0].as_py()), sum_packets(part)
-            values = np.zeros((len(sums), len(known)))
-            values[:, np.searchsorted(known, keys)] = sums
-            return _table_row(stored, field, None, values)
+                return _table_row(stored, field, b"", [])[:0]
+            keys, sums = sum_packets(part)
+            places = np.searchsorted(_unpack_keys(stored["keys"][0].as_buffer()), keys)
+            return _table_row(stored, field, _pack_whole(np.diff(places, prepend=0)), sums)
 
-        keyed = self.spark.table(self.name).where("field = 0").select(*PART, "keys").groupBy(*PART)
-        return self._append(_relayed(sent, route).groupBy(*PART).cogroup(keyed).applyInArrow(further_row, TABLE))
+        keyed = self.spark.table(self.name).where(f"field = 0 AND length <= {longest:d}").select(*PART, "keys")
+        met = _relayed(sent, route).groupBy(*PART).cogroup(keyed.groupBy(*PART))
+        return self._append(met.applyInArrow(further_row, TABLE))
 
     def _append(self, rows: DataFrame) -> DataFrame:
-        writer = rows.write.options(**storage.BULKY_ROWS).bucketBy(self.n_buckets, *PART)
+        writer = rows.write.options(compression="none", **storage.BULKY_ROWS).bucketBy(self.n_buckets, *PART)
         with freeing_shuffles(self.spark):
             writer.saveAsTable(self.name, "parquet", "append", path=self.folder)
         return self.spark.table(self.name)
@@ -172,7 +173,7 @@ def _first_row(part: pa.Table) -> pa.Table:
     return _table_row(part, 0, _pack_keys(keys), sums)
 
 
-def _table_row(part: pa.Table, field: int, keys: bytes | None, values: Iterable[np.ndarray]) -> pa.Table:
+def _table_row(part: pa.Table, field: int, keys: bytes, values: Iterable[np.ndarray]) -> pa.Table:
     own = [pa.array([field], pa.int32()), pa.array([keys], pa.binary()), pa.array([_pack_fields(values)], _FIELDS)]
     return pa.table([*(part[name][:1] for name in PART), *own], [*PART, "field", "keys", "values"])
 
@@ -199,11 +200,15 @@ def _forward(relayed: DataFrame, onward: Route) -> DataFrame:
 
 
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-    keys, fields = np.zeros(1, np.uint64), {}
-    for row in stored.to_pylist() if len(asked) else []:
-        keys = _unpack_keys(row["keys"]) if row["keys"] else keys
+    if not len(asked) or not len(stored):
+        return _replies(asked, np.zeros(1, np.uint64), [])
+    first, *further = sorted(stored.to_pylist(), key=lambda row: row["field"])
+    keys = _unpack_keys(first["keys"])
+    fields = defaultdict(lambda: np.zeros(len(keys)), enumerate(map(unpack_field, first["values"])))
+    for row in further:
+        places = np.cumsum(_unpack_whole(row["keys"])[0], dtype=np.intp)
         for number, packed in enumerate(row["values"], row["field"]):
-            fields[number] = unpack_field(packed) + fields[number] if number in fields else unpack_field(packed)
+            fields[number][places] += unpack_field(packed)
     return _replies(asked, keys, [fields[number] for number in sorted(fields)])
 
 
@@ -239,8 +244,8 @@ def _pack_fields(fields: Iterable[np.ndarray]) -> list[bytes]:
     """Counts as they are. Other values repeat a lot, and are given by their places in a list of the different ones."""
     packed = []
     for values in fields:
-        if np.array_equal(whole := values.astype(np.uint64), values):
-            packed.append(_pack_whole(whole))
+        if values.dtype.kind != "f" or np.array_equal(np.floor(values), values):
+            packed.append(_pack_whole(values))
         else:
             coded = pa.array(values).dictionary_encode()
             packed.append(_pack_whole(coded.indices.to_numpy()) + coded.dictionary.to_numpy().tobytes())
@@ -249,12 +254,12 @@ def _pack_fields(fields: Iterable[np.ndarray]) -> list[bytes]:
 
 def unpack_field(packed: bytes) -> np.ndarray:
     numbers, listed = _unpack_whole(packed)
-    return np.frombuffer(bytes(listed))[numbers] if listed else numbers.astype(float)
+    return np.frombuffer(bytes(listed)).take(numbers) if listed else numbers
 
 
 def _pack_whole(numbers: np.ndarray) -> bytes:
     """Compress numbers in the narrowest type that holds them, with their bytes of like significance side by side."""
-    width = np.min_scalar_type(numbers.max()).itemsize
+    width = np.min_scalar_type(int(numbers.max())).itemsize
     planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.copy()
     compressed = pa.compress(planes.ravel(), "zstd", asbytes=True)
     return struct.pack(_SIZES, len(numbers), width, len(compressed)) + compressed
