@@ -16,6 +16,7 @@ import threading
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark import Broadcast, cloudpickle
@@ -32,6 +33,7 @@ _freeing: Counter[SparkSession] = Counter()
 _freeing_lock = threading.Lock()
 
 _identified: WeakSet[DataFrame] = WeakSet()
+_adopter: ContextVar[Workspace | None] = ContextVar("adopter", default=None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -112,7 +114,12 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and reopen it, so that no lost executor can undo the work."""
+    """Write ``frame`` to the shared folder and reopen it, so that no lost executor can undo the work.
+
+    The table lasts until the application ends, unless a workspace is ``adopting`` it.
+    """
+    if (adopter := _adopter.get()) is not None:
+        return adopter.stored(frame, purpose)
     with freeing_shuffles(frame.sparkSession):
         return storage.materialize(frame, purpose)
 
@@ -133,6 +140,15 @@ class Workspace(ExitStack):
         self._tables[table] = removal
         return table
 
+    @contextmanager
+    def adopting(self) -> Iterator[None]:
+        """Also take in the tables that operators leave behind for their results, while this block lasts."""
+        token = _adopter.set(self)
+        try:
+            yield
+        finally:
+            _adopter.reset(token)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove some of this workspace's tables early, once all that reads them has been written."""
         for table in tables:

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lotline import storage
 from lotline.llm.corpus import read_table, stored
 from tests.llm.samples import CLASHING, arrow_documents, by_id, documents, edited, junk, odd_texts, prose, write_folder
 
@@ -62,9 +65,12 @@ def test_each_stage_alone_takes_null_empty_and_long_texts_and_an_interval(spark,
         assert result.dtypes == docs.dtypes and result.where("NOT age <=> INTERVAL 14 MONTHS").isEmpty()
 
 
-def test_the_command_writes_sequences_that_hold_all_pieces(spark, sample, tmp_path, monkeypatch):
+def test_the_command_writes_all_pieces_and_leaves_only_their_table(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
+    shared = Path(storage.shared_folder(spark))
+    before = set(shared.iterdir())
     corpus_pipeline.main(["--input", sample, "--output", str(tmp_path)])
+    assert [folder.name.partition("-")[0] for folder in set(shared.iterdir()) - before] == ["packing"]
     pieces, sequences = (spark.read.parquet(f"{tmp_path}/{name}").collect() for name in ("pieces", "sequences"))
     assert sum(row.length for row in pieces) == sum(sum(row.piece_lengths) for row in sequences) > 0
     assert 0.5 < len({row.doc_id for row in pieces}) / read_table(spark, sample).count() < 1
