@@ -67,17 +67,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
-    Each result is written as Parquet and read again, and removed once the next one is written. Only the first stage
-    has to check the ids, since none brings back a missing or repeated one.
+    Each result is written as Parquet and read again. All that it was made from is then removed, but for the input.
+    Only the first stage has to check the ids, since none brings back a missing or repeated one.
     """
-    *filters, (last_name, last_stage) = STAGES
     docs, earlier = read_table(spark, sf_dir), []
-    with freeing_shuffles(spark), Workspace() as work:
-        for name, stage in filters:
-            docs = known_identified(work.stored(stage(spark, docs, sf_dir), name))
-            work.release(*earlier)
+    with freeing_shuffles(spark), Workspace() as results:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            with Workspace() as steps:
+                with steps.adopting():
+                    kept = stage(spark, docs, sf_dir)
+                docs = known_identified(results.stored(kept, name)) if number < len(STAGES) else stored(kept, name)
+            results.release(*earlier)
             earlier = [docs]
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+    return docs
 
 
 def main(arguments: list[str] | None = None) -> None:
