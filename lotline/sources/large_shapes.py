@@ -74,8 +74,8 @@ def _indexed_range(path: str, low: int, width: int) -> Iterator[Chunk]:
             numbers = range((index.size() - HEADER_BYTES) // _ENTRY_BYTES)
 
             def offset_of(number: int) -> int:
-                entry = index.read_at(_ENTRY_BYTES, HEADER_BYTES + number * _ENTRY_BYTES)
-                return 2 * struct.unpack(_ENTRY, entry)[0] if number in numbers else end
+                place = HEADER_BYTES + number * _ENTRY_BYTES
+                return 2 * struct.unpack(_ENTRY, index.read_at(_ENTRY_BYTES, place))[0] if number in numbers else end
 
             first = bisect_left(numbers, low, key=offset_of)
             last = bisect_left(numbers, low + width, key=offset_of) if low + width < file.size() else len(numbers)
