@@ -15,6 +15,7 @@ import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,17 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import ODD, blocks, distinct, hash_words, mix, offsets_of, ranges_of, run_lengths, run_starts
 from lotline.llm.corpus import identified, stored, texts_of
-from lotline.llm.ngram_tables import PACKETS, Route, TableFolder, answers, look_up, packets, requests, unpack_field
+from lotline.llm.ngram_tables import (
+    PACKETS,
+    Route,
+    TableFolder,
+    answers,
+    look_up,
+    pack_repeats,
+    packets,
+    requests,
+    unpack_field,
+)
 from lotline.operators.frames import stack
 from lotline.session import ship_with_tasks
 
@@ -33,10 +44,10 @@ ship_with_tasks(__name__)
 # tokens seen after it: of what their discounts free, and of what they keep in the next shorter context.
 _COUNT, _FREED, _COVERED = _FIELDS = range(3)
 
-_START, _END = np.uint64(1), np.uint64(2)
+_START, _END = mix(np.array([1, 2], np.uint64))
 _TOKENS_PER_STEP = 1 << 15
-_MAX_WAVES = 4
-_MIN_BLOCKS_PER_WAVE = 4
+_N_WAVES = 3
+_MIN_BLOCKS_PER_WAVE = 2
 
 
 @dataclass(frozen=True)
@@ -128,28 +139,28 @@ class _Block:
     of the tokens that are predicted.
     """
 
-    def __init__(self, parts: Sequence[pa.RecordBatch], layout: Layout):
-        marks, pieces = np.array([_END] + [_START] * (layout.order - 1)), []
-        for part in parts:
-            words, counts = hash_words(part["text"], string.whitespace.encode())
-            tokens = np.insert(words, np.repeat(offsets_of(counts), len(marks)), np.tile(marks, len(counts) + 1))[1:]
-            keys = [mix(tokens)]
-            while len(keys) < layout.order:
-                keys.append(mix(np.roll(keys[-1], 1) * ODD + tokens))
-            pieces.append([part["doc_id"].to_numpy(), counts + 1, tokens != _START, *keys])
-        self.doc_ids, self.n_tokens, is_target, *keys = map(np.concatenate, zip(*pieces))
-        self.layout, self.targets, self.ngrams = layout, np.flatnonzero(is_target), dict(enumerate(keys, 1))
+    def __init__(self, doc_ids: np.ndarray, n_words: np.ndarray, words: np.ndarray, layout: Layout):
+        self.doc_ids, self.n_tokens, self.layout = doc_ids, n_words + 1, layout
+        marks = np.array([_END] + [_START] * (layout.order - 1))
+        tokens = np.insert(words, np.repeat(offsets_of(n_words), len(marks)), np.tile(marks, len(n_words) + 1))[1:]
+        self.targets = np.flatnonzero(tokens != _START)
+        self.ngrams = dict(enumerate([tokens, *(np.zeros_like(tokens) for _ in marks[1:])], 1))
+        for start in range(1, len(tokens), _TOKENS_PER_STEP):
+            stop = min(start + _TOKENS_PER_STEP, len(tokens))
+            for shorter, longer in pairwise(self.ngrams.values()):
+                longer[start:stop] = mix(shorter[start - 1 : stop - 1] * ODD + tokens[start:stop])
 
 
 class _LocalModel:
-    """The first ``n_fields`` of as much of the model as concerns one block."""
+    """The first ``n_fields`` of as much of the model as concerns one block, whose ``ngrams`` it uses up."""
 
     def __init__(self, block: _Block, replies: pa.Table, smoothing: Smoothing, n_fields: int):
         self.block, self.smoothing = block, smoothing
         self.keys, self.places, self.fields = {}, {}, {}
-        for length, keys in block.ngrams.items():
-            self.keys[length], self.places[length] = distinct(keys)
-            self.fields[length] = answers(replies, length, self.keys[length], block.layout.route.n_ranges, n_fields)
+        for length in list(block.ngrams):
+            self.keys[length], self.places[length] = distinct(block.ngrams.pop(length))
+            n_own = n_fields if length < block.layout.order else 1
+            self.fields[length] = answers(replies, length, self.keys[length], block.layout.route.n_ranges, n_own)
             # A context is followed by a token as often as it occurs, and the start marks occur once in each text.
             if length < block.layout.order:
                 self.fields[length][_COUNT, self.places[length][block.targets[0] - 1]] = smoothing.n_texts
@@ -178,12 +189,23 @@ def _in_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("doc_id")
 
 
+def _read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[np.ndarray]]:
+    """For each block of texts: their ids, their numbers of words, and the hashes of all words."""
+    for parts in blocks(batches, block_bytes):
+        read = ((*hash_words(part["text"], string.whitespace.encode()), part["doc_id"].to_numpy()) for part in parts)
+        yield [np.concatenate(column) for column in zip(*read)][::-1]
+
+
 def _divide(texts: DataFrame, block_bytes: int) -> tuple[int, int, list[DataFrame]]:
-    """The number of texts; how many blocks they fill, but at least one for each core; and the texts of each wave."""
-    n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1)).first()
-    n_blocks = -(-(n_bytes or 0) // block_bytes)
-    n_waves = min(n_blocks // _MIN_BLOCKS_PER_WAVE + 1, _MAX_WAVES)
-    waves = [texts.where(f"pmod(xxhash64(doc_id), {n_waves}) = {number}") for number in range(n_waves)]
+    """The number of texts; how many blocks they fill, but at least one for each core; and the texts of each wave.
+
+    A wave is a range of ids, so that it need not read the other waves' files if the table is stored in their order.
+    """
+    cuts = F.percentile_approx("doc_id", [number / _N_WAVES for number in range(1, _N_WAVES)], 1000)
+    n_texts, n_bytes, cuts = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 1), cuts).first()
+    n_blocks, waves = -(-(n_bytes or 0) // block_bytes), [texts]
+    for cut in cuts if n_blocks >= _N_WAVES * _MIN_BLOCKS_PER_WAVE else []:
+        waves[-1:] = waves[-1].where(F.col("doc_id") <= cut), waves[-1].where(F.col("doc_id") > cut)
     return n_texts, max(texts.sparkSession.sparkContext.defaultParallelism, n_blocks), waves
 
 
@@ -194,32 +216,30 @@ def _with_model(
     layout, smoothing = model.layout, model.smoothing
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for parts in blocks(batches, layout.block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, parts[0].schema, options=options) as writer:
-                writer.write_table(pa.Table.from_batches(parts))
-            yield pa.record_batch({"block": parts[0]["doc_id"][:1], "texts": [sink.getvalue().to_pybytes()]})
+        for doc_ids, n_words, words in _read_blocks(batches, layout.block_bytes):
+            packed = [doc_ids.tobytes(), n_words.tobytes(), pack_repeats(np.append(words, _END))]
+            yield pa.record_batch({"block": doc_ids[:1], "texts": [packed]})
+
+    def opened(bundled: pa.Scalar) -> _Block:
+        *numbers, words = bundled.as_py()
+        return _Block(*(np.frombuffer(own, np.int64) for own in numbers), unpack_field(words, np.uint64)[:-1], layout)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, content in zip(batch["block"].to_pylist(), batch["texts"]):
-                for length, keys in _Block(pa.ipc.open_stream(content.as_buffer()), layout).ngrams.items():
-                    keys = np.sort(keys)
-                    yield requests(length, keys[run_starts(keys)], layout.route.n_ranges, number)
+        for block in (opened(bundled) for batch in batches for bundled in batch["texts"]):
+            for length, keys in block.ngrams.items():
+                keys.sort()
+                yield requests(length, keys[run_starts(keys)], layout.route.n_ranges, block.doc_ids[0])
 
     def evaluate(bundled: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(pa.ipc.open_stream(bundled["texts"][0].as_buffer()), layout)
-        return pa.table(use(_LocalModel(block, replies, smoothing, n_fields)))
+        return pa.table(use(_LocalModel(opened(bundled["texts"][0]), replies, smoothing, n_fields)))
 
-    bundles = _in_order(texts).mapInArrow(bundle, "block bigint, texts binary").repartition("block")
+    bundles = _in_order(texts).mapInArrow(bundle, "block bigint, texts array<binary>").repartition("block")
     replies = look_up(model.table, bundles.mapInArrow(ask, PACKETS), layout.route, n_fields)
     return bundles.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(evaluate, schema)
 
 
 def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for parts in blocks(batches, layout.block_bytes):
-        block = _Block(parts, layout)
+    for block in (_Block(*texts, layout) for texts in _read_blocks(batches, layout.block_bytes)):
         for length, keys in block.ngrams.items():
             # The start marks are a context, and need a key for its fields, but they are not counted.
             start = keys[block.targets[0] - 1]

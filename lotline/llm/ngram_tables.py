@@ -241,20 +241,22 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
 
 
 def _pack_fields(fields: Iterable[np.ndarray]) -> list[bytes]:
-    """Counts as they are. Other values repeat a lot, and are given by their places in a list of the different ones."""
-    packed = []
-    for values in fields:
-        if values.dtype.kind != "f" or np.array_equal(np.floor(values), values):
-            packed.append(_pack_whole(values))
-        else:
-            coded = pa.array(values).dictionary_encode()
-            packed.append(_pack_whole(coded.indices.to_numpy()) + coded.dictionary.to_numpy().tobytes())
-    return packed
-
-
-def unpack_field(packed: bytes) -> np.ndarray:
+    return [
+        _pack_whole(values) if values.dtype.kind != "f" or (np.floor(values) == values).all() else pack_repeats(values)
+        for values in fields
+    ]
+
+
+def pack_repeats(values: np.ndarray) -> bytes:
+    """Numbers that repeat a lot, as their places in a list of the different ones."""
+    coded = pa.array(values).dictionary_encode()
+    return _pack_whole(coded.indices.to_numpy()) + coded.dictionary.to_numpy().tobytes()
+
+
+def unpack_field(packed: bytes, dtype: type = np.float64) -> np.ndarray:
+    """Whole numbers as they were packed, or the numbers of ``pack_repeats``, which have ``dtype``."""
     numbers, listed = _unpack_whole(packed)
-    return np.frombuffer(bytes(listed)).take(numbers) if listed else numbers
+    return np.frombuffer(bytes(listed), dtype).take(numbers) if listed else numbers
 
 
 def _pack_whole(numbers: np.ndarray) -> bytes:
