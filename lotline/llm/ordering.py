@@ -42,7 +42,7 @@ def with_next(rows: DataFrame, key: str, descending: bool = False, **derived: Co
     return (
         ranged.withColumn("_is_guest", F.lit(False))
         .union(guests.withColumn("_is_guest", F.lit(True)))
-        .repartition("_range")
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
         .select("*", *named(**derived))
         .withColumn("next", following)
         .where("NOT _is_guest")
