@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,9 +23,22 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # With these separators, words are runs of ASCII letters, digits and non-ASCII characters.
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+# Parameters of mallopt(3).
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def reuse_freed_memory() -> None:
+    """Have this worker keep up to 256 MB of freed memory, if its C library is the GNU one.
+
+    Arrays of some megabytes are otherwise each fetched from the system anew, which can take longer than filling them.
+    """
+    if set_option := getattr(ctypes.pythonapi, "mallopt", None):
+        set_option(_M_MMAP_THRESHOLD, 32 << 20)
+        set_option(_M_TRIM_THRESHOLD, 256 << 20)
+
+
 def slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, column: str = "text") -> Iterator:
     """Cut batches between rows into parts with about ``n_bytes`` of ``column``. No part is empty."""
     for batch in batches:
@@ -77,28 +91,40 @@ def run_lengths(values: np.ndarray) -> np.ndarray:
 
 
 def stable_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of 64-bit hashes.
-
-    Sorting values is several times faster than sorting indexes, so the indexes first ride in the low bits.
-    That leaves next to nothing for the exact sort to do.
-    """
-    low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = hashes & ~low
-    tagged |= np.arange(len(hashes), dtype=np.uint64)
-    tagged.sort()
-    tagged &= low
-    order = tagged.view(np.int64)
+    """A stable ``argsort`` of 64-bit hashes. The rough order leaves next to nothing for the exact sort to do."""
+    order, _ = _rough_order(hashes)
     return order[np.argsort(hashes[order], kind="stable")]
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different hashes in ascending order, and for each given one its place among them."""
-    order = stable_order(hashes)
-    ascending = hashes[order]
+    """The different hashes in ascending order, and for each given one its place among them.
+
+    For arrays far larger than the processor's cache, sorting the values again is faster than fetching them in order.
+    """
+    (order, low), ascending = _rough_order(hashes), np.sort(hashes)
     is_new = run_starts(ascending)
+    different = ascending[is_new]
+    clashes = np.unique(different[1:][different[1:] ^ different[:-1] <= low] & ~low)
+    starts = np.searchsorted(ascending, clashes)
+    clash, place = expand(np.searchsorted(ascending, clashes | low, "right") - starts)
+    unsettled = order[starts[clash] + place]
+    order[starts[clash] + place] = unsettled[np.argsort(hashes[unsettled])]
     places = np.empty(len(hashes), np.int32)
     places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return ascending[is_new], places
+    return different, places
+
+
+def _rough_order(hashes: np.ndarray) -> tuple[np.ndarray, np.uint64]:
+    """A stable ``argsort`` that ignores some low bits, and their mask.
+
+    Sorting values is several times faster than sorting indexes, so the indexes ride in these bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    return tagged.view(np.int64), low
 
 
 def occurrence_numbers(hashes: np.ndarray) -> np.ndarray:

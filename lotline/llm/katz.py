@@ -22,7 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import ODD, blocks, distinct, hash_words, mix, offsets_of, ranges_of, run_lengths, run_starts
+from lotline.llm.arrays import (
+    ODD,
+    blocks,
+    distinct,
+    hash_words,
+    mix,
+    offsets_of,
+    ranges_of,
+    reuse_freed_memory,
+    run_lengths,
+    run_starts,
+)
 from lotline.llm.corpus import identified, stored, texts_of
 from lotline.llm.ngram_tables import (
     PACKETS,
@@ -62,7 +73,7 @@ class Smoothing:
     freed: dict[int, np.ndarray]
 
     def discount(self, length: int, counts: np.ndarray) -> np.ndarray:
-        return self.freed[length].take(counts.astype(np.int64), mode="clip")
+        return self.freed[length].take(counts, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -140,6 +151,7 @@ class _Block:
     """
 
     def __init__(self, doc_ids: np.ndarray, n_words: np.ndarray, words: np.ndarray, layout: Layout):
+        reuse_freed_memory()
         self.doc_ids, self.n_tokens, self.layout = doc_ids, n_words + 1, layout
         marks = np.array([_END] + [_START] * (layout.order - 1))
         tokens = np.insert(words, np.repeat(offsets_of(n_words), len(marks)), np.tile(marks, len(n_words) + 1))[1:]
@@ -163,11 +175,14 @@ class _LocalModel:
             self.fields[length] = answers(replies, length, self.keys[length], block.layout.route.n_ranges, n_own)
             # A context is followed by a token as often as it occurs, and the start marks occur once in each text.
             if length < block.layout.order:
-                self.fields[length][_COUNT, self.places[length][block.targets[0] - 1]] = smoothing.n_texts
+                counts = self.fields[length][_COUNT]
+                counts = counts.astype(np.promote_types(counts.dtype, np.min_scalar_type(smoothing.n_texts)))
+                counts[self.places[length][block.targets[0] - 1]] = smoothing.n_texts
+                self.fields[length][_COUNT] = counts
 
     def counts(self, length: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of the n-grams that end at some positions, and what their discounts take of them."""
-        counts = self.fields[length][_COUNT].take(self.places[length][ends])
+        counts = self.fields[length][_COUNT].take(self.places[length][ends]).astype(np.int64)
         return counts, self.smoothing.discount(length, counts)
 
     def probability(self, length: int, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
@@ -176,12 +191,17 @@ class _LocalModel:
         if length == 1:
             total = self.smoothing.total
             return np.where(counts > 0, counts - discounts, self.smoothing.unknown) / total, total
-        shorter, shorter_total = self.probability(length - 1, positions)
-        contexts = self.places[length - 1][positions - 1].astype(np.intp)
-        total, freed, covered = (field.take(contexts) for field in self.fields[length - 1])
-        freed, total = _with_reserve(freed, total)
-        weight = freed / total / (1 - covered / shorter_total)
-        return np.where(counts > 0, (counts - discounts) / total, weight * shorter), total
+        contexts, fields = self.places[length - 1][positions - 1], self.fields[length - 1]
+        totals = fields[_COUNT].take(contexts).astype(float)
+        # Only where a token's own count frees nothing may its context have freed nothing at all.
+        whole = np.flatnonzero(discounts == 0)
+        freed, totals[whole] = _with_reserve(fields[_FREED].take(contexts[whole]), totals[whole])
+        unseen = np.flatnonzero(counts == 0)
+        shorter, shorter_totals = self.probability(length - 1, positions[unseen])
+        covered = fields[_COVERED].take(contexts[unseen]) / shorter_totals
+        probabilities = (counts - discounts) / totals
+        probabilities[unseen] = freed[counts[whole] == 0] / totals[unseen] / (1 - covered) * shorter
+        return probabilities, totals
 
 
 def _in_order(texts: DataFrame) -> DataFrame:
@@ -216,7 +236,8 @@ def _with_model(
     layout, smoothing = model.layout, model.smoothing
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, n_words, words in _read_blocks(batches, layout.block_bytes):
+        # With its part of the model, a text takes twice the memory that it takes to count it.
+        for doc_ids, n_words, words in _read_blocks(batches, layout.block_bytes // 2 + 1):
             packed = [doc_ids.tobytes(), n_words.tobytes(), pack_repeats(np.append(words, _END))]
             yield pa.record_batch({"block": doc_ids[:1], "texts": [packed]})
 
@@ -281,17 +302,18 @@ def _context_sums(local: _LocalModel) -> pa.RecordBatch:
     An n-gram that occurs c times in the corpus adds one c-th of its terms at each occurrence.
     """
     block, sent = local.block, []
-    for length in range(2, block.layout.order + 1):
-        sums = np.zeros((2, len(local.keys[length - 1])))
-        for start in range(0, len(block.targets), _TOKENS_PER_STEP):
-            positions = block.targets[start : start + _TOKENS_PER_STEP]
-            (counts, freed), kept = local.counts(length, positions), np.subtract(*local.counts(length - 1, positions))
-            contexts = local.places[length - 1][positions - 1].astype(np.intp)
-            for total, term in zip(sums, (freed, kept)):
-                np.add.at(total, contexts, term / counts)
-        used = np.flatnonzero(sums[-1])
-        keys, sums = local.keys[length - 1][used], sums.take(used, axis=1)
-        sent.append(packets(length - 1, keys, sums, block.layout.route.n_ranges, block.doc_ids[0]))
+    # As one complex number, a context's two sums lie side by side in memory.
+    sums = {length: np.zeros(len(local.keys[length]), complex) for length in range(1, block.layout.order)}
+    for start in range(0, len(block.targets), _TOKENS_PER_STEP):
+        positions = block.targets[start : start + _TOKENS_PER_STEP]
+        counted = (local.counts(length, positions) for length in local.keys)
+        for length, (shorter, (counts, freed)) in enumerate(pairwise(counted), 1):
+            terms = np.column_stack([freed / counts, np.subtract(*shorter) / counts]).view(complex).ravel()
+            np.add.at(sums[length], local.places[length][positions - 1].astype(np.intp), terms)
+    for length, own in sums.items():
+        is_used = own.imag > 0
+        values = own[is_used].view(float).reshape(-1, 2).T
+        sent.append(packets(length, local.keys[length][is_used], values, block.layout.route.n_ranges, block.doc_ids[0]))
     return pa.concat_batches(sent)
 
 

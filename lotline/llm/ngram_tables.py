@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
-from lotline.llm.arrays import distinct
+from lotline.llm.arrays import distinct, reuse_freed_memory
 from lotline.llm.corpus import freeing_shuffles
 from lotline.session import ship_with_tasks
 
@@ -81,6 +81,7 @@ def requests(length: int, keys: np.ndarray, n_shards: int, block: int) -> pa.Rec
 
 def sum_packets(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of the packets for one part, and the sums of their values."""
+    reuse_freed_memory()
     keys, values = zip(*map(contents, part.to_pylist()))
     keys, places = distinct(np.concatenate(keys))
     sums = [np.bincount(places, field) for field in np.concatenate(values, axis=1)]
@@ -115,13 +116,15 @@ def look_up(table: DataFrame, asked: DataFrame, route: Route, n_fields: int) ->
     return asked.groupBy(*meeting).cogroup(table.groupBy(*meeting)).applyInArrow(_answer, REPLIES)
 
 
-def answers(replies: pa.Table, length: int, keys: np.ndarray, n_shards: int, n_fields: int) -> np.ndarray:
-    """The fields of the ``keys`` that a block asked for. What the table lacks is 0."""
-    fields, borders = np.zeros((n_fields, len(keys))), _shard_borders(keys, n_shards)
-    for reply in replies.filter(pc.equal(replies["length"], length)).to_pylist():
-        for field, packed in zip(fields, reply["values"]):
-            field[borders[reply["shard"]] : borders[reply["shard"] + 1]] = unpack_field(packed)
-    return fields
+def answers(replies: pa.Table, length: int, keys: np.ndarray, n_shards: int, n_fields: int) -> list[np.ndarray]:
+    """The fields of the ``keys`` that a block asked for, each in the narrowest type. What the table lacks is 0."""
+    own = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")
+    sizes = np.diff(_shard_borders(keys, n_shards))[own["shard"].to_numpy()]
+    by_shard = [
+        [*map(unpack_field, values), *[np.zeros(size, np.uint8)] * n_fields][:n_fields]
+        for values, size in zip(own["values"].to_pylist(), sizes)
+    ]
+    return [np.concatenate(parts) for parts in zip(*by_shard)]
 
 
 class TableFolder:
@@ -202,6 +205,7 @@ def _forward(relayed: DataFrame, onward: Route) -> DataFrame:
 def _answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
     if not len(asked) or not len(stored):
         return _replies(asked, np.zeros(1, np.uint64), [])
+    reuse_freed_memory()
     first, *further = sorted(stored.to_pylist(), key=lambda row: row["field"])
     keys = _unpack_keys(first["keys"])
     fields = defaultdict(lambda: np.zeros(len(keys)), enumerate(map(unpack_field, first["values"])))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotline.llm import queries
-from lotline.llm.arrays import hash_words, occurrence_numbers, stable_order
+from lotline.llm.arrays import distinct, hash_words, occurrence_numbers, stable_order
 from lotline.llm.corpus import identified, read_table
 from lotline.llm.ordering import count_below, running_total
 from tests.llm.samples import by_id, odd_texts
@@ -84,5 +84,6 @@ def test_word_hashes_are_equal_exactly_for_equal_words(texts):
 def test_hashes_that_differ_only_in_low_bits_are_ordered_and_counted(values):
     hashes = np.array(values, np.uint64)
     assert stable_order(hashes).tolist() == sorted(range(len(values)), key=values.__getitem__)
+    assert all(map(np.array_equal, distinct(hashes), np.unique(hashes, return_inverse=True)))
     expected = [values[: n + 1].count(value) * (values.count(value) > 1) for n, value in enumerate(values)]
     assert occurrence_numbers(hashes).tolist() == expected
