@@ -30,13 +30,13 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def reuse_freed_memory() -> None:
-    """Have this worker keep up to 256 MB of freed memory, if its C library is the GNU one.
+    """Have this worker keep up to 128 MB of freed memory, if its C library is the GNU one.
 
     Arrays of some megabytes are otherwise each fetched from the system anew, which can take longer than filling them.
     """
     if set_option := getattr(ctypes.pythonapi, "mallopt", None):
         set_option(_M_MMAP_THRESHOLD, 32 << 20)
-        set_option(_M_TRIM_THRESHOLD, 256 << 20)
+        set_option(_M_TRIM_THRESHOLD, 128 << 20)
 
 
 def slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, column: str = "text") -> Iterator:

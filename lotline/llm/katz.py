@@ -58,7 +58,7 @@ _COUNT, _FREED, _COVERED = _FIELDS = range(3)
 _START, _END = mix(np.array([1, 2], np.uint64))
 _TOKENS_PER_STEP = 1 << 15
 _N_WAVES = 3
-_MIN_BLOCKS_PER_WAVE = 2
+_MIN_BLOCKS_PER_WAVE = 4
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ class KatzModel:
 
 
 def train(
-    docs: DataFrame, order: int = 2, max_discounted: int = 5, block_bytes: int = 16 << 20, fan_out: int = 4096
+    docs: DataFrame, order: int = 2, max_discounted: int = 5, block_bytes: int = 8 << 20, fan_out: int = 4096
 ) -> KatzModel:
     """Learn a model of all n-grams of up to ``order`` tokens. None is pruned.
 
@@ -236,8 +236,7 @@ def _with_model(
     layout, smoothing = model.layout, model.smoothing
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With its part of the model, a text takes twice the memory that it takes to count it.
-        for doc_ids, n_words, words in _read_blocks(batches, layout.block_bytes // 2 + 1):
+        for doc_ids, n_words, words in _read_blocks(batches, layout.block_bytes):
             packed = [doc_ids.tobytes(), n_words.tobytes(), pack_repeats(np.append(words, _END))]
             yield pa.record_batch({"block": doc_ids[:1], "texts": [packed]})
 
