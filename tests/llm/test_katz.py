@@ -26,7 +26,8 @@ def test_odd_texts_get_the_textbook_scores(spark, odd_corpus):
 
 
 @pytest.mark.parametrize("order, fan_out, n_scored", [(1, 2, 300), (2, 4, 30), (3, 4, 30)])
-def test_any_order_agrees_with_the_textbook_over_many_blocks_and_relays(spark, order, fan_out, n_scored):
+def test_any_order_agrees_with_the_textbook_over_many_blocks_and_relays(spark, monkeypatch, order, fan_out, n_scored):
+    monkeypatch.setattr(katz, "_MIN_BLOCKS_PER_WAVE", 2)
     training = {n: prose(n, 150) for n in range(40)} | {50 + n: "always the same words" for n in range(9)}
     texts = {0: training[0], 1: "always the same thing", 2: "", **{n: prose(-n, 80) for n in range(3, n_scored)}}
     model = katz.train(documents(spark, training), order, block_bytes=6000, fan_out=fan_out)
