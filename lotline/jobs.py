@@ -10,6 +10,7 @@ from lotline.plans import (
     assemblies,
     backfill,
     catalog,
+    changes,
     districts,
     estimate,
     evidence,
@@ -61,6 +62,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         districts.status_change_causes,
         versions.store_versions,
         versions.stored_estimate,
+        changes.estimate_changes,
+        changes.estimate_audit_trail,
         intake.discover_tables,
         catalog.typed_catalog,
         intake.conform_handles,

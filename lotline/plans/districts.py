@@ -6,8 +6,10 @@ sub-block and is missing from the delivery has therefore been withdrawn.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,12 @@ from pyspark.sql.types import StructType
 from lotline import storage
 from lotline.functions.keys import block_text, sub_block_key
 from lotline.functions.lookups import array_of, literal
-from lotline.functions.rules import deciding_rule, vacancy_status
+from lotline.functions.rules import IS_VACANT, deciding_rule, vacancy_status
 from lotline.functions.text import strip_padding
 from lotline.operators.edges import EDGE, undirected_edges
 from lotline.operators.frames import compute_once, named, stack, with_blank_row
 from lotline.operators.keyed import attach
-from lotline.plans.estimate import vacant_listings
+from lotline.plans.estimate import ESTIMATE_COLUMNS, vacant_listings
 from lotline.plans.features import ALL_TABLES, FEATURES, handle_features, labelled_handles
 from lotline.plans.records import handle_of
 from lotline.plans.refresh import load_snapshot
@@ -40,10 +42,14 @@ from lotline.sources.snapshot import Snapshot, as_office_tables
 from lotline.sources.store import BUCKET_ROWS, CityStore
 from lotline.sources.tables import Source, Tables, open_table, open_tables
 from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table
+from lotline.sources.views import HandleView
 
 # One task links a bucket. Beyond this many records, sharing its work is worth a shuffle.
 LINKED_BUCKET_ROWS = 50 * BUCKET_ROWS
 
+# What the store keeps of each vacant handle.
+KEPT_COLUMNS = {name: kind for name, kind in ESTIMATE_COLUMNS.items() if name != "Handle"} | {"n_listed": "bigint"}
+
 
 def stored_city(spark: SparkSession, output: str) -> CityStore:
     """The tables that ``district_replace`` keeps."""
@@ -86,6 +92,18 @@ def stored_labels(portions: Sequence[Tables], codes: DataFrame, policy: Policy)
     return stack(labelled_handles(tables, policy) for tables in offices)
 
 
+def kept_estimate(store: CityStore, policy: Policy = AS_OF_2019) -> HandleView:
+    """The vacant handles under a policy, as a view that follows the store. Each policy has its own."""
+
+    @contextmanager
+    def vacant_handles(version: Version) -> Iterator[DataFrame]:
+        with version.bucketed(LINKED_BUCKET_ROWS) as portions:
+            yield stored_labels(portions, version.table(CODES), policy).where(IS_VACANT)
+
+    digest = hashlib.sha256(repr((policy, KEPT_COLUMNS)).encode()).hexdigest()[:16]
+    return HandleView(store, f"estimate-{digest}", KEPT_COLUMNS, vacant_handles)
+
+
 def write_stored_estimate(version: Version, policy: Policy, folder: str) -> DataFrame:
     """Compute the estimate from a version of the store, write it to ``folder`` as CSV and return the same rows."""
     with version.bucketed(LINKED_BUCKET_ROWS) as portions:
@@ -108,7 +126,8 @@ def district_replace(
     delivery that covers it. Delivered records for other places go to ``output/set_aside``. Returns the number of
     records before, after and set aside for each table and delivery, with null for the rest of the city.
 
-    Only the sub-blocks that change are written, as a new version. The same deliveries again write nothing.
+    Only the sub-blocks that change are written, as a new version, and after the first run only they are linked again.
+    The same deliveries again write nothing to the store.
     """
     output = output or storage.new_folder(spark, "districts")
     districts, store = open_table(spark, source, "districts"), started_city(spark, source, output)
@@ -122,7 +141,9 @@ def district_replace(
 
     concurrently(spark, set_aside, PARCEL_TABLES)
     before, after = store.open(), update.apply(store, f"deliveries in {landed.fingerprint().strip()}")
-    write_stored_estimate(after, policy, f"{output}/vacancy_estimate")
+    estimate = kept_estimate(store, policy)
+    estimate.refresh(after)
+    write_csv(vacant_listings(estimate.read()), f"{output}/vacancy_estimate")
     n_before, n_after = (update.with_owners(version.records()) for version in (before, after))
     return _count_by_owner(applied, n_before=n_before, n_after=n_after, n_set_aside=strays)
 

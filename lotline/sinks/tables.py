@@ -49,9 +49,15 @@ class VersionedTable:
         folders = self._folders(before)
         if not folders:
             return no_rows(self.spark, self.schema)
-        base, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}") for name in folders)
+        base, *changes = map(self._open, folders)
         return self._apply(base, changes) if changes else base
 
+    def written(self) -> dict[int, DataFrame]:
+        """What each finished version wrote, oldest first: its changes, or all rows."""
+        names = filter(_VERSION_FOLDER.fullmatch, storage.list_names(self.spark, self.folder))
+        finished = (name for name in names if is_finished(self.spark, f"{self.folder}/{name}"))
+        return {_version_of(name): self._open(name) for name in finished}
+
     def replace(self, rows: DataFrame, version: int) -> None:
         write_parquet(rows, f"{self.folder}/v{version:010d}-full")
 
@@ -73,6 +79,9 @@ class VersionedTable:
                     break
         return found[::-1]
 
+    def _open(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
+
     def _apply(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         latest = changes[0]
         if len(changes) > 1:

@@ -40,7 +40,7 @@ RECORD_COLUMNS = {"source_table": "string", "place": "string", **_ORIGIN, **_FIE
 _PART_SCHEMA = f"{as_ddl(RECORD_COLUMNS)}, written_in int"
 
 # What the offices record, and so what two versions are compared on.
-_COMPARED = [name for name in _FIELDS if name in OFFICE_COLUMNS]
+COMPARED_COLUMNS = [name for name in _FIELDS if name in OFFICE_COLUMNS]
 
 _PARTS_PER_STATEMENT = 1000
 
@@ -61,15 +61,22 @@ class Part(NamedTuple):
 
 
 def as_records(tables: Tables) -> DataFrame:
-    """Tables in the shape of a delivery's, stacked, with ``RECORD_COLUMNS``.
-
-    A handle that has no sub-block is a place of its own, which no district covers.
-    """
+    """Tables in the shape of a delivery's, stacked, with ``RECORD_COLUMNS``."""
     records = stack(_widened(rows, name) for name, rows in tables.items())
-    table, by_block = F.col("source_table"), [name for name in EXTRACTS if "CityBlock" in EXTRACTS[name].columns]
-    handle = F.when(table.isin(by_block), built_handle(F.col("CityBlock"), F.col("Parcel"))).otherwise(F.col("Handle"))
-    place = F.coalesce(F.when(table == CODES, CODES), sub_block_key(F.col("key")), F.concat(F.lit("handle "), "key"))
-    return records.withColumn("key", handle).withColumn("place", place).select(*RECORD_COLUMNS)
+    place = F.when(F.col("source_table") == CODES, CODES).otherwise(place_of(F.col("key")))
+    return records.withColumn("key", record_handle()).withColumn("place", place).select(*RECORD_COLUMNS)
+
+
+def record_handle() -> Column:
+    """The ``Handle`` of a stacked record, also if its office gives block and parcel instead."""
+    by_block = F.col("source_table").isin([name for name in EXTRACTS if "CityBlock" in EXTRACTS[name].columns])
+    built = built_handle(F.col("CityBlock"), F.col("Parcel"))
+    return F.when(by_block, built).otherwise(F.col("Handle")).alias("Handle")
+
+
+def place_of(handle: Column) -> Column:
+    """A handle's sub-block. One that has none is a place of its own, which no district covers."""
+    return F.coalesce(sub_block_key(handle), F.concat(F.lit("handle "), handle)).alias("place")
 
 
 def as_table(records: DataFrame, name: str, *further: str) -> DataFrame:
@@ -92,6 +99,7 @@ class Version:
     """All 14 tables at one time, and the ``change`` that led there.
 
     The ``parts`` lie below ``data``. ``replaced`` gives the number of the version that last replaced a place.
+    ``areas`` is set only in a version that was narrowed by ``at``.
     """
 
     spark: SparkSession
@@ -101,6 +109,7 @@ class Version:
     n_buckets: int
     parts: frozenset[Part]
     replaced: Mapping[str, int]
+    areas: frozenset[str] | None = None
 
     @classmethod
     def from_manifest(cls, spark: SparkSession, data: str, manifest: str) -> Version:
@@ -131,16 +140,37 @@ class Version:
     def within(self, buckets: Collection[int]) -> Version:
         return replace(self, parts=frozenset(part for part in self.parts if part.bucket in buckets))
 
+    def at(self, places: DataFrame) -> Version:
+        """Only the service codes and the records of some places. No other bucket is read.
+
+        Malformed handles know no bound, so those of one bucket form an area, which is kept or left out as a whole.
+        The areas, which are collected, thus number at most a million sub-blocks and one for each bucket.
+        """
+        found = places.select(_area_of(self.n_buckets), bucket_of(self.n_buckets)).distinct().toArrow().to_pydict()
+        parts = self.within(set(found["bucket"])).parts | {part for part in self.parts if part.table == CODES}
+        return replace(self, parts=parts, areas=frozenset([*found["area"], CODES]))
+
+    def covered(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows whose ``place`` this version has not been narrowed to leave out."""
+        if self.areas is None:
+            return rows
+        areas = place_table(self.spark, sorted(self.areas)).toDF("kept_area")
+        return rows.join(areas, _area_of(self.n_buckets) == F.col("kept_area"), "left_semi")
+
+    def replaced_since(self, replaced: Mapping[str, int]) -> set[str]:
+        """The places whose records may differ from those of another version, given by its ``replaced``."""
+        return {place for place, _ in self.replaced.items() ^ replaced.items()}
+
     def changes_since(self, earlier: Version) -> DataFrame:
         """Each record whose number of copies differs, with its ``source_table`` and the copies ``gained``, or lost.
 
         Records are compared on what the offices record, wherever they came from. Null equals null, and NaN equals
         NaN. Only the sub-blocks that were replaced in between are looked at.
         """
-        places = place_table(self.spark, {place for place, _ in self.replaced.items() ^ earlier.replaced.items()})
+        places = place_table(self.spark, self.replaced_since(earlier.replaced))
         new, old = (version.around(places).records().join(places, "place", "left_semi") for version in (self, earlier))
         signed = stack([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
-        return signed.groupBy("source_table", *_COMPARED).agg(*named(gained="sum(sign)")).where("gained <> 0")
+        return signed.groupBy("source_table", *COMPARED_COLUMNS).agg(*named(gained="sum(sign)")).where("gained <> 0")
 
     def bucket_sizes(self) -> Counter[int]:
         """The number of rows in each bucket's parts, replaced or not."""
@@ -181,7 +211,12 @@ class Version:
         if later := {place: number for place, number in self.replaced.items() if number > oldest}:
             replaced = place_table(self.spark, later, replaced_in=pa.array(later.values())).toDF("gone", "replaced_in")
             rows = rows.join(replaced, F.expr("place = gone AND written_in < replaced_in"), "left_anti")
-        return rows.drop("written_in")
+        return self.covered(rows).drop("written_in")
+
+
+def _area_of(n_buckets: int) -> Column:
+    elsewhere = F.concat(F.lit("bucket "), bucket_of(n_buckets))
+    return F.when(~F.col("place").startswith("handle "), F.col("place")).otherwise(elsewhere).alias("area")
 
 
 def _widened(rows: DataFrame, name: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from lotline.plans import districts
-from lotline.plans.estimate import read_estimate
+from lotline.plans.changes import estimate_audit_trail, estimate_changes
+from lotline.plans.estimate import estimate, read_estimate, vacant_listings
 from lotline.plans.versions import store_versions
+from lotline.policy import AS_OF_2019
 from lotline.sources import store
+from lotline.sources.snapshot import as_office_tables
 from lotline.sources.versions import PARCEL_TABLES
 from tests.support.city import NAN, SERVICE_CODES, lot, write_tables
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, defined_rows
 from tests.support.deliveries import as_landed, small_delivery
 from tests.support.stops import stopped_after
 
@@ -69,8 +74,8 @@ def test_districts_are_replaced_in_all_tables_or_in_none(spark, city, tmp_path):
     not_all_zero = [row for row in report if any(row[2:])]
     assert_same_rows(not_all_zero, [(name, *row) for name in expected for row in expected[name]])
     assert_same_rows(spark.read.parquet(f"{output}/set_aside/surveys").select("Handle"), [(TWO,), (None,), (f"{A} ",)])
-    estimate = read_estimate(spark, f"{output}/vacancy_estimate").select("Handle", "ComCategory", "VacStatus")
-    assert_same_rows(estimate, [(B, None, "Vacant Building"), (THREE, "Industrial", "Possible Building")])
+    written = read_estimate(spark, f"{output}/vacancy_estimate").select("Handle", "ComCategory", "VacStatus")
+    assert_same_rows(written, [(B, None, "Vacant Building"), (THREE, "Industrial", "Possible Building")])
 
     once = stored.tables()
     assert_same_rows(once["surveys"].select("record_no", "SurveyYear"), [(1, 2019), (2, 2012), (None, 2010)])
@@ -104,6 +109,41 @@ def test_updates_are_compared_rolled_back_and_expired_despite_a_stop(spark, city
         store_versions(spark, city, output)
 
 
+def test_changes_of_the_estimate_are_traced_to_records_and_codes(spark, city, tmp_path):
+    """No delivery touches block 3, whose parcel changes only because its service code does."""
+    building, trail = "Vacant Building", estimate_audit_trail(spark, city, str(tmp_path)).collect()
+    expected = [(1, handle, "left", building, None) for handle in (A, C, TWO)]
+    expected += [(1, B, "entered", None, building), (1, THREE, "entered", None, "Possible Building")]
+    assert {row[:5] for row in trail} == set(expected)
+    assert_same_rows(
+        [row[5:] for row in trail if row.Handle == C],
+        [("parcels", f'{{"Handle":"{C}"}}', -2), ("surveys", f'{{"Handle":"{C}","SurveyYear":2018}}', -1)],
+    )
+    assert ("demolition_permits", 1) in {(row.source_table, row.gained) for row in trail if row.Handle == A}
+    codes = [(row.source_table, "Board Up" in row.record, row.gained) for row in trail if row.Handle == THREE]
+    assert_same_rows(codes, [("service_codes", False, -1), ("service_codes", True, 1)])
+
+
+def test_the_listed_changes_lead_from_one_whole_estimate_to_the_next(spark, larger_sample, tmp_path):
+    listed = estimate_changes(spark, larger_sample, str(tmp_path))
+    stored = districts.stored_city(spark, str(tmp_path))
+    whole = estimate(as_office_tables(stored.tables()), AS_OF_2019).collect()
+    assert_same_rows(vacant_listings(districts.kept_estimate(stored).read()), whole)
+
+    def by_handle(rows) -> dict:
+        rounded = Counter(tuple(round(value, 4) if isinstance(value, float) else value for value in row) for row in rows)
+        return {handle: dict(zip(districts.KEPT_COLUMNS, [*row, n])) for (handle, *row), n in rounded.items()}
+
+    old, new = by_handle(defined_rows(larger_sample, "vacancy_estimate")), by_handle(whole)
+    expected = [(handle, "left", None) for handle in old.keys() - new.keys()]
+    expected += [(handle, "entered", None) for handle in new.keys() - old.keys()]
+    for handle in old.keys() & new.keys():
+        if columns := [name for name in districts.KEPT_COLUMNS if old[handle][name] != new[handle][name]]:
+            expected.append((handle, "relabelled" if "VacStatus" in columns else "revised", columns))
+    assert_same_rows(listed.select("Handle", "change_kind", "changed_columns"), expected)
+    assert len({kind for _, kind, _ in expected}) == 4
+
+
 def test_parcels_are_added_redrawn_and_retired(spark, city):
     expected = [(1, B, "redrawn", 1, 1), (1, C, "retired", 2, 0), (1, D, "added", 0, 1), (1, TWO, "retired", 1, 0)]
     expected += [(3, "junk", "added", 0, 1), (3, THREE, "retired", 1, 0)]
