@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.session import concurrently
-from lotline.sources.large_csv import LargeCsv, field_text
+from lotline.sources.large_csv import LargeCsv
 from lotline.sources.tables import SCHEMAS
 
 _RECORDS_PER_FILE = 1 << 42
@@ -57,9 +57,8 @@ def _read_records(spark: SparkSession, path: str, needs_order: bool) -> DataFram
     export, cleaned = LargeCsv(spark, path), r"translate(lower(btrim(name, ' \t')), ' .', '__')"
     headers = export.headers.selectExpr("file", f"array_distinct(transform(names, name -> {cleaned})) AS names")
     names = headers.agg(F.min_by("names", "file")).first()[0] or []
-    fields = (F.nullif(F.col("fields")[place], F.lit("")) for place in range(len(names)))
-    columns = [field_text(raw).alias(name) for raw, name in zip(fields, names)]
-    records = export.raw_columns(names, cleaned)
+    columns = [F.col("texts")[place].alias(name) for place, name in enumerate(names)]
+    records = export.text_columns(names, ["", "NA", '"NA"'], cleaned)
     if needs_order and "row_no" not in names:
         files = headers.select("file", F.row_number().over(Window.orderBy("file")).alias("file_no"))
         records = records.join(files, "file")

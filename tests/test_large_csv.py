@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotline.plans.ledger_files import import_ledger_file
 from lotline.sinks.files import write_csv
 from lotline.sources.delimited import csv_records
-from lotline.sources.large_csv import LargeCsv, read_large_csv, unquoted
+from lotline.sources.large_csv import LargeCsv, read_large_csv
 from lotline.sources.quoting import line_outcomes, raw_fields
 from lotline.sources.tables import SCHEMAS, SchemaError
 from tests.support.city import INF, NAN
@@ -38,8 +38,8 @@ def test_any_text_gives_the_records_that_one_task_would_read(spark, small_splits
         (tmp_path / name).write_bytes(content)
         numbers, fields = csv_records(content.removeprefix("\ufeff".encode()), ["a", "b", "c"])
         expected += [(name, *record) for record in zip(numbers.tolist(), fields.to_pylist())][1:]
-    records = LargeCsv(spark, str(tmp_path)).raw_columns(["a", "b", "c"])
-    assert_same_rows(records.select(F.right("file", F.lit(5)), "record_no", F.transform("fields", unquoted)), expected)
+    records = LargeCsv(spark, str(tmp_path)).text_columns(["a", "b", "c"])
+    assert_same_rows(records.select(F.right("file", F.lit(5)), "record_no", "texts"), expected)
     assert len(expected) > 1000
 
 
