@@ -29,6 +29,10 @@ _MIN_TEXTS_PER_FEATURE = 3
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
 
+# Adagrad would give a word a full step at its first, slightest gradient, so that rare words soon outweigh telling ones.
+# With this start for its sum of squares, a word's early steps are in proportion to its gradient.
+_EMBEDDING_INERTIA = 0.1
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -139,6 +143,7 @@ def train_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architectu
     encoded = [model.rows_of(features) for features in texts]
     kinds = [draw.permutation(np.flatnonzero(labels == kind)) for kind in (0, 1)]
     squares = {name: np.full_like(value, 1e-4) for name, value in vars(model).items() if name != "owners"}
+    squares["embeddings"] += _EMBEDDING_INERTIA
     for batch in np.hstack([np.resize(kind, (n_steps, _BATCH_TEXTS // 2)) for kind in kinds]):
         rows = [encoded[text] for text in batch]
         n_words = np.array([own.shape[1] for own in rows])

@@ -8,16 +8,17 @@ score is thus a function of the text alone, and no text is ever shuffled.
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import NOT_ALPHANUMERIC, find_words, offsets_of, slices
@@ -26,6 +27,7 @@ from lotline.llm.languages import find_languages, language_of, letter_profiles
 from lotline.llm.text_cnn import Architecture, TextCNN, train_cnn, word_features
 from lotline.operators.frames import named, stack
 from lotline.session import ship_with_tasks
+from lotline.sinks.files import write_parquet
 
 ship_with_tasks(__name__)
 
@@ -46,10 +48,11 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network and the centers of the languages. Their size follows from ``Training`` alone: 10 MB by default."""
+    """The network, and each language's center and threshold. ``Training`` alone sets their size: 10 MB by default."""
 
     network: TextCNN
     languages: np.ndarray
+    thresholds: np.ndarray
 
 
 def classify_toxicity(
@@ -64,22 +67,53 @@ def classify_toxicity(
     or name no document are ignored. Without an example of each label nothing can be learned, and all scores are 0.
     An empty table gives no rows. For null and repeated ids see ``corpus.identified``.
     """
-    if not 0 < cut < 1:
-        raise ValueError("the cut must lie strictly between 0 and 1")
+    return fit_and_classify(docs, labels, cut, training)[1]
+
+
+def fit_and_classify(
+    docs: DataFrame, labels: DataFrame, cut: float = 0.5, training: Training = Training()
+) -> tuple[ToxicityModel | None, DataFrame]:
+    """The calibrated model, or None if nothing could be learned, and the rows of ``classify_toxicity``."""
+    _check_cut(cut)
     docs = identified(docs)
     with Workspace() as work:
         agreed = work.stored(_agreed(labels).join(docs.select("doc_id"), "doc_id", "semi"), "labels")
         model = train_model(docs, agreed, training)
         if model is None:
-            return docs.select(*named(doc_id="bigint(doc_id)", language="0", logit="0d", score="0d", flagged="false"))
+            blank = named(doc_id="bigint(doc_id)", language="0", logit="0d", score="0d", flagged="false")
+            return None, docs.select(*blank)
         judged = stored(apply_model(docs, model), "logits")
         thresholds = calibrate(judged.join(agreed, "doc_id"), len(model.languages))
-    log_odds = F.col("logit") - F.lit(thresholds)[F.col("language")] + math.log(cut / (1 - cut))
-    return judged.withColumn("score", 1 / (1 + F.exp(-log_odds))).withColumn("flagged", F.col("score") >= cut)
+    return replace(model, thresholds=np.array(thresholds)), _scored(judged, thresholds, cut)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, cut: float = 0.5) -> DataFrame:
+    """The columns of ``classify_toxicity`` by a model that was fitted elsewhere, in one pass that needs no labels.
+
+    Every row gets a result, whatever its id. Odd texts and further columns are treated as there.
+    """
+    _check_cut(cut)
+    return _scored(apply_model(docs, model), model.thresholds.tolist(), cut)
+
+
+def save_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write the model as a Parquet table of one row. It holds plain arrays, so loading it runs no code."""
+    arrays = io.BytesIO()
+    np.savez(arrays, languages=model.languages, thresholds=model.thresholds, **vars(model.network))
+    write_parquet(spark.createDataFrame(pa.table({"arrays": [arrays.getvalue()]})), folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    arrays = dict(np.load(io.BytesIO(spark.read.parquet(folder).first().arrays)))
+    languages, thresholds = arrays.pop("languages"), arrays.pop("thresholds")
+    return ToxicityModel(TextCNN(**arrays), languages, thresholds)
 
 
 def train_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel | None:
-    """Fit on a repeatable sample of documents that have one label each. None if they are not of both kinds."""
+    """Fit on a repeatable sample of documents that have one label each. None if they are not of both kinds.
+
+    The thresholds are left at 0, for ``calibrate`` to find.
+    """
     ticket = [F.xxhash64("doc_id"), "doc_id"]
     drawn = stack(labels.where(f"toxic = {kind}").orderBy(*ticket).limit(training.max_examples) for kind in (0, 1))
     size = F.octet_length("text")
@@ -103,7 +137,8 @@ def train_model(docs: DataFrame, labels: DataFrame, training: Training = Trainin
         texts += np.split(features, np.cumsum(n_words)[:-1], axis=1)
         profiles.append(own_profiles)
     network = train_cnn(texts, kinds, training.shape, training.n_steps)
-    return ToxicityModel(network, find_languages(np.concatenate(profiles), training.max_languages))
+    languages = find_languages(np.concatenate(profiles), training.max_languages)
+    return ToxicityModel(network, languages, np.zeros(len(languages)))
 
 
 def apply_model(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,6 +172,16 @@ def _likeliest_threshold(levels: np.ndarray, toxic: np.ndarray, counts: np.ndarr
     return low
 
 
+def _check_cut(cut: float) -> None:
+    if not 0 < cut < 1:
+        raise ValueError("the cut must lie strictly between 0 and 1")
+
+
+def _scored(judged: DataFrame, thresholds: list[float], cut: float) -> DataFrame:
+    log_odds = F.col("logit") - F.lit(thresholds)[F.col("language")] + math.log(cut / (1 - cut))
+    return judged.withColumn("score", 1 / (1 + F.exp(-log_odds))).withColumn("flagged", F.col("score") >= cut)
+
+
 def _agreed(labels: DataFrame) -> DataFrame:
     ranges = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(toxic="min(toxic)", highest="max(toxic)"))
     return ranges.where("toxic = highest").select("doc_id", *named(toxic="int(toxic)"))

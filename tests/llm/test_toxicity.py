@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.llm import toxicity
+from lotline.llm import text_cnn, toxicity
 from lotline.llm.arrays import NOT_ALPHANUMERIC, find_words
 from lotline.llm.corpus import read_table
 from lotline.llm.queries import toxicity_report
@@ -73,6 +73,29 @@ def test_nothing_is_flagged_without_a_sound_example_of_each_label(spark):
     assert sorted((row.doc_id, row.score, row.flagged) for row in rows) == [(n, 0, False) for n in (1, 2, 3)]
 
 
+def test_a_saved_model_scores_unlabelled_documents_as_it_did_its_own(spark, tmp_path):
+    texts = {n: insulting(n, "zorgle" * (n % 2)) for n in range(40)} | {40: None}
+    labels = spark.range(40).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model, scored = toxicity.fit_and_classify(documents(spark, texts), labels, 0.7, Training(n_steps=30, shape=SMALL))
+    toxicity.save_model(spark, model, str(tmp_path))
+    others = documents(spark, texts | {50: insulting(50, "zorgle"), 51: prose(51, 30)})
+    again = by_id(toxicity.score_toxicity(others, toxicity.load_model(spark, str(tmp_path)), 0.7))
+    assert (again.pop(50).flagged, again.pop(51).flagged) == (True, False) and model.thresholds.all()
+    assert {n: row.score for n, row in again.items()} == pytest.approx(dict(scored.select("doc_id", "score").collect()))
+
+
+def test_a_slight_gradient_moves_a_word_only_slightly(monkeypatch):
+    texts = [insulting(n, "zorgle" * (n % 2)) for n in range(40)]
+
+    def largest_first_step() -> float:
+        before, after = (trained(texts, [0, 1] * 20, SMALL, n_steps).embeddings for n_steps in (0, 1))
+        return np.abs(after - before)[before[:, 0] == 0].max()
+
+    damped = largest_first_step()
+    monkeypatch.setattr(text_cnn, "_EMBEDDING_INERTIA", 0)
+    assert 0 < damped < largest_first_step() / 4
+
+
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     docs = documents(spark, {n: f"{n:03d} " * (50 if n % 2 else 5) for n in range(100)} | {101: "long " * 500})
     monkeypatch.setattr(toxicity, "train_cnn", lambda texts, *_: Counter(features.shape[1] for features in texts))
