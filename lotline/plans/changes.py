@@ -23,14 +23,15 @@ def estimate_changes(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    since: int = 0,
+    since: int | None = None,
     passphrase: str | None = None,
     policy: Policy = AS_OF_2019,
 ) -> DataFrame:
     """Apply the complete deliveries to the city store, and list how the estimate has changed after version ``since``.
 
     The store is ``output/store``, as ``district_replace`` keeps it. Only the first run with a policy links the whole
-    city; later ones read the buckets that the deliveries touch.
+    city; later ones read the buckets that the deliveries touch. The list reaches back to the version that was linked
+    first, which is also the default of ``since``.
 
     There is a row for each version and handle that has ``entered`` or ``left`` the estimate, was ``relabelled``, or
     was ``revised`` in its evidence or number of listings alone. The last two name their ``changed_columns``.
@@ -58,7 +59,7 @@ def estimate_audit_trail(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    since: int = 0,
+    since: int | None = None,
     passphrase: str | None = None,
     policy: Policy = AS_OF_2019,
 ) -> DataFrame:
@@ -72,7 +73,8 @@ def estimate_audit_trail(
     changes = estimate_changes(spark, source, output, since, passphrase, policy).where("change_kind <> 'revised'")
     store = stored_city(spark, output)
     kept = set(store.versions())
-    steps = [pair for pair in pairwise(kept_estimate(store, policy).versions()) if pair[1] > since and kept >= {*pair}]
+    refreshes = pairwise(kept_estimate(store, policy).versions())
+    steps = [pair for pair in refreshes if pair[1] > (since or 0) and kept >= {*pair}]
     trail = stack([no_rows(spark, _TRAIL), *(_trail(*map(store.open, pair)) for pair in steps)])
     return attach(changes.drop("changed_columns"), trail, ["version_no", "Handle"], "left").select(
         "version_no", "Handle", "change_kind", "old_status", "new_status", "source_table", "record", "gained"

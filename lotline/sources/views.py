@@ -59,13 +59,18 @@ class HandleView:
         rows = self._table.read(None if number is None else number + 1)
         return rows.where("new IS NOT NULL").select("Handle", "new.*")
 
-    def changes(self, since: int) -> DataFrame:
+    def changes(self, since: int | None = None) -> DataFrame:
         """``Handle``, its ``old`` and ``new`` row, and the ``version_no``, for each change after a version.
 
-        A row that comes has no ``old``, and one that goes has no ``new``. At the first refresh all rows come.
+        That is by default the version of the first refresh; of earlier changes nothing is known, so they cannot be
+        asked for. A row that comes has no ``old``, and one that goes has no ``new``.
         """
-        written = self._table.written().items()
-        own = (rows.where(F.col("version_no") == number) for number, rows in written if number > since)
+        written = self._table.written()
+        first = min(written, default=None)
+        since = first if since is None else since
+        if first is None or since < first:
+            raise ValueError(f"{self.folder} knows only the changes between the versions {list(written)}")
+        own = (rows.where(F.col("version_no") == number) for number, rows in written.items() if number > since)
         return stack([no_rows(self.spark, self._table.schema), *own])
 
     def refresh(self, version: Version) -> None:

@@ -131,7 +131,7 @@ def test_the_listed_changes_lead_from_one_whole_estimate_to_the_next(spark, larg
     assert_same_rows(vacant_listings(districts.kept_estimate(stored).read()), whole)
 
     def by_handle(rows) -> dict:
-        rounded = Counter(tuple(round(value, 4) if isinstance(value, float) else value for value in row) for row in rows)
+        rounded = Counter(tuple(round(cell, 4) if isinstance(cell, float) else cell for cell in row) for row in rows)
         return {handle: dict(zip(districts.KEPT_COLUMNS, [*row, n])) for (handle, *row), n in rounded.items()}
 
     old, new = by_handle(defined_rows(larger_sample, "vacancy_estimate")), by_handle(whole)

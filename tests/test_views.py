@@ -72,11 +72,17 @@ def test_only_a_replaced_sub_block_is_derived_again_despite_a_stop(city, view, d
     _, stale = derived
     assert sorted(part.table for part in stale.parts) == [CODES, "services", "services"]
     assert_same_rows(stale.table("services").select("Handle"), [(OTHER,)] * 2)
-    assert_same_rows(view.changes(0), [(SEVEN, (1, "mowing"), None, 1), (OTHER, None, (2, "mowing"), 1)])
+    assert_same_rows(view.changes(), [(SEVEN, (1, "mowing"), None, 1), (OTHER, None, (2, "mowing"), 1)])
     assert_same_rows(view.read(), work_done(version))
     with pytest.raises(ValueError, match="has reached version 1"):
         view.refresh(city.open(0))
 
+    late = HandleView(city, "late", {"n": "bigint"}, lambda version: nullcontext(work_done(version)))
+    late.refresh(version)
+    assert late.changes().isEmpty()
+    with pytest.raises(ValueError, match="knows only"):
+        late.changes(0)
+
 
 def test_a_new_code_reaches_any_handle_and_is_undone_across_compaction_and_expiry(city, view, derived):
     first = view.read().collect()
