@@ -15,6 +15,7 @@ from lotline.sinks.files import write_csv
 from lotline.sources.delimited import csv_records
 from lotline.sources.large_csv import LargeCsv, read_large_csv
 from lotline.sources.quoting import line_outcomes, raw_fields
+from lotline.sources.ranges import list_files
 from lotline.sources.tables import SCHEMAS, SchemaError
 from tests.support.city import INF, NAN
 from tests.support.compare import assert_same_rows
@@ -43,6 +44,17 @@ def test_any_text_gives_the_records_that_one_task_would_read(spark, small_splits
     assert len(expected) > 1000
 
 
+def test_files_in_a_table_give_the_records_that_their_folder_gives(spark, tmp_path):
+    draw = random.Random(2)
+    for number, ending in enumerate([b"", b"\n", b'\n"open\xff', b"\n" + b"long" * 900]):
+        text = f"\ufeffa,b\n{''.join(draw.choices(PIECES, k=1500))}"
+        (tmp_path / f"{number}.csv").write_bytes(text.encode() + ending)
+    files = list_files(spark, str(tmp_path), "*.csv").withColumn("file", F.col("path"))
+    sources = LargeCsv.of_files(files, split_bytes=700), LargeCsv(spark, str(tmp_path))
+    texts = ("right(file, 5)", "record_no", "to_json(fields)")
+    assert_same_rows(*(source.records().selectExpr(*texts) for source in sources))
+
+
 def test_the_ledger_keeps_every_value_and_a_rerun_replaces_it(spark, small_splits, tmp_path):
     moment = datetime(2019, 3, 10, 2, 30, 0, 999_999)
     remarks = [None, "", "NA", ' a "b" \\ ', "x\r\ny\rz\n\n", '1,"2",3,NA,NA,4.0,"5"\n' * 60, "plain\n" * 400, "☕"]

@@ -6,6 +6,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from lotline.operators.frames import stack
@@ -15,7 +16,9 @@ from lotline.sources import large_shapes
 from lotline.sources.extracts import EXTRACTS
 from lotline.sources.large_archives import unpack_archives
 from lotline.sources.large_dbase import DbaseSource
-from lotline.sources.ranges import list_files
+from lotline.sources.large_downloads import unpacked_downloads
+from lotline.sources.protected import decryption_key
+from lotline.sources.ranges import list_files, walk_subfolders
 from lotline.sources.snapshot import Snapshot
 from tests.support.city import lot, write_tables
 from tests.support.compare import assert_same_rows
@@ -119,3 +122,26 @@ def test_a_folder_of_downloads_gives_the_snapshot_and_the_estimate_of_its_table(
     first, second = (Snapshot(spark, f"{tmp_path}/{name}/snapshot") for name in ("ranges", "whole"))
     assert_same_rows(first.deliveries(), second.deliveries())
     assert_same_rows(*(stack(own.table(name).drop("file_id") for name in EXTRACTS) for own in (first, second)))
+
+
+def test_tasks_list_the_files_that_the_driver_would(spark, tmp_path):
+    names = ["a.csv", "again/a b%.csv", ".hidden", "_note", "_temporary/a.csv", "_n=1/a.csv", "a._COPYING_", "empty"]
+    for name in [*(f"delivery_id=1/{name}" for name in names), "delivery_id=2/a.csv", "other/a.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if name.endswith("empty") else name)
+    listed = spark.read.load(f"{tmp_path}/delivery_id=*", "binaryFile", recursiveFileLookup=True)
+    expected = listed.select("path", "_metadata.file_path", "length", "modificationTime")
+    assert_same_rows(walk_subfolders(spark, str(tmp_path), "delivery_id="), expected)
+
+
+def test_downloads_and_their_members_are_not_listed_on_the_driver(spark, tmp_path, monkeypatch):
+    (delivery := tmp_path / "delivery_id=1").mkdir()
+    (delivery / "shapes.zip").write_bytes(zip_file(("parcels.dbf", ATTRIBUTES)))
+    (delivery / "inspections.zip").write_bytes(zip_file(("surveys.csv", b"Handle,SurveyYear\n" + b"a,2018\n" * 300)))
+    (delivery / "maintained-properties.csv").write_bytes(b"HANDLE,PROPERTYTYPE,CREW NOTES\na,b,c\n")
+    (delivery / "service_codes.csv").write_bytes(b"ServiceType,Descr\n1,a\n2,b\n")
+    for listing_reader in ("load", "text"):
+        monkeypatch.delattr(DataFrameReader, listing_reader)
+    with unpacked_downloads(spark, str(tmp_path), decryption_key(spark), 1000) as (_, records):
+        counts = records.where("record_no > 0").groupBy("source_table").count()
+        assert_same_rows(counts, [("parcels", 57), ("surveys", 300), ("maintained", 1), ("service_codes", 2)])
