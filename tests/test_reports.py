@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from lotline.jobs import JOBS
+from lotline.plans import records
 from tests.support.city import NAN, SERVICE_CODES, lot, write_tables
 from tests.support.compare import assert_same_rows
 
@@ -170,3 +171,12 @@ def test_a_side_lot_shares_an_edge_with_a_home_that_is_lived_in_and_paid_up(run)
         surveys=[(F, 2018)],
     )
     assert_same_rows(found.drop("area_sqft"), [(0, A, True, 1, C)])
+
+
+def test_ledger_lines_are_dealt_out_by_number_before_copies_are_dropped(spark, monkeypatch, capsys):
+    monkeypatch.setattr(records, "LEDGER_LINES_PER_TASK", 100)
+    lines = records.distinct_services(spark.range(2000, numPartitions=1).selectExpr("id % 1900 AS service_id"))
+    sizes = [n for _, n in lines.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 1900 and max(sizes) < 150
+    lines.explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("Exchange")[-1]
