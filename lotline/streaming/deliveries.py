@@ -1,18 +1,18 @@
 """Parsing downloads as they land, and telling when a delivery is complete.
 
-Each of the 14 tables is a plain Parquet dataset with a partition per delivery, which holds the records
-of one file. A newer copy of that file replaces the partition. A batch is entered in the register of
-inspected files last of all, so after a stop it is simply written again.
+Each of the 14 tables is a plain Parquet dataset. A batch adds a few partitions to it, however many
+deliveries it has. A newer copy of a file takes the older one's records out of their partition. A batch
+is entered in the register of inspected files last of all, so after a stop it is simply written again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
 from lotline.functions.lookups import one_of
-from lotline.operators.frames import named, stack
+from lotline.operators.frames import named, no_rows, stack
 from lotline.sinks.files import replace_partitions, write_parquet
 from lotline.sinks.tables import read_batches, read_if_any
 from lotline.sources.extracts import DELIVERY_FILES, EXTRACTS, copies_of
@@ -21,6 +21,9 @@ from lotline.sources.protected import decryption_key
 from lotline.sources.snapshot import write_tables
 from lotline.streaming.runner import FILES_PER_BATCH, catch_up, open_stream
 
+# The driver lists and commits every partition, while a newer copy rewrites a whole one.
+PARTS_PER_BATCH = 8
+
 
 def delivered_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The current records of the 14 tables that ``stream_landed_files`` keeps in ``output``."""
@@ -53,17 +56,19 @@ def stream_landed_files(
             inspected = write_parquet(inspect_files(files, key), f"{scratch}/files")
             earlier = _register(spark, output).where(F.col("batch_id") < batch_id)
             in_use = inspected.join(used_ids(stack([earlier, inspected])), "file_id", "left_semi")
-            copies = ["delivery_id", "file_name"]
-            newer = write_parquet(in_use.join(earlier.where("damage IS NULL"), copies, "left_semi"), f"{scratch}/newer")
-            replaces_any = not newer.isEmpty()
+            stored = earlier.join(used_ids(earlier), "file_id", "left_semi")
+            outdated = stored.join(in_use, ["delivery_id", "file_name"], "left_semi")
+            outdated = write_parquet(_with_part(outdated, F.col("batch_id")), f"{scratch}/outdated")
+            stale_parts = dict(outdated.groupBy("file_name").agg(F.collect_set("part")).collect())
 
             def write(name: str, rows: DataFrame) -> None:
                 if name not in EXTRACTS:
                     write_parquet(rows, folder_of(name))
                     return
-                replace_partitions(rows, f"{output}/delivered/{name}", "delivery_id")
-                if replaces_any:
-                    _empty_partitions(copies_of(newer, name), rows, f"{output}/delivered/{name}")
+                rows = _with_part(rows, F.lit(batch_id)).hint("rebalance", "part")
+                replace_partitions(rows, f"{output}/delivered/{name}", "part")
+                if parts := stale_parts.get(EXTRACTS[name].file_name):
+                    _take_out(copies_of(outdated, name), parts, output, name, batch_id)
 
             write_parquet(damaged_files(files, inspected), folder_of("quarantine"))
             write_tables(files.join(in_use.select("file_id"), "file_id", "left_semi"), key, write)
@@ -74,10 +79,26 @@ def stream_landed_files(
     return _progress(spark, output)
 
 
-def _empty_partitions(newer: DataFrame, records: DataFrame, folder: str) -> None:
-    """A newer copy that holds none of a table's ``records`` replaces the older one's too."""
-    for (delivery_id,) in newer.select("delivery_id").subtract(records.select("delivery_id")).toLocalIterator():
-        write_parquet(records.drop("delivery_id").limit(0), f"{folder}/delivery_id={delivery_id:d}")
+def _with_part(rows: DataFrame, batch_id: Column) -> DataFrame:
+    share = F.pmod(F.xxhash64("delivery_id"), F.lit(PARTS_PER_BATCH))
+    return rows.withColumn("part", batch_id.cast("bigint") * PARTS_PER_BATCH + share)
+
+
+def _take_out(outdated: DataFrame, parts: list[int], output: str, name: str, batch_id: int) -> None:
+    """Write some ``parts`` of a table anew, without the records of the ``outdated`` files.
+
+    A stop can leave a part half replaced. So the records that stay are first saved apart, where a restart finds them.
+    """
+    spark, schema = outdated.sparkSession, f"{EXTRACTS[name].stored_schema}, part bigint"
+    folder, spare = f"{output}/delivered/{name}", f"{output}/checkpoints/staying/{name}"
+    if storage.read_note(spark, f"{spare}/_BATCH") != f"{batch_id}\n":
+        held = read_if_any(spark, folder, schema).where(F.col("part").isin(parts))
+        write_parquet(held.join(outdated.select("file_id"), "file_id", "left_anti").hint("rebalance", "part"), spare)
+        storage.write_note(spark, f"{spare}/_BATCH", f"{batch_id}\n")
+    staying = spark.read.schema(schema).parquet(spare)
+    replace_partitions(staying, folder, "part")
+    for part in set(parts) - {part for (part,) in staying.select("part").distinct().collect()}:
+        write_parquet(no_rows(spark, EXTRACTS[name].stored_schema), f"{folder}/part={part:d}")
 
 
 def _register(spark: SparkSession, output: str) -> DataFrame:

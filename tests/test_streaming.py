@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -166,3 +167,23 @@ def test_a_newer_copy_replaces_the_stored_records_even_with_none(spark, tmp_path
     land(1, ("surveys.csv", b"Handle,SurveyYear\noldest,0\n"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/delivered/surveys").select("Handle"), [("new",)])
     assert spark.read.parquet(f"{tmp_path}/out/delivered/condemnations").isEmpty()
+
+
+def test_deliveries_share_partitions_and_a_stop_in_a_replacement_loses_none(spark, tmp_path):
+    def land(copy_no: int, delivery_ids: range) -> None:
+        # The surveys are made up for the test.
+        payload = zip_file(("surveys.csv", b"Handle,SurveyYear\na,%d\n" % copy_no))
+        rows = [(100 * copy_no + n, n, "inspections.zip", datetime(2019, 1, 1), payload) for n in delivery_ids]
+        write_rows(tmp_path / "landed_files.parquet" / f"{copy_no}.parquet", "landed_files", rows)
+        deliveries.stream_landed_files(spark, str(tmp_path), f"{tmp_path}/out")
+
+    land(1, range(40))
+    partitions = list(tmp_path.glob("out/delivered/surveys/*=*"))
+    assert len(partitions) <= 8
+    with stopped_after(deliveries.storage, "write_note", when=lambda _, note, text: "/surveys/" in note):
+        land(2, range(1))
+    # As if the stop had come between removing the old partition and moving in the new one.
+    shutil.rmtree(next(part for part in partitions if 0 in pq.read_table(part)["delivery_id"].to_pylist()))
+    deliveries.stream_landed_files(spark, str(tmp_path), f"{tmp_path}/out")
+    surveys = deliveries.delivered_tables(spark, f"{tmp_path}/out")["surveys"]
+    assert_same_rows(surveys.select("delivery_id", "SurveyYear"), [(0, 2), *((n, 1) for n in range(1, 40))])
