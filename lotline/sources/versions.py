@@ -4,8 +4,8 @@ A part holds what one update wrote of one table, for one bucket of places. A rec
 records of a handle lie in the same bucket of every table. A version also notes when each sub-block was last replaced;
 the records that were written for it before then no longer count.
 
-The parts of all tables have the same columns, most of them null in any one table, so that a single job can write or
-compare them all.
+The parts of all tables are read with the same columns, most of them null in any one table, so that a single job can
+compare them all. A file need not hold the fields of other tables.
 """
 
 from __future__ import annotations
@@ -84,6 +84,12 @@ def as_table(records: DataFrame, name: str, *further: str) -> DataFrame:
     return records.selectExpr(*_ORIGIN, *(f"{column} AS {column}" for column in EXTRACTS[name].columns), *further)
 
 
+def foreign_fields(names: Collection[str]) -> list[str]:
+    """The fields of stacked records that none of the named tables has."""
+    own = {column.lower() for name in names for column in EXTRACTS[name].columns}
+    return [field for field in _FIELDS if field.lower() not in own]
+
+
 def bucket_of(n_buckets: int) -> Column:
     """The bucket that Spark's ``bucketBy`` gives a ``place``."""
     return F.pmod(F.hash("place"), F.lit(n_buckets)).alias("bucket")
@@ -220,8 +226,8 @@ def _area_of(n_buckets: int) -> Column:
 
 
 def _widened(rows: DataFrame, name: str) -> DataFrame:
-    own = {column.lower() for column in EXTRACTS[name].columns}
-    fields = (f"{kind}({field if field.lower() in own else 'NULL'}) AS {field}" for field, kind in _FIELDS.items())
+    foreign = foreign_fields([name])
+    fields = (f"{kind}({'NULL' if field in foreign else field}) AS {field}" for field, kind in _FIELDS.items())
     return rows.selectExpr(f"'{name}' AS source_table", *_ORIGIN, *fields)
 
 

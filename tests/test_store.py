@@ -7,6 +7,7 @@ import shutil
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotline import storage
@@ -114,6 +115,21 @@ def test_compaction_keeps_the_records_and_lost_parts_are_found(city):
     assert city.roll_back(0).n_buckets == 8 and city.faulty_parts() == []
 
 
+def test_a_large_table_is_written_without_the_columns_of_the_others(spark, city, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "WRITE_ROWS", 50)
+    large = CityStore(spark, str(tmp_path / "large"))
+    version = large.create(tables_of(spark, surveys=SURVEYS, tax_bills=BILLS), n_buckets=8)
+    files = list(Path(large.folder).glob("data/*/part=surveys-*/part-*"))
+    assert len(files) == 8 and not any("TaxBal" in pq.read_schema(file).names for file in files)
+    assert_same_rows(version.records(), city.open().records())
+    total = version.records().selectExpr(f"sum(CAST({store._ROW_HASH} AS decimal(20, 0)))").first()[0]
+    assert sum(part.checksum for part in version.parts) == total and large.faulty_parts() == []
+
+    updated = replace_block_7(large, surveys=[(1, 1, 60 - n, "10007000002", 2019) for n in range(60)])
+    (written,) = updated.parts - version.parts
+    assert pq.read_table(updated.folder_of(written))["record_no"].to_pylist() == list(range(1, 61))
+
+
 def test_a_version_is_published_only_once(spark, tmp_path):
     storage.publish_note(spark, f"{tmp_path}/v1.json", "first")
     with pytest.raises(FileExistsError):
