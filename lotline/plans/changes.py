@@ -13,6 +13,7 @@ from lotline.operators.keyed import attach
 from lotline.plans.districts import KEPT_COLUMNS, DistrictUpdate, kept_estimate, started_city, stored_city
 from lotline.plans.refresh import load_snapshot
 from lotline.policy import AS_OF_2019, Policy
+from lotline.session import together
 from lotline.sources.tables import Source, open_table
 from lotline.sources.versions import CODES, COMPARED_COLUMNS, Version, record_handle
 
@@ -37,10 +38,13 @@ def estimate_changes(
     was ``revised`` in its evidence or number of listings alone. The last two name their ``changed_columns``.
     """
     output = output or storage.new_folder(spark, "districts")
-    store = started_city(spark, source, output)
+    store = stored_city(spark, output)
     estimate = kept_estimate(store, policy)
-    estimate.refresh(store.open())
-    landed = load_snapshot(spark, source, f"{output}/snapshot", passphrase, reuse=True)
+    _, landed = together(
+        spark,
+        lambda: estimate.refresh(started_city(spark, source, output).open()),
+        lambda: load_snapshot(spark, source, f"{output}/snapshot", passphrase, reuse=True),
+    )
     update = DistrictUpdate(landed, landed.complete_deliveries(), open_table(spark, source, "districts"))
     estimate.refresh(update.apply(store, f"deliveries in {landed.fingerprint().strip()}"))
 

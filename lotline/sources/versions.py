@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import batched
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
-from lotline.functions.keys import built_handle, sub_block_key
+from lotline.functions.keys import built_handle, fits_handle, sub_block_key
 from lotline.functions.lookups import literal
 from lotline.operators.frames import named, no_rows, stack
 from lotline.operators.linkage import PLACE
@@ -44,6 +45,10 @@ COMPARED_COLUMNS = [name for name in _FIELDS if name in OFFICE_COLUMNS]
 
 _PARTS_PER_STATEMENT = 1000
 
+# The parcels of a sub-block share the bits of one number. A prime spreads them well even if they are numbered in tens.
+_SLOTS, _ALL_SLOTS = 61, -1
+_PARCEL_NO = "try_cast(substr(Handle, 9) AS int)"
+
 
 class Part(NamedTuple):
     """``checksum`` ignores the order of the rows. ``write`` names the folder of the version it was ``written_in``."""
@@ -63,10 +68,15 @@ class Part(NamedTuple):
 def as_records(tables: Tables) -> DataFrame:
     """Tables in the shape of a delivery's, stacked, with ``RECORD_COLUMNS``."""
     records = stack(_widened(rows, name) for name, rows in tables.items())
-    place = F.when(F.col("source_table") == CODES, CODES).otherwise(place_of(F.col("key")))
-    return records.withColumn("key", record_handle()).withColumn("place", place).select(*RECORD_COLUMNS)
+    place = (
+        F.when(F.col("source_table") == CODES, CODES)
+        .when(fits_handle(F.col("CityBlock"), F.col("Parcel")), F.substring("key", 2, 6))
+        .otherwise(place_of(F.col("key")))
+    )
+    return records.withColumn("key", record_handle()).withColumn("place", place).selectExpr(*RECORD_COLUMNS)
 
 
+@cache
 def record_handle() -> Column:
     """The ``Handle`` of a stacked record, also if its office gives block and parcel instead."""
     by_block = F.col("source_table").isin([name for name in EXTRACTS if "CityBlock" in EXTRACTS[name].columns])
@@ -95,9 +105,23 @@ def bucket_of(n_buckets: int) -> Column:
     return F.pmod(F.hash("place"), F.lit(n_buckets)).alias("bucket")
 
 
+def is_place(listed: str) -> Column:
+    """The condition on which to join a row's ``place`` to a column that has only sub-blocks and that of the codes.
+
+    It compares numbers, which a broadcast table finds faster than text. Nor can Spark derive a check for null from
+    it, for which it would work out every record's place a second time.
+    """
+    return _place_no("place").otherwise(-2) == _place_no(listed)
+
+
 def place_table(spark: SparkSession, places: Collection[str], **columns: pa.Array) -> DataFrame:
-    """Some sub-blocks as a table to broadcast. They have six digits, so there are at most a million."""
-    return F.broadcast(spark.createDataFrame(pa.table({"place": pa.array(list(places), pa.string()), **columns})))
+    """Some sub-blocks as a table to broadcast. They have six digits, so there are at most a million.
+
+    They enter the plan as a single value, since Spark goes through the rows of a local table at each step of planning.
+    """
+    fields = {"place": pa.array(list(places), pa.string()), **columns}
+    rows = pa.ListArray.from_arrays([0, len(places)], pa.StructArray.from_arrays(fields.values(), list(fields)))
+    return F.broadcast(spark.createDataFrame(pa.table({"places": rows})).selectExpr("inline(places)"))
 
 
 @dataclass(frozen=True)
@@ -105,7 +129,7 @@ class Version:
     """All 14 tables at one time, and the ``change`` that led there.
 
     The ``parts`` lie below ``data``. ``replaced`` gives the number of the version that last replaced a place.
-    ``areas`` is set only in a version that was narrowed by ``at``.
+    ``areas`` is set only in a version that was narrowed by ``at``, and has the slots that are kept of each.
     """
 
     spark: SparkSession
@@ -115,7 +139,7 @@ class Version:
     n_buckets: int
     parts: frozenset[Part]
     replaced: Mapping[str, int]
-    areas: frozenset[str] | None = None
+    areas: Mapping[str, int] | None = None
 
     @classmethod
     def from_manifest(cls, spark: SparkSession, data: str, manifest: str) -> Version:
@@ -151,17 +175,19 @@ class Version:
 
         Malformed handles know no bound, so those of one bucket form an area, which is kept or left out as a whole.
         The areas, which are collected, thus number at most a million sub-blocks and one for each bucket.
+
+        A row that also has a ``Handle`` asks only for that parcel. It brings along those that share its slot.
         """
-        found = places.select(_area_of(self.n_buckets), bucket_of(self.n_buckets)).distinct().toArrow().to_pydict()
+        places = stack([no_rows(self.spark, "place string, Handle string"), places])
+        is_whole = "Handle IS NULL OR startswith(place, 'handle ')"
+        slots = named(slots=f"bit_or(if({is_whole}, {_ALL_SLOTS}, shiftleft(1L, {_PARCEL_NO} % {_SLOTS})))")
+        found = places.groupBy(_area_of(self.n_buckets), bucket_of(self.n_buckets)).agg(*slots).toArrow().to_pydict()
         parts = self.within(set(found["bucket"])).parts | {part for part in self.parts if part.table == CODES}
-        return replace(self, parts=parts, areas=frozenset([*found["area"], CODES]))
+        return replace(self, parts=parts, areas=dict(zip(found["area"], found["slots"])) | {CODES: _ALL_SLOTS})
 
     def covered(self, rows: DataFrame) -> DataFrame:
-        """Those of some rows whose ``place`` this version has not been narrowed to leave out."""
-        if self.areas is None:
-            return rows
-        areas = place_table(self.spark, sorted(self.areas)).toDF("kept_area")
-        return rows.join(areas, _area_of(self.n_buckets) == F.col("kept_area"), "left_semi")
+        """Those of some rows whose ``place`` and parcel this version has not been narrowed to leave out."""
+        return rows if self.areas is None else self._in_areas(rows, _PARCEL_NO)
 
     def replaced_since(self, replaced: Mapping[str, int]) -> set[str]:
         """The places whose records may differ from those of another version, given by its ``replaced``."""
@@ -174,7 +200,10 @@ class Version:
         NaN. Only the sub-blocks that were replaced in between are looked at.
         """
         places = place_table(self.spark, self.replaced_since(earlier.replaced))
-        new, old = (version.around(places).records().join(places, "place", "left_semi") for version in (self, earlier))
+        new, old = (
+            version.around(places).records().join(places.toDF("listed"), is_place("listed"), "left_semi")
+            for version in (self, earlier)
+        )
         signed = stack([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         return signed.groupBy("source_table", *COMPARED_COLUMNS).agg(*named(gained="sum(sign)")).where("gained <> 0")
 
@@ -212,12 +241,29 @@ class Version:
     def folder_of(self, part: Part) -> str:
         return f"{self.data}/{part.write}/{part.name}"
 
+    def _in_areas(self, rows: DataFrame, parcel: str, condition: str = "true") -> DataFrame:
+        """The rows whose area and ``parcel`` are kept, and that meet a ``condition`` on the area's ``replaced_in``."""
+        replaced_in = pa.array([self.replaced.get(area, 0) for area in self.areas])
+        areas = place_table(self.spark, self.areas, slots=pa.array(self.areas.values()), replaced_in=replaced_in)
+        wanted = F.expr(f"{condition} AND (slots = {_ALL_SLOTS} OR getbit(slots, pmod({parcel}, {_SLOTS})) = 1)")
+        kept_no = _place_no("kept_area").otherwise(-2 - F.substring_index("kept_area", " ", -1).cast("int"))
+        in_area = _place_no("place").otherwise(-2 - bucket_of(self.n_buckets)) == kept_no
+        return rows.join(areas.withColumnRenamed("place", "kept_area"), in_area & wanted, "left_semi")
+
     def _current(self, rows: DataFrame) -> DataFrame:
+        if self.areas is not None:
+            rows = self._in_areas(rows, f"coalesce(Parcel, {_PARCEL_NO})", "written_in >= replaced_in")
+            return rows.drop("written_in")
         oldest = min((part.written_in for part in self.parts), default=self.number)
         if later := {place: number for place, number in self.replaced.items() if number > oldest}:
             replaced = place_table(self.spark, later, replaced_in=pa.array(later.values())).toDF("gone", "replaced_in")
-            rows = rows.join(replaced, F.expr("place = gone AND written_in < replaced_in"), "left_anti")
-        return self.covered(rows).drop("written_in")
+            rows = rows.join(replaced, is_place("gone") & F.expr("written_in < replaced_in"), "left_anti")
+        return rows.drop("written_in")
+
+
+def _place_no(column: str) -> Column:
+    """A sub-block's number, and -1 for the service codes. Other places get theirs by ``otherwise``."""
+    return F.when(F.octet_length(column) == 6, F.col(column).try_cast("int")).when(F.col(column) == CODES, -1)
 
 
 def _area_of(n_buckets: int) -> Column:

@@ -1,7 +1,7 @@
 """Results per handle that follow the city store from version to version, at the cost of what has changed.
 
 All that is known about a handle lies in its own place, but for the service codes. So a new version can alter a result
-only in the sub-blocks that were replaced, and in the places that were billed under a code that now reads differently.
+only in the sub-blocks that were replaced, and for the parcels billed under a code that now reads differently.
 Only these are derived again, and only the rows that then differ are written. Those rows are also the change feed.
 
     views/<name>/v0000000000-full/       all rows at version 0
@@ -106,8 +106,9 @@ class HandleView:
             then, now = (reader.parquet(f"{self._basis(number)}/codes") for number in (last, version.number))
             recoded = stack([then.exceptAll(now), now.exceptAll(then)]).selectExpr("ServiceType AS ServType")
             if not recoded.isEmpty():
-                billed = version.table("services").join(recoded, "ServType", "left_semi")
-                places.append(billed.select(place_of(F.col("Handle"))))
+                # Replaced lines can only name a few parcels too many, which costs less than leaving them out.
+                ledger = version.rows_of([part for part in version.parts if part.table == "services"])
+                places.append(ledger.join(recoded, "ServType", "left_semi").select("place", "Handle"))
         return stack(places)
 
     def _stamped(self, rows: DataFrame, version: Version) -> DataFrame:

@@ -100,3 +100,12 @@ def test_a_new_code_reaches_any_handle_and_is_undone_across_compaction_and_expir
     assert_same_rows(view.read(), first)
     assert_same_rows(view.changes(1).select("Handle", "old.work"), changed)
     assert view.read(1).where("work = 'weeding'").count() == 3
+
+
+def test_a_new_code_is_derived_again_only_for_the_parcels_billed_under_it(city, view, derived):
+    services = [(SEVEN, 1), (OTHER, 1), (OTHER, 3)]
+    view.refresh(replace_block_7(city, services))
+    view.refresh(version := replace_block_7(city, services, [*MOWING, (3, "weeding")]))
+    assert_same_rows(derived[-1].table("services").select("Handle", "ServType"), services[1:])
+    assert_same_rows(view.changes(1), [(OTHER, (2, "mowing"), (2, "weeding"), 2)])
+    assert_same_rows(view.read(), work_done(version))
