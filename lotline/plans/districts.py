@@ -19,7 +19,7 @@ from lotline import storage
 from lotline.functions.keys import block_text, sub_block_key
 from lotline.functions.lookups import array_of, literal
 from lotline.functions.rules import IS_VACANT, deciding_rule, vacancy_status
-from lotline.functions.text import strip_padding
+from lotline.functions.text import matches, strip_padding
 from lotline.operators.edges import EDGE, undirected_edges
 from lotline.operators.frames import compute_once, named, stack, with_blank_row
 from lotline.operators.keyed import attach
@@ -28,7 +28,7 @@ from lotline.plans.features import ALL_TABLES, FEATURES, handle_features, labell
 from lotline.plans.records import handle_of
 from lotline.plans.refresh import load_snapshot
 from lotline.policy import AS_OF_2019, EXCLUDED, Policy
-from lotline.session import concurrently
+from lotline.session import concurrently, together
 from lotline.sinks.files import write_csv, write_parquet
 from lotline.sources.extracts import (
     EXTRACTS,
@@ -41,7 +41,7 @@ from lotline.sources.extracts import (
 from lotline.sources.snapshot import Snapshot, as_office_tables
 from lotline.sources.store import BUCKET_ROWS, CityStore
 from lotline.sources.tables import Source, Tables, open_table, open_tables
-from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table
+from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table, is_place
 from lotline.sources.views import HandleView
 
 # One task links a bucket. Beyond this many records, sharing its work is worth a shuffle.
@@ -65,22 +65,33 @@ def started_city(spark: SparkSession, source: Source, output: str) -> CityStore:
 
 
 class DistrictUpdate:
-    """Some complete deliveries of a snapshot. A sub-block's ``owner`` is the latest of them that covers it."""
+    """Some complete deliveries of a snapshot. A sub-block's ``owner`` is the latest of them that covers it.
+
+    Each table of the snapshot gets its owners before it is stacked, so that no row has to carry the columns of all 14.
+    """
 
     def __init__(self, landed: Snapshot, deliveries: DataFrame, districts: DataFrame):
         covered = _sub_blocks(districts).join(deliveries, "delivery_id", "left_semi")
+        covered = covered.where(matches(F.col("sub_block"), "[0-9]{6}"))
         self.owners = storage.materialize(covered.groupBy("sub_block").agg(*named(owner="max(delivery_id)")), "owners")
-        delivered = as_records({name: landed.table(name) for name in EXTRACTS}).join(deliveries, "delivery_id")
-        self.records = storage.materialize(self.with_owners(delivered), "delivered")
+        self._landed = {name: self.with_owners(as_records({name: landed.table(name)})) for name in EXTRACTS}
+        self._deliveries = deliveries
+
+    def records(self, *names: str) -> DataFrame:
+        """The stacked records that the deliveries have for some tables, each with the ``owner`` of its place."""
+        return stack(self._landed[name] for name in names).join(self._deliveries, "delivery_id")
 
     def with_owners(self, records: DataFrame) -> DataFrame:
-        return records.join(self.owners.toDF("place", "owner"), "place", "left")
+        """Only a sub-block of six digits can hold a record, so at most a million owners are broadcast."""
+        return records.join(F.broadcast(self.owners), is_place("sub_block"), "left").drop("sub_block")
 
     def apply(self, store: CityStore, change: str, allow_empty: bool = False) -> Version:
         """Give each owned sub-block its owner's records, and let the delivered service codes join the stored ones."""
         listed = as_records({CODES: store.open().table(CODES)})
-        codes = _last_per_code(stack([listed, self.records.where(F.col("source_table") == CODES)]))
-        records = stack([self.records.where("owner = delivery_id"), codes])
+        codes = _last_per_code(stack([listed, self.records(CODES)]))
+        # From a plain comparison Spark would derive a check for null, and work out every record's place again for it.
+        owned = stack(self._landed[name] for name in PARCEL_TABLES).where("coalesce(owner = delivery_id, false)")
+        records = stack([owned, storage.materialize(codes, "codes")])
         return store.replace_places(self.owners.select("sub_block"), records, change, allow_empty)
 
 
@@ -130,22 +141,32 @@ def district_replace(
     The same deliveries again write nothing to the store.
     """
     output = output or storage.new_folder(spark, "districts")
-    districts, store = open_table(spark, source, "districts"), started_city(spark, source, output)
-    landed = load_snapshot(spark, source, snapshot or f"{output}/snapshot", passphrase, reuse=True)
+    districts = open_table(spark, source, "districts")
+    store, landed = together(
+        spark,
+        lambda: started_city(spark, source, output),
+        lambda: load_snapshot(spark, source, snapshot or f"{output}/snapshot", passphrase, reuse=True),
+    )
     applied = landed.complete_deliveries()
     update = DistrictUpdate(landed, applied, districts)
-    strays = update.records.where("NOT owner <=> delivery_id").withColumn("owner", F.col("delivery_id"))
+
+    def strays(*names: str) -> DataFrame:
+        return update.records(*names).where("NOT owner <=> delivery_id").withColumn("owner", F.col("delivery_id"))
 
     def set_aside(name: str) -> None:
-        write_parquet(as_table(strays.where(F.col("source_table") == name), name), f"{output}/set_aside/{name}")
+        write_parquet(as_table(strays(name), name), f"{output}/set_aside/{name}")
 
-    concurrently(spark, set_aside, PARCEL_TABLES)
-    before, after = store.open(), update.apply(store, f"deliveries in {landed.fingerprint().strip()}")
+    before = store.open()
+    after, _ = together(
+        spark,
+        lambda: update.apply(store, f"deliveries in {landed.fingerprint().strip()}"),
+        lambda: concurrently(spark, set_aside, PARCEL_TABLES),
+    )
     estimate = kept_estimate(store, policy)
     estimate.refresh(after)
     write_csv(vacant_listings(estimate.read()), f"{output}/vacancy_estimate")
     n_before, n_after = (update.with_owners(version.records()) for version in (before, after))
-    return _count_by_owner(applied, n_before=n_before, n_after=n_after, n_set_aside=strays)
+    return _count_by_owner(applied, n_before=n_before, n_after=n_after, n_set_aside=strays(*PARCEL_TABLES))
 
 
 def delivery_parcel_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -254,10 +275,11 @@ def _last_per_code(codes: DataFrame) -> DataFrame:
 def _count_by_owner(deliveries: DataFrame, **tallies: DataFrame) -> DataFrame:
     """For each table and delivery, and for no delivery, the number of records of each tally that it is the owner of."""
     every_line = with_blank_row(deliveries).selectExpr("*", f"explode({array_of(PARCEL_TABLES)}) AS source_table")
-    records = stack(rows.withColumn("tally", F.lit(tally)) for tally, rows in tallies.items())
-    records = records.where(F.col("source_table") != CODES).selectExpr("owner AS delivery_id", "source_table", "tally")
-    counts = named(**{tally: f"count_if(tally = '{tally}')" for tally in tallies})
-    return stack([every_line, records]).groupBy("source_table", "delivery_id").agg(*counts)
+    line = ["source_table", F.col("owner").alias("delivery_id")]
+    counted = stack(rows.groupBy(*line).agg(F.count("*").alias(tally)) for tally, rows in tallies.items())
+    counted = counted.where(F.col("source_table") != CODES)
+    counts = named(**{tally: f"coalesce(sum({tally}), 0)" for tally in tallies})
+    return stack([every_line, counted]).groupBy("source_table", "delivery_id").agg(*counts)
 
 
 def _drawn_differently(delivered: DataFrame, stored: DataFrame) -> DataFrame:

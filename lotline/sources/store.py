@@ -17,7 +17,7 @@ from dataclasses import replace
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import storage
@@ -34,6 +34,7 @@ from lotline.sources.versions import (
     as_records,
     bucket_of,
     foreign_fields,
+    is_place,
     place_table,
 )
 
@@ -59,6 +60,8 @@ _HASH_SUMS = (
     f"sum(shiftright(hash, {2 * _HASH_BITS}))",
 )
 
+_ORIGIN = ("delivery_id", "file_id", "record_no")
+
 
 class CityStore:
     """A folder of versions. It takes one writer at a time; a second one fails instead of undoing the first's work."""
@@ -92,22 +95,23 @@ class CityStore:
         return {name: version.table(name) for name in EXTRACTS}
 
     def create(self, tables: Tables, n_buckets: int | None = None) -> Version:
-        """Write version 0. By default, the number of buckets follows from the number of records."""
+        """Write version 0. By default, the number of buckets follows from the numbers of records and of cores."""
         records = as_records(tables)
         if n_buckets is None:
-            n_buckets = min(max(records.count() // BUCKET_ROWS, MIN_BUCKETS), MAX_BUCKETS)
+            n_buckets = _bucket_count(records.count(), self.spark.sparkContext.defaultParallelism)
         return self._publish(Version(self.spark, self._data, 0, "start", n_buckets, frozenset(), {}), records)
 
     def replace_places(self, sub_blocks: DataFrame, new: DataFrame, change: str, allow_empty: bool = False) -> Version:
         """Put ``new`` stacked records in the place of all records of some sub-blocks, and of all service codes.
 
-        ``sub_blocks`` has one column, and the new records must lie in them. Both should be stored. Of the store, only
-        the buckets of these sub-blocks are read. A sub-block whose records stay as they are is not written. If that
-        holds for all, a new version is made only with ``allow_empty``.
+        ``sub_blocks`` has one column, and the new records must lie in them. Both are read more than once. Of the store,
+        only the buckets of these sub-blocks are read. A sub-block whose records stay as they are is not written. If
+        that holds for all, a new version is made only with ``allow_empty``.
         """
         current, codes = self.open(), self.spark.range(1, numPartitions=1).select(F.lit(CODES))
         places = sub_blocks.toDF("place").where(matches(F.col("place"), "[0-9]{6}")).union(codes)
-        changed, n_kept = _compare(current, places, new)
+        digests = storage.materialize(_digests(new, "source_table", "place"), "digests")
+        changed, n_kept = _compare(current, places, digests)
         if not changed and not allow_empty:
             return current
 
@@ -115,9 +119,12 @@ class CityStore:
         n_writes = Counter(bucket for bucket, _ in {(part.bucket, part.written_in) for part in current.parts})
         worn = current.within({n for n in n_kept if 2 * n_kept[n] < sizes[n] or n_writes[n] >= MAX_WRITES_PER_BUCKET})
         replaced = {**current.replaced, **dict.fromkeys(changed, number)}
-        records = [new.join(place_table(self.spark, changed), "place"), replace(worn, replaced=replaced).records()]
+        carried, listed = replace(worn, replaced=replaced).records(), place_table(self.spark, changed)
+        digests = stack([digests.join(listed, "place"), _digests(carried, "source_table", "place")])
+        parts = _as_parts(_added_up(digests.withColumn("written_in", F.lit(number)), *_part_key(current.n_buckets)))
+        written = new.join(listed.toDF("changed"), is_place("changed")).drop("changed")
         version = replace(current, number=number, change=change, parts=current.parts - worn.parts, replaced=replaced)
-        return self._publish(version, stack(records))
+        return self._publish(version, stack([written, carried]), parts)
 
     def roll_back(self, number: int) -> Version:
         """Make a new version that equals a kept one. No record is read or copied."""
@@ -160,19 +167,20 @@ class CityStore:
         storage.write_note(self.spark, f"{self.folder}/unused.txt", "".join(f"{folder}\n" for folder in unused))
         return unused
 
-    def _publish(self, version: Version, further: DataFrame | None = None) -> Version:
-        """Write any ``further`` records as parts of the version, and only then its manifest."""
+    def _publish(self, version: Version, further: DataFrame | None = None, parts: list[Part] | None = None) -> Version:
+        """Write any ``further`` records, whose ``parts`` may be known already, and only then the manifest."""
         if not 1 <= version.n_buckets <= MAX_BUCKETS:
             raise ValueError(f"a store has 1 to {MAX_BUCKETS} buckets")
         if further is not None:
             rows = further.select(*RECORD_COLUMNS, F.lit(version.number).alias("written_in"))
-            version = replace(version, parts=version.parts | self._write(rows, version.n_buckets))
+            parts = _parts_of(rows, version.n_buckets) if parts is None else parts
+            version = replace(version, parts=version.parts | self._write(rows, parts, version.n_buckets))
         storage.publish_note(self.spark, self._note(version.number), version.manifest())
         return version
 
-    def _write(self, rows: DataFrame, n_buckets: int) -> set[Part]:
+    def _write(self, rows: DataFrame, parts: list[Part], n_buckets: int) -> set[Part]:
         """Write each large table into a new folder of its own, and the small ones together into another."""
-        parts, sizes, writes = _parts_of(rows, n_buckets), Counter(), defaultdict(list)
+        sizes, writes = Counter(), defaultdict(list)
         for part in parts:
             sizes[part.table] += part.n_rows
         for part in sorted(parts, key=lambda part: (-sizes[part.table], -part.n_rows)):
@@ -189,43 +197,57 @@ class CityStore:
 def write_parts(rows: DataFrame, parts: list[Part], n_buckets: int, folder: str) -> None:
     """Write those of the rows that make up ``parts``. A part gets a file for each ``BUCKET_ROWS`` it has.
 
-    The fields of other tables are left out, and read as null. Records that have no order to keep are not sorted.
+    The fields of other tables are left out, and read as null. So is the origin of a large table that has none; with no
+    order to keep, its records are not sorted. A value that all rows share is not shuffled.
     """
     spark = rows.sparkSession
-    tables, buckets, _, sizes, *_ = zip(*parts)
-    rows = rows.where(F.col("source_table").isin(*set(tables))).drop(*foreign_fields(set(tables)))
+    tables, buckets, numbers, sizes, *_ = zip(*parts)
+    stated = {"source_table": tables, "written_in": numbers}
+    alike = {name: F.lit(values[0]) for name, values in stated.items() if len(set(values)) == 1}
+    rows = rows.where(F.col("source_table").isin(*set(tables)))
+    has_origin = sum(sizes) < WRITE_ROWS or not rows.where(F.coalesce(*_ORIGIN).isNotNull()).isEmpty()
+    rows = rows.drop(*foreign_fields(set(tables)), *alike, *([] if has_origin else _ORIGIN))
     n_files = [n // BUCKET_ROWS + 1 for n in sizes]
     shares = {"source_table": tables, "bucket": buckets, "n_files": n_files, "files_end": list(accumulate(n_files))}
     n_tasks = min(max(spark.sparkContext.defaultParallelism, sum(sizes) // WRITE_ROWS), sum(n_files))
     share = f"if(n_files = 1, 0, pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), n_files))"
+    keys = [name for name in ("source_table", "bucket") if name not in alike]
+    # Every row has its part. An inner join would still check for null, and work out every place again for that.
     files = (
         rows.select("*", bucket_of(n_buckets))
-        .join(F.broadcast(spark.createDataFrame(pa.table(shares))), ["source_table", "bucket"])
+        .join(F.broadcast(spark.createDataFrame(pa.table(shares)).drop(*alike)), keys, "left")
         .select(*rows.columns, *named(task=f"int((files_end - 1 - {share}) % {n_tasks})"))
         .repartitionById(n_tasks, "task")
-        .select(*rows.columns, F.concat_ws("-", "source_table", bucket_of(n_buckets)).alias("part"))
+        .select(*rows.columns, *named(**alike))
+        .withColumn("part", F.concat_ws("-", "source_table", bucket_of(n_buckets)))
     )
     writer = files.write.partitionBy("part").bucketBy(n_buckets, "place")
-    if sum(sizes) < WRITE_ROWS or not rows.where("coalesce(delivery_id, record_no) IS NOT NULL").isEmpty():
+    if has_origin:
         writer = writer.sortBy("place", "delivery_id", "record_no")
     with storage.catalog_entry(spark, "parts") as entry:
         writer.saveAsTable(entry, "parquet", path=storage.qualified(spark, folder))
 
 
+def _bucket_count(n_rows: int, n_cores: int) -> int:
+    """One task writes or links a bucket, so there are equally many for each core that the records can keep busy."""
+    n_busy = max(min(n_cores, n_rows // WRITE_ROWS), 1)
+    return min(max(-(-n_rows // (BUCKET_ROWS * n_busy)) * n_busy, MIN_BUCKETS), MAX_BUCKETS)
+
+
 def _compare(current: Version, places: DataFrame, new: DataFrame) -> tuple[list[str], dict[int, int]]:
-    """The ``places`` whose records differ from the ``new`` ones, and how many records their buckets have elsewhere."""
-    listed = F.broadcast(places.distinct().withColumn("is_listed", F.lit(True)))
-    stored = current.around(places).records().join(listed, "place", "left")
+    """The ``places`` that differ from the ``new`` digests, and how many records their buckets have elsewhere."""
+    listed = F.broadcast(places.distinct().toDF("listed"))
+    stored = current.around(places).records().join(listed, is_place("listed"), "left")
+    stored = _digests(stored, "place", hashed=f"if(listed IS NOT NULL, {_ROW_HASH}, NULL)")
     sides = [
-        stored.selectExpr("place", f"if(is_listed, {_ROW_HASH}, NULL) AS hash", "1 AS stored"),
-        new.selectExpr("place", f"{_ROW_HASH} AS hash", "1 AS delivered"),
+        stored.selectExpr("place", "sums AS stored", "n_rows AS n_stored"),
+        _added_up(new, "place").selectExpr("place", "sums AS delivered"),
         places.selectExpr("place", "1 AS listed"),
     ]
-    alike = (f"{total} FILTER (WHERE stored = 1) <=> {total} FILTER (WHERE delivered = 1)" for total in _HASH_SUMS)
     findings = named(
-        is_changed=f"count(listed) > 0 AND NOT ({' AND '.join(alike)})",
+        is_changed="count(listed) > 0 AND NOT max(stored) <=> max(delivered)",
         is_stray="count(listed) = 0 AND count(delivered) > 0",
-        n_stored="count(stored)",
+        n_stored="coalesce(sum(n_stored), 0)",
     )
     sums = named(
         changed="collect_list(if(is_changed, place, NULL))",
@@ -239,10 +261,27 @@ def _compare(current: Version, places: DataFrame, new: DataFrame) -> tuple[list[
     return changed, {row.bucket: row.n_kept for row in buckets if row.changed}
 
 
+def _digests(rows: DataFrame, *keys: Column | str, hashed: str = _ROW_HASH) -> DataFrame:
+    """For each value of the ``keys``, its ``n_rows`` and the ``sums`` of their hashes."""
+    hashes = rows.select(*keys, *named(hash=hashed))
+    return hashes.groupBy(*hashes.columns[:-1]).agg(*named(n_rows="count(*)", sums=f"array({', '.join(_HASH_SUMS)})"))
+
+
+def _added_up(digests: DataFrame, *keys: Column | str) -> DataFrame:
+    sums = ", ".join(f"sum(sums[{place}])" for place in range(len(_HASH_SUMS)))
+    return digests.groupBy(*keys).agg(*named(n_rows="sum(n_rows)", sums=f"array({sums})"))
+
+
+def _part_key(n_buckets: int) -> list[Column | str]:
+    return ["source_table", bucket_of(n_buckets), "written_in"]
+
+
 def _parts_of(rows: DataFrame, n_buckets: int) -> list[Part]:
-    hashed = rows.select("source_table", bucket_of(n_buckets), "written_in", *named(hash=_ROW_HASH))
-    sums = named(n_rows="count(*)", sums=f"array({', '.join(_HASH_SUMS)})")
+    return _as_parts(_digests(rows, *_part_key(n_buckets)))
+
+
+def _as_parts(digests: DataFrame) -> list[Part]:
     return [
         Part(*counted, sum(total << place * _HASH_BITS for place, total in enumerate(totals)))
-        for *counted, totals in hashed.groupBy("source_table", "bucket", "written_in").agg(*sums).collect()
+        for *counted, totals in digests.collect()
     ]

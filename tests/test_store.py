@@ -130,6 +130,22 @@ def test_a_large_table_is_written_without_the_columns_of_the_others(spark, city,
     assert pq.read_table(updated.folder_of(written))["record_no"].to_pylist() == list(range(1, 61))
 
 
+def test_a_large_table_is_written_without_an_origin_only_if_no_record_has_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "WRITE_ROWS", 2)
+    bills, large = [*BILLS, (None, 5, None, 9.0, 1, 5.0, 2018)], CityStore(spark, str(tmp_path))
+    version = large.create(tables_of(spark, surveys=SURVEYS, tax_bills=bills))
+    files = list(tmp_path.glob("data/*/part=surveys-*/part-*"))
+    assert files and not any("file_id" in pq.read_schema(file).names for file in files)
+    assert_same_rows(version.table("surveys"), SURVEYS)
+    assert_same_rows(version.table("tax_bills"), bills)
+    replace_block_7(large, surveys=[(1, 1, n, "10007000002", 2019) for n in range(3)])
+    assert large.faulty_parts() == []
+
+
+def test_each_core_gets_equally_many_buckets():
+    assert [store._bucket_count(n_rows, 12) for n_rows in (0, 800_000, 8_000_000, 80_000_000)] == [4, 4, 12, 24]
+
+
 def test_a_version_is_published_only_once(spark, tmp_path):
     storage.publish_note(spark, f"{tmp_path}/v1.json", "first")
     with pytest.raises(FileExistsError):
