@@ -15,7 +15,7 @@ from lotline.plans.refresh import load_snapshot
 from lotline.policy import AS_OF_2019, Policy
 from lotline.session import together
 from lotline.sources.tables import Source, open_table
-from lotline.sources.versions import CODES, COMPARED_COLUMNS, Version, record_handle
+from lotline.sources.versions import CODES, COMPARED_COLUMNS, Version, place_of, record_handle
 
 _TRAIL = "version_no int, Handle string, source_table string, record string, gained bigint"
 
@@ -79,14 +79,19 @@ def estimate_audit_trail(
     kept = set(store.versions())
     refreshes = pairwise(kept_estimate(store, policy).versions())
     steps = [pair for pair in refreshes if pair[1] > (since or 0) and kept >= {*pair}]
-    trail = stack([no_rows(spark, _TRAIL), *(_trail(*map(store.open, pair)) for pair in steps)])
+    trail = stack([no_rows(spark, _TRAIL), *(_trail(*map(store.open, pair), changes) for pair in steps)])
     return attach(changes.drop("changed_columns"), trail, ["version_no", "Handle"], "left").select(
         "version_no", "Handle", "change_kind", "old_status", "new_status", "source_table", "record", "gained"
     )
 
 
-def _trail(earlier: Version, version: Version) -> DataFrame:
-    """The records that differ between two versions, each with the handles that it bears on."""
+def _trail(earlier: Version, version: Version, changes: DataFrame) -> DataFrame:
+    """The records that differ between two versions, each with the handles that it bears on.
+
+    Most parcels of a replaced sub-block keep their status, so both are first narrowed to those in ``changes``.
+    """
+    parcels = changes.where(F.col("version_no") == version.number).select(place_of(F.col("Handle")), "Handle")
+    earlier, version = earlier.at(parcels), version.at(parcels)
     record = F.to_json(F.struct(*COMPARED_COLUMNS)).alias("record")
     records = version.changes_since(earlier).select(record_handle(), "source_table", record, "gained", "ServiceType")
     records, is_code = storage.materialize(records, "changed-records"), F.col("source_table") == CODES

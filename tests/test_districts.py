@@ -7,13 +7,14 @@ from collections import Counter
 import pytest
 
 from lotline.plans import districts
-from lotline.plans.changes import estimate_audit_trail, estimate_changes
+from lotline.plans.changes import _trail, estimate_audit_trail, estimate_changes
 from lotline.plans.estimate import estimate, read_estimate, vacant_listings
 from lotline.plans.versions import store_versions
 from lotline.policy import AS_OF_2019
 from lotline.sources import store
+from lotline.sources.extracts import EXTRACTS
 from lotline.sources.snapshot import as_office_tables
-from lotline.sources.versions import PARCEL_TABLES
+from lotline.sources.versions import PARCEL_TABLES, as_records
 from tests.support.city import NAN, SERVICE_CODES, lot, write_tables
 from tests.support.compare import assert_same_rows, defined_rows
 from tests.support.deliveries import as_landed, small_delivery
@@ -124,6 +125,19 @@ def test_changes_of_the_estimate_are_traced_to_records_and_codes(spark, city, tm
     assert_same_rows(codes, [("service_codes", False, -1), ("service_codes", True, 1)])
 
 
+def test_only_the_records_of_parcels_whose_status_changed_are_compared(spark, tmp_path):
+    rows = {"surveys": [(A, 2018), (B, 2018)], "tax_bills": [(1.0, 1, 5.0, 2018), (1.0, 2, 5.0, 2018)]}
+    tables = {
+        name: spark.createDataFrame([(None, None, None, *row) for row in rows[name]], EXTRACTS[name].stored_schema)
+        for name in rows
+    }
+    stored = districts.stored_city(spark, str(tmp_path))
+    first = stored.create(tables)
+    emptied = stored.replace_places(spark.sql("SELECT '000100'"), as_records(tables).limit(0), "test")
+    trail = _trail(first, emptied, spark.createDataFrame([(1, A), (2, B)], "version_no int, Handle string"))
+    assert_same_rows(trail.select("Handle", "source_table", "gained"), [(A, "surveys", -1), (A, "tax_bills", -1)])
+
+
 def test_the_listed_changes_lead_from_one_whole_estimate_to_the_next(spark, larger_sample, tmp_path):
     listed = estimate_changes(spark, larger_sample, str(tmp_path))
     stored = districts.stored_city(spark, str(tmp_path))
