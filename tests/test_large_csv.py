@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -68,6 +69,15 @@ def test_the_ledger_keeps_every_value_and_a_rerun_replaces_it(spark, small_split
     assert len(imported.inputFiles()) > 3
 
 
+def test_a_file_stays_shared_among_tasks_when_nothing_is_broadcast(spark, small_splits, many_tasks, tmp_path):
+    rows = [(n, f"line\n{n}") for n in range(400)]
+    (tmp_path / "notes.csv").write_bytes(csv_file("n,note", rows))
+    records = read_large_csv(spark, f"{tmp_path}/notes.csv", {"n": "int", "note": "string"})
+    found = records.select("record_no", "n", "note", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:3] for row in found) == [(n + 1, n, note) for n, note in rows]
+    assert max(Counter(row.task for row in found).values()) < 0.75 * len(rows)
+
+
 @pytest.mark.parametrize("content, reason", [(b"", "no header"), (b"service_id,handle\n1,a\n", "lacks.*serv_type")])
 def test_a_wrong_header_is_refused(spark, tmp_path, content, reason):
     (tmp_path / "ledger.csv").write_bytes(content)
