Read shared parts less often for the history in store_versions

Symptom: store_versions read 20,055,193 rows for a store of about one million; 12,000,924 of them were for the version history.
Evidence: The event log shows 13 scans of nearly the whole store: one to count each of the five versions, and two to compare each pair, although the versions share almost all of their parts.
Fix: Count the versions in one pass over their parts. Compare only the parts that can hold the replaced sub-blocks, and state a rollback as the reversed update so that Spark reuses that comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3400 -> 2851 s, shuffle 2.31 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 4.92 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 556 -> 705 MB; at 6 GB of input CPU 11099 -> 10001 s, shuffle 14.81 -> 15.25 GB, spill 1.17 -> 1.53 GB, read 50.87 -> 29.67 GB, longest task 43 -> 57 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 2955 -> 1999 s, shuffle 1.45 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 4.30 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +19,13 @@ from lotline.session import concurrently
 from lotline.sinks.files import is_finished, write_parquet
 from lotline.sources.store import CityStore
 from lotline.sources.tables import Source, open_table
-from lotline.sources.versions import PARCEL_TABLES
+from lotline.sources.versions import PARCEL_TABLES, Version, shared_records
 
 log = logging.getLogger(__name__)
 
+# Each version that shares a pass over the store takes a column, so a long history is counted in stretches.
+_VERSIONS_PER_PASS = 8
+
 
 def store_versions(
     spark: SparkSession,
@@ -89,18 +94,25 @@ def version_history(store: CityStore) -> DataFrame:
     The oldest kept version adds all its records.
     """
     numbers = store.versions()
-    before = dict(zip(numbers[1:], numbers))
-
-    def lines_of(number: int) -> DataFrame:
-        version = store.open(number)
-        blank = store.spark.range(1, numPartitions=1).selectExpr(f"explode({array_of(PARCEL_TABLES)}) AS source_table")
-        held = version.records().selectExpr("source_table", "1L AS held")
-        if number in before:
-            lines = [held, version.changes_since(store.open(before[number])).select("source_table", "gained")]
-        else:
-            lines = [held.selectExpr("*", "held AS gained")]
-        return stack([blank, *lines]).selectExpr(f"{number} AS version_no", "*")
-
-    lines = stack(concurrently(store.spark, lines_of, numbers).values())
-    counts = named(n_rows="count(held)", n_added="sum(greatest(gained, 0))", n_removed="sum(greatest(-gained, 0))")
+    versions, before = {number: store.open(number) for number in numbers}, dict(zip(numbers[1:], numbers))
+
+    def changes_of(number: int) -> DataFrame:
+        changes = versions[number].changes_since(versions[before[number]])
+        return changes.selectExpr(f"{number} AS version_no", "source_table", "gained")
+
+    held = stack(map(_table_sizes, batched(versions.values(), _VERSIONS_PER_PASS)))
+    held = held.selectExpr("*", f"if(version_no = {numbers[0]}, held, 0) AS gained")
+    lines = stack([held, *concurrently(store.spark, changes_of, before).values()])
+    counts = named(n_rows="sum(held)", n_added="sum(greatest(gained, 0))", n_removed="sum(greatest(-gained, 0))")
     return lines.where(lines["source_table"].isin(*PARCEL_TABLES)).groupBy("version_no", "source_table").agg(*counts)
+
+
+def _table_sizes(versions: Iterable[Version]) -> DataFrame:
+    """How many records are ``held`` for each ``version_no`` and ``source_table``, from one pass over their parts."""
+    counted = {f"held_{version.number}": version for version in versions}
+    records = shared_records(counted).select("source_table", *counted)
+    blank = records.sparkSession.sql(f"SELECT explode({array_of(PARCEL_TABLES)}) AS source_table")
+    totals = named(**{name: f"coalesce(sum({name}), 0)" for name in counted})
+    columns = ", ".join(f"{version.number}, {name}" for name, version in counted.items())
+    sizes = stack([blank, records]).groupBy("source_table").agg(*totals)
+    return sizes.selectExpr("source_table", f"stack({len(counted)}, {columns}) AS (version_no, held)")

@@ -11,7 +11,7 @@ compare them all. A file need not hold the fields of other tables.
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -199,11 +199,12 @@ class Version:
         Records are compared on what the offices record, wherever they came from. Null equals null, and NaN equals
         NaN. Only the sub-blocks that were replaced in between are looked at.
         """
-        places = place_table(self.spark, self.replaced_since(earlier.replaced))
-        new, old = (
-            version.around(places).records().join(places.toDF("listed"), is_place("listed"), "left_semi")
-            for version in (self, earlier)
-        )
+        # A rollback is the reverse of the updates that it takes back, so a query that has both compares only once.
+        if max(self.replaced.values(), default=0) < max(earlier.replaced.values(), default=0):
+            return earlier.changes_since(self).withColumn("gained", -F.col("gained"))
+
+        replaced = sorted(self.replaced_since(earlier.replaced))
+        new, old = (version._records_of(replaced) for version in (self, earlier))
         signed = stack([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         return signed.groupBy("source_table", *COMPARED_COLUMNS).agg(*named(gained="sum(sign)")).where("gained <> 0")
 
@@ -241,6 +242,20 @@ class Version:
     def folder_of(self, part: Part) -> str:
         return f"{self.data}/{part.write}/{part.name}"
 
+    def _records_of(self, places: Collection[str]) -> DataFrame:
+        """The stacked records of some sub-blocks, from only the parts that can hold them.
+
+        They lie in the write that last replaced them, or in their bucket's oldest if it has been written anew since.
+        """
+        listed = place_table(self.spark, places)
+        near, replaced = self.around(listed).parts, {place: self.replaced.get(place, 0) for place in places}
+        writes, earliest = set(replaced.values()), min(replaced.values(), default=0)
+        oldest = {part.bucket: part.written_in for part in sorted(near, key=lambda part: -part.written_in)}
+        rewritten = {part for part in near if earliest < part.written_in == oldest[part.bucket]}
+        parts = frozenset(part for part in near if part.written_in in writes) | rewritten
+        records = replace(self, parts=parts, replaced=replaced).records()
+        return records.join(listed.toDF("listed"), is_place("listed"), "left_semi")
+
     def _in_areas(self, rows: DataFrame, parcel: str, condition: str = "true") -> DataFrame:
         """The rows whose area and ``parcel`` are kept, and that meet a ``condition`` on the area's ``replaced_in``."""
         replaced_in = pa.array([self.replaced.get(area, 0) for area in self.areas])
@@ -261,6 +276,34 @@ class Version:
         return rows.drop("written_in")
 
 
+def shared_records(versions: Mapping[str, Version]) -> DataFrame:
+    """The stacked records of a few versions of one store. A part that several of them have is read only once.
+
+    Each version gets a column under its given name, which is 1 in the rows that make up its records and otherwise 0.
+    """
+    if any(version.areas is not None for version in versions.values()):
+        raise ValueError("a version that was narrowed to some places cannot share its parts")
+
+    first, parts = next(iter(versions.values())), {part for version in versions.values() for part in version.parts}
+    by_holders = defaultdict(list)
+    for part in sorted(parts):
+        by_holders[frozenset(name for name, version in versions.items() if part in version.parts)].append(part)
+    rows = stack(
+        first.rows_of(held).selectExpr("*", *(f"{name in holders:d} AS {name}" for name in versions))
+        for holders, held in (by_holders or {(): []}).items()
+    )
+    oldest = min((part.written_in for part in parts), default=0)
+    if later := {place for version in versions.values() for place, n in version.replaced.items() if n > oldest}:
+        since = {
+            f"{name}_since": pa.array([version.replaced.get(place, 0) for place in later], pa.int32())
+            for name, version in versions.items()
+        }
+        replaced = place_table(first.spark, later, **since).withColumnRenamed("place", "gone")
+        current = {name: F.expr(f"if(written_in < {name}_since, 0, {name})") for name in versions}
+        rows = rows.join(replaced, is_place("gone"), "left").withColumns(current).where(f"{' + '.join(versions)} > 0")
+    return rows.selectExpr(*RECORD_COLUMNS, *versions)
+
+
 def _place_no(column: str) -> Column:
     """A sub-block's number, and -1 for the service codes. Other places get theirs by ``otherwise``."""
     return F.when(F.octet_length(column) == 6, F.col(column).try_cast("int")).when(F.col(column) == CODES, -1)

@@ -11,18 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotline import storage
-from lotline.plans import districts
+from lotline.plans import districts, versions
 from lotline.plans.estimate import ESTIMATE_COLUMNS
 from lotline.plans.features import labelled_handles
-from lotline.plans.versions import stored_estimate
+from lotline.plans.versions import stored_estimate, version_history
 from lotline.policy import AS_OF_2019
 from lotline.sources import store
 from lotline.sources.extracts import EXTRACTS
 from lotline.sources.snapshot import as_office_tables
 from lotline.sources.store import CityStore
-from lotline.sources.versions import CODES, as_records
+from lotline.sources.versions import CODES, PARCEL_TABLES, as_records
 from tests.support.city import NAN
 from tests.support.compare import assert_as_defined, assert_same_rows
+from tests.support.counters import rows_read
 
 SURVEYS = [(None, None, None, f"1{block:04d}000001", 2018) for block in range(1, 101)] + [(None,) * 5]
 BILLS = [(None, None, None, 7.0, 1, NAN, None)] * 3 + [(None, None, None, 8.0, 1, 5.0, 2018)]
@@ -87,6 +88,42 @@ def test_records_are_compared_copy_by_copy_wherever_they_came_from(city):
     assert city.version() == 1
 
 
+def test_the_history_counts_shared_parts_once_and_reads_nothing_more_for_a_rollback(spark, city):
+    first = city.open()
+    for year in (2019, 2020):
+        last = replace_block_7(city, surveys=[(1, 1, 1, "10007000002", year)])
+    (bucket,) = {part.bucket for part in last.parts - first.parts}
+    n_read = rows_read(spark, version_history(city).collect)
+    # One pass counts. Update 1 is compared with its bucket, and update 2 with the single record of update 1.
+    assert n_read == last.bucket_sizes().total() + (1 + first.bucket_sizes()[bucket]) + (1 + 1)
+    city.roll_back(1)
+    assert rows_read(spark, version_history(city).collect) == n_read
+
+
+@pytest.mark.parametrize("per_pass", [2, 8])
+def test_the_history_counts_nulls_and_copies_across_rewrites_and_rollbacks(city, monkeypatch, per_pass):
+    monkeypatch.setattr(versions, "_VERSIONS_PER_PASS", per_pass)
+    monkeypatch.setattr(store, "MAX_WRITES_PER_BUCKET", 2)
+    replace_block_7(city, surveys=[(1, 1, 1, "10007000002", None)] * 2, tax_bills=BILLS[:1])
+    replace_block_7(city, tax_bills=BILLS[:2])
+    city.compact(3)
+    city.roll_back(1)
+    expected = {
+        "surveys": [(101, 101, 0), (102, 2, 1), (100, 0, 2), (100, 0, 0), (102, 2, 0)],
+        "tax_bills": [(4, 4, 0), (2, 0, 2), (3, 1, 0), (3, 0, 0), (2, 0, 1)],
+    }
+    lines = {name: expected.get(name, [(0, 0, 0)] * 5) for name in PARCEL_TABLES}
+    assert_same_rows(version_history(city), [(n, name, *line) for name in lines for n, line in enumerate(lines[name])])
+
+
+def test_the_history_of_an_empty_store_is_all_zeros(spark, tmp_path):
+    city = CityStore(spark, str(tmp_path))
+    city.create(tables_of(spark, surveys=[]))
+    assert_same_rows(version_history(city), [(0, name, 0, 0, 0) for name in PARCEL_TABLES])
+    city.roll_back(0)
+    assert_same_rows(version_history(city), [(n, name, 0, 0, 0) for name in PARCEL_TABLES for n in (0, 1)])
+
+
 def test_expiry_frees_unshared_parts_but_deletes_none_of_an_earlier_run(spark, city, monkeypatch):
     monkeypatch.setattr(store, "MAX_WRITES_PER_BUCKET", 1)
     first = city.open()
