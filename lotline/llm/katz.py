@@ -7,12 +7,15 @@ have freed, so the probabilities after every context add up to 1. What the singl
 The model lives in partitioned tables and is never broadcast. A block of texts fetches what the tables have on its own
 n-grams, and then evaluates the recursion for each token. N-grams are told apart by 64-bit hashes. Such lookups move
 several times the size of the text, so a large corpus makes them in waves, each of which frees its shuffle files.
+
+Training needs no lookup of its own: a shard answers the counts that a block has sent with those of the whole corpus.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline import storage
 from lotline.llm.arrays import (
     ODD,
     blocks,
@@ -34,7 +38,7 @@ from lotline.llm.arrays import (
     run_lengths,
     run_starts,
 )
-from lotline.llm.corpus import identified, stored, texts_of
+from lotline.llm.corpus import Workspace, freeing_shuffles, identified, stored, texts_of
 from lotline.llm.ngram_tables import (
     PACKETS,
     Route,
@@ -109,12 +113,28 @@ def train(
     spark, texts = docs.sparkSession, texts_of(identified(docs))
     n_texts, n_blocks, waves = _divide(texts, block_bytes)
     layout = Layout(order, block_bytes, Route(n_blocks, n_blocks, fan_out))
-    with TableFolder(spark, n_blocks) as folder:
-        table = folder.create(_in_order(texts).mapInArrow(partial(_count, layout=layout), PACKETS), layout.route)
-        counted = KatzModel(layout, _smoothing(table, n_texts, order, max_discounted), table.where(f"field = {_COUNT}"))
-        for wave in waves if order > 1 else []:
-            table = folder.add(_with_model(wave, counted, 1, _context_sums, PACKETS), layout.route, _FREED, order - 1)
-    return replace(counted, table=table)
+    lengths, wave = range(1, order + 1), F.pmod(F.xxhash64("block"), F.lit(len(waves)))
+    with TableFolder(spark, n_blocks) as folder, Workspace() as work:
+        if order == 1:
+            bundles = _bundles(_in_order(texts), layout)
+        else:
+            bundles = work.enter_context(_by_block(_bundles(texts, layout).withColumn("wave", wave), folder.n_buckets))
+        # The longest n-grams make the largest shuffle. In a large corpus, it is freed before the others begin.
+        turns = [lengths[-1:], lengths[:-1]] if order > 1 and len(waves) > 1 else [lengths]
+        replies = stack(
+            folder.create(bundles.mapInArrow(partial(_count, layout=layout, lengths=own), PACKETS), layout.route, own)
+            for own in turns
+        )
+        model = KatzModel(layout, _smoothing(folder.table(), n_texts, order, max_discounted), folder.table())
+        if order == 1:
+            return model
+        # Otherwise every wave would bring all replies back through the relays.
+        if layout.route.n_ranges < layout.route.n_shards:
+            replies = work.stored(replies, "replies")
+        for number in range(len(waves)):
+            own, answered = bundles.where(F.col("wave") == number), replies.where(wave == number)
+            folder.add(_with_replies(own, answered, model, 1, _context_sums, PACKETS), layout.route, _FREED, order - 1)
+        return replace(model, table=folder.table())
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -229,44 +249,75 @@ def _divide(texts: DataFrame, block_bytes: int) -> tuple[int, int, list[DataFram
     return n_texts, max(texts.sparkSession.sparkContext.defaultParallelism, n_blocks), waves
 
 
-def _with_model(
-    texts: DataFrame, model: KatzModel, n_fields: int, use: Callable[[_LocalModel], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Call ``use`` on each block of texts, with the ``n_fields`` that the model has on its n-grams."""
-    layout, smoothing = model.layout, model.smoothing
+def _bundles(texts: DataFrame, layout: Layout) -> DataFrame:
+    """One row for each ``block``, with the hashed words of its ``texts``."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, n_words, words in _read_blocks(batches, layout.block_bytes):
             packed = [doc_ids.tobytes(), n_words.tobytes(), pack_repeats(np.append(words, _END))]
             yield pa.record_batch({"block": doc_ids[:1], "texts": [packed]})
 
-    def opened(bundled: pa.Scalar) -> _Block:
-        *numbers, words = bundled.as_py()
-        return _Block(*(np.frombuffer(own, np.int64) for own in numbers), unpack_field(words, np.uint64)[:-1], layout)
+    return texts.mapInArrow(bundle, "block bigint, texts array<binary>")
+
+
+def _opened(bundled: pa.Scalar, layout: Layout) -> _Block:
+    *numbers, words = bundled.as_py()
+    return _Block(*(np.frombuffer(own, np.int64) for own in numbers), unpack_field(words, np.uint64)[:-1], layout)
+
+
+@contextmanager
+def _by_block(bundles: DataFrame, n_buckets: int) -> Iterator[DataFrame]:
+    """Store bundles for a while, so that every pass sees the same ones. They meet their replies without a shuffle."""
+    spark, writer = bundles.sparkSession, bundles.write.options(compression="none", **storage.BULKY_ROWS)
+    with storage.scratch_folder(spark, "blocks") as folder, storage.catalog_entry(spark, "blocks") as entry:
+        with freeing_shuffles(spark):
+            writer.bucketBy(n_buckets, "block").saveAsTable(entry, "parquet", path=storage.qualified(spark, folder))
+        yield spark.table(entry)
+
+
+def _with_model(
+    texts: DataFrame, model: KatzModel, n_fields: int, use: Callable[[_LocalModel], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Call ``use`` on each block of texts, with the ``n_fields`` that the model has on its n-grams."""
+    layout = model.layout
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (opened(bundled) for batch in batches for bundled in batch["texts"]):
+        for block in (_opened(bundled, layout) for batch in batches for bundled in batch["texts"]):
             for length, keys in block.ngrams.items():
                 keys.sort()
                 yield requests(length, keys[run_starts(keys)], layout.route.n_ranges, block.doc_ids[0])
 
-    def evaluate(bundled: pa.Table, replies: pa.Table) -> pa.Table:
-        return pa.table(use(_LocalModel(opened(bundled["texts"][0]), replies, smoothing, n_fields)))
-
-    bundles = _in_order(texts).mapInArrow(bundle, "block bigint, texts array<binary>").repartition("block")
+    bundles = _bundles(_in_order(texts), layout).repartition("block")
     replies = look_up(model.table, bundles.mapInArrow(ask, PACKETS), layout.route, n_fields)
+    return _with_replies(bundles, replies, model, n_fields, use, schema)
+
+
+def _with_replies(
+    bundles: DataFrame,
+    replies: DataFrame,
+    model: KatzModel,
+    n_fields: int,
+    use: Callable[[_LocalModel], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """``_with_model`` for blocks that have their replies already."""
+    layout, smoothing = model.layout, model.smoothing
+
+    def evaluate(bundled: pa.Table, answered: pa.Table) -> pa.Table:
+        return pa.table(use(_LocalModel(_opened(bundled["texts"][0], layout), answered, smoothing, n_fields)))
+
     return bundles.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(evaluate, schema)
 
 
-def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for block in (_Block(*texts, layout) for texts in _read_blocks(batches, layout.block_bytes)):
-        for length, keys in block.ngrams.items():
-            # The start marks are a context, and need a key for its fields, but they are not counted.
-            start = keys[block.targets[0] - 1]
-            keys = np.append(keys[block.targets], start)
+def _count(batches: Iterator[pa.RecordBatch], layout: Layout, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    for block in (_opened(bundled, layout) for batch in batches for bundled in batch["texts"]):
+        for length in lengths:
+            # What ends in a start mark is not counted, but needs a key for its reply and for its fields as a context.
+            keys = block.ngrams[length]
+            marks = np.delete(keys, block.targets)
             keys.sort()
             keys, counts = keys[run_starts(keys)], run_lengths(keys)
-            counts[np.searchsorted(keys, start)] -= 1
+            np.subtract.at(counts, np.searchsorted(keys, marks), 1)
             yield packets(length, keys, counts[None], layout.route.n_ranges, block.doc_ids[0])
 
 

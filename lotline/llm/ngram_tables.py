@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,11 +32,14 @@ PART = ("length", "shard")
 
 # ``values`` has one number per key for each field. A table stores the keys of a part once, with field 0. Its other
 # rows name keys by their places among these, and add their values to the fields from number ``field`` on.
+# The row of field 0 also keeps the ``replies`` to the packets that it was made from.
 PACKETS = "length int, shard int, block bigint, keys binary, values array<binary>"
 REPLIES = "length int, shard int, block bigint, values array<binary>"
-TABLE = "length int, shard int, field int, keys binary, values array<binary>"
+TABLE = """length int, shard int, field int, keys binary, values array<binary>,
+    replies array<struct<block: bigint, values: array<binary>>>"""
 
 _FIELDS = pa.list_(pa.binary())
+_REPLY_LIST = pa.list_(pa.struct({"block": pa.int64(), "values": _FIELDS}))
 _SIZES = "<IBI"
 
 
@@ -96,24 +99,17 @@ def contents(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def look_up(table: DataFrame, asked: DataFrame, route: Route, n_fields: int) -> DataFrame:
     """A reply to each request. It has the values in the order asked for, and so needs no keys."""
-    if route.n_ranges < route.n_shards:
-        relayed, onward = _at_relays(asked, route), route.onward()
 
-        def pass_back(held: pa.Table, replies: pa.Table) -> pa.Table:
-            keys, _ = sum_packets(held)
-            values = answers(replies, held["length"][0].as_py(), keys, onward.n_ranges, n_fields)
-            return _replies(held, keys, values)
+    def at_shards(arrived: DataFrame) -> DataFrame:
+        shards, meeting = table, list(PART)
+        # Where blocks far outnumber shards, copies of a shard share its requests.
+        if (n_copies := route.n_blocks // route.n_shards) > 1:
+            shards = table.withColumn("copy", F.expr(f"explode(sequence(0L, {n_copies - 1}L))"))
+            arrived = arrived.withColumn("copy", F.expr(f"pmod(xxhash64(block), {n_copies})"))
+            meeting.append("copy")
+        return arrived.groupBy(*meeting).cogroup(shards.groupBy(*meeting)).applyInArrow(_answer, REPLIES)
 
-        returned = look_up(table, _forward(relayed, onward), onward, n_fields)
-        return relayed.groupBy("relay").cogroup(returned.groupBy("block")).applyInArrow(pass_back, REPLIES)
-
-    meeting = list(PART)
-    # Where blocks far outnumber shards, copies of a shard share its requests.
-    if (n_copies := route.n_blocks // route.n_shards) > 1:
-        table = table.withColumn("copy", F.expr(f"explode(sequence(0L, {n_copies - 1}L))"))
-        asked = asked.withColumn("copy", F.expr(f"pmod(xxhash64(block), {n_copies})"))
-        meeting.append("copy")
-    return asked.groupBy(*meeting).cogroup(table.groupBy(*meeting)).applyInArrow(_answer, REPLIES)
+    return _round_trip(asked, route, n_fields, at_shards)
 
 
 def answers(replies: pa.Table, length: int, keys: np.ndarray, n_shards: int, n_fields: int) -> list[np.ndarray]:
@@ -131,7 +127,7 @@ class TableFolder:
     """A table in the shared folder that is bucketed by part, so that lookups never shuffle it.
 
     Spark knows of buckets only through its catalog, where the table is listed while the ``with`` block lasts.
-    The table that its methods return stays readable afterwards.
+    The tables that its methods return stay readable afterwards.
     """
 
     def __init__(self, spark: SparkSession, n_buckets: int):
@@ -145,10 +141,21 @@ class TableFolder:
     def __exit__(self, *_) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def create(self, sent: DataFrame, route: Route) -> DataFrame:
-        """Store the keys of the packets, and the sums of their values as field 0."""
-        arrived = _relayed(sent, route).repartition(self.n_buckets, *PART)
-        return self._append(arrived.groupBy(*PART).applyInArrow(_first_row, TABLE))
+    def table(self) -> DataFrame:
+        return self.spark.table(self.name).drop("replies")
+
+    def create(self, sent: DataFrame, route: Route, lengths: Sequence[int]) -> DataFrame:
+        """Store the keys of all packets for some new ``lengths``, and the sums of their values as field 0.
+
+        Returns the replies that ``look_up`` would give to the packets, so no sender has to send its keys again.
+        """
+
+        def at_shards(arrived: DataFrame) -> DataFrame:
+            self._append(arrived.repartition(self.n_buckets, *PART).groupBy(*PART).applyInArrow(_first_row, TABLE))
+            written = self.spark.table(self.name).where("field = 0").where(F.col("length").isin(*lengths))
+            return written.selectExpr(*PART, "inline(replies)")
+
+        return _round_trip(sent, route, 1, at_shards)
 
     def add(self, sent: DataFrame, route: Route, field: int, longest: int) -> DataFrame:
         """Add the packets' values to the fields from ``field`` on, for stored keys of lengths up to ``longest``."""
@@ -168,17 +175,39 @@ class TableFolder:
         writer = rows.write.options(compression="none", **storage.BULKY_ROWS).bucketBy(self.n_buckets, *PART)
         with freeing_shuffles(self.spark):
             writer.saveAsTable(self.name, "parquet", "append", path=self.folder)
-        return self.spark.table(self.name)
+        return self.table()
 
 
 def _first_row(part: pa.Table) -> pa.Table:
     keys, sums = sum_packets(part)
-    return _table_row(part, 0, _pack_keys(keys), sums)
-
-
-def _table_row(part: pa.Table, field: int, keys: bytes, values: Iterable[np.ndarray]) -> pa.Table:
-    own = [pa.array([field], pa.int32()), pa.array([keys], pa.binary()), pa.array([_pack_fields(values)], _FIELDS)]
-    return pa.table([*(part[name][:1] for name in PART), *own], [*PART, "field", "keys", "values"])
+    return _table_row(part, 0, _pack_keys(keys), sums, _replies(part, keys, sums).drop_columns(list(PART)).to_pylist())
+
+
+def _table_row(
+    part: pa.Table, field: int, keys: bytes, values: Iterable[np.ndarray], replies: Sequence[dict] = ()
+) -> pa.Table:
+    own = {
+        "field": pa.array([field], pa.int32()),
+        "keys": pa.array([keys], pa.binary()),
+        "values": pa.array([_pack_fields(values)], _FIELDS),
+        "replies": pa.array([replies], _REPLY_LIST),
+    }
+    return pa.table({name: part[name][:1] for name in PART} | own)
+
+
+def _round_trip(sent: DataFrame, route: Route, n_fields: int, at_shards: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take packets past any relays, and bring the replies that ``at_shards`` gives back to their senders."""
+    if route.n_ranges == route.n_shards:
+        return at_shards(sent)
+    relayed, onward = _at_relays(sent, route), route.onward()
+
+    def pass_back(held: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, _ = sum_packets(held)
+        values = answers(replies, held["length"][0].as_py(), keys, onward.n_ranges, n_fields)
+        return _replies(held, keys, values)
+
+    returned = _round_trip(_forward(relayed, onward), onward, n_fields, at_shards)
+    return relayed.groupBy("relay").cogroup(returned.groupBy("block")).applyInArrow(pass_back, REPLIES)
 
 
 def _relayed(sent: DataFrame, route: Route) -> DataFrame:

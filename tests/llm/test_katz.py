@@ -9,6 +9,7 @@ from lotline.llm import katz
 from lotline.llm.queries import language_model_report
 from tests.llm.brute_force import Katz
 from tests.llm.samples import by_id, documents, odd_texts, prose
+from tests.support.counters import bytes_shuffled
 
 
 def test_odd_texts_get_the_textbook_scores(spark, odd_corpus):
@@ -37,6 +38,26 @@ def test_any_order_agrees_with_the_textbook_over_many_blocks_and_relays(spark, m
     assert model.layout.route.n_shards > 4 and spark.catalog.listTables(pattern="ngrams*") == []
 
 
+def test_training_does_not_shuffle_the_ngrams_again_for_the_backoff_weights(spark):
+    """Scoring sends every n-gram once, and so is the yardstick."""
+    docs, models = documents(spark, {n: prose(n, 2000) for n in range(40)}), []
+    for_training = bytes_shuffled(spark, lambda: models.append(katz.train(docs, order=3)))
+    assert 0 < for_training < 1.3 * bytes_shuffled(spark, lambda: katz.score(docs, *models))
+    assert spark.catalog.listTables(pattern="lotline_blocks*") == []
+
+
+def test_training_in_waves_takes_null_texts_as_empty_and_each_id_once(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_MIN_BLOCKS_PER_WAVE", 1)
+    texts = {n: prose(n, 150) for n in range(-5, 15)} | {20: "", 21: None}
+    rows = [*texts.items(), (3, texts[3]), (4, None), (None, "words without an id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = by_id(katz.score(docs, katz.train(docs, order=3, block_bytes=3000)))
+    expected = Katz([text or "" for text in texts.values()], order=3)
+    assert {n: row.score for n, row in scores.items()} == pytest.approx(
+        {n: expected.score(text or "") for n, text in texts.items()}, rel=1e-9
+    )
+
+
 def test_the_textbook_model_is_normalised():
     model = Katz([prose(n, 100) for n in range(20)] + ["always the same"] * 9, order=3)
     for context in [("start", "start"), (b"of", b"the"), (b"always", b"the"), (b"never", b"seen")]:

@@ -11,6 +11,10 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages_of(spark, action))
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
