@@ -41,7 +41,7 @@ from lotline.sources.extracts import (
 from lotline.sources.snapshot import Snapshot, as_office_tables
 from lotline.sources.store import BUCKET_ROWS, CityStore
 from lotline.sources.tables import Source, Tables, open_table, open_tables
-from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table, is_place
+from lotline.sources.versions import CODES, PARCEL_TABLES, Version, as_records, as_table, is_place, shared_records
 from lotline.sources.views import HandleView
 
 # One task links a bucket. Beyond this many records, sharing its work is worth a shuffle.
@@ -150,23 +150,28 @@ def district_replace(
     applied = landed.complete_deliveries()
     update = DistrictUpdate(landed, applied, districts)
 
-    def strays(*names: str) -> DataFrame:
-        return update.records(*names).where("NOT owner <=> delivery_id").withColumn("owner", F.col("delivery_id"))
+    def set_aside() -> DataFrame:
+        strays = update.records(*PARCEL_TABLES).where("NOT owner <=> delivery_id").drop("place", "owner")
+        # A task writes records of only one table, so a reader skips the files of the others.
+        strays = storage.materialize(strays, "strays")
 
-    def set_aside(name: str) -> None:
-        write_parquet(as_table(strays(name), name), f"{output}/set_aside/{name}")
+        def write_table(name: str) -> None:
+            write_parquet(as_table(strays.where(F.col("source_table") == name), name), f"{output}/set_aside/{name}")
 
-    before = store.open()
-    after, _ = together(
-        spark,
-        lambda: update.apply(store, f"deliveries in {landed.fingerprint().strip()}"),
-        lambda: concurrently(spark, set_aside, PARCEL_TABLES),
-    )
+        concurrently(spark, write_table, PARCEL_TABLES)
+        return strays
+
+    before, change = store.open(), f"deliveries in {landed.fingerprint().strip()}"
+    after, strays = together(spark, lambda: update.apply(store, change), set_aside)
     estimate = kept_estimate(store, policy)
     estimate.refresh(after)
     write_csv(vacant_listings(estimate.read()), f"{output}/vacancy_estimate")
-    n_before, n_after = (update.with_owners(version.records()) for version in (before, after))
-    return _count_by_owner(applied, n_before=n_before, n_after=n_after, n_set_aside=strays(*PARCEL_TABLES))
+    held = update.with_owners(shared_records({"n_before": before, "n_after": after}))
+    return _count_by_owner(
+        applied,
+        held.select("source_table", "owner", "n_before", "n_after"),
+        strays.selectExpr("source_table", "delivery_id AS owner", "1 AS n_set_aside"),
+    )
 
 
 def delivery_parcel_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -272,14 +277,16 @@ def _last_per_code(codes: DataFrame) -> DataFrame:
     return codes.dropna(subset="ServiceType").groupBy("ServiceType").agg(last).select("last.*")
 
 
-def _count_by_owner(deliveries: DataFrame, **tallies: DataFrame) -> DataFrame:
-    """For each table and delivery, and for no delivery, the number of records of each tally that it is the owner of."""
-    every_line = with_blank_row(deliveries).selectExpr("*", f"explode({array_of(PARCEL_TABLES)}) AS source_table")
-    line = ["source_table", F.col("owner").alias("delivery_id")]
-    counted = stack(rows.groupBy(*line).agg(F.count("*").alias(tally)) for tally, rows in tallies.items())
-    counted = counted.where(F.col("source_table") != CODES)
-    counts = named(**{tally: f"coalesce(sum({tally}), 0)" for tally in tallies})
-    return stack([every_line, counted]).groupBy("source_table", "delivery_id").agg(*counts)
+def _count_by_owner(deliveries: DataFrame, *tallies: DataFrame) -> DataFrame:
+    """For each table and delivery, and for no delivery, the sums of the tallies that it is the owner of.
+
+    Every column of a tally but ``source_table`` and ``owner`` is added up.
+    """
+    tables = f"explode({array_of(PARCEL_TABLES)}) AS source_table"
+    every_line = with_blank_row(deliveries).selectExpr(tables, "delivery_id AS owner")
+    lines = stack([every_line, *tallies]).where(F.col("source_table") != CODES)
+    counts = named(**{name: f"coalesce(sum({name}), 0)" for name in lines.columns if name not in every_line.columns})
+    return lines.groupBy("source_table", F.col("owner").alias("delivery_id")).agg(*counts)
 
 
 def _drawn_differently(delivered: DataFrame, stored: DataFrame) -> DataFrame:

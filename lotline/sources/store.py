@@ -70,6 +70,8 @@ class CityStore:
         self.spark, self.folder = spark, folder
         self._data = f"{folder}/data"
         self._own_writes: list[storage.OwnFolder] = []
+        # If this object has started the store: the digest of each table and place of version 0.
+        self._first_digests: DataFrame | None = None
 
     def versions(self) -> list[int]:
         """The numbers of the versions that can be opened, oldest first."""
@@ -97,9 +99,13 @@ class CityStore:
     def create(self, tables: Tables, n_buckets: int | None = None) -> Version:
         """Write version 0. By default, the number of buckets follows from the numbers of records and of cores."""
         records = as_records(tables)
+        digests = storage.materialize(_digests(records, "source_table", "place"), "digests")
         if n_buckets is None:
-            n_buckets = _bucket_count(records.count(), self.spark.sparkContext.defaultParallelism)
-        return self._publish(Version(self.spark, self._data, 0, "start", n_buckets, frozenset(), {}), records)
+            (n_rows,) = digests.agg(F.sum("n_rows")).first()
+            n_buckets = _bucket_count(n_rows or 0, self.spark.sparkContext.defaultParallelism)
+        first = self._publish(Version(self.spark, self._data, 0, "start", n_buckets, frozenset(), {}), records, digests)
+        self._first_digests = digests
+        return first
 
     def replace_places(self, sub_blocks: DataFrame, new: DataFrame, change: str, allow_empty: bool = False) -> Version:
         """Put ``new`` stacked records in the place of all records of some sub-blocks, and of all service codes.
@@ -111,7 +117,7 @@ class CityStore:
         current, codes = self.open(), self.spark.range(1, numPartitions=1).select(F.lit(CODES))
         places = sub_blocks.toDF("place").where(matches(F.col("place"), "[0-9]{6}")).union(codes)
         digests = storage.materialize(_digests(new, "source_table", "place"), "digests")
-        changed, n_kept = _compare(current, places, digests)
+        changed, n_kept = _compare(current, places, digests, self._first_digests)
         if not changed and not allow_empty:
             return current
 
@@ -121,10 +127,9 @@ class CityStore:
         replaced = {**current.replaced, **dict.fromkeys(changed, number)}
         carried, listed = replace(worn, replaced=replaced).records(), place_table(self.spark, changed)
         digests = stack([digests.join(listed, "place"), _digests(carried, "source_table", "place")])
-        parts = _as_parts(_added_up(digests.withColumn("written_in", F.lit(number)), *_part_key(current.n_buckets)))
         written = new.join(listed.toDF("changed"), is_place("changed")).drop("changed")
         version = replace(current, number=number, change=change, parts=current.parts - worn.parts, replaced=replaced)
-        return self._publish(version, stack([written, carried]), parts)
+        return self._publish(version, stack([written, carried]), digests)
 
     def roll_back(self, number: int) -> Version:
         """Make a new version that equals a kept one. No record is read or copied."""
@@ -167,13 +172,17 @@ class CityStore:
         storage.write_note(self.spark, f"{self.folder}/unused.txt", "".join(f"{folder}\n" for folder in unused))
         return unused
 
-    def _publish(self, version: Version, further: DataFrame | None = None, parts: list[Part] | None = None) -> Version:
-        """Write any ``further`` records, whose ``parts`` may be known already, and only then the manifest."""
+    def _publish(self, version: Version, further: DataFrame | None = None, digests: DataFrame | None = None) -> Version:
+        """Write any ``further`` records, whose ``digests`` may be known already, and only then the manifest."""
         if not 1 <= version.n_buckets <= MAX_BUCKETS:
             raise ValueError(f"a store has 1 to {MAX_BUCKETS} buckets")
         if further is not None:
-            rows = further.select(*RECORD_COLUMNS, F.lit(version.number).alias("written_in"))
-            parts = _parts_of(rows, version.n_buckets) if parts is None else parts
+            written_in = F.lit(version.number).alias("written_in")
+            rows = further.select(*RECORD_COLUMNS, written_in)
+            if digests is None:
+                parts = _parts_of(rows, version.n_buckets)
+            else:
+                parts = _as_parts(_added_up(digests.select("*", written_in), *_part_key(version.n_buckets)))
             version = replace(version, parts=version.parts | self._write(rows, parts, version.n_buckets))
         storage.publish_note(self.spark, self._note(version.number), version.manifest())
         return version
@@ -234,11 +243,11 @@ def _bucket_count(n_rows: int, n_cores: int) -> int:
     return min(max(-(-n_rows // (BUCKET_ROWS * n_busy)) * n_busy, MIN_BUCKETS), MAX_BUCKETS)
 
 
-def _compare(current: Version, places: DataFrame, new: DataFrame) -> tuple[list[str], dict[int, int]]:
+def _compare(
+    current: Version, places: DataFrame, new: DataFrame, first: DataFrame | None
+) -> tuple[list[str], dict[int, int]]:
     """The ``places`` that differ from the ``new`` digests, and how many records their buckets have elsewhere."""
-    listed = F.broadcast(places.distinct().toDF("listed"))
-    stored = current.around(places).records().join(listed, is_place("listed"), "left")
-    stored = _digests(stored, "place", hashed=f"if(listed IS NOT NULL, {_ROW_HASH}, NULL)")
+    stored = _stored_digests(current.around(places), places, first)
     sides = [
         stored.selectExpr("place", "sums AS stored", "n_rows AS n_stored"),
         _added_up(new, "place").selectExpr("place", "sums AS delivered"),
@@ -261,6 +270,23 @@ def _compare(current: Version, places: DataFrame, new: DataFrame) -> tuple[list[
     return changed, {row.bucket: row.n_kept for row in buckets if row.changed}
 
 
+def _stored_digests(version: Version, places: DataFrame, first: DataFrame | None) -> DataFrame:
+    """A digest for each place of a version, with ``sums`` at least for the given ``places``.
+
+    With the digests of the ``first`` version, the parts that are left from it are not read.
+    """
+    known = {part for part in version.parts if part.written_in == 0 and first is not None}
+    listed = F.broadcast(places.distinct().toDF("listed"))
+    rows = replace(version, parts=version.parts - known).records().join(listed, is_place("listed"), "left")
+    digests = _digests(rows, "place", hashed=f"if(listed IS NOT NULL, {_ROW_HASH}, NULL)")
+    if not known:
+        return digests
+    # All records that a version has for a place come from one write, so no place is in both.
+    left = first.where(bucket_of(version.n_buckets).isin({part.bucket for part in known}))
+    left = replace(version, parts=frozenset(known)).unreplaced(left.withColumn("written_in", F.lit(0)))
+    return stack([digests, _added_up(left, "place")])
+
+
 def _digests(rows: DataFrame, *keys: Column | str, hashed: str = _ROW_HASH) -> DataFrame:
     """For each value of the ``keys``, its ``n_rows`` and the ``sums`` of their hashes."""
     hashes = rows.select(*keys, *named(hash=hashed))

@@ -152,11 +152,11 @@ class Version:
 
     def records(self) -> DataFrame:
         """The stacked records of all tables."""
-        return self._current(self.rows_of(self.parts))
+        return self.unreplaced(self.rows_of(self.parts))
 
     def table(self, name: str) -> DataFrame:
         """One of the 14 tables. A record that came with no delivery has a null ``delivery_id``."""
-        return as_table(self._current(self.rows_of([part for part in self.parts if part.table == name])), name)
+        return as_table(self.unreplaced(self.rows_of([part for part in self.parts if part.table == name])), name)
 
     def rows_of(self, parts: Collection[Part]) -> DataFrame:
         """All that some parts hold, replaced or not. No other folder is even listed."""
@@ -189,6 +189,17 @@ class Version:
         """Those of some rows whose ``place`` and parcel this version has not been narrowed to leave out."""
         return rows if self.areas is None else self._in_areas(rows, _PARCEL_NO)
 
+    def unreplaced(self, rows: DataFrame) -> DataFrame:
+        """Those rows of this version's parts that still count, by their ``place`` and ``written_in``."""
+        if self.areas is not None:
+            rows = self._in_areas(rows, f"coalesce(Parcel, {_PARCEL_NO})", "written_in >= replaced_in")
+            return rows.drop("written_in")
+        oldest = min((part.written_in for part in self.parts), default=self.number)
+        if later := {place: number for place, number in self.replaced.items() if number > oldest}:
+            replaced = place_table(self.spark, later, replaced_in=pa.array(later.values())).toDF("gone", "replaced_in")
+            rows = rows.join(replaced, is_place("gone") & F.expr("written_in < replaced_in"), "left_anti")
+        return rows.drop("written_in")
+
     def replaced_since(self, replaced: Mapping[str, int]) -> set[str]:
         """The places whose records may differ from those of another version, given by its ``replaced``."""
         return {place for place, _ in self.replaced.items() ^ replaced.items()}
@@ -233,7 +244,7 @@ class Version:
             )
             for some in batched(sorted(self.parts - crowded.parts), _PARTS_PER_STATEMENT):
                 self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(map(_partition_clause, some))}")
-            listed = self._current(self.spark.table(entry)).withColumnRenamed("place", PLACE)
+            listed = self.unreplaced(self.spark.table(entry)).withColumnRenamed("place", PLACE)
             portions = [{name: as_table(listed.where(F.col("held") == name), name, PLACE) for name in PARCEL_TABLES}]
             if crowded.parts:
                 portions.append({name: crowded.table(name) for name in PARCEL_TABLES})
@@ -265,16 +276,6 @@ class Version:
         in_area = _place_no("place").otherwise(-2 - bucket_of(self.n_buckets)) == kept_no
         return rows.join(areas.withColumnRenamed("place", "kept_area"), in_area & wanted, "left_semi")
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.areas is not None:
-            rows = self._in_areas(rows, f"coalesce(Parcel, {_PARCEL_NO})", "written_in >= replaced_in")
-            return rows.drop("written_in")
-        oldest = min((part.written_in for part in self.parts), default=self.number)
-        if later := {place: number for place, number in self.replaced.items() if number > oldest}:
-            replaced = place_table(self.spark, later, replaced_in=pa.array(later.values())).toDF("gone", "replaced_in")
-            rows = rows.join(replaced, is_place("gone") & F.expr("written_in < replaced_in"), "left_anti")
-        return rows.drop("written_in")
-
 
 def shared_records(versions: Mapping[str, Version]) -> DataFrame:
     """The stacked records of a few versions of one store. A part that several of them have is read only once.

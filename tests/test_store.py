@@ -88,6 +88,24 @@ def test_records_are_compared_copy_by_copy_wherever_they_came_from(city):
     assert city.version() == 1
 
 
+def test_starting_a_store_reads_each_record_twice_and_its_first_update_none(spark, tmp_path):
+    tables_of(spark, surveys=SURVEYS * 50)["surveys"].write.parquet(source := str(tmp_path / "surveys"))
+    city, surveys, n_rows = CityStore(spark, str(tmp_path / "store")), spark.read.parquet(source), len(SURVEYS) * 50
+    assert rows_read(spark, lambda: city.create({"surveys": surveys})) // n_rows == 2
+    assert rows_read(spark, lambda: replace_block_7(city, surveys=[])) < min(city.open(0).bucket_sizes().values())
+    assert_same_rows(city.open().table("surveys"), (SURVEYS[:6] + SURVEYS[7:]) * 50)
+
+
+@pytest.mark.parametrize("reopened", [False, True])
+def test_unchanged_copies_and_nulls_are_recognised_with_or_without_the_first_digests(spark, city, reopened):
+    city = CityStore(spark, city.folder) if reopened else city
+    as_stored = {"surveys": [SURVEYS[6]], "tax_bills": BILLS[:3]}
+    thinned = as_stored | {"tax_bills": BILLS[:2]}
+    assert [replace_block_7(city, **records).number for records in (as_stored, thinned, thinned)] == [0, 1, 1]
+    assert city.roll_back(0).number == replace_block_7(city, **as_stored).number == 2
+    assert city.faulty_parts() == []
+
+
 def test_the_history_counts_shared_parts_once_and_reads_nothing_more_for_a_rollback(spark, city):
     first = city.open()
     for year in (2019, 2020):
